@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearwise.columns import DENSE
-from nearwise.functions.operands import Operand, if_same_size, numbers
+from nearwise.functions.operands import Operand, if_same_size, numbers, with_lambda
 
 
 def add(left: Operand, right: Operand) -> Column:
-    return _element_wise(left, right, lambda x, y: x + y)
+    return _element_wise(left, right, "+")
 
 
 def subtract(left: Operand, right: Operand) -> Column:
-    return _element_wise(left, right, lambda x, y: x - y)
+    return _element_wise(left, right, "-")
 
 
 def multiply(left: Operand, right: Operand) -> Column:
-    return _element_wise(left, right, lambda x, y: x * y)
+    return _element_wise(left, right, "*")
 
 
-def divide(vector: Operand, divisor: Operand) -> Column:
+def divide(vector: Operand, divisor: Column | str) -> Column:
     """Every element over one number, as when a sum of vectors becomes their mean."""
-    return F.transform(vector, lambda x: F.try_divide(x, divisor))
+    return F.transform(numbers(vector), lambda x: F.try_divide(x, divisor))
 
 
 def concat(left: Operand, right: Operand) -> Column:
     """The left vector's elements followed by the right's; their sizes may differ."""
-    return F.concat(numbers(left), numbers(right))
+    return F.concat(numbers(left), numbers(right)).cast("array<double>")
 
 
-def _element_wise(left: Operand, right: Operand, combine: Callable[[Column, Column], Column]) -> Column:
-    return if_same_size(left, right, DENSE, F.zip_with(numbers(left), numbers(right), combine))
+def _element_wise(left: Operand, right: Operand, operator: str) -> Column:
+    combined = with_lambda("zip_with", numbers(left), numbers(right), f"(x, y) -> double(x) {operator} y")
+    return if_same_size(left, right, DENSE, combined)

@@ -1,13 +1,14 @@
 """Distances and similarities between two vector expressions.
 
 All are computed in double precision by built-in Spark functions, so they work in any batch or
-streaming query. A null operand gives null, and operands of different sizes are an error. Pass
-``kind=SPARSE`` for sparse operands; their unlisted positions count as 0.
+streaming query. A null operand gives null, and operands of different sizes are an error. Operands
+are dense unless one is a declared ``VectorColumn`` or ``kind`` says otherwise; the unlisted positions
+of sparse ones count as 0. Declared columns and constants of modest size give the fastest code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from nearwise.columns import (
     BIT,
     COSINE,
     DECIMALS,
-    DENSE,
     HAMMING,
     INNER_PRODUCT,
     JACCARD,
@@ -25,47 +25,51 @@ from nearwise.columns import (
     SPARSE,
     VectorColumn,
 )
-from nearwise.functions.operands import Operand, as_column, if_same_size, numbers, sum_of_squares
+from nearwise.functions.operands import (
+    Operand,
+    as_column,
+    if_same_size,
+    kind_of,
+    numbers,
+    sum_of_squares,
+    with_lambda,
+    written_out,
+)
 
 WORD_BITS = 64
 
-_Term = Callable[[Column, Column], Column]
-
 
-def l2_distance(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def l2_distance(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """Euclidean distance."""
-    return F.sqrt(_sum_over_positions(left, right, kind, lambda x, y: (x - y) * (x - y)))
+    return F.sqrt(_sum_over_positions(left, right, kind, "pow(double({}) - {}, 2)"))
 
 
-def l1_distance(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def l1_distance(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The sum of absolute differences."""
-    return _sum_over_positions(left, right, kind, lambda x, y: F.abs(x - y))
+    return _sum_over_positions(left, right, kind, "abs(double({}) - {})")
 
 
-def inner_product(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def inner_product(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The sum of products; larger means more alike."""
-    return _sum_over_positions(left, right, kind, lambda x, y: x * y)
+    return _sum_over_positions(left, right, kind, "double({}) * {}")
 
 
-def negative_inner_product(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def negative_inner_product(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The inner product turned into a distance: smaller means more alike."""
     return 0.0 - inner_product(left, right, kind)
 
 
-def cosine_similarity(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def cosine_similarity(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The cosine of the angle between the vectors, from -1 to 1; NaN if either is all zero."""
+    kind = kind_of(kind, left, right)
+    lengths = _length(left, kind) * _length(right, kind)
+    cosine = F.coalesce(F.try_divide(inner_product(left, right, kind), lengths), F.lit(math.nan))
+    # Both bounds are applied with `greatest`, which lets NaN through where `least` would not.
+    floor = F.lit(-1.0)
+    return if_same_size(left, right, kind, 0.0 - F.greatest(floor, -F.greatest(floor, cosine)))
 
-    def from_lengths(squares: Column) -> Column:
-        cosine = inner_product(left, right, kind) / F.sqrt(squares)
-        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))
-        undefined = if_same_size(left, right, kind, squares * float("nan"))
-        return F.when((squares > 0) & (squares < float("inf")), clamped).otherwise(undefined)
-
-    squares = sum_of_squares(numbers(left, kind)) * sum_of_squares(numbers(right, kind))
-    return _with_value(squares, from_lengths)
 
-
-def cosine_distance(left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def cosine_distance(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """1 minus cosine similarity, from 0 to 2; NaN if either vector is all zero."""
     return 1.0 - cosine_similarity(left, right, kind)
 
@@ -80,8 +84,9 @@ def jaccard_distance(left: Operand, right: Operand) -> Column:
     return if_same_size(left, right, BIT, packed_jaccard_distance(pack_bits(left), pack_bits(right)))
 
 
-def distance(metric: str, left: Operand, right: Operand, kind: str = DENSE) -> Column:
+def distance(metric: str, left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The distance under a named metric, which must suit the kind of the operands."""
+    kind = kind_of(kind, left, right)
     VectorColumn("operand", kind).require_metric(metric)
     if kind == BIT:
         return {HAMMING: hamming_distance, JACCARD: jaccard_distance}[metric](left, right)
@@ -106,46 +111,40 @@ def similarity_of(cosine: Operand) -> Column:
 
 def pack_bits(bits: Operand) -> Column:
     """A bit string as 64-bit words. Pack before a join, so that a value is parsed only once."""
-    starts = F.sequence(F.lit(1), F.length(bits), F.lit(WORD_BITS))
+    words = F.regexp_extract_all(as_column(bits), F.lit(f".{{1,{WORD_BITS}}}"), 0)
     # A negative target base makes conv return the word as a signed number.
-    return F.transform(starts, lambda at: F.conv(F.substring(bits, at, WORD_BITS), 2, -10).cast("bigint"))
+    return with_lambda("transform", words, "word -> bigint(conv(word, 2, -10))")
 
 
 def packed_hamming_distance(left: Operand, right: Operand) -> Column:
     """``hamming_distance`` between results of ``pack_bits``."""
-    return _count_ones(left, right, lambda x, y: x.bitwiseXOR(y))
+    return _count_ones(left, right, "^")
 
 
 def packed_jaccard_distance(left: Operand, right: Operand) -> Column:
     """``jaccard_distance`` between results of ``pack_bits``."""
-    both = _count_ones(left, right, lambda x, y: x.bitwiseAND(y))
-    either = _count_ones(left, right, lambda x, y: x.bitwiseOR(y))
+    both = _count_ones(left, right, "&")
+    either = _count_ones(left, right, "|")
     return 1.0 - both / F.greatest(either, F.lit(1))
 
 
-def _count_ones(left: Operand, right: Operand, combine: _Term) -> Column:
-    words = F.zip_with(left, right, combine)
-    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
-
-
-def _sum_over_positions(left: Operand, right: Operand, kind: str, term: _Term) -> Column:
-    zero = F.lit(0.0)
-    if kind == SPARSE:
-        aligned = F.map_zip_with(
-            _weight_by_index(left),
-            _weight_by_index(right),
-            lambda _, x, y: term(F.coalesce(x, zero), F.coalesce(y, zero)),
-        )
-        terms = F.map_values(aligned)
-    else:
-        terms = F.zip_with(numbers(left, kind), numbers(right, kind), term)
-    return if_same_size(left, right, kind, F.aggregate(terms, zero, lambda total, x: total + x))
+def _count_ones(left: Operand, right: Operand, operator: str) -> Column:
+    counts = with_lambda("zip_with", as_column(left), as_column(right), f"(x, y) -> bit_count(x {operator} y)")
+    return with_lambda("aggregate", counts, "0", "(total, count) -> total + count")
 
 
-def _weight_by_index(vector: Operand) -> Column:
-    return F.map_from_arrays(as_column(vector)["indices"], numbers(vector, SPARSE))
+def _length(vector: Operand, kind: str) -> Column:
+    is_constant = not isinstance(vector, (Column, str, VectorColumn))
+    return F.lit(math.hypot(*vector)) if is_constant else F.sqrt(sum_of_squares(vector, kind))
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _sum_over_positions(left: Operand, right: Operand, kind: str | None, term: str) -> Column:
+    kind = kind_of(kind, left, right)
+    if kind == SPARSE:
+        maps = (F.map_from_arrays(as_column(side)["indices"], numbers(side, kind)) for side in (left, right))
+        filled = term.format("coalesce(x, 0F)", "coalesce(y, 0F)")
+        terms = F.map_values(with_lambda("map_zip_with", *maps, f"(index, x, y) -> {filled}"))
+    else:
+        terms = with_lambda("zip_with", numbers(left, kind), numbers(right, kind), f"(x, y) -> {term.format('x', 'y')}")
+    by_lambda = with_lambda("aggregate", terms, "0D", "(total, term) -> total + term")
+    return if_same_size(left, right, kind, written_out(term.format, [left, right], by_lambda))

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from nearwise.functions.operands import Operand, sparse_struct
+from nearwise.functions.operands import Operand, as_column, sparse_struct
 
 # The grammar of both forms. Quantifiers are possessive, so that long texts need no backtracking.
 _NUMBER = r" *+(?:[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity) *+"
@@ -19,13 +19,13 @@ _DENSE_TEXT = rf"\A *+\[(?:{_NUMBER}(?:,{_NUMBER})*+| *+)\] *+\z"
 _SPARSE_TEXT = rf"\A *+\{{(?:{_ENTRY}(?:,{_ENTRY})*+| *+)\}} *+/{_INTEGER}\z"
 
 
-def parse_dense(text: Operand) -> Column:
+def parse_dense(text: Column | str) -> Column:
     """The numbers of a dense literal as 32-bit floats, or null if the text is not one."""
     tokens = F.regexp_extract_all(text, F.lit(r"[^\[\], ]+"), 0)
     return F.when(F.regexp_like(text, F.lit(_DENSE_TEXT)), tokens.cast("array<float>"))
 
 
-def parse_sparse(text: Operand) -> Column:
+def parse_sparse(text: Column | str) -> Column:
     """The sparse vector that a literal spells, unchecked, or null if the text is not one.
 
     An index or size beyond the range of a 32-bit integer comes out as null.
@@ -47,12 +47,12 @@ def format_dense(vector: Operand) -> Column:
     Numbers have the fewest digits that read back as the same value, in plain notation. The JVM's
     formatting guarantees neither, so Arrow does it.
     """
-    return F.arrow_udf(_dense_text, StringType())(vector)
+    return F.arrow_udf(_dense_text, StringType())(as_column(vector))
 
 
 def format_sparse(vector: Operand) -> Column:
     """The literal of a well-formed sparse vector, by ascending index; null stays null."""
-    return F.arrow_udf(_sparse_text, StringType())(vector)
+    return F.arrow_udf(_sparse_text, StringType())(as_column(vector))
 
 
 def _dense_text(vectors: pa.Array) -> pa.Array:

@@ -1,46 +1,98 @@
-"""What the vector functions share: operands, size guards and sums over elements."""
+"""What the vector functions share: their operands, the size guard, and sums over positions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearwise.columns import BIT, DENSE, SPARSE
+from nearwise.columns import BIT, DENSE, SPARSE, VectorColumn, quote
 
-Operand = Column | str
+# An expression, a column name, a declared column, or a constant dense vector.
+Operand = Column | str | VectorColumn | Sequence[float]
+
+# Longer sums would take more time to plan than they save.
+_LONGEST_WRITTEN_OUT = 128
 
 
 def as_column(operand: Operand) -> Column:
-    return F.col(operand) if isinstance(operand, str) else operand
+    if isinstance(operand, Column):
+        return operand
+    if isinstance(operand, VectorColumn):
+        return F.expr(quote(operand.name))
+    return F.col(operand) if isinstance(operand, str) else array_literal(map(float, operand), "double")
+
+
+def array_literal(values: Iterable[float], element_type: str) -> Column:
+    # One string that Spark folds into a constant, instead of a call into the JVM per element.
+    text = " ".join(map(repr, values))
+    return F.expr(f"CAST(regexp_extract_all('{text}', '[^ ]+', 0) AS ARRAY<{element_type}>)")
+
 
+def kind_of(kind: str | None, *operands: Operand) -> str:
+    """The stated kind, else that of a declared operand, else dense."""
+    return kind or next((operand.kind for operand in operands if isinstance(operand, VectorColumn)), DENSE)
 
-def numbers(vector: Operand, kind: str = DENSE) -> Column:
-    """The stored numbers of a dense, half or sparse vector, in double precision."""
+
+def numbers(vector: Operand, kind: str | None = None) -> Column:
+    """The stored numbers of a dense, half or sparse vector."""
+    kind = kind_of(kind, vector)
     if kind == BIT:
         raise ValueError("This function does not take bit vectors.")
-    vector = as_column(vector)
-    return (vector["weights"] if kind == SPARSE else vector).cast("array<double>")
+    return as_column(vector)["weights"] if kind == SPARSE else as_column(vector)
 
 
-def dimensions(vector: Operand, kind: str = DENSE) -> Column:
+def dimensions(vector: Operand, kind: str | None = None) -> Column:
     """The number of positions; for a sparse vector its declared size, not its number of entries."""
+    kind, vector = kind_of(kind, vector), as_column(vector)
     if kind == SPARSE:
-        return as_column(vector)["dimensions"]
+        return vector["dimensions"]
     return F.length(vector) if kind == BIT else F.array_size(vector)
 
 
 def if_same_size(left: Operand, right: Operand, kind: str, result: Column) -> Column:
-    """``result``, or an error for vectors of different sizes, which Spark would pad with nulls."""
-    differ = dimensions(left, kind) != dimensions(right, kind)
-    return F.when(differ, F.raise_error("Vectors of different dimensions.")).otherwise(result)
+    """``result``, null for a null operand, or an error for vectors of different sizes."""
+    same = dimensions(left, kind) == dimensions(right, kind)
+    return F.when(same, result).when(~same, F.raise_error("Vectors of different dimensions."))
+
+
+def with_lambda(function: str, *arguments: Column | str) -> Column:
+    """Call one of Spark's higher-order functions; a text argument is SQL, such as ``x -> x * x``."""
+    return F.call_function(function, *(F.expr(given) if isinstance(given, str) else given for given in arguments))
 
 
-def sum_of_squares(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The sum of squared elements; ``finish`` may use it many times and it is still computed once."""
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x, finish)
+def written_out(term: Callable[..., str], operands: Sequence[Operand], by_lambda: Column) -> Column:
+    """The sum of an SQL ``term`` over all positions, spelled out if the operands' size is known.
+
+    Spark interprets lambda functions but compiles a spelled-out sum, which runs several times
+    faster. ``by_lambda`` is the same sum for values of another size. Its presence also makes Spark
+    split the generated code into methods that are small enough for the JVM to compile.
+    """
+    elements = [_element_sql(operand) for operand in operands]
+    declared = [operand for operand in operands if isinstance(operand, VectorColumn)]
+    if not declared or any(not 0 < len(own) == len(elements[0]) <= _LONGEST_WRITTEN_OUT for own in elements):
+        return by_lambda
+    fits = F.expr(f"array_size({quote(declared[0].name)}) = {len(elements[0])}")
+    return F.when(fits, F.expr(_balanced_sum(list(map(term, *elements))))).otherwise(by_lambda)
+
+
+def sum_of_squares(vector: Operand, kind: str | None = None) -> Column:
+    by_lambda = with_lambda("aggregate", numbers(vector, kind), "0D", "(total, x) -> total + pow(x, 2)")
+    return written_out("pow({}, 2)".format, [vector], by_lambda)
 
 
 def sparse_struct(size: Column, indices: Column, weights: Column) -> Column:
     return F.struct(size.alias("dimensions"), indices.alias("indices"), weights.alias("weights"))
+
+
+def _element_sql(operand: Operand) -> list[str]:
+    if isinstance(operand, VectorColumn):
+        size = 0 if operand.kind == SPARSE else operand.dimensions or 0
+        return [f"get({quote(operand.name)}, {position})" for position in range(size)]
+    return [] if isinstance(operand, (Column, str)) else [f"double('{float(value)!r}')" for value in operand]
+
+
+def _balanced_sum(terms: list[str]) -> str:
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearwise.columns import DENSE, SPARSE
-from nearwise.functions.operands import Operand, as_column, numbers, sparse_struct, sum_of_squares
+from nearwise.columns import SPARSE
+from nearwise.functions.operands import Operand, as_column, kind_of, numbers, sparse_struct, sum_of_squares, with_lambda
 
 # IEEE 754 half precision: significant bits, the smallest normal number, the step between
 # subnormal numbers, and the smallest magnitude that overflows.
@@ -16,19 +16,21 @@ _HALF_SUBNORMAL_STEP = 2.0**-24
 _HALF_OVERFLOW = 65520.0
 
 
-def norm(vector: Operand, kind: str = DENSE) -> Column:
+def norm(vector: Operand, kind: str | None = None) -> Column:
     """Euclidean length."""
-    return F.sqrt(sum_of_squares(numbers(vector, kind)))
+    return F.sqrt(sum_of_squares(vector, kind))
 
 
-def normalize(vector: Operand, kind: str = DENSE) -> Column:
+def normalize(vector: Operand, kind: str | None = None) -> Column:
     """The vector scaled to unit length, in double precision. A zero vector stays as it is."""
-    vector, values = as_column(vector), numbers(vector, kind)
+    kind, vector = kind_of(kind, vector), as_column(vector)
+    values = numbers(vector, kind)
 
     def scale(squares: Column) -> Column:
-        return F.when(squares == 0, values).otherwise(F.transform(values, lambda x: x / F.sqrt(squares)))
+        length = F.when(squares == 0, 1.0).otherwise(F.sqrt(squares))
+        return with_lambda("zip_with", values, F.array_repeat(length, F.size(values)), "(x, length) -> x / length")
 
-    unit = sum_of_squares(values, scale)
+    unit = F.aggregate(values, F.lit(0.0), lambda total, x: total + F.pow(x, 2), scale)
     if kind != SPARSE:
         return unit
     return F.when(vector.isNotNull(), sparse_struct(vector["dimensions"], vector["indices"], unit))
@@ -38,33 +40,31 @@ def subvector(vector: Operand, start: int, dimensions: int) -> Column:
     """Up to ``dimensions`` consecutive elements from position ``start``, counting from 1."""
     if start < 1 or dimensions < 1:
         raise ValueError(f"A subvector's start and size must be at least 1, not {start} and {dimensions}.")
-    return F.slice(vector, start, dimensions)
+    return F.slice(numbers(vector), start, dimensions)
 
 
 def binary_quantize(vector: Operand) -> Column:
     """A bit string with 1 for every element greater than 0."""
-    return F.array_join(F.transform(vector, lambda x: F.when(x > 0, "1").otherwise("0")), "")
+    return F.array_join(with_lambda("transform", numbers(vector), "x -> IF(x > 0, '1', '0')"), "")
 
 
 def to_half(vector: Operand) -> Column:
     """Every element at the nearest half-precision value, ties to even; overflow is infinite."""
-
-    def nearest_half(x: Column) -> Column:
-        # Veltkamp splitting: the two subtractions leave x with its leading _HALF_BITS bits.
-        magnified = x * (2.0 ** (53 - _HALF_BITS) + 1)
-        return (
-            F.when(F.abs(x) < _HALF_MIN_NORMAL, F.rint(x / _HALF_SUBNORMAL_STEP) * _HALF_SUBNORMAL_STEP)
-            .when(F.abs(x) < _HALF_OVERFLOW, (x - magnified) + magnified)
-            .otherwise(x * float("inf"))
-            .cast("float")
-        )
-
-    return F.transform(numbers(vector), nearest_half)
+    # Veltkamp splitting: taking this multiple of x away and adding it back leaves the leading bits of x.
+    magnified = f"x * {2 ** (53 - _HALF_BITS) + 1}D"
+    nearest_half = f"""x -> float(CASE
+        WHEN abs(x) < {_HALF_MIN_NORMAL}D THEN rint(x / {_HALF_SUBNORMAL_STEP}D) * {_HALF_SUBNORMAL_STEP}D
+        WHEN abs(x) < {_HALF_OVERFLOW}D THEN (x - {magnified}) + {magnified}
+        ELSE x * double('Inf')
+    END)"""
+    return with_lambda("transform", numbers(vector), nearest_half)
 
 
 def canonical_sparse(vector: Operand) -> Column:
     """A sparse vector with ascending indices and without zero weights."""
     vector = as_column(vector)
     entries = F.arrays_zip(vector["indices"].alias("index"), vector["weights"].alias("weight"))
-    kept = F.sort_array(F.filter(entries, lambda entry: entry["weight"] != 0))
-    return F.when(vector.isNotNull(), sparse_struct(vector["dimensions"], kept["index"], kept["weight"]))
+    kept = F.sort_array(with_lambda("filter", entries, "entry -> entry.weight != 0"))
+    # Passing the entries through a lambda sorts them once for both lists.
+    rebuilt = F.transform(F.array(kept), lambda own: sparse_struct(vector["dimensions"], own["index"], own["weight"]))
+    return F.when(vector.isNotNull(), rebuilt[0])

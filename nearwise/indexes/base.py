@@ -8,13 +8,12 @@ from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, INNER_PRODUCT, L1, L2, VectorColumn, quote
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.operators.clustering import assign, refine, seed_centroids
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.sizing import settled
+from nearwise.plans.sizing import collect_if_small, settled
 from nearwise.plans.tiles import QUERIES, TABLE
 from nearwise.sources.tables import Table
 
@@ -74,10 +73,11 @@ class CentroidIndex(StoredIndex):
     @cached_property
     def centroids(self) -> DataFrame:
         """The centroids that belong to the published entries, whatever a later build has written."""
-        return self._centroid_table.read(self.settings["centroid_version"])
+        stored = self._centroid_table.read(self.settings["centroid_version"])
+        return settled(stored, 2 * self.column.typical_bytes)
 
     def learn_lists(self, rows: DataFrame, lists: int, passes: int) -> DataFrame:
-        """Learn and store the centroids for indexable rows, and return the rows placed in their lists."""
+        """Learn and store the centroids, and return the indexable rows placed in their lists."""
         points = rows.select(quote(self.key), quote(self.column.name))
         seeds = seed_centroids(points, LIST_NO, self.column, self._list_metric, lists)
         learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=self._list_metric, passes=passes)
@@ -85,7 +85,7 @@ class CentroidIndex(StoredIndex):
         return self.place(rows)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``list_no`` and ``centroid_distance``."""
+        """The indexable rows with their ``list_no`` and ``centroid_distance``."""
         placed = assign(rows, self.centroids, self.key, LIST_NO, self.column, metric=self._list_metric, carry=QUERIES)
         return placed.withColumnRenamed("distance", "centroid_distance")
 
@@ -101,7 +101,9 @@ class CentroidIndex(StoredIndex):
     def visited(self, visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The visits, computed once, and the entries narrowed to the folders of the visited lists."""
         visits = settled(visits, self.column.typical_bytes)
-        return visits, entries.filter(self.in_lists(visits.agg(F.collect_set(LIST_NO)).first()[0]))
+        held = collect_if_small(visits, self.column.typical_bytes)
+        numbers = visits.select(LIST_NO).distinct().toArrow() if held is None else held
+        return visits, entries.filter(self.in_lists(numbers[LIST_NO].unique().to_pylist()))
 
     @staticmethod
     def in_lists(numbers: Sequence[int]) -> str:

@@ -24,6 +24,7 @@ from nearwise.kernels.arrays import list_array, run_starts
 from nearwise.kernels.graphs import link_nodes, walk
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
+from nearwise.kernels.vectors import decode
 from nearwise.plans.grid import TILE, Grid
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
@@ -34,6 +35,7 @@ DEFAULT_CONSTRUCTION_WIDTH = 64
 DEFAULT_SEARCH_WIDTH = 40
 
 _MOST_LISTS = 4096
+_SHARDS_PER_TASK = 8
 _QUERIES_PER_WALK = 1024
 
 
@@ -63,9 +65,9 @@ class GraphIndex(CentroidIndex):
         column = resolve_sized(table, by)
         parameters = {"m": m, "ef_construction": ef_construction, "shard_rows": shard_rows}
         index = cls.define(table.sparkSession, path, key, column, metric, **parameters)
-        rows = table.select(quote(key), quote(column.name)).filter(index.indexable)
+        rows = table.select(quote(key), quote(column.name))
         if column.kind == SPARSE:
-            rows = rows.withColumn(LIST_NO, F.lit(0))
+            rows = rows.filter(index.indexable).withColumn(LIST_NO, F.lit(0))
         else:
             lists = min(_MOST_LISTS, math.ceil(2 * max(1, table.count()) / shard_rows))
             rows = index.learn_lists(rows, lists, passes=0).drop("centroid_distance")
@@ -84,7 +86,7 @@ class GraphIndex(CentroidIndex):
         def build_shard(shard: pa.Table) -> pa.Table:
             return _build_shard(shard, measure, key, m, ef_construction)
 
-        placed = grid.distribute(grid.place_rows(rows, [key])).withColumn("_digest", F.xxhash64(quote(column.name)))
+        placed = grid.place_rows(rows, [key]).repartition(grid.tasks(index.spark, _SHARDS_PER_TASK), TILE)
         index.publish(placed.groupBy(TILE).applyInArrow(build_shard, schema), partition_by=[LIST_NO])
         return index
 
@@ -138,13 +140,17 @@ class GraphIndex(CentroidIndex):
 
 
 def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width: int) -> pa.Table:
-    """One row for a shard. Nodes are in the order of their digests, which is as good as random."""
-    rows = rows.sort_by([("_digest", "ascending"), (key, "ascending")]).combine_chunks()
-    first = np.flatnonzero(run_starts(rows["_digest"].to_numpy()))
+    """One row for a shard. Nodes are shuffled, repeatably, so that the leading ones are a fair sample."""
+    rows = rows.sort_by(key)
+    vectors = decode(rows[measure.column.name], measure.column)
+    places = np.random.default_rng(0).permutation(len(rows))[vectors.copy_codes]
+    order = np.argsort(places, kind="stable")
+    rows, first = rows.take(order).combine_chunks(), np.flatnonzero(run_starts(places[order]))
+    distinct = vectors.take(order[first])
     nodes = {
         "members": pa.ListArray.from_arrays(np.r_[first, len(rows)].astype(np.int32), rows[key].chunk(0)),
         "vectors": rows[measure.column.name].chunk(0).take(first),
-        "neighbors": list_array(link_nodes(measure.space(rows, first, rows, first), len(first), degree, width)),
+        "neighbors": list_array(link_nodes(measure.space(distinct, distinct), len(first), degree, width)),
     }
     whole = {name: pa.ListArray.from_arrays([0, len(first)], values) for name, values in nodes.items()}
     return pa.table({LIST_NO: rows[LIST_NO][:1], "shard_id": rows[TILE][:1]} | whole)
@@ -152,14 +158,15 @@ def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width:
 
 def _search_shards(measure: Measure, key: str, limit: int, width: int, tile: Tile) -> Iterator[pa.Table]:
     query_lists, shard_lists = tile.groups()
+    queries = decode(tile.queries[measure.query_column], measure.column)
     for shard, own_list in enumerate(shard_lists):
         members, vectors, links = (tile.rows[name][shard].values for name in ("members", "vectors", "neighbors"))
-        nodes = pa.table({measure.column.name: vectors})
-        neighbors = links.flatten().to_numpy().reshape(len(nodes), len(links[0]))
+        nodes = decode(vectors, measure.column)
+        neighbors = links.flatten().to_numpy().reshape(len(links), len(links[0]))
         visitors = np.flatnonzero(query_lists == own_list)
         for start in range(0, len(visitors), _QUERIES_PER_WALK):
             asking = visitors[start : start + _QUERIES_PER_WALK]
-            space = measure.space(tile.queries, asking, nodes, np.arange(len(nodes)))
+            space = measure.space(queries.take(asking), nodes)
             reached, distances = walk(space, len(asking), neighbors, width)
             distances = rounded(distances)
             query, place = np.nonzero(distances <= distances[:, :limit].max(axis=1, keepdims=True, initial=-np.inf))

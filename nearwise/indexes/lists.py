@@ -34,7 +34,7 @@ class ListIndex(CentroidIndex):
         by: str | VectorColumn | None = None,
         metric: str = DEFAULT_METRIC,
         lists: int = DEFAULT_LISTS,
-        passes: int = 1,
+        passes: int = 2,
     ) -> ListIndex:
         """Learn ``lists`` centroids, refine them in ``passes`` over the table, and write the index.
 
@@ -44,14 +44,13 @@ class ListIndex(CentroidIndex):
         if metric == L1 or column.kind == SPARSE:
             raise ValueError("A list index supports neither the l1 metric nor sparse columns.")
         index = cls.define(table.sparkSession, path, key, column, metric, lists=lists)
-        rows = table.filter(index.indexable)
-        entries = index.learn_lists(rows, lists, passes)
+        entries = index.learn_lists(table, lists, passes)
         index.publish(entries.hint("rebalance", LIST_NO), partition_by=[LIST_NO])
         return index
 
     def update(self, changes: DataFrame) -> None:
         """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed."""
-        placed = self.place(changes.filter(self.indexable))
+        placed = self.place(changes)
         removed = changes.filter(~self.indexable).select(quote(self.key))
         rows = placed.unionByName(removed, allowMissingColumns=True)
         self.table.upsert(rows, [self.key], remove=f"{LIST_NO} IS NULL")

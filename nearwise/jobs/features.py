@@ -128,7 +128,7 @@ def _six_measures(spark: SparkSession, data_dir: str, column: VectorColumn) -> D
         "cosine_similarity": V.cosine_similarity,
     }
     scored = _linked(spark, data_dir, V.well_formed_or_null(column)).select(
-        *_LINK, *(V.rounded(measure(*_ENDS, column.kind)).alias(name) for name, measure in measures.items())
+        *_LINK, *(V.rounded(measure(*map(column.named, _ENDS))).alias(name) for name, measure in measures.items())
     )
     return scored.select(
         *_LINK,

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwise.functions import well_formed_or_null
 from nearwise.operators import bit_pairs, radius
 from nearwise.operators.neighbors import approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
-from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_table
+from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_directed, read_table
 from nearwise.sources.tables import Output
 
 NEAR_COPY_RADIUS = 0.35
@@ -36,25 +35,25 @@ def similar_manuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a tenant's articles whose embeddings are near copies."""
-    articles = _without_zero_vectors(spark, data_dir, EMBEDDING)
-    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, on=["tenant_id"])
+    articles = read_table(spark, data_dir, "articles")
+    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, on=["tenant_id"])
 
 
 def radius_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose embeddings are near copies, across all tenants."""
-    articles = _without_zero_vectors(spark, data_dir, EMBEDDING)
-    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, reach=0.4)
+    articles = read_table(spark, data_dir, "articles")
+    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, reach=0.4)
 
 
 def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each tenant's articles by following near copies from one to the next, however long the chain."""
-    articles = _without_zero_vectors(spark, data_dir, EMBEDDING)
-    return radius.radius_groups(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, on=["tenant_id"])
+    articles = read_table(spark, data_dir, "articles")
+    return radius.radius_groups(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, on=["tenant_id"])
 
 
 def hamming_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of articles whose fingerprints differ in fewer than eight bits, across all tenants."""
-    articles = _without_zero_vectors(spark, data_dir, FINGERPRINT)
+    articles = read_directed(spark, data_dir, "articles", "article_id", by=FINGERPRINT)
     return bit_pairs.hamming_pairs(articles, "article_id", NEAR_COPY_BITS, by=FINGERPRINT)
 
 
@@ -66,8 +65,3 @@ def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of articles whose keywords have a cosine similarity of at least 0.8, across all tenants."""
     return sparse_cosine_pairs(read_table(spark, data_dir, "articles"), "article_id", 0.8, by=KEYWORDS)
-
-
-def _without_zero_vectors(spark: SparkSession, data_dir: str, column) -> DataFrame:
-    """The articles, with null for a zero vector: it marks a failed computation, not a likeness."""
-    return read_table(spark, data_dir, "articles").withColumn(column.name, well_formed_or_null(column, keep_zero=False))

@@ -12,7 +12,6 @@ from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
 from nearwise.operators.joins import nearest_join, rerank_join, within_distance_join
 from nearwise.operators.quantiles import cosine_quantiles
-from nearwise.operators.query_vectors import query_literal
 from nearwise.operators.refinements import diversify, feedback_queries, fuse_rankings
 from nearwise.operators.tastes import latest_votes, recommend, tastes
 from nearwise.operators.totals import position_statistics
@@ -74,9 +73,8 @@ def standardized_search(spark: SparkSession, data_dir: str) -> DataFrame:
     for position in position_statistics(articles).select("position_no", "mean_value", "stddev_value").collect():
         means[position.position_no - 1] = position.mean_value
         weights[position.position_no - 1] = 1 / position.stddev_value if position.stddev_value else 0.0
-    center, scale = (query_literal(values, EMBEDDING)[0] for values in (means, weights))
-    standardized = multiply(subtract("embedding", center), scale)
-    sides = (side.withColumn("embedding", standardized) for side in (searches, articles))
+    centered, scaled = subtract(EMBEDDING, means), multiply(EMBEDDING, weights)
+    sides = (side.withColumn("embedding", centered).withColumn("embedding", scaled) for side in (searches, articles))
     return nearest_join(*sides, *_PAIR, by=EMBEDDING)
 
 

@@ -78,7 +78,7 @@ def centroid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every tenant that lie farthest from the tenant's mean embedding."""
     articles = read_directed(spark, data_dir, "articles", "article_id", "tenant_id")
     means = centroids(articles, ["tenant_id"]).withColumnRenamed("embedding", "centroid")
-    distance = rounded(l2_distance("embedding", "centroid")).alias("distance")
+    distance = rounded(l2_distance(EMBEDDING, EMBEDDING.named("centroid"))).alias("distance")
     measured = join_summary(articles, means, "tenant_id").select("article_id", "tenant_id", distance)
     farthest = top_k(measured, ["tenant_id"], ["distance DESC", "article_id"], 10)
     return farthest.select("article_id", "tenant_id", "rank", "distance")

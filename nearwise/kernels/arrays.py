@@ -6,25 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def is_present(column: pa.ChunkedArray) -> np.ndarray:
     return column.is_valid().to_numpy()
 
 
-def number_matrix(column: pa.ChunkedArray, rows: np.ndarray, dimensions: int) -> np.ndarray:
-    """The chosen rows of a column of equally long lists as a matrix; a null becomes zeros."""
-    return _pick(column, pc.list_flatten(column).to_numpy().reshape(-1, dimensions), rows)
-
-
-def bit_matrix(column: pa.ChunkedArray, rows: np.ndarray, dimensions: int) -> np.ndarray:
-    """The chosen rows of a column of equally long bit strings as a boolean matrix."""
-    strings = column.drop_null().combine_chunks().cast(pa.binary(dimensions))
-    characters = np.frombuffer(strings.buffers()[1] or b"", np.uint8, len(strings) * dimensions)
-    return _pick(column, characters.reshape(-1, dimensions) == ord("1"), rows)
-
-
 def list_array(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
@@ -37,6 +24,12 @@ def shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndar
     return codes[: len(left)], codes[len(left) :]
 
 
+def in_group_order(chosen: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The positions marked in ``chosen``, sorted by their group."""
+    order = np.argsort(groups, kind="stable")
+    return order[chosen[order]]
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Mark the elements at which any of the keys differs from the element before."""
     starts = np.zeros(len(keys[0]), bool)
@@ -83,13 +76,3 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     matrix = matrix.astype(np.float64)
     lengths = np.sqrt(row_dots(matrix, matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
-
-
-def _pick(column: pa.ChunkedArray, non_null: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    present = is_present(column)
-    source, filled = (np.cumsum(present) - 1)[rows], present[rows]
-    if filled.all():
-        return non_null[source]
-    matrix = np.zeros((len(rows), non_null.shape[1]), non_null.dtype)
-    matrix[filled] = non_null[source[filled]]
-    return matrix

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from nearwise.kernels.arrays import is_present, matching_runs, slabs
+from nearwise.kernels.arrays import in_group_order, matching_runs, slabs
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 
@@ -38,10 +38,9 @@ class Forest:
 def link_tile(measure: Measure, key: str, max_distance: float, tile: Tile) -> Iterator[pa.Table]:
     """The forest of a tile's pairs below ``max_distance``. Pairs already connected are never measured."""
     query_groups, row_groups = tile.groups()
-    queries, rows = np.argsort(query_groups, kind="stable"), np.argsort(row_groups, kind="stable")
-    queries = queries[is_present(tile.queries[measure.query_column])[queries]]
-    rows = rows[is_present(tile.rows[measure.column.name])[rows]]
-    space = measure.space(tile.queries, queries, tile.rows, rows)
+    left, right = tile.vectors(measure)
+    queries, rows = in_group_order(left.usable, query_groups), in_group_order(right.usable, row_groups)
+    space = measure.space(left.take(queries), right.take(rows))
     forest = Forest(tile.queries[key].take(queries), tile.rows[key].take(rows))
     bounds = space.widen(slice(None), space.score(np.full(len(queries), max_distance)))
 

@@ -1,4 +1,4 @@
-"""First centroids from a bounded sample of points."""
+"""The arithmetic of k-means, and first centroids from a bounded sample of points."""
 
 from __future__ import annotations
 
@@ -24,20 +24,32 @@ def fit_centroids(points: np.ndarray, count: int, *, spherical: bool) -> np.ndar
     the points and their order, so a retried task learns the same centroids.
     """
     points = unit_rows(points) if spherical else points.astype(np.float64)
-    centroids = points[_spread_seeds(points, count)]
-    by_position, previous = np.ascontiguousarray(points.T), None
+    if not len(points):
+        return points
+    centroids, previous = points[_spread_seeds(points, count)], None
     for _ in range(_ITERATIONS):
         nearest = squared_distances(points, centroids).argmin(axis=1)
         if np.array_equal(nearest, previous):
             break
-        sums = np.stack([np.bincount(nearest, values, len(centroids)) for values in by_position], axis=1)
-        sizes = np.bincount(nearest, minlength=len(centroids))
-        moved = sums.any(axis=1) if spherical else sizes > 0
-        centroids[moved] = unit_rows(sums[moved]) if spherical else sums[moved] / sizes[moved, None]
+        centroids = move_centroids(centroids, member_sums(points, nearest, len(centroids)), spherical=spherical)
         previous = nearest
     return centroids
 
 
+def member_sums(points: np.ndarray, nearest: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` centroids, the sum of its points followed by their number."""
+    sums = [np.bincount(nearest, values, count) for values in points.T.astype(np.float64, order="C")]
+    return np.column_stack([*sums, np.bincount(nearest, minlength=count)]).astype(np.float64)
+
+
+def move_centroids(centroids: np.ndarray, sums: np.ndarray, *, spherical: bool) -> np.ndarray:
+    """The centroids at the means that ``member_sums`` give; one without a mean, or a direction, stays."""
+    totals, sizes = sums[:, :-1], sums[:, -1:]
+    if spherical:
+        return np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), centroids)
+    return np.where(sizes > 0, totals / np.maximum(sizes, 1), centroids)
+
+
 def _spread_seeds(points: np.ndarray, count: int) -> list[int]:
     """Greedy k-means++: draw a few points in proportion to their squared distance and keep the best."""
     random, squares = np.random.default_rng(0), row_dots(points, points)

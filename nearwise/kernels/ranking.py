@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nearwise.columns import COSINE
-from nearwise.kernels.arrays import is_present, matching_runs, place_in_run, run_starts, slabs
+from nearwise.kernels.arrays import in_group_order, is_present, matching_runs, place_in_run, run_starts, slabs
 from nearwise.kernels.exclusions import Exclusion
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 
-_SCORES_PER_SLAB = 1 << 20
+_SCORES_PER_SLAB = 1 << 21
 _PAIRS_PER_BATCH = 1 << 16
 _HIGHEST_BOUND = 1e150
 
@@ -62,11 +62,6 @@ class Ranking:
         return (self.key,) if self.one_per in (None, self.key) else (self.one_per, self.key)
 
 
-def digest_column(measure: Measure) -> str:
-    """The table column with a hash of the measured vector, by which copies are recognized."""
-    return f"_digest_{measure.column.name}"
-
-
 class _Matches(NamedTuple):
     queries: np.ndarray
     rows: np.ndarray
@@ -82,9 +77,9 @@ def rank_tile(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
         by_key = pc.sort_indices(tile.rows, [(name, "ascending") for name in ranking.tie_break])
         precedence = np.argsort(by_key.to_numpy())
         for name, measure in ranking.measures.items():
-            asked = is_present(tile.queries[measure.query_column])
+            asked = np.ones(len(tile.queries), bool)
             if ranking.measure_by:
-                asked &= pc.equal(tile.queries[ranking.measure_by], name).fill_null(False).to_numpy()
+                asked = pc.equal(tile.queries[ranking.measure_by], name).fill_null(False).to_numpy()
             if not asked.any():
                 continue
             for matches in _Contest(ranking, measure, tile, asked, groups, precedence).matches():
@@ -100,7 +95,8 @@ def _result(ranking: Ranking, tile: Tile, matches: _Matches) -> pa.Table:
     for name, measure in ranking.also.items():
         asked, queries = np.unique(matches.queries, return_inverse=True)
         stored, rows = np.unique(matches.rows, return_inverse=True)
-        columns[name] = rounded(measure.space(tile.queries, asked, tile.rows, stored).distance(queries, rows))
+        left, right = tile.vectors(measure)
+        columns[name] = rounded(measure.space(left.take(asked), right.take(stored)).distance(queries, rows))
     return pa.table(columns | {"distance": matches.distances, "rank": matches.ranks})
 
 
@@ -118,16 +114,17 @@ class _Contest:
     ):
         self.ranking = ranking
         query_groups, row_groups = groups
-        present = is_present(tile.rows[measure.column.name])
-        identity = [row_groups, tile.rows[digest_column(measure)].to_numpy()]
+        left, right = tile.vectors(measure)
+        identity = [row_groups, right.copy_codes]
         if ranking.one_per:
             identity.insert(1, pc.rank(tile.rows[ranking.one_per], tiebreaker="dense").to_numpy())
-        queries, rows = np.argsort(query_groups, kind="stable"), np.lexsort([precedence, *identity[::-1]])
-        self.queries, self.rows = queries[asked[queries]], rows[present[rows] | ranking.keep_undefined]
+        rows = np.lexsort([precedence, *identity[::-1]])
+        self.rows = rows[right.usable[rows] | ranking.keep_undefined]
+        self.queries = in_group_order(asked & left.usable, query_groups)
         self.spans = matching_runs(query_groups[self.queries], row_groups[self.rows])
-        self.space = measure.space(tile.queries, self.queries, tile.rows, self.rows)
+        self.space = measure.space(left.take(self.queries), right.take(self.rows))
 
-        self.precedence, self.absent = precedence[self.rows], ~present[self.rows]
+        self.precedence, self.absent = precedence[self.rows], ~right.usable[self.rows]
         self.copy_of = np.cumsum(run_starts(*(part[self.rows] for part in identity)))
         self.contender = identity[1][self.rows].astype(np.int64) if ranking.one_per else None
         self.aimless = (self.space.left_lengths == 0) & (measure.metric == COSINE)

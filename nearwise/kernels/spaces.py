@@ -11,22 +11,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from nearwise.columns import (
-    BIT,
-    BIT_METRICS,
-    COSINE,
-    DECIMALS,
-    HAMMING,
-    INNER_PRODUCT,
-    L1,
-    L2,
-    SPARSE,
-    VectorColumn,
-)
-from nearwise.kernels.arrays import bit_matrix, expand_ranges, number_matrix, row_dots, slabs
+
+from nearwise.columns import BIT_METRICS, COSINE, DECIMALS, HAMMING, INNER_PRODUCT, L1, L2, VectorColumn
+from nearwise.kernels.arrays import expand_ranges, row_dots, slabs
+from nearwise.kernels.vectors import DenseRows, SparseRows
 
 # Squares of longer vectors could overflow single precision.
 _LONGEST_SINGLE = 1e15
@@ -46,13 +34,10 @@ class Measure:
     metric: str
     leading: int | None = None
 
-    def space(self, queries: pa.Table, asked: np.ndarray, rows: pa.Table, stored: np.ndarray) -> Space:
-        """The space between the ``asked`` positions of ``queries`` and the ``stored`` ones of ``rows``."""
-        sides = ((queries[self.query_column], asked), (rows[self.column.name], stored))
-        if self.column.kind == SPARSE:
-            return SparseSpace(self.metric, *(SparseRows(vectors.take(at)) for vectors, at in sides))
-        decode = bit_matrix if self.column.kind == BIT else number_matrix
-        left, right = (decode(*side, self.column.dimensions)[:, : self.leading] for side in sides)
+    def space(self, queries: DenseRows | SparseRows, rows: DenseRows | SparseRows) -> Space:
+        if isinstance(rows, SparseRows):
+            return SparseSpace(self.metric, queries, rows)
+        left, right = queries.matrix[:, : self.leading], rows.matrix[:, : self.leading]
         if self.metric in BIT_METRICS:
             return BitSpace(self.metric, left > 0, right > 0)
         return DenseSpace(self.metric, left, right)
@@ -170,37 +155,6 @@ class BitSpace(Space):
         return np.ascontiguousarray(packed.view(np.uint64).T)
 
 
-class SparseRows:
-    """Sparse vectors as flat arrays of entries; a null vector has none."""
-
-    def __init__(self, vectors: pa.ChunkedArray):
-        indices, weights = (pc.struct_field(vectors, name) for name in ("indices", "weights"))
-        counts = pc.list_value_length(indices).fill_null(0).to_numpy()
-        self.count = len(counts)
-        self.offsets = np.r_[0, np.cumsum(counts)]
-        self.owners = np.repeat(np.arange(self.count), counts)
-        self.indices = pc.list_flatten(indices).to_numpy().astype(np.int64)
-        self.weights = pc.list_flatten(weights).to_numpy().astype(np.float64)
-
-    def total(self, per_entry: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, per_entry, self.count).astype(np.float64)
-
-    @cached_property
-    def postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ascending keys of index and owner with their weights, closed by an entry that matches nothing."""
-        keys = self.indices * self.count + self.owners
-        order = np.argsort(keys)
-        return np.r_[keys[order], np.iinfo(np.int64).max], np.r_[self.weights[order], 0.0]
-
-    def beside(self, mine: np.ndarray, other: SparseRows, theirs: np.ndarray):
-        """For every entry of each pair's own vector: the pair, the weight, and the other's weight there."""
-        pairs, entries = expand_ranges(self.offsets[mine], self.offsets[mine + 1])
-        keys, weights = other.postings
-        wanted = self.indices[entries] * other.count + theirs[pairs]
-        found = keys.searchsorted(wanted)
-        return pairs, self.weights[entries], np.where(keys[found] == wanted, weights[found], 0.0)
-
-
 class SparseSpace(Space):
     """Only entries at shared indices are visited; the rest follows from each vector's own totals."""
 
@@ -233,11 +187,20 @@ class SparseSpace(Space):
         return q + x - shared if self.metric == L1 else 0.0 - shared
 
     def distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        pairs, a, b = self.left.beside(queries, self.right, rows)
+        pairs, a, b = _beside(self.left, queries, self.right, rows)
         if self.metric in (COSINE, INNER_PRODUCT):
             dots = np.bincount(pairs, a * b, len(queries))
             return self._cosine_distance(dots, queries, rows) if self.metric == COSINE else 0.0 - dots
         power = 1 if self.metric == L1 else 2
-        other_pairs, theirs, mine = self.right.beside(rows, self.left, queries)
+        other_pairs, theirs, mine = _beside(self.right, rows, self.left, queries)
         gaps = np.abs(np.r_[a - b, np.where(mine == 0, theirs, 0.0)]) * np.r_[a != 0, np.ones(len(mine))]
         return np.bincount(np.r_[pairs, other_pairs], gaps**power, len(queries)) ** (1 / power)
+
+
+def _beside(own: SparseRows, mine: np.ndarray, other: SparseRows, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every entry of each pair's own vector: the pair, the weight, and the other vector's weight there."""
+    pairs, entries = expand_ranges(own.offsets[mine], own.offsets[mine + 1])
+    keys, weights = other.postings
+    wanted = own.indices[entries] * other.count + theirs[pairs]
+    found = keys.searchsorted(wanted)
+    return pairs, own.weights[entries], np.where(keys[found] == wanted, weights[found], 0.0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
 from nearwise.kernels.arrays import shared_codes
+from nearwise.kernels.spaces import Measure
+from nearwise.kernels.vectors import DenseRows, SparseRows, decode
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,15 @@ class Tile:
     queries: pa.Table
     rows: pa.Table
     on: tuple[str, ...] = ()
+    _decoded: dict = field(default_factory=dict, init=False)
+
+    def vectors(self, measure: Measure) -> tuple[DenseRows, DenseRows] | tuple[SparseRows, SparseRows]:
+        """The vectors of the queries and of the rows, decoded once for all measures on the same columns."""
+        query_name, name = names = (measure.query_column, measure.column.name)
+        if names not in self._decoded:
+            sides = (self.queries[query_name], self.rows[name])
+            self._decoded[names] = tuple(decode(values, measure.column) for values in sides)
+        return self._decoded[names]
 
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for every query and every row, equal for those that meet."""

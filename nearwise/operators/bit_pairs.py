@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from nearwise.columns import DECIMALS, HAMMING, JACCARD, VectorColumn, quote, resolve_sized
 from nearwise.functions.distances import WORD_BITS, pack_bits
 from nearwise.functions.validity import has_direction, is_well_formed
-from nearwise.kernels.arrays import bit_matrix, list_array
+from nearwise.kernels.arrays import list_array
+from nearwise.kernels.vectors import decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, PAIRS_PER_SIGNATURE, BucketJoin
 from nearwise.plans.sizing import fits_broadcast
@@ -84,7 +85,7 @@ def jaccard_pairs(
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def bands(vectors: pa.Array) -> pa.Array:
-        return _minhash_bands(column.dimensions, *shape, vectors)
+        return _minhash_bands(decode(vectors, column).matrix, *shape)
 
     distance = f"1 - {_count_sql(column, '&')} / {_count_sql(column, '|')}"
     join = BucketJoin(
@@ -171,10 +172,10 @@ def _words(bits: str) -> list[int]:
     return [word - (word >> (WORD_BITS - 1) << WORD_BITS) for word in unsigned]
 
 
-def _minhash_bands(dimensions: int, bands: int, width: int, vectors: pa.Array) -> pa.Array:
+def _minhash_bands(vectors: np.ndarray, bands: int, width: int) -> pa.Array:
     """Per vector and band, a hash of its lowest-ranked set position under ``width`` random rankings."""
     random = np.random.default_rng(0)
-    octets = np.packbits(bit_matrix(pa.chunked_array([vectors]), np.arange(len(vectors)), dimensions), axis=1)
+    octets = np.packbits(vectors, axis=1)
     positions = 8 * octets.shape[1]
     ranks = random.random((positions, bands * width)).argsort(axis=0).astype(np.min_scalar_type(positions))
     bits_of_octet = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(bool)

@@ -1,27 +1,37 @@
 """k-means on Spark: assigning rows to centroids, and moving centroids to the mean of their rows.
 
-A centroid table has a key column and a vector column named like the table's.
+A centroid table has a key column and a vector column named like the table's. Under cosine, rows and
+centroids count by direction; a bit centroid takes the majority of its rows in each position.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearwise.columns import BIT, COSINE, DENSE, VectorColumn, quote
 from nearwise.functions.transforms import normalize
-from nearwise.functions.validity import has_direction
-from nearwise.kernels.arrays import bit_matrix, list_array, number_matrix
-from nearwise.kernels.kmeans import fit_centroids
-from nearwise.operators.joins import nearest_join
+from nearwise.functions.validity import has_direction, is_well_formed
+from nearwise.kernels.arrays import list_array, unit_rows
+from nearwise.kernels.kmeans import fit_centroids, member_sums, move_centroids
+from nearwise.kernels.ranking import Ranking, rank_tile
+from nearwise.kernels.tile import Tile
+from nearwise.kernels.vectors import decode
+from nearwise.operators.joins import describe_ranking, nearest_join
 from nearwise.operators.totals import centroids as mean_vectors
-from nearwise.plans.sizing import block_rows, settled
-from nearwise.plans.tiles import QUERIES, TABLE
+from nearwise.plans.sizing import collect_if_small, hold
+from nearwise.plans.tiles import QUERIES, TABLE, Pairing
+from nearwise.plans.workspace import materialize
 
-_SAMPLE_PER_CENTROID = 100
-_DRAWS = 1 << 40
+_SAMPLE_PER_CENTROID = 32
+_SUMS = T.StructType().add("centroid", T.IntegerType()).add("sums", T.ArrayType(T.DoubleType()))
 
 
 def assign(
@@ -32,6 +42,25 @@ def assign(
     return found.drop("rank")
 
 
+def seed_centroids(table: DataFrame, centroid_key: str, column: VectorColumn, metric: str, count: int) -> DataFrame:
+    """Up to ``count`` centroids to start ``refine`` from, numbered from 0 and fitted to a small sample.
+
+    If copies or unusable vectors leave too little of the sample, it is drawn again from the
+    distinct vectors, so there are fewer centroids only if those run out.
+    """
+    wanted, vectors = count * _SAMPLE_PER_CENTROID, table.select(quote(column.name))
+    for source in (vectors, vectors.filter(is_well_formed(column)).distinct()):
+        total = source.count()
+        drawn = source.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0).limit(2 * wanted)
+        sample = decode(drawn.toArrow()[column.name], column)
+        points = np.unique(sample.matrix[sample.matrix.any(axis=1) if metric == COSINE else sample.usable], axis=0)
+        if total <= wanted or 4 * len(points) >= wanted:
+            break
+    fitted = fit_centroids(points, count, spherical=metric == COSINE)
+    numbers = np.arange(len(fitted), dtype=np.int32)
+    return hold(table.sparkSession, pa.table({centroid_key: numbers, column.name: _encode(fitted, column)}))
+
+
 def refine(
     table: DataFrame,
     centroids: DataFrame,
@@ -42,59 +71,61 @@ def refine(
     metric: str,
     passes: int,
 ) -> DataFrame:
-    """The centroids after ``passes`` steps of Lloyd's algorithm over the whole table.
+    """The centroids after ``passes`` steps of Lloyd's algorithm. One without rows stays where it is.
 
-    A centroid without rows stays where it is. Under cosine, rows and centroids count by direction;
-    a bit centroid takes the majority of its rows in each position.
+    A step is one scan of the table, in which every task adds up its rows per centroid. Centroids
+    too many to broadcast are moved by joins instead.
     """
-    vector, dense = quote(column.name), VectorColumn(column.name, DENSE, column.dimensions)
+    held = collect_if_small(centroids, 2 * column.typical_bytes)
+    if held is None:
+        for _ in range(passes):
+            centroids = _step_by_joins(table, materialize(centroids), key, centroid_key, column, metric)
+        return centroids
+
+    spark = table.sparkSession
+    ranking = describe_ranking(table, centroids, key, centroid_key, by=column, metric=metric, limit=1, carry=QUERIES)
     for _ in range(passes):
-        centroids = settled(centroids, 2 * column.typical_bytes)
-        members = assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES)
-        means = mean_vectors(members.withColumn(column.name, _as_point(column, metric)), [centroid_key], dense)
-        if metric == COSINE:
-            means = means.filter(has_direction(dense))
-        moved = means.select(quote(centroid_key), _as_centroid(column, metric).alias("_moved"))
-        centroids = centroids.join(moved, centroid_key, "left")
-        centroids = centroids.selectExpr(quote(centroid_key), f"coalesce(_moved, {vector}) AS {vector}")
-    return centroids
-
-
-def seed_centroids(table: DataFrame, centroid_key: str, column: VectorColumn, metric: str, count: int) -> DataFrame:
-    """Up to ``count`` centroids, numbered from 0, for a table of well-formed vectors.
-
-    They are fitted to a bounded sample of the distinct vectors, so that a mass of copies cannot
-    crowd out the rest; ``refine`` then fits them to all rows.
-    """
-    vector = quote(column.name)
-    points = table.selectExpr(vector, f"xxhash64({vector}) AS _digest")
-    wanted = min(count * _SAMPLE_PER_CENTROID, max(4 * count, block_rows(table.sparkSession, column.typical_bytes)))
-    distinct = points.agg(F.approx_count_distinct("_digest", 0.1)).first()[0]
-
-    def fit(sample: pa.Table) -> pa.Table:
-        once = np.unique(sample["_digest"].to_numpy(), return_index=True)[1]
-        decode = bit_matrix if column.kind == BIT else number_matrix
-        fitted = fit_centroids(decode(sample[column.name], once, column.dimensions), count, spherical=metric == COSINE)
-        return pa.table({centroid_key: np.arange(len(fitted), dtype=np.int32), column.name: list_array(fitted)})
-
-    return (
-        points.filter(f"pmod(_digest, {_DRAWS}) < {_DRAWS * min(1.0, wanted / max(distinct, 1))}")
-        .dropDuplicates(["_digest"])
-        .groupBy()
-        .applyInArrow(fit, f"{quote(centroid_key)} int, {vector} array<double>")
-        .withColumn(column.name, _as_centroid(column, metric))
-    )
-
-
-def _as_point(column: VectorColumn, metric: str) -> Column:
-    vector = quote(column.name)
+        pairing = Pairing(table, hold(spark, held), [key], centroid_key, column.typical_bytes, small=TABLE)
+        partial_sums = pairing.visit(partial(_sum_members, ranking), _SUMS).frame
+        totals = partial_sums.selectExpr("centroid", "posexplode(sums)").groupBy("centroid", "pos").sum("col")
+        centroid, position, total = (values.to_numpy() for values in totals.toArrow().columns)
+        sums = np.zeros((len(held), column.dimensions + 1))
+        sums[centroid, position] = total
+        moved = move_centroids(decode(held[column.name], column).matrix, sums, spherical=metric == COSINE)
+        before, held = held, pa.table({centroid_key: held[centroid_key], column.name: _encode(moved, column)})
+        if held.equals(before):
+            break
+    return hold(spark, held)
+
+
+def _sum_members(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
+    """For each centroid, by its position, the sum of the tile's points nearest to it and their number."""
+    (measure,) = ranking.measures.values()
+    for members in rank_tile(ranking, tile):
+        points = decode(members[measure.query_column], measure.column).matrix
+        nearest = pc.index_in(members[ranking.key], tile.rows[ranking.key]).to_numpy()
+        sums = member_sums(unit_rows(points) if measure.metric == COSINE else points, nearest, len(tile.rows))
+        filled = np.flatnonzero(sums[:, -1])
+        yield pa.table({"centroid": filled, "sums": list_array(sums[filled])})
+
+
+def _encode(centroids: np.ndarray, column: VectorColumn) -> pa.Array:
     if column.kind == BIT:
-        return F.split(vector, "").cast("array<float>")
-    return normalize(vector) if metric == COSINE else F.col(vector)
+        return pa.array(["".join(bits) for bits in np.where(centroids > 0.5, "1", "0")], pa.string())
+    return list_array(centroids)
 
 
-def _as_centroid(column: VectorColumn, metric: str) -> Column:
-    mean = quote(column.name)
+def _step_by_joins(
+    table: DataFrame, centroids: DataFrame, key: str, centroid_key: str, column: VectorColumn, metric: str
+) -> DataFrame:
+    vector, dense = quote(column.name), VectorColumn(column.name, DENSE, column.dimensions)
+    as_point = as_centroid = normalize(vector) if metric == COSINE else F.col(vector)
     if column.kind == BIT:
-        return F.expr(f"array_join(transform({mean}, share -> IF(share > 0.5, '1', '0')), '')")
-    return normalize(mean) if metric == COSINE else F.col(mean)
+        as_point = F.split(vector, "").cast("array<float>")
+        as_centroid = F.expr(f"array_join(transform({vector}, share -> IF(share > 0.5, '1', '0')), '')")
+    members = assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES)
+    means = materialize(mean_vectors(members.withColumn(column.name, as_point), [centroid_key], dense))
+    if metric == COSINE:
+        means = means.filter(has_direction(dense))
+    moved = centroids.join(means.select(quote(centroid_key), as_centroid.alias("_moved")), centroid_key, "left")
+    return moved.selectExpr(quote(centroid_key), f"coalesce(_moved, {vector}) AS {vector}")

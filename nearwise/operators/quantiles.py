@@ -78,7 +78,7 @@ def _histograms(measure: Measure, width: float, tile: Tile) -> Iterator[pa.Table
     windows, rows = len(tile.queries), len(tile.rows)
     if not windows or not rows:
         return
-    space = measure.space(tile.queries, np.arange(windows), tile.rows, np.arange(rows))
+    space = measure.space(*tile.vectors(measure))
     lows = tile.queries["low"].to_numpy()
     counts = np.empty((windows, _BINS + 2), np.int32)
     for slab in slabs(slice(0, windows), _SCORES_PER_SLAB // rows):

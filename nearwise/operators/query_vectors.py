@@ -1,4 +1,4 @@
-"""Checking a query vector given in Python and turning it into a literal column."""
+"""Checking a query vector given in Python and turning it into an operand of the vector functions."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearwise.columns import BIT, SPARSE, VectorColumn
-from nearwise.functions.operands import sparse_struct
+from nearwise.functions.operands import Operand, array_literal, sparse_struct
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,10 @@ class SparseVector:
 QueryVector = Sequence[float] | SparseVector | Mapping | str | Column
 
 
-def query_literal(
+def query_operand(
     vector: QueryVector, column: VectorColumn, *, check_finite: bool = True, check_dimensions: bool = True
-) -> tuple[Column, int | None]:
-    """The query as an expression, and its size if known. An expression is taken as it is."""
+) -> tuple[Operand, int | None]:
+    """The query as an operand, and its size if known. An expression is taken as it is."""
     if isinstance(vector, Column):
         return vector, None
     if isinstance(vector, Mapping):
@@ -52,13 +52,13 @@ def query_literal(
         indices = [int(index) for index in vector.values]
         if not all(1 <= index <= vector.dimensions for index in indices):
             raise ValueError(f"Sparse positions must lie between 1 and {vector.dimensions}.")
-        weights = _array(map(float, vector.values.values()), "double")
-        return sparse_struct(F.lit(vector.dimensions), _array(indices, "int"), weights), vector.dimensions
+        weights = array_literal(map(float, vector.values.values()), "double")
+        return sparse_struct(F.lit(vector.dimensions), array_literal(indices, "int"), weights), vector.dimensions
 
     if check_finite:
         _require_finite(vector)
     _require_size(len(vector), expected)
-    return _array(map(float, vector), "double"), len(vector)
+    return list(vector), len(vector)
 
 
 def _require_finite(values: Iterable) -> None:
@@ -69,9 +69,3 @@ def _require_finite(values: Iterable) -> None:
 def _require_size(size: int, expected: int | None) -> None:
     if expected is not None and size != expected:
         raise ValueError(f"The column has {expected} dimensions, but the query vector has {size}.")
-
-
-def _array(values: Iterable, element_type: str) -> Column:
-    # One string that Spark folds into a constant, instead of a call into the JVM per element.
-    text = " ".join(map(repr, values))
-    return F.regexp_extract_all(F.lit(text), F.lit("[^ ]+"), 0).cast(f"array<{element_type}>")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearwise.columns import COSINE, DENSE, HALF, INNER_PRODUCT, L2, VectorColumn, quote, resolve_sized
-from nearwise.functions.validity import well_formed_or_null
+from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import NotAfter
 from nearwise.kernels.forests import link_tile
 from nearwise.kernels.ranking import Ranking
@@ -42,18 +42,19 @@ def radius_pairs(
     by: str | VectorColumn | None = None,
     metric: str = L2,
     on: Sequence[str] = (),
+    skip_zero: bool = False,
     reach: float = 1.0,
 ) -> DataFrame:
     """Pairs of rows equal in ``on`` and strictly within the radius: ``left_id < right_id``, ``distance``.
 
-    With ``reach`` 1 the result is exact. Less makes vectors visit fewer cells: pairs within that
-    share of the radius are still all found, and wider ones are missed only if they cross a border
-    almost squarely, which is rare in many dimensions.
+    ``skip_zero`` leaves out all-zero vectors. With ``reach`` 1 the result is exact. Less makes
+    vectors visit fewer cells: pairs within that share of the radius are still all found, and wider
+    ones are missed only if they cross a border almost squarely, which is rare in many dimensions.
     """
     column = resolve_sized(table, by)
     column.require_metric(metric)
-    rows = _vectors(table, key, column, metric, on)
-    grid = measure_groups(rows, rows, on, column.typical_bytes)
+    rows = _usable_rows(table, key, column, on, skip_zero or metric == COSINE)
+    grid = measure_groups(table, table, on, column.typical_bytes)
     meeting = _meeting(rows, key, column, metric, on, _euclidean(metric, max_distance) * reach, grid)
     queries = meeting.queries.selectExpr("*", f"IF({AT_HOME}, {quote(key)}, NULL) AS _after")
     ranking = Ranking(
@@ -84,6 +85,7 @@ def radius_groups(
     by: str | VectorColumn | None = None,
     metric: str = L2,
     on: Sequence[str] = (),
+    skip_zero: bool = False,
 ) -> DataFrame:
     """Every row with the group that chains of ``radius_pairs`` put it in.
 
@@ -94,8 +96,8 @@ def radius_groups(
     column.require_metric(metric)
     if metric == INNER_PRODUCT or max_distance <= 0:
         raise ValueError("Groups need a true distance and a positive radius, so that copies are linked.")
-    rows = _vectors(table, key, column, metric, on)
-    grid = measure_groups(rows, rows, on, column.typical_bytes)
+    everyone = rows = _usable_rows(table, key, column, on, skip_zero or metric == COSINE)
+    grid = measure_groups(table, table, on, column.typical_bytes)
     bundles = None if grid.crowded is None else bundle_copies(rows, key, column, on)
     if bundles is not None:
         rows = bundles.drop(MEMBERS)
@@ -115,15 +117,14 @@ def radius_groups(
     roots = component_roots(materialize(links.filter("node != root"))).toDF(key, "group_id")
     sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     members = join_summary(roots, sizes, "group_id").unionByName(sizes.withColumn(key, F.col("group_id")))
-    everyone = _vectors(table, key, column, metric, on).dropna(subset=[column.name]).select(quote(key))
     return everyone.join(members, key, "left").selectExpr(
         quote(key), f"coalesce(group_id, {quote(key)}) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
-def _vectors(table: DataFrame, key: str, column: VectorColumn, metric: str, on: Sequence[str]) -> DataFrame:
-    vector = well_formed_or_null(column, keep_zero=metric != COSINE).alias(column.name)
-    return table.select(*map(quote, (key, *on)), vector)
+def _usable_rows(table: DataFrame, key: str, column: VectorColumn, on: Sequence[str], skip_zero: bool) -> DataFrame:
+    rows = table.filter(has_direction(column) if skip_zero else is_well_formed(column))
+    return rows.select(*map(quote, (key, *on, column.name))).dropna()
 
 
 def _euclidean(metric: str, max_distance: float) -> float:
@@ -138,7 +139,6 @@ def _meeting(
     has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
     if not has_cells or grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
         return Pairing(rows.withColumn(AT_HOME, F.lit(True)), rows, [key], key, column.typical_bytes, on, grid=grid)
-    rows = rows.dropna(subset=[column.name, *on])
     tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
     routed = materialize(tree.route(rows, Reach(radius / 2, radius)).drop(DETOUR))
     return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])

@@ -16,7 +16,8 @@ from nearwise.functions.arithmetic import add
 from nearwise.functions.distances import rounded
 from nearwise.functions.transforms import normalize
 from nearwise.kernels import spaces
-from nearwise.kernels.arrays import number_matrix, unit_rows
+from nearwise.kernels.arrays import unit_rows
+from nearwise.kernels.vectors import decode
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.sizing import settled
 from nearwise.plans.tiles import TABLE
@@ -80,7 +81,7 @@ def diversify(
     def pick_per_query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = pa.Table.from_struct_array(batch["entries"].flatten())
-            units = unit_rows(number_matrix(entries["vector"], np.arange(len(entries)), column.dimensions))
+            units = unit_rows(decode(entries["vector"], column).matrix)
             relevance = spaces.rounded(1 - entries["distance"].to_numpy())
             ends = np.cumsum(batch["entries"].value_lengths().to_numpy())
             picks = [a + _greedy_picks(units[a:b], relevance[a:b], limit) for a, b in zip([0, *ends], ends)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, SPARSE, VectorColumn, quote, resolve
 from nearwise.functions.distances import distance, rounded, similarity_of
 from nearwise.functions.validity import is_well_formed, well_formed_or_null
-from nearwise.operators.query_vectors import QueryVector, SparseVector, query_literal
+from nearwise.operators.query_vectors import QueryVector, SparseVector, query_operand
 
 Condition = Column | str | Callable[[DataFrame], Column]
 Choice = Sequence[str] | Mapping[str, bool]
@@ -79,12 +79,12 @@ def nearest(
         raise ValueError("Limit and offset must not be negative.")
     if limit is None and "rank" in computed:
         raise ValueError("Ranks need a limit, because one task numbers them.")
-    query, size = query_literal(
+    query, size = query_operand(
         vector, column, check_finite=settings.check_finite, check_dimensions=settings.check_dimensions
     )
 
-    usable = is_well_formed(column.sized(column.dimensions or size))
-    apart = F.when(usable, rounded(distance(metric, quote(column.name), query, column.kind)))
+    column = column.sized(column.dimensions or size)
+    apart = F.when(is_well_formed(column), rounded(distance(metric, column, query)))
     order = ["_distance", *map(quote, tie_break)]
     measured = _filtered(table, where).withColumn("_distance", apart)
     close = _meets_thresholds(max_distance, min_similarity)

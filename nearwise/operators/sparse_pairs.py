@@ -21,7 +21,7 @@ from nearwise.columns import SPARSE, VectorColumn, quote, resolve_sized
 from nearwise.functions.distances import cosine_similarity, rounded
 from nearwise.functions.validity import has_direction
 from nearwise.kernels.arrays import expand_ranges
-from nearwise.kernels.spaces import SparseRows
+from nearwise.kernels.vectors import decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, BucketJoin
 
@@ -41,7 +41,7 @@ def sparse_cosine_pairs(
         raise ValueError("Prefix filtering needs a sparse column and a positive similarity.")
     rows = table.select(quote(key), quote(column.name)).filter(has_direction(column))
     threshold = min_similarity - _ROUNDING_SLACK
-    sign = partial(_signatures, _common_indices(table, column), threshold)
+    sign = partial(_signatures, column, _common_indices(table, column), threshold)
     schema = T.StructType().add("id", table.schema[key].dataType).add(BUCKET, "long").add("probes", "boolean")
     schema = schema.add("length", "float").add("peak", "float").add("mass", "float")
 
@@ -72,7 +72,9 @@ def _common_indices(table: DataFrame, column: VectorColumn) -> np.ndarray:
     return counts.orderBy(F.desc("count"), "index").limit(_RANKED_INDICES).toArrow()["index"].to_numpy()[::-1]
 
 
-def _signatures(common: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(
+    column: VectorColumn, common: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row for every single index and every pair of indices at which a vector may first meet a partner.
 
     Pairs meet pairs. A single index only probes for partners if it alone reaches the threshold, or
@@ -81,7 +83,7 @@ def _signatures(common: np.ndarray, threshold: float, batches: Iterator[pa.Recor
     commonness = np.r_[np.argsort(common) + 1, 0]
     known = np.r_[np.sort(common).astype(np.int64), np.iinfo(np.int64).max]
     for batch in batches:
-        vectors = SparseRows(pa.chunked_array([batch.column(1)]))
+        vectors = decode(batch[column.name], column)
         at = known.searchsorted(vectors.indices)
         order = np.lexsort((vectors.indices, commonness[at] * (known[at] == vectors.indices), vectors.owners))
         owner, index = vectors.owners, vectors.indices[order]

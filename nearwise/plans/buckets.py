@@ -16,6 +16,7 @@ BUCKET = "_bucket"
 PAIRS_PER_SIGNATURE = 100
 
 _SAMPLED_PER_FULL_BUCKET = 32
+_TILES_PER_TASK = 32
 
 Signer = Callable[[DataFrame], DataFrame]
 
@@ -40,7 +41,8 @@ class BucketJoin:
 
     def run(self, left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
         """The pairs that pass the test, once for each bucket that they share."""
-        left = grid.distribute(grid.place_queries(self.sign_left(left), ["left_id"]).drop(BUCKET))
-        right = grid.distribute(grid.place_rows(self.sign_right(right), ["right_id"]).drop(BUCKET))
+        tasks = grid.tasks(left.sparkSession, _TILES_PER_TASK)
+        left = grid.place_queries(self.sign_left(left), ["left_id"]).drop(BUCKET).repartition(tasks, TILE)
+        right = grid.place_rows(self.sign_right(right), ["right_id"]).drop(BUCKET).repartition(tasks, TILE)
         # Spark's size estimates ignore how many signatures a row has, so it must not broadcast.
         return left.join(right.hint("merge"), TILE).filter(self.condition).drop(TILE)

@@ -8,17 +8,19 @@ are cut again, so the cost of finding a vector's cell grows with the logarithm o
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearwise.columns import VectorColumn, quote
-from nearwise.kernels.arrays import list_array, matching_runs, number_matrix, row_dots, slabs, unit_rows
+from nearwise.kernels.arrays import list_array, matching_runs, row_dots, slabs, unit_rows
 from nearwise.kernels.kmeans import fit_centroids, squared_distances
 from nearwise.kernels.tile import Tile
+from nearwise.kernels.vectors import decode
 from nearwise.plans.grid import hash_sql
 from nearwise.plans.sizing import block_rows, lookup_side
 from nearwise.plans.tiles import TABLE, Pairing
@@ -65,14 +67,18 @@ class CellTree:
     ) -> CellTree:
         """Learn cells for the large groups of a table of well-formed vectors."""
         tree = cls(key, column, tuple(on), spherical)
-        cell_rows = max(2, block_rows(table.sparkSession, column.typical_bytes) // _CELLS_PER_BLOCK)
+        block = block_rows(table.sparkSession, column.typical_bytes)
+        # The children of a cell must fit one block, so that a vector sees them all at once.
+        cell_rows, children = max(2, block // _CELLS_PER_BLOCK), min(_MOST_CHILDREN, block)
         while len(tree.levels) < _MOST_LEVELS:
             placed = tree.route(table, STAY_HOME)
             large = lookup_side(placed.groupBy(CELL).count().filter(f"count > {4 * cell_rows}"))
             if large is None:
                 break
-            tree = cls(key, column, tree.on, spherical, (*tree.levels, tree._split(placed, large, cell_rows)))
-            if large.filter(f"count > {4 * cell_rows * _MOST_CHILDREN}").isEmpty():
+            wanted = F.expr(f"least({children}, ceil(count / {cell_rows}))")
+            level = tree._split(placed.join(large, CELL).withColumn("_children", wanted))
+            tree = replace(tree, levels=(*tree.levels, level))
+            if large.filter(f"count > {4 * cell_rows * children}").isEmpty():
                 break
         return tree
 
@@ -88,20 +94,18 @@ class CellTree:
             placed = pairing.visit(descend, placed.schema).frame
         return placed
 
-    def _split(self, placed: DataFrame, large: DataFrame, cell_rows: int) -> DataFrame:
-        """Centroids for each large cell, learned from a sample of bounded size."""
+    def _split(self, placed: DataFrame) -> DataFrame:
+        """``_children`` centroids for each cell of ``count`` rows, learned from a sample of bounded size."""
         key, column, spherical = self.key, self.column, self.spherical
 
         def learn_children(sample: pa.Table) -> pa.Table:
-            points = number_matrix(sample.sort_by(key)[column.name], np.arange(len(sample)), column.dimensions)
+            points = decode(sample.sort_by(key)[column.name], column).matrix
             centroids = fit_centroids(points, sample["_children"][0].as_py(), spherical=spherical)
             parents = pa.repeat(sample[CELL][0], len(centroids))
             return pa.table({CELL: parents, "number": range(len(centroids)), "centroid": list_array(centroids)})
 
         return materialize(
-            placed.join(large, CELL)
-            .selectExpr("*", f"least({_MOST_CHILDREN}, ceil(count / {cell_rows})) AS _children")
-            .filter(f"pmod(xxhash64({quote(key)}, {CELL}), count) < _children * {_SAMPLE_PER_CELL}")
+            placed.filter(f"pmod(xxhash64({quote(key)}, {CELL}), count) < _children * {_SAMPLE_PER_CELL}")
             .select(CELL, "_children", quote(key), quote(column.name))
             .groupBy(CELL)
             .applyInArrow(learn_children, f"{CELL} bigint, number bigint, centroid array<double>")
@@ -114,9 +118,9 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     tile = Tile(tile.queries, tile.rows.sort_by("child"), tile.on)
     point_groups, child_groups = tile.groups()
     points, children = np.argsort(point_groups, kind="stable"), np.argsort(child_groups, kind="stable")
-    vectors = number_matrix(tile.queries[column.name], points, column.dimensions)
+    vectors = decode(tile.queries[column.name], column).matrix[points]
     vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
-    centroids = number_matrix(tile.rows["centroid"], children, column.dimensions)
+    centroids = decode(tile.rows["centroid"], column).matrix[children]
     at_home = tile.queries[AT_HOME].to_numpy()[points]
     moves = []
     for own_points, own_children in matching_runs(point_groups[points], child_groups[children]):

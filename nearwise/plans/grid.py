@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import quote
@@ -19,7 +19,6 @@ from nearwise.plans.workspace import materialize
 
 TILE = "_tile"
 
-_TILES_PER_TASK = 4
 _MOST_TASKS = 200_000
 
 
@@ -44,8 +43,8 @@ class Grid:
             .union(table.selectExpr(group, "false"))
             .groupBy("_group")
             .agg(
-                F.expr(f"greatest(1, ceil(count_if(asks) / {query_block})) AS _query_blocks"),
-                F.expr(f"greatest(1, ceil(count_if(NOT asks) / {row_block})) AS _row_blocks"),
+                F.expr(f"greatest(1, ceil(count_if(asks) / {query_block}D)) AS _query_blocks"),
+                F.expr(f"greatest(1, ceil(count_if(NOT asks) / {row_block}D)) AS _row_blocks"),
             )
             .filter("_query_blocks > 1 OR _row_blocks > 1")
         )
@@ -63,21 +62,26 @@ class Grid:
     def place_queries(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each query once per block of its group's rows."""
         own = f"pmod({hash_sql(key)}, _query_blocks)"
-        return self._place(queries, "_row_blocks", f"{own}, _other")
+        return self._place(queries, "_row_blocks", f"{own} * _row_blocks + _other")
 
     def place_rows(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each row once per block of its group's queries."""
         own = f"pmod({hash_sql(key)}, _row_blocks)"
-        return self._place(table, "_query_blocks", f"_other, {own}")
+        return self._place(table, "_query_blocks", f"_other * _row_blocks + {own}")
+
+    def tasks(self, spark: SparkSession, tiles_per_task: int = 1) -> int:
+        """The number of tasks for the tiles. Full ones hold much work in few bytes, so they add tasks."""
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return usual + min(self.crowded_tiles // tiles_per_task, _MOST_TASKS)
 
     def distribute(self, placed: DataFrame) -> DataFrame:
-        """Shuffle by tile. Full tiles hold much work in few bytes, so their number sets the parallelism."""
+        """Shuffle by tile. The tiles of a group have consecutive numbers, and so go to different tasks."""
         if self.crowded is None:
             return placed.repartition(TILE)
-        usual = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return placed.repartition(usual + min(self.crowded_tiles // _TILES_PER_TASK, _MOST_TASKS), TILE)
+        tasks = self.tasks(placed.sparkSession)
+        return placed.repartitionById(tasks, F.expr(f"int(pmod({TILE}, {tasks}))"))
 
-    def _place(self, frame: DataFrame, other_blocks: str, coordinates: str) -> DataFrame:
+    def _place(self, frame: DataFrame, other_blocks: str, number: str) -> DataFrame:
         group = hash_sql(self.on)
         if self.crowded is None:
             return frame.selectExpr("*", f"{group} AS {TILE}")
@@ -90,7 +94,7 @@ class Grid:
             )
         return (
             frame.selectExpr("*", f"explode(sequence(0L, {other_blocks} - 1)) AS _other")
-            .selectExpr("*", f"xxhash64({group}, {coordinates}) AS {TILE}")
+            .selectExpr("*", f"shiftright({group}, 1) + {number} AS {TILE}")
             .drop("_group", "_query_blocks", "_row_blocks", "_other")
         )
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearwise.columns import quote
-from nearwise.functions.validity import well_formed_or_null
-from nearwise.kernels.ranking import Ranking, digest_column, rank_tile
+from nearwise.kernels.ranking import Ranking, rank_tile
 from nearwise.plans.grid import Grid
 from nearwise.plans.tiles import QUERIES, Pairing, Visited
 from nearwise.plans.top import first_per, top_k
@@ -68,14 +67,7 @@ def tile_winners(
         # A scan of an empty table would never see the queries.
         small = None
     schema = _schema(queries, table, ranking)
-    measures = [*ranking.measures.values(), *ranking.also.values()]
-    asked = {measure.query_column: measure.column.named(measure.query_column) for measure in measures}
-    stored = {measure.column.name: measure.column for measure in measures}
-    digests = {digest_column(measure): quote(measure.column.name) for measure in measures}
-    queries = queries.withColumns({name: well_formed_or_null(column) for name, column in asked.items()})
-    table = table.withColumns({name: well_formed_or_null(column) for name, column in stored.items()})
-    table = table.withColumns({name: F.xxhash64(vector) for name, vector in digests.items()})
-    row_bytes = max(column.typical_bytes for column in stored.values())
+    row_bytes = max(measure.column.typical_bytes for measure in ranking.measures.values())
     pairing = Pairing(queries, table, ranking.query_key, ranking.key, row_bytes, on, small, grid)
     return pairing.visit(partial(rank_tile, ranking), schema)
 

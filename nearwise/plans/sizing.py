@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearwise.plans.workspace import materialize
 
@@ -14,6 +17,9 @@ BLOCK_BYTES = "spark.nearwise.blockBytes"
 BUCKET_ROWS = "spark.nearwise.bucketRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 << 20, BLOCK_BYTES: 8 << 20, BUCKET_ROWS: 1024}
 
+# The rows behind the frames that ``hold`` has made, so that they need not be fetched back.
+_HELD: WeakKeyDictionary[DataFrame, pa.Table] = WeakKeyDictionary()
+
 
 def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
@@ -29,6 +35,8 @@ def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
 
     At most one row more than the limit allows is ever fetched, and the bytes are then measured.
     """
+    if frame in _HELD:
+        return _HELD[frame]
     budget = setting(frame.sparkSession, BROADCAST_BYTES)
     most = budget // max(row_bytes, 64)
     rows = frame.limit(most + 1).toArrow()
@@ -53,10 +61,17 @@ def lookup_side(frame: DataFrame, row_bytes: int = 64) -> DataFrame | None:
     return broadcast_rows(frame.sparkSession, rows) if len(rows) else None
 
 
+def hold(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
+    """A frame of rows whose size has been checked."""
+    frame = spark.createDataFrame(rows, schema).coalesce(1)
+    _HELD[frame] = rows
+    return frame
+
+
 def settled(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
     """The frame computed once and cut from its lineage: held locally if small, else written out."""
     rows = collect_if_small(frame, row_bytes)
-    return materialize(frame) if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema)
+    return materialize(frame) if rows is None else hold(frame.sparkSession, rows, frame.schema)
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
