@@ -2,5 +2,31 @@
 
 A job takes a session and a data folder and returns a DataFrame. One that stores tables also takes
 ``out_dir``; without it, the tables go to a new folder under the session's checkpoint folder. Beside
-most modules, a ``_sql`` module states the same results as plain DuckDB SQL, for the tests.
+each module, a ``_sql`` module states the same results as plain DuckDB SQL, for the tests.
 """
+
+import inspect
+
+from nearwise.jobs import (
+    categories,
+    features,
+    indexing,
+    loading,
+    maintenance,
+    related,
+    retrieval,
+    searches,
+    serving,
+    streams,
+    summaries,
+)
+
+_MODULES = (serving, searches, retrieval, indexing, related, features, summaries, categories, loading, maintenance, streams)
+
+# Every public function of these modules is a job.
+JOBS = {
+    name: function
+    for module in _MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import L2
 from nearwise.functions import has_direction, normalize
+from nearwise.jobs.common import category_centroids
 from nearwise.operators.clustering import assign, refine
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.totals import centroids
@@ -78,8 +79,3 @@ def centroid_classifier_report(
         .agg(F.count("*").alias("n_articles"))
         .selectExpr("*", "n_articles / sum(n_articles) OVER (PARTITION BY category) AS category_share")
     )
-
-
-def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category with the mean of its articles' non-zero embeddings."""
-    return centroids(read_directed(spark, data_dir, "articles", "category").filter(_LABELED), ["category"])

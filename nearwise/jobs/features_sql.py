@@ -75,5 +75,5 @@ BINARY_QUANTIZE_EMBEDDINGS = f"""
 
 STORE_HALF_PRECISION = f"""
     SELECT manual_id, CASE WHEN {t.finite("half")} THEN half END AS half_embedding,
-        list_distance(v, half_embedding::DOUBLE[]) AS l2_error
+        sqrt({t.dense_sum("v", "half_embedding", "pow({x} - {y}, 2)")}) AS l2_error
     FROM (SELECT *, {half_precision("v")} AS half FROM {_MANUALS})"""

@@ -9,7 +9,7 @@ from nearwise.columns import COSINE, HAMMING, INNER_PRODUCT, JACCARD, L1, L2, re
 from nearwise.indexes import GraphIndex, ListIndex, PostingIndex
 from nearwise.indexes.base import StoredIndex
 from nearwise.indexes.lists import DEFAULT_LISTS, DEFAULT_PROBES
-from nearwise.jobs.searches import MATCH_RADIUS
+from nearwise.jobs.common import MATCH_RADIUS
 from nearwise.operators.changes import invalid_changes, versioned, winning_changes
 from nearwise.plans.workspace import side_by_side
 from nearwise.sources.catalog import EMBEDDING, read_table

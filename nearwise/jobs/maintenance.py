@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.functions import divide
-from nearwise.operators.changes import live_rows, versioned, winning_changes
+from nearwise.jobs.common import HIT, article_versions, vector_store
+from nearwise.operators.changes import live_rows, winning_changes
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.refresh import refresh_nearest, refresh_totals
 from nearwise.operators.totals import vector_totals
 from nearwise.plans.workspace import materialize, side_by_side
 from nearwise.sources.catalog import EMBEDDING, read_table
-from nearwise.sources.tables import Output, Table
+from nearwise.sources.tables import Output
 from nearwise.streaming.upkeep import merge_changes
 
-_PAIR = ["search_id", "article_id"]
-
 
 def merge_vector_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed's upserts and deletes into the stored vectors, and quarantine invalid changes."""
     output = Output(spark, out_dir)
-    vectors = vector_store(spark, data_dir, output)
+    vectors = vector_store(output, data_dir)
     feed = read_table(spark, data_dir, "vector_changes")
     merge_changes(vectors, output.table("quarantine"), feed, "article_id", EMBEDDING)
     return live_rows(vectors.read())
@@ -33,15 +32,15 @@ def refresh_saved_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     results = Output(spark, out_dir).table("results")
     before, changes = side_by_side(
         spark,
-        lambda: results.replace(nearest_join(searches, articles, *_PAIR)).read(),
+        lambda: results.replace(nearest_join(searches, articles, *HIT)).read(),
         lambda: _applied_changes(spark, data_dir),
     )
-    after = refresh_nearest(before, searches, articles, changes, *_PAIR, EMBEDDING)
-    moves = after.join(before.toDF(*_PAIR, "old_rank", "old_distance"), _PAIR, "full")
+    after = refresh_nearest(before, searches, articles, changes, *HIT, EMBEDDING)
+    moves = after.join(before.toDF(*HIT, "old_rank", "old_distance"), HIT, "full")
     moves = moves.filter("NOT (rank <=> old_rank AND distance <=> old_distance)").select(before.columns)
-    results.upsert(moves, _PAIR, remove="rank IS NULL")
-    new_ranks = results.read().selectExpr(*_PAIR, "rank AS new_rank")
-    return before.selectExpr(*_PAIR, "rank AS old_rank").join(new_ranks, _PAIR, "full")
+    results.upsert(moves, HIT, remove="rank IS NULL")
+    new_ranks = results.read().selectExpr(*HIT, "rank AS new_rank")
+    return before.selectExpr(*HIT, "rank AS old_rank").join(new_ranks, HIT, "full")
 
 
 def refresh_tenant_centroids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,17 +62,7 @@ def refresh_tenant_centroids(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def vector_store(spark: SparkSession, data_dir: str, output: Output) -> Table:
-    """The versioned table of article vectors in ``output``, started from the articles if it is new."""
-    vectors = output.table("vectors")
-    return vectors if vectors.exists() else vectors.replace(_stored_versions(spark, data_dir))
-
-
-def _stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versioned(read_table(spark, data_dir, "articles", "article_id", "tenant_id", "embedding", "updated_at"))
-
-
 def _applied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "vector_changes")
-    changes = winning_changes(_stored_versions(spark, data_dir), feed, "article_id", EMBEDDING)
+    changes = winning_changes(article_versions(spark, data_dir), feed, "article_id", EMBEDDING)
     return materialize(changes.select("article_id", "tenant_id", "embedding"))

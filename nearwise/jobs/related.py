@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS
 from nearwise.operators import bit_pairs, radius
 from nearwise.operators.neighbors import approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_directed, read_table
 from nearwise.sources.tables import Output
 
-NEAR_COPY_RADIUS = 0.35
-NEAR_COPY_BITS = 8
-
 
 def similar_to_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every article's ten most similar articles within its tenant, exactly."""
@@ -42,7 +40,7 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose embeddings are near copies, across all tenants."""
     articles = read_table(spark, data_dir, "articles")
-    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, reach=0.4)
+    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, recall=0.95)
 
 
 def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, HAMMING, INNER_PRODUCT, L2, VectorColumn
 from nearwise.functions import concat, has_direction, multiply, normalize, subtract, subvector
-from nearwise.jobs.searches import MATCH_RADIUS, searches_and_articles
+from nearwise.jobs.common import HIT, MATCH_RADIUS, searches_and_articles
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
 from nearwise.operators.joins import nearest_join, rerank_join, within_distance_join
@@ -20,13 +20,11 @@ from nearwise.plans.tiles import QUERIES, TABLE
 from nearwise.sources.catalog import EMBEDDING, IMAGE_EMBEDDING, KEYWORDS, MANUAL_EMBEDDING, read_directed, read_table
 from nearwise.sources.tables import Output
 
-_PAIR = ("search_id", "article_id")
-
 
 def binary_rerank_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist 100 articles per saved search by the signs of the embeddings, then keep the ten best by cosine."""
-    found = rerank_join(*searches_and_articles(spark, data_dir), *_PAIR, shortlist=100)
-    return found.selectExpr(*_PAIR, "rank", "int(short_distance) AS hamming_distance", "distance")
+    found = rerank_join(*searches_and_articles(spark, data_dir), *HIT, shortlist=100)
+    return found.selectExpr(*HIT, "rank", "int(short_distance) AS hamming_distance", "distance")
 
 
 def subvector_rerank_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +46,11 @@ def subvector_rerank_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse each saved search's best 50 articles by embedding and best 50 by keywords into one top ten."""
-    by_meaning = nearest_join(*searches_and_articles(spark, data_dir), *_PAIR, limit=50)
+    by_meaning = nearest_join(*searches_and_articles(spark, data_dir), *HIT, limit=50)
     keywords = searches_and_articles(spark, data_dir, KEYWORDS)
-    by_words = nearest_join(*keywords, *_PAIR, limit=50, metric=INNER_PRODUCT, max_distance=0.0)
-    fused = fuse_rankings({"dense_rank": by_meaning, "sparse_rank": by_words}, *_PAIR)
-    return fused.select(*_PAIR, "rank", "dense_rank", "sparse_rank", "score")
+    by_words = nearest_join(*keywords, *HIT, limit=50, metric=INNER_PRODUCT, max_distance=0.0)
+    fused = fuse_rankings({"dense_rank": by_meaning, "sparse_rank": by_words}, *HIT)
+    return fused.select(*HIT, "rank", "dense_rank", "sparse_rank", "score")
 
 
 def concat_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def concat_search(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = has_direction(EMBEDDING) & has_direction(IMAGE_EMBEDDING)
     searches = read_table(spark, data_dir, "saved_searches").filter(complete).select("search_id", vector)
     articles = read_table(spark, data_dir, "articles").filter(complete).select("article_id", vector)
-    return nearest_join(searches, articles, *_PAIR, by=joined, metric=L2)
+    return nearest_join(searches, articles, *HIT, by=joined, metric=L2)
 
 
 def standardized_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def standardized_search(spark: SparkSession, data_dir: str) -> DataFrame:
         weights[position.position_no - 1] = 1 / position.stddev_value if position.stddev_value else 0.0
     centered, scaled = subtract(EMBEDDING, means), multiply(EMBEDDING, weights)
     sides = (side.withColumn("embedding", centered).withColumn("embedding", scaled) for side in (searches, articles))
-    return nearest_join(*sides, *_PAIR, by=EMBEDDING)
+    return nearest_join(*sides, *HIT, by=EMBEDDING)
 
 
 def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +102,7 @@ def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(struct(distance, article_id)).article_id AS best_article_id",
         "min(distance) AS best_distance",
     )
-    matches = within_distance_join(searches, articles, *_PAIR, max_distance=MATCH_RADIUS)
+    matches = within_distance_join(searches, articles, *HIT, max_distance=MATCH_RADIUS)
     return matches.groupBy("search_id", "category").agg(*map(F.expr, facet))
 
 
@@ -112,14 +110,14 @@ def feedback_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every saved search three times towards its five best matches, then return its top ten."""
     searches = read_directed(spark, data_dir, "saved_searches", "search_id")
     articles = read_table(spark, data_dir, "articles", "article_id", "embedding")
-    refined = feedback_queries(searches, articles, *_PAIR, EMBEDDING, steps=3, matches=5)
-    return nearest_join(refined, articles, *_PAIR)
+    refined = feedback_queries(searches, articles, *HIT, EMBEDDING, steps=3, matches=5)
+    return nearest_join(refined, articles, *HIT)
 
 
 def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of every saved search's 50 best articles, chosen so that copies do not fill the page."""
-    candidates = nearest_join(*searches_and_articles(spark, data_dir), *_PAIR, limit=50, carry=TABLE)
-    return diversify(candidates, *_PAIR, EMBEDDING)
+    candidates = nearest_join(*searches_and_articles(spark, data_dir), *HIT, limit=50, carry=TABLE)
+    return diversify(candidates, *HIT, EMBEDDING)
 
 
 def compression_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +149,7 @@ def compression_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of every saved search's cosine distances to all articles, for choosing a radius."""
-    quantiles = cosine_quantiles(*searches_and_articles(spark, data_dir), *_PAIR, per_mille=(1, 10, 100, 500, 900))
+    quantiles = cosine_quantiles(*searches_and_articles(spark, data_dir), *HIT, per_mille=(1, 10, 100, 500, 900))
     return quantiles.withColumnRenamed("n_rows", "n_articles")
 
 

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import HAMMING, INNER_PRODUCT, JACCARD, L1, L2, VectorColumn
-from nearwise.functions import similarity_of, well_formed_or_null
+from nearwise.functions import similarity_of
+from nearwise.jobs.common import CLOSE_SIMILARITY, HIT, MATCH_RADIUS, searches_and_articles
 from nearwise.operators import joins
 from nearwise.operators.clustering import assign
 from nearwise.operators.search import nearest, similar_to, within_distance
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_directed, read_table
 
-CLOSE_SIMILARITY = 0.8
-MATCH_RADIUS = 0.4
-
-_PAIR = ("search_id", "article_id")
-
 
 def nearest_one_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 published articles most like the first usable saved search, if they are very similar to it."""
@@ -60,57 +56,57 @@ def nearest_with_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
              OR word_count > 100 AND word_count <= 5000 AND title ILIKE '%café%')
     """
     articles = read_table(spark, data_dir, "articles").filter(editorial).select("article_id", "embedding")
-    return joins.nearest_join(read_table(spark, data_dir, "saved_searches", "search_id", "embedding"), articles, *_PAIR)
+    return joins.nearest_join(read_table(spark, data_dir, "saved_searches", "search_id", "embedding"), articles, *HIT)
 
 
 def nearest_join_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by cosine distance of the embeddings."""
-    found = joins.nearest_join(*searches_and_articles(spark, data_dir), *_PAIR)
+    found = joins.nearest_join(*searches_and_articles(spark, data_dir), *HIT)
     return found.withColumn("similarity", similarity_of("distance"))
 
 
 def nearest_join_l2_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of twenty articles for every saved search, by Euclidean distance."""
-    return joins.nearest_join(*searches_and_articles(spark, data_dir), *_PAIR, metric=L2, limit=20, offset=20)
+    return joins.nearest_join(*searches_and_articles(spark, data_dir), *HIT, metric=L2, limit=20, offset=20)
 
 
 def nearest_join_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search with the largest inner product, if it exceeds 0.5."""
-    found = joins.nearest_join(*searches_and_articles(spark, data_dir), *_PAIR, metric=INNER_PRODUCT, max_distance=-0.5)
+    found = joins.nearest_join(*searches_and_articles(spark, data_dir), *HIT, metric=INNER_PRODUCT, max_distance=-0.5)
     return found.selectExpr("*", "-distance AS inner_product")
 
 
 def nearest_join_half_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by L1 distance of the half-precision image embeddings."""
-    return joins.nearest_join(*searches_and_articles(spark, data_dir, IMAGE_EMBEDDING), *_PAIR, metric=L1)
+    return joins.nearest_join(*searches_and_articles(spark, data_dir, IMAGE_EMBEDDING), *HIT, metric=L1)
 
 
 def nearest_join_sparse_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by inner product of the keywords; no overlap scores 0."""
-    return joins.nearest_join(*searches_and_articles(spark, data_dir, KEYWORDS), *_PAIR, metric=INNER_PRODUCT)
+    return joins.nearest_join(*searches_and_articles(spark, data_dir, KEYWORDS), *HIT, metric=INNER_PRODUCT)
 
 
 def nearest_join_sparse_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by Euclidean distance of the keywords, empty ones aside."""
     searches = read_directed(spark, data_dir, "saved_searches", "search_id", by=KEYWORDS)
     articles = read_directed(spark, data_dir, "articles", "article_id", by=KEYWORDS)
-    return joins.nearest_join(searches, articles, *_PAIR, metric=L2)
+    return joins.nearest_join(searches, articles, *HIT, metric=L2)
 
 
 def nearest_join_hamming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by the number of differing fingerprint bits."""
-    found = joins.nearest_join(*searches_and_articles(spark, data_dir, FINGERPRINT), *_PAIR, metric=HAMMING)
+    found = joins.nearest_join(*searches_and_articles(spark, data_dir, FINGERPRINT), *HIT, metric=HAMMING)
     return found.withColumn("distance", F.col("distance").cast("int"))
 
 
 def nearest_join_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of every saved search by Jaccard distance of the fingerprints."""
-    return joins.nearest_join(*searches_and_articles(spark, data_dir, FINGERPRINT), *_PAIR, metric=JACCARD)
+    return joins.nearest_join(*searches_and_articles(spark, data_dir, FINGERPRINT), *HIT, metric=JACCARD)
 
 
 def within_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article within the match radius of every saved search, without a limit."""
-    found = joins.within_distance_join(*searches_and_articles(spark, data_dir), *_PAIR, max_distance=MATCH_RADIUS)
+    found = joins.within_distance_join(*searches_and_articles(spark, data_dir), *HIT, max_distance=MATCH_RADIUS)
     return found.withColumn("similarity", similarity_of("distance"))
 
 
@@ -120,18 +116,8 @@ def route_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(articles, searches, "article_id", "search_id", EMBEDDING, max_distance=MATCH_RADIUS, keep_unmatched=True)
 
 
-def searches_and_articles(
-    spark: SparkSession, data_dir: str, by: VectorColumn = EMBEDDING
-) -> tuple[DataFrame, DataFrame]:
-    """The saved searches and the articles, each as its key and one vector column."""
-    return (
-        read_table(spark, data_dir, "saved_searches", "search_id", by.name),
-        read_table(spark, data_dir, "articles", "article_id", by.name),
-    )
-
-
-def _first_search(spark: SparkSession, data_dir: str):
+def _first_search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float]]:
     """The articles and the embedding of the first usable saved search; no articles if there is none."""
     articles = read_table(spark, data_dir, "articles")
     first = read_directed(spark, data_dir, "saved_searches", "search_id").orderBy("search_id").first()
-    return (articles, first.embedding) if first else (articles.limit(0), well_formed_or_null(EMBEDDING))
+    return (articles, first.embedding) if first else (articles.limit(0), [0.0] * EMBEDDING.dimensions)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.functions import cosine_distance, is_well_formed, l2_distance, normalize, rounded, sum_vector, well_formed_or_null
+from nearwise.jobs.common import utc_date
 from nearwise.operators.totals import centroids, position_statistics, vector_totals
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.top import top_k
@@ -84,11 +85,6 @@ def centroid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return farthest.select("article_id", "tenant_id", "rank", "distance")
 
 
-def utc_date(instant: str) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
-
-
 def _defined_cosine_distance(left: str, right: str) -> Column:
     """The rounded cosine distance, with null instead of NaN for a zero vector."""
     return F.nanvl(rounded(cosine_distance(left, right)), F.lit(None))

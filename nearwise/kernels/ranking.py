@@ -115,7 +115,7 @@ class _Contest:
         self.ranking = ranking
         query_groups, row_groups = groups
         left, right = tile.vectors(measure)
-        identity = [row_groups, right.copy_codes]
+        identity = [row_groups, np.where(right.usable, right.copy_codes, -1)]
         if ranking.one_per:
             identity.insert(1, pc.rank(tile.rows[ranking.one_per], tiebreaker="dense").to_numpy())
         rows = np.lexsort([precedence, *identity[::-1]])

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, L2, VectorColumn, quote, resolve_sized
 from nearwise.functions.aggregates import require_dense
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import SameRow
+from nearwise.operators.calibration import needed_reach
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, CellTree, Reach
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
 from nearwise.plans.tiles import measure_groups
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
 
 NEIGHBOR = "neighbor_id"
 
-_CALIBRATION_ROWS = 256
-
 
 def similar_to_join(
     table: DataFrame,
@@ -41,18 +38,14 @@ def similar_to_join(
     square of a group. ``approximate_neighbors`` is the choice for very large groups.
     """
     column = resolve_sized(table, by)
-    asking, stored = _sides(table, key, column, on)
-    if sources is not None:
-        asking, _ = _sides(table.filter(sources), key, column, on)
-
-    def search(queries: DataFrame, rows: DataFrame, **options) -> DataFrame:
-        return nearest_join(queries, rows, key, NEIGHBOR, by=column, metric=metric, on=on, **options).drop(*on)
-
-    grid = measure_groups(asking, stored, on, column.typical_bytes)
-    if sources is None and grid.crowded is not None:
-        if (bundles := bundle_copies(asking, key, column, on)) is not None:
-            return _through_bundles(bundles, key, limit, search)
-    return search(asking, stored, limit=limit, exclude=(SameRow(key, NEIGHBOR),), grid=grid)
+    rows = table.select(*map(quote, (key, *on, column.name)))
+    grid = measure_groups(rows, rows, on, column.typical_bytes)
+    bundles = bundle_copies(rows, key, column, on) if sources is None and grid.crowded is not None else None
+    options = {"by": column, "metric": metric, "on": on}
+    if bundles is not None:
+        return _among_bundles(bundles, bundles, bundles, key, limit, options)
+    asking = rows if sources is None else table.filter(sources).select(*map(quote, rows.columns))
+    return _among_rows(asking, rows, key, limit, options | {"grid": grid})
 
 
 def approximate_neighbors(
@@ -75,46 +68,36 @@ def approximate_neighbors(
     if metric not in (COSINE, L2) or not 0 < recall <= 1:
         raise ValueError("Approximate neighbors need the cosine or l2 metric and a recall above 0, up to 1.")
     usable = has_direction(column) if metric == COSINE else is_well_formed(column)
-    asking, stored = _sides(table.filter(usable), key, column, ())
-    others = {"limit": limit, "exclude": (SameRow(key, NEIGHBOR),)}
-
-    def search(queries: DataFrame, rows: DataFrame, **options) -> DataFrame:
-        options |= {"by": column, "metric": metric}
-        tree = CellTree.learn(queries, key, column, (), spherical=metric == COSINE)
-        rows = tree.route(rows.withColumnRenamed(NEIGHBOR, key), STAY_HOME).withColumnRenamed(key, NEIGHBOR)
-        rows = materialize(rows.drop(AT_HOME, DETOUR))
-        reach = _calibrate(tree, queries, rows, recall, options)
-        queries = materialize(tree.route(queries, reach).drop(AT_HOME, DETOUR))
-        return nearest_join(queries, rows, key, NEIGHBOR, on=[CELL], fanned_out=True, **options).drop(CELL)
-
+    rows = table.filter(usable).select(quote(key), quote(column.name))
+    options = {"by": column, "metric": metric}
     grid = measure_groups(table, table, (), column.typical_bytes)
     if grid.most_row_blocks == 1:
-        return nearest_join(asking, stored, key, NEIGHBOR, by=column, metric=metric, grid=grid, **others)
-    if (bundles := bundle_copies(asking, key, column)) is not None:
-        return _through_bundles(bundles, key, limit, search)
-    return search(asking, stored, **others)
+        return similar_to_join(rows, key, limit=limit, **options)
 
+    bundles = bundle_copies(rows, key, column)
+    rows = rows if bundles is None else bundles
+    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
+    reach = needed_reach(tree, rows, recall, relative=True, metric=metric, limit=limit + 1)
+    visitors = materialize(tree.route(rows, Reach(reach, reach, relative=True)).drop(DETOUR))
+    sides = (visitors.drop(AT_HOME), visitors.filter(AT_HOME).drop(AT_HOME))
+    options |= {"on": [CELL], "fanned_out": True}
+    if bundles is None:
+        return _among_rows(*sides, key, limit, options)
+    return _among_bundles(*sides, bundles, key, limit, options)
 
-def _sides(table: DataFrame, key: str, column: VectorColumn, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    asking = table.select(*map(quote, (key, *on, column.name)))
-    return asking, asking.withColumnRenamed(key, NEIGHBOR)
 
+def _among_rows(asking: DataFrame, rows: DataFrame, key: str, limit: int, options: dict) -> DataFrame:
+    others = rows.withColumnRenamed(key, NEIGHBOR)
+    found = nearest_join(asking, others, key, NEIGHBOR, limit=limit, exclude=(SameRow(key, NEIGHBOR),), **options)
+    return found.select(quote(key), NEIGHBOR, "rank", "distance")
 
-def _through_bundles(bundles: DataFrame, key: str, limit: int, search: Callable[..., DataFrame]) -> DataFrame:
+
+def _among_bundles(
+    asking: DataFrame, rows: DataFrame, bundles: DataFrame, key: str, limit: int, options: dict
+) -> DataFrame:
     """Search once per bundle for one neighbor more, then give each member that list without itself."""
-    contenders = f"explode(slice({MEMBERS}, 1, {limit + 1})) AS {NEIGHBOR}"
-    found = search(bundles.drop(MEMBERS), bundles.selectExpr("*", contenders).drop(key, MEMBERS), limit=limit + 1)
+    contenders = rows.selectExpr("*", f"explode(slice({MEMBERS}, 1, {limit + 1})) AS {NEIGHBOR}").drop(key, MEMBERS)
+    found = nearest_join(asking.drop(MEMBERS), contenders, key, NEIGHBOR, limit=limit + 1, **options)
     found = found.withColumnRenamed(key, "_bundle").join(memberships(bundles, key), "_bundle")
     found = found.filter(f"{quote(key)} != {NEIGHBOR}").select(quote(key), NEIGHBOR, "rank", "distance")
     return top_k(found, [key], ["rank"], limit)
-
-
-def _calibrate(tree: CellTree, queries: DataFrame, placed: DataFrame, recall: float, options: dict) -> Reach:
-    """The reach at which a few randomly chosen queries visit the cells of ``recall`` of their neighbors."""
-    key = tree.key
-    share = min(1.0, _CALIBRATION_ROWS / max(1, queries.count()))
-    trial = materialize(queries.sample(fraction=share, seed=0).repartition(1))
-    truth = nearest_join(trial, placed, key, NEIGHBOR, **options)
-    detours = tree.route(trial, Reach(math.inf, math.inf, relative=True)).select(quote(key), CELL, DETOUR)
-    needed = truth.join(detours, [key, CELL]).agg(F.percentile(DETOUR, recall)).first()[0] or 0.0
-    return Reach(needed, needed, relative=True)

@@ -21,6 +21,7 @@ from nearwise.kernels.exclusions import NotAfter
 from nearwise.kernels.forests import link_tile
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
+from nearwise.operators.calibration import needed_reach
 from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
@@ -33,6 +34,10 @@ from nearwise.plans.workspace import materialize
 # Below this many blocks of rows, comparing everything is cheaper than learning cells.
 _BLOCKS_WORTH_CELLS = 2
 
+# Where pairs are too rare for a trial to meet any, vectors reach this share of the radius. In many
+# dimensions a pair almost never crosses a border squarely enough to need more.
+_LEAST_REACH = 0.25
+
 
 def radius_pairs(
     table: DataFrame,
@@ -43,19 +48,19 @@ def radius_pairs(
     metric: str = L2,
     on: Sequence[str] = (),
     skip_zero: bool = False,
-    reach: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Pairs of rows equal in ``on`` and strictly within the radius: ``left_id < right_id``, ``distance``.
 
-    ``skip_zero`` leaves out all-zero vectors. With ``reach`` 1 the result is exact. Less makes
-    vectors visit fewer cells: pairs within that share of the radius are still all found, and wider
-    ones are missed only if they cross a border almost squarely, which is rare in many dimensions.
+    ``skip_zero`` leaves out all-zero vectors. With ``recall`` 1 the result is exact. With less,
+    vectors visit only as many cells as a trial shows it takes to find that share of the pairs;
+    copies and the closest pairs are still all found.
     """
     column = resolve_sized(table, by)
     column.require_metric(metric)
     rows = _usable_rows(table, key, column, on, skip_zero or metric == COSINE)
     grid = measure_groups(table, table, on, column.typical_bytes)
-    meeting = _meeting(rows, key, column, metric, on, _euclidean(metric, max_distance) * reach, grid)
+    meeting = _meeting(rows, key, Measure(column.name, column, metric), max_distance, grid, recall)
     queries = meeting.queries.selectExpr("*", f"IF({AT_HOME}, {quote(key)}, NULL) AS _after")
     ranking = Ranking(
         measures={metric: Measure(column.name, column, metric)},
@@ -105,9 +110,9 @@ def radius_groups(
 
     key_type = table.schema[key].dataType
     schema = T.StructType().add("node", key_type).add("root", key_type).add("size", T.LongType())
-    meeting = _meeting(rows, key, column, metric, on, _euclidean(metric, max_distance), grid)
-    link = partial(link_tile, Measure(column.name, column, metric), key, max_distance)
-    forests = meeting.visit(link, schema).frame
+    measure = Measure(column.name, column, metric)
+    meeting = _meeting(rows, key, measure, max_distance, grid)
+    forests = meeting.visit(partial(link_tile, measure, key, max_distance), schema).frame
     if grid.crowded is None and bundles is None:
         return forests.toDF(key, "group_id", "group_size")
 
@@ -127,18 +132,19 @@ def _usable_rows(table: DataFrame, key: str, column: VectorColumn, on: Sequence[
     return rows.select(*map(quote, (key, *on, column.name))).dropna()
 
 
-def _euclidean(metric: str, max_distance: float) -> float:
-    """A Euclidean radius that covers the metric's: between unit vectors for cosine."""
-    return math.sqrt(2 * max(max_distance, 0)) if metric == COSINE else max_distance
-
-
-def _meeting(
-    rows: DataFrame, key: str, column: VectorColumn, metric: str, on: Sequence[str], radius: float, grid: Grid
-) -> Pairing:
-    """Two sides in which all rows within the Euclidean ``radius`` of each other meet."""
+def _meeting(rows: DataFrame, key: str, measure: Measure, max_distance: float, grid: Grid, recall: float = 1) -> Pairing:
+    """Two sides in which the rows of a group meet if they are within the radius; all, or ``recall`` of them."""
+    column, metric = measure.column, measure.metric
     has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
     if not has_cells or grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
-        return Pairing(rows.withColumn(AT_HOME, F.lit(True)), rows, [key], key, column.typical_bytes, on, grid=grid)
-    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
-    routed = materialize(tree.route(rows, Reach(radius / 2, radius)).drop(DETOUR))
-    return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])
+        at_home = rows.withColumn(AT_HOME, F.lit(True))
+        return Pairing(at_home, rows, [key], key, column.typical_bytes, grid.on, grid=grid)
+
+    tree = CellTree.learn(rows, key, column, grid.on, spherical=metric == COSINE)
+    # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.
+    reach = radius = math.sqrt(2 * max(max_distance, 0)) if metric == COSINE else max_distance
+    if recall < 1:
+        needed = needed_reach(tree, rows, recall, relative=False, metric=metric, limit=None, max_distance=max_distance)
+        reach = max(needed, _LEAST_REACH * radius)
+    routed = materialize(tree.route(rows, Reach(min(reach, radius / 2), reach)).drop(DETOUR))
+    return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*grid.on, CELL])

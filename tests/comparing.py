@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -34,6 +36,12 @@ def same_value(left, right) -> bool:
     return left == right
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a view for every table in the folder."""
     with duckdb.connect() as database:
@@ -44,5 +52,5 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def _order(row: tuple) -> list[str]:
-    exact = [str(value) for value in row if isinstance(value, (int, str, date))]
+    exact = [str(value) for value in row if value is None or isinstance(value, (int, str, date))]
     return exact + [f"{value:.6f}" for value in row if isinstance(value, float)]
