@@ -99,6 +99,14 @@ def distance(metric: str, left: Operand, right: Operand, kind: str | None = None
     return numeric[metric](left, right, kind)
 
 
+def align_sparse(left: Operand, right: Operand) -> Column:
+    """The weights of two sparse vectors at the positions that either lists, as ``left`` and ``right``.
+
+    These are two dense vectors with the same distances; for several measures, align once.
+    """
+    return if_same_size(left, right, SPARSE, _at_listed_positions(left, right, "named_struct('left', {}, 'right', {})"))
+
+
 def rounded(value: Operand) -> Column:
     """A distance or similarity at the precision at which searches compare them."""
     return F.round(value, DECIMALS)
@@ -141,10 +149,14 @@ def _length(vector: Operand, kind: str) -> Column:
 def _sum_over_positions(left: Operand, right: Operand, kind: str | None, term: str) -> Column:
     kind = kind_of(kind, left, right)
     if kind == SPARSE:
-        maps = (F.map_from_arrays(as_column(side)["indices"], numbers(side, kind)) for side in (left, right))
-        filled = term.format("coalesce(x, 0F)", "coalesce(y, 0F)")
-        terms = F.map_values(with_lambda("map_zip_with", *maps, f"(index, x, y) -> {filled}"))
+        terms = _at_listed_positions(left, right, term)
     else:
         terms = with_lambda("zip_with", numbers(left, kind), numbers(right, kind), f"(x, y) -> {term.format('x', 'y')}")
     by_lambda = with_lambda("aggregate", terms, "0D", "(total, term) -> total + term")
     return if_same_size(left, right, kind, written_out(term.format, [left, right], by_lambda))
+
+
+def _at_listed_positions(left: Operand, right: Operand, term: str) -> Column:
+    maps = (F.map_from_arrays(as_column(side)["indices"], numbers(side, SPARSE)) for side in (left, right))
+    filled = term.format("coalesce(x, 0F)", "coalesce(y, 0F)")
+    return F.map_values(with_lambda("map_zip_with", *maps, f"(index, x, y) -> {filled}"))

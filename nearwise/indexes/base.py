@@ -8,6 +8,7 @@ from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, INNER_PRODUCT, L1, L2, VectorColumn, quote
 from nearwise.functions.validity import has_direction, is_well_formed
@@ -74,14 +75,16 @@ class CentroidIndex(StoredIndex):
     def centroids(self) -> DataFrame:
         """The centroids that belong to the published entries, whatever a later build has written."""
         stored = self._centroid_table.read(self.settings["centroid_version"])
-        return settled(stored, 2 * self.column.typical_bytes)
+        return settled(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
 
     def learn_lists(self, rows: DataFrame, lists: int, passes: int) -> DataFrame:
         """Learn and store the centroids, and return the indexable rows placed in their lists."""
         points = rows.select(quote(self.key), quote(self.column.name))
         seeds = seed_centroids(points, LIST_NO, self.column, self._list_metric, lists)
         learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=self._list_metric, passes=passes)
-        self.settings["centroid_version"] = self._centroid_table.replace(learned, properties=self.settings).version
+        described = {"column_name": self.column.name, "metric": self.metric, "lists": lists}
+        learned = learned.withColumns({name: F.lit(value) for name, value in described.items()})
+        self.settings["centroid_version"] = self._centroid_table.replace(learned).version
         return self.place(rows)
 
     def place(self, rows: DataFrame) -> DataFrame:

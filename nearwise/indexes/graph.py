@@ -25,7 +25,7 @@ from nearwise.kernels.graphs import link_nodes, walk
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
-from nearwise.plans.grid import TILE, Grid
+from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
@@ -72,7 +72,7 @@ class GraphIndex(CentroidIndex):
             lists = min(_MOST_LISTS, math.ceil(2 * max(1, table.count()) / shard_rows))
             rows = index.learn_lists(rows, lists, passes=0).drop("centroid_distance")
         rows = materialize(rows)
-        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], 1, shard_rows)
+        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, shard_rows))
         schema = (
             T.StructType()
             .add(LIST_NO, T.IntegerType())

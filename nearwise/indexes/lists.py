@@ -102,22 +102,18 @@ class ListIndex(CentroidIndex):
         exact = nearest_join(queries, rows, query_key, self.key, by=self.column, metric=self.metric, limit=limit)
         hits = exact.groupBy(quote(query_key), LIST_NO).agg(F.count("*").alias("hits"))
         points = f"explode(array({', '.join(map(str, probes))})) AS probes"
-        share = "try_divide(sum(IF(probe <= probes, coalesce({0}, 0), 0)), sum({0})) AS {1}"
-        per_query = (
-            self._ranked_lists(queries, query_key, rows)
-            .join(hits, [query_key, LIST_NO], "left")
-            .selectExpr("*", points)
-            .groupBy(quote(query_key), "probes")
-            .agg(F.expr(share.format("hits", "recall")), F.expr(share.format("list_size", "scanned_share")))
-        )
+        visits = self._ranked_lists(queries, query_key, rows).join(hits, [query_key, LIST_NO], "left")
+        # All queries have equally many results and rows, so a share of the totals is their mean share.
+        share = "coalesce(try_divide(sum(IF(probe <= probes, coalesce({0}, 0), 0)), sum({0})), 1) AS {1}"
         # The bare points keep their rows even if no query takes part.
         return (
-            per_query.unionByName(self.spark.sql(f"SELECT {points}"), allowMissingColumns=True)
+            visits.selectExpr("*", points)
+            .unionByName(self.spark.sql(f"SELECT {points}"), allowMissingColumns=True)
             .groupBy("probes")
             .agg(
-                F.count(quote(query_key)).alias("n_queries"),
-                F.expr("coalesce(avg(recall), 1D) AS recall"),
-                F.expr("coalesce(avg(scanned_share), 1D) AS scanned_share"),
+                F.expr("count_if(probe = 1) AS n_queries"),
+                F.expr(share.format("hits", "recall")),
+                F.expr(share.format("list_size", "scanned_share")),
             )
         )
 

@@ -21,7 +21,19 @@ from nearwise.jobs import (
     summaries,
 )
 
-_MODULES = (serving, searches, retrieval, indexing, related, features, summaries, categories, loading, maintenance, streams)
+_MODULES = (
+    serving,
+    searches,
+    retrieval,
+    indexing,
+    related,
+    features,
+    summaries,
+    categories,
+    loading,
+    maintenance,
+    streams,
+)
 
 # Every public function of these modules is a job.
 JOBS = {

@@ -19,7 +19,8 @@ _LABELED = "category IS NOT NULL"
 
 def category_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles, of any category, nearest to each category's mean embedding."""
-    articles = read_table(spark, data_dir, "articles").selectExpr("article_id", "category AS article_category", "embedding")
+    articles = read_table(spark, data_dir, "articles", "article_id", "category", "embedding")
+    articles = articles.withColumnRenamed("category", "article_category")
     return nearest_join(category_centroids(spark, data_dir), articles, "category", "article_id")
 
 
@@ -37,16 +38,10 @@ def neighbor_category_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Voters come from the article's tenant. Among tied categories, that of the nearest voter wins.
     """
-    unlabeled = read_directed(spark, data_dir, "articles", "article_id", "tenant_id", "category").filter(f"NOT {_LABELED}")
-    voters = read_table(spark, data_dir, "articles", "article_id", "tenant_id", "category", "embedding").filter(_LABELED)
-    ballots = nearest_join(
-        unlabeled.drop("category"),
-        voters.withColumnRenamed("article_id", "voter_id"),
-        "article_id",
-        "voter_id",
-        on=["tenant_id"],
-        keep_unmatched=True,
-    )
+    articles = read_table(spark, data_dir, "articles", "article_id", "tenant_id", "category", "embedding")
+    unlabeled = articles.filter(f"NOT {_LABELED}").filter(has_direction(EMBEDDING)).drop("category")
+    voters = articles.filter(_LABELED).withColumnRenamed("article_id", "voter_id")
+    ballots = nearest_join(unlabeled, voters, "article_id", "voter_id", on=["tenant_id"], keep_unmatched=True)
     outcome = (
         "max_by(category, struct(votes, -best_rank)) AS predicted_category",
         "int(max(votes)) AS n_votes",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise import functions as V
 from nearwise.columns import BIT, HALF, SPARSE, VectorColumn, declare
+from nearwise.plans.sizing import deal_out, spread
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, MANUAL_EMBEDDING, read_table
 from nearwise.sources.tables import Output
 
@@ -16,12 +17,13 @@ _ENDS = ("source", "target")
 
 def dense_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every linked pair of articles with all six measures on their embeddings."""
-    return _six_measures(spark, data_dir, EMBEDDING)
+    return _six_measures(_linked(spark, data_dir, V.well_formed_or_null(EMBEDDING)), *map(EMBEDDING.named, _ENDS))
 
 
 def sparse_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every linked pair of articles with all six measures on their keywords."""
-    return _six_measures(spark, data_dir, KEYWORDS)
+    links = _linked(spark, data_dir, V.well_formed_or_null(KEYWORDS)).withColumn("aligned", V.align_sparse(*_ENDS))
+    return _six_measures(links, "aligned.left", "aligned.right")
 
 
 def bit_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def store_half_precision(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _checked(spark: SparkSession, data_dir: str, table: str, key: str, column: VectorColumn) -> DataFrame:
     """A table's key and vector, with null for a malformed one."""
-    return read_table(spark, data_dir, table, key, column.name).withColumn(column.name, V.well_formed_or_null(column))
+    rows = spread(read_table(spark, data_dir, table, key, column.name), key)
+    return rows.withColumn(column.name, V.well_formed_or_null(column))
 
 
 def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
@@ -113,23 +116,21 @@ def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
 
     Both joins follow a shuffle directly, so adaptive execution splits a much-linked article.
     """
-    links = read_table(spark, data_dir, "article_links").distinct()
+    links = deal_out(read_table(spark, data_dir, "article_links"), *_LINK).distinct()
     for end in _ENDS:
         articles = read_table(spark, data_dir, "articles").select("article_id", vector).toDF(f"{end}_id", end)
         links = links.join(articles, f"{end}_id")
     return links
 
 
-def _six_measures(spark: SparkSession, data_dir: str, column: VectorColumn) -> DataFrame:
+def _six_measures(links: DataFrame, source: str | VectorColumn, target: str | VectorColumn) -> DataFrame:
     measures = {
         "l2_distance": V.l2_distance,
         "l1_distance": V.l1_distance,
         "inner_product": V.inner_product,
         "cosine_similarity": V.cosine_similarity,
     }
-    scored = _linked(spark, data_dir, V.well_formed_or_null(column)).select(
-        *_LINK, *(V.rounded(measure(*map(column.named, _ENDS))).alias(name) for name, measure in measures.items())
-    )
+    scored = links.withColumns({name: V.rounded(measure(source, target)) for name, measure in measures.items()})
     return scored.select(
         *_LINK,
         "l2_distance",

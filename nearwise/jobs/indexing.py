@@ -43,7 +43,9 @@ def ivf_filtered_search(spark: SparkSession, data_dir: str, out_dir: str | None
     return _search(index, data_dir, where="published AND lang = 'ja'")
 
 
-def ivf_within_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, probes: int = 20) -> DataFrame:
+def ivf_within_distance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, probes: int = 20
+) -> DataFrame:
     """Every article within the match radius of every saved search, in its ``probes`` nearest lists."""
     index = _build(ListIndex, spark, data_dir, out_dir, "embedding")
     return _search(index, data_dir, probes=probes, limit=None, max_distance=MATCH_RADIUS)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwise.columns import HALF, VectorColumn, declare
+from nearwise.columns import VectorColumn, declare
 from nearwise.functions import (
     canonical_sparse,
     format_dense,
@@ -20,6 +20,7 @@ from nearwise.functions import (
 )
 from nearwise.functions.validity import flaws
 from nearwise.operators.audit import check_vectors
+from nearwise.plans.sizing import spread
 from nearwise.plans.top import first_per
 from nearwise.plans.workspace import cached
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_table
@@ -31,32 +32,28 @@ _LOADED, _REFUSED = "status = 'ok'", "status != 'ok'"
 
 def load_dense_literals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load uploaded text and image embeddings into one typed table each, and quarantine the bad ones."""
-    columns = (EMBEDDING, IMAGE_EMBEDDING)
-    halves = [column.name for column in columns if column.kind == HALF]
-    sizes = " ".join(f"WHEN '{column.name}' THEN {column.dimensions}" for column in columns)
+    is_image = f"by_column = '{IMAGE_EMBEDDING.name}'"
+    size = f"IF({is_image}, {IMAGE_EMBEDDING.dimensions}, {EMBEDDING.dimensions})"
     found = flaws(VectorColumn("vector"))
     uploads = (
-        _uploads_for(spark, data_dir, *columns)
+        _uploads_for(spark, data_dir, EMBEDDING, IMAGE_EMBEDDING)
         .withColumn("vector", parse_dense("vector_text"))
-        .withColumn("vector", F.when(F.col("by_column").isin(halves), to_half("vector")).otherwise(F.col("vector")))
-        .withColumn(
-            "status",
-            _status(syntax=found.null, finite=found.bad_value, dimensions=f"size(vector) != CASE by_column {sizes} END"),
-        )
+        .withColumn("vector", F.when(F.expr(is_image), to_half("vector")).otherwise(F.col("vector")))
+        .withColumn("status", _status(syntax=found.null, finite=found.bad_value, dimensions=f"size(vector) != {size}"))
     )
     described = ("upload_id", "article_id", "by_column", "status")
+
+    def accepted(column: VectorColumn) -> DataFrame:
+        rows = uploads.filter(f"{_LOADED} AND by_column = '{column.name}'")
+        return declare(rows.selectExpr(*described, f"vector AS {column.name}"), column)
+
     with cached(uploads):
-        tables = {
-            column.name: declare(
-                uploads.filter(f"{_LOADED} AND by_column = '{column.name}'").selectExpr(
-                    *described, f"vector AS {column.name}"
-                ),
-                column,
-            )
-            for column in columns
-        }
-        *loaded, refused = Output(spark, out_dir).write_all(**tables, quarantine=uploads.filter(_REFUSED).drop("vector"))
-    return reduce(lambda a, b: a.union(b), [*loaded, refused.selectExpr(*described, "NULL")])
+        texts, images, refused = Output(spark, out_dir).write_all(
+            embedding=accepted(EMBEDDING),
+            image_embedding=accepted(IMAGE_EMBEDDING),
+            quarantine=uploads.filter(_REFUSED).drop("vector"),
+        )
+    return texts.union(images).union(refused.selectExpr(*described, "NULL"))
 
 
 def load_sparse_literals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +92,7 @@ def backfill_fingerprints(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def export_vector_literals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every article's vectors as delimited text that a vector database can load, and read it back."""
-    literals = read_table(spark, data_dir, "articles").select(
+    literals = spread(read_table(spark, data_dir, "articles"), "article_id").select(
         "article_id",
         format_dense(well_formed_or_null(EMBEDDING)).alias("embedding_text"),
         format_sparse(well_formed_or_null(KEYWORDS)).alias("keywords_text"),

@@ -60,7 +60,8 @@ _DENSE_CLASS = f"""CASE WHEN embedding IS NULL THEN 'null' WHEN len(embedding) <
     WHEN NOT {t.finite("embedding")} THEN 'bad_value' WHEN NOT {t.non_zero("embedding")} THEN 'zero' ELSE 'ok' END"""
 
 _BITS_CLASS = f"""CASE WHEN fingerprint IS NULL THEN 'null' WHEN length(fingerprint) <> 128 THEN 'wrong_size'
-    WHEN NOT {t.is_bits("fingerprint")} THEN 'bad_value' WHEN NOT contains(fingerprint, '1') THEN 'zero' ELSE 'ok' END"""
+    WHEN NOT {t.is_bits("fingerprint")} THEN 'bad_value'
+    WHEN NOT contains(fingerprint, '1') THEN 'zero' ELSE 'ok' END"""
 
 _SPARSE_CLASS = f"""CASE WHEN sparse_vector IS NULL THEN 'null'
     WHEN sparse_vector.dimensions IS DISTINCT FROM 30000 THEN 'wrong_size'

@@ -11,6 +11,9 @@ from nearwise.operators.sparse_pairs import sparse_cosine_pairs
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_directed, read_table
 from nearwise.sources.tables import Output
 
+# A zero vector marks a failed computation, so it is nobody's near copy.
+_NEAR_COPIES = {"by": EMBEDDING, "max_distance": NEAR_COPY_RADIUS, "skip_zero": True}
+
 
 def similar_to_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every article's ten most similar articles within its tenant, exactly."""
@@ -22,7 +25,8 @@ def similar_to_all_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = 0.9
 ) -> DataFrame:
     """Store ten near articles for every article, across all tenants, finding about ``recall`` of the nearest."""
-    neighbors = approximate_neighbors(read_table(spark, data_dir, "articles"), "article_id", by=EMBEDDING, recall=recall)
+    articles = read_table(spark, data_dir, "articles")
+    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, recall=recall)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
@@ -34,19 +38,19 @@ def similar_manuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a tenant's articles whose embeddings are near copies."""
     articles = read_table(spark, data_dir, "articles")
-    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, on=["tenant_id"])
+    return radius.radius_pairs(articles, "article_id", on=["tenant_id"], **_NEAR_COPIES)
 
 
 def radius_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose embeddings are near copies, across all tenants."""
     articles = read_table(spark, data_dir, "articles")
-    return radius.radius_pairs(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, recall=0.95)
+    return radius.radius_pairs(articles, "article_id", recall=0.95, **_NEAR_COPIES)
 
 
 def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each tenant's articles by following near copies from one to the next, however long the chain."""
     articles = read_table(spark, data_dir, "articles")
-    return radius.radius_groups(articles, "article_id", NEAR_COPY_RADIUS, by=EMBEDDING, skip_zero=True, on=["tenant_id"])
+    return radius.radius_groups(articles, "article_id", on=["tenant_id"], **_NEAR_COPIES)
 
 
 def hamming_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from nearwise.operators.refinements import diversify, feedback_queries, fuse_ran
 from nearwise.operators.tastes import latest_votes, recommend, tastes
 from nearwise.operators.totals import position_statistics
 from nearwise.plans.ranked import ranked_join
+from nearwise.plans.sizing import spread
 from nearwise.plans.tiles import QUERIES, TABLE
 from nearwise.sources.catalog import EMBEDDING, IMAGE_EMBEDDING, KEYWORDS, MANUAL_EMBEDDING, read_directed, read_table
 from nearwise.sources.tables import Output
@@ -58,9 +59,10 @@ def concat_search(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = VectorColumn("joined", dimensions=EMBEDDING.dimensions + IMAGE_EMBEDDING.dimensions)
     vector = concat(normalize(EMBEDDING.name), normalize(IMAGE_EMBEDDING.name)).alias(joined.name)
     complete = has_direction(EMBEDDING) & has_direction(IMAGE_EMBEDDING)
-    searches = read_table(spark, data_dir, "saved_searches").filter(complete).select("search_id", vector)
-    articles = read_table(spark, data_dir, "articles").filter(complete).select("article_id", vector)
-    return nearest_join(searches, articles, *HIT, by=joined, metric=L2)
+    searches = read_table(spark, data_dir, "saved_searches").filter(complete)
+    articles = spread(read_table(spark, data_dir, "articles"), "article_id").filter(complete)
+    sides = (searches.select("search_id", vector), articles.select("article_id", vector))
+    return nearest_join(*sides, *HIT, by=joined, metric=L2)
 
 
 def standardized_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def _concatenated(table: str) -> str:
 
 
 CONCAT_SEARCH = f"""
-    SELECT * FROM {t.nearest_articles(t.l2("s.v", "a.v"), _concatenated("saved_searches"), _concatenated("articles"))}"""
+    SELECT *
+    FROM {t.nearest_articles(t.l2("s.v", "a.v"), _concatenated("saved_searches"), _concatenated("articles"))}"""
 
 
 def _standardized(rows: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwise.columns import HAMMING, INNER_PRODUCT, JACCARD, L1, L2, VectorColumn
+from nearwise.columns import HAMMING, INNER_PRODUCT, JACCARD, L1, L2
 from nearwise.functions import similarity_of
 from nearwise.jobs.common import CLOSE_SIMILARITY, HIT, MATCH_RADIUS, searches_and_articles
 from nearwise.operators import joins
@@ -113,7 +113,8 @@ def within_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article with its nearest saved search, if one is within the match radius."""
     searches, articles = searches_and_articles(spark, data_dir)
-    return assign(articles, searches, "article_id", "search_id", EMBEDDING, max_distance=MATCH_RADIUS, keep_unmatched=True)
+    options = {"max_distance": MATCH_RADIUS, "keep_unmatched": True}
+    return assign(articles, searches, "article_id", "search_id", EMBEDDING, **options)
 
 
 def _first_search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float]]:

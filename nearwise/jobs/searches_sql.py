@@ -52,7 +52,8 @@ NEAREST_JOIN_COSINE = f"SELECT *, round(1 - distance, 9) AS similarity FROM {t.n
 
 NEAREST_JOIN_L2_PAGE = f"SELECT * FROM {_with_zeros(t.l2, limit=40)} WHERE rank > 20"
 
-NEAREST_JOIN_INNER_PRODUCT = f"SELECT *, -distance AS inner_product FROM {_with_zeros(t.negated_dot)} WHERE distance < -0.5"
+NEAREST_JOIN_INNER_PRODUCT = f"""
+    SELECT *, -distance AS inner_product FROM {_with_zeros(t.negated_dot)} WHERE distance < -0.5"""
 
 NEAREST_JOIN_HALF_L1 = f"SELECT * FROM {_with_zeros(t.l1, 'image_embedding', 32)}"
 
@@ -63,7 +64,8 @@ _HAS_KEYWORDS = f"{t.is_sparse('keywords')} AND {t.non_zero('keywords.weights')}
 
 NEAREST_JOIN_SPARSE_L2 = f"SELECT * FROM {nearest_where(t.sparse_l2('s.v', 'a.v'), 'keywords', _HAS_KEYWORDS)}"
 
-NEAREST_JOIN_HAMMING = f"SELECT * FROM {nearest_where(t.hamming('s.v', 'a.v'), 'fingerprint', t.is_bits('fingerprint'))}"
+NEAREST_JOIN_HAMMING = f"""
+    SELECT * FROM {nearest_where(t.hamming("s.v", "a.v"), "fingerprint", t.is_bits("fingerprint"))}"""
 
 NEAREST_JOIN_JACCARD = f"""
     SELECT * FROM {nearest_where(f"round({t.jaccard('s.v', 'a.v')}, 9)", "fingerprint", t.is_bits("fingerprint"))}"""
@@ -74,4 +76,5 @@ WITHIN_DISTANCE_JOIN = f"""
 
 ROUTE_ARTICLES = f"""
     SELECT article_id, search_id, distance
-    FROM articles LEFT JOIN {t.ranked(WITHIN_DISTANCE_JOIN, "article_id", "distance, search_id", 1)} USING (article_id)"""
+    FROM articles
+    LEFT JOIN {t.ranked(WITHIN_DISTANCE_JOIN, "article_id", "distance, search_id", 1)} USING (article_id)"""

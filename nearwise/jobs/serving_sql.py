@@ -29,7 +29,8 @@ def _distance(metrics: dict) -> str:
 
 
 def _pages(pairs: str) -> str:
-    return f"SELECT * FROM {t.ranked(pairs, 'request_id', 'distance, article_id', 'skipped + page_size')} WHERE rank > skipped"
+    ranked = t.ranked(pairs, "request_id", "distance, article_id", "skipped + page_size")
+    return f"SELECT * FROM {ranked} WHERE rank > skipped"
 
 
 def answers(call_name: str, *columns: str) -> str:

@@ -72,8 +72,9 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     searches = read_table(spark, data_dir, "saved_searches", "search_id", "embedding")
 
     def matches(upserts: DataFrame) -> DataFrame:
-        found = within_distance_join(upserts, searches, "change_id", "search_id", min_similarity=CLOSE_SIMILARITY, small=TABLE)
-        return found.select("change_id", "search_id", "article_id", "changed_at", similarity_of("distance").alias("similarity"))
+        pair = ("change_id", "search_id")
+        found = within_distance_join(upserts, searches, *pair, min_similarity=CLOSE_SIMILARITY, small=TABLE)
+        return found.select(*pair, "article_id", "changed_at", similarity_of("distance").alias("similarity"))
 
     def watch(upserts: DataFrame, batch: int | None) -> None:
         malformed = upserts.filter(~is_well_formed(EMBEDDING)).withColumn("reason", condition(EMBEDDING))
@@ -156,11 +157,11 @@ def stream_category_tagging(spark: SparkSession, data_dir: str, out_dir: str | N
     learned, tags = output.table("centroids"), output.table("tags")
     if not learned.exists():
         learned.replace(category_centroids(spark, data_dir).filter(has_direction(EMBEDDING)))
-    drain(
-        _upserts(spark, data_dir, "article_id", "embedding"),
-        lambda upserts, batch: tags.append(assign(upserts, learned.read(), "change_id", "category", EMBEDDING), batch=batch),
-        output.checkpoint,
-    )
+
+    def tag(upserts: DataFrame, batch: int | None) -> None:
+        tags.append(assign(upserts, learned.read(), "change_id", "category", EMBEDDING), batch=batch)
+
+    drain(_upserts(spark, data_dir, "article_id", "embedding"), tag, output.checkpoint)
     return tags.read()
 
 

@@ -24,7 +24,8 @@ STREAM_RUNNING_TOP_K = f"""
 _DAILY = t.vectors(_UPSERTS, "tenant_id, make_timestamp(epoch_us(changed_at))::DATE AS change_day", zeros=True)
 
 STREAM_DAILY_CENTROIDS = f"""
-    SELECT tenant_id, change_day, n AS n_vectors, v AS centroid FROM {t.element_wise(_DAILY, "tenant_id, change_day")}"""
+    SELECT tenant_id, change_day, n AS n_vectors, v AS centroid
+    FROM {t.element_wise(_DAILY, "tenant_id, change_day")}"""
 
 _HAS_BITS = f"{t.is_bits('fingerprint')} AND contains(fingerprint, '1')"
 
@@ -39,7 +40,8 @@ STREAM_FINGERPRINT_MATCHES = f"""
 _LIKED_VECTORS = f"{t.LIKES} JOIN {t.vectors('articles', 'article_id', zeros=True)} USING (article_id)"
 
 STREAM_READER_PROFILES = f"""
-    SELECT tenant_id, reader_id, n AS n_liked, v AS taste FROM {t.element_wise(_LIKED_VECTORS, "tenant_id, reader_id")}"""
+    SELECT tenant_id, reader_id, n AS n_liked, v AS taste
+    FROM {t.element_wise(_LIKED_VECTORS, "tenant_id, reader_id")}"""
 
 _TAG_CANDIDATES = f"""
     SELECT change_id, article_id, category, {t.cosine("m.v", "c.v")} AS distance

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearwise.functions import cosine_distance, is_well_formed, l2_distance, normalize, rounded, sum_vector, well_formed_or_null
+from nearwise.functions import (
+    cosine_distance,
+    is_well_formed,
+    l2_distance,
+    normalize,
+    rounded,
+    sum_vector,
+    well_formed_or_null,
+)
 from nearwise.jobs.common import utc_date
 from nearwise.operators.totals import centroids, position_statistics, vector_totals
 from nearwise.plans.lookups import join_summary
@@ -65,11 +73,12 @@ def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's mean embedding moves from one month with articles to the next."""
     articles = read_table(spark, data_dir, "articles").filter("category IS NOT NULL")
     dated = articles.withColumn("month_start", F.trunc(utc_date("updated_at"), "month"))
-    earlier = "OVER (PARTITION BY category ORDER BY month_start)"
+    by_month = Window.partitionBy("category").orderBy("month_start")
     months = (
         vector_totals(dated, ["category", "month_start"], EMBEDDING)
         .filter("n_vectors > 0")
-        .selectExpr("*", f"lag(month_start) {earlier} AS previous_month", f"lag(vector_mean) {earlier} AS previous_mean")
+        .withColumn("previous_month", F.lag("month_start").over(by_month))
+        .withColumn("previous_mean", F.lag("vector_mean").over(by_month))
     )
     drift = _defined_cosine_distance("vector_mean", "previous_mean").alias("drift")
     return months.select("category", "month_start", "n_vectors", "previous_month", drift)

@@ -16,7 +16,7 @@ from nearwise.kernels.exclusions import Exclusion
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 
-_SCORES_PER_SLAB = 1 << 21
+_SCORES_PER_SLAB = 1 << 22
 _PAIRS_PER_BATCH = 1 << 16
 _HIGHEST_BOUND = 1e150
 

@@ -26,7 +26,8 @@ def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, relative: b
     table = table.select(key, quote(column.name))
     share = min(1.0, _TRIAL_ROWS / max(1, table.count()))
     trial = settled(table.sample(fraction=share, seed=0), column.typical_bytes)
-    partners = nearest_join(trial.toDF("_trial", column.name), table, "_trial", tree.key, by=column, carry=TABLE, **search)
+    asking = trial.toDF("_trial", column.name)
+    partners = nearest_join(asking, table, "_trial", tree.key, by=column, carry=TABLE, **search)
     homes = tree.route(partners.filter("distance > 0"), STAY_HOME).select("_trial", CELL)
     detours = tree.route(trial, Reach(math.inf, math.inf, relative)).selectExpr(f"{key} AS _trial", CELL, DETOUR)
     return homes.join(detours, ["_trial", CELL]).agg(F.percentile_approx(DETOUR, recall)).first()[0] or 0.0

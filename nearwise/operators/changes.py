@@ -48,9 +48,10 @@ def winning_changes(versions: DataFrame, feed: DataFrame, key: str, column: Vect
         "deleted": "op = 'delete'",
         "outcome": "IF(outcome IN ('kept', 'updated'), 'updated', 'inserted')",
     }
+    newer = "changed_at > updated_at OR changed_at = updated_at AND change_id > _stored_change"
     return (
         latest.join(stored, key, "left")
-        .filter("updated_at IS NULL OR changed_at > updated_at OR changed_at = updated_at AND change_id > _stored_change")
+        .filter(f"updated_at IS NULL OR {newer}")
         .selectExpr(*(f"{values[name]} AS {quote(name)}" for name in versions.columns))
         .withMetadata(column.name, column.metadata)
     )

@@ -54,9 +54,9 @@ def seed_centroids(table: DataFrame, centroid_key: str, column: VectorColumn, me
         drawn = source.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0).limit(2 * wanted)
         sample = decode(drawn.toArrow()[column.name], column)
         points = np.unique(sample.matrix[sample.matrix.any(axis=1) if metric == COSINE else sample.usable], axis=0)
-        if total <= wanted or 4 * len(points) >= wanted:
+        fitted = fit_centroids(points, count, spherical=metric == COSINE)
+        if total <= wanted or len(fitted) == count:
             break
-    fitted = fit_centroids(points, count, spherical=metric == COSINE)
     numbers = np.arange(len(fitted), dtype=np.int32)
     return hold(table.sparkSession, pa.table({centroid_key: numbers, column.name: _encode(fitted, column)}))
 

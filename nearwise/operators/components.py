@@ -26,13 +26,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").filter("node != root")
     block = max(2, setting(links.sparkSession, BLOCK_BYTES) // _LINK_BYTES)
     tasks = links.count() // block + 1
-    links = _contract(links, block, tasks)
+    links = _flatten(links, block, tasks)
     while not _is_settled(links):
-        links = _contract(_small_star(materialize(_large_star(links))), block, tasks)
+        links = _flatten(_small_star(materialize(_large_star(links))), block, tasks)
     return links
 
 
-def _contract(links: DataFrame, block: int, tasks: int) -> DataFrame:
+def _flatten(links: DataFrame, block: int, tasks: int) -> DataFrame:
     """Replace each block of links by its forest, which connects the same nodes in one hop."""
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,8 +42,8 @@ def _contract(links: DataFrame, block: int, tasks: int) -> DataFrame:
             yield from forest.table().select(["node", "root"]).cast(pairs.schema).to_batches()
 
     # Blocks depend on arrival order, so their forests are written before any further shuffle.
-    contracted = links.repartition(tasks, "node", "root").mapInArrow(forests, links.schema)
-    return materialize(contracted.filter("node != root"))
+    flattened = links.repartition(tasks, "node", "root").mapInArrow(forests, links.schema)
+    return materialize(flattened.filter("node != root"))
 
 
 def _lowest(links: DataFrame) -> DataFrame:

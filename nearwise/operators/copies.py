@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.columns import VectorColumn, quote
-from nearwise.plans.sizing import BUCKET_ROWS, lookup_side, setting
+from nearwise.plans.sizing import BUCKET_ROWS, deal_out, lookup_side, setting
 from nearwise.plans.workspace import materialize
 
 MEMBERS = "_members"
@@ -52,10 +52,8 @@ def unbundle_pairs(pairs: DataFrame, bundles: DataFrame, key: str) -> DataFrame:
     for side in ("left", "right"):
         members = bundles.selectExpr(f"{quote(key)} AS {side}_id", f"{MEMBERS} AS _{side}_members")
         pairs = pairs.join(members, f"{side}_id")
-    # A few pairs of large bundles grow into most of the output, so they are spread out first.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.repartition(tasks, "left_id", "right_id")
+        deal_out(pairs, "left_id", "right_id")
         .selectExpr("*", "explode(_left_members) AS _left")
         .selectExpr("*", "explode(_right_members) AS _right")
         .filter("left_id != right_id OR _left < _right")

@@ -16,7 +16,6 @@ from nearwise.operators.joins import nearest_join
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
 from nearwise.plans.tiles import measure_groups
 from nearwise.plans.top import top_k
-from nearwise.plans.workspace import materialize
 
 NEIGHBOR = "neighbor_id"
 
@@ -78,7 +77,7 @@ def approximate_neighbors(
     rows = rows if bundles is None else bundles
     tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
     reach = needed_reach(tree, rows, recall, relative=True, metric=metric, limit=limit + 1)
-    visitors = materialize(tree.route(rows, Reach(reach, reach, relative=True)).drop(DETOUR))
+    visitors = tree.route(rows, Reach(reach, reach, relative=True), written=True).drop(DETOUR)
     sides = (visitors.drop(AT_HOME), visitors.filter(AT_HOME).drop(AT_HOME))
     options |= {"on": [CELL], "fanned_out": True}
     if bundles is None:

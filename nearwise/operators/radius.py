@@ -132,7 +132,9 @@ def _usable_rows(table: DataFrame, key: str, column: VectorColumn, on: Sequence[
     return rows.select(*map(quote, (key, *on, column.name))).dropna()
 
 
-def _meeting(rows: DataFrame, key: str, measure: Measure, max_distance: float, grid: Grid, recall: float = 1) -> Pairing:
+def _meeting(
+    rows: DataFrame, key: str, measure: Measure, max_distance: float, grid: Grid, recall: float = 1.0
+) -> Pairing:
     """Two sides in which the rows of a group meet if they are within the radius; all, or ``recall`` of them."""
     column, metric = measure.column, measure.metric
     has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
@@ -146,5 +148,5 @@ def _meeting(rows: DataFrame, key: str, measure: Measure, max_distance: float, g
     if recall < 1:
         needed = needed_reach(tree, rows, recall, relative=False, metric=metric, limit=None, max_distance=max_distance)
         reach = max(needed, _LEAST_REACH * radius)
-    routed = materialize(tree.route(rows, Reach(min(reach, radius / 2), reach)).drop(DETOUR))
+    routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
     return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*grid.on, CELL])

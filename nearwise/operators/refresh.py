@@ -60,7 +60,10 @@ def refresh_totals(
     leaving = table.join(changes.select(quote(key)), key, "left_semi").selectExpr(*groups, vector, "-1 AS _sign")
     moves = leaving.union(changes.selectExpr(*groups, vector, "1")).filter(is_well_formed(column))
     effects = vector_totals(moves, moves.drop(column.name).columns, column).selectExpr(
-        *groups, "_sign * n_vectors AS n_vectors", "transform(vector_sum, x -> _sign * x) AS vector_sum", "true AS _moved"
+        *groups,
+        "_sign * n_vectors AS n_vectors",
+        "transform(vector_sum, x -> _sign * x) AS vector_sum",
+        "true AS _moved",
     )
     zeros = f"array_repeat(0D, {column.dimensions})"
     # A group has at most three terms: its stored sum, what left and what arrived.

@@ -24,6 +24,7 @@ from nearwise.kernels.arrays import expand_ranges
 from nearwise.kernels.vectors import decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, BucketJoin
+from nearwise.plans.sizing import deal_out
 
 # Indices beyond the most common ones count as equally rare. Any fixed order gives the same pairs.
 _RANKED_INDICES = 1 << 16
@@ -54,8 +55,8 @@ def sparse_cosine_pairs(
     join = BucketJoin(partial(signed, "left", "probes"), partial(signed, "right", "true"), f"{bound} >= {threshold}D")
 
     def finish(found: DataFrame, vectors: DataFrame) -> DataFrame:
-        pairs = found.selectExpr("least(left_id, right_id)", "greatest(left_id, right_id)").distinct()
-        pairs = pairs.toDF("left_id", "right_id")
+        pairs = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+        pairs = deal_out(pairs, "left_id", "right_id").distinct()
         for side in ("left", "right"):
             pairs = pairs.join(vectors.toDF(f"{side}_id", side), f"{side}_id")
         similarity = rounded(cosine_similarity("left", "right", SPARSE))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from nearwise.plans.grid import TILE, Grid
+from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.sizing import BUCKET_ROWS, setting
 
 BUCKET = "_bucket"
@@ -37,7 +37,8 @@ class BucketJoin:
         block = setting(left.sparkSession, BUCKET_ROWS)
         share = min(1.0, _SAMPLED_PER_FULL_BUCKET / block)
         left, right = (side.sample(fraction=share, seed=0) for side in (left, right))
-        return Grid.measure(self.sign_left(left), self.sign_right(right), [BUCKET], block * share, block * share)
+        shape = TileShape(block * share, block * share)
+        return Grid.measure(self.sign_left(left), self.sign_right(right), [BUCKET], shape)
 
     def run(self, left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
         """The pairs that pass the test, once for each bucket that they share."""

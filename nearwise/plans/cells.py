@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearwise.columns import VectorColumn, quote
 from nearwise.kernels.arrays import list_array, matching_runs, row_dots, slabs, unit_rows
@@ -26,7 +27,7 @@ from nearwise.plans.sizing import block_rows, lookup_side
 from nearwise.plans.tiles import TABLE, Pairing
 from nearwise.plans.workspace import materialize
 
-CELL, AT_HOME, DETOUR = "_cell", "_at_home", "_detour"
+_STOP = CELL, AT_HOME, DETOUR = ("_cell", "_at_home", "_detour")
 
 _CELLS_PER_BLOCK = 16
 _MOST_CHILDREN = 256
@@ -82,16 +83,22 @@ class CellTree:
                 break
         return tree
 
-    def route(self, table: DataFrame, reach: Reach) -> DataFrame:
+    def route(self, table: DataFrame, reach: Reach, *, written: bool = False) -> DataFrame:
         """Every row once for its own cell and once for each cell in reach.
 
-        Adds ``CELL``, ``AT_HOME``, and ``DETOUR``: the reach that the row needed to get there.
+        Adds ``CELL``, ``AT_HOME``, and ``DETOUR``: the reach that the row needed to get there. With
+        ``written``, the routes are computed once and stored, before the rows are repeated.
         """
         placed = table.selectExpr("*", f"{hash_sql(self.on)} AS {CELL}", f"true AS {AT_HOME}", f"0D AS {DETOUR}")
+        stop = T.StructType([placed.schema[name] for name in _STOP])
+        schema = T.StructType([*table.schema, T.StructField("_stops", T.ArrayType(stop))])
         descend = partial(_descend, self.column, self.spherical, reach)
         for level in self.levels:
             pairing = Pairing(placed, level, [self.key], CELL, self.column.typical_bytes, [CELL], TABLE)
-            placed = pairing.visit(descend, placed.schema).frame
+            routes = pairing.visit(descend, schema).frame
+            if written and level is self.levels[-1]:
+                routes = materialize(routes)
+            placed = routes.selectExpr("*", "inline(_stops)").drop("_stops")
         return placed
 
     def _split(self, placed: DataFrame) -> DataFrame:
@@ -114,33 +121,33 @@ class CellTree:
 
 
 def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) -> Iterator[pa.Table]:
-    """Send a tile's vectors on to the children of their cells. Cells without children keep theirs."""
+    """Give a tile's vectors their ``_stops`` among the children of their cells, or in a childless cell itself."""
     tile = Tile(tile.queries, tile.rows.sort_by("child"), tile.on)
     point_groups, child_groups = tile.groups()
     points, children = np.argsort(point_groups, kind="stable"), np.argsort(child_groups, kind="stable")
-    vectors = decode(tile.queries[column.name], column).matrix[points]
+    vectors, centroids = decode(tile.queries[column.name], column).matrix, decode(tile.rows["centroid"], column).matrix
     vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
-    centroids = decode(tile.rows["centroid"], column).matrix[children]
-    at_home = tile.queries[AT_HOME].to_numpy()[points]
-    moves = []
+    cells, at_home, detours = (tile.queries[name].to_numpy() for name in _STOP)
+
+    staying = np.flatnonzero(~np.isin(point_groups, child_groups))
+    stops = [(staying, cells[staying], at_home[staying], detours[staying])]
     for own_points, own_children in matching_runs(point_groups[points], child_groups[children]):
-        for slab in slabs(own_points, _GAPS_PER_SLAB // len(centroids[own_children])):
-            nearest, gaps = _border_gaps(vectors[slab], centroids[own_children], reach.relative)
-            visited = gaps <= np.where(at_home[slab], reach.from_home, reach.abroad)[:, None]
+        offered = children[own_children]
+        for slab in slabs(own_points, _GAPS_PER_SLAB // len(offered)):
+            moving = points[slab]
+            nearest, gaps = _border_gaps(vectors[moving], centroids[offered], reach.relative)
+            visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
             visited[np.arange(len(nearest)), nearest] = True
             point, child = np.nonzero(visited)
-            stays = at_home[slab][point] & (child == nearest[point])
-            moves.append((points[slab][point], children[own_children][child], stays, gaps[point, child]))
-    yield tile.queries.filter(~np.isin(point_groups, child_groups))
-    if moves:
-        point, child, stays, gap = map(np.concatenate, zip(*moves))
-        for part in slabs(slice(0, len(point)), len(points)):
-            moved = tile.queries.take(point[part])
-            yield pa.table(
-                dict(zip(moved.column_names, moved.columns))
-                | {CELL: tile.rows["child"].take(child[part]), AT_HOME: stays[part]}
-                | {DETOUR: np.maximum(moved[DETOUR].to_numpy(), gap[part])}
-            )
+            cell, mover = tile.rows["child"].to_numpy()[offered[child]], moving[point]
+            stays_home = at_home[mover] & (child == nearest[point])
+            stops.append((mover, cell, stays_home, np.maximum(detours[mover], gaps[point, child])))
+
+    owners, *fields = map(np.concatenate, zip(*stops))
+    order = np.argsort(owners, kind="stable")
+    listed = pa.StructArray.from_arrays([values[order] for values in fields], _STOP)
+    offsets = owners[order].searchsorted(np.arange(len(points) + 1)).astype(np.int32)
+    yield tile.queries.append_column("_stops", pa.ListArray.from_arrays(offsets, listed))
 
 
 def _border_gaps(points: np.ndarray, centroids: np.ndarray, relative: bool) -> tuple[np.ndarray, np.ndarray]:

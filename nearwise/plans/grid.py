@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import quote
-from nearwise.plans.sizing import broadcast_rows, collect_if_small
+from nearwise.plans.sizing import broadcast_rows, collect_if_small, shuffle_tasks
 from nearwise.plans.workspace import materialize
 
 TILE = "_tile"
@@ -22,6 +22,27 @@ TILE = "_tile"
 _MOST_TASKS = 200_000
 
 
+@dataclass(frozen=True)
+class TileShape:
+    """The most queries and rows in a tile.
+
+    Large tiles repeat the fewest rows. But a group that would then have fewer than ``busy_tiles``
+    is cut finer, down to tiles of ``least_pairs``, so that it does not leave the cluster idle.
+    """
+
+    queries: float
+    rows: float
+    busy_tiles: int = 1
+    least_pairs: float = 1
+
+    def blocks(self, queries: str, rows: str) -> tuple[Column, Column]:
+        """``_query_blocks`` and ``_row_blocks`` for a group whose sizes are given as SQL."""
+        down = f"greatest(1, ceil({rows} / {self.rows}D))"
+        wanted_tiles = f"least({self.busy_tiles}, {queries} / {self.least_pairs}D * {rows})"
+        across = f"greatest(1, ceil({queries} / {self.queries}D), ceil({wanted_tiles} / {down}))"
+        return F.expr(f"{across} AS _query_blocks"), F.expr(f"{down} AS _row_blocks")
+
+
 @dataclass(frozen=True)
 class Grid:
     """The crowded groups of a join, with the number of blocks for each of their sides."""
@@ -33,19 +54,14 @@ class Grid:
     crowded_tiles: int = 0
 
     @classmethod
-    def measure(
-        cls, queries: DataFrame, table: DataFrame, on: Sequence[str], query_block: float, row_block: float
-    ) -> Grid:
-        """Count both sides per group, reading only the ``on`` columns, and cut blocks of the given sizes."""
+    def measure(cls, queries: DataFrame, table: DataFrame, on: Sequence[str], shape: TileShape) -> Grid:
+        """Count both sides per group, reading only the ``on`` columns, and cut them to the given shape."""
         group = hash_sql(on)
         crowded = (
             queries.selectExpr(f"{group} AS _group", "true AS asks")
             .union(table.selectExpr(group, "false"))
             .groupBy("_group")
-            .agg(
-                F.expr(f"greatest(1, ceil(count_if(asks) / {query_block}D)) AS _query_blocks"),
-                F.expr(f"greatest(1, ceil(count_if(NOT asks) / {row_block}D)) AS _row_blocks"),
-            )
+            .agg(*shape.blocks("count_if(asks)", "count_if(NOT asks)"))
             .filter("_query_blocks > 1 OR _row_blocks > 1")
         )
         listed = collect_if_small(crowded)
@@ -71,8 +87,7 @@ class Grid:
 
     def tasks(self, spark: SparkSession, tiles_per_task: int = 1) -> int:
         """The number of tasks for the tiles. Full ones hold much work in few bytes, so they add tasks."""
-        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return usual + min(self.crowded_tiles // tiles_per_task, _MOST_TASKS)
+        return shuffle_tasks(spark) + min(self.crowded_tiles // tiles_per_task, _MOST_TASKS)
 
     def distribute(self, placed: DataFrame) -> DataFrame:
         """Shuffle by tile. The tiles of a group have consecutive numbers, and so go to different tasks."""

@@ -80,3 +80,23 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     if rows is None:
         return table
     return table.join(broadcast_rows(table.sparkSession, rows), wanted.columns, "left_semi")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle small rows that are about to become much work; judging by bytes, Spark would use few tasks."""
+    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """A scan made ready for costly work per row. Only an input of a few small files is shuffled.
+
+    Parquet is split between row groups only, so such an input could leave most cores idle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, key)

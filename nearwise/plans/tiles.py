@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 
 from nearwise.columns import quote
 from nearwise.kernels.tile import Tile
-from nearwise.plans.grid import TILE, Grid
+from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.sizing import block_rows, collect_if_small
 
 QUERIES, TABLE = "queries", "table"
 
-# Blocks of queries are smaller than blocks of rows, because every further block of rows adds
-# candidates to merge, while a further block of queries only adds parallelism.
-_ROWS_PER_QUERY = 8
+_TILES_PER_CORE = 4
+# The smallest tile worth a task of its own has this share of the pairs of a full one.
+_LEAST_SHARE_OF_PAIRS = 1 / 32
 
 Visitor = Callable[[Tile], Iterable[pa.Table]]
 
@@ -112,8 +112,10 @@ def measure_groups(
 ) -> Grid:
     """The groups that are too large for one tile."""
     spark = table.sparkSession
-    query_block = max(1, block_rows(spark, query_bytes or row_bytes) // _ROWS_PER_QUERY)
-    return Grid.measure(queries, table, on, query_block, block_rows(spark, row_bytes))
+    most_queries, most_rows = block_rows(spark, query_bytes or row_bytes), block_rows(spark, row_bytes)
+    busy_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    shape = TileShape(most_queries, most_rows, busy_tiles, most_queries * most_rows * _LEAST_SHARE_OF_PAIRS)
+    return Grid.measure(queries, table, on, shape)
 
 
 def gather(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

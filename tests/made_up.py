@@ -97,7 +97,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 _ODD_DENSE_TEXTS = [
-    *("[]", " [ ] ", "[1,2", "[1,,2]", "[1,2,]", "[.5]", "[1.]", "[1 2]", "[1]\n", "[\t1]", "[１]", "[nan]", "[+Infinity]"),
+    *("[]", " [ ] ", "[1,2", "[1,,2]", "[1,2,]", "[.5]", "[1.]", "[1 2]"),
+    *("[1]\n", "[\t1]", "[１]", "[nan]", "[+Infinity]"),
     *(
         f" [ {first} , {', '.join(['+01.50e-1'] * (size - 1))}] "
         for size in (32, 64)
@@ -171,7 +172,8 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     def record() -> dict:
         named = {"record_id": article(), "record_title": title(), "record_category": category()}
-        return paging() | {name: pick(None, value) for name, value in named.items()} | {"metric": pick(None, "dot", *NUMERIC_METRICS)}
+        named = {name: pick(None, value) for name, value in named.items()}
+        return paging() | named | {"metric": pick(None, "dot", *NUMERIC_METRICS)}
 
     def reaction() -> dict:
         who = {"tenant_id": tenant(), "reader_id": pick(None, 1, 1, chance.randrange(5))}
@@ -180,7 +182,21 @@ def awkward_tables() -> dict[str, list[dict]]:
     def page() -> dict:
         words = pick(None, 100, 101, 299, 300, 1999, 2000, 5000, 5001)
         text = {"title": title(), "lang": pick(None, "en", "EN", "de", "ja", ""), "word_count": words}
-        return stored() | text | {"tenant_id": tenant(), "category": category(), "published": flag(), "updated_at": instant()}
+        state = {"published": flag(), "updated_at": instant()}
+        return stored() | text | state | {"tenant_id": tenant(), "category": category()}
+
+    def manual() -> dict:
+        return {"tenant_id": tenant(), "category": category(), "embedding": wide.draw(odd=0.3) or []}
+
+    def passage() -> dict:
+        return {"article_id": article(), "embedding": makers[EMBEDDING.name].draw(odd=0.2)}
+
+    def link() -> dict:
+        return {"source_id": article(), "target_id": pick(None, article(), article())}
+
+    def labeled(number: int) -> dict:
+        embedding = makers[EMBEDDING.name].draw(odd=0.6 if number else 0)
+        return {"vec_id": number, "embedding": embedding, "label": pick(None, number)}
 
     def numbered(key: str, count: int, make) -> list[dict]:
         return [{key: number} | make() for number in chance.sample(range(count), count)]
@@ -195,24 +211,23 @@ def awkward_tables() -> dict[str, list[dict]]:
         {"upload_id": number, "article_id": pick(None, article(), article()), "by_column": name, "vector_text": text}
         for number, (name, text) in enumerate(texts)
     ]
-    draw = makers[EMBEDDING.name].draw
+    unembedded = page() | {"article_id": 300, "embedding": None}
+    like_unembedded = {"request_id": 200, "tenant_id": 1, "record_id": 300}
     return {
-        "articles": [*numbered("article_id", 240, page), page() | {"article_id": 300, "embedding": None}],
+        "articles": [*numbered("article_id", 240, page), unembedded],
         "saved_searches": numbered("search_id", 24, lambda: stored() | {"manual_embedding": wide.draw(odd=0.2)}),
-        "manuals": numbered(
-            "manual_id", 40, lambda: {"tenant_id": tenant(), "category": category(), "embedding": wide.draw(odd=0.3) or []}
-        ),
-        "passages": redelivered(numbered("passage_id", 200, lambda: {"article_id": article(), "embedding": draw(odd=0.2)})),
-        "article_links": redelivered([{"source_id": article(), "target_id": pick(None, article(), article())} for _ in range(200)]),
+        "manuals": numbered("manual_id", 40, manual),
+        "passages": redelivered(numbered("passage_id", 200, passage)),
+        "article_links": redelivered([link() for _ in range(200)]),
         "vector_changes": redelivered(numbered("change_id", 200, change)),
         "vector_uploads": redelivered(uploads),
         "search_requests": redelivered(numbered("request_id", 600, request)),
-        "related_requests": [*redelivered(numbered("request_id", 200, record)), {"request_id": 200, "tenant_id": 1, "record_id": 300}],
+        "related_requests": [*redelivered(numbered("request_id", 200, record)), like_unembedded],
         "reactions": redelivered(numbered("reaction_id", 400, reaction)),
         "search_profiles": [
             {"profile_id": 1},
             {"profile_id": 2, "default_metric": "l1", "default_limit": 4, "check_finite": False},
             {"profile_id": 3, "default_metric": "hamming", "check_dimensions": False},
         ],
-        "embeddings": [{"vec_id": no, "embedding": draw(odd=0.6 if no else 0), "label": pick(None, no)} for no in range(13)],
+        "embeddings": [labeled(number) for number in range(13)],
     }

@@ -22,7 +22,12 @@ def test_the_only_vector_column_needs_no_name(table):
 
 @pytest.mark.parametrize(
     ("dropped", "by", "message"),
-    [((), None, "several"), (("a", "b"), None, "no vector column"), ((), "nope", "Unknown"), ((), "id", "not a vector")],
+    [
+        ((), None, "several"),
+        (("a", "b"), None, "no vector column"),
+        ((), "nope", "Unknown"),
+        ((), "id", "not a vector"),
+    ],
 )
 def test_a_missing_or_ambiguous_column_is_refused(table, dropped, by, message):
     with pytest.raises(ValueError, match=message):

@@ -20,10 +20,11 @@ def assert_good_approximation(found: list[tuple], queries, rows, column, metric,
     """Full pages of true distances in order, mostly as near as the exact tenth result."""
     truth, vectors, asked = exact(queries, rows, column, metric), dict(rows), dict(queries)
     farthest = {q: apart for q, _, _, apart in truth}
+    returned = {q: {row[1]: vectors[row[1]] for row in found if row[0] == q} for q in farthest}
     reranked = [
         (q, *hit)
         for q in farthest
-        for hit in brute_force.nearest(asked[q], {row[1]: vectors[row[1]] for row in found if row[0] == q}.items(), column, metric)
+        for hit in brute_force.nearest(asked[q], returned[q].items(), column, metric)
     ]
     assert_same_rows(found, reranked)
     assert len(found) == len(truth)
@@ -44,7 +45,8 @@ def queries(spark):
 
 def test_every_usable_row_is_in_the_list_of_its_nearest_centroid(lists):
     centroids = rows_of(lists.centroids)
-    homes = [(key, hits[0][0], hits[0][2]) for key, v in ROWS if (hits := brute_force.nearest(v, centroids, POINTS, "cosine"))]
+    ranked = {key: brute_force.nearest(vector, centroids, POINTS, "cosine") for key, vector in ROWS}
+    homes = [(key, home, apart) for key, hits in ranked.items() for home, _, apart in hits[:1]]
     assert_same_rows(lists.entries().select("id", "list_no", "centroid_distance"), homes)
     assert np.allclose(np.linalg.norm([vector for _, vector in centroids], axis=1), 1)
     members = {no: [apart for _, home, apart in homes if home == no] for no, _ in centroids}

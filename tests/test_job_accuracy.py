@@ -99,4 +99,5 @@ def test_distance_quantiles(spark, sample_dir, embeddings):
     assert len(found) == 5 * len(searches)
     for search, per_mille, count, estimate in found:
         assert count == len(distances[search])
-        assert estimate == pytest.approx(np.quantile(distances[search], per_mille / 1000, method="inverted_cdf"), abs=1e-6)
+        exact = np.quantile(distances[search], per_mille / 1000, method="inverted_cdf")
+        assert estimate == pytest.approx(exact, abs=1e-6)

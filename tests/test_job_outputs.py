@@ -115,5 +115,5 @@ def test_the_command_line_passes_locations_and_options(spark, awkward_dir, tmp_p
     locations = ["--input", awkward_dir, "--output", str(tmp_path)]
     cli.main(["ivf_index_build", *locations, "--column", "fingerprint", "--metric", "jaccard", "--lists", "3"])
     assert Table(spark, str(tmp_path / "report")).read().count() == 3
-    recorded = Table(spark, str(tmp_path / "index/centroids")).properties
-    assert (recorded["column"]["name"], recorded["metric"], recorded["parameters"]) == ("fingerprint", "jaccard", {"lists": 3})
+    recorded = Table(spark, str(tmp_path / "index/centroids")).read().select("column_name", "metric", "lists")
+    assert_same_rows(recorded, [("fingerprint", "jaccard", 3)] * 3)

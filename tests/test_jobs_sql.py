@@ -11,21 +11,23 @@ from nearwise.jobs import JOBS
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
-    name: sql for name, job in JOBS.items() if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+    name: sql
+    for name, job in JOBS.items()
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected jobs' results. Small jobs mostly wait for Spark, so a few run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["name"], case["tables"]) for case in selected]
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(
-                lambda job, folder: job(spark, folder).toArrow(), JOBS[case["name"]], request.getfixturevalue(case["tables"])
-            )
-            for case in cases
-        }
+        yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
         pool.shutdown(cancel_futures=True)
 
 

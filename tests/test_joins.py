@@ -24,6 +24,10 @@ def with_tenants(spark, rows, column, key="id"):
     return frame(spark, rows, column, key, tenant=pa.array([tenant_of(row[0]) for row in rows], pa.int64()))
 
 
+def others(key: int, rows: list[tuple]) -> list[tuple]:
+    return [row for row in rows if row[0] != key]
+
+
 def same_tenant(key: int, rows: list[tuple]) -> list[tuple]:
     return [row for row in rows if tenant_of(key) is not None and tenant_of(row[0]) == tenant_of(key)]
 
@@ -48,9 +52,8 @@ def test_sides_too_large_to_broadcast_are_tiled_and_merged_in_steps(spark, small
     monkeypatch.setattr(ranked, "_MERGE_FAN_IN", 2)
     maker = Vectors(POINTS)
     rows, queries = maker.rows(600), maker.rows(30, odd=0.3)
-    found = nearest_join(
-        frame(spark, queries, POINTS, "q"), frame(spark, rows, POINTS), "q", "id", max_distance=0.02, keep_unmatched=True
-    )
+    sides = (frame(spark, queries, POINTS, "q"), frame(spark, rows, POINTS))
+    found = nearest_join(*sides, "q", "id", max_distance=0.02, keep_unmatched=True)
     expected = []
     for q, query in queries:
         hits = [hit for hit in brute_force.nearest(query, rows, POINTS, "cosine")[:10] if hit[2] < 0.02]
@@ -98,17 +101,16 @@ def test_columns_on_both_sides_are_refused(spark):
 
 
 def test_a_hot_group_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spark, small_blocks):
-    queries, table = (spark.range(count).selectExpr("id", "IF(id % 3 = 0, 0, id) AS tenant") for count in (300, 3000))
+    queries, table = (spark.range(count).selectExpr("id", "IF(id % 3 = 0, 0, id) AS tenant") for count in (1500, 3000))
 
     def sizes(tile):
-        query_groups, row_groups = tile.groups()
-        groups = len(query_groups) + len(row_groups)
-        yield pa.table({"asking": np.bincount(query_groups, minlength=groups), "stored": np.bincount(row_groups, minlength=groups)})
+        counts = [np.bincount(groups, minlength=len(tile.queries) + len(tile.rows)) for groups in tile.groups()]
+        yield pa.table(counts, ["asking", "stored"])
 
     schema = T.StructType().add("asking", "long").add("stored", "long")
     tiles = Pairing(queries, table, ["id"], "id", 256, ["tenant"]).visit(sizes, schema).frame
     most_queries, most_rows, pairs = tiles.selectExpr("max(asking)", "max(stored)", "sum(asking * stored)").first()
-    assert most_queries <= 2 * 16 and most_rows <= 2 * 128
+    assert max(most_queries, most_rows) <= 1.5 * 128
     assert pairs == queries.join(table, "tenant").count()
 
 
@@ -120,8 +122,8 @@ def test_only_what_fits_the_limit_is_fetched_for_a_broadcast(spark, configure):
 
 
 def test_a_join_with_a_summary_lets_spark_split_the_hot_key(spark, configure, no_broadcasts):
-    adaptive = "spark.sql.adaptive"
-    configure({f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": 1000, f"{adaptive}.advisoryPartitionSizeInBytes": 1000})
+    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{name}": 1000 for name in thresholds})
     rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS tenant")
     joined = join_summary(rows, rows.groupBy("tenant").agg(F.max("id")), "tenant")
     assert len(joined.collect()) == 20_000
@@ -136,7 +138,7 @@ def test_every_row_gets_its_exact_neighbors(spark, small_blocks, copies, sources
         (key, *hit)
         for key, vector in rows
         if sources is None or key > 500
-        for hit in brute_force.nearest(vector, [row for row in same_tenant(key, rows) if row[0] != key], POINTS, "cosine")[:3]
+        for hit in brute_force.nearest(vector, others(key, same_tenant(key, rows)), POINTS, "cosine")[:3]
     ]
     assert_same_rows(found, expected)
 
@@ -145,7 +147,7 @@ def test_every_row_gets_its_exact_neighbors(spark, small_blocks, copies, sources
 def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark, small_blocks, metric, copies, topics):
     rows = Vectors(POINTS, topics=topics).rows(500, copies=copies, odd=0.02)
     found = rows_of(approximate_neighbors(frame(spark, rows, POINTS), "id", metric=metric, limit=5, recall=0.9))
-    exact = {key: brute_force.nearest(v, [row for row in rows if row[0] != key], POINTS, metric) for key, v in rows}
+    exact = {key: brute_force.nearest(v, others(key, rows), POINTS, metric) for key, v in rows}
     distances = {(key, other): apart for key, hits in exact.items() for other, _, apart in hits}
     assert len({row[:2] for row in found}) == len(found)
     assert all(apart == pytest.approx(distances[key, other], abs=2e-9) for key, other, _, apart in found)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from nearwise import VectorColumn, hamming_join, hamming_pairs, jaccard_pairs, radius_groups, radius_pairs, sparse_cosine_pairs
+from nearwise import hamming_join, hamming_pairs, jaccard_pairs, radius_groups, radius_pairs, sparse_cosine_pairs
 from nearwise.operators import sparse_pairs
 from nearwise.operators.bit_pairs import covering_masks, minhash_shape
 from nearwise.operators.components import component_roots
@@ -88,7 +88,8 @@ def test_signatures_get_longer_as_the_table_grows():
 @pytest.mark.parametrize("copies", [0, 0.33])
 def test_hamming_pairs_are_all_found_once(spark, small_blocks, copies):
     rows = Vectors(BITS).rows(250, copies=copies, near=0.5)
-    assert_same_rows(hamming_pairs(frame(spark, rows, BITS), "id", 6), brute_force.close_pairs(rows, BITS, "hamming", 6))
+    found = hamming_pairs(frame(spark, rows, BITS), "id", 6)
+    assert_same_rows(found, brute_force.close_pairs(rows, BITS, "hamming", 6))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
@@ -127,8 +128,8 @@ def test_sparse_pairs_are_all_found_once(spark, small_blocks, monkeypatch, simil
 
 @pytest.mark.parametrize(
     ("operator", "column", "threshold"),
-    [(hamming_pairs, POINTS, 3), (jaccard_pairs, BITS, 1.0), (sparse_cosine_pairs, TERMS, 0.0), (radius_groups, POINTS, 0.0)],
+    [(hamming_pairs, POINTS, 3), (jaccard_pairs, BITS, 1), (sparse_cosine_pairs, TERMS, 0), (radius_groups, POINTS, 0)],
 )
-def test_unsuitable_columns_and_thresholds_are_refused(spark, operator, column: VectorColumn, threshold):
+def test_unsuitable_columns_and_thresholds_are_refused(spark, operator, column, threshold):
     with pytest.raises(ValueError):
         operator(frame(spark, [], column), "id", threshold)

@@ -13,14 +13,19 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import BITS, POINTS, TERMS, Vectors, arrow_table
 
-CASES = [pytest.param(column, metric, id=f"{column.kind}-{metric}") for column in (POINTS, TERMS, BITS) for metric in column.metrics]
+CASES = [
+    pytest.param(column, metric, id=f"{column.kind}-{metric}")
+    for column in (POINTS, TERMS, BITS)
+    for metric in column.metrics
+]
 
 
 def ranked(queries, rows, column: VectorColumn, metric: str, **options) -> list[tuple]:
     ranking = Ranking({metric: Measure("v", column, metric)}, ("q",), "id", ("q",), ("id",), **options)
     asking = arrow_table(queries, column, "q", picky=[key % 2 == 0 for key, _ in queries])
     stored = arrow_table(rows, column, fine=[key % 3 == 0 for key, _ in rows], page=[key // 20 for key, _ in rows])
-    return [row for part in rank_tile(ranking, Tile(asking, stored)) for row in rows_of(part.select(["q", "id", "rank", "distance"]))]
+    parts = rank_tile(ranking, Tile(asking, stored))
+    return [row for part in parts for row in rows_of(part.select(["q", "id", "rank", "distance"]))]
 
 
 @pytest.mark.parametrize(("column", "metric"), CASES)
@@ -36,14 +41,13 @@ def test_any_block_is_ranked_like_brute_force(column, metric, seed, count, limit
     rows = Vectors(column, seed).rows(count, odd=odd, copies=0.3)
     queries = rows[:6]
     exclude = (SameRow("q", "id"), LacksFlag("picky", "fine"))
-    expected = [
-        (q, *hit)
-        for q, query in queries
-        for hit in brute_force.nearest(
-            query, [row for row in rows if row[0] != q and (q % 2 or row[0] % 3 == 0)], column, metric, undefined=undefined
-        )[:limit]
-    ]
-    assert_same_rows(ranked(queries, rows, column, metric, limit=limit, exclude=exclude, keep_undefined=undefined), expected)
+    expected = []
+    for q, query in queries:
+        admitted = [row for row in rows if row[0] != q and (q % 2 or row[0] % 3 == 0)]
+        hits = brute_force.nearest(query, admitted, column, metric, undefined=undefined)
+        expected += [(q, *hit) for hit in hits[:limit]]
+    found = ranked(queries, rows, column, metric, limit=limit, exclude=exclude, keep_undefined=undefined)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(("column", "metric"), [case for case in CASES if case.values[0].kind != BIT])
