@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import divide
 from nearwise.jobs.common import HIT, article_versions, vector_store
 from nearwise.operators.changes import live_rows, winning_changes
@@ -26,16 +27,21 @@ def merge_vector_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def refresh_saved_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every saved search's top ten, update it for the feed, and show what entered, moved or left."""
+    """Store every saved search's top ten, update it for the feed, and show what entered, moved or left.
+
+    Runners-up are stored too, so that filling a gap seldom takes another scan of the articles.
+    """
     searches = read_table(spark, data_dir, "saved_searches", "search_id", "embedding")
     articles = read_table(spark, data_dir, "articles", "article_id", "embedding")
-    results = Output(spark, out_dir).table("results")
-    before, changes = side_by_side(
+    output, depth = Output(spark, out_dir), 4 * DEFAULT_LIMIT
+    shortlists, changes = side_by_side(
         spark,
-        lambda: results.replace(nearest_join(searches, articles, *HIT)).read(),
+        lambda: output.write("shortlists", nearest_join(searches, articles, *HIT, limit=depth)),
         lambda: _applied_changes(spark, data_dir),
     )
-    after = refresh_nearest(before, searches, articles, changes, *HIT, EMBEDDING)
+    results = output.table("results").replace(shortlists.filter(f"rank <= {DEFAULT_LIMIT}"))
+    before = results.read()
+    after = refresh_nearest(shortlists, searches, articles, changes, *HIT, EMBEDDING, depth=depth)
     moves = after.join(before.toDF(*HIT, "old_rank", "old_distance"), HIT, "full")
     moves = moves.filter("NOT (rank <=> old_rank AND distance <=> old_distance)").select(before.columns)
     results.upsert(moves, HIT, remove="rank IS NULL")

@@ -1,4 +1,4 @@
-"""Measuring how far vectors must reach into neighboring cells for a wanted recall."""
+"""Trials on a few random rows, which decide how a self-join uses its cells."""
 
 from __future__ import annotations
 
@@ -11,23 +11,33 @@ from nearwise.columns import quote
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.cells import CELL, DETOUR, STAY_HOME, CellTree, Reach
 from nearwise.plans.sizing import settled
-from nearwise.plans.tiles import TABLE
+from nearwise.plans.tiles import QUERIES, TABLE
 
 _TRIAL_ROWS = 256
 
 
-def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, relative: bool, **search) -> float:
-    """The reach at which a few random rows visit the cells of ``recall`` of their true partners.
+def trial_rows(table: DataFrame, row_bytes: int) -> DataFrame:
+    share = min(1.0, _TRIAL_ROWS / max(1, table.count()))
+    return settled(table.sample(fraction=share, seed=0), row_bytes)
+
+
+def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, unit: str | None, **search) -> float:
+    """The reach at which the trial rows visit the cells of ``recall`` of their true partners.
 
     The partners are found exactly, in one scan, by ``nearest_join`` with the ``search`` options.
     Copies are not counted, since they always share a cell.
     """
     key, column = quote(tree.key), tree.column
-    table = table.select(key, quote(column.name))
-    share = min(1.0, _TRIAL_ROWS / max(1, table.count()))
-    trial = settled(table.sample(fraction=share, seed=0), column.typical_bytes)
-    asking = trial.toDF("_trial", column.name)
-    partners = nearest_join(asking, table, "_trial", tree.key, by=column, carry=TABLE, **search)
+    table = table.select(key, *map(quote, (*tree.on, column.name)))
+    trial = trial_rows(table, column.typical_bytes)
+    search |= {"by": column, "on": tree.on, "small": QUERIES, "carry": TABLE}
+    partners = nearest_join(trial.withColumnRenamed(tree.key, "_trial"), table, "_trial", tree.key, **search)
     homes = tree.route(partners.filter("distance > 0"), STAY_HOME).select("_trial", CELL)
-    detours = tree.route(trial, Reach(math.inf, math.inf, relative)).selectExpr(f"{key} AS _trial", CELL, DETOUR)
+    detours = tree.route(trial, Reach(math.inf, math.inf, unit)).selectExpr(f"{key} AS _trial", CELL, DETOUR)
     return homes.join(detours, ["_trial", CELL]).agg(F.percentile_approx(DETOUR, recall)).first()[0] or 0.0
+
+
+def visited_share(tree: CellTree, trial: DataFrame, radius: str) -> float:
+    """The share of their groups' cells that the trial rows reach with the distance in their column ``radius``."""
+    everywhere = tree.route(trial, Reach(math.inf, math.inf, radius))
+    return everywhere.selectExpr(f"coalesce(avg(int({DETOUR} <= 1)), 1)").first()[0]

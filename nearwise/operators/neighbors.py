@@ -6,18 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, L2, VectorColumn, quote, resolve_sized
+from nearwise.columns import (
+    COSINE,
+    DEFAULT_LIMIT,
+    DEFAULT_METRIC,
+    DENSE,
+    HALF,
+    INNER_PRODUCT,
+    L2,
+    VectorColumn,
+    quote,
+    resolve_sized,
+)
 from nearwise.functions.aggregates import require_dense
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import SameRow
-from nearwise.operators.calibration import needed_reach
+from nearwise.operators.calibration import needed_reach, trial_rows, visited_share
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
-from nearwise.plans.tiles import measure_groups
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellTree, Reach
+from nearwise.plans.sizing import block_rows
+from nearwise.plans.tiles import QUERIES, measure_groups
 from nearwise.plans.top import top_k
 
 NEIGHBOR = "neighbor_id"
+_BOUND = "_bound"
+
+# Pruning is tried from this many blocks of rows in a group, and used if it leaves this share of the cells.
+_BLOCKS_WORTH_PRUNING = 8
+_MOST_VISITED_SHARE = 0.25
 
 
 def similar_to_join(
@@ -33,18 +50,25 @@ def similar_to_join(
     """For every row, its nearest other rows, exactly: ``key``, ``neighbor_id``, ``rank``, ``distance``.
 
     Neighbors come from rows equal in ``on``; ``sources`` filters the rows to find neighbors for.
-    Tasks stay bounded and copies are searched once per bundle, but the arithmetic grows with the
-    square of a group. ``approximate_neighbors`` is the choice for very large groups.
+    Tasks stay bounded, copies are searched once per bundle, and very large groups are pruned by
+    cells where a trial shows that it pays. Otherwise the arithmetic grows with the square of a
+    group, and ``approximate_neighbors`` is the way out.
     """
     column = resolve_sized(table, by)
+    column.require_metric(metric)
     rows = table.select(*map(quote, (key, *on, column.name)))
-    grid = measure_groups(rows, rows, on, column.typical_bytes)
-    bundles = bundle_copies(rows, key, column, on) if sources is None and grid.crowded is not None else None
     options = {"by": column, "metric": metric, "on": on}
+    if sources is not None:
+        return _search(table.filter(sources).select(*map(quote, rows.columns)), rows, None, key, limit, options)
+    grid = measure_groups(rows, rows, on, column.typical_bytes)
+    bundles = None if grid.crowded is None else bundle_copies(rows, key, column, on)
     if bundles is not None:
-        return _among_bundles(bundles, bundles, bundles, key, limit, options)
-    asking = rows if sources is None else table.filter(sources).select(*map(quote, rows.columns))
-    return _among_rows(asking, rows, key, limit, options | {"grid": grid})
+        rows, grid = bundles, measure_groups(bundles, bundles, on, column.typical_bytes)
+    if grid.most_row_blocks >= _BLOCKS_WORTH_PRUNING and column.kind in (DENSE, HALF) and metric != INNER_PRODUCT:
+        visitors = _visit_within_bounds(rows, key, column, metric, on, limit)
+        if visitors is not None:
+            return _search_cells(visitors, bundles, key, limit, options | {"max_distance": _BOUND})
+    return _search(rows, rows, bundles, key, limit, options | {"grid": grid})
 
 
 def approximate_neighbors(
@@ -66,35 +90,62 @@ def approximate_neighbors(
     require_dense(column)
     if metric not in (COSINE, L2) or not 0 < recall <= 1:
         raise ValueError("Approximate neighbors need the cosine or l2 metric and a recall above 0, up to 1.")
-    usable = has_direction(column) if metric == COSINE else is_well_formed(column)
-    rows = table.filter(usable).select(quote(key), quote(column.name))
-    options = {"by": column, "metric": metric}
-    grid = measure_groups(table, table, (), column.typical_bytes)
-    if grid.most_row_blocks == 1:
-        return similar_to_join(rows, key, limit=limit, **options)
+    options = {"by": column, "metric": metric, "on": ()}
+    if table.count() <= block_rows(table.sparkSession, column.typical_bytes):
+        return similar_to_join(table, key, limit=limit, **options)
 
+    rows = _usable(table.select(quote(key), quote(column.name)), column, metric)
     bundles = bundle_copies(rows, key, column)
     rows = rows if bundles is None else bundles
     tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
-    reach = needed_reach(tree, rows, recall, relative=True, metric=metric, limit=limit + 1)
-    visitors = tree.route(rows, Reach(reach, reach, relative=True), written=True).drop(DETOUR)
-    sides = (visitors.drop(AT_HOME), visitors.filter(AT_HOME).drop(AT_HOME))
-    options |= {"on": [CELL], "fanned_out": True}
-    if bundles is None:
-        return _among_rows(*sides, key, limit, options)
-    return _among_bundles(*sides, bundles, key, limit, options)
+    reach = needed_reach(tree, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
+    visitors = tree.route(rows, Reach(reach, reach, TO_CENTROID), written=True)
+    return _search_cells(visitors, bundles, key, limit, options)
 
 
-def _among_rows(asking: DataFrame, rows: DataFrame, key: str, limit: int, options: dict) -> DataFrame:
-    others = rows.withColumnRenamed(key, NEIGHBOR)
-    found = nearest_join(asking, others, key, NEIGHBOR, limit=limit, exclude=(SameRow(key, NEIGHBOR),), **options)
-    return found.select(quote(key), NEIGHBOR, "rank", "distance")
+def _usable(rows: DataFrame, column: VectorColumn, metric: str) -> DataFrame:
+    return rows.filter(has_direction(column) if metric == COSINE else is_well_formed(column))
 
 
-def _among_bundles(
-    asking: DataFrame, rows: DataFrame, bundles: DataFrame, key: str, limit: int, options: dict
+def _visit_within_bounds(
+    rows: DataFrame, key: str, column: VectorColumn, metric: str, on: Sequence[str], limit: int
+) -> DataFrame | None:
+    """Every row in each cell that can hold one of its neighbors, or None if that is most of the cells.
+
+    The neighbors in a row's own cell give a ``_BOUND`` on the distance of its true ones, and a cell
+    whose border is farther than that cannot hold any.
+    """
+    rows = _usable(rows, column, metric)
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
+    housemates = homes.drop(MEMBERS).withColumnRenamed(key, NEIGHBOR)
+    options = {"by": column, "metric": metric, "on": [*on, CELL], "limit": 1, "offset": limit}
+
+    def bounded(asking: DataFrame, small: str | None) -> DataFrame:
+        last = nearest_join(asking, housemates, key, NEIGHBOR, small=small, **options).select(quote(key), "distance")
+        bound = f"coalesce(distance * (1 + 1e-9) + 2e-9, double('Inf')) AS {_BOUND}"
+        radius = f"sqrt(2 * {_BOUND}) AS _radius" if metric == COSINE else f"{_BOUND} AS _radius"
+        return asking.join(last, key, "left").selectExpr("*", bound).selectExpr("*", radius).drop(CELL, "distance")
+
+    if visited_share(tree, bounded(trial_rows(homes, column.typical_bytes), QUERIES), "_radius") > _MOST_VISITED_SHARE:
+        return None
+    return tree.route(bounded(homes, None), Reach(1, 1, "_radius"), written=True).drop("_radius")
+
+
+def _search_cells(visitors: DataFrame, bundles: DataFrame | None, key: str, limit: int, options: dict) -> DataFrame:
+    """Search the rows at home in each cell for all of its visitors."""
+    asking, residents = visitors.drop(AT_HOME, DETOUR), visitors.filter(AT_HOME).drop(AT_HOME, DETOUR, _BOUND)
+    return _search(asking, residents, bundles, key, limit, options | {"on": [*options["on"], CELL], "fanned_out": True})
+
+
+def _search(
+    asking: DataFrame, rows: DataFrame, bundles: DataFrame | None, key: str, limit: int, options: dict
 ) -> DataFrame:
-    """Search once per bundle for one neighbor more, then give each member that list without itself."""
+    if bundles is None:
+        others = rows.withColumnRenamed(key, NEIGHBOR)
+        found = nearest_join(asking, others, key, NEIGHBOR, limit=limit, exclude=(SameRow(key, NEIGHBOR),), **options)
+        return found.select(quote(key), NEIGHBOR, "rank", "distance")
+    # A bundle is searched once, for one neighbor more; each member gets that list without itself.
     contenders = rows.selectExpr("*", f"explode(slice({MEMBERS}, 1, {limit + 1})) AS {NEIGHBOR}").drop(key, MEMBERS)
     found = nearest_join(asking.drop(MEMBERS), contenders, key, NEIGHBOR, limit=limit + 1, **options)
     found = found.withColumnRenamed(key, "_bundle").join(memberships(bundles, key), "_bundle")

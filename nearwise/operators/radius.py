@@ -146,7 +146,7 @@ def _meeting(
     # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.
     reach = radius = math.sqrt(2 * max(max_distance, 0)) if metric == COSINE else max_distance
     if recall < 1:
-        needed = needed_reach(tree, rows, recall, relative=False, metric=metric, limit=None, max_distance=max_distance)
+        needed = needed_reach(tree, rows, recall, unit=None, metric=metric, limit=None, max_distance=max_distance)
         reach = max(needed, _LEAST_REACH * radius)
     routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
     return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*grid.on, CELL])

@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.columns import DEFAULT_LIMIT, VectorColumn, quote
-from nearwise.functions.validity import is_well_formed
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.totals import vector_totals
+from nearwise.plans.sizing import settled
 from nearwise.plans.top import top_k
+from nearwise.plans.workspace import materialize
+
+# A sum this many times smaller than its terms has lost too many digits to be kept.
+_MOST_CANCELLATION = 1e5
 
 
 def refresh_nearest(
-    results: DataFrame,
+    shortlists: DataFrame,
     queries: DataFrame,
     table: DataFrame,
     changes: DataFrame,
@@ -26,14 +30,17 @@ def refresh_nearest(
     key: str,
     column: VectorColumn,
     *,
+    depth: int,
     limit: int = DEFAULT_LIMIT,
     **options,
 ) -> DataFrame:
-    """What ``nearest_join`` would give after ``changes``, from its ``results`` on the table before them.
+    """What ``nearest_join`` would give after ``changes``, from its ``depth`` results per query before them.
 
-    Changed rows are searched by every query. The rest of the table is searched again only by
-    queries that lost one of their results, since for the others it holds nothing better.
+    Changed rows are searched by every query. The rest of the table holds nothing better than a
+    query's shortlist, so it is read again only for queries left with fewer than ``limit`` of theirs.
     """
+    if depth < limit:
+        raise ValueError("The shortlists must be at least as deep as the limit.")
     changed = changes.select(quote(key))
     fields = [quote(query_key), quote(key), "distance"]
 
@@ -41,10 +48,11 @@ def refresh_nearest(
         rows = rows.select(quote(key), quote(column.name))
         return nearest_join(asking, rows, query_key, key, by=column, limit=limit, **options).select(*fields)
 
-    bereft = results.join(changed, key).select(quote(query_key))
-    intact = results.join(bereft, query_key, "left_anti").select(*fields)
-    renewed = search(queries.join(bereft, query_key, "left_semi"), table.join(changed, key, "left_anti"))
-    candidates = intact.union(renewed).union(search(queries, changes))
+    lost = settled(shortlists.select(*fields[:2]).join(changed, key))
+    exhausted = lost.groupBy(quote(query_key)).count().filter(f"count > {depth - limit}")
+    kept = shortlists.join(lost, [query_key, key], "left_anti").select(*fields)
+    renewed = search(queries.join(exhausted, query_key, "left_semi"), table.join(changed, key, "left_anti"))
+    candidates = kept.union(renewed).union(search(queries, changes)).repartition(quote(query_key)).distinct()
     return top_k(candidates, [query_key], ["distance", quote(key)], limit)
 
 
@@ -53,29 +61,34 @@ def refresh_totals(
 ) -> DataFrame:
     """The new ``n_vectors`` and ``vector_sum`` of those groups in ``totals`` that ``changes`` touch.
 
-    The old vectors of changed rows are subtracted and the new ones added, so only changed rows are
-    summed. Group columns must not be null.
+    The old vectors of changed rows are subtracted and the new ones added. Only a group in which
+    that cancels a huge vector is summed afresh. Group columns must not be null.
     """
-    groups, vector = list(map(quote, groups)), quote(column.name)
-    leaving = table.join(changes.select(quote(key)), key, "left_semi").selectExpr(*groups, vector, "-1 AS _sign")
-    moves = leaving.union(changes.selectExpr(*groups, vector, "1")).filter(is_well_formed(column))
-    effects = vector_totals(moves, moves.drop(column.name).columns, column).selectExpr(
-        *groups,
-        "_sign * n_vectors AS n_vectors",
-        "transform(vector_sum, x -> _sign * x) AS vector_sum",
-        "true AS _moved",
+    by, vector = list(map(quote, groups)), quote(column.name)
+    changed = changes.select(quote(key))
+    leaving = table.join(changed, key, "left_semi").selectExpr(*by, vector, "-1 AS _sign")
+    effects = (
+        vector_totals(leaving.union(changes.selectExpr(*by, vector, "1")), [*groups, "_sign"], column)
+        .filter("n_vectors > 0")
+        .selectExpr(*by, "_sign * n_vectors", "transform(vector_sum, x -> _sign * x)", "true")
     )
-    zeros = f"array_repeat(0D, {column.dimensions})"
     # A group has at most three terms: its stored sum, what left and what arrived.
+    terms = totals.selectExpr(*by, "n_vectors", "vector_sum", "false AS _moved").union(effects)
+    zeros = f"array_repeat(0D, {column.dimensions})"
     total = f"aggregate(sort_array(collect_list(vector_sum)), {zeros}, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
-    return (
-        effects.union(totals.selectExpr(*groups, "n_vectors", "vector_sum", "false"))
-        .groupBy(*groups)
-        .agg(
-            F.expr("sum(n_vectors) AS n_vectors"),
-            F.expr(f"IF(sum(n_vectors) > 0, {total}, NULL) AS vector_sum"),
-            F.expr("bool_or(_moved) AS _moved"),
-        )
-        .filter("_moved")
-        .drop("_moved")
+    magnitude = "greatest(array_max(vector_sum), -array_min(vector_sum))"
+    merged = terms.groupBy(*by).agg(
+        F.expr("sum(n_vectors) AS n_vectors"),
+        F.expr(f"IF(sum(n_vectors) > 0, {total}, NULL) AS vector_sum"),
+        F.expr("bool_or(_moved) AS _moved"),
+        F.expr(f"max({magnitude}) AS _largest_term"),
     )
+    merged = materialize(merged.filter("_moved"))
+
+    cancelled = f"n_vectors > 0 AND _largest_term > {_MOST_CANCELLATION} * {magnitude}"
+    sound = merged.filter(f"NOT ({cancelled})").select(*by, "n_vectors", "vector_sum")
+    if merged.filter(cancelled).isEmpty():
+        return sound
+    current = table.join(changed, key, "left_anti").select(*by, vector).union(changes.select(*by, vector))
+    afresh = vector_totals(current.join(merged.filter(cancelled), list(groups), "left_semi"), groups, column)
+    return sound.union(afresh.select(*by, "n_vectors", "vector_sum"))

@@ -28,6 +28,7 @@ from nearwise.plans.tiles import TABLE, Pairing
 from nearwise.plans.workspace import materialize
 
 _STOP = CELL, AT_HOME, DETOUR = ("_cell", "_at_home", "_detour")
+TO_CENTROID = "_to_centroid"
 
 _CELLS_PER_BLOCK = 16
 _MOST_CHILDREN = 256
@@ -41,12 +42,13 @@ class Reach:
     """How far from a vector a cell's border may lie for the vector to visit that cell.
 
     ``from_home`` applies while the vector is in its own cell, ``abroad`` inside a cell that it
-    visits. If ``relative``, both count in units of its distance to the nearest centroid.
+    visits. Both are plain distances, or multiples of a ``unit``: a column of the routed table, or
+    ``TO_CENTROID`` for the vector's distance to its nearest centroid.
     """
 
     from_home: float
     abroad: float
-    relative: bool = False
+    unit: str | None = None
 
 
 STAY_HOME = Reach(-1.0, -1.0)
@@ -135,7 +137,9 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
         offered = children[own_children]
         for slab in slabs(own_points, _GAPS_PER_SLAB // len(offered)):
             moving = points[slab]
-            nearest, gaps = _border_gaps(vectors[moving], centroids[offered], reach.relative)
+            nearest, to_centroid, gaps = _border_gaps(vectors[moving], centroids[offered])
+            if reach.unit:
+                gaps /= to_centroid if reach.unit == TO_CENTROID else tile.queries[reach.unit].to_numpy()[moving, None]
             visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
             visited[np.arange(len(nearest)), nearest] = True
             point, child = np.nonzero(visited)
@@ -150,10 +154,10 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     yield tile.queries.append_column("_stops", pa.ListArray.from_arrays(offsets, listed))
 
 
-def _border_gaps(points: np.ndarray, centroids: np.ndarray, relative: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centroid, and its distances to the planes halfway from that to the others.
+def _border_gaps(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's nearest centroid, its distance to it, and its gaps to the other cells.
 
-    Rounding errors are taken off, so a gap is never overstated.
+    A border is the plane halfway between two centroids. Rounding errors are taken off, so a gap is never overstated.
     """
     squares = squared_distances(points, centroids)
     nearest, least = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
@@ -161,4 +165,4 @@ def _border_gaps(points: np.ndarray, centroids: np.ndarray, relative: bool) -> t
     error = 1e-12 * ((row_dots(points, points) + sizes[nearest])[:, None] + sizes) + 1e-300
     spans = np.sqrt(squared_distances(centroids, centroids)[nearest].clip(0) + error)
     gaps = (squares - least - error).clip(0) / (2 * spans)
-    return nearest, gaps / np.sqrt(least.clip(0) + error) if relative else gaps
+    return nearest, np.sqrt(least.clip(1e-300)), gaps

@@ -79,7 +79,7 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     rows = collect_if_small(wanted.distinct())
     if rows is None:
         return table
-    return table.join(broadcast_rows(table.sparkSession, rows), wanted.columns, "left_semi")
+    return table.join(broadcast_rows(table.sparkSession, rows), wanted.columns, "left_semi").select(table["*"])
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -18,11 +18,15 @@ def merge_changes(
     versions: Table, quarantine: Table, feed: DataFrame, key: str, column: VectorColumn, batch: int | None = None
 ) -> None:
     """Apply a feed to a versioned table, writing only the rows that change, and set invalid changes aside."""
-    side_by_side(
-        feed.sparkSession,
-        lambda: versions.upsert(winning_changes(versions.read(), feed, key, column), [key], batch=batch),
-        lambda: quarantine.upsert(invalid_changes(feed, column), ["change_id"], batch=batch),
-    )
+
+    def apply() -> None:
+        touched = narrowed_to(versions.read(), feed.select(quote(key)))
+        versions.upsert(winning_changes(touched, feed, key, column), [key], batch=batch)
+
+    def set_aside() -> None:
+        quarantine.upsert(invalid_changes(feed, column), ["change_id"], batch=batch)
+
+    side_by_side(feed.sparkSession, apply, set_aside)
 
 
 def merge_nearest(
@@ -56,5 +60,6 @@ def merge_votes(
     """
     likes.upsert(votes, VOTE, remove="NOT liked", batch=batch)
     touched = votes.select(*READER).distinct()
-    renewed = tastes(narrowed_to(likes.read(), touched), articles, column)
+    liked = narrowed_to(likes.read(), touched)
+    renewed = tastes(liked, narrowed_to(articles, liked.select("article_id")), column)
     profiles.upsert(touched.join(renewed, READER, "left"), READER, remove="n_liked IS NULL", batch=batch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearwise import approximate_neighbors, nearest_join, similar_to_join, within_distance_join
+from nearwise.operators import neighbors
 from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.plans import ranked
 from nearwise.plans.lookups import join_summary
@@ -143,6 +144,21 @@ def test_every_row_gets_its_exact_neighbors(spark, small_blocks, copies, sources
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("metric", "copies", "worthwhile"), [("cosine", 0, 1.0), ("l1", 0.2, 1.0), ("l2", 0, 0.0)])
+def test_neighbors_are_exact_whether_or_not_cells_prune(spark, small_blocks, monkeypatch, metric, copies, worthwhile):
+    monkeypatch.setattr(neighbors, "_BLOCKS_WORTH_PRUNING", 2)
+    monkeypatch.setattr(neighbors, "_MOST_VISITED_SHARE", worthwhile)
+    rows = Vectors(POINTS).rows(400, copies=copies, odd=0.05)
+    found = similar_to_join(with_tenants(spark, rows, POINTS), "id", on=["tenant"], limit=3, metric=metric)
+    expected = [
+        (key, *hit)
+        for key, vector in rows
+        for hit in brute_force.nearest(vector, others(key, same_tenant(key, rows)), POINTS, metric)[:3]
+    ]
+    assert_same_rows(found, expected)
+    assert ("_stops" in plan_of(found)) == bool(worthwhile)
+
+
 @pytest.mark.parametrize(("metric", "copies", "topics"), [("cosine", 0.33, 6), ("l2", 0, 500)])
 def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark, small_blocks, metric, copies, topics):
     rows = Vectors(POINTS, topics=topics).rows(500, copies=copies, odd=0.02)
