@@ -29,8 +29,9 @@ class StoredIndex:
 
     method: ClassVar[str]
 
-    def __init__(self, table: Table, settings: Mapping):
-        self.spark, self.table, self.settings = table.spark, table, dict(settings)
+    def __init__(self, spark: SparkSession, path: str, settings: Mapping):
+        self.spark, self.path, self.settings = spark, path, dict(settings)
+        self.table = Table(spark, f"{path}/entries")
         self.key: str = settings["key"]
         self.column = VectorColumn(**settings["column"])
         self.metric: str = settings["metric"]
@@ -39,10 +40,10 @@ class StoredIndex:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The last index that was completely written to ``path``."""
-        table = Table(spark, f"{path}/entries")
-        if table.properties["method"] != cls.method:
-            raise ValueError(f"The index at {path} uses {table.properties['method']}, not {cls.method}.")
-        return cls(table, table.properties)
+        settings = Table(spark, f"{path}/entries").properties
+        if settings["method"] != cls.method:
+            raise ValueError(f"The index at {path} uses {settings['method']}, not {cls.method}.")
+        return cls(spark, path, settings)
 
     @classmethod
     def define(cls, spark: SparkSession, path: str, key: str, column: VectorColumn, metric: str, **parameters) -> Self:
@@ -51,7 +52,7 @@ class StoredIndex:
         if too_small := [name for name, value in parameters.items() if value < 1]:
             raise ValueError(f"The index parameters {too_small} must be at least 1.")
         settings = {"method": cls.method, "key": key, "column": asdict(column), "metric": metric}
-        return cls(Table(spark, f"{path}/entries"), settings | {"parameters": parameters})
+        return cls(spark, path, settings | {"parameters": parameters})
 
     @property
     def indexable(self) -> Column:
@@ -118,4 +119,4 @@ class CentroidIndex(StoredIndex):
 
     @cached_property
     def _centroid_table(self) -> Table:
-        return Table(self.spark, f"{self.table.path.removesuffix('entries')}centroids")
+        return Table(self.spark, f"{self.path}/centroids")

@@ -65,29 +65,20 @@ class GraphIndex(CentroidIndex):
         column = resolve_sized(table, by)
         parameters = {"m": m, "ef_construction": ef_construction, "shard_rows": shard_rows}
         index = cls.define(table.sparkSession, path, key, column, metric, **parameters)
-        rows = table.select(quote(key), quote(column.name))
-        if column.kind == SPARSE:
-            rows = rows.filter(index.indexable).withColumn(LIST_NO, F.lit(0))
-        else:
-            lists = min(_MOST_LISTS, math.ceil(2 * max(1, table.count()) / shard_rows))
-            rows = index.learn_lists(rows, lists, passes=0).drop("centroid_distance")
-        rows = materialize(rows)
-        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, shard_rows))
+        shards = index._in_shards(table.select(quote(key), quote(column.name))).groupBy(TILE)
         schema = (
             T.StructType()
             .add(LIST_NO, T.IntegerType())
             .add("shard_id", T.LongType())
-            .add("members", T.ArrayType(T.ArrayType(rows.schema[key].dataType)))
-            .add("vectors", T.ArrayType(rows.schema[column.name].dataType))
+            .add("members", T.ArrayType(T.ArrayType(table.schema[key].dataType)))
+            .add("vectors", T.ArrayType(table.schema[column.name].dataType))
             .add("neighbors", T.ArrayType(T.ArrayType(T.IntegerType())))
         )
-        measure = Measure(column.name, column, metric)
 
         def build_shard(shard: pa.Table) -> pa.Table:
-            return _build_shard(shard, measure, key, m, ef_construction)
+            return _build_shard(shard, Measure(column.name, column, metric), key, m, ef_construction)
 
-        placed = grid.place_rows(rows, [key]).repartition(grid.tasks(index.spark, _SHARDS_PER_TASK), TILE)
-        index.publish(placed.groupBy(TILE).applyInArrow(build_shard, schema), partition_by=[LIST_NO])
+        index.publish(shards.applyInArrow(build_shard, schema.toNullable()), partition_by=[LIST_NO])
         return index
 
     def search(
@@ -138,6 +129,18 @@ class GraphIndex(CentroidIndex):
             .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, "shard_id", "neighbor_ids")
         )
 
+    def _in_shards(self, rows: DataFrame) -> DataFrame:
+        """The indexable rows with their list, shuffled by their shard, which is in ``TILE``."""
+        size = self.parameters["shard_rows"]
+        if self.column.kind == SPARSE:
+            rows = rows.filter(self.indexable).withColumn(LIST_NO, F.lit(0))
+        else:
+            lists = min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / size))
+            rows = self.learn_lists(rows, lists, passes=1).drop("centroid_distance")
+        rows = materialize(rows)
+        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, size))
+        return grid.place_rows(rows, [self.key]).repartition(grid.tasks(self.spark, _SHARDS_PER_TASK), TILE)
+
 
 def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width: int) -> pa.Table:
     """One row for a shard. Nodes are shuffled, repeatably, so that the leading ones are a fair sample."""
@@ -157,7 +160,7 @@ def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width:
 
 
 def _search_shards(measure: Measure, key: str, limit: int, width: int, tile: Tile) -> Iterator[pa.Table]:
-    query_lists, shard_lists = tile.groups()
+    query_lists, shard_lists = tile.groups
     queries = decode(tile.queries[measure.query_column], measure.column)
     for shard, own_list in enumerate(shard_lists):
         members, vectors, links = (tile.rows[name][shard].values for name in ("members", "vectors", "neighbors"))
@@ -169,8 +172,9 @@ def _search_shards(measure: Measure, key: str, limit: int, width: int, tile: Til
             space = measure.space(queries.take(asking), nodes)
             reached, distances = walk(space, len(asking), neighbors, width)
             distances = rounded(distances)
-            query, place = np.nonzero(distances <= distances[:, :limit].max(axis=1, keepdims=True, initial=-np.inf))
-            keys = members.take(reached[query, place])
+            last = distances[:, :limit].max(axis=1, keepdims=True, initial=-np.inf)
+            query, place = np.nonzero(distances <= last)
+            keys = pc.list_slice(members, 0, max(limit, 1)).take(reached[query, place])
             owner = pc.list_parent_indices(keys).to_numpy()
             found = tile.queries.drop_columns(measure.query_column).take(asking[query[owner]])
             yield found.append_column(key, keys.flatten()).append_column("distance", [distances[query, place][owner]])

@@ -9,7 +9,6 @@ from nearwise.columns import VectorColumn
 from nearwise.operators.changes import versioned
 from nearwise.operators.totals import centroids
 from nearwise.sources.catalog import EMBEDDING, read_directed, read_table
-from nearwise.sources.tables import Output, Table
 
 # An article matches a search within this cosine distance, and is very similar from this similarity.
 MATCH_RADIUS = 0.4
@@ -44,12 +43,6 @@ def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned(read_table(spark, data_dir, "articles", "article_id", "tenant_id", "embedding", "updated_at"))
 
 
-def vector_store(output: Output, data_dir: str) -> Table:
-    """The versioned table of embeddings in ``output``, started from the articles if it is new."""
-    vectors = output.table("vectors")
-    return vectors if vectors.exists() else vectors.replace(article_versions(output.spark, data_dir))
-
-
 def utc_date(instant: str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise import functions as V
 from nearwise.columns import BIT, HALF, SPARSE, VectorColumn, declare
-from nearwise.plans.sizing import deal_out, spread
+from nearwise.plans.sizing import spread
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, MANUAL_EMBEDDING, read_table
 from nearwise.sources.tables import Output
 
@@ -116,7 +116,7 @@ def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
 
     Both joins follow a shuffle directly, so adaptive execution splits a much-linked article.
     """
-    links = deal_out(read_table(spark, data_dir, "article_links"), *_LINK).distinct()
+    links = spread(read_table(spark, data_dir, "article_links"), *_LINK).distinct()
     for end in _ENDS:
         articles = read_table(spark, data_dir, "articles").select("article_id", vector).toDF(f"{end}_id", end)
         links = links.join(articles, f"{end}_id")

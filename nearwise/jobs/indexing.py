@@ -26,7 +26,7 @@ def ivf_index_build(
     lists: int = DEFAULT_LISTS,
 ) -> DataFrame:
     """Build a list index on a vector column of the articles and describe its lists."""
-    index = _build(ListIndex, spark, data_dir, out_dir, column, metric=metric, lists=lists)
+    index = _build(ListIndex, spark, data_dir, out_dir, column, "updated_at", metric=metric, lists=lists)
     return index.describe().withColumnRenamed("n_rows", "n_articles")
 
 
@@ -78,7 +78,7 @@ def ivf_recall_curve(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def ivf_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change feed to a stored list index, keeping its centroids, and show where articles moved.
 
-    The index is built only if the output folder has none yet.
+    The index is built only if the output folder has none yet, such as one from ``ivf_index_build``.
     """
     output = Output(spark, out_dir)
     articles = read_table(spark, data_dir, "articles", "article_id", "updated_at", "embedding")
@@ -86,15 +86,17 @@ def ivf_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
     try:
         index = ListIndex.open(spark, output.folder("index"))
     except FileNotFoundError:
-        index = ListIndex.build(articles.selectExpr("*", "false AS changed"), output.folder("index"), "article_id")
+        index = ListIndex.build(articles, output.folder("index"), "article_id")
     changes = winning_changes(versioned(articles), feed, "article_id", EMBEDDING)
     side_by_side(
         spark,
-        lambda: index.update(changes.selectExpr(*articles.columns, "true AS changed")),
+        lambda: index.update(changes.select(articles.columns)),
         lambda: output.write("quarantine", invalid_changes(feed, EMBEDDING)),
     )
-    before = index.entries(as_built=True).selectExpr("article_id", "list_no AS old_list_no")
-    return index.entries().select("article_id", "changed", "updated_at", "list_no").join(before, "article_id", "left")
+    before = index.entries(as_built=True).selectExpr("article_id", "updated_at AS indexed_at", "list_no AS old_list_no")
+    changed = "updated_at IS DISTINCT FROM indexed_at AS changed"
+    moves = index.entries().join(before, "article_id", "left")
+    return moves.selectExpr("article_id", changed, "updated_at", "list_no", "old_list_no")
 
 
 def hnsw_index_build(
@@ -124,7 +126,9 @@ def sparse_index_search(spark: SparkSession, data_dir: str, out_dir: str | None
     return _search(_build(PostingIndex, spark, data_dir, out_dir, "keywords"), data_dir)
 
 
-def _build(method, spark: SparkSession, data_dir: str, out_dir: str | None, by: str, *details: str, **options):
+def _build[Index: StoredIndex](
+    method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None, by: str, *details: str, **options
+) -> Index:
     articles = read_table(spark, data_dir, "articles")
     column = resolve(articles, by)
     path = Output(spark, out_dir).folder("index")

@@ -3,7 +3,5 @@
 from nearwise.jobs import sql_terms as t
 from nearwise.jobs.searches_sql import nearest_where
 
-_HAS_KEYWORDS = f"{t.is_sparse('keywords')} AND {t.non_zero('keywords.weights')}"
-
 SPARSE_INDEX_SEARCH = f"""
-    SELECT * FROM {nearest_where(t.sparse_cosine("s.v", "a.v"), "keywords", _HAS_KEYWORDS)} WHERE distance < 1"""
+    SELECT * FROM {nearest_where(t.sparse_cosine("s.v", "a.v"), "keywords", t.HAS_KEYWORDS)} WHERE distance < 1"""

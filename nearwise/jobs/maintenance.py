@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import divide
-from nearwise.jobs.common import HIT, article_versions, vector_store
-from nearwise.operators.changes import live_rows, winning_changes
+from nearwise.jobs.common import HIT, article_versions
+from nearwise.operators.changes import invalid_changes, live_rows, winning_changes, with_changes
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.refresh import refresh_nearest, refresh_totals
 from nearwise.operators.totals import vector_totals
@@ -18,11 +18,20 @@ from nearwise.streaming.upkeep import merge_changes
 
 
 def merge_vector_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed's upserts and deletes into the stored vectors, and quarantine invalid changes."""
-    output = Output(spark, out_dir)
-    vectors = vector_store(output, data_dir)
-    feed = read_table(spark, data_dir, "vector_changes")
-    merge_changes(vectors, output.table("quarantine"), feed, "article_id", EMBEDDING)
+    """Merge the feed's upserts and deletes into the stored vectors, and quarantine invalid changes.
+
+    The first run writes the merged articles as a table; later runs add only the rows that change.
+    """
+    output, feed = Output(spark, out_dir), read_table(spark, data_dir, "vector_changes")
+    vectors, quarantine = output.table("vectors"), output.table("quarantine")
+    if vectors.exists():
+        merge_changes(vectors, quarantine, feed, "article_id", EMBEDDING)
+    else:
+        side_by_side(
+            spark,
+            lambda: vectors.replace(with_changes(article_versions(spark, data_dir), feed, "article_id", EMBEDDING)),
+            lambda: quarantine.replace(invalid_changes(feed, EMBEDDING)),
+        )
     return live_rows(vectors.read())
 
 

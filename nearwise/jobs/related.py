@@ -8,7 +8,7 @@ from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS
 from nearwise.operators import bit_pairs, radius
 from nearwise.operators.neighbors import approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
-from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_directed, read_table
+from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_table
 from nearwise.sources.tables import Output
 
 # A zero vector marks a failed computation, so it is nobody's near copy.
@@ -55,8 +55,8 @@ def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hamming_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of articles whose fingerprints differ in fewer than eight bits, across all tenants."""
-    articles = read_directed(spark, data_dir, "articles", "article_id", by=FINGERPRINT)
-    return bit_pairs.hamming_pairs(articles, "article_id", NEAR_COPY_BITS, by=FINGERPRINT)
+    articles = read_table(spark, data_dir, "articles")
+    return bit_pairs.hamming_pairs(articles, "article_id", NEAR_COPY_BITS, by=FINGERPRINT, skip_zero=True)
 
 
 def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,7 @@ RADIUS_GROUPS = f"""
 
 HAMMING_PAIRS = f"""
     WITH prints AS MATERIALIZED (
-        SELECT article_id, fingerprint::BIT AS v FROM articles
-        WHERE {t.is_bits("fingerprint")} AND contains(fingerprint, '1')
+        SELECT article_id, fingerprint::BIT AS v FROM articles WHERE {t.HAS_FINGERPRINT}
     )
     SELECT a.article_id AS left_id, b.article_id AS right_id, {t.hamming("a.v", "b.v")} AS distance
     FROM prints a JOIN prints b ON a.article_id < b.article_id WHERE distance < 8"""
@@ -41,7 +40,7 @@ SPARSE_SIMILARITY_PAIRS = f"""
     WITH entries AS (
         SELECT article_id, unnest(keywords.indices) AS i,
             unnest(keywords.weights)::DOUBLE / {t.sparse_length("keywords")} AS x
-        FROM articles WHERE {t.is_sparse("keywords")} AND {t.non_zero("keywords.weights")}
+        FROM articles WHERE {t.HAS_KEYWORDS}
     )
     SELECT a.article_id AS left_id, b.article_id AS right_id, round(sum(a.x * b.x), 9) AS similarity
     FROM entries a JOIN entries b ON a.i = b.i AND a.article_id < b.article_id

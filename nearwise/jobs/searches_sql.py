@@ -60,9 +60,7 @@ NEAREST_JOIN_HALF_L1 = f"SELECT * FROM {_with_zeros(t.l1, 'image_embedding', 32)
 NEAREST_JOIN_SPARSE_INNER_PRODUCT = f"""
     SELECT * FROM {nearest_where(t.sparse_negated_dot("s.v", "a.v"), "keywords", t.is_sparse("keywords"))}"""
 
-_HAS_KEYWORDS = f"{t.is_sparse('keywords')} AND {t.non_zero('keywords.weights')}"
-
-NEAREST_JOIN_SPARSE_L2 = f"SELECT * FROM {nearest_where(t.sparse_l2('s.v', 'a.v'), 'keywords', _HAS_KEYWORDS)}"
+NEAREST_JOIN_SPARSE_L2 = f"SELECT * FROM {nearest_where(t.sparse_l2('s.v', 'a.v'), 'keywords', t.HAS_KEYWORDS)}"
 
 NEAREST_JOIN_HAMMING = f"""
     SELECT * FROM {nearest_where(t.hamming("s.v", "a.v"), "fingerprint", t.is_bits("fingerprint"))}"""

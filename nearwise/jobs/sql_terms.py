@@ -135,6 +135,9 @@ def element_wise(rows: str, keys: str, aggregate: str = "avg") -> str:
     return f"(SELECT {keys}, max(n) AS n, list(x ORDER BY i) AS v FROM ({positions}) GROUP BY {keys})"
 
 
+HAS_KEYWORDS = f"{is_sparse('keywords')} AND {non_zero('keywords.weights')}"
+HAS_FINGERPRINT = f"{is_bits('fingerprint')} AND contains(fingerprint, '1')"
+
 SEARCHES = vectors("saved_searches", "search_id")
 ARTICLES = vectors("articles", "* EXCLUDE (embedding)")
 CATEGORY_MEANS = element_wise(f"{ARTICLES} WHERE category IS NOT NULL", "category")

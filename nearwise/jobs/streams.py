@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import avg_vector, condition, has_direction, is_well_formed, similarity_of
-from nearwise.jobs.common import CLOSE_SIMILARITY, NEAR_COPY_BITS, category_centroids, utc_date, vector_store
+from nearwise.jobs.common import CLOSE_SIMILARITY, NEAR_COPY_BITS, article_versions, category_centroids, utc_date
 from nearwise.operators.bit_pairs import hamming_join
 from nearwise.operators.changes import live_rows
 from nearwise.operators.clustering import assign
@@ -56,7 +56,9 @@ def stream_nearest_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_merge_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored vectors current from a stream of upserts and deletes, in whatever order they arrive."""
     output = Output(spark, out_dir)
-    vectors, quarantine = vector_store(output, data_dir), output.table("quarantine")
+    vectors, quarantine = output.table("vectors"), output.table("quarantine")
+    if not vectors.exists():
+        vectors.replace(article_versions(spark, data_dir))
     drain(
         read_stream(spark, data_dir, "vector_changes"),
         lambda feed, batch: merge_changes(vectors, quarantine, feed, "article_id", EMBEDDING, batch),

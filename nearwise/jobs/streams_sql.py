@@ -27,11 +27,9 @@ STREAM_DAILY_CENTROIDS = f"""
     SELECT tenant_id, change_day, n AS n_vectors, v AS centroid
     FROM {t.element_wise(_DAILY, "tenant_id, change_day")}"""
 
-_HAS_BITS = f"{t.is_bits('fingerprint')} AND contains(fingerprint, '1')"
-
 _CLOSE_PRINTS = f"""
     SELECT change_id, a.article_id AS match_id, {t.hamming("c.fingerprint", "a.fingerprint")} AS distance
-    FROM (SELECT * FROM {_UPSERTS} WHERE {_HAS_BITS}) c, (SELECT * FROM articles WHERE {_HAS_BITS}) a
+    FROM (SELECT * FROM {_UPSERTS} WHERE {t.HAS_FINGERPRINT}) c, (SELECT * FROM articles WHERE {t.HAS_FINGERPRINT}) a
     WHERE a.article_id <> c.article_id AND distance < 8"""
 
 STREAM_FINGERPRINT_MATCHES = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearwise.functions import (
+    condition,
     cosine_distance,
     is_well_formed,
     l2_distance,
@@ -61,7 +62,9 @@ def pool_passages(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .drop("own")
     )
     malformed = passages.filter(~is_well_formed(EMBEDDING)).dropDuplicates(["passage_id"])
-    return Output(spark, out_dir).write_all(pooled=pooled, quarantine=malformed)[0]
+    malformed = malformed.withColumn("reason", condition(EMBEDDING))
+    written, _ = Output(spark, out_dir).write_all(pooled=pooled, quarantine=malformed)
+    return written
 
 
 def dimension_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +45,26 @@ def place_in_run(*keys: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * run_starts(*keys))
 
 
-def matching_runs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, slice]]:
-    """The slices of two sorted arrays that hold the same value, for every value in both."""
+def pair_slabs(left: np.ndarray, right: np.ndarray, most_pairs: int = 1 << 22) -> Iterator[tuple[slice, slice]]:
+    """Slices of two sorted arrays that hold the same value, the left ones cut to bound the pairs."""
     values = np.intersect1d(left[run_starts(left)], right[run_starts(right)], assume_unique=True)
     bounds = [side.searchsorted(values, end).tolist() for side in (left, right) for end in ("left", "right")]
     for left_start, left_stop, right_start, right_stop in zip(*bounds):
-        yield slice(left_start, left_stop), slice(right_start, right_stop)
+        for slab in slabs(slice(left_start, left_stop), most_pairs // (right_stop - right_start)):
+            yield slab, slice(right_start, right_stop)
+
+
+def in_batches(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join consecutive sets of parallel arrays until they are at least ``size`` long."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= size:
+            yield list(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield list(map(np.concatenate, zip(*held)))
 
 
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

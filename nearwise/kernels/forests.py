@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 
-from nearwise.kernels.arrays import in_group_order, matching_runs, slabs
+from nearwise.kernels.arrays import in_batches, in_group_order, pair_slabs
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 
@@ -37,30 +38,21 @@ class Forest:
 
 def link_tile(measure: Measure, key: str, max_distance: float, tile: Tile) -> Iterator[pa.Table]:
     """The forest of a tile's pairs below ``max_distance``. Pairs already connected are never measured."""
-    query_groups, row_groups = tile.groups()
+    query_groups, row_groups = tile.groups
     left, right = tile.vectors(measure)
     queries, rows = in_group_order(left.usable, query_groups), in_group_order(right.usable, row_groups)
     space = measure.space(left.take(queries), right.take(rows))
     forest = Forest(tile.queries[key].take(queries), tile.rows[key].take(rows))
-    bounds = space.widen(slice(None), space.score(np.full(len(queries), max_distance)))
+    ceilings = space.score(np.full(len(queries), max_distance))
 
-    def link_close(pairs: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        query, row = map(np.concatenate, zip(*pairs))
+    def unconnected_candidates(slab: slice, own_rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        query, row = space.within(slab, space.estimate(slab, own_rows), ceilings[slab])
+        query, row = query + slab.start, row + own_rows.start
+        apart = forest.roots[forest.left[query]] != forest.roots[forest.right[row]]
+        return query[apart], row[apart]
+
+    candidates = starmap(unconnected_candidates, pair_slabs(query_groups[queries], row_groups[rows], _SCORES_PER_SLAB))
+    for query, row in in_batches(candidates, _LINKS_PER_MERGE):
         close = rounded(space.distance(query, row)) < max_distance
         forest.link(forest.left[query[close]], forest.right[row[close]])
-
-    held, count = [], 0
-    for own_queries, own_rows in matching_runs(query_groups[queries], row_groups[rows]):
-        for slab in slabs(own_queries, _SCORES_PER_SLAB // len(rows[own_rows])):
-            scores = space.estimate(slab, own_rows)
-            query, row = np.divmod(np.flatnonzero(scores <= bounds[slab, None].astype(scores.dtype)), scores.shape[1])
-            query, row = query + slab.start, row + own_rows.start
-            apart = forest.roots[forest.left[query]] != forest.roots[forest.right[row]]
-            held.append((query[apart], row[apart]))
-            count += len(held[-1][0])
-            if count >= _LINKS_PER_MERGE:
-                link_close(held)
-                held, count = [], 0
-    if count:
-        link_close(held)
     yield forest.table()

@@ -1,4 +1,8 @@
-"""The nearest rows of one tile for each of its queries."""
+"""The nearest rows of one tile for each of its queries.
+
+There are three steps: screen all pairs by cheap estimates, measure the few survivors exactly, and
+rank those that meet the thresholds.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nearwise.columns import COSINE
-from nearwise.kernels.arrays import in_group_order, is_present, matching_runs, place_in_run, run_starts, slabs
+from nearwise.kernels.arrays import in_batches, in_group_order, is_present, pair_slabs, place_in_run, run_starts
 from nearwise.kernels.exclusions import Exclusion
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
+from nearwise.kernels.vectors import DenseRows, SparseRows
 
-_SCORES_PER_SLAB = 1 << 22
 _PAIRS_PER_BATCH = 1 << 16
+_LEAST_LANES, _LANES_PER_PLACE = 32, 4
+# Farther than any two single-precision vectors can be apart, yet safe to square.
 _HIGHEST_BOUND = 1e150
 
 
@@ -62,162 +68,182 @@ class Ranking:
         return (self.key,) if self.one_per in (None, self.key) else (self.one_per, self.key)
 
 
-class _Matches(NamedTuple):
-    queries: np.ndarray
-    rows: np.ndarray
-    distances: pa.Array
-    ranks: np.ndarray
-
-
 def rank_tile(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
     """The results of the tile's queries among the tile's rows, without applying the offset."""
     unmatched = np.ones(len(tile.queries), bool)
-    if len(tile.queries) and len(tile.rows):
-        groups = tile.groups()
-        by_key = pc.sort_indices(tile.rows, [(name, "ascending") for name in ranking.tie_break])
-        precedence = np.argsort(by_key.to_numpy())
-        for name, measure in ranking.measures.items():
-            asked = np.ones(len(tile.queries), bool)
-            if ranking.measure_by:
-                asked = pc.equal(tile.queries[ranking.measure_by], name).fill_null(False).to_numpy()
-            if not asked.any():
-                continue
-            for matches in _Contest(ranking, measure, tile, asked, groups, precedence).matches():
-                unmatched[matches.queries] = False
-                yield _result(ranking, tile, matches)
+    for name, measure in ranking.measures.items():
+        chosen = np.ones(len(tile.queries), bool)
+        if ranking.measure_by:
+            chosen = pc.equal(tile.queries[ranking.measure_by], name).fill_null(False).to_numpy()
+        if not chosen.any() or not len(tile.rows):
+            continue
+        for hits in _Search(ranking, measure, tile, chosen).hits():
+            unmatched[hits["query"].to_numpy()] = False
+            for start in range(0, len(hits), _PAIRS_PER_BATCH):
+                yield _with_outputs(hits.slice(start, _PAIRS_PER_BATCH), ranking, tile)
     if ranking.keep_unmatched and unmatched.any():
         yield tile.queries.select(ranking.query_outputs).filter(unmatched)
 
 
-def _result(ranking: Ranking, tile: Tile, matches: _Matches) -> pa.Table:
-    columns = {name: tile.queries[name].take(matches.queries) for name in ranking.query_outputs}
-    columns |= {name: tile.rows[name].take(matches.rows) for name in ranking.table_outputs}
+def _with_outputs(hits: pa.Table, ranking: Ranking, tile: Tile) -> pa.Table:
+    columns = {name: tile.queries[name].take(hits["query"]) for name in ranking.query_outputs}
+    columns |= {name: tile.rows[name].take(hits["row"]) for name in ranking.table_outputs}
     for name, measure in ranking.also.items():
-        asked, queries = np.unique(matches.queries, return_inverse=True)
-        stored, rows = np.unique(matches.rows, return_inverse=True)
+        (asked, query), (stored, row) = (np.unique(hits[side], return_inverse=True) for side in ("query", "row"))
         left, right = tile.vectors(measure)
-        columns[name] = rounded(measure.space(left.take(asked), right.take(stored)).distance(queries, rows))
-    return pa.table(columns | {"distance": matches.distances, "rank": matches.ranks})
-
-
-class _Contest:
-    """One measure's queries and rows, sorted by group, with copies of a vector side by side."""
-
-    def __init__(
-        self,
-        ranking: Ranking,
-        measure: Measure,
-        tile: Tile,
-        asked: np.ndarray,
-        groups: tuple[np.ndarray, np.ndarray],
-        precedence: np.ndarray,
-    ):
-        self.ranking = ranking
-        query_groups, row_groups = groups
-        left, right = tile.vectors(measure)
-        identity = [row_groups, np.where(right.usable, right.copy_codes, -1)]
-        if ranking.one_per:
-            identity.insert(1, pc.rank(tile.rows[ranking.one_per], tiebreaker="dense").to_numpy())
-        rows = np.lexsort([precedence, *identity[::-1]])
-        self.rows = rows[right.usable[rows] | ranking.keep_undefined]
-        self.queries = in_group_order(asked & left.usable, query_groups)
-        self.spans = matching_runs(query_groups[self.queries], row_groups[self.rows])
-        self.space = measure.space(left.take(self.queries), right.take(self.rows))
-
-        self.precedence, self.absent = precedence[self.rows], ~right.usable[self.rows]
-        self.copy_of = np.cumsum(run_starts(*(part[self.rows] for part in identity)))
-        self.contender = identity[1][self.rows].astype(np.int64) if ranking.one_per else None
-        self.aimless = (self.space.left_lengths == 0) & (measure.metric == COSINE)
-        self.undefined = self.absent | (self.space.right_lengths == 0) & (measure.metric == COSINE)
-
-        self.keep = self._option(tile, ranking.limit) + self._option(tile, ranking.offset)
+        columns[name] = rounded(measure.space(left.take(asked), right.take(stored)).distance(query, row))
+    return pa.table(columns | {"distance": hits["distance"], "rank": hits["rank"]})
+
+
+class _Queries:
+    """The queries that take part, in the order of their groups. An option that is not set is NaN."""
+
+    def __init__(self, ranking: Ranking, tile: Tile, taking_part: np.ndarray):
+        self.positions = in_group_order(taking_part, tile.groups[0])
+        self.groups = tile.groups[0][self.positions]
+        self.places = self._option(tile, ranking.limit) + self._option(tile, ranking.offset)
         self.max_distance = self._option(tile, ranking.max_distance)
         self.min_similarity = self._option(tile, ranking.min_similarity)
-        radius = np.fmin(self.max_distance, 1 - self.min_similarity).clip(-_HIGHEST_BOUND, _HIGHEST_BOUND)
-        self.ceiling = np.fmin(self.space.score(radius), np.inf)
 
-        # A condition that bars few rows is cheaper to test on the survivors, with spares in reserve.
-        self.spares = sum(rule.at_most or 0 for rule in ranking.exclude)
-        self.early_tests, self.late_tests = [], []
-        for rule in ranking.exclude:
-            early = rule.at_most is None and ranking.limit is not None
-            (self.early_tests if early else self.late_tests).append(rule.bind(tile.queries, tile.rows))
-
-    def matches(self) -> Iterator[_Matches]:
-        held, count = [], 0
-        for queries, rows in self.spans:
-            for slab in slabs(queries, _SCORES_PER_SLAB // (rows.stop - rows.start)):
-                held.append(self._shortlist(slab, rows))
-                count += len(held[-1][0])
-                if count >= _PAIRS_PER_BATCH:
-                    yield self._decide(*map(np.concatenate, zip(*held)))
-                    held, count = [], 0
-        if count:
-            yield self._decide(*map(np.concatenate, zip(*held)))
+    def radius(self) -> np.ndarray:
+        """The distance beyond which the thresholds accept nothing."""
+        radius = np.fmin(self.max_distance, 1 - self.min_similarity)
+        return np.nan_to_num(radius.clip(-_HIGHEST_BOUND, _HIGHEST_BOUND), nan=np.inf, posinf=np.inf)
+
+    def accept(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        below, at_least = self.max_distance[query], self.min_similarity[query]
+        return (np.isnan(below) | (distances < below)) & (np.isnan(at_least) | (rounded(1 - distances) >= at_least))
 
     def _option(self, tile: Tile, option: float | str | None) -> np.ndarray:
-        """An option's value per query; NaN where it is not set. A stored NaN is the highest value."""
-        if not isinstance(option, str):
-            return np.full(len(self.queries), np.nan if option is None else np.fmin(option, np.inf))
-        values = tile.queries[option].take(self.queries).cast(pa.float64())
+        if isinstance(option, str):
+            values = tile.queries[option].take(self.positions).cast(pa.float64())
+        else:
+            values = pa.chunked_array([pa.repeat(pa.scalar(option, pa.float64()), len(self.positions))])
+        # As in SQL, an option that is itself NaN counts as higher than any number.
         return np.where(is_present(values), np.fmin(values.to_numpy(), np.inf), np.nan)
 
-    def _shortlist(self, queries: slice, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs that may be results, and their estimates. Undefined pairs score inf, barred ones NaN."""
+
+class _Rows:
+    """The rows that take part, in the order of their groups, with copies of a vector side by side.
+
+    Attributes:
+        contenders: Equal for rows that compete for a single rank; None unless ``one_per`` is set.
+        copies: Equal for neighboring rows that are sure to tie.
+        precedence: Smaller for the row that wins a tie.
+    """
+
+    def __init__(self, ranking: Ranking, tile: Tile, vectors: DenseRows | SparseRows):
+        by_key = pc.sort_indices(tile.rows, [(name, "ascending") for name in ranking.tie_break])
+        precedence = np.argsort(by_key.to_numpy())
+        contenders = np.zeros(len(tile.rows), np.int64)
+        if ranking.one_per:
+            contenders = pc.rank(tile.rows[ranking.one_per], tiebreaker="dense").to_numpy().astype(np.int64)
+        alike = (np.where(vectors.usable, vectors.copy_codes, -1), contenders, tile.groups[1])
+        order = np.lexsort((precedence, *alike))
+
+        self.positions = order[vectors.usable[order] | ranking.keep_undefined]
+        self.groups = tile.groups[1][self.positions]
+        self.contenders = contenders[self.positions] if ranking.one_per else None
+        self.copies = np.cumsum(run_starts(*(part[self.positions] for part in alike)))
+        self.precedence = precedence[self.positions]
+        self.lack_vector = ~vectors.usable[self.positions]
+
+
+class _Pairs(NamedTuple):
+    """Pairs by their places in ``_Queries`` and ``_Rows``, each with its estimate or distance."""
+
+    query: np.ndarray
+    row: np.ndarray
+    value: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Pairs:
+        return _Pairs(self.query[which], self.row[which], self.value[which])
+
+
+class _Search:
+    """The search of one tile under one measure."""
+
+    def __init__(self, ranking: Ranking, measure: Measure, tile: Tile, chosen: np.ndarray):
+        left, right = tile.vectors(measure)
+        self.queries, self.rows = _Queries(ranking, tile, chosen & left.usable), _Rows(ranking, tile, right)
+        self.space = measure.space(left.take(self.queries.positions), right.take(self.rows.positions))
+        self.ceilings = self.space.score(self.queries.radius())
+        self.limited = ranking.limit is not None
+
+        # A score of inf passes only where a query has places to spare, and NaN never does.
+        self.undefined_score = np.inf if ranking.keep_undefined else np.nan
+        self.undefined_queries = (self.space.left_lengths == 0) & (measure.metric == COSINE)
+        self.undefined_rows = (self.space.right_lengths == 0) & (measure.metric == COSINE) | self.rows.lack_vector
+
+        # A condition that bars few rows is cheaper to test after screening, with spares in reserve.
+        self.spares = sum(rule.at_most or 0 for rule in ranking.exclude)
+        self.early_tests, self.late_tests = [], []
+        for rule in ranking.exclude:
+            tests = self.early_tests if self.limited and rule.at_most is None else self.late_tests
+            tests.append(rule.bind(tile.queries, tile.rows))
+
+    def hits(self) -> Iterator[pa.Table]:
+        """Tables of ``query`` and ``row``, as positions in the tile, with ``distance`` and ``rank``."""
+        screened = (self._screen(*slab) for slab in pair_slabs(self.queries.groups, self.rows.groups))
+        for columns in in_batches(screened, _PAIRS_PER_BATCH):
+            pairs = self._measure(_Pairs(*columns))
+            pairs = self._rank(pairs) if self.limited else pairs
+            yield pa.table(
+                {
+                    "query": self.queries.positions[pairs.query],
+                    "row": self.rows.positions[pairs.row],
+                    "distance": pa.array(pairs.value, mask=self.rows.lack_vector[pairs.row]),
+                    "rank": place_in_run(pairs.query) + 1,
+                }
+            )
+
+    def _screen(self, queries: slice, rows: slice) -> _Pairs:
+        """The pairs of a slab that may be results."""
         scores = self.space.estimate(queries, rows)
-        last = np.inf if self.ranking.keep_undefined else np.nan
-        scores[:, self.undefined[rows]] = last
-        scores[self.aimless[queries]] = last
+        scores[:, self.undefined_rows[rows]] = self.undefined_score
+        scores[self.undefined_queries[queries]] = self.undefined_score
         for barred in self.early_tests:
-            np.putmask(scores, barred(self.queries[queries, None], self.rows[None, rows]), np.nan)
-        bound = self.ceiling[queries]
-        if self.ranking.limit is not None:
-            bound = np.fmin(bound, self._last_place(scores, self.keep[queries] + self.spares, rows))
-        with np.errstate(over="ignore"):
-            bound = self.space.widen(queries, bound).astype(scores.dtype)
-        cells = np.flatnonzero(scores <= bound[:, None])
-        query, row = np.divmod(cells, scores.shape[1])
-        return query + queries.start, row + rows.start, scores.ravel()[cells]
+            np.putmask(scores, barred(self.queries.positions[queries, None], self.rows.positions[None, rows]), np.nan)
+        bounds = self.ceilings[queries]
+        if self.limited:
+            bounds = np.fmin(bounds, self._last_place(scores, self.queries.places[queries] + self.spares, rows))
+        query, row = self.space.within(queries, scores, bounds)
+        return _Pairs(query + queries.start, row + rows.start, scores[query, row])
 
     def _last_place(self, scores: np.ndarray, places: np.ndarray, rows: slice) -> np.ndarray:
-        """A score that at least ``places`` contenders reach: that place among the best of each lane."""
-        lanes = 32 + 4 * int(places.max())
-        if self.contender is None:
-            starts = np.arange(0, scores.shape[1], max(1, scores.shape[1] // lanes))
+        """For each query, a score that at least ``places`` contenders reach.
+
+        The rows are cut into lanes, and only the best of each lane is sorted. With several lanes
+        per place, that is nearly as tight as sorting everything, and far cheaper.
+        """
+        if self.rows.contenders is None:
+            starts = np.arange(scores.shape[1])
         else:
-            starts = np.flatnonzero(run_starts(self.contender[rows]))
-            starts = starts[:: max(1, len(starts) // lanes)]
-        best = np.sort(np.fmin.reduceat(scores, starts, axis=1), axis=1)
-        place = places.clip(1, len(starts)).astype(np.intp) - 1
-        return np.where(places > len(starts), np.inf, best[np.arange(len(best)), place])
-
-    def _decide(self, query: np.ndarray, row: np.ndarray, estimates: np.ndarray) -> _Matches:
-        """Compute, filter and rank shortlisted pairs."""
+            starts = np.flatnonzero(run_starts(self.rows.contenders[rows]))
+        lanes = starts[:: max(1, len(starts) // (_LEAST_LANES + _LANES_PER_PLACE * int(places.max(initial=0))))]
+        best = np.sort(np.fmin.reduceat(scores, lanes, axis=1), axis=1)
+        place = places.clip(1, len(lanes)).astype(np.intp) - 1
+        return np.where(places > len(lanes), np.inf, best[np.arange(len(best)), place])
+
+    def _measure(self, pairs: _Pairs) -> _Pairs:
+        """The screened pairs that are allowed and meet the thresholds, with their distances."""
         for barred in self.late_tests:
-            allowed = ~barred(self.queries[query], self.rows[row])
-            query, row, estimates = query[allowed], row[allowed], estimates[allowed]
-        if self.ranking.limit is not None:
+            pairs = pairs.take(~barred(self.queries.positions[pairs.query], self.rows.positions[pairs.row]))
+        if self.limited:
             # Copies tie, so only the first few of them can take a rank.
-            first = place_in_run(query, self.copy_of[row]) < self.keep[query]
-            query, row, estimates = query[first], row[first], estimates[first]
-
+            earlier_copies = place_in_run(pairs.query, self.rows.copies[pairs.row])
+            pairs = pairs.take(earlier_copies < self.queries.places[pairs.query])
+        query, row, estimates = pairs
         distances = rounded(estimates if self.space.estimates_are_exact else self.space.distance(query, row))
-        distances[self.undefined[row] | self.aimless[query]] = np.nan
-        max_distance, min_similarity = self.max_distance[query], self.min_similarity[query]
-        kept = np.flatnonzero(
-            (np.isnan(max_distance) | (distances < max_distance))
-            & (np.isnan(min_similarity) | (rounded(1 - distances) >= min_similarity))
-        )
-        places = np.zeros(len(kept), np.int32)
-        if self.ranking.limit is not None:
-            order = (self.precedence[row], distances, self.absent[row], query)
-            kept = kept[np.lexsort([part[kept] for part in order])]
-            if self.contender is not None:
-                entries = query[kept] * (self.contender.max() + 1) + self.contender[row[kept]]
-                kept = kept[np.sort(np.unique(entries, return_index=True)[1])]
-            places = place_in_run(query[kept])
-            on_page = places < self.keep[query[kept]]
-            kept, places = kept[on_page], places[on_page]
-        query, row = query[kept], row[kept]
-        reported = pa.array(distances[kept], mask=self.absent[row])
-        return _Matches(self.queries[query], self.rows[row], reported, places + 1)
+        distances[self.undefined_queries[query] | self.undefined_rows[row]] = np.nan
+        return _Pairs(query, row, distances).take(self.queries.accept(query, distances))
+
+    def _rank(self, pairs: _Pairs) -> _Pairs:
+        """Each query's best pairs, in order: by distance, then NaN, then rows without a vector."""
+        rows = self.rows
+        order = (rows.precedence[pairs.row], pairs.value, rows.lack_vector[pairs.row], pairs.query)
+        pairs = pairs.take(np.lexsort(order))
+        if rows.contenders is not None:
+            entries = pairs.query * (rows.contenders.max() + 1) + rows.contenders[pairs.row]
+            pairs = pairs.take(np.sort(np.unique(entries, return_index=True)[1]))
+        return pairs.take(place_in_run(pairs.query) < self.queries.places[pairs.query])

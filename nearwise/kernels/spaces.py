@@ -1,12 +1,13 @@
 """Distances between a block of query vectors and a block of stored vectors.
 
 A space answers in two steps. ``estimate`` scores all pairs of two slices cheaply, with a known
-error; ``distance`` computes the few pairs that survive in double precision. ``widen`` covers the
-error, so that the survivors always include the true nearest rows and their ties.
+error; ``distance`` computes the few pairs that survive in double precision. ``within`` allows for
+the error, so that the survivors always include the true nearest rows and their ties.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,8 @@ from nearwise.kernels.vectors import DenseRows, SparseRows
 
 # Squares of longer vectors could overflow single precision.
 _LONGEST_SINGLE = 1e15
-_NUMBERS_PER_STEP = 1 << 16
+_PAIRS_PER_STEP = 1024
+_SHARED_ENTRIES_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,12 @@ def rounded(values: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(values) * scale + 0.5), values) / scale + 0.0
 
 
-class Space:
-    """Scores order pairs as their distances do: the square for l2, otherwise the distance itself."""
+class Space(ABC):
+    """Scores order pairs as their distances do: the square for l2, otherwise the distance itself.
+
+    Two estimates near a score s can be out of order by ``_relative_error`` times the sum of the
+    query's ``_error_scale`` and twice s.
+    """
 
     def __init__(self, metric: str, left_lengths: np.ndarray, right_lengths: np.ndarray):
         self.metric = metric
@@ -59,22 +65,31 @@ class Space:
         self._relative_error = 0.0
         self._error_scale = 8 * left_lengths**2
 
+    @abstractmethod
     def estimate(self, queries: slice, rows: slice) -> np.ndarray:
-        raise NotImplementedError
+        """A new matrix with the estimated score of every pair."""
 
     def distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The distance of each listed pair; NaN for a cosine with a zero vector."""
-        raise NotImplementedError
+        distances = np.empty(len(queries))
+        for step in slabs(slice(0, len(queries)), _PAIRS_PER_STEP):
+            distances[step] = self._distance(queries[step], rows[step])
+        return distances
 
     def score(self, distances: np.ndarray) -> np.ndarray:
         return distances * np.abs(distances) if self.metric == L2 else distances
 
-    def widen(self, queries: slice, scores: np.ndarray) -> np.ndarray:
-        """The highest estimate of a pair that may be as near as one with the given score."""
-        size = np.abs(scores)
-        tie = 4 * 10.0**-DECIMALS
-        slack = self._relative_error * self._error_scale[queries] + tie
-        return scores + slack + (2 * self._relative_error + tie) * size
+    def within(self, queries: slice, estimates: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of ``estimates`` whose pairs may be as near as one that scores its query's bound."""
+        tie, size = 4 * 10.0**-DECIMALS, np.abs(bounds)
+        slack = self._relative_error * self._error_scale[queries] + tie + (2 * self._relative_error + tie) * size
+        with np.errstate(over="ignore"):
+            widened = (bounds + slack).astype(estimates.dtype)
+        return np.divmod(np.flatnonzero(estimates <= widened[:, None]), estimates.shape[1])
+
+    @abstractmethod
+    def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """``distance`` for few enough pairs that their vectors can be gathered."""
 
     def _cosine_distance(self, dots: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -103,16 +118,14 @@ class DenseSpace(Space):
             return left[queries] @ right[rows].T
         return np.array([np.abs(right[:, rows] - query[:, None]).sum(axis=0) for query in left[queries]])
 
-    def distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        sums = np.empty(len(queries))
-        for step in slabs(slice(0, len(queries)), _NUMBERS_PER_STEP // self.left.shape[1]):
-            left, right = self.left[queries[step]], self.right[rows[step]]
-            if self.metric in (L1, L2):
-                left = right = left - right
-            sums[step] = np.abs(left).sum(axis=1) if self.metric == L1 else row_dots(left, right)
+    def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        left, right = self.left[queries], self.right[rows]
         if self.metric == COSINE:
-            return self._cosine_distance(sums, queries, rows)
-        return np.sqrt(sums) if self.metric == L2 else sums if self.metric == L1 else -sums
+            return self._cosine_distance(row_dots(left, right), queries, rows)
+        if self.metric == INNER_PRODUCT:
+            return -row_dots(left, right)
+        gaps = left - right
+        return np.abs(gaps).sum(axis=1) if self.metric == L1 else np.sqrt(row_dots(gaps, gaps))
 
     @cached_property
     def _factors(self) -> tuple[np.ndarray, np.ndarray]:
@@ -140,9 +153,9 @@ class BitSpace(Space):
         self.estimates_are_exact = True
 
     def estimate(self, queries: slice, rows: slice) -> np.ndarray:
-        return self.distance(np.arange(queries.start, queries.stop)[:, None], rows)
+        return self._distance(np.arange(queries.start, queries.stop)[:, None], rows)
 
-    def distance(self, queries: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    def _distance(self, queries: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         shared = np.int32(0)
         for left, right in zip(self.left, self.right):
             shared = shared + np.bitwise_count(left[queries] & right[rows])
@@ -172,21 +185,14 @@ class SparseSpace(Space):
 
     def estimate(self, queries: slice, rows: slice) -> np.ndarray:
         q, x = self.left_lengths[queries, None], self.right_lengths[rows]
-        entries = slice(self.left.offsets[queries.start], self.left.offsets[queries.stop])
-        keys, weights = self.right.postings
-        first = self.left.indices[entries] * self.right.count + rows.start
-        entry, posting = expand_ranges(keys.searchsorted(first), keys.searchsorted(first + len(x)))
-        a, b = self.left.weights[entries][entry], weights[posting]
-        terms = np.abs(a) + np.abs(b) - np.abs(a - b) if self.metric == L1 else a * b
-        cells = ((self.left.owners[entries] - queries.start) * len(x) - first)[entry] + keys[posting]
-        shared = np.bincount(cells, terms, len(q) * len(x)).reshape(len(q), len(x))
+        shared = self._shared_sums(queries, rows)
         if self.metric == COSINE:
             return 1 - shared / np.where(q > 0, q, 1) / np.where(x > 0, x, 1)
         if self.metric == L2:
             return q**2 + x**2 - 2 * shared
         return q + x - shared if self.metric == L1 else 0.0 - shared
 
-    def distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         pairs, a, b = _beside(self.left, queries, self.right, rows)
         if self.metric in (COSINE, INNER_PRODUCT):
             dots = np.bincount(pairs, a * b, len(queries))
@@ -196,6 +202,21 @@ class SparseSpace(Space):
         gaps = np.abs(np.r_[a - b, np.where(mine == 0, theirs, 0.0)]) * np.r_[a != 0, np.ones(len(mine))]
         return np.bincount(np.r_[pairs, other_pairs], gaps**power, len(queries)) ** (1 / power)
 
+    def _shared_sums(self, queries: slice, rows: slice) -> np.ndarray:
+        """For every pair, the sum over shared indices of the product or, for l1, of what the entries cancel."""
+        shape = (queries.stop - queries.start, rows.stop - rows.start)
+        entries = slice(self.left.offsets[queries.start], self.left.offsets[queries.stop])
+        keys, weights = self.right.postings
+        first_key = self.left.indices[entries] * self.right.count + rows.start
+        starts, stops = keys.searchsorted(first_key), keys.searchsorted(first_key + shape[1])
+        if shape[0] > 1 and (stops - starts).sum() > _SHARED_ENTRIES_PER_STEP:
+            return np.vstack([self._shared_sums(part, rows) for part in slabs(queries, shape[0] // 4)])
+        entry, posting = expand_ranges(starts, stops)
+        a, b = self.left.weights[entries][entry], weights[posting]
+        terms = np.abs(a) + np.abs(b) - np.abs(a - b) if self.metric == L1 else a * b
+        query, row = self.left.owners[entries][entry] - queries.start, keys[posting] - first_key[entry]
+        return np.bincount(query * shape[1] + row, terms, shape[0] * shape[1]).reshape(shape)
+
 
 def _beside(own: SparseRows, mine: np.ndarray, other: SparseRows, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
     """For every entry of each pair's own vector: the pair, the weight, and the other vector's weight there."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ class Tile:
             self._decoded[names] = tuple(decode(values, measure.column) for values in sides)
         return self._decoded[names]
 
+    @cached_property
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for every query and every row, equal for those that meet."""
         numbers = np.zeros(len(self.queries) + len(self.rows), np.int64)

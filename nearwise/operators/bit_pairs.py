@@ -29,17 +29,23 @@ from nearwise.plans.sizing import fits_broadcast
 _UNRELATED_BIT_AGREEMENT = 0.57
 _UNRELATED_JACCARD_SIMILARITY = 0.4
 
+# What a signature takes in a broadcast, besides the bits of its vector.
+_SIGNATURE_BYTES = 64
+
 
 def hamming_pairs(
-    table: DataFrame, key: str, max_distance: int, *, by: str | VectorColumn | None = None
+    table: DataFrame, key: str, max_distance: int, *, by: str | VectorColumn | None = None, skip_zero: bool = False
 ) -> DataFrame:
     """All pairs that differ in fewer than ``max_distance`` bits: ``left_id < right_id``, ``distance``."""
     column = resolve_sized(table, by)
     column.require_metric(HAMMING)
-    rows = table.select(quote(key), quote(column.name)).filter(is_well_formed(column))
-    join = _hamming_join(key, key, column, max_distance, table.count())
-    distance = f"{_count_sql(column, '^')} AS distance"
-    return signature_pairs(rows, key, column, join, lambda found, _: found.selectExpr("left_id", "right_id", distance))
+    usable = has_direction(column) if skip_zero else is_well_formed(column)
+    masks = covering_masks(column.dimensions, max_distance - 1, table.count())
+
+    def finish(found: DataFrame, _: DataFrame) -> DataFrame:
+        return found.selectExpr("left_id", "right_id", f"{_count_sql(column, '^')} AS distance")
+
+    return signature_pairs(table, key, column, _masked_join(key, key, column, usable, masks, max_distance), finish)
 
 
 def hamming_join(
@@ -58,10 +64,9 @@ def hamming_join(
     column = resolve_sized(table, by)
     column.require_metric(HAMMING)
     count = queries.count()
-    queries, table = (side.filter(is_well_formed(column)) for side in (queries, table))
-    join = _hamming_join(query_key, key, column, max_distance, count)
-    signatures = count * len(covering_masks(column.dimensions, max_distance - 1, count))
-    if fits_broadcast(table.sparkSession, signatures, 32 + column.dimensions // 8):
+    masks = covering_masks(column.dimensions, max_distance - 1, count)
+    join = _masked_join(query_key, key, column, is_well_formed(column), masks, max_distance)
+    if fits_broadcast(table.sparkSession, count * len(masks), _SIGNATURE_BYTES + column.dimensions // 8):
         found = join.sign_right(table).join(F.broadcast(join.sign_left(queries)), BUCKET).filter(join.condition)
     else:
         found = join.run(queries, table, join.measure(queries, table))
@@ -69,7 +74,7 @@ def hamming_join(
 
 
 def jaccard_pairs(
-    table: DataFrame, key: str, max_distance: float, *, by: str | VectorColumn | None = None, recall: float = 0.98
+    table: DataFrame, key: str, max_distance: float, *, by: str | VectorColumn | None = None, recall: float = 0.95
 ) -> DataFrame:
     """Nearly all pairs strictly within a Jaccard radius: ``left_id < right_id``, ``distance``.
 
@@ -80,7 +85,6 @@ def jaccard_pairs(
     column.require_metric(JACCARD)
     if not (0 < max_distance < 1 and 0 < recall < 1):
         raise ValueError("The radius and the recall must lie strictly between 0 and 1.")
-    rows = table.select(quote(key), quote(column.name)).filter(has_direction(column))
     shape = minhash_shape(1 - max_distance, recall, table.count())
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -88,16 +92,14 @@ def jaccard_pairs(
         return _minhash_bands(decode(vectors, column).matrix, *shape)
 
     distance = f"1 - {_count_sql(column, '&')} / {_count_sql(column, '|')}"
-    join = BucketJoin(
-        *(partial(_sign, side, key, column, bands(quote(column.name))) for side in ("left", "right")),
-        condition=f"{distance} < {max_distance + 10.0**-DECIMALS}D",
-    )
+    sign = partial(_sign, column, has_direction(column), bands(quote(column.name)), key)
+    join = BucketJoin(partial(sign, "left"), partial(sign, "right"), f"{distance} < {max_distance + 10.0**-DECIMALS}D")
 
     def finish(found: DataFrame, _: DataFrame) -> DataFrame:
         pairs = found.selectExpr("left_id", "right_id", f"round({distance}, {DECIMALS}) AS distance")
         return pairs.filter(F.col("distance") < max_distance).distinct()
 
-    return signature_pairs(rows, key, column, join, finish)
+    return signature_pairs(table, key, column, join, finish)
 
 
 def covering_masks(dimensions: int, differing: int, rows: int) -> list[str]:
@@ -133,29 +135,29 @@ def minhash_shape(similarity: float, recall: float, rows: int) -> tuple[int, int
     return min(shapes, key=lambda s: s[0] * (PAIRS_PER_SIGNATURE + rows * _UNRELATED_JACCARD_SIMILARITY ** s[1]))
 
 
-def _hamming_join(left_key: str, right_key: str, column: VectorColumn, max_distance: int, rows: int) -> BucketJoin:
-    masks = [_words(mask) for mask in covering_masks(column.dimensions, max_distance - 1, rows)]
-
-    def masked(word: str, mask: Sequence[int]) -> list[str]:
-        return [f"({word.format(at)} & {bits}L)" for at, bits in enumerate(mask)]
-
-    buckets = (f"xxhash64({no}, {', '.join(masked('_words[{}]', mask))})" for no, mask in enumerate(masks))
-    buckets = F.expr(f"array({', '.join(buckets)})")
-    # A pair may agree on several masks; it is kept only in the bucket of the first.
-    agreements = (" | ".join(masked("(left_{0} ^ right_{0})", mask)) for mask in masks)
-    first = " ".join(f"WHEN ({differences}) = 0 THEN {no}" for no, differences in enumerate(agreements))
-    return BucketJoin(
-        partial(_sign, "left", left_key, column, buckets),
-        partial(_sign, "right", right_key, column, buckets),
-        condition=f"{_count_sql(column, '^')} < {max_distance} AND left_signature = CASE {first} END",
-    )
-
-
-def _sign(side: str, key: str, column: VectorColumn, buckets: Column, rows: DataFrame) -> DataFrame:
+def _masked_join(
+    left_key: str, right_key: str, column: VectorColumn, usable: Column, masks: Sequence[str], max_distance: int
+) -> BucketJoin:
+    """Rows meet if they agree on a mask. A pair may agree on several, and is kept only for the first."""
+    buckets, agreements = [], []
+    for number, mask in enumerate(masks):
+        words = list(enumerate(_words(mask)))
+        buckets.append(f"xxhash64({number}, {', '.join(f'_words[{at}] & {bits}L' for at, bits in words)})")
+        differences = " | ".join(f"((left_{at} ^ right_{at}) & {bits}L)" for at, bits in words)
+        agreements.append(f"WHEN ({differences}) = 0 THEN {number}")
+    sign = partial(_sign, column, usable, F.expr(f"array({', '.join(buckets)})"))
+    # The two signature numbers are equal. Using both keeps the sides alike, so a self-join shuffles once.
+    is_first = f"least(left_signature, right_signature) = CASE {' '.join(agreements)} END"
+    is_close = f"{_count_sql(column, '^')} < {max_distance}"
+    return BucketJoin(partial(sign, left_key, "left"), partial(sign, right_key, "right"), f"{is_close} AND {is_first}")
+
+
+def _sign(column: VectorColumn, usable: Column, buckets: Column, key: str, side: str, rows: DataFrame) -> DataFrame:
     """One row per signature, with the vector's words as plain columns."""
     words = (f"_words[{at}] AS {side}_{at}" for at in range(math.ceil(column.dimensions / WORD_BITS)))
     return (
-        rows.withColumn("_words", pack_bits(quote(column.name)))
+        rows.filter(usable)
+        .withColumn("_words", pack_bits(quote(column.name)))
         .select(quote(key), "_words", F.posexplode_outer(buckets).alias(f"{side}_signature", BUCKET))
         .selectExpr(f"{quote(key)} AS {side}_id", f"{side}_signature", BUCKET, *words)
     )

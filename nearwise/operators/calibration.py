@@ -25,7 +25,8 @@ def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, unit: str |
     """The reach at which the trial rows visit the cells of ``recall`` of their true partners.
 
     The partners are found exactly, in one scan, by ``nearest_join`` with the ``search`` options.
-    Copies are not counted, since they always share a cell.
+    Copies are not counted, since they always share a cell. The trial aims two standard errors
+    higher, so that the whole table reaches ``recall`` too.
     """
     key, column = quote(tree.key), tree.column
     table = table.select(key, *map(quote, (*tree.on, column.name)))
@@ -34,7 +35,8 @@ def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, unit: str |
     partners = nearest_join(trial.withColumnRenamed(tree.key, "_trial"), table, "_trial", tree.key, **search)
     homes = tree.route(partners.filter("distance > 0"), STAY_HOME).select("_trial", CELL)
     detours = tree.route(trial, Reach(math.inf, math.inf, unit)).selectExpr(f"{key} AS _trial", CELL, DETOUR)
-    return homes.join(detours, ["_trial", CELL]).agg(F.percentile_approx(DETOUR, recall)).first()[0] or 0.0
+    aim = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / _TRIAL_ROWS))
+    return homes.join(detours, ["_trial", CELL]).agg(F.percentile_approx(DETOUR, aim)).first()[0] or 0.0
 
 
 def visited_share(tree: CellTree, trial: DataFrame, radius: str) -> float:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from nearwise.columns import VectorColumn, quote
 from nearwise.functions.validity import flaws
 from nearwise.plans.top import first_per
+from nearwise.plans.workspace import materialize
 
 _BOOKKEEPING = ("updated_at", "change_id", "deleted", "outcome")
 
@@ -57,6 +58,12 @@ def winning_changes(versions: DataFrame, feed: DataFrame, key: str, column: Vect
     )
 
 
+def with_changes(versions: DataFrame, feed: DataFrame, key: str, column: VectorColumn) -> DataFrame:
+    """The whole versioned table after the feed."""
+    changes = materialize(winning_changes(versions, feed, key, column))
+    return versions.join(changes, key, "left_anti").unionByName(changes)
+
+
 def _reason_sql(column: VectorColumn) -> str:
     found = flaws(column)
     return f"""(CASE

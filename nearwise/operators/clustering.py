@@ -31,6 +31,7 @@ from nearwise.plans.tiles import QUERIES, TABLE, Pairing
 from nearwise.plans.workspace import materialize
 
 _SAMPLE_PER_CENTROID = 32
+_LARGEST_FITTED_SAMPLE = 4096
 _SUMS = T.StructType().add("centroid", T.IntegerType()).add("sums", T.ArrayType(T.DoubleType()))
 
 
@@ -43,18 +44,23 @@ def assign(
 
 
 def seed_centroids(table: DataFrame, centroid_key: str, column: VectorColumn, metric: str, count: int) -> DataFrame:
-    """Up to ``count`` centroids to start ``refine`` from, numbered from 0 and fitted to a small sample.
+    """Up to ``count`` centroids to start ``refine`` from, numbered from 0.
 
-    If copies or unusable vectors leave too little of the sample, it is drawn again from the
-    distinct vectors, so there are fewer centroids only if those run out.
+    They are fitted to a small sample or, if they are too many for that, simply drawn. If copies or
+    unusable vectors leave too few, the sample is drawn again from the distinct vectors, so there
+    are fewer centroids only if those run out.
     """
-    wanted, vectors = count * _SAMPLE_PER_CENTROID, table.select(quote(column.name))
+    wanted = max(2 * count, min(count * _SAMPLE_PER_CENTROID, _LARGEST_FITTED_SAMPLE))
+    vectors, spherical = table.select(quote(column.name)), metric == COSINE
     for source in (vectors, vectors.filter(is_well_formed(column)).distinct()):
         total = source.count()
         drawn = source.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0).limit(2 * wanted)
         sample = decode(drawn.toArrow()[column.name], column)
-        points = np.unique(sample.matrix[sample.matrix.any(axis=1) if metric == COSINE else sample.usable], axis=0)
-        fitted = fit_centroids(points, count, spherical=metric == COSINE)
+        points = np.unique(sample.matrix[sample.matrix.any(axis=1) if spherical else sample.usable], axis=0)
+        if wanted <= _LARGEST_FITTED_SAMPLE:
+            fitted = fit_centroids(points, count, spherical=spherical)
+        else:
+            fitted = np.random.default_rng(0).permutation(unit_rows(points) if spherical else points)[:count]
         if total <= wanted or len(fitted) == count:
             break
     numbers = np.arange(len(fitted), dtype=np.int32)
@@ -112,7 +118,7 @@ def _sum_members(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
 def _encode(centroids: np.ndarray, column: VectorColumn) -> pa.Array:
     if column.kind == BIT:
         return pa.array(["".join(bits) for bits in np.where(centroids > 0.5, "1", "0")], pa.string())
-    return list_array(centroids)
+    return list_array(centroids.astype(np.float64))
 
 
 def _step_by_joins(

@@ -1,6 +1,6 @@
 """The pairs of a table's rows within a radius, and the groups that those pairs connect.
 
-Groups of up to a few blocks meet in plain tiles. Larger groups of dense vectors are first cut into
+Groups that fit one block meet in plain tiles. Larger groups of dense vectors are first cut into
 cells. Two vectors closer than r on opposite sides of a border cannot both be r/2 from it, so no
 pair is lost if each vector also visits the cells whose border is nearer than that.
 """
@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise.columns import COSINE, DENSE, HALF, INNER_PRODUCT, L2, VectorColumn, quote, resolve_sized
+from nearwise.columns import COSINE, DENSE, HALF, INNER_PRODUCT, JACCARD, L2, VectorColumn, quote, resolve_sized
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import NotAfter
 from nearwise.kernels.forests import link_tile
@@ -23,7 +24,7 @@ from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
 from nearwise.operators.calibration import needed_reach
 from nearwise.operators.components import component_roots
-from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
+from nearwise.operators.copies import MEMBERS, bundle_copies, memberships, unbundle_pairs
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
 from nearwise.plans.grid import Grid
 from nearwise.plans.lookups import join_summary
@@ -56,30 +57,30 @@ def radius_pairs(
     vectors visit only as many cells as a trial shows it takes to find that share of the pairs;
     copies and the closest pairs are still all found.
     """
-    column = resolve_sized(table, by)
-    column.require_metric(metric)
-    rows = _usable_rows(table, key, column, on, skip_zero or metric == COSINE)
-    grid = measure_groups(table, table, on, column.typical_bytes)
-    meeting = _meeting(rows, key, Measure(column.name, column, metric), max_distance, grid, recall)
-    queries = meeting.queries.selectExpr("*", f"IF({AT_HOME}, {quote(key)}, NULL) AS _after")
+    search = _RadiusSearch.prepare(table, key, max_distance, by, metric, on, skip_zero)
+    meeting = search.meeting(recall)
     ranking = Ranking(
-        measures={metric: Measure(column.name, column, metric)},
+        measures={metric: search.measure},
         query_key=(key,),
-        key="_other_id",
+        key="_partner",
         query_outputs=(key, *on),
-        table_outputs=("_other_id",),
+        table_outputs=("_partner",),
         max_distance=max_distance,
-        exclude=(NotAfter("_after", "_other_id"),),
+        exclude=(NotAfter("_after", "_partner"),),
     )
-    others = meeting.table.withColumnRenamed(key, "_other_id")
+    own, groups = quote(key), list(map(quote, on))
+    queries = meeting.queries.selectExpr("*", f"IF({AT_HOME}, {own}, NULL) AS _after")
+    others = meeting.table.withColumnRenamed(key, "_partner")
     pairs = ranked_join(queries, others, ranking, on=meeting.on, grid=meeting.grid).selectExpr(
-        f"least({quote(key)}, _other_id) AS left_id",
-        f"greatest({quote(key)}, _other_id) AS right_id",
-        *map(quote, on),
-        "distance",
+        f"least({own}, _partner) AS left_id", f"greatest({own}, _partner) AS right_id", *groups, "distance"
     )
-    # Both ends of a pair that crosses a border may have visited the other's cell.
-    return pairs.dropDuplicates(["left_id", "right_id"]) if CELL in meeting.on else pairs
+    if CELL in meeting.on:
+        # Both ends of a pair that crosses a border may have visited the other's cell.
+        pairs = pairs.dropDuplicates(["left_id", "right_id"])
+    if search.bundles is None:
+        return pairs
+    copies = search.bundles.filter(f"size({MEMBERS}) > 1").selectExpr(own, own, *groups, "0D")
+    return unbundle_pairs(pairs.union(copies), search.bundles, key)
 
 
 def radius_groups(
@@ -97,56 +98,78 @@ def radius_groups(
     ``group_id`` is the group's smallest key and ``group_size`` its number of rows. The pairs
     themselves are never listed: each tile passes on only a forest that connects the same rows.
     """
-    column = resolve_sized(table, by)
-    column.require_metric(metric)
-    if metric == INNER_PRODUCT or max_distance <= 0:
-        raise ValueError("Groups need a true distance and a positive radius, so that copies are linked.")
-    everyone = rows = _usable_rows(table, key, column, on, skip_zero or metric == COSINE)
-    grid = measure_groups(table, table, on, column.typical_bytes)
-    bundles = None if grid.crowded is None else bundle_copies(rows, key, column, on)
-    if bundles is not None:
-        rows = bundles.drop(MEMBERS)
-        grid = measure_groups(rows, rows, on, column.typical_bytes)
-
+    if not _links_copies(metric, max_distance):
+        raise ValueError("Groups need a true distance and a positive radius.")
+    search = _RadiusSearch.prepare(table, key, max_distance, by, metric, on, skip_zero)
     key_type = table.schema[key].dataType
     schema = T.StructType().add("node", key_type).add("root", key_type).add("size", T.LongType())
-    measure = Measure(column.name, column, metric)
-    meeting = _meeting(rows, key, measure, max_distance, grid)
-    forests = meeting.visit(partial(link_tile, measure, key, max_distance), schema).frame
-    if grid.crowded is None and bundles is None:
+    forests = search.meeting().visit(partial(link_tile, search.measure, key, max_distance), schema).frame
+    if search.grid.crowded is None and search.bundles is None:
         return forests.toDF(key, "group_id", "group_size")
 
     links = forests.select("node", "root")
-    if bundles is not None:
-        links = links.union(memberships(bundles, key))
+    if search.bundles is not None:
+        links = links.union(memberships(search.bundles, key))
     roots = component_roots(materialize(links.filter("node != root"))).toDF(key, "group_id")
     sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    members = join_summary(roots, sizes, "group_id").unionByName(sizes.withColumn(key, F.col("group_id")))
-    return everyone.join(members, key, "left").selectExpr(
+    grouped = join_summary(roots, sizes, "group_id").unionByName(sizes.withColumn(key, F.col("group_id")))
+    return search.usable.join(grouped, key, "left").selectExpr(
         quote(key), f"coalesce(group_id, {quote(key)}) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 
-def _usable_rows(table: DataFrame, key: str, column: VectorColumn, on: Sequence[str], skip_zero: bool) -> DataFrame:
-    rows = table.filter(has_direction(column) if skip_zero else is_well_formed(column))
-    return rows.select(*map(quote, (key, *on, column.name))).dropna()
-
-
-def _meeting(
-    rows: DataFrame, key: str, measure: Measure, max_distance: float, grid: Grid, recall: float = 1.0
-) -> Pairing:
-    """Two sides in which the rows of a group meet if they are within the radius; all, or ``recall`` of them."""
-    column, metric = measure.column, measure.metric
-    has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
-    if not has_cells or grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
-        at_home = rows.withColumn(AT_HOME, F.lit(True))
-        return Pairing(at_home, rows, [key], key, column.typical_bytes, grid.on, grid=grid)
-
-    tree = CellTree.learn(rows, key, column, grid.on, spherical=metric == COSINE)
-    # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.
-    reach = radius = math.sqrt(2 * max(max_distance, 0)) if metric == COSINE else max_distance
-    if recall < 1:
-        needed = needed_reach(tree, rows, recall, unit=None, metric=metric, limit=None, max_distance=max_distance)
-        reach = max(needed, _LEAST_REACH * radius)
-    routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
-    return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*grid.on, CELL])
+def _links_copies(metric: str, max_distance: float) -> bool:
+    return metric != INNER_PRODUCT and max_distance > 0
+
+
+@dataclass(frozen=True)
+class _RadiusSearch:
+    """A table's ``usable`` rows, their ``bundles`` if it has large groups of copies, and its crowded groups."""
+
+    key: str
+    measure: Measure
+    max_distance: float
+    usable: DataFrame
+    bundles: DataFrame | None
+    grid: Grid
+
+    @classmethod
+    def prepare(
+        cls,
+        table: DataFrame,
+        key: str,
+        max_distance: float,
+        by: str | VectorColumn | None,
+        metric: str,
+        on: Sequence[str],
+        skip_zero: bool,
+    ) -> _RadiusSearch:
+        column = resolve_sized(table, by)
+        column.require_metric(metric)
+        # Under cosine and Jaccard distance, a zero vector is not even near itself.
+        takes_part = has_direction(column) if skip_zero or metric in (COSINE, JACCARD) else is_well_formed(column)
+        usable = table.filter(takes_part).select(*map(quote, (key, *on, column.name))).dropna()
+        grid, bundles = measure_groups(table, table, on, column.typical_bytes), None
+        if grid.crowded is not None and _links_copies(metric, max_distance):
+            bundles = bundle_copies(usable, key, column, on)
+        if bundles is not None:
+            grid = measure_groups(bundles, bundles, on, column.typical_bytes)
+        return cls(key, Measure(column.name, column, metric), max_distance, usable, bundles, grid)
+
+    def meeting(self, recall: float = 1.0) -> Pairing:
+        """Two sides in which the rows of a group meet if they are within the radius; all, or ``recall`` of them."""
+        key, column, metric, on = self.key, self.measure.column, self.measure.metric, self.grid.on
+        rows = self.usable if self.bundles is None else self.bundles.drop(MEMBERS)
+        has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
+        if not has_cells or self.grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
+            at_home = rows.withColumn(AT_HOME, F.lit(True))
+            return Pairing(at_home, rows, [key], key, column.typical_bytes, on, grid=self.grid)
+
+        tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+        # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.
+        reach = radius = math.sqrt(2 * max(self.max_distance, 0)) if metric == COSINE else self.max_distance
+        if recall < 1:
+            pairs = {"metric": metric, "limit": None, "max_distance": self.max_distance}
+            reach = max(needed_reach(tree, rows, recall, unit=None, **pairs), _LEAST_REACH * radius)
+        routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
+        return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])

@@ -9,19 +9,20 @@ and very common indices, which come last, are almost never part of one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise.columns import SPARSE, VectorColumn, quote, resolve_sized
-from nearwise.functions.distances import cosine_similarity, rounded
-from nearwise.functions.validity import has_direction
+from nearwise.columns import COSINE, SPARSE, VectorColumn, quote, resolve_sized
 from nearwise.kernels.arrays import expand_ranges
-from nearwise.kernels.vectors import decode
+from nearwise.kernels.spaces import SparseSpace, rounded
+from nearwise.kernels.vectors import SparseRows, decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, BucketJoin
 from nearwise.plans.sizing import deal_out
@@ -40,31 +41,45 @@ def sparse_cosine_pairs(
     column = resolve_sized(table, by)
     if column.kind != SPARSE or min_similarity <= _ROUNDING_SLACK:
         raise ValueError("Prefix filtering needs a sparse column and a positive similarity.")
-    rows = table.select(quote(key), quote(column.name)).filter(has_direction(column))
+    rows = table.select(quote(key), quote(column.name))
     threshold = min_similarity - _ROUNDING_SLACK
-    sign = partial(_signatures, column, _common_indices(table, column), threshold)
-    schema = T.StructType().add("id", table.schema[key].dataType).add(BUCKET, "long").add("probes", "boolean")
+    common = _common_indices(rows, column)
+    schema = T.StructType().add("id", rows.schema[key].dataType).add(BUCKET, "long").add("probes", "boolean")
     schema = schema.add("length", "float").add("peak", "float").add("mass", "float")
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = decode(batch[column.name], column)
+            directed = np.flatnonzero(vectors.total(np.abs(vectors.weights)))
+            yield _signatures(batch[key].take(directed), _rarest_first(vectors.take(directed), common), threshold)
+
     def signed(side: str, wanted: str, vectors: DataFrame) -> DataFrame:
-        bounds = (f"{name} AS {side}_{name}" for name in ("id", "probes", "length", "peak", "mass"))
-        return vectors.mapInArrow(sign, schema).filter(wanted).selectExpr(BUCKET, *bounds)
+        fields = (f"{name} AS {side}_{name}" for name in schema.names if name != BUCKET)
+        return vectors.mapInArrow(sign, schema).filter(wanted).selectExpr(BUCKET, *fields)
 
     # Upper bounds on the similarity, by the inequalities of Cauchy-Schwarz and Hölder.
     bound = "least(left_length * right_length, left_peak * right_mass, left_mass * right_peak)"
     join = BucketJoin(partial(signed, "left", "probes"), partial(signed, "right", "true"), f"{bound} >= {threshold}D")
+    verify = partial(_verified_pairs, column, min_similarity)
+    return signature_pairs(rows, key, column, join, verify, one_sided="NOT right_probes AND left_id != right_id")
+
+
+def _verified_pairs(column: VectorColumn, min_similarity: float, found: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each candidate pair once, with its whole vectors joined back and measured."""
+    pairs = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+    schema = T.StructType([*pairs.schema, T.StructField("similarity", T.DoubleType())])
+    pairs = deal_out(pairs, "left_id", "right_id").distinct()
+    for side in ("left", "right"):
+        pairs = pairs.join(vectors.toDF(f"{side}_id", side), f"{side}_id")
 
-    def finish(found: DataFrame, vectors: DataFrame) -> DataFrame:
-        pairs = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
-        pairs = deal_out(pairs, "left_id", "right_id").distinct()
-        for side in ("left", "right"):
-            pairs = pairs.join(vectors.toDF(f"{side}_id", side), f"{side}_id")
-        similarity = rounded(cosine_similarity("left", "right", SPARSE))
-        # Filtering inside an array keeps Spark from computing the similarity again in the join.
-        reached = F.explode(F.filter(F.array(similarity), lambda value: value >= min_similarity))
-        return pairs.select("left_id", "right_id", reached.alias("similarity"))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            space = SparseSpace(COSINE, decode(batch["left"], column), decode(batch["right"], column))
+            similarity = rounded(1 - space.distance(np.arange(len(batch)), np.arange(len(batch))))
+            measured = batch.select(["left_id", "right_id"]).append_column("similarity", similarity)
+            yield measured.filter(similarity >= min_similarity)
 
-    return signature_pairs(rows, key, column, join, finish, one_sided="NOT right_probes")
+    return pairs.mapInArrow(measure, schema)
 
 
 def _common_indices(table: DataFrame, column: VectorColumn) -> np.ndarray:
@@ -73,43 +88,42 @@ def _common_indices(table: DataFrame, column: VectorColumn) -> np.ndarray:
     return counts.orderBy(F.desc("count"), "index").limit(_RANKED_INDICES).toArrow()["index"].to_numpy()[::-1]
 
 
-def _signatures(
-    column: VectorColumn, common: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _rarest_first(vectors: SparseRows, common: np.ndarray) -> SparseRows:
+    """The magnitudes of the unit vectors, with each row's entries in the global order."""
+    commonness = pc.index_in(vectors.indices, pa.array(common, pa.int64())).fill_null(-1).to_numpy()
+    order = np.lexsort((vectors.indices, commonness, vectors.owners))
+    lengths = np.sqrt(vectors.total(vectors.weights**2))[vectors.owners]
+    return replace(vectors, indices=vectors.indices[order], weights=np.abs(vectors.weights[order]) / lengths)
+
+
+def _signatures(keys: pa.Array, vectors: SparseRows, threshold: float) -> pa.RecordBatch:
     """A row for every single index and every pair of indices at which a vector may first meet a partner.
 
     Pairs meet pairs. A single index only probes for partners if it alone reaches the threshold, or
-    if its vector has no pairs; otherwise it just waits to be found.
+    if its vector has no pairs; otherwise it just waits to be found. ``length`` is what is left of
+    the vector from the signature on, ``peak`` its largest weight and ``mass`` the sum of them all.
     """
-    commonness = np.r_[np.argsort(common) + 1, 0]
-    known = np.r_[np.sort(common).astype(np.int64), np.iinfo(np.int64).max]
-    for batch in batches:
-        vectors = decode(batch[column.name], column)
-        at = known.searchsorted(vectors.indices)
-        order = np.lexsort((vectors.indices, commonness[at] * (known[at] == vectors.indices), vectors.owners))
-        owner, index = vectors.owners, vectors.indices[order]
-        weight = np.abs(vectors.weights[order]) / np.sqrt(vectors.total(vectors.weights**2))[owner]
-
-        running = np.r_[0, np.cumsum(weight**2)]
-        remaining = running[vectors.offsets[1:]][owner] - running[:-1]
-        prefix = np.flatnonzero(remaining >= threshold**2)
-        paired = np.bincount(owner[prefix], minlength=vectors.count) <= _LONGEST_PAIRED_PREFIX
-        probes = ~paired[owner[prefix]] | (weight[prefix] >= threshold)
-
-        first = prefix[~probes]
-        run, second = expand_ranges(first + 1, vectors.offsets[owner[first] + 1])
-        first, squares = first[run], weight[first[run]] ** 2 + remaining[second]
-        viable = squares >= threshold**2
-        first, second = first[viable], second[viable]
-
-        owners = owner[np.r_[prefix, first]]
-        yield pa.record_batch(
-            {
-                "id": batch.column(0).take(owners),
-                BUCKET: np.r_[index[prefix], index[first] << 32 | index[second]],
-                "probes": np.r_[probes, np.ones(len(first), bool)],
-                "length": np.sqrt(np.r_[remaining[prefix], squares[viable]]).astype(np.float32),
-                "peak": np.maximum.reduceat(weight, vectors.offsets[:-1])[owners].astype(np.float32),
-                "mass": vectors.total(weight)[owners].astype(np.float32),
-            }
-        )
+    owner, index, weight = vectors.owners, vectors.indices, vectors.weights
+    running = np.r_[0, np.cumsum(weight**2)]
+    remaining = running[vectors.offsets[1:]][owner] - running[:-1]
+    prefix = np.flatnonzero(remaining >= threshold**2)
+    paired = np.bincount(owner[prefix], minlength=vectors.count) <= _LONGEST_PAIRED_PREFIX
+    probes = ~paired[owner[prefix]] | (weight[prefix] >= threshold)
+
+    leading = prefix[~probes]
+    run, second = expand_ranges(leading + 1, vectors.offsets[owner[leading] + 1])
+    squares = weight[leading[run]] ** 2 + remaining[second]
+    viable = squares >= threshold**2
+    first, second = leading[run][viable], second[viable]
+
+    signed = owner[np.r_[prefix, first]]
+    return pa.record_batch(
+        {
+            "id": keys.take(signed),
+            BUCKET: np.r_[index[prefix], index[first] << 32 | index[second]],
+            "probes": np.r_[probes, np.ones(len(first), bool)],
+            "length": np.sqrt(np.r_[remaining[prefix], squares[viable]]).astype(np.float32),
+            "peak": np.maximum.reduceat(weight, vectors.offsets[:-1])[signed].astype(np.float32),
+            "mass": vectors.total(weight)[signed].astype(np.float32),
+        }
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearwise.columns import VectorColumn, quote
-from nearwise.kernels.arrays import list_array, matching_runs, row_dots, slabs, unit_rows
+from nearwise.kernels.arrays import list_array, pair_slabs, row_dots, unit_rows
 from nearwise.kernels.kmeans import fit_centroids, squared_distances
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
@@ -125,7 +125,7 @@ class CellTree:
 def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) -> Iterator[pa.Table]:
     """Give a tile's vectors their ``_stops`` among the children of their cells, or in a childless cell itself."""
     tile = Tile(tile.queries, tile.rows.sort_by("child"), tile.on)
-    point_groups, child_groups = tile.groups()
+    point_groups, child_groups = tile.groups
     points, children = np.argsort(point_groups, kind="stable"), np.argsort(child_groups, kind="stable")
     vectors, centroids = decode(tile.queries[column.name], column).matrix, decode(tile.rows["centroid"], column).matrix
     vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
@@ -133,19 +133,17 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
 
     staying = np.flatnonzero(~np.isin(point_groups, child_groups))
     stops = [(staying, cells[staying], at_home[staying], detours[staying])]
-    for own_points, own_children in matching_runs(point_groups[points], child_groups[children]):
-        offered = children[own_children]
-        for slab in slabs(own_points, _GAPS_PER_SLAB // len(offered)):
-            moving = points[slab]
-            nearest, to_centroid, gaps = _border_gaps(vectors[moving], centroids[offered])
-            if reach.unit:
-                gaps /= to_centroid if reach.unit == TO_CENTROID else tile.queries[reach.unit].to_numpy()[moving, None]
-            visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
-            visited[np.arange(len(nearest)), nearest] = True
-            point, child = np.nonzero(visited)
-            cell, mover = tile.rows["child"].to_numpy()[offered[child]], moving[point]
-            stays_home = at_home[mover] & (child == nearest[point])
-            stops.append((mover, cell, stays_home, np.maximum(detours[mover], gaps[point, child])))
+    for slab, own_children in pair_slabs(point_groups[points], child_groups[children], _GAPS_PER_SLAB):
+        moving, offered = points[slab], children[own_children]
+        nearest, to_centroid, gaps = _border_gaps(vectors[moving], centroids[offered])
+        if reach.unit:
+            gaps /= to_centroid if reach.unit == TO_CENTROID else tile.queries[reach.unit].to_numpy()[moving, None]
+        visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
+        visited[np.arange(len(nearest)), nearest] = True
+        point, child = np.nonzero(visited)
+        cell, mover = tile.rows["child"].to_numpy()[offered[child]], moving[point]
+        stays_home = at_home[mover] & (child == nearest[point])
+        stops.append((mover, cell, stays_home, np.maximum(detours[mover], gaps[point, child])))
 
     owners, *fields = map(np.concatenate, zip(*stops))
     order = np.argsort(owners, kind="stable")

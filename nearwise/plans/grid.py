@@ -78,12 +78,12 @@ class Grid:
     def place_queries(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each query once per block of its group's rows."""
         own = f"pmod({hash_sql(key)}, _query_blocks)"
-        return self._place(queries, "_row_blocks", f"{own} * _row_blocks + _other")
+        return self._place(queries, "_row_blocks", f"{own} * _row_blocks + _other_block")
 
     def place_rows(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each row once per block of its group's queries."""
         own = f"pmod({hash_sql(key)}, _row_blocks)"
-        return self._place(table, "_query_blocks", f"_other * _row_blocks + {own}")
+        return self._place(table, "_query_blocks", f"_other_block * _row_blocks + {own}")
 
     def tasks(self, spark: SparkSession, tiles_per_task: int = 1) -> int:
         """The number of tasks for the tiles. Full ones hold much work in few bytes, so they add tasks."""
@@ -108,9 +108,9 @@ class Grid:
                 "*", f"{self.most_query_blocks}L AS _query_blocks", f"{self.most_row_blocks}L AS _row_blocks"
             )
         return (
-            frame.selectExpr("*", f"explode(sequence(0L, {other_blocks} - 1)) AS _other")
+            frame.selectExpr("*", f"explode(sequence(0L, {other_blocks} - 1)) AS _other_block")
             .selectExpr("*", f"shiftright({group}, 1) + {number} AS {TILE}")
-            .drop("_group", "_query_blocks", "_row_blocks", "_other")
+            .drop("_group", "_query_blocks", "_row_blocks", "_other_block")
         )
 
 

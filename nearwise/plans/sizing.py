@@ -91,7 +91,7 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """A scan made ready for costly work per row. Only an input of a few small files is shuffled.
 
     Parquet is split between row groups only, so such an input could leave most cores idle.
@@ -99,4 +99,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * len(scan.inputFiles()) > cores or scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores, *keys)

@@ -8,11 +8,11 @@ One application writes to a table at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
-import threading
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,9 @@ _MOST_PATCHES = 16
 
 @dataclass(frozen=True)
 class _Manifest:
-    schema: dict
+    """One version of a table: the folders of its rows, and those of the upserts laid over them."""
+
+    schema: Mapping = field(default_factory=dict)
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -45,7 +47,6 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._lock = threading.Lock()
         self._manifests: dict[int, _Manifest] = {}
         self._listed: tuple[list[str], DataFrame] | None = None
 
@@ -95,15 +96,16 @@ class Table:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         if not self._has_batch(batch):
             part = self._write(rows, partition_by)
-            layout = {"partition_by": partition_by, "properties": properties or {}}
-            self._publish(rows, batch, lambda _: {"parts": [part], "patches": [], **layout})
+            self._publish(rows, batch, parts=[part], patches=[], partition_by=partition_by, properties=properties or {})
         return self
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> Table:
         """Add rows to a table that is neither partitioned nor upserted."""
+        before = self._latest()
+        if before.patches or before.partition_by:
+            raise ValueError(f"The table at {self.path} is partitioned or has upserts, so it cannot take appends.")
         if not self._has_batch(batch):
-            part = self._write(rows)
-            self._publish(rows, batch, lambda before: {"parts": [*before.parts, part]})
+            self._publish(rows, batch, parts=[*before.parts, self._write(rows)])
         return self
 
     def upsert(
@@ -116,11 +118,10 @@ class Table:
         if self._has_batch(batch):
             return self
         marks = (f"{self.version + 1} AS {_VERSION}", f"({remove}) IS TRUE AS {_REMOVED}")
-        patch = self._write(rows.selectExpr("*", *marks))
-        after = self._publish(rows, batch, lambda before: {"patches": [*before.patches, patch], "key": key})
-        if len(after.patches) >= _MOST_PATCHES:
-            folded = self._write(self._latest_patches(after))
-            self._publish(rows, None, lambda _: {"patches": [folded]})
+        patches = [*self._latest().patches, self._write(rows.selectExpr("*", *marks))]
+        self._publish(rows, batch, patches=patches, key=key)
+        if len(patches) >= _MOST_PATCHES:
+            self._publish(rows, None, patches=[self._write(self._latest_patches(self._latest()))])
         return self
 
     def compact(self) -> Table:
@@ -143,24 +144,25 @@ class Table:
             self._manifests[version] = _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
         return self._manifests[version]
 
+    def _latest(self) -> _Manifest:
+        version = self.version
+        return self._manifest(version) if version else _Manifest()
+
     def _has_batch(self, batch: int | None) -> bool:
-        return batch is not None and self.exists() and self._manifest().last_batch >= batch
+        return batch is not None and self._latest().last_batch >= batch
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"data-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
         return name
 
-    def _publish(self, rows: DataFrame, batch: int | None, changes) -> _Manifest:
-        schema = rows.schema.jsonValue()
-        with self._lock:
-            version = self.version
-            before = self._manifest(version) if version else _Manifest(schema)
-            last_batch = before.last_batch if batch is None else batch
-            after = replace(before, schema=schema, last_batch=last_batch, **changes(before))
-            self._folder.publish_text(_manifest_name(version + 1), json.dumps(asdict(after)))
-            self._manifests = {version + 1: after}
-        return after
+    def _publish(self, rows: DataFrame, batch: int | None, **changes) -> None:
+        if batch is not None:
+            changes["last_batch"] = batch
+        manifest = dataclasses.replace(self._latest(), schema=rows.schema.jsonValue(), **changes)
+        version = self.version + 1
+        self._folder.publish_text(_manifest_name(version), json.dumps(dataclasses.asdict(manifest)))
+        self._manifests = {version: manifest}
 
     def _read(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))

@@ -98,6 +98,7 @@ def test_there_are_fewer_centroids_only_when_distinct_vectors_run_out(spark):
     table = frame(spark, few + [(no, few[0][1]) for no in range(5, 3000)], POINTS)
     assert seed_centroids(table, "no", POINTS, "cosine", 4).count() == 4
     assert seed_centroids(table, "no", POINTS, "cosine", 9).count() == 5
+    assert seed_centroids(table, "no", POINTS, "l2", 5000).count() == 5
 
 
 @pytest.mark.parametrize(("column", "metric"), [(POINTS, "cosine"), (BITS, "hamming")])

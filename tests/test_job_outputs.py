@@ -1,5 +1,7 @@
 """What jobs leave in their output folder, and what happens when they run again."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -117,3 +119,8 @@ def test_the_command_line_passes_locations_and_options(spark, awkward_dir, tmp_p
     assert Table(spark, str(tmp_path / "report")).read().count() == 3
     recorded = Table(spark, str(tmp_path / "index/centroids")).read().select("column_name", "metric", "lists")
     assert_same_rows(recorded, [("fingerprint", "jaccard", 3)] * 3)
+
+
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in documentation] == []

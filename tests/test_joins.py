@@ -105,7 +105,7 @@ def test_a_hot_group_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spa
     queries, table = (spark.range(count).selectExpr("id", "IF(id % 3 = 0, 0, id) AS tenant") for count in (1500, 3000))
 
     def sizes(tile):
-        counts = [np.bincount(groups, minlength=len(tile.queries) + len(tile.rows)) for groups in tile.groups()]
+        counts = [np.bincount(groups, minlength=len(tile.queries) + len(tile.rows)) for groups in tile.groups]
         yield pa.table(counts, ["asking", "stored"])
 
     schema = T.StructType().add("asking", "long").add("stored", "long")

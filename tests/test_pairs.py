@@ -20,9 +20,9 @@ def deep_cells(small_blocks, monkeypatch):
     monkeypatch.setattr(cells, "_MOST_CHILDREN", 4)
 
 
-@pytest.mark.parametrize(("metric", "radius"), [("l2", 0.5), ("cosine", 0.08)])
-def test_cells_lose_no_pair_within_the_radius(spark, deep_cells, metric, radius):
-    rows = Vectors(POINTS).rows(400)
+@pytest.mark.parametrize(("metric", "radius", "copies"), [("l2", 0.5, 0.33), ("cosine", 0.08, 0)])
+def test_cells_lose_no_pair_within_the_radius(spark, deep_cells, metric, radius, copies):
+    rows = Vectors(POINTS).rows(500, copies=copies)
     found = radius_pairs(frame(spark, rows, POINTS), "id", radius, metric=metric)
     assert_same_rows(found, brute_force.close_pairs(rows, POINTS, metric, radius))
 
