@@ -193,20 +193,28 @@ class SparseSpace(Space):
         return q + x - shared if self.metric == L1 else 0.0 - shared
 
     def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        pairs, a, b = _beside(self.left, queries, self.right, rows)
+        pairs, a, b = _beside(self.left, queries, self.right, self._right_postings, rows)
         if self.metric in (COSINE, INNER_PRODUCT):
             dots = np.bincount(pairs, a * b, len(queries))
             return self._cosine_distance(dots, queries, rows) if self.metric == COSINE else 0.0 - dots
         power = 1 if self.metric == L1 else 2
-        other_pairs, theirs, mine = _beside(self.right, rows, self.left, queries)
+        other_pairs, theirs, mine = _beside(self.right, rows, self.left, self._left_postings, queries)
         gaps = np.abs(np.r_[a - b, np.where(mine == 0, theirs, 0.0)]) * np.r_[a != 0, np.ones(len(mine))]
         return np.bincount(np.r_[pairs, other_pairs], gaps**power, len(queries)) ** (1 / power)
 
+    @cached_property
+    def _left_postings(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.left.postings(self.right.indices)
+
+    @cached_property
+    def _right_postings(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.right.postings(self.left.indices)
+
     def _shared_sums(self, queries: slice, rows: slice) -> np.ndarray:
         """For every pair, the sum over shared indices of the product or, for l1, of what the entries cancel."""
         shape = (queries.stop - queries.start, rows.stop - rows.start)
         entries = slice(self.left.offsets[queries.start], self.left.offsets[queries.stop])
-        keys, weights = self.right.postings
+        keys, weights = self._right_postings
         first_key = self.left.indices[entries] * self.right.count + rows.start
         starts, stops = keys.searchsorted(first_key), keys.searchsorted(first_key + shape[1])
         if shape[0] > 1 and (stops - starts).sum() > _SHARED_ENTRIES_PER_STEP:
@@ -218,10 +226,12 @@ class SparseSpace(Space):
         return np.bincount(query * shape[1] + row, terms, shape[0] * shape[1]).reshape(shape)
 
 
-def _beside(own: SparseRows, mine: np.ndarray, other: SparseRows, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _beside(
+    own: SparseRows, mine: np.ndarray, other: SparseRows, postings: tuple[np.ndarray, np.ndarray], theirs: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """For every entry of each pair's own vector: the pair, the weight, and the other vector's weight there."""
     pairs, entries = expand_ranges(own.offsets[mine], own.offsets[mine + 1])
-    keys, weights = other.postings
+    keys, weights = postings
     wanted = own.indices[entries] * other.count + theirs[pairs]
     found = keys.searchsorted(wanted)
     return pairs, own.weights[entries], np.where(keys[found] == wanted, weights[found], 0.0)

@@ -32,9 +32,10 @@ class Tile:
 
     @cached_property
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
-        """A number for every query and every row, equal for those that meet."""
+        """A number for every query and every row, equal for those that meet. As in SQL, null meets nothing."""
         numbers = np.zeros(len(self.queries) + len(self.rows), np.int64)
         for name in self.on:
-            codes = np.concatenate(shared_codes(self.queries[name], self.rows[name]))
-            numbers = np.unique(numbers * (len(numbers) + 1) + codes, return_inverse=True)[1]
+            asked, stored = shared_codes(self.queries[name], self.rows[name])
+            codes = np.r_[asked, np.where(stored < 0, -2, stored)]
+            numbers = np.unique(numbers * (len(numbers) + 2) + codes, return_inverse=True)[1]
         return numbers[: len(self.queries)], numbers[len(self.queries) :]

@@ -86,12 +86,15 @@ class SparseRows:
         entries = np.column_stack([self.indices, self.weights])
         return _codes(entries, self.offsets * 2 * entries.itemsize)
 
-    @cached_property
-    def postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ascending keys of index and owner with their weights, closed by an entry that matches nothing."""
-        keys = self.indices * self.count + self.owners
+    def postings(self, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries at the given indices, as ascending keys of index and owner, and their weights.
+
+        A last entry that matches nothing closes the list.
+        """
+        entries = np.flatnonzero(np.isin(self.indices, indices))
+        keys = self.indices[entries] * self.count + self.owners[entries]
         order = np.argsort(keys)
-        return np.r_[keys[order], np.iinfo(np.int64).max], np.r_[self.weights[order], 0.0]
+        return np.r_[keys[order], np.iinfo(np.int64).max], np.r_[self.weights[entries[order]], 0.0]
 
     def total(self, per_entry: np.ndarray) -> np.ndarray:
         """Every row's sum of a value per entry."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.columns import VectorColumn, vector_columns
@@ -20,7 +20,7 @@ def check_vectors(table: DataFrame, *columns: VectorColumn) -> DataFrame:
         raise ValueError("The table has no vector column.")
     combinations = table.groupBy(*(condition(column).alias(f"c{no}") for no, column in enumerate(columns))).count()
 
-    def report(no: int, column: VectorColumn):
+    def report(no: int, column: VectorColumn) -> Column:
         counts = [f"coalesce(sum(count) FILTER (WHERE c{no} = '{name}'), 0) AS n_{name}" for name in CONDITIONS]
         fields = map(F.expr, ["coalesce(sum(count), 0) AS n_rows", *counts])
         return F.struct(F.lit(column.name).alias("column_name"), *fields)

@@ -26,7 +26,7 @@ from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellTree, Reach
 from nearwise.plans.sizing import block_rows
-from nearwise.plans.tiles import QUERIES, measure_groups
+from nearwise.plans.tiles import QUERIES, measure_groups, renamed
 from nearwise.plans.top import top_k
 
 NEIGHBOR = "neighbor_id"
@@ -142,7 +142,7 @@ def _search(
     asking: DataFrame, rows: DataFrame, bundles: DataFrame | None, key: str, limit: int, options: dict
 ) -> DataFrame:
     if bundles is None:
-        others = rows.withColumnRenamed(key, NEIGHBOR)
+        asking, others = renamed(asking, key, key), renamed(rows, key, NEIGHBOR)
         found = nearest_join(asking, others, key, NEIGHBOR, limit=limit, exclude=(SameRow(key, NEIGHBOR),), **options)
         return found.select(quote(key), NEIGHBOR, "rank", "distance")
     # A bundle is searched once, for one neighbor more; each member gets that list without itself.

@@ -29,7 +29,7 @@ from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
 from nearwise.plans.grid import Grid
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.ranked import ranked_join
-from nearwise.plans.tiles import Pairing, measure_groups
+from nearwise.plans.tiles import Pairing, measure_groups, renamed
 from nearwise.plans.workspace import materialize
 
 # Below this many blocks of rows, comparing everything is cheaper than learning cells.
@@ -69,8 +69,10 @@ def radius_pairs(
         exclude=(NotAfter("_after", "_partner"),),
     )
     own, groups = quote(key), list(map(quote, on))
-    queries = meeting.queries.selectExpr("*", f"IF({AT_HOME}, {own}, NULL) AS _after")
-    others = meeting.table.withColumnRenamed(key, "_partner")
+    # Rows at home in the same cell meet in both orders, of which one is enough.
+    after = f"IF({AT_HOME}, {own}, NULL) AS _after" if CELL in meeting.on else f"{own} AS _after"
+    queries = renamed(meeting.queries.selectExpr("*", after), key, key)
+    others = renamed(meeting.table.selectExpr("*", after), key, "_partner")
     pairs = ranked_join(queries, others, ranking, on=meeting.on, grid=meeting.grid).selectExpr(
         f"least({own}, _partner) AS left_id", f"greatest({own}, _partner) AS right_id", *groups, "distance"
     )
@@ -162,8 +164,7 @@ class _RadiusSearch:
         rows = self.usable if self.bundles is None else self.bundles.drop(MEMBERS)
         has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
         if not has_cells or self.grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
-            at_home = rows.withColumn(AT_HOME, F.lit(True))
-            return Pairing(at_home, rows, [key], key, column.typical_bytes, on, grid=self.grid)
+            return Pairing(rows, rows, [key], key, column.typical_bytes, on, grid=self.grid)
 
         tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
         # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.

@@ -6,7 +6,7 @@ null the fields that it does not name. One of them must be the table's key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -99,5 +99,5 @@ def _with_source_key(requests: DataFrame, table: DataFrame, key: str, fields: Ma
     return direct.filter("_source IS NOT NULL").unionByName(looked_up.drop("_record"))
 
 
-def _record_sql(values) -> str:
+def _record_sql(values: Iterable[str]) -> str:
     return f"struct({', '.join(f'{value} AS field_{no}' for no, value in enumerate(values))})"

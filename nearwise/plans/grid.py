@@ -17,8 +17,9 @@ from nearwise.columns import quote
 from nearwise.plans.sizing import broadcast_rows, collect_if_small, shuffle_tasks
 from nearwise.plans.workspace import materialize
 
-TILE = "_tile"
+TILE, AS_QUERY, AS_ROW = "_tile", "_as_query", "_as_row"
 
+_BLOCKS = ("_query_blocks", "_row_blocks")
 _MOST_TASKS = 200_000
 
 
@@ -77,13 +78,24 @@ class Grid:
 
     def place_queries(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each query once per block of its group's rows."""
-        own = f"pmod({hash_sql(key)}, _query_blocks)"
-        return self._place(queries, "_row_blocks", f"{own} * _row_blocks + _other_block")
+        return self._place(queries, "_row_blocks", f"pmod({hash_sql(key)}, _query_blocks)", "_copy")
 
     def place_rows(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each row once per block of its group's queries."""
-        own = f"pmod({hash_sql(key)}, _row_blocks)"
-        return self._place(table, "_query_blocks", f"_other_block * _row_blocks + {own}")
+        return self._place(table, "_query_blocks", "_copy", f"pmod({hash_sql(key)}, _row_blocks)")
+
+    def place_both(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Place a table that is joined with itself; ``AS_QUERY`` and ``AS_ROW`` tell each copy's roles.
+
+        In the one tile where a row has both roles, it is sent only once.
+        """
+        own_query_block, own_row_block = (f"pmod({hash_sql(key)}, {blocks})" for blocks in _BLOCKS)
+        asks = "_copy < _row_blocks"
+        other_query_block = f"pmod({own_query_block} + _copy - _row_blocks + 1, _query_blocks)"
+        row_block = f"IF({asks}, _copy, {own_row_block})"
+        roles = (f"{asks} AS {AS_QUERY}", f"{row_block} = {own_row_block} AS {AS_ROW}")
+        copies = "_query_blocks + _row_blocks - 1"
+        return self._place(table, copies, f"IF({asks}, {own_query_block}, {other_query_block})", row_block, *roles)
 
     def tasks(self, spark: SparkSession, tiles_per_task: int = 1) -> int:
         """The number of tasks for the tiles. Full ones hold much work in few bytes, so they add tasks."""
@@ -96,22 +108,22 @@ class Grid:
         tasks = self.tasks(placed.sparkSession)
         return placed.repartitionById(tasks, F.expr(f"int(pmod({TILE}, {tasks}))"))
 
-    def _place(self, frame: DataFrame, other_blocks: str, number: str) -> DataFrame:
+    def _place(self, frame: DataFrame, copies: str, query_block: str, row_block: str, *extras: str) -> DataFrame:
+        """Make ``copies`` of each row, numbered in ``_copy``, and send each to the tile of the given blocks."""
         group = hash_sql(self.on)
         if self.crowded is None:
-            return frame.selectExpr("*", f"{group} AS {TILE}")
-        if self.on:
-            frame = frame.selectExpr("*", f"{group} AS _group").join(self.crowded, "_group", "left")
-            frame = frame.fillna(1, ["_query_blocks", "_row_blocks"])
+            copied = frame.selectExpr("*", "1L AS _query_blocks", "1L AS _row_blocks", "0L AS _copy")
         else:
-            frame = frame.selectExpr(
-                "*", f"{self.most_query_blocks}L AS _query_blocks", f"{self.most_row_blocks}L AS _row_blocks"
-            )
-        return (
-            frame.selectExpr("*", f"explode(sequence(0L, {other_blocks} - 1)) AS _other_block")
-            .selectExpr("*", f"shiftright({group}, 1) + {number} AS {TILE}")
-            .drop("_group", "_query_blocks", "_row_blocks", "_other_block")
-        )
+            copied = self._with_blocks(frame).selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS _copy")
+        tile = f"shiftright({group}, 1) + {query_block} * _row_blocks + {row_block} AS {TILE}"
+        return copied.selectExpr(*map(quote, frame.columns), tile, *extras)
+
+    def _with_blocks(self, frame: DataFrame) -> DataFrame:
+        if not self.on:
+            counts = (self.most_query_blocks, self.most_row_blocks)
+            return frame.selectExpr("*", *(f"{count}L AS {name}" for count, name in zip(counts, _BLOCKS)))
+        grouped = frame.selectExpr("*", f"{hash_sql(self.on)} AS _group")
+        return grouped.join(self.crowded, "_group", "left").fillna(1, list(_BLOCKS))
 
 
 def hash_sql(columns: Sequence[str]) -> str:

@@ -1,8 +1,9 @@
 """Bringing queries and table rows together in bounded tiles, without ever joining them pair by pair.
 
 If one side passes a size check it is broadcast, and the other is read where it lies. Otherwise
-both are shuffled once by group, with crowded groups split by a ``Grid``. Either way a function
-sees each tile as two Arrow tables and emits only what it keeps.
+both are shuffled once by group, with crowded groups split by a ``Grid``; a table joined with
+itself is read and sent only once. Either way a function sees each tile as two Arrow tables and
+emits only what it keeps.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from nearwise.columns import quote
 from nearwise.kernels.tile import Tile
-from nearwise.plans.grid import TILE, Grid, TileShape
+from nearwise.plans.grid import AS_QUERY, AS_ROW, TILE, Grid, TileShape
 from nearwise.plans.sizing import block_rows, collect_if_small
 
 QUERIES, TABLE = "queries", "table"
@@ -29,6 +30,7 @@ _TILES_PER_CORE = 4
 _LEAST_SHARE_OF_PAIRS = 1 / 32
 
 Visitor = Callable[[Tile], Iterable[pa.Table]]
+Splitter = Callable[[pa.Table], tuple[pa.Table, pa.Table]]
 
 
 class Visited(NamedTuple):
@@ -71,15 +73,14 @@ class Pairing:
         """Run ``visitor`` on every tile. Columns of ``schema`` that it leaves out become null."""
         schema = schema.toNullable()
         emit = _conforming(visitor, to_arrow_schema(schema))
-        table = self.table.dropna(subset=list(self.on)) if self.on else self.table
         query_bytes = self.query_bytes or self.row_bytes
-        if self.small == TABLE and (rows := collect_if_small(table, self.row_bytes)) is not None:
+        if self.small == TABLE and (rows := collect_if_small(self.table, self.row_bytes)) is not None:
             return Visited(self._scan(self.queries, query_bytes, rows, emit, schema), 1)
         if self.small == QUERIES and (queries := collect_if_small(self.queries, query_bytes)) is not None:
-            scanned = table if len(queries) else table.limit(0)
+            scanned = self.table if len(queries) else self.table.limit(0)
             return Visited(self._scan(scanned, self.row_bytes, queries, emit, schema), None)
-        grid = self.grid or measure_groups(self.queries, table, self.on, self.row_bytes, query_bytes)
-        return Visited(self._shuffle(table, grid, emit, schema), grid.most_row_blocks)
+        grid = self.grid or measure_groups(self.queries, self.table, self.on, self.row_bytes, query_bytes)
+        return Visited(self._shuffle(grid, emit, schema), grid.most_row_blocks)
 
     def _scan(self, large: DataFrame, row_bytes: int, small: pa.Table, emit: Callable, schema: StructType) -> DataFrame:
         size = block_rows(large.sparkSession, row_bytes)
@@ -93,18 +94,43 @@ class Pairing:
 
         return large.mapInArrow(scan_against_broadcast, schema)
 
-    def _shuffle(self, table: DataFrame, grid: Grid, emit: Callable, schema: StructType) -> DataFrame:
-        size = block_rows(table.sparkSession, self.row_bytes)
-        queries = _nested(grid.place_queries(self.queries, self.query_key), self.queries.columns, "query")
-        rows = _nested(grid.place_rows(table, [self.key]), table.columns, "row")
+    def _shuffle(self, grid: Grid, emit: Callable, schema: StructType) -> DataFrame:
+        size = block_rows(self.table.sparkSession, self.row_bytes)
+        placed, into_sides = self._place_once(grid) if self._is_self_join() else self._place_each(grid)
         on = (*self.on, TILE)
 
         def visit_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _whole_tiles(batches, size):
-                yield from emit(Tile(_side(block, "query"), _side(block, "row"), on))
+                yield from emit(Tile(*into_sides(block), on))
+
+        return grid.distribute(placed).sortWithinPartitions(TILE).mapInArrow(visit_tiles, schema)
+
+    def _is_self_join(self) -> bool:
+        """Whether the sides are the same rows, under the same or other column names."""
+        return self.queries.sameSemantics(self.table)
+
+    def _place_each(self, grid: Grid) -> tuple[DataFrame, Splitter]:
+        queries = _nested(grid.place_queries(self.queries, self.query_key), self.queries.columns, "query")
+        rows = _nested(grid.place_rows(self.table, [self.key]), self.table.columns, "row")
+
+        def into_sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+            return _unnested(block, "query"), _unnested(block, "row")
+
+        return queries.unionByName(rows, allowMissingColumns=True), into_sides
+
+    def _place_once(self, grid: Grid) -> tuple[DataFrame, Splitter]:
+        query_names, row_names = [*self.queries.columns, TILE], [*self.table.columns, TILE]
+
+        def into_sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+            values = block.select(row_names).combine_chunks()
+            return values.filter(block[AS_QUERY]).rename_columns(query_names), values.filter(block[AS_ROW])
+
+        return grid.place_both(self.table, [self.key]), into_sides
+
 
-        both = queries.unionByName(rows, allowMissingColumns=True)
-        return grid.distribute(both).sortWithinPartitions(TILE).mapInArrow(visit_tiles, schema)
+def renamed(frame: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename a column. Two sides made this way from one frame are recognized as a self-join."""
+    return frame.toDF(*(new if name == old else name for name in frame.columns))
 
 
 def measure_groups(
@@ -150,7 +176,7 @@ def _nested(placed: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     return placed.select(TILE, F.expr(f"struct({', '.join(map(quote, columns))}) AS {name}"))
 
 
-def _side(block: pa.Table, name: str) -> pa.Table:
+def _unnested(block: pa.Table, name: str) -> pa.Table:
     own = block.select([name, TILE]).drop_null()
     return pa.table([*own[name].flatten(), own[TILE]], [*own[name].type.names, TILE]).combine_chunks()
 

@@ -144,6 +144,12 @@ def test_every_row_gets_its_exact_neighbors(spark, small_blocks, copies, sources
     assert_same_rows(found, expected)
 
 
+def test_a_self_join_reads_and_shuffles_its_table_once(spark, tmp_path):
+    with_tenants(spark, Vectors(POINTS).rows(50), POINTS).write.parquet(str(tmp_path / "t"))
+    plan = plan_of(similar_to_join(spark.read.parquet(str(tmp_path / "t")), "id", on=["tenant"]))
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
+
+
 @pytest.mark.parametrize(("metric", "copies", "worthwhile"), [("cosine", 0, 1.0), ("l1", 0.2, 1.0), ("l2", 0, 0.0)])
 def test_neighbors_are_exact_whether_or_not_cells_prune(spark, small_blocks, monkeypatch, metric, copies, worthwhile):
     monkeypatch.setattr(neighbors, "_BLOCKS_WORTH_PRUNING", 2)
