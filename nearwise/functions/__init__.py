@@ -3,7 +3,7 @@
 from nearwise.functions.aggregates import avg_vector, sum_vector
 from nearwise.functions.arithmetic import add, concat, divide, multiply, subtract
 from nearwise.functions.distances import (
-    align_sparse,
+    all_measures,
     cosine_distance,
     cosine_similarity,
     distance,
@@ -33,7 +33,7 @@ from nearwise.functions.validity import condition, has_direction, is_well_formed
 
 __all__ = [
     "add",
-    "align_sparse",
+    "all_measures",
     "avg_vector",
     "binary_quantize",
     "canonical_sparse",

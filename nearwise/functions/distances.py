@@ -3,7 +3,8 @@
 All are computed in double precision by built-in Spark functions, so they work in any batch or
 streaming query. A null operand gives null, and operands of different sizes are an error. Operands
 are dense unless one is a declared ``VectorColumn`` or ``kind`` says otherwise; the unlisted positions
-of sparse ones count as 0. Declared columns and constants of modest size give the fastest code.
+of sparse ones count as 0. Sums over declared columns and constants of modest size are compiled,
+which takes about a second and then runs about twice as fast.
 """
 
 from __future__ import annotations
@@ -38,6 +39,15 @@ from nearwise.functions.operands import (
 
 WORD_BITS = 64
 
+# The sums from which every numeric measure follows, each with its term for a pair of elements.
+_SHARED_SUMS = {
+    "squared_gaps": "pow(pair.x - pair.y, 2)",
+    "gaps": "abs(pair.x - pair.y)",
+    "dot": "pair.x * pair.y",
+    "left_squares": "pair.x * pair.x",
+    "right_squares": "pair.y * pair.y",
+}
+
 
 def l2_distance(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """Euclidean distance."""
@@ -62,11 +72,8 @@ def negative_inner_product(left: Operand, right: Operand, kind: str | None = Non
 def cosine_similarity(left: Operand, right: Operand, kind: str | None = None) -> Column:
     """The cosine of the angle between the vectors, from -1 to 1; NaN if either is all zero."""
     kind = kind_of(kind, left, right)
-    lengths = _length(left, kind) * _length(right, kind)
-    cosine = F.coalesce(F.try_divide(inner_product(left, right, kind), lengths), F.lit(math.nan))
-    # Both bounds are applied with `greatest`, which lets NaN through where `least` would not.
-    floor = F.lit(-1.0)
-    return if_same_size(left, right, kind, 0.0 - F.greatest(floor, -F.greatest(floor, cosine)))
+    cosine = _cosine(inner_product(left, right, kind), _length(left, kind) * _length(right, kind))
+    return if_same_size(left, right, kind, cosine)
 
 
 def cosine_distance(left: Operand, right: Operand, kind: str | None = None) -> Column:
@@ -99,12 +106,27 @@ def distance(metric: str, left: Operand, right: Operand, kind: str | None = None
     return numeric[metric](left, right, kind)
 
 
-def align_sparse(left: Operand, right: Operand) -> Column:
-    """The weights of two sparse vectors at the positions that either lists, as ``left`` and ``right``.
-
-    These are two dense vectors with the same distances; for several measures, align once.
-    """
-    return if_same_size(left, right, SPARSE, _at_listed_positions(left, right, "named_struct('left', {}, 'right', {})"))
+def all_measures(left: Operand, right: Operand, kind: str | None = None) -> Column:
+    """A struct of the six numeric measures, named like their functions, from one pass over the vectors."""
+    kind = kind_of(kind, left, right)
+    pairs = _terms(left, right, kind, "named_struct('x', double({}), 'y', double({}))")
+    zeros = ", ".join(f"'{name}', 0D" for name in _SHARED_SUMS)
+    added = ", ".join(f"'{name}', sums.{name} + {term}" for name, term in _SHARED_SUMS.items())
+    totals = with_lambda("aggregate", pairs, f"named_struct({zeros})", f"(sums, pair) -> named_struct({added})")
+
+    def measures(sums: Column) -> Column:
+        cosine = _cosine(sums["dot"], F.sqrt(sums["left_squares"]) * F.sqrt(sums["right_squares"]))
+        return F.struct(
+            F.sqrt(sums["squared_gaps"]).alias("l2_distance"),
+            sums["gaps"].alias("l1_distance"),
+            sums["dot"].alias("inner_product"),
+            (0.0 - sums["dot"]).alias("negative_inner_product"),
+            cosine.alias("cosine_similarity"),
+            (1.0 - cosine).alias("cosine_distance"),
+        )
+
+    # Passing the sums through a lambda computes them once for all measures.
+    return if_same_size(left, right, kind, F.transform(F.array(totals), measures)[0])
 
 
 def rounded(value: Operand) -> Column:
@@ -141,6 +163,12 @@ def _count_ones(left: Operand, right: Operand, operator: str) -> Column:
     return with_lambda("aggregate", counts, "0", "(total, count) -> total + count")
 
 
+def _cosine(dot: Column, lengths: Column) -> Column:
+    cosine, floor = F.coalesce(F.try_divide(dot, lengths), F.lit(math.nan)), F.lit(-1.0)
+    # Both bounds are applied with `greatest`, which lets NaN through where `least` would not.
+    return 0.0 - F.greatest(floor, -F.greatest(floor, cosine))
+
+
 def _length(vector: Operand, kind: str) -> Column:
     is_constant = not isinstance(vector, (Column, str, VectorColumn))
     return F.lit(math.hypot(*vector)) if is_constant else F.sqrt(sum_of_squares(vector, kind))
@@ -148,15 +176,14 @@ def _length(vector: Operand, kind: str) -> Column:
 
 def _sum_over_positions(left: Operand, right: Operand, kind: str | None, term: str) -> Column:
     kind = kind_of(kind, left, right)
-    if kind == SPARSE:
-        terms = _at_listed_positions(left, right, term)
-    else:
-        terms = with_lambda("zip_with", numbers(left, kind), numbers(right, kind), f"(x, y) -> {term.format('x', 'y')}")
-    by_lambda = with_lambda("aggregate", terms, "0D", "(total, term) -> total + term")
+    by_lambda = with_lambda("aggregate", _terms(left, right, kind, term), "0D", "(total, term) -> total + term")
     return if_same_size(left, right, kind, written_out(term.format, [left, right], by_lambda))
 
 
-def _at_listed_positions(left: Operand, right: Operand, term: str) -> Column:
+def _terms(left: Operand, right: Operand, kind: str, term: str) -> Column:
+    """The SQL ``term`` of the two elements at every position; of sparse vectors, where either lists one."""
+    if kind != SPARSE:
+        return with_lambda("zip_with", numbers(left, kind), numbers(right, kind), f"(x, y) -> {term.format('x', 'y')}")
     maps = (F.map_from_arrays(as_column(side)["indices"], numbers(side, SPARSE)) for side in (left, right))
     filled = term.format("coalesce(x, 0F)", "coalesce(y, 0F)")
     return F.map_values(with_lambda("map_zip_with", *maps, f"(index, x, y) -> {filled}"))

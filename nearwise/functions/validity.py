@@ -1,7 +1,9 @@
 """Row-level checks of stored vectors.
 
-Files carry no guard on vector values, so every search applies these first. They use no lambda
-functions and therefore stay inside whole-stage code generation. None of them is ever null.
+Files carry no guard on vector values, so every search applies these first. None of them is ever null.
+
+Elements are tested by a lambda function, in one pass. The same test made of ``array_contains`` and
+``array_max`` takes five, and its generated loops cost the JVM seconds to compile in every new stage.
 """
 
 from __future__ import annotations
@@ -76,22 +78,17 @@ def condition(column: VectorColumn) -> Column:
 
 
 def _has_non_finite(numbers: str) -> str:
-    # array_contains answers null when it finds no match but meets a null element.
-    searches = (f"array_contains({numbers}, float('{odd}'))" for odd in ("NaN", "Inf", "-Inf"))
-    return f"{numbers} IS NOT NULL AND ({' OR '.join(searches)}) IS NOT FALSE"
+    # Spark orders NaN above infinity, and a null element makes the answer null.
+    return f"{numbers} IS NOT NULL AND forall({numbers}, x -> abs(x) < float('Inf')) IS NOT TRUE"
 
 
 def _all_zero(numbers: str) -> str:
-    return f"{numbers} IS NOT NULL AND (array_max({numbers}) > 0 OR array_min({numbers}) < 0) IS NOT TRUE"
+    return f"{numbers} IS NOT NULL AND exists({numbers}, x -> x != 0) IS NOT TRUE"
 
 
 def _has_bad_index(value: str, highest: int | str) -> str:
     indices, count = f"{value}.indices", f"array_size({value}.indices)"
-    in_range = (
-        f"NOT array_contains({indices}, 0) AND array_min({indices}) > 0 "
-        f"AND array_max({indices}) <= {highest}"
-    )
     return (
         f"({count} = array_size({value}.weights) AND {count} = array_size(array_distinct({indices})) "
-        f"AND ({count} = 0 OR {in_range})) IS NOT TRUE"
+        f"AND forall({indices}, _index -> _index >= 1 AND _index <= {highest})) IS NOT TRUE"
     )

@@ -17,13 +17,12 @@ _ENDS = ("source", "target")
 
 def dense_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every linked pair of articles with all six measures on their embeddings."""
-    return _six_measures(_linked(spark, data_dir, V.well_formed_or_null(EMBEDDING)), *map(EMBEDDING.named, _ENDS))
+    return _six_measures(spark, data_dir, EMBEDDING)
 
 
 def sparse_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every linked pair of articles with all six measures on their keywords."""
-    links = _linked(spark, data_dir, V.well_formed_or_null(KEYWORDS)).withColumn("aligned", V.align_sparse(*_ENDS))
-    return _six_measures(links, "aligned.left", "aligned.right")
+    return _six_measures(spark, data_dir, KEYWORDS)
 
 
 def bit_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,26 +116,14 @@ def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
     Both joins follow a shuffle directly, so adaptive execution splits a much-linked article.
     """
     links = spread(read_table(spark, data_dir, "article_links"), *_LINK).distinct()
+    vectors = spread(read_table(spark, data_dir, "articles"), "article_id").select("article_id", vector)
     for end in _ENDS:
-        articles = read_table(spark, data_dir, "articles").select("article_id", vector).toDF(f"{end}_id", end)
-        links = links.join(articles, f"{end}_id")
+        links = links.join(vectors.toDF(f"{end}_id", end), f"{end}_id")
     return links
 
 
-def _six_measures(links: DataFrame, source: str | VectorColumn, target: str | VectorColumn) -> DataFrame:
-    measures = {
-        "l2_distance": V.l2_distance,
-        "l1_distance": V.l1_distance,
-        "inner_product": V.inner_product,
-        "cosine_similarity": V.cosine_similarity,
-    }
-    scored = links.withColumns({name: V.rounded(measure(source, target)) for name, measure in measures.items()})
-    return scored.select(
-        *_LINK,
-        "l2_distance",
-        "l1_distance",
-        "inner_product",
-        F.expr("0 - inner_product AS negative_inner_product"),
-        "cosine_similarity",
-        V.rounded(1 - F.col("cosine_similarity")).alias("cosine_distance"),
-    )
+def _six_measures(spark: SparkSession, data_dir: str, column: VectorColumn) -> DataFrame:
+    links = _linked(spark, data_dir, V.well_formed_or_null(column))
+    scored = links.withColumn("measures", V.all_measures(*_ENDS, column.kind))
+    names = scored.schema["measures"].dataType.names
+    return scored.select(*_LINK, *(V.rounded(f"measures.{name}").alias(name) for name in names))

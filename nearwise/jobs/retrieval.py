@@ -157,5 +157,4 @@ def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leads_with_values(vector: str, leading: int) -> Column:
     """Whether the first ``leading`` positions are not all zero."""
-    head = subvector(vector, 1, leading)
-    return (F.array_max(head) > 0) | (F.array_min(head) < 0)
+    return F.exists(subvector(vector, 1, leading), lambda x: x != 0)

@@ -81,6 +81,14 @@ def slabs(span: slice, size: int) -> Iterator[slice]:
         yield slice(start, min(start + size, span.stop))
 
 
+def marked_cells(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` for a boolean matrix with few marks, passing over eight empty cells at a time."""
+    octets = np.packbits(marks, bitorder="little")
+    filled = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[filled], bitorder="little").view(bool))
+    return np.divmod(filled[bits >> 3] * 8 + (bits & 7), marks.shape[1])
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 

@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 
 from nearwise.columns import BIT_METRICS, COSINE, DECIMALS, HAMMING, INNER_PRODUCT, L1, L2, VectorColumn
-from nearwise.kernels.arrays import expand_ranges, row_dots, slabs
+from nearwise.kernels.arrays import expand_ranges, marked_cells, row_dots, slabs
 from nearwise.kernels.vectors import DenseRows, SparseRows
 
 # Squares of longer vectors could overflow single precision.
@@ -85,7 +85,7 @@ class Space(ABC):
         slack = self._relative_error * self._error_scale[queries] + tie + (2 * self._relative_error + tie) * size
         with np.errstate(over="ignore"):
             widened = (bounds + slack).astype(estimates.dtype)
-        return np.divmod(np.flatnonzero(estimates <= widened[:, None]), estimates.shape[1])
+        return marked_cells(estimates <= widened[:, None])
 
     @abstractmethod
     def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:

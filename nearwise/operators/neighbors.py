@@ -36,6 +36,10 @@ _BOUND = "_bound"
 _BLOCKS_WORTH_PRUNING = 8
 _MOST_VISITED_SHARE = 0.25
 
+# Every visit to a cell ships a vector and brings back a full list, which costs as much as some
+# thousands of comparisons. Approximate lists are therefore cheapest with few, large cells.
+_APPROXIMATE_CELLS_PER_BLOCK = 4
+
 
 def similar_to_join(
     table: DataFrame,
@@ -97,7 +101,7 @@ def approximate_neighbors(
     rows = _usable(table.select(quote(key), quote(column.name)), column, metric)
     bundles = bundle_copies(rows, key, column)
     rows = rows if bundles is None else bundles
-    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
+    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE, cells_per_block=_APPROXIMATE_CELLS_PER_BLOCK)
     reach = needed_reach(tree, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
     visitors = tree.route(rows, Reach(reach, reach, TO_CENTROID), written=True)
     return _search_cells(visitors, bundles, key, limit, options)

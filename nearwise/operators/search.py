@@ -19,6 +19,7 @@ from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, SPARSE, Vect
 from nearwise.functions.distances import distance, rounded, similarity_of
 from nearwise.functions.validity import is_well_formed, well_formed_or_null
 from nearwise.operators.query_vectors import QueryVector, SparseVector, query_operand
+from nearwise.plans.sizing import fastest_operand
 
 Condition = Column | str | Callable[[DataFrame], Column]
 Choice = Sequence[str] | Mapping[str, bool]
@@ -84,7 +85,7 @@ def nearest(
     )
 
     column = column.sized(column.dimensions or size)
-    apart = F.when(is_well_formed(column), rounded(distance(metric, column, query)))
+    apart = F.when(is_well_formed(column), rounded(distance(metric, fastest_operand(table, column), query)))
     order = ["_distance", *map(quote, tie_break)]
     measured = _filtered(table, where).withColumn("_distance", apart)
     close = _meets_thresholds(max_distance, min_similarity)

@@ -66,13 +66,20 @@ class CellTree:
 
     @classmethod
     def learn(
-        cls, table: DataFrame, key: str, column: VectorColumn, on: Sequence[str], *, spherical: bool
+        cls,
+        table: DataFrame,
+        key: str,
+        column: VectorColumn,
+        on: Sequence[str],
+        *,
+        spherical: bool,
+        cells_per_block: int = _CELLS_PER_BLOCK,
     ) -> CellTree:
         """Learn cells for the large groups of a table of well-formed vectors."""
         tree = cls(key, column, tuple(on), spherical)
         block = block_rows(table.sparkSession, column.typical_bytes)
         # The children of a cell must fit one block, so that a vector sees them all at once.
-        cell_rows, children = max(2, block // _CELLS_PER_BLOCK), min(_MOST_CHILDREN, block)
+        cell_rows, children = max(2, block // cells_per_block), min(_MOST_CHILDREN, block)
         while len(tree.levels) < _MOST_LEVELS:
             placed = tree.route(table, STAY_HOME)
             large = lookup_side(placed.groupBy(CELL).count().filter(f"count > {4 * cell_rows}"))

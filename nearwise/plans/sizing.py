@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nearwise.columns import VectorColumn
 from nearwise.plans.workspace import materialize
 
 # Session settings and their defaults.
@@ -17,6 +18,8 @@ BLOCK_BYTES = "spark.nearwise.blockBytes"
 BUCKET_ROWS = "spark.nearwise.bucketRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 << 20, BLOCK_BYTES: 8 << 20, BUCKET_ROWS: 1024}
 
+_BUSY_CORE_BYTES = 64 << 20
+
 # The rows behind the frames that ``hold`` has made, so that they need not be fetched back.
 _HELD: WeakKeyDictionary[DataFrame, pa.Table] = WeakKeyDictionary()
 
@@ -97,6 +100,17 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     Parquet is split between row groups only, so such an input could leave most cores idle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) > cores or scan.rdd.getNumPartitions() > cores:
+    if keeps_cores_busy(scan) or 2 * len(scan.inputFiles()) > cores:
         return scan
     return scan.repartition(cores, *keys)
+
+
+def keeps_cores_busy(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate promises every core a good share. It may decide speed, never safety."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) > _BUSY_CORE_BYTES * frame.sparkSession.sparkContext.defaultParallelism
+
+
+def fastest_operand(table: DataFrame, column: VectorColumn) -> VectorColumn:
+    """The column for use in a distance: with its size, which has the sum compiled, only if the table repays that."""
+    return column if keeps_cores_busy(table) else column.sized(None)

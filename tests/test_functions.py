@@ -38,6 +38,10 @@ def evaluate(spark):
         (V.cosine_distance, (VectorColumn("a", dimensions=3), [6, 0, -8]), 0.0),
         (V.l2_distance, (VectorColumn("short", dimensions=3), VectorColumn("short", dimensions=3)), 0.0),
         (V.l2_distance, ("a", "nothing"), None),
+        (V.all_measures, ("a", "b"), (math.sqrt(44), 10.0, -5.0, 5.0, -1 / 3, 4 / 3)),
+        (V.all_measures, ("a", "zero"), (5.0, 7.0, 0.0, 0.0, math.nan, math.nan)),
+        (V.all_measures, ("s", "s", SPARSE), (0.0, 0.0, 25.0, -25.0, 1.0, 0.0)),
+        (V.all_measures, ("a", "nothing"), None),
         (V.hamming_distance, ("p", "q"), 2),
         (V.jaccard_distance, ("p", "q"), 0.5),
         (V.jaccard_distance, ("blank", "blank"), 1.0),

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nearwise import SearchSettings, SparseVector, VectorColumn, nearest, similar_to, within_distance
+from nearwise.plans import sizing
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of
 from tests.made_up import BITS, POINTS, TERMS, Vectors, frame
@@ -157,6 +158,18 @@ def test_every_kind_and_metric_equals_brute_force(spark, column):
         assert_same_rows(similar_to(table, {"id": 1000}, metric=metric, **shown), expected)
 
 
+def test_a_large_table_gets_compiled_sums_and_the_same_results(spark, tmp_path, monkeypatch):
+    maker = Vectors(POINTS)
+    frame(spark, maker.rows(80), POINTS).write.parquet(str(tmp_path / "t"))
+    table, query = spark.read.parquet(str(tmp_path / "t")), maker.draw(odd=0)
+    options = {"select": ["id"], "include": ["rank", "distance"], "tie_break": ["id"], "limit": 80}
+    interpreted = nearest(table, query, **options)
+    monkeypatch.setattr(sizing, "_BUSY_CORE_BYTES", 0)
+    compiled = nearest(table, query, **options)
+    assert "[7] as double" in plan_of(compiled) and "[7] as double" not in plan_of(interpreted)
+    assert_same_rows(compiled, interpreted)
+
+
 def test_a_sparse_query_may_be_a_plain_mapping(spark):
     table = frame(spark, [(1, (60, [1], [1.0])), (2, (60, [5, 3], [3.0, 2.0]))], TERMS)
     assert ids(nearest, table, {"dimensions": 60, "values": {1: 1, 3: 2, 5: 3}}) == [2, 1]
