@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property
@@ -24,7 +25,7 @@ LIST_NO = "list_no"
 _LIST_METRIC = {INNER_PRODUCT: COSINE, L1: L2}
 
 
-class StoredIndex:
+class StoredIndex(ABC):
     """An index in a folder. Its settings are published with its entries, in one atomic step."""
 
     method: ClassVar[str]
@@ -37,6 +38,18 @@ class StoredIndex:
         self.metric: str = settings["metric"]
         self.parameters: Mapping[str, int] = settings["parameters"]
 
+    @classmethod
+    @abstractmethod
+    def build(cls, table: DataFrame, path: str, key: str, **options) -> Self:
+        """Index the table. An index already at ``path`` stays in use until the new one is complete."""
+
+    @classmethod
+    def open_or_build(cls, table: DataFrame, path: str, key: str, **options) -> Self:
+        """The index at ``path``, built from ``table`` only if there is none yet."""
+        if Table(table.sparkSession, f"{path}/entries").exists():
+            return cls.open(table.sparkSession, path)
+        return cls.build(table, path, key, **options)
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The last index that was completely written to ``path``."""
@@ -64,6 +77,10 @@ class StoredIndex:
         self.settings["built_version"] = self.table.version + 1
         self.table.replace(entries, partition_by=partition_by, properties=self.settings)
 
+    @abstractmethod
+    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
+        """Insert, replace or remove one row per key, in one atomic step; a streaming ``batch`` counts once."""
+
     def entries(self, *, as_built: bool = False) -> DataFrame:
         """The stored entries, or with ``as_built`` the entries before any update."""
         return self.table.read(self.settings["built_version"] if as_built else None)
@@ -78,15 +95,14 @@ class CentroidIndex(StoredIndex):
         stored = self._centroid_table.read(self.settings["centroid_version"])
         return settled(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
 
-    def learn_lists(self, rows: DataFrame, lists: int, passes: int) -> DataFrame:
-        """Learn and store the centroids, and return the indexable rows placed in their lists."""
+    def learn_lists(self, rows: DataFrame, lists: int, passes: int) -> None:
+        """Learn and store the centroids."""
         points = rows.select(quote(self.key), quote(self.column.name))
         seeds = seed_centroids(points, LIST_NO, self.column, self._list_metric, lists)
         learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=self._list_metric, passes=passes)
         described = {"column_name": self.column.name, "metric": self.metric, "lists": lists}
         learned = learned.withColumns({name: F.lit(value) for name, value in described.items()})
         self.settings["centroid_version"] = self._centroid_table.replace(learned).version
-        return self.place(rows)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The indexable rows with their ``list_no`` and ``centroid_distance``."""

@@ -26,6 +26,7 @@ from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
 from nearwise.plans.grid import TILE, Grid, TileShape
+from nearwise.plans.sizing import shuffle_tasks
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
@@ -34,8 +35,10 @@ DEFAULT_NEIGHBORS = 16
 DEFAULT_CONSTRUCTION_WIDTH = 64
 DEFAULT_SEARCH_WIDTH = 40
 
+SHARD = "shard_id"
+
 _MOST_LISTS = 4096
-_SHARDS_PER_TASK = 8
+_MOST_SHARDS_PER_FILE = 64
 _QUERIES_PER_WALK = 1024
 
 
@@ -65,21 +68,33 @@ class GraphIndex(CentroidIndex):
         column = resolve_sized(table, by)
         parameters = {"m": m, "ef_construction": ef_construction, "shard_rows": shard_rows}
         index = cls.define(table.sparkSession, path, key, column, metric, **parameters)
-        shards = index._in_shards(table.select(quote(key), quote(column.name))).groupBy(TILE)
-        schema = (
-            T.StructType()
-            .add(LIST_NO, T.IntegerType())
-            .add("shard_id", T.LongType())
-            .add("members", T.ArrayType(T.ArrayType(table.schema[key].dataType)))
-            .add("vectors", T.ArrayType(table.schema[column.name].dataType))
-            .add("neighbors", T.ArrayType(T.ArrayType(T.IntegerType())))
-        )
+        rows = table.select(quote(key), quote(column.name))
+        if column.kind != SPARSE:
+            index.learn_lists(rows, min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / shard_rows)), passes=1)
+        index.publish(index._linked(index._listed(rows)), [LIST_NO])
+        return index
 
-        def build_shard(shard: pa.Table) -> pa.Table:
-            return _build_shard(shard, Measure(column.name, column, metric), key, m, ef_construction)
+    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
+        """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed.
 
-        index.publish(shards.applyInArrow(build_shard, schema.toNullable()), partition_by=[LIST_NO])
-        return index
+        Only shards that hold a changed key are linked afresh, along with the half-empty shards of
+        lists that gain rows, so that many small updates do not leave many small shards.
+        """
+        key, vector, shards = quote(self.key), quote(self.column.name), self.entries()
+        arrivals = materialize(self._listed(changes.select(key, vector)))
+        keys = shards.selectExpr(LIST_NO, SHARD, "flatten(members) AS _keys")
+        touched = keys.selectExpr(SHARD, f"explode(_keys) AS {key}").join(changes, self.key, "left_semi")
+        roomy = keys.filter(f"2 * size(_keys) <= {self.parameters['shard_rows']}")
+        growing = roomy.join(arrivals.select(LIST_NO).distinct(), LIST_NO, "left_semi")
+        dissolved = materialize(touched.select(SHARD).union(growing.select(SHARD)).distinct())
+        staying = (
+            shards.join(dissolved, SHARD, "left_semi")
+            .selectExpr(LIST_NO, f"inline(arrays_zip(members, vectors)) AS (_keys, {vector})")
+            .selectExpr(LIST_NO, vector, f"explode(_keys) AS {key}")
+            .join(changes, self.key, "left_anti")
+        )
+        relinked = self._linked(arrivals.unionByName(staying)).unionByName(dissolved, allowMissingColumns=True)
+        self.table.upsert(relinked, [SHARD], remove="members IS NULL", batch=batch)
 
     def search(
         self,
@@ -111,7 +126,7 @@ class GraphIndex(CentroidIndex):
             visits,
             shards,
             [query_key],
-            "shard_id",
+            SHARD,
             row_bytes=self.parameters["shard_rows"] * self.column.typical_bytes,
             query_bytes=self.column.typical_bytes,
             on=[LIST_NO],
@@ -125,21 +140,40 @@ class GraphIndex(CentroidIndex):
         neighbor_ids = "transform(neighbors, near -> transform(near, node -> members[node][0]))"
         return (
             self.entries()
-            .selectExpr(LIST_NO, "shard_id", f"inline(arrays_zip(members, {neighbor_ids})) AS (keys, neighbor_ids)")
-            .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, "shard_id", "neighbor_ids")
+            .selectExpr(LIST_NO, SHARD, f"inline(arrays_zip(members, {neighbor_ids})) AS (keys, neighbor_ids)")
+            .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, SHARD, "neighbor_ids")
         )
 
-    def _in_shards(self, rows: DataFrame) -> DataFrame:
-        """The indexable rows with their list, shuffled by their shard, which is in ``TILE``."""
-        size = self.parameters["shard_rows"]
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        """The indexable rows with their list."""
         if self.column.kind == SPARSE:
-            rows = rows.filter(self.indexable).withColumn(LIST_NO, F.lit(0))
-        else:
-            lists = min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / size))
-            rows = self.learn_lists(rows, lists, passes=1).drop("centroid_distance")
-        rows = materialize(rows)
-        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, size))
-        return grid.place_rows(rows, [self.key]).repartition(grid.tasks(self.spark, _SHARDS_PER_TASK), TILE)
+            return rows.filter(self.indexable).withColumn(LIST_NO, F.lit(0))
+        return self.place(rows).drop("centroid_distance")
+
+    def _linked(self, listed: DataFrame) -> DataFrame:
+        """Listed rows as new shards, one row each, under ids that no earlier version has used."""
+        rows = materialize(listed)
+        key, degree, width = self.key, self.parameters["m"], self.parameters["ef_construction"]
+        measure = Measure(self.column.name, self.column, self.metric)
+        schema = (
+            T.StructType()
+            .add(LIST_NO, T.IntegerType())
+            .add(SHARD, T.LongType())
+            .add("members", T.ArrayType(T.ArrayType(rows.schema[key].dataType)))
+            .add("vectors", T.ArrayType(rows.schema[self.column.name].dataType))
+            .add("neighbors", T.ArrayType(T.ArrayType(T.IntegerType())))
+        )
+
+        def build_shard(shard: pa.Table) -> pa.Table:
+            return _build_shard(shard, measure, key, degree, width)
+
+        grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, self.parameters["shard_rows"]))
+        # Where shards abound, runs of them from one list share a task, and hence a file.
+        run = min(_MOST_SHARDS_PER_FILE, 1 + grid.crowded_tiles // (4 * shuffle_tasks(self.spark)))
+        placed = grid.place_rows(rows, [key]).selectExpr("*", f"{TILE} DIV {run} AS _run")
+        shards = placed.repartition(grid.tasks(self.spark, 4 * run), "_run").groupBy("_run", TILE)
+        linked = shards.applyInArrow(build_shard, schema.toNullable())
+        return linked.withColumn(SHARD, F.xxhash64(SHARD, F.lit(self.table.version + 1)))
 
 
 def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width: int) -> pa.Table:
@@ -156,7 +190,7 @@ def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width:
         "neighbors": list_array(link_nodes(measure.space(distinct, distinct), len(first), degree, width)),
     }
     whole = {name: pa.ListArray.from_arrays([0, len(first)], values) for name, values in nodes.items()}
-    return pa.table({LIST_NO: rows[LIST_NO][:1], "shard_id": rows[TILE][:1]} | whole)
+    return pa.table({LIST_NO: rows[LIST_NO][:1], SHARD: rows[TILE][:1]} | whole)
 
 
 def _search_shards(measure: Measure, key: str, limit: int, width: int, tile: Tile) -> Iterator[pa.Table]:

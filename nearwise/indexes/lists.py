@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearwise.columns import DEFAULT_LIMIT, DEFAULT_METRIC, L1, SPARSE, VectorColumn, quote, resolve_sized
 from nearwise.indexes.base import LIST_NO, CentroidIndex
 from nearwise.operators.joins import key_columns, nearest_join
+from nearwise.plans.sizing import block_rows, deal_out
 from nearwise.plans.tiles import QUERIES
 
 DEFAULT_LISTS = 100
@@ -44,16 +45,19 @@ class ListIndex(CentroidIndex):
         if metric == L1 or column.kind == SPARSE:
             raise ValueError("A list index supports neither the l1 metric nor sparse columns.")
         index = cls.define(table.sparkSession, path, key, column, metric, lists=lists)
-        entries = index.learn_lists(table, lists, passes)
-        index.publish(entries.hint("rebalance", LIST_NO), partition_by=[LIST_NO])
+        index.learn_lists(table, lists, passes)
+        entries = index.place(table)
+        # Rebalancing splits a crowded list, but would leave all folders of a small table to one task.
+        small = table.count() <= block_rows(table.sparkSession, column.typical_bytes)
+        index.publish(deal_out(entries, LIST_NO) if small else entries.hint("rebalance", LIST_NO), [LIST_NO])
         return index
 
-    def update(self, changes: DataFrame) -> None:
+    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
         """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed."""
         placed = self.place(changes)
         removed = changes.filter(~self.indexable).select(quote(self.key))
         rows = placed.unionByName(removed, allowMissingColumns=True)
-        self.table.upsert(rows, [self.key], remove=f"{LIST_NO} IS NULL")
+        self.table.upsert(rows, [self.key], remove=f"{LIST_NO} IS NULL", batch=batch)
 
     def search(
         self,

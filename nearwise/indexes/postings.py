@@ -20,6 +20,7 @@ from nearwise.functions.transforms import normalize
 from nearwise.indexes.base import StoredIndex
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.sizing import collect_if_small
+from nearwise.plans.workspace import materialize
 
 # A longer list of indices is no use as a file filter.
 _MOST_PUSHED_INDICES = 10_000
@@ -48,12 +49,16 @@ class PostingIndex(StoredIndex):
         if column.kind != SPARSE or metric not in (COSINE, INNER_PRODUCT):
             raise ValueError("A posting index needs a sparse column and the cosine or innerProduct metric.")
         index = cls.define(table.sparkSession, path, key, column, metric)
-        vector = quote(column.name)
-        entries = f"inline(arrays_zip({vector}.indices, {vector}.weights)) AS (index, weight)"
-        postings = index._scaled(table).selectExpr(quote(key), entries)
-        index.publish(postings.filter("weight != 0").sortWithinPartitions("index"))
+        index.publish(index._postings(table).sortWithinPartitions("index"))
         return index
 
+    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
+        """Insert or replace one row per key, writing only its postings. A row without a usable vector is removed."""
+        posting, changes = [self.key, "index"], materialize(changes.select(quote(self.key), quote(self.column.name)))
+        earlier = self.entries().join(changes, self.key, "left_semi").drop("weight")
+        postings = self._postings(changes).join(earlier, posting, "full").sortWithinPartitions("index")
+        self.table.upsert(postings, posting, remove="weight IS NULL", batch=batch)
+
     def search(self, queries: DataFrame, query_key: str, *, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """The nearest rows among those with a positive product, exactly, with ``rank`` and ``distance``.
 
@@ -72,6 +77,11 @@ class PostingIndex(StoredIndex):
         found = nearest_join(queries, rows, query_key, self.key, limit=limit, **options)
         return found.withColumn("distance", rounded(1 + F.col("distance"))) if self.metric == COSINE else found
 
+    def _postings(self, table: DataFrame) -> DataFrame:
+        vector = quote(self.column.name)
+        entries = f"inline(arrays_zip({vector}.indices, {vector}.weights)) AS (index, weight)"
+        return self._scaled(table).selectExpr(quote(self.key), entries).filter("weight != 0")
+
     def _scaled(self, table: DataFrame) -> DataFrame:
         rows = table.filter(self.indexable)
         if self.metric != COSINE:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, HAMMING, INNER_PRODUCT, JACCARD, L1, L2, resolve
+from nearwise.functions import parse_sparse, well_formed_or_null
 from nearwise.indexes import GraphIndex, ListIndex, PostingIndex
 from nearwise.indexes.base import StoredIndex
 from nearwise.indexes.lists import DEFAULT_LISTS, DEFAULT_PROBES
 from nearwise.jobs.common import MATCH_RADIUS
 from nearwise.operators.changes import invalid_changes, versioned, winning_changes
-from nearwise.plans.workspace import side_by_side
-from nearwise.sources.catalog import EMBEDDING, read_table
+from nearwise.plans.workspace import materialize, side_by_side
+from nearwise.sources.catalog import EMBEDDING, KEYWORDS, read_table
 from nearwise.sources.tables import Output
 
 
@@ -80,19 +81,7 @@ def ivf_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The index is built only if the output folder has none yet, such as one from ``ivf_index_build``.
     """
-    output = Output(spark, out_dir)
-    articles = read_table(spark, data_dir, "articles", "article_id", "updated_at", "embedding")
-    feed = read_table(spark, data_dir, "vector_changes")
-    try:
-        index = ListIndex.open(spark, output.folder("index"))
-    except FileNotFoundError:
-        index = ListIndex.build(articles, output.folder("index"), "article_id")
-    changes = winning_changes(versioned(articles), feed, "article_id", EMBEDDING)
-    side_by_side(
-        spark,
-        lambda: index.update(changes.select(articles.columns)),
-        lambda: output.write("quarantine", invalid_changes(feed, EMBEDDING)),
-    )
+    index = _after_feed(ListIndex, spark, data_dir, out_dir)
     before = index.entries(as_built=True).selectExpr("article_id", "updated_at AS indexed_at", "list_no AS old_list_no")
     changed = "updated_at IS DISTINCT FROM indexed_at AS changed"
     moves = index.entries().join(before, "article_id", "left")
@@ -121,11 +110,52 @@ def hnsw_jaccard_search(spark: SparkSession, data_dir: str, out_dir: str | None
     return _search(_build(GraphIndex, spark, data_dir, out_dir, "fingerprint", metric=JACCARD), data_dir)
 
 
+def hnsw_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the change feed to a stored graph, relinking only the shards it touches, and search the result.
+
+    The index is built only if the output folder has none yet, such as one from ``hnsw_index_build``.
+    """
+    return _search(_after_feed(GraphIndex, spark, data_dir, out_dir), data_dir)
+
+
 def sparse_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up to ten articles for every saved search by cosine of the keywords, through an inverted index."""
     return _search(_build(PostingIndex, spark, data_dir, out_dir, "keywords"), data_dir)
 
 
+def sparse_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put every article's newest valid keyword upload into a stored inverted index, and search the result."""
+    articles = read_table(spark, data_dir, "articles", "article_id", "keywords")
+    index = PostingIndex.open_or_build(articles, Output(spark, out_dir).folder("index"), "article_id")
+    newest = (
+        read_table(spark, data_dir, "vector_uploads")
+        .filter("by_column = 'keywords'")
+        .withColumn("keywords", parse_sparse("vector_text"))
+        .withColumn("keywords", well_formed_or_null(KEYWORDS))
+        .groupBy("article_id")
+        .agg(F.expr("max_by(keywords, upload_id) FILTER (WHERE keywords IS NOT NULL) AS keywords"))
+    )
+    index.update(newest.filter("keywords IS NOT NULL").join(articles, "article_id", "left_semi"))
+    return _search(index, data_dir)
+
+
+def _after_feed[Index: StoredIndex](
+    method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None
+) -> Index:
+    """The stored index of the embeddings with the feed applied to it; invalid changes are quarantined."""
+    output = Output(spark, out_dir)
+    articles = read_table(spark, data_dir, "articles", "article_id", "updated_at", "embedding")
+    feed = read_table(spark, data_dir, "vector_changes")
+    index, changes, _ = side_by_side(
+        spark,
+        lambda: method.open_or_build(articles, output.folder("index"), "article_id"),
+        lambda: materialize(winning_changes(versioned(articles), feed, "article_id", EMBEDDING)),
+        lambda: output.write("quarantine", invalid_changes(feed, EMBEDDING)),
+    )
+    index.update(changes.select(articles.columns))
+    return index
+
+
 def _build[Index: StoredIndex](
     method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None, by: str, *details: str, **options
 ) -> Index:

@@ -1,7 +1,22 @@
-"""The one result of ``nearwise.jobs.indexing`` that does not depend on learned centroids, as DuckDB SQL."""
+"""The results of ``nearwise.jobs.indexing`` that do not depend on learned centroids, as DuckDB SQL."""
 
 from nearwise.jobs import sql_terms as t
-from nearwise.jobs.searches_sql import nearest_where
+from nearwise.jobs.loading_sql import LOAD_SPARSE_LITERALS
 
-SPARSE_INDEX_SEARCH = f"""
-    SELECT * FROM {nearest_where(t.sparse_cosine("s.v", "a.v"), "keywords", t.HAS_KEYWORDS)} WHERE distance < 1"""
+_ARTICLES_AFTER_UPLOADS = f"""(
+    SELECT article_id, coalesce(newest, keywords) AS keywords
+    FROM articles LEFT JOIN (
+        SELECT article_id, arg_max(struct_pack(dimensions := 30000, indices, weights), upload_id) AS newest
+        FROM ({LOAD_SPARSE_LITERALS}) WHERE status = 'ok' GROUP BY article_id
+    ) USING (article_id)
+)"""
+
+
+def _nearest_by_keywords(articles: str) -> str:
+    sides = (f"(SELECT *, keywords AS v FROM {rows} WHERE {t.HAS_KEYWORDS})" for rows in ("saved_searches", articles))
+    return f"SELECT * FROM {t.nearest_articles(t.sparse_cosine('s.v', 'a.v'), *sides)} WHERE distance < 1"
+
+
+SPARSE_INDEX_SEARCH = _nearest_by_keywords("articles")
+
+SPARSE_INDEX_UPDATE = _nearest_by_keywords(_ARTICLES_AFTER_UPLOADS)

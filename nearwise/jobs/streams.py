@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import avg_vector, condition, has_direction, is_well_formed, similarity_of
+from nearwise.indexes import ListIndex
 from nearwise.jobs.common import CLOSE_SIMILARITY, NEAR_COPY_BITS, article_versions, category_centroids, utc_date
 from nearwise.operators.bit_pairs import hamming_join
 from nearwise.operators.changes import live_rows
@@ -24,7 +25,7 @@ from nearwise.plans.tiles import TABLE
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize, side_by_side
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, read_directed, read_stream, read_table
-from nearwise.sources.tables import Output
+from nearwise.sources.tables import Output, Table
 from nearwise.streaming.batches import drain
 from nearwise.streaming.upkeep import merge_changes, merge_nearest, merge_votes
 
@@ -56,9 +57,7 @@ def stream_nearest_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_merge_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored vectors current from a stream of upserts and deletes, in whatever order they arrive."""
     output = Output(spark, out_dir)
-    vectors, quarantine = output.table("vectors"), output.table("quarantine")
-    if not vectors.exists():
-        vectors.replace(article_versions(spark, data_dir))
+    vectors, quarantine = _stored_vectors(output, data_dir), output.table("quarantine")
     drain(
         read_stream(spark, data_dir, "vector_changes"),
         lambda feed, batch: merge_changes(vectors, quarantine, feed, "article_id", EMBEDDING, batch),
@@ -67,6 +66,25 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return live_rows(vectors.read()).drop("outcome")
 
 
+def stream_index_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a stored list index searchable while upserts and deletes stream in, and list what it holds.
+
+    The stored vectors decide which change wins; the index then copies their state for the touched articles.
+    """
+    output = Output(spark, out_dir)
+    vectors, quarantine = _stored_vectors(output, data_dir), output.table("quarantine")
+    indexed = ["article_id", "tenant_id", "updated_at", "embedding"]
+    index = ListIndex.open_or_build(vectors.read().select(indexed), output.folder("index"), "article_id")
+
+    def apply(feed: DataFrame, batch: int | None) -> None:
+        merge_changes(vectors, quarantine, feed, "article_id", EMBEDDING, batch)
+        touched = vectors.read().join(feed.select("article_id").distinct(), "article_id", "left_semi")
+        index.update(materialize(touched.select(indexed)), batch=batch)
+
+    drain(read_stream(spark, data_dir, "vector_changes"), apply, output.checkpoint)
+    return index.entries().select("article_id", "tenant_id", "updated_at", "list_no")
+
+
 def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever an incoming embedding is very similar to a saved search."""
     output = Output(spark, out_dir)
@@ -167,6 +185,12 @@ def stream_category_tagging(spark: SparkSession, data_dir: str, out_dir: str | N
     return tags.read()
 
 
+def _stored_vectors(output: Output, data_dir: str) -> Table:
+    """The job's versioned copy of the articles' embeddings, which its first run writes."""
+    vectors = output.table("vectors")
+    return vectors if vectors.exists() else vectors.replace(article_versions(output.spark, data_dir))
+
+
 def _upserts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stream of upserts, each once."""
     feed = read_stream(spark, data_dir, "vector_changes")

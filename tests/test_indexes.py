@@ -133,6 +133,38 @@ def test_every_row_is_a_node_with_distinct_other_neighbors(spark, tmp_path, coun
     assert index.search(frame(spark, rows[:1], POINTS, "q"), "q").count() == min(10, count)
 
 
+@pytest.mark.parametrize(("column", "metric"), [(POINTS, "cosine"), (TERMS, "l1")])
+def test_a_graph_takes_inserts_moves_and_removals_repeatedly(spark, tmp_path, column, metric):
+    maker = Vectors(column)
+    rows, changes, asked = maker.rows(400, copies=0.33), maker.rows(150, odd=0.3), maker.rows(15)
+    index = hnsw(frame(spark, rows, column), str(tmp_path), "id", metric=metric, m=6, shard_rows=100)
+    for _ in range(2):
+        index.update(frame(spark, changes, column))
+    index, current = GraphIndex.open(spark, str(tmp_path)), list((dict(rows) | dict(changes)).items())
+    usable = [(key,) for key, vector in current if brute_force.distance(metric, vector, vector, column) == 0]
+    assert_same_rows(index.nodes().select("id"), usable)
+    found = rows_of(index.search(frame(spark, asked, column, "q"), "q"))
+    assert_good_approximation(found, asked, current, column, metric, 0.9)
+
+
+def test_a_small_update_of_a_graph_relinks_only_the_shard_it_touches(spark, tmp_path):
+    rows = Vectors(POINTS).rows(400, odd=0)
+    index = hnsw(frame(spark, rows, POINTS), str(tmp_path), "id", m=4, shard_rows=100)
+    index.update(frame(spark, [(rows[0][0], None)], POINTS))
+    before, after = (set(rows_of(index.entries(as_built=early).select("shard_id"))) for early in (True, False))
+    assert len(before) > 5 and len(before - after) == len(after - before) == 1
+
+
+def test_postings_follow_inserts_replacements_and_removals(spark, tmp_path):
+    maker = Vectors(TERMS)
+    rows, asked, feeds = maker.rows(200), maker.rows(10), [maker.rows(80, odd=0.3) for _ in range(2)]
+    index = PostingIndex.build(frame(spark, rows, TERMS), str(tmp_path), "id")
+    for changes in feeds:
+        index.update(frame(spark, changes, TERMS))
+    expected = exact(asked, dict(rows + feeds[0] + feeds[1]).items(), TERMS, "cosine")
+    assert_same_rows(index.search(frame(spark, asked, TERMS, "q"), "q"), [hit for hit in expected if hit[3] < 1])
+
+
 def test_postings_give_the_exact_rows_with_a_positive_product(spark, tmp_path):
     maker = Vectors(TERMS)
     rows, asked = maker.rows(200), [*maker.rows(10), (99, (60, [9], [-1.0]))]

@@ -27,6 +27,7 @@ RECALLS = {
     "ivf_inner_product_search": (t.nearest_articles(t.negated_dot("s.v", "a.v")), 0.7),
     "ivf_hamming_search": (searches_sql.NEAREST_JOIN_HAMMING, 0.7),
     "hnsw_search": (t.nearest_articles(), 0.9),
+    "hnsw_index_update": (t.nearest_articles(articles=t.vectors(t.ARTICLES_AFTER_CHANGES, "article_id")), 0.9),
     "hnsw_half_l1_search": (by_images(t.l1), 0.9),
     "hnsw_jaccard_search": (searches_sql.NEAREST_JOIN_JACCARD, 0.9),
 }

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nearwise import Table
+from nearwise import ListIndex, Table
 from nearwise.jobs import streams, streams_sql
+from nearwise.sources.catalog import EMBEDDING
 from nearwise.streaming.batches import drain
-from tests import made_up
-from tests.comparing import assert_same_rows, run_sql
+from tests import brute_force, made_up
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 STREAMED_TABLE = {
     streams.stream_nearest_requests: "search_requests",
@@ -29,9 +30,9 @@ def drain_but_stop_before_the_commit(stream, handle, checkpoint, **options):
     drain(stream, write_then_stop, checkpoint, **options)
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
-def test_a_stream_resumes_without_losing_or_repeating_results(spark, awkward, tmp_path, monkeypatch, job):
-    name, out_dir = STREAMED_TABLE[job], str(tmp_path / "out")
+def stop_in_the_second_batch(spark, awkward, tmp_path, monkeypatch, job, name: str) -> tuple[str, str]:
+    """Let the table ``name`` arrive in two overlapping files, and return the input and output folders."""
+    out_dir = str(tmp_path / "out")
     data_dir = made_up.write_tables(tmp_path / "in", {table: rows for table, rows in awkward.items() if table != name})
     arrivals, half = tmp_path / "in" / f"{name}.parquet", len(awkward[name]) // 2
 
@@ -41,7 +42,13 @@ def test_a_stream_resumes_without_losing_or_repeating_results(spark, awkward, tm
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(streams, "drain", drain_but_stop_before_the_commit)
         job(spark, data_dir, out_dir)
+    return data_dir, out_dir
 
+
+@pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
+def test_a_stream_resumes_without_losing_or_repeating_results(spark, awkward, tmp_path, monkeypatch, job):
+    name = STREAMED_TABLE[job]
+    data_dir, out_dir = stop_in_the_second_batch(spark, awkward, tmp_path, monkeypatch, job, name)
     assert_same_rows(job(spark, data_dir, out_dir), run_sql(data_dir, getattr(streams_sql, job.__name__.upper())))
     for set_aside in (Table(spark, f"{out_dir}/{table}") for table in ("quarantine", "rejected")):
         if set_aside.exists():
@@ -49,6 +56,18 @@ def test_a_stream_resumes_without_losing_or_repeating_results(spark, awkward, tm
             assert 0 < len(keys) == len(keys.unique())
 
 
+def test_a_streamed_index_holds_the_merged_articles_in_their_nearest_lists(spark, awkward, tmp_path, monkeypatch):
+    job = streams.stream_index_changes
+    data_dir, out_dir = stop_in_the_second_batch(spark, awkward, tmp_path, monkeypatch, job, "vector_changes")
+    entries, centroids = job(spark, data_dir, out_dir), rows_of(ListIndex.open(spark, f"{out_dir}/index").centroids)
+    expected = [
+        (key, tenant, updated_at, list_no)
+        for key, tenant, vector, updated_at in rows_of(run_sql(data_dir, streams_sql.STREAM_MERGE_CHANGES))
+        for list_no, _, _ in brute_force.nearest(vector, centroids, EMBEDDING, "cosine")[:1]
+    ]
+    assert_same_rows(entries, expected)
+
+
 def test_a_stream_on_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "vector_changes.parquet").mkdir()
     assert streams.stream_daily_centroids(spark, str(tmp_path)).count() == 0
