@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from nearwise.columns import BIT, DENSE, HALF, SPARSE, VectorColumn, declare, vector_columns
+from nearwise.functions.sql import register_functions
 from nearwise.indexes import GraphIndex, ListIndex, PostingIndex, hnsw, ivfflat, vector_index
 from nearwise.operators.audit import check_vectors
 from nearwise.operators.bit_pairs import hamming_join, hamming_pairs, jaccard_pairs
@@ -43,6 +44,7 @@ __all__ = [
     "nearest_join",
     "radius_groups",
     "radius_pairs",
+    "register_functions",
     "rerank_join",
     "similar_to",
     "similar_to_join",
