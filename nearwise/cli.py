@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from nearwise.jobs import JOBS
@@ -14,6 +15,8 @@ from nearwise.sources.tables import Output
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("nearwise").setLevel(logging.INFO)
     job, spark = JOBS[name], build_session(f"nearwise {name}")
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, INNER_PRODUCT, L1, L2, VectorColumn, quote
 from nearwise.functions.validity import has_direction, is_well_formed
+from nearwise.operators.calibration import trial_rows
 from nearwise.operators.clustering import assign, refine, seed_centroids
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.sizing import collect_if_small, settled
@@ -100,9 +101,10 @@ class CentroidIndex(StoredIndex):
         points = rows.select(quote(self.key), quote(self.column.name))
         seeds = seed_centroids(points, LIST_NO, self.column, self._list_metric, lists)
         learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=self._list_metric, passes=passes)
+        self.centroids = learned = settled(learned, 2 * self.column.typical_bytes)
         described = {"column_name": self.column.name, "metric": self.metric, "lists": lists}
-        learned = learned.withColumns({name: F.lit(value) for name, value in described.items()})
-        self.settings["centroid_version"] = self._centroid_table.replace(learned).version
+        stored = learned.withColumns({name: F.lit(value) for name, value in described.items()})
+        self.settings["centroid_version"] = self._centroid_table.replace(stored).version
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The indexable rows with their ``list_no`` and ``centroid_distance``."""
@@ -118,6 +120,16 @@ class CentroidIndex(StoredIndex):
         visits = nearest_join(queries, lists, query_key, LIST_NO, limit=probes, **options)
         return visits.withColumnRenamed("rank", "probe").drop("distance")
 
+    def needed_probes(self, listed: DataFrame, lists: int, recall: float) -> int:
+        """How many lists a few of the ``listed`` rows must read to meet ``recall`` of their true neighbors.
+
+        Copies are not counted, since they always share a list.
+        """
+        trial = trial_rows(listed.drop(LIST_NO).withColumnRenamed(self.key, "_trial"), self.column.typical_bytes)
+        neighbors = nearest_join(trial, listed, "_trial", self.key, by=self.column, metric=self.metric, offset=1)
+        met = neighbors.filter("distance != 0").join(self.nearest_lists(trial, "_trial", lists), ["_trial", LIST_NO])
+        return met.agg(F.percentile_approx("probe", recall)).first()[0] or 1
+
     def visited(self, visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The visits, computed once, and the entries narrowed to the folders of the visited lists."""
         visits = settled(visits, self.column.typical_bytes)

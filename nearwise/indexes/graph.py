@@ -38,6 +38,8 @@ DEFAULT_SEARCH_WIDTH = 40
 SHARD = "shard_id"
 
 _MOST_LISTS = 4096
+_LISTS_WORTH_A_TRIAL = 32
+_NEIGHBORS_IN_PROBED_LISTS = 0.97
 _MOST_SHARDS_PER_FILE = 64
 _QUERIES_PER_WALK = 1024
 
@@ -68,10 +70,14 @@ class GraphIndex(CentroidIndex):
         column = resolve_sized(table, by)
         parameters = {"m": m, "ef_construction": ef_construction, "shard_rows": shard_rows}
         index = cls.define(table.sparkSession, path, key, column, metric, **parameters)
-        rows = table.select(quote(key), quote(column.name))
+        rows, lists = table.select(quote(key), quote(column.name)), 1
         if column.kind != SPARSE:
-            index.learn_lists(rows, min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / shard_rows)), passes=1)
-        index.publish(index._linked(index._listed(rows)), [LIST_NO])
+            lists = min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / shard_rows))
+            index.learn_lists(rows, lists, passes=1)
+        listed = materialize(index._listed(rows))
+        if lists >= _LISTS_WORTH_A_TRIAL:
+            index.settings["probes"] = index.needed_probes(listed, lists, _NEIGHBORS_IN_PROBED_LISTS)
+        index.publish(index._linked(listed), [LIST_NO])
         return index
 
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
@@ -93,8 +99,9 @@ class GraphIndex(CentroidIndex):
             .selectExpr(LIST_NO, vector, f"explode(_keys) AS {key}")
             .join(changes, self.key, "left_anti")
         )
-        relinked = self._linked(arrivals.unionByName(staying)).unionByName(dissolved, allowMissingColumns=True)
-        self.table.upsert(relinked, [SHARD], remove="members IS NULL", batch=batch)
+        relinked = self._linked(materialize(arrivals.unionByName(staying)))
+        replaced = relinked.unionByName(dissolved, allowMissingColumns=True)
+        self.table.upsert(replaced, [SHARD], remove="members IS NULL", batch=batch)
 
     def search(
         self,
@@ -108,14 +115,15 @@ class GraphIndex(CentroidIndex):
         """``limit`` near rows per query, or all if fewer, with ``rank`` and true ``distance``.
 
         A query walks the shards of its ``probes`` nearest lists with a beam of ``ef_search`` nodes.
-        By default it visits twice the square root of the lists, and never fewer than ``limit``.
+        By default it visits twice the square root of the lists, or more where a trial during the
+        build showed the need, and never fewer than ``limit``.
         """
         shards, queries = self.entries(), queries.filter(self.indexable)
         if self.column.kind == SPARSE:
             visits = queries.withColumn(LIST_NO, F.lit(0))
         else:
             filled = shards.agg(F.collect_set(LIST_NO)).first()[0]
-            probes = max(limit, probes or 2 * math.isqrt(len(filled)))
+            probes = max(limit, probes or max(2 * math.isqrt(len(filled)), self.settings.get("probes", 1)))
             lists = self.centroids.filter(self.in_lists(filled))
             visits, shards = self.visited(self.nearest_lists(queries, query_key, probes, lists).drop("probe"), shards)
         key_type = shards.schema["members"].dataType.elementType.elementType
@@ -150,9 +158,8 @@ class GraphIndex(CentroidIndex):
             return rows.filter(self.indexable).withColumn(LIST_NO, F.lit(0))
         return self.place(rows).drop("centroid_distance")
 
-    def _linked(self, listed: DataFrame) -> DataFrame:
+    def _linked(self, rows: DataFrame) -> DataFrame:
         """Listed rows as new shards, one row each, under ids that no earlier version has used."""
-        rows = materialize(listed)
         key, degree, width = self.key, self.parameters["m"], self.parameters["ef_construction"]
         measure = Measure(self.column.name, self.column, self.metric)
         schema = (

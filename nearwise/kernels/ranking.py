@@ -22,7 +22,7 @@ from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import DenseRows, SparseRows
 
 _PAIRS_PER_BATCH = 1 << 16
-_LEAST_LANES, _LANES_PER_PLACE = 32, 4
+_LEAST_LANES, _LANES_PER_PLACE, _NARROWEST_LANE = 32, 4, 12
 # Farther than any two single-precision vectors can be apart, yet safe to square.
 _HIGHEST_BOUND = 1e150
 
@@ -221,9 +221,10 @@ class _Search:
         else:
             starts = np.flatnonzero(run_starts(self.rows.contenders[rows]))
         lanes = starts[:: max(1, len(starts) // (_LEAST_LANES + _LANES_PER_PLACE * int(places.max(initial=0))))]
-        best = np.sort(np.fmin.reduceat(scores, lanes, axis=1), axis=1)
-        place = places.clip(1, len(lanes)).astype(np.intp) - 1
-        return np.where(places > len(lanes), np.inf, best[np.arange(len(best)), place])
+        if self.rows.contenders is not None or scores.shape[1] >= _NARROWEST_LANE * len(lanes):
+            scores = np.fmin.reduceat(scores, lanes, axis=1)
+        best, count = np.sort(scores, axis=1), scores.shape[1]
+        return np.where(places > count, np.inf, best[np.arange(len(best)), places.clip(1, count).astype(np.intp) - 1])
 
     def _measure(self, pairs: _Pairs) -> _Pairs:
         """The screened pairs that are allowed and meet the thresholds, with their distances."""

@@ -20,6 +20,7 @@ from nearwise.kernels.vectors import DenseRows, SparseRows
 # Squares of longer vectors could overflow single precision.
 _LONGEST_SINGLE = 1e15
 _PAIRS_PER_STEP = 1024
+_CACHED_SCORES = 1 << 14
 _SHARED_ENTRIES_PER_STEP = 1 << 21
 
 
@@ -153,14 +154,20 @@ class BitSpace(Space):
         self.estimates_are_exact = True
 
     def estimate(self, queries: slice, rows: slice) -> np.ndarray:
-        return self._distance(np.arange(queries.start, queries.stop)[:, None], rows)
+        asking = np.arange(queries.start, queries.stop)[:, None]
+        scores = np.empty((len(asking), rows.stop - rows.start))
+        for step in slabs(slice(0, len(asking)), _CACHED_SCORES // max(1, scores.shape[1])):
+            scores[step] = self._distance(asking[step], rows)
+        return scores
 
     def _distance(self, queries: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        shared = np.int32(0)
-        for left, right in zip(self.left, self.right):
-            shared = shared + np.bitwise_count(left[queries] & right[rows])
-        either = self.left_lengths[queries] + self.right_lengths[rows] - shared
-        return either - shared if self.metric == HAMMING else 1 - shared / np.maximum(either, 1)
+        def ones(combine: np.ufunc) -> np.ndarray:
+            words = (combine(left[queries], right[rows]) for left, right in zip(self.left, self.right))
+            return sum(map(np.bitwise_count, words), np.int32(0)).astype(np.float64)
+
+        if self.metric == HAMMING:
+            return ones(np.bitwise_xor)
+        return 1 - ones(np.bitwise_and) / np.maximum(ones(np.bitwise_or), 1)
 
     @staticmethod
     def _words(bits: np.ndarray) -> np.ndarray:

@@ -21,7 +21,9 @@ def trial_rows(table: DataFrame, row_bytes: int) -> DataFrame:
     return settled(table.sample(fraction=share, seed=0), row_bytes)
 
 
-def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, unit: str | None, **search) -> float:
+def needed_reach(
+    tree: CellTree, trial: DataFrame, table: DataFrame, recall: float, *, unit: str | None, **search
+) -> float:
     """The reach at which the trial rows visit the cells of ``recall`` of their true partners.
 
     The partners are found exactly, in one scan, by ``nearest_join`` with the ``search`` options.
@@ -29,8 +31,7 @@ def needed_reach(tree: CellTree, table: DataFrame, recall: float, *, unit: str |
     higher, so that the whole table reaches ``recall`` too.
     """
     key, column = quote(tree.key), tree.column
-    table = table.select(key, *map(quote, (*tree.on, column.name)))
-    trial = trial_rows(table, column.typical_bytes)
+    trial, table = (side.select(key, *map(quote, (*tree.on, column.name))) for side in (trial, table))
     search |= {"by": column, "on": tree.on, "small": QUERIES, "carry": TABLE}
     partners = nearest_join(trial.withColumnRenamed(tree.key, "_trial"), table, "_trial", tree.key, **search)
     homes = tree.route(partners.filter("distance > 0"), STAY_HOME).select("_trial", CELL)

@@ -13,6 +13,8 @@ from nearwise.plans.workspace import materialize
 
 MEMBERS = "_members"
 
+_SAMPLED_PER_FULL_BUNDLE = 64
+
 
 def bundle_copies(table: DataFrame, key: str, column: VectorColumn, on: Sequence[str] = ()) -> DataFrame | None:
     """The table with every large group of copies reduced to a few rows, or None if it has no such group.
@@ -25,8 +27,11 @@ def bundle_copies(table: DataFrame, key: str, column: VectorColumn, on: Sequence
     identity, key = [*map(quote, on), quote(column.name)], quote(key)
     rows = table.selectExpr(key, *identity, f"xxhash64({', '.join(identity)}) AS _digest")
     rows = rows.filter(f"{quote(column.name)} IS NOT NULL")
-    large = rows.groupBy("_digest").count().filter(f"count > {max(1, size // 4)}")
-    large = lookup_side(large.selectExpr("_digest", f"ceil(count / {size}) AS _bundles"))
+    # A sample finds the large groups; it decides how the work is split, not its result.
+    share = min(1.0, _SAMPLED_PER_FULL_BUNDLE / size)
+    counts = rows.sample(fraction=share, seed=0).groupBy("_digest").count()
+    large = counts.filter(f"count > {max(1, share * size // 4)}")
+    large = lookup_side(large.selectExpr("_digest", f"ceil(count / {share * size}D) AS _bundles"))
     if large is None:
         return None
     bundles = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nearwise.columns import (
     COSINE,
@@ -36,9 +37,8 @@ _BOUND = "_bound"
 _BLOCKS_WORTH_PRUNING = 8
 _MOST_VISITED_SHARE = 0.25
 
-# Every visit to a cell ships a vector and brings back a full list, which costs as much as some
-# thousands of comparisons. Approximate lists are therefore cheapest with few, large cells.
-_APPROXIMATE_CELLS_PER_BLOCK = 4
+# Rows that visit more cells than this search their own first, so that the others return only better neighbors.
+_VISITS_WORTH_A_BOUND = 6
 
 
 def similar_to_join(
@@ -101,10 +101,14 @@ def approximate_neighbors(
     rows = _usable(table.select(quote(key), quote(column.name)), column, metric)
     bundles = bundle_copies(rows, key, column)
     rows = rows if bundles is None else bundles
-    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE, cells_per_block=_APPROXIMATE_CELLS_PER_BLOCK)
-    reach = needed_reach(tree, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
-    visitors = tree.route(rows, Reach(reach, reach, TO_CENTROID), written=True)
-    return _search_cells(visitors, bundles, key, limit, options)
+    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
+    trial = trial_rows(rows, column.typical_bytes)
+    needed = needed_reach(tree, trial, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
+    reach = Reach(needed, needed, TO_CENTROID)
+    if tree.route(trial, reach).count() > _VISITS_WORTH_A_BOUND * trial.count():
+        homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
+        rows, options = _bounded(homes, homes, tree, metric, limit), options | {"max_distance": _BOUND}
+    return _search_cells(tree.route(rows, reach, written=True), bundles, key, limit, options)
 
 
 def _usable(rows: DataFrame, column: VectorColumn, metric: str) -> DataFrame:
@@ -122,18 +126,23 @@ def _visit_within_bounds(
     rows = _usable(rows, column, metric)
     tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
     homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
-    housemates = homes.drop(MEMBERS).withColumnRenamed(key, NEIGHBOR)
-    options = {"by": column, "metric": metric, "on": [*on, CELL], "limit": 1, "offset": limit}
+    radius = F.sqrt(2 * F.col(_BOUND)) if metric == COSINE else F.col(_BOUND)
+    trial = _bounded(trial_rows(homes, column.typical_bytes), homes, tree, metric, limit, QUERIES)
+    if visited_share(tree, trial.withColumn("_radius", radius), "_radius") > _MOST_VISITED_SHARE:
+        return None
+    bounded = _bounded(homes, homes, tree, metric, limit).withColumn("_radius", radius)
+    return tree.route(bounded, Reach(1, 1, "_radius"), written=True).drop("_radius")
 
-    def bounded(asking: DataFrame, small: str | None) -> DataFrame:
-        last = nearest_join(asking, housemates, key, NEIGHBOR, small=small, **options).select(quote(key), "distance")
-        bound = f"coalesce(distance * (1 + 1e-9) + 2e-9, double('Inf')) AS {_BOUND}"
-        radius = f"sqrt(2 * {_BOUND}) AS _radius" if metric == COSINE else f"{_BOUND} AS _radius"
-        return asking.join(last, key, "left").selectExpr("*", bound).selectExpr("*", radius).drop(CELL, "distance")
 
-    if visited_share(tree, bounded(trial_rows(homes, column.typical_bytes), QUERIES), "_radius") > _MOST_VISITED_SHARE:
-        return None
-    return tree.route(bounded(homes, None), Reach(1, 1, "_radius"), written=True).drop("_radius")
+def _bounded(
+    asking: DataFrame, homes: DataFrame, tree: CellTree, metric: str, limit: int, small: str | None = None
+) -> DataFrame:
+    """Rows of ``homes`` with a ``_BOUND`` instead of their cell: the distance of their last neighbor in it."""
+    key, housemates = tree.key, homes.drop(MEMBERS).withColumnRenamed(tree.key, NEIGHBOR)
+    options = {"by": tree.column, "metric": metric, "on": [*tree.on, CELL], "limit": 1, "offset": limit, "small": small}
+    last = nearest_join(asking.drop(MEMBERS), housemates, key, NEIGHBOR, **options).select(quote(key), "distance")
+    bound = f"coalesce(distance * (1 + 1e-9) + 2e-9, double('Inf')) AS {_BOUND}"
+    return asking.join(last, key, "left").selectExpr("*", bound).drop(CELL, "distance")
 
 
 def _search_cells(visitors: DataFrame, bundles: DataFrame | None, key: str, limit: int, options: dict) -> DataFrame:

@@ -22,7 +22,7 @@ from nearwise.kernels.exclusions import NotAfter
 from nearwise.kernels.forests import link_tile
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
-from nearwise.operators.calibration import needed_reach
+from nearwise.operators.calibration import needed_reach, trial_rows
 from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships, unbundle_pairs
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
@@ -171,6 +171,7 @@ class _RadiusSearch:
         reach = radius = math.sqrt(2 * max(self.max_distance, 0)) if metric == COSINE else self.max_distance
         if recall < 1:
             pairs = {"metric": metric, "limit": None, "max_distance": self.max_distance}
-            reach = max(needed_reach(tree, rows, recall, unit=None, **pairs), _LEAST_REACH * radius)
+            trial = trial_rows(rows, column.typical_bytes)
+            reach = max(needed_reach(tree, trial, rows, recall, unit=None, **pairs), _LEAST_REACH * radius)
         routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
         return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])

@@ -42,8 +42,9 @@ class Reach:
     """How far from a vector a cell's border may lie for the vector to visit that cell.
 
     ``from_home`` applies while the vector is in its own cell, ``abroad`` inside a cell that it
-    visits. Both are plain distances, or multiples of a ``unit``: a column of the routed table, or
-    ``TO_CENTROID`` for the vector's distance to its nearest centroid.
+    visits. Both are plain distances, or multiples of the routed table's column ``unit``. With
+    ``TO_CENTROID`` they are instead the share by which the squared distance to a cell's centroid may
+    exceed that to the nearest one. That bounds nothing, but finds the most neighbors per visit.
     """
 
     from_home: float
@@ -66,20 +67,13 @@ class CellTree:
 
     @classmethod
     def learn(
-        cls,
-        table: DataFrame,
-        key: str,
-        column: VectorColumn,
-        on: Sequence[str],
-        *,
-        spherical: bool,
-        cells_per_block: int = _CELLS_PER_BLOCK,
+        cls, table: DataFrame, key: str, column: VectorColumn, on: Sequence[str], *, spherical: bool
     ) -> CellTree:
         """Learn cells for the large groups of a table of well-formed vectors."""
         tree = cls(key, column, tuple(on), spherical)
         block = block_rows(table.sparkSession, column.typical_bytes)
         # The children of a cell must fit one block, so that a vector sees them all at once.
-        cell_rows, children = max(2, block // cells_per_block), min(_MOST_CHILDREN, block)
+        cell_rows, children = max(2, block // _CELLS_PER_BLOCK), min(_MOST_CHILDREN, block)
         while len(tree.levels) < _MOST_LEVELS:
             placed = tree.route(table, STAY_HOME)
             large = lookup_side(placed.groupBy(CELL).count().filter(f"count > {4 * cell_rows}"))
@@ -142,9 +136,9 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     stops = [(staying, cells[staying], at_home[staying], detours[staying])]
     for slab, own_children in pair_slabs(point_groups[points], child_groups[children], _GAPS_PER_SLAB):
         moving, offered = points[slab], children[own_children]
-        nearest, to_centroid, gaps = _border_gaps(vectors[moving], centroids[offered])
-        if reach.unit:
-            gaps /= to_centroid if reach.unit == TO_CENTROID else tile.queries[reach.unit].to_numpy()[moving, None]
+        nearest, gaps = _gaps(vectors[moving], centroids[offered], relative=reach.unit == TO_CENTROID)
+        if reach.unit not in (None, TO_CENTROID):
+            gaps /= tile.queries[reach.unit].to_numpy()[moving, None]
         visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
         visited[np.arange(len(nearest)), nearest] = True
         point, child = np.nonzero(visited)
@@ -159,8 +153,8 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     yield tile.queries.append_column("_stops", pa.ListArray.from_arrays(offsets, listed))
 
 
-def _border_gaps(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's nearest centroid, its distance to it, and its gaps to the other cells.
+def _gaps(points: np.ndarray, centroids: np.ndarray, *, relative: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centroid, and its gaps to the other cells' borders or, if ``relative``, centroids.
 
     A border is the plane halfway between two centroids. Rounding errors are taken off, so a gap is never overstated.
     """
@@ -168,6 +162,7 @@ def _border_gaps(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray,
     nearest, least = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
     sizes = row_dots(centroids, centroids)
     error = 1e-12 * ((row_dots(points, points) + sizes[nearest])[:, None] + sizes) + 1e-300
-    spans = np.sqrt(squared_distances(centroids, centroids)[nearest].clip(0) + error)
-    gaps = (squares - least - error).clip(0) / (2 * spans)
-    return nearest, np.sqrt(least.clip(1e-300)), gaps
+    excess = (squares - least - error).clip(0)
+    if relative:
+        return nearest, excess / (least.clip(0) + error)
+    return nearest, excess / (2 * np.sqrt(squared_distances(centroids, centroids)[nearest].clip(0) + error))

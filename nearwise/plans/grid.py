@@ -7,10 +7,12 @@ pair meets exactly once, no task grows with the group, and a retried task cuts t
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import quote
@@ -21,27 +23,29 @@ TILE, AS_QUERY, AS_ROW = "_tile", "_as_query", "_as_row"
 
 _BLOCKS = ("_query_blocks", "_row_blocks")
 _MOST_TASKS = 200_000
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TileShape:
     """The most queries and rows in a tile.
 
-    Large tiles repeat the fewest rows. But a group that would then have fewer than ``busy_tiles``
-    is cut finer, down to tiles of ``least_pairs``, so that it does not leave the cluster idle.
+    Large tiles repeat the fewest rows. But if the whole join would then have fewer than ``busy_tiles``,
+    its large groups are cut finer, down to tiles of ``least_pairs``, so that the cluster is not left idle.
     """
 
     queries: float
     rows: float
     busy_tiles: int = 1
-    least_pairs: float = 1
+    least_pairs: float = math.inf
 
-    def blocks(self, queries: str, rows: str) -> tuple[Column, Column]:
-        """``_query_blocks`` and ``_row_blocks`` for a group whose sizes are given as SQL."""
-        down = f"greatest(1, ceil({rows} / {self.rows}D))"
-        wanted_tiles = f"least({self.busy_tiles}, {queries} / {self.least_pairs}D * {rows})"
-        across = f"greatest(1, ceil({queries} / {self.queries}D), ceil({wanted_tiles} / {down}))"
-        return F.expr(f"{across} AS _query_blocks"), F.expr(f"{down} AS _row_blocks")
+    def crowded(self, sizes: DataFrame, tile_pairs: float) -> DataFrame:
+        """Of groups with ``_queries`` and ``_rows``, those that need several tiles, with their blocks per side."""
+        down = f"greatest(1, ceil(_rows / {self.rows}D))"
+        wanted_tiles = f"least({self.busy_tiles}, _queries / double('{tile_pairs}') * _rows)"
+        across = f"greatest(1, ceil(_queries / {self.queries}D), ceil({wanted_tiles} / {down}))"
+        cut = sizes.withColumns({"_query_blocks": F.expr(across), "_row_blocks": F.expr(down)})
+        return cut.filter("_query_blocks > 1 OR _row_blocks > 1")
 
 
 @dataclass(frozen=True)
@@ -57,23 +61,27 @@ class Grid:
     @classmethod
     def measure(cls, queries: DataFrame, table: DataFrame, on: Sequence[str], shape: TileShape) -> Grid:
         """Count both sides per group, reading only the ``on`` columns, and cut them to the given shape."""
-        group = hash_sql(on)
-        crowded = (
+        spark, group = table.sparkSession, hash_sql(on)
+        sizes = (
             queries.selectExpr(f"{group} AS _group", "true AS asks")
             .union(table.selectExpr(group, "false"))
             .groupBy("_group")
-            .agg(*shape.blocks("count_if(asks)", "count_if(NOT asks)"))
-            .filter("_query_blocks > 1 OR _row_blocks > 1")
+            .agg(F.expr("count_if(asks) AS _queries"), F.expr("count_if(NOT asks) AS _rows"))
         )
-        listed = collect_if_small(crowded)
+        listed = collect_if_small(shape.crowded(sizes, shape.least_pairs))
         if listed is None:
-            crowded = materialize(crowded)
+            # So many large groups keep any cluster busy with tiles of full size.
+            crowded = materialize(shape.crowded(sizes, math.inf).select("_group", *_BLOCKS))
             extent = ("max(_query_blocks)", "max(_row_blocks)", "sum(_query_blocks * _row_blocks)")
-            return cls(tuple(on), crowded, *crowded.selectExpr(*extent).first())
+            return cls(tuple(on), crowded, *(count or 1 for count in crowded.selectExpr(*extent).first()))
+        even_share = listed["_queries"].to_numpy() / shape.busy_tiles @ listed["_rows"].to_numpy()
+        if len(listed) > 1 and even_share > shape.least_pairs:
+            listed = shape.crowded(spark.createDataFrame(listed), even_share).toArrow()
         if not len(listed):
             return cls(tuple(on))
         across, down = listed["_query_blocks"].to_numpy(), listed["_row_blocks"].to_numpy()
-        crowded = broadcast_rows(table.sparkSession, listed)
+        _LOG.info("Cutting %d crowded groups by %s into %d tiles", len(listed), list(on), across @ down)
+        crowded = broadcast_rows(spark, listed.select(["_group", *_BLOCKS]))
         return cls(tuple(on), crowded, int(across.max()), int(down.max()), int(across @ down))
 
     def place_queries(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ emits only what it keeps.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,6 +30,8 @@ _TILES_PER_CORE = 4
 # The smallest tile worth a task of its own has this share of the pairs of a full one.
 _LEAST_SHARE_OF_PAIRS = 1 / 32
 
+_LOG = logging.getLogger(__name__)
+
 Visitor = Callable[[Tile], Iterable[pa.Table]]
 Splitter = Callable[[pa.Table], tuple[pa.Table, pa.Table]]
 
@@ -79,6 +82,8 @@ class Pairing:
         if self.small == QUERIES and (queries := collect_if_small(self.queries, query_bytes)) is not None:
             scanned = self.table if len(queries) else self.table.limit(0)
             return Visited(self._scan(scanned, self.row_bytes, queries, emit, schema), None)
+        if self.small:
+            _LOG.info("Shuffling both sides, because the %s would exceed the broadcast limit", self.small)
         grid = self.grid or measure_groups(self.queries, self.table, self.on, self.row_bytes, query_bytes)
         return Visited(self._shuffle(grid, emit, schema), grid.most_row_blocks)
 

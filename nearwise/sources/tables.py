@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,6 +28,8 @@ _VERSION, _REMOVED = "_version", "_removed"
 # Upserts are folded into one patch when there are this many, which keeps reads cheap.
 _MOST_PATCHES = 16
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -163,6 +166,7 @@ class Table:
         version = self.version + 1
         self._folder.publish_text(_manifest_name(version), json.dumps(dataclasses.asdict(manifest)))
         self._manifests = {version: manifest}
+        _LOG.info("Published version %d of %s", version, self.path)
 
     def _read(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))

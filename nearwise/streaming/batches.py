@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -13,6 +14,7 @@ from nearwise.sources.files import Folder
 BatchHandler = Callable[[DataFrame, int | None], object]
 
 _MOST_TASKS = 100_000
+_LOG = logging.getLogger(__name__)
 
 
 def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str, *, output_mode: str = "append") -> None:
@@ -33,7 +35,8 @@ def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str, *, output_mo
         try:
             with cached(spark.table(f"global_temp.{view}")) as rows:
                 # State is committed only once every partition has been read, even on a replay.
-                rows.count()
+                count = rows.count()
+                _LOG.info("Handling batch %d of %s: %d rows", number, checkpoint, count)
                 handle(rows, number)
         finally:
             spark.catalog.dropGlobalTempView(view)

@@ -147,6 +147,14 @@ def test_a_graph_takes_inserts_moves_and_removals_repeatedly(spark, tmp_path, co
     assert_good_approximation(found, asked, current, column, metric, 0.9)
 
 
+def test_a_graph_over_unclustered_vectors_learns_to_probe_more_lists(spark, tmp_path):
+    maker = Vectors(BITS, topics=2000)
+    rows, asked = (maker.rows(count, odd=0.02, copies=0, near=0) for count in (1000, 15))
+    hnsw(frame(spark, rows, BITS), str(tmp_path), "id", metric="hamming", shard_rows=40)
+    found = GraphIndex.open(spark, str(tmp_path)).search(frame(spark, asked, BITS, "q"), "q")
+    assert_good_approximation(rows_of(found), asked, rows, BITS, "hamming", 0.9)
+
+
 def test_a_small_update_of_a_graph_relinks_only_the_shard_it_touches(spark, tmp_path):
     rows = Vectors(POINTS).rows(400, odd=0)
     index = hnsw(frame(spark, rows, POINTS), str(tmp_path), "id", m=4, shard_rows=100)

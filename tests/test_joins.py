@@ -10,7 +10,7 @@ from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.plans import ranked
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.sizing import BROADCAST_BYTES, collect_if_small
-from nearwise.plans.tiles import Pairing
+from nearwise.plans.tiles import Pairing, measure_groups
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.made_up import BITS, POINTS, TERMS, Vectors, frame
@@ -115,6 +115,15 @@ def test_a_hot_group_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spa
     assert pairs == queries.join(table, "tenant").count()
 
 
+def test_groups_are_cut_finer_only_while_the_whole_join_has_too_few_tiles(spark, small_blocks):
+    def grid(groups: int):
+        rows = spark.range(120 * groups).selectExpr(f"id % {groups} AS tenant")
+        return measure_groups(rows, rows, ["tenant"], 256)
+
+    assert grid(2).crowded_tiles > 2
+    assert grid(5 * spark.sparkContext.defaultParallelism).crowded is None
+
+
 def test_only_what_fits_the_limit_is_fetched_for_a_broadcast(spark, configure):
     configure({BROADCAST_BYTES: 6400})
     assert len(collect_if_small(spark.range(100))) == 100
@@ -177,6 +186,18 @@ def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark
     assert good >= 0.85 * 5 * sum(map(bool, exact.values()))
 
 
+@pytest.mark.parametrize("copies", [0, 0.33])
+def test_searching_the_own_cell_first_changes_no_approximate_neighbor(spark, small_blocks, monkeypatch, copies):
+    table = frame(spark, Vectors(POINTS, topics=500).rows(300, copies=copies, odd=0.02), POINTS)
+    monkeypatch.setattr(neighbors, "needed_reach", lambda *_, **__: 0.5)
+    results = []
+    for visits in (0, 1000):
+        monkeypatch.setattr(neighbors, "_VISITS_WORTH_A_BOUND", visits)
+        results.append(approximate_neighbors(table, "id", limit=5))
+    assert "_bound" in plan_of(results[0]) and "_bound" not in plan_of(results[1])
+    assert_same_rows(*results)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_quantiles_are_those_of_the_sorted_distances(spark, configure, small_blocks, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})
