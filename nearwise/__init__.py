@@ -10,7 +10,7 @@ from nearwise.indexes import GraphIndex, ListIndex, PostingIndex, hnsw, ivfflat,
 from nearwise.operators.audit import check_vectors
 from nearwise.operators.bit_pairs import hamming_join, hamming_pairs, jaccard_pairs
 from nearwise.operators.joins import nearest_join, rerank_join, within_distance_join
-from nearwise.operators.neighbors import approximate_neighbors, similar_to_join
+from nearwise.operators.neighbors import approximate_join, approximate_neighbors, similar_to_join
 from nearwise.operators.query_vectors import SparseVector
 from nearwise.operators.radius import radius_groups, radius_pairs
 from nearwise.operators.search import SearchSettings, nearest, similar_to, within_distance
@@ -32,6 +32,7 @@ __all__ = [
     "SparseVector",
     "Table",
     "VectorColumn",
+    "approximate_join",
     "approximate_neighbors",
     "check_vectors",
     "declare",

@@ -25,6 +25,7 @@ from nearwise.kernels.graphs import link_nodes, walk
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
+from nearwise.operators.joins import nearest_join
 from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.sizing import shuffle_tasks
 from nearwise.plans.tiles import QUERIES, Pairing
@@ -111,23 +112,55 @@ class GraphIndex(CentroidIndex):
         limit: int = DEFAULT_LIMIT,
         ef_search: int = DEFAULT_SEARCH_WIDTH,
         probes: int | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """``limit`` near rows per query, or all if fewer, with ``rank`` and true ``distance``.
 
         A query walks the shards of its ``probes`` nearest lists with a beam of ``ef_search`` nodes.
         By default it visits twice the square root of the lists, or more where a trial during the
         build showed the need, and never fewer than ``limit``.
+
+        ``among`` is a filtered part of the indexed table, from which all results must come. A query with
+        too few of those rows in its best ``ef_search`` searches them exactly, so no page is cut short.
         """
-        shards, queries = self.entries(), queries.filter(self.indexable)
+        order, width = ["distance", quote(self.key)], max(limit, ef_search)
+        visits, shards = self._visits(queries.filter(self.indexable), query_key, limit, probes)
+        if among is None:
+            return top_k(self._walk(visits, shards, query_key, limit, width), [query_key], order, limit)
+
+        among = among.select(quote(self.key), quote(self.column.name)).filter(self.indexable)
+        reached = top_k(self._walk(visits, shards, query_key, width, width), [query_key], order, width)
+        pages = materialize(top_k(reached.join(among.select(quote(self.key)), self.key), [query_key], order, limit))
+        full = pages.filter(f"rank = {limit}").select(quote(query_key))
+        short = queries.filter(self.indexable).join(full, query_key, "left_anti")
+        exact = nearest_join(short, among, query_key, self.key, by=self.column, metric=self.metric, limit=limit)
+        return exact.unionByName(pages.join(full, query_key, "left_semi"))
+
+    def nodes(self) -> DataFrame:
+        """The graph with a row per indexed key: its list and shard, and the first key of each neighbor node."""
+        neighbor_ids = "transform(neighbors, near -> transform(near, node -> members[node][0]))"
+        return (
+            self.entries()
+            .selectExpr(LIST_NO, SHARD, f"inline(arrays_zip(members, {neighbor_ids})) AS (keys, neighbor_ids)")
+            .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, SHARD, "neighbor_ids")
+        )
+
+    def _visits(
+        self, queries: DataFrame, query_key: str, limit: int, probes: int | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Every query once for each list that it visits, and the shards of those lists."""
+        shards = self.entries()
         if self.column.kind == SPARSE:
-            visits = queries.withColumn(LIST_NO, F.lit(0))
-        else:
-            filled = shards.agg(F.collect_set(LIST_NO)).first()[0]
-            probes = max(limit, probes or max(2 * math.isqrt(len(filled)), self.settings.get("probes", 1)))
-            lists = self.centroids.filter(self.in_lists(filled))
-            visits, shards = self.visited(self.nearest_lists(queries, query_key, probes, lists).drop("probe"), shards)
+            return queries.withColumn(LIST_NO, F.lit(0)), shards
+        filled = shards.agg(F.collect_set(LIST_NO)).first()[0]
+        probes = max(limit, probes or max(2 * math.isqrt(len(filled)), self.settings.get("probes", 1)))
+        lists = self.centroids.filter(self.in_lists(filled))
+        return self.visited(self.nearest_lists(queries, query_key, probes, lists).drop("probe"), shards)
+
+    def _walk(self, visits: DataFrame, shards: DataFrame, query_key: str, kept: int, width: int) -> DataFrame:
+        """The ``kept`` nearest rows that a beam of ``width`` nodes reaches in each visited shard, unranked."""
         key_type = shards.schema["members"].dataType.elementType.elementType
-        schema = queries.drop(self.column.name).schema.add(self.key, key_type)
+        schema = visits.drop(self.column.name, LIST_NO).schema.add(self.key, key_type)
         schema = schema.add("rank", T.IntegerType()).add("distance", T.DoubleType())
         measure = Measure(self.column.name, self.column, self.metric)
         pairing = Pairing(
@@ -140,17 +173,7 @@ class GraphIndex(CentroidIndex):
             on=[LIST_NO],
             small=QUERIES,
         )
-        found = pairing.visit(partial(_search_shards, measure, self.key, limit, max(limit, ef_search)), schema)
-        return top_k(found.frame, [query_key], ["distance", quote(self.key)], limit)
-
-    def nodes(self) -> DataFrame:
-        """The graph with a row per indexed key: its list and shard, and the first key of each neighbor node."""
-        neighbor_ids = "transform(neighbors, near -> transform(near, node -> members[node][0]))"
-        return (
-            self.entries()
-            .selectExpr(LIST_NO, SHARD, f"inline(arrays_zip(members, {neighbor_ids})) AS (keys, neighbor_ids)")
-            .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, SHARD, "neighbor_ids")
-        )
+        return pairing.visit(partial(_search_shards, measure, self.key, kept, width), schema).frame
 
     def _listed(self, rows: DataFrame) -> DataFrame:
         """The indexable rows with their list."""

@@ -100,6 +100,12 @@ def hnsw_search(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _search(_build(GraphIndex, spark, data_dir, out_dir, "embedding"), data_dir)
 
 
+def hnsw_filtered_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten published English articles for every saved search by cosine, through a graph of all articles."""
+    wanted = read_table(spark, data_dir, "articles").filter("published AND lang = 'en'")
+    return _search(_build(GraphIndex, spark, data_dir, out_dir, "embedding"), data_dir, among=wanted)
+
+
 def hnsw_half_l1_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten near articles for every saved search by L1 distance of the images, which only a graph can index."""
     return _search(_build(GraphIndex, spark, data_dir, out_dir, "image_embedding", metric=L1), data_dir)

@@ -1,4 +1,4 @@
-"""Jobs that compare a table with itself: related items, near-duplicate pairs, and their groups."""
+"""Jobs that compare whole tables: related items, near-duplicate pairs, and their groups."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS
 from nearwise.operators import bit_pairs, radius
-from nearwise.operators.neighbors import approximate_neighbors, similar_to_join
+from nearwise.operators.neighbors import DEFAULT_RECALL, approximate_join, approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
+from nearwise.plans.workspace import materialize
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_table
 from nearwise.sources.tables import Output
 
@@ -22,7 +23,7 @@ def similar_to_all(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def similar_to_all_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = 0.9
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Store ten near articles for every article, across all tenants, finding about ``recall`` of the nearest."""
     articles = read_table(spark, data_dir, "articles")
@@ -30,6 +31,25 @@ def similar_to_all_approx(
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
+def similar_in_tenant_approx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
+) -> DataFrame:
+    """Store ten near articles for every article within its tenant, for tenants too large to search exactly."""
+    articles = read_table(spark, data_dir, "articles")
+    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, on=["tenant_id"], recall=recall)
+    return Output(spark, out_dir).write("neighbors", neighbors)
+
+
+def passage_neighbors_approx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
+) -> DataFrame:
+    """Store ten near articles for every passage, as further reading, finding about ``recall`` of the nearest."""
+    passages = read_table(spark, data_dir, "passages", "passage_id", "embedding").dropDuplicates(["passage_id"])
+    articles = read_table(spark, data_dir, "articles", "article_id", "embedding")
+    neighbors = approximate_join(materialize(passages), articles, "passage_id", "article_id", recall=recall)
+    return Output(spark, out_dir).write("neighbors", neighbors)
+
+
 def similar_manuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manual's ten most similar manuals within its tenant, over all 1536 positions."""
     return similar_to_join(read_table(spark, data_dir, "manuals"), "manual_id", on=["tenant_id"])

@@ -1,8 +1,9 @@
-"""The nearest other rows of every row of a table."""
+"""The nearest rows for every row of a large table, in the same table or in another large one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from nearwise.operators.calibration import needed_reach, trial_rows, visited_sha
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellTree, Reach
-from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import QUERIES, measure_groups, renamed
 from nearwise.plans.top import top_k
 
+DEFAULT_RECALL = 0.9
 NEIGHBOR = "neighbor_id"
 _BOUND = "_bound"
 
@@ -82,27 +83,26 @@ def approximate_neighbors(
     by: str | VectorColumn | None = None,
     metric: str = DEFAULT_METRIC,
     limit: int = DEFAULT_LIMIT,
-    recall: float = 0.9,
+    on: Sequence[str] = (),
+    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
-    """Like ``similar_to_join`` over the whole table, but finding only about ``recall`` of the neighbors.
+    """Like ``similar_to_join``, but finding only about ``recall`` of the neighbors.
 
     Vectors are cut into cells, and each searches its own cell and those whose border is near. How
     near is measured: a few rows are searched exactly, and the reach is the one that finds the
-    wanted share of their neighbors. A table that fits one block is simply searched exactly.
+    wanted share of their neighbors. If every group fits one block, the search is simply exact.
     """
     column = resolve_sized(table, by)
-    require_dense(column)
-    if metric not in (COSINE, L2) or not 0 < recall <= 1:
-        raise ValueError("Approximate neighbors need the cosine or l2 metric and a recall above 0, up to 1.")
-    options = {"by": column, "metric": metric, "on": ()}
-    if table.count() <= block_rows(table.sparkSession, column.typical_bytes):
+    _require_approximable(column, metric, recall)
+    options = {"by": column, "metric": metric, "on": on}
+    if measure_groups(table.limit(0), table, on, column.typical_bytes).most_row_blocks == 1:
         return similar_to_join(table, key, limit=limit, **options)
 
-    rows = _usable(table.select(quote(key), quote(column.name)), column, metric)
-    bundles = bundle_copies(rows, key, column)
+    rows = _usable(table.select(*map(quote, (key, *on, column.name))), column, metric)
+    bundles = bundle_copies(rows, key, column, on)
     rows = rows if bundles is None else bundles
-    tree = CellTree.learn(rows, key, column, (), spherical=metric == COSINE)
-    trial = trial_rows(rows, column.typical_bytes)
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    trial = trial_rows(tree.in_cut_groups(rows), column.typical_bytes)
     needed = needed_reach(tree, trial, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
     reach = Reach(needed, needed, TO_CENTROID)
     if tree.route(trial, reach).count() > _VISITS_WORTH_A_BOUND * trial.count():
@@ -111,6 +111,45 @@ def approximate_neighbors(
     return _search_cells(tree.route(rows, reach, written=True), bundles, key, limit, options)
 
 
+def approximate_join(
+    queries: DataFrame,
+    table: DataFrame,
+    query_key: str,
+    key: str,
+    *,
+    by: str | VectorColumn | None = None,
+    metric: str = DEFAULT_METRIC,
+    limit: int = DEFAULT_LIMIT,
+    on: Sequence[str] = (),
+    recall: float = DEFAULT_RECALL,
+) -> DataFrame:
+    """Like ``nearest_join`` between two large tables, but finding only about ``recall`` of the results.
+
+    The table is cut into cells as for ``approximate_neighbors``, and the trial that decides how many
+    of them a query visits is made with a few of the queries.
+    """
+    column = resolve_sized(table, by)
+    _require_approximable(column, metric, recall)
+    options = {"by": column, "metric": metric, "limit": limit}
+    grid = measure_groups(queries, table, on, column.typical_bytes)
+    if grid.most_row_blocks == 1:
+        return nearest_join(queries, table, query_key, key, on=on, grid=grid, **options)
+
+    queries, rows = _usable(queries, column, metric), _usable(table, column, metric)
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    trial = trial_rows(tree.in_cut_groups(queries), column.typical_bytes).withColumnRenamed(query_key, key)
+    needed = needed_reach(tree, trial, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit)
+    visitors = replace(tree, key=query_key).route(queries, Reach(needed, needed, TO_CENTROID), written=True)
+    sides = (side.drop(AT_HOME, DETOUR) for side in (visitors, tree.route(rows, STAY_HOME, written=True)))
+    return nearest_join(*sides, query_key, key, on=[*on, CELL], fanned_out=True, **options).drop(CELL)
+
+
+def _require_approximable(column: VectorColumn, metric: str, recall: float) -> None:
+    require_dense(column)
+    if metric not in (COSINE, L2) or not 0 < recall <= 1:
+        raise ValueError("Approximate neighbors need the cosine or l2 metric and a recall above 0, up to 1.")
+
+
 def _usable(rows: DataFrame, column: VectorColumn, metric: str) -> DataFrame:
     return rows.filter(has_direction(column) if metric == COSINE else is_well_formed(column))
 

@@ -171,7 +171,7 @@ class _RadiusSearch:
         reach = radius = math.sqrt(2 * max(self.max_distance, 0)) if metric == COSINE else self.max_distance
         if recall < 1:
             pairs = {"metric": metric, "limit": None, "max_distance": self.max_distance}
-            trial = trial_rows(rows, column.typical_bytes)
+            trial = trial_rows(tree.in_cut_groups(rows), column.typical_bytes)
             reach = max(needed_reach(tree, trial, rows, recall, unit=None, **pairs), _LEAST_REACH * radius)
         routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
         return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])

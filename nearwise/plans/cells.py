@@ -104,6 +104,12 @@ class CellTree:
             placed = routes.selectExpr("*", "inline(_stops)").drop("_stops")
         return placed
 
+    def in_cut_groups(self, table: DataFrame) -> DataFrame:
+        """The rows whose group has cells. Only they can miss a partner, so trials are made with them."""
+        if not self.on or not self.levels:
+            return table
+        return table.join(self.levels[0].select(CELL), F.expr(f"{hash_sql(self.on)} = {CELL}"), "left_semi")
+
     def _split(self, placed: DataFrame) -> DataFrame:
         """``_children`` centroids for each cell of ``count`` rows, learned from a sample of bounded size."""
         key, column, spherical = self.key, self.column, self.spherical

@@ -155,6 +155,14 @@ def test_a_graph_over_unclustered_vectors_learns_to_probe_more_lists(spark, tmp_
     assert_good_approximation(rows_of(found), asked, rows, BITS, "hamming", 0.9)
 
 
+def test_a_filter_never_cuts_a_page_of_a_graph_short(spark, queries, tmp_path):
+    table = frame(spark, ROWS, POINTS)
+    index = hnsw(table, str(tmp_path), "id")
+    for step in (2, 5, 90):
+        found = rows_of(index.search(queries, "q", among=table.filter(f"id % {step} = 0")))
+        assert_good_approximation(found, QUERIES, [row for row in ROWS if row[0] % step == 0], POINTS, "cosine", 0.9)
+
+
 def test_a_small_update_of_a_graph_relinks_only_the_shard_it_touches(spark, tmp_path):
     rows = Vectors(POINTS).rows(400, odd=0)
     index = hnsw(frame(spark, rows, POINTS), str(tmp_path), "id", m=4, shard_rows=100)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from nearwise.jobs import JOBS, indexing, related, retrieval, searches_sql
+from nearwise.jobs import JOBS, indexing, related, related_sql, retrieval, searches_sql
 from nearwise.jobs import sql_terms as t
 from nearwise.kernels.arrays import unit_rows
 from tests.comparing import rows_of, run_sql
@@ -20,6 +20,8 @@ def embeddings(sample_dir) -> tuple[np.ndarray, np.ndarray]:
     return np.array(keys), np.array(vectors)
 
 
+PASSAGES_AS_SEARCHES = t.vectors("passages", "DISTINCT passage_id AS search_id")
+
 RECALLS = {
     "ivf_search": (t.nearest_articles(), 0.8),
     "ivf_filtered_search": (t.nearest_articles(articles=f"(FROM {t.ARTICLES} WHERE published AND lang = 'ja')"), 0.75),
@@ -28,13 +30,16 @@ RECALLS = {
     "ivf_hamming_search": (searches_sql.NEAREST_JOIN_HAMMING, 0.7),
     "hnsw_search": (t.nearest_articles(), 0.9),
     "hnsw_index_update": (t.nearest_articles(articles=t.vectors(t.ARTICLES_AFTER_CHANGES, "article_id")), 0.9),
+    "hnsw_filtered_search": (t.nearest_articles(articles=f"(FROM {t.ARTICLES} WHERE published AND lang = 'en')"), 0.9),
     "hnsw_half_l1_search": (by_images(t.l1), 0.9),
     "hnsw_jaccard_search": (searches_sql.NEAREST_JOIN_JACCARD, 0.9),
+    "similar_in_tenant_approx": (related_sql.SIMILAR_TO_ALL, 0.9),
+    "passage_neighbors_approx": (t.nearest_articles(searches=PASSAGES_AS_SEARCHES), 0.9),
 }
 
 
 @pytest.mark.parametrize("name", RECALLS)
-def test_an_indexed_search_finds_most_of_the_exact_top_ten(spark, sample_dir, name):
+def test_an_approximate_search_finds_most_of_the_exact_top_ten(spark, sample_dir, name):
     sql, recall = RECALLS[name]
     exact = sorted(rows_of(run_sql(sample_dir, sql)), key=lambda row: row[2])
     farthest = {search: apart for search, _, _, apart in exact}

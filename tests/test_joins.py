@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise import approximate_neighbors, nearest_join, similar_to_join, within_distance_join
+from nearwise import approximate_join, approximate_neighbors, nearest_join, similar_to_join, within_distance_join
 from nearwise.operators import neighbors
 from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.plans import ranked
@@ -33,6 +33,15 @@ def same_tenant(key: int, rows: list[tuple]) -> list[tuple]:
     return [row for row in rows if tenant_of(key) is not None and tenant_of(row[0]) == tenant_of(key)]
 
 
+def assert_recall(found: list[tuple], exact: dict[int, list[tuple]], limit: int, recall: float) -> None:
+    """Distinct pairs with true distances, most of them as near as the last exact result."""
+    distances = {(key, other): apart for key, hits in exact.items() for other, _, apart in hits}
+    assert len({row[:2] for row in found}) == len(found)
+    assert all(apart == pytest.approx(distances[key, other], abs=2e-9) for key, other, _, apart in found)
+    good = sum(apart <= exact[key][:limit][-1][2] for key, _, _, apart in found)
+    assert good >= recall * sum(len(hits[:limit]) for hits in exact.values())
+
+
 @pytest.mark.parametrize("small", ["queries", "table", None])
 @pytest.mark.parametrize(("column", "metric"), [(POINTS, "l2"), (TERMS, "cosine"), (BITS, "jaccard")])
 def test_every_way_of_pairing_gives_the_brute_force_page(spark, small_blocks, column, metric, small):
@@ -179,11 +188,26 @@ def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark
     rows = Vectors(POINTS, topics=topics).rows(500, copies=copies, odd=0.02)
     found = rows_of(approximate_neighbors(frame(spark, rows, POINTS), "id", metric=metric, limit=5, recall=0.9))
     exact = {key: brute_force.nearest(v, others(key, rows), POINTS, metric) for key, v in rows}
-    distances = {(key, other): apart for key, hits in exact.items() for other, _, apart in hits}
-    assert len({row[:2] for row in found}) == len(found)
-    assert all(apart == pytest.approx(distances[key, other], abs=2e-9) for key, other, _, apart in found)
-    good = sum(apart <= exact[key][4][2] for key, _, _, apart in found)
-    assert good >= 0.85 * 5 * sum(map(bool, exact.values()))
+    assert_recall(found, exact, 5, 0.85)
+
+
+def test_approximate_neighbors_stay_within_their_group(spark, small_blocks):
+    rows = Vectors(POINTS).rows(500, copies=0.2, odd=0.05)
+    found = approximate_neighbors(with_tenants(spark, rows, POINTS), "id", on=["tenant"], limit=5)
+    exact = {key: brute_force.nearest(v, others(key, same_tenant(key, rows)), POINTS, "cosine") for key, v in rows}
+    assert "_stops" in plan_of(found)
+    assert_recall(rows_of(found), exact, 5, 0.85)
+
+
+@pytest.mark.parametrize(("metric", "topics"), [("cosine", 6), ("l2", 500)])
+def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, small_blocks, metric, topics):
+    maker = Vectors(POINTS, topics=topics)
+    rows, queries = maker.rows(600), maker.rows(200)
+    sides = (with_tenants(spark, queries, POINTS, "q"), with_tenants(spark, rows, POINTS))
+    found = approximate_join(*sides, "q", "id", metric=metric, on=["tenant"], limit=5).drop("tenant")
+    exact = {q: brute_force.nearest(query, same_tenant(q, rows), POINTS, metric) for q, query in queries}
+    assert "_stops" in plan_of(found)
+    assert_recall(rows_of(found), exact, 5, 0.85)
 
 
 @pytest.mark.parametrize("copies", [0, 0.33])
