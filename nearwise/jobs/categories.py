@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import L2
 from nearwise.functions import has_direction, normalize
-from nearwise.jobs.common import category_centroids
+from nearwise.jobs.common import articles_for_passes, category_centroids
 from nearwise.operators.clustering import assign, refine
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.totals import centroids
@@ -26,7 +26,7 @@ def category_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_centroids(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, passes: int = 10) -> DataFrame:
     """Cluster all articles by k-means, starting from the categories' means, and store the final centroids."""
-    articles = read_directed(spark, data_dir, "articles", "article_id")
+    articles = articles_for_passes(spark, data_dir, "embedding", passes=passes + 1).filter(has_direction(EMBEDDING))
     start = category_centroids(spark, data_dir).withColumnRenamed("category", "cluster_name")
     learned = refine(articles, start, "article_id", "cluster_name", EMBEDDING, metric=L2, passes=passes)
     stored = Output(spark, out_dir).write("centroids", learned)

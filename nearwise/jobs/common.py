@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nearwise.columns import VectorColumn
 from nearwise.operators.changes import versioned
 from nearwise.operators.totals import centroids
+from nearwise.plans.sizing import spread
 from nearwise.sources.catalog import EMBEDDING, read_directed, read_table
 
 # An article matches a search within this cosine distance, and is very similar from this similarity.
@@ -32,6 +33,11 @@ def searches_and_articles(
     )
 
 
+def articles_for_passes(spark: SparkSession, data_dir: str, *columns: str, passes: int = 4) -> DataFrame:
+    """The articles' key and the named columns, for a job that reads them about ``passes`` times."""
+    return spread(read_table(spark, data_dir, "articles", "article_id", *columns), "article_id", passes=passes)
+
+
 def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category with the mean of its articles' non-zero embeddings."""
     labeled = read_directed(spark, data_dir, "articles", "category").filter("category IS NOT NULL")

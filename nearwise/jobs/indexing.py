@@ -10,7 +10,7 @@ from nearwise.functions import parse_sparse, well_formed_or_null
 from nearwise.indexes import GraphIndex, ListIndex, PostingIndex
 from nearwise.indexes.base import StoredIndex
 from nearwise.indexes.lists import DEFAULT_LISTS, DEFAULT_PROBES
-from nearwise.jobs.common import MATCH_RADIUS
+from nearwise.jobs.common import MATCH_RADIUS, articles_for_passes
 from nearwise.operators.changes import invalid_changes, versioned, winning_changes
 from nearwise.plans.workspace import materialize, side_by_side
 from nearwise.sources.catalog import EMBEDDING, KEYWORDS, read_table
@@ -150,7 +150,7 @@ def _after_feed[Index: StoredIndex](
 ) -> Index:
     """The stored index of the embeddings with the feed applied to it; invalid changes are quarantined."""
     output = Output(spark, out_dir)
-    articles = read_table(spark, data_dir, "articles", "article_id", "updated_at", "embedding")
+    articles = articles_for_passes(spark, data_dir, "updated_at", "embedding")
     feed = read_table(spark, data_dir, "vector_changes")
     index, changes, _ = side_by_side(
         spark,
@@ -165,10 +165,9 @@ def _after_feed[Index: StoredIndex](
 def _build[Index: StoredIndex](
     method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None, by: str, *details: str, **options
 ) -> Index:
-    articles = read_table(spark, data_dir, "articles")
-    column = resolve(articles, by)
-    path = Output(spark, out_dir).folder("index")
-    return method.build(articles.select("article_id", *details, by), path, "article_id", by=column, **options)
+    column = resolve(read_table(spark, data_dir, "articles"), by)
+    articles = articles_for_passes(spark, data_dir, *details, by)
+    return method.build(articles, Output(spark, out_dir).folder("index"), "article_id", by=column, **options)
 
 
 def _search(index: StoredIndex, data_dir: str, **options) -> DataFrame:

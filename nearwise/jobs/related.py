@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS
+from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS, articles_for_passes
 from nearwise.operators import bit_pairs, radius
 from nearwise.operators.neighbors import DEFAULT_RECALL, approximate_join, approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
@@ -18,7 +18,8 @@ _NEAR_COPIES = {"by": EMBEDDING, "max_distance": NEAR_COPY_RADIUS, "skip_zero":
 
 def similar_to_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every article's ten most similar articles within its tenant, exactly."""
-    neighbors = similar_to_join(read_table(spark, data_dir, "articles"), "article_id", by=EMBEDDING, on=["tenant_id"])
+    articles = articles_for_passes(spark, data_dir, "tenant_id", "embedding")
+    neighbors = similar_to_join(articles, "article_id", by=EMBEDDING, on=["tenant_id"])
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
@@ -26,7 +27,7 @@ def similar_to_all_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Store ten near articles for every article, across all tenants, finding about ``recall`` of the nearest."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "embedding")
     neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, recall=recall)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
@@ -35,7 +36,7 @@ def similar_in_tenant_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Store ten near articles for every article within its tenant, for tenants too large to search exactly."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "tenant_id", "embedding")
     neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, on=["tenant_id"], recall=recall)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
@@ -45,7 +46,7 @@ def passage_neighbors_approx(
 ) -> DataFrame:
     """Store ten near articles for every passage, as further reading, finding about ``recall`` of the nearest."""
     passages = read_table(spark, data_dir, "passages", "passage_id", "embedding").dropDuplicates(["passage_id"])
-    articles = read_table(spark, data_dir, "articles", "article_id", "embedding")
+    articles = articles_for_passes(spark, data_dir, "embedding")
     neighbors = approximate_join(materialize(passages), articles, "passage_id", "article_id", recall=recall)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
@@ -57,33 +58,35 @@ def similar_manuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a tenant's articles whose embeddings are near copies."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "tenant_id", "embedding")
     return radius.radius_pairs(articles, "article_id", on=["tenant_id"], **_NEAR_COPIES)
 
 
 def radius_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose embeddings are near copies, across all tenants."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "embedding")
     return radius.radius_pairs(articles, "article_id", recall=0.95, **_NEAR_COPIES)
 
 
 def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each tenant's articles by following near copies from one to the next, however long the chain."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "tenant_id", "embedding")
     return radius.radius_groups(articles, "article_id", on=["tenant_id"], **_NEAR_COPIES)
 
 
 def hamming_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of articles whose fingerprints differ in fewer than eight bits, across all tenants."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = articles_for_passes(spark, data_dir, "fingerprint")
     return bit_pairs.hamming_pairs(articles, "article_id", NEAR_COPY_BITS, by=FINGERPRINT, skip_zero=True)
 
 
 def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose fingerprints are within Jaccard distance 0.2, across all tenants."""
-    return bit_pairs.jaccard_pairs(read_table(spark, data_dir, "articles"), "article_id", 0.2, by=FINGERPRINT)
+    articles = articles_for_passes(spark, data_dir, "fingerprint")
+    return bit_pairs.jaccard_pairs(articles, "article_id", 0.2, by=FINGERPRINT)
 
 
 def sparse_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of articles whose keywords have a cosine similarity of at least 0.8, across all tenants."""
-    return sparse_cosine_pairs(read_table(spark, data_dir, "articles"), "article_id", 0.8, by=KEYWORDS)
+    articles = articles_for_passes(spark, data_dir, "keywords")
+    return sparse_cosine_pairs(articles, "article_id", 0.8, by=KEYWORDS)

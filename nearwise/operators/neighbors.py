@@ -38,6 +38,8 @@ _BOUND = "_bound"
 _BLOCKS_WORTH_PRUNING = 8
 _MOST_VISITED_SHARE = 0.25
 
+# With fewer blocks of rows in the largest group, the exact search is also the faster one.
+_BLOCKS_WORTH_APPROXIMATING = 4
 # Rows that visit more cells than this search their own first, so that the others return only better neighbors.
 _VISITS_WORTH_A_BOUND = 6
 
@@ -90,12 +92,12 @@ def approximate_neighbors(
 
     Vectors are cut into cells, and each searches its own cell and those whose border is near. How
     near is measured: a few rows are searched exactly, and the reach is the one that finds the
-    wanted share of their neighbors. If every group fits one block, the search is simply exact.
+    wanted share of their neighbors. If every group fits a few blocks, the search is simply exact.
     """
     column = resolve_sized(table, by)
     _require_approximable(column, metric, recall)
     options = {"by": column, "metric": metric, "on": on}
-    if measure_groups(table.limit(0), table, on, column.typical_bytes).most_row_blocks == 1:
+    if measure_groups(table.limit(0), table, on, column.typical_bytes).most_row_blocks < _BLOCKS_WORTH_APPROXIMATING:
         return similar_to_join(table, key, limit=limit, **options)
 
     rows = _usable(table.select(*map(quote, (key, *on, column.name))), column, metric)
@@ -132,7 +134,7 @@ def approximate_join(
     _require_approximable(column, metric, recall)
     options = {"by": column, "metric": metric, "limit": limit}
     grid = measure_groups(queries, table, on, column.typical_bytes)
-    if grid.most_row_blocks == 1:
+    if grid.most_row_blocks < _BLOCKS_WORTH_APPROXIMATING:
         return nearest_join(queries, table, query_key, key, on=on, grid=grid, **options)
 
     queries, rows = _usable(queries, column, metric), _usable(table, column, metric)

@@ -19,6 +19,7 @@ BUCKET_ROWS = "spark.nearwise.bucketRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 << 20, BLOCK_BYTES: 8 << 20, BUCKET_ROWS: 1024}
 
 _BUSY_CORE_BYTES = 64 << 20
+_BYTES_WORTH_WRITING = 32 << 20
 
 # The rows behind the frames that ``hold`` has made, so that they need not be fetched back.
 _HELD: WeakKeyDictionary[DataFrame, pa.Table] = WeakKeyDictionary()
@@ -94,23 +95,30 @@ def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """A scan made ready for costly work per row. Only an input of a few small files is shuffled.
+def spread(scan: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
+    """A scan made ready for ``passes`` of costly work per row. A large or evenly split input stays as it is.
 
-    Parquet is split between row groups only, so such an input could leave most cores idle.
+    Parquet is split between row groups only, so a small input could leave most cores idle. It is
+    shuffled by ``keys`` and, for several passes, written out, unless even that would take too long to pay.
     """
+    if keeps_cores_busy(scan) or (passes > 1 and passes * _estimated_bytes(scan) < _BYTES_WORTH_WRITING):
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if keeps_cores_busy(scan) or 2 * len(scan.inputFiles()) > cores:
+    rows_per_task = [count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()]
+    if max(rows_per_task, default=0) * cores <= 2 * sum(rows_per_task):
         return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys) if passes == 1 else materialize(scan.repartition(cores, *keys))
 
 
 def keeps_cores_busy(frame: DataFrame) -> bool:
     """Whether Spark's size estimate promises every core a good share. It may decide speed, never safety."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) > _BUSY_CORE_BYTES * frame.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(frame) > _BUSY_CORE_BYTES * frame.sparkSession.sparkContext.defaultParallelism
 
 
 def fastest_operand(table: DataFrame, column: VectorColumn) -> VectorColumn:
     """The column for use in a distance: with its size, which has the sum compiled, only if the table repays that."""
     return column if keeps_cores_busy(table) else column.sized(None)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,7 +9,7 @@ from nearwise.operators import neighbors
 from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.plans import ranked
 from nearwise.plans.lookups import join_summary
-from nearwise.plans.sizing import BROADCAST_BYTES, collect_if_small
+from nearwise.plans.sizing import BROADCAST_BYTES, collect_if_small, spread
 from nearwise.plans.tiles import Pairing, measure_groups
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -33,6 +33,12 @@ def same_tenant(key: int, rows: list[tuple]) -> list[tuple]:
     return [row for row in rows if tenant_of(key) is not None and tenant_of(row[0]) == tenant_of(key)]
 
 
+@pytest.fixture
+def early_cells(small_blocks, monkeypatch):
+    """Make approximate searches use cells from two small blocks on."""
+    monkeypatch.setattr(neighbors, "_BLOCKS_WORTH_APPROXIMATING", 2)
+
+
 def assert_recall(found: list[tuple], exact: dict[int, list[tuple]], limit: int, recall: float) -> None:
     """Distinct pairs with true distances, most of them as near as the last exact result."""
     distances = {(key, other): apart for key, hits in exact.items() for other, _, apart in hits}
@@ -133,6 +139,18 @@ def test_groups_are_cut_finer_only_while_the_whole_join_has_too_few_tiles(spark,
     assert grid(5 * spark.sparkContext.defaultParallelism).crowded is None
 
 
+def test_only_a_small_input_that_would_idle_cores_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        spark.range(0, 1000, 1, files).write.parquet(str(tmp_path / str(files)))
+    whole, split = (spark.read.parquet(str(tmp_path / str(files))) for files in (1, cores))
+    assert spread(split, "id") is split and spread(whole, "id", passes=2) is whole
+    for passes in (1, 10**6):
+        result = spread(whole, "id", passes=passes)
+        assert_same_rows(result, whole)
+        assert cores <= 2 or result.rdd.getNumPartitions() == cores
+
+
 def test_only_what_fits_the_limit_is_fetched_for_a_broadcast(spark, configure):
     configure({BROADCAST_BYTES: 6400})
     assert len(collect_if_small(spark.range(100))) == 100
@@ -191,7 +209,7 @@ def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark
     assert_recall(found, exact, 5, 0.85)
 
 
-def test_approximate_neighbors_stay_within_their_group(spark, small_blocks):
+def test_approximate_neighbors_stay_within_their_group(spark, early_cells):
     rows = Vectors(POINTS).rows(500, copies=0.2, odd=0.05)
     found = approximate_neighbors(with_tenants(spark, rows, POINTS), "id", on=["tenant"], limit=5)
     exact = {key: brute_force.nearest(v, others(key, same_tenant(key, rows)), POINTS, "cosine") for key, v in rows}
@@ -200,7 +218,7 @@ def test_approximate_neighbors_stay_within_their_group(spark, small_blocks):
 
 
 @pytest.mark.parametrize(("metric", "topics"), [("cosine", 6), ("l2", 500)])
-def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, small_blocks, metric, topics):
+def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, early_cells, metric, topics):
     maker = Vectors(POINTS, topics=topics)
     rows, queries = maker.rows(600), maker.rows(200)
     sides = (with_tenants(spark, queries, POINTS, "q"), with_tenants(spark, rows, POINTS))
@@ -211,7 +229,7 @@ def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, smal
 
 
 @pytest.mark.parametrize("copies", [0, 0.33])
-def test_searching_the_own_cell_first_changes_no_approximate_neighbor(spark, small_blocks, monkeypatch, copies):
+def test_searching_the_own_cell_first_changes_no_approximate_neighbor(spark, early_cells, monkeypatch, copies):
     table = frame(spark, Vectors(POINTS, topics=500).rows(300, copies=copies, odd=0.02), POINTS)
     monkeypatch.setattr(neighbors, "needed_reach", lambda *_, **__: 0.5)
     results = []
