@@ -215,7 +215,11 @@ def awkward_tables() -> dict[str, list[dict]]:
     like_unembedded = {"request_id": 200, "tenant_id": 1, "record_id": 300}
     return {
         "articles": [*numbered("article_id", 240, page), unembedded],
-        "saved_searches": numbered("search_id", 24, lambda: stored() | {"manual_embedding": wide.draw(odd=0.2)}),
+        "saved_searches": [
+            *numbered("search_id", 24, lambda: stored() | {"manual_embedding": wide.draw(odd=0.2)}),
+            {"search_id": -2, "embedding": [0.0] * EMBEDDING.dimensions},
+            {"search_id": -1, "embedding": Vectors(EMBEDDING).draw(odd=0, copies=1)},
+        ],
         "manuals": numbered("manual_id", 40, manual),
         "passages": redelivered(numbered("passage_id", 200, passage)),
         "article_links": redelivered([link() for _ in range(200)]),
