@@ -78,7 +78,7 @@ def stream_index_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def apply(feed: DataFrame, batch: int | None) -> None:
         merge_changes(vectors, quarantine, feed, "article_id", EMBEDDING, batch)
-        touched = vectors.read().join(feed.select("article_id").distinct(), "article_id", "left_semi")
+        touched = vectors.lookup(feed.select("article_id"))
         index.update(materialize(touched.select(indexed)), batch=batch)
 
     drain(read_stream(spark, data_dir, "vector_changes"), apply, output.checkpoint)

@@ -1,4 +1,4 @@
-"""Joining rows to a summary of their group, when one group may hold much of the table."""
+"""Joining rows to a list of wanted keys, or to a summary of a group that may hold much of the table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from nearwise.columns import quote
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all its columns, with their own columns in order."""
+    return rows.join(wanted, wanted.columns, "left_semi").select(*map(quote, rows.columns))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the result of a ``groupBy(on)`` such that adaptive execution can split a hot key.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearwise.columns import VectorColumn
+from nearwise.plans.lookups import semi_join
 from nearwise.plans.workspace import materialize
 
 # Session settings and their defaults.
@@ -81,9 +82,7 @@ def settled(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop table rows that match no row of ``wanted``, if that can be done without a shuffle."""
     rows = collect_if_small(wanted.distinct())
-    if rows is None:
-        return table
-    return table.join(broadcast_rows(table.sparkSession, rows), wanted.columns, "left_semi").select(table["*"])
+    return table if rows is None else semi_join(table, broadcast_rows(table.sparkSession, rows))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

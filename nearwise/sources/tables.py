@@ -12,13 +12,15 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from nearwise.plans.lookups import semi_join
+from nearwise.plans.sizing import lookup_side
 from nearwise.plans.top import first_per
 from nearwise.plans.workspace import fresh_folder, side_by_side
 from nearwise.sources.files import Folder
@@ -30,6 +32,8 @@ _MOST_PATCHES = 16
 
 _LOG = logging.getLogger(__name__)
 
+_Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -77,16 +81,17 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of the latest write, or of an earlier ``version``."""
-        manifest = self._manifest(version)
-        schema = T.StructType.fromJson(manifest.schema)
-        if not manifest.patches:
-            return self._read_parts(manifest.parts, schema)
-        patched = self._latest_patches(manifest).filter(f"NOT {_REMOVED}").select(schema.names)
-        if not manifest.parts:
-            return patched
-        keys = self._read(manifest.patches, schema).select(*manifest.key)
-        untouched = self._read_parts(manifest.parts, schema).join(keys, list(manifest.key), "left_anti")
-        return patched.unionByName(untouched)
+        return self._assemble(self._manifest(version), lambda rows: rows)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, whose columns must be part of the key of any upserts.
+
+        The files are narrowed before upserts are laid over them, so a few keys never shuffle the table.
+        """
+        wanted = lookup_side(keys.distinct())
+        if wanted is None:
+            return self.read().limit(0)
+        return self._assemble(self._manifest(), lambda rows: semi_join(rows, wanted))
 
     def replace(
         self,
@@ -177,9 +182,21 @@ class Table:
             self._listed = (list(parts), self._read(parts, schema))
         return self._listed[1]
 
-    def _latest_patches(self, manifest: _Manifest) -> DataFrame:
+    def _assemble(self, manifest: _Manifest, narrow: _Narrowing) -> DataFrame:
+        """The parts with the patches laid over them, each narrowed first."""
         schema = T.StructType.fromJson(manifest.schema)
-        rows = self._read(manifest.patches, schema.add(_VERSION, T.IntegerType()).add(_REMOVED, T.BooleanType()))
+        if not manifest.patches:
+            return narrow(self._read_parts(manifest.parts, schema))
+        patched = self._latest_patches(manifest, narrow).filter(f"NOT {_REMOVED}").select(schema.names)
+        if not manifest.parts:
+            return patched
+        keys = narrow(self._read(manifest.patches, schema)).select(*manifest.key)
+        untouched = narrow(self._read_parts(manifest.parts, schema)).join(keys, list(manifest.key), "left_anti")
+        return patched.unionByName(untouched)
+
+    def _latest_patches(self, manifest: _Manifest, narrow: _Narrowing = lambda rows: rows) -> DataFrame:
+        schema = T.StructType.fromJson(manifest.schema).add(_VERSION, T.IntegerType()).add(_REMOVED, T.BooleanType())
+        rows = narrow(self._read(manifest.patches, schema))
         return rows if len(manifest.patches) == 1 else first_per(rows, manifest.key, [f"{_VERSION} DESC"])
 
 

@@ -20,7 +20,7 @@ def merge_changes(
     """Apply a feed to a versioned table, writing only the rows that change, and set invalid changes aside."""
 
     def apply() -> None:
-        touched = narrowed_to(versions.read(), feed.select(quote(key)))
+        touched = versions.lookup(feed.select(quote(key)))
         versions.upsert(winning_changes(touched, feed, key, column), [key], batch=batch)
 
     def set_aside() -> None:
@@ -60,6 +60,6 @@ def merge_votes(
     """
     likes.upsert(votes, VOTE, remove="NOT liked", batch=batch)
     touched = votes.select(*READER).distinct()
-    liked = narrowed_to(likes.read(), touched)
+    liked = likes.lookup(touched)
     renewed = tastes(liked, narrowed_to(articles, liked.select("article_id")), column)
     profiles.upsert(touched.join(renewed, READER, "left"), READER, remove="n_liked IS NULL", batch=batch)

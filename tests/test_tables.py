@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from nearwise import Table
+from nearwise.plans.sizing import BROADCAST_BYTES
 from nearwise.plans.workspace import materialize, shared_folder
 from nearwise.sources import tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -36,6 +37,20 @@ def test_the_latest_upsert_of_a_key_wins_across_folding_and_compaction(spark, ro
     assert len(table.unused_folders()) == len(list(tmp_path.glob("data-*"))) - 1
 
 
+def test_a_lookup_narrows_the_files_before_it_lays_upserts_over_them(spark, configure, rows, tmp_path):
+    table = Table(spark, str(tmp_path)).replace(rows((1, "a"), (2, "b"), (3, "c"), (4, "d")))
+    for patch in ([(1, "x"), (2, "gone")], [(1, "y"), (5, "e")]):
+        table.upsert(rows(*patch), ["id"], remove="value = 'gone'")
+    keys = rows((1, ""), (1, ""), (2, ""), (3, ""), (9, "")).select("id")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(table.lookup(keys))
+    assert plan.count("BroadcastHashJoin LeftSemi") == plan.count(") Scan parquet") == 3
+    for broadcast_bytes in (1 << 20, 0):
+        configure({BROADCAST_BYTES: broadcast_bytes})
+        assert_same_rows(table.lookup(keys), [(1, "y"), (3, "c")])
+    assert table.lookup(keys.limit(0)).isEmpty()
+
+
 def test_a_failed_write_changes_nothing(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path)).replace(rows((1, "a")))
     with pytest.raises(Exception, match="stopped"):
