@@ -1,6 +1,7 @@
 """The functions on dense and bit vectors for queries written in Spark SQL.
 
 They are SQL functions, which Spark inlines into the calling query, so no Python runs in its tasks.
+Spark refuses such a function inside ``ORDER BY``; select the distance under a name and sort by that.
 """
 
 from __future__ import annotations
