@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from nearwise.columns import VectorColumn
+from nearwise.columns import VectorColumn, quote
 from nearwise.plans.lookups import semi_join
 from nearwise.plans.workspace import materialize
 
@@ -17,7 +18,11 @@ from nearwise.plans.workspace import materialize
 BROADCAST_BYTES = "spark.nearwise.broadcastBytes"
 BLOCK_BYTES = "spark.nearwise.blockBytes"
 BUCKET_ROWS = "spark.nearwise.bucketRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, BLOCK_BYTES: 8 << 20, BUCKET_ROWS: 1024}
+PARTITION_BYTES = "spark.nearwise.partitionBytes"
+_DEFAULTS = {BROADCAST_BYTES: 32 << 20, BLOCK_BYTES: 8 << 20, BUCKET_ROWS: 1024, PARTITION_BYTES: 128 << 20}
+
+# A row up to this many times its expected size is fetched before the total is known.
+_ROW_SIZE_SLACK = 4
 
 _BUSY_CORE_BYTES = 64 << 20
 _BYTES_WORTH_WRITING = 32 << 20
@@ -38,14 +43,41 @@ def block_rows(spark: SparkSession, row_bytes: int) -> int:
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
     """The frame's rows if they fit the broadcast limit, else None.
 
-    At most one row more than the limit allows is ever fetched, and the bytes are then measured.
+    Spark measures every row, and one far wider than ``row_bytes`` first comes without its values. So a
+    fetch is bounded whatever the rows hold, and wide ones follow only once the total is known to fit.
     """
     if frame in _HELD:
         return _HELD[frame]
-    budget = setting(frame.sparkSession, BROADCAST_BYTES)
-    most = budget // max(row_bytes, 64)
-    rows = frame.limit(most + 1).toArrow()
-    return rows if not len(rows) or (len(rows) <= most and rows.nbytes <= budget) else None
+    budget, row_bytes = setting(frame.sparkSession, BROADCAST_BYTES), max(row_bytes, 64)
+    most, widest = budget // row_bytes, _ROW_SIZE_SLACK * row_bytes
+    guarded = (f"IF(_bytes <= {widest}, {name}, NULL) AS {name}" for name in map(quote, frame.columns))
+    measured = frame.selectExpr("*", f"{row_bytes_sql(frame)} AS _bytes")
+    rows = measured.selectExpr(*guarded, "_bytes").limit(most + 1).toArrow()
+    sizes = rows["_bytes"].to_numpy()
+    if len(rows) > most or sizes.sum() > budget:
+        return None
+    return rows.drop_columns("_bytes") if (sizes <= widest).all() else frame.limit(most).toArrow()
+
+
+def row_bytes_sql(frame: DataFrame) -> str:
+    """SQL for about the number of bytes in each row; never null."""
+    return " + ".join(_bytes_sql(quote(field.name), field.dataType) for field in frame.schema)
+
+
+def _bytes_sql(value: str, shape: T.DataType, depth: int = 0) -> str:
+    if isinstance(shape, (T.StringType, T.BinaryType)):
+        return f"bigint(coalesce(octet_length({value}), 0))"
+    if isinstance(shape, T.StructType):
+        return " + ".join(["0L", *(_bytes_sql(f"{value}.{quote(part.name)}", part.dataType, depth) for part in shape)])
+    if isinstance(shape, T.MapType):
+        entry = T.StructType().add("key", shape.keyType).add("value", shape.valueType)
+        return _bytes_sql(f"map_entries({value})", T.ArrayType(entry), depth)
+    if not isinstance(shape, T.ArrayType):
+        return "4L" if isinstance(shape, (T.FloatType, T.IntegerType)) else "8L"
+    element = _bytes_sql(f"_x{depth}", shape.elementType, depth + 1)
+    if isinstance(shape.elementType, T.NumericType):
+        return f"{element} * coalesce(array_size({value}), 0)"
+    return f"coalesce(aggregate({value}, 0L, (_n{depth}, _x{depth}) -> _n{depth} + {element}), 0)"
 
 
 def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int) -> bool:
@@ -66,7 +98,7 @@ def lookup_side(frame: DataFrame, row_bytes: int = 64) -> DataFrame | None:
     return broadcast_rows(frame.sparkSession, rows) if len(rows) else None
 
 
-def hold(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
+def hold(spark: SparkSession, rows: pa.Table, schema: T.StructType | None = None) -> DataFrame:
     """A frame of rows whose size has been checked."""
     frame = spark.createDataFrame(rows, schema).coalesce(1)
     _HELD[frame] = rows
@@ -85,6 +117,13 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table if rows is None else semi_join(table, broadcast_rows(table.sparkSession, rows))
 
 
+def with_details(hits: DataFrame, table: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
+    """Add columns of ``table`` to the rows that a search has found, so that only the winners' values travel."""
+    hits = materialize(hits)
+    found = narrowed_to(table.select(*map(quote, (key, *details))), hits.select(quote(key)))
+    return hits.join(found, key, "left").select(*map(quote, (*hits.columns, *details)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -100,7 +139,7 @@ def spread(scan: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
     Parquet is split between row groups only, so a small input could leave most cores idle. It is
     shuffled by ``keys`` and, for several passes, written out, unless even that would take too long to pay.
     """
-    if keeps_cores_busy(scan) or (passes > 1 and passes * _estimated_bytes(scan) < _BYTES_WORTH_WRITING):
+    if keeps_cores_busy(scan) or (passes > 1 and passes * estimated_bytes(scan) < _BYTES_WORTH_WRITING):
         return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     rows_per_task = [count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()]
@@ -111,7 +150,7 @@ def spread(scan: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
 
 def keeps_cores_busy(frame: DataFrame) -> bool:
     """Whether Spark's size estimate promises every core a good share. It may decide speed, never safety."""
-    return _estimated_bytes(frame) > _BUSY_CORE_BYTES * frame.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(frame) > _BUSY_CORE_BYTES * frame.sparkSession.sparkContext.defaultParallelism
 
 
 def fastest_operand(table: DataFrame, column: VectorColumn) -> VectorColumn:
@@ -119,5 +158,6 @@ def fastest_operand(table: DataFrame, column: VectorColumn) -> VectorColumn:
     return column if keeps_cores_busy(table) else column.sized(None)
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the frame's size, which for a plain scan is the size of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

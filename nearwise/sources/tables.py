@@ -1,8 +1,9 @@
 """Output tables that a stopped job cannot leave half-written.
 
 Every write puts Parquet files in a new subfolder and then publishes a numbered JSON file that lists
-the subfolders in use. Readers follow the highest number, so they see a write entirely or not at
-all. Nothing is ever overwritten or deleted; ``unused_folders`` tells a retention job what may go.
+the folders in use. Readers follow the highest number and read those folders as plain Parquet, so they
+see a write entirely or not at all. A change to a partitioned table rewrites only the partitions that it
+touches. Nothing is ever overwritten or deleted; ``unused_folders`` tells a retention job what may go.
 One application writes to a table at a time.
 """
 
@@ -12,42 +13,41 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearwise.columns import quote
+from nearwise.plans.grid import hash_sql
 from nearwise.plans.lookups import semi_join
-from nearwise.plans.sizing import lookup_side
-from nearwise.plans.top import first_per
-from nearwise.plans.workspace import fresh_folder, side_by_side
+from nearwise.plans.sizing import PARTITION_BYTES, estimated_bytes, lookup_side, setting
+from nearwise.plans.workspace import cached, fresh_folder, side_by_side
 from nearwise.sources.files import Folder
 
-_VERSION, _REMOVED = "_version", "_removed"
-
-# Upserts are folded into one patch when there are this many, which keeps reads cheap.
-_MOST_PATCHES = 16
-
+_PARTITION = "partition_no"
 _LOG = logging.getLogger(__name__)
 
-_Narrowing = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: the folders of its rows, and those of the upserts laid over them."""
+    """One version of a table. ``folders`` is keyed by partition number, or by the order of appends."""
 
     schema: Mapping = field(default_factory=dict)
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    folders: Mapping[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
     properties: Mapping = field(default_factory=dict)
     last_batch: int = -1
 
 
+def hash_partitions(spark: SparkSession, columns: Sequence[str], table_bytes: int) -> str:
+    """SQL that deals a table of the given size into partitions of about ``spark.nearwise.partitionBytes``."""
+    return f"pmod({hash_sql(columns)}, {table_bytes // setting(spark, PARTITION_BYTES) + 1})"
+
+
 class Table:
     """A table at ``path``. Writes given a streaming ``batch`` number happen once, however often replayed."""
 
@@ -55,7 +55,6 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._manifests: dict[int, _Manifest] = {}
-        self._listed: tuple[list[str], DataFrame] | None = None
 
     @property
     def path(self) -> str:
@@ -76,72 +75,107 @@ class Table:
     def properties(self) -> Mapping:
         return self._manifest().properties
 
+    @property
+    def last_batch(self) -> int:
+        """The highest batch number written, or -1."""
+        return self._latest().last_batch
+
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of the latest write, or of an earlier ``version``."""
-        return self._assemble(self._manifest(version), lambda rows: rows)
+    def read(self, version: int | None = None, *, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as of the latest write or an earlier ``version``; all, or those of some ``partitions``."""
+        manifest = self._manifest(version)
+        names = manifest.folders if partitions is None else manifest.folders.keys() & map(str, partitions)
+        folders = sorted(f"{self.path}/{manifest.folders[name]}" for name in names)
+        return self.spark.read.schema(T.StructType.fromJson(manifest.schema)).parquet(*folders)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``, whose columns must be part of the key of any upserts.
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions to which the rows belong."""
+        return rows.selectExpr(self._manifest().partition_by).distinct().toArrow().column(0).to_pylist()
 
-        The files are narrowed before upserts are laid over them, so a few keys never shuffle the table.
-        """
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, which must have the columns that the table is partitioned by."""
         wanted = lookup_side(keys.distinct())
         if wanted is None:
-            return self.read().limit(0)
-        return self._assemble(self._manifest(), lambda rows: semi_join(rows, wanted))
+            return self.read(partitions=())
+        partitions = self.partitions_of(wanted) if self._manifest().partition_by else None
+        return semi_join(self.read(partitions=partitions), wanted)
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         properties: Mapping | None = None,
         batch: int | None = None,
     ) -> Table:
-        """Make ``rows`` the whole content. They may be computed from the table itself."""
+        """Make ``rows`` the whole content. ``partition_by`` is SQL for a whole number that is never null."""
         if not self._has_batch(batch):
-            part = self._write(rows, partition_by)
-            self._publish(rows, batch, parts=[part], patches=[], partition_by=partition_by, properties=properties or {})
+            folders = self._write(rows, partition_by)
+            self._publish(rows, batch, folders=folders, partition_by=partition_by, properties=properties or {})
         return self
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> Table:
-        """Add rows to a table that is neither partitioned nor upserted."""
+        """Add rows to a table that is not partitioned."""
         before = self._latest()
-        if before.patches or before.partition_by:
-            raise ValueError(f"The table at {self.path} is partitioned or has upserts, so it cannot take appends.")
+        if before.partition_by:
+            raise ValueError(f"The table at {self.path} is partitioned, so it cannot take appends.")
         if not self._has_batch(batch):
-            self._publish(rows, batch, parts=[*before.parts, self._write(rows)])
+            self._publish(rows, batch, folders={**before.folders, **self._write(rows, None)})
+        return self
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[int], *, batch: int | None = None) -> Table:
+        """Make ``rows`` the content of the given partitions, and leave all others as they are."""
+        if not self._has_batch(batch):
+            before, replaced = self._manifest(), set(map(str, partitions))
+            kept = {name: folder for name, folder in before.folders.items() if name not in replaced}
+            self._publish(rows, batch, folders=kept | self._write(rows, before.partition_by))
         return self
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], *, remove: str = "false", batch: int | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        remove: str = "false",
+        cluster_by: Sequence[str] | None = None,
+        batch: int | None = None,
     ) -> Table:
         """Insert or replace one row per non-null key; where the SQL ``remove`` holds, delete the key.
 
-        Only ``rows`` are written, so the cost does not grow with the table.
+        The table is partitioned by a hash of the key, or of its columns ``cluster_by``. The whole of it is
+        rewritten only to partition it at first, and whenever its partitions have doubled in size.
         """
         if self._has_batch(batch):
             return self
-        marks = (f"{self.version + 1} AS {_VERSION}", f"({remove}) IS TRUE AS {_REMOVED}")
-        patches = [*self._latest().patches, self._write(rows.selectExpr("*", *marks))]
-        self._publish(rows, batch, patches=patches, key=key)
-        if len(patches) >= _MOST_PATCHES:
-            self._publish(rows, None, patches=[self._write(self._latest_patches(self._latest()))])
-        return self
+        before, hashed = self._latest(), partial(hash_partitions, self.spark, cluster_by or key)
+        arriving = rows.filter(f"({remove}) IS NOT TRUE")
+        if not self.exists():
+            return self.replace(arriving, batch=batch)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(key), "left_anti").unionByName(arriving).select(*map(quote, stored.columns))
+
+        with cached(rows):
+            if before.partition_by:
+                touched = self.partitions_of(rows)
+                stored = self.read(partitions=touched)
+                if estimated_bytes(stored) <= 2 * setting(self.spark, PARTITION_BYTES) * len(touched):
+                    return self.rewrite(merged(stored), touched, batch=batch)
+            stored = self.read()
+            partition_by = hashed(estimated_bytes(stored))
+            return self.replace(merged(stored), partition_by=partition_by, properties=before.properties, batch=batch)
 
     def compact(self) -> Table:
-        """Rewrite the content as one part, after many appends or upserts."""
+        """Rewrite the content in few files, after many appends."""
         manifest = self._manifest()
-        rows = self.read().hint("rebalance", *manifest.partition_by)
+        rows = self.read() if manifest.partition_by else self.read().hint("rebalance")
         return self.replace(rows, partition_by=manifest.partition_by, properties=manifest.properties)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes."""
-        manifest = self._manifest()
-        used = {"_versions", *manifest.parts, *manifest.patches}
+        """Folders of which the latest version reads nothing: those of earlier versions and of unfinished writes."""
+        used = {"_versions", *(folder.partition("/")[0] for folder in self._manifest().folders.values())}
         return [f"{self.path}/{name}" for name in self._folder.names() if name not in used]
 
     def _manifest(self, version: int | None = None) -> _Manifest:
@@ -157,12 +191,18 @@ class Table:
         return self._manifest(version) if version else _Manifest()
 
     def _has_batch(self, batch: int | None) -> bool:
-        return batch is not None and self._latest().last_batch >= batch
+        return batch is not None and self.last_batch >= batch
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
-        return name
+        if not partition_by:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {str(self.version): name}
+        # Rebalancing gives each partition few files, and still splits a crowded one over tasks.
+        numbered = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        numbered.write.parquet(f"{self.path}/{name}", partitionBy=_PARTITION)
+        written = (entry for entry in Folder(self.spark, f"{self.path}/{name}").names() if entry.startswith(_PARTITION))
+        return {entry.partition("=")[2]: f"{name}/{entry}" for entry in written}
 
     def _publish(self, rows: DataFrame, batch: int | None, **changes) -> None:
         if batch is not None:
@@ -173,32 +213,6 @@ class Table:
         self._manifests = {version: manifest}
         _LOG.info("Published version %d of %s", version, self.path)
 
-    def _read(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _read_parts(self, parts: Sequence[str], schema: T.StructType) -> DataFrame:
-        """Parts never change, so their files are listed once."""
-        if self._listed is None or self._listed[0] != list(parts):
-            self._listed = (list(parts), self._read(parts, schema))
-        return self._listed[1]
-
-    def _assemble(self, manifest: _Manifest, narrow: _Narrowing) -> DataFrame:
-        """The parts with the patches laid over them, each narrowed first."""
-        schema = T.StructType.fromJson(manifest.schema)
-        if not manifest.patches:
-            return narrow(self._read_parts(manifest.parts, schema))
-        patched = self._latest_patches(manifest, narrow).filter(f"NOT {_REMOVED}").select(schema.names)
-        if not manifest.parts:
-            return patched
-        keys = narrow(self._read(manifest.patches, schema)).select(*manifest.key)
-        untouched = narrow(self._read_parts(manifest.parts, schema)).join(keys, list(manifest.key), "left_anti")
-        return patched.unionByName(untouched)
-
-    def _latest_patches(self, manifest: _Manifest, narrow: _Narrowing = lambda rows: rows) -> DataFrame:
-        schema = T.StructType.fromJson(manifest.schema).add(_VERSION, T.IntegerType()).add(_REMOVED, T.BooleanType())
-        rows = narrow(self._read(manifest.patches, schema))
-        return rows if len(manifest.patches) == 1 else first_per(rows, manifest.key, [f"{_VERSION} DESC"])
-
 
 class Output:
     """A job's output folder. Without a path, the job gets a new one in the shared folder."""

@@ -3,9 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from nearwise import Table
-from nearwise.plans.sizing import BROADCAST_BYTES
+from nearwise.plans.sizing import PARTITION_BYTES
 from nearwise.plans.workspace import materialize, shared_folder
-from nearwise.sources import tables
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -26,29 +25,34 @@ def test_replace_append_and_earlier_versions(spark, rows, tmp_path):
     assert_same_rows(reopened.read(2), [(1, "a"), (2, "b")])
 
 
-def test_the_latest_upsert_of_a_key_wins_across_folding_and_compaction(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MOST_PATCHES", 3)
+def test_the_latest_upsert_of_a_key_wins(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path)).replace(rows((1, "a"), (2, "b"), (3, "c")))
-    for patch in ([(1, "x"), (2, "gone")], [(4, "gone"), (1, "y")], [(5, "e")], [(4, "back")]):
-        table.upsert(rows(*patch), ["id"], remove="value = 'gone'")
+    for changes in ([(1, "x"), (2, "gone")], [(4, "gone"), (1, "y")], [(5, "e")], [(4, "back")]):
+        table.upsert(rows(*changes), ["id"], remove="value = 'gone'")
     expected = [(1, "y"), (3, "c"), (4, "back"), (5, "e")]
     assert_same_rows(Table(spark, str(tmp_path)).read(), expected)
     assert_same_rows(table.compact().read(), expected)
     assert len(table.unused_folders()) == len(list(tmp_path.glob("data-*"))) - 1
-
-
-def test_a_lookup_narrows_the_files_before_it_lays_upserts_over_them(spark, configure, rows, tmp_path):
-    table = Table(spark, str(tmp_path)).replace(rows((1, "a"), (2, "b"), (3, "c"), (4, "d")))
-    for patch in ([(1, "x"), (2, "gone")], [(1, "y"), (5, "e")]):
-        table.upsert(rows(*patch), ["id"], remove="value = 'gone'")
-    keys = rows((1, ""), (1, ""), (2, ""), (3, ""), (9, "")).select("id")
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = plan_of(table.lookup(keys))
-    assert plan.count("BroadcastHashJoin LeftSemi") == plan.count(") Scan parquet") == 3
-    for broadcast_bytes in (1 << 20, 0):
-        configure({BROADCAST_BYTES: broadcast_bytes})
-        assert_same_rows(table.lookup(keys), [(1, "y"), (3, "c")])
-    assert table.lookup(keys.limit(0)).isEmpty()
+    assert table.upsert(table.read(), ["id"], remove="true").read().isEmpty()
+
+
+def test_a_batch_rewrites_and_a_lookup_reads_only_its_partitions(spark, configure, tmp_path):
+    def numbered(start: int, end: int, value: str = "md5(string(id))"):
+        return spark.range(start, end, 1, 1).selectExpr("id", f"{value} AS value")
+
+    configure({PARTITION_BYTES: 8000})
+    table = Table(spark, str(tmp_path)).replace(numbered(0, 1))
+    for start, end in ((1, 2), (2, 3000), (0, 1)):
+        table.upsert(numbered(start, end), ["id"])
+    for key in range(3):
+        before = set(table.read().inputFiles())
+        after = set(table.upsert(numbered(key, key + 1, "'new'"), ["id"]).read().inputFiles())
+        assert len(before) > 5 and len(before - after) == len(after - before) == 1
+    assert "Join" not in plan_of(table.read()) and table.read().count() == 3000
+    found = table.lookup(numbered(2, 3).select("id"))
+    assert len(found.inputFiles()) == 1
+    assert_same_rows(found, [(2, "new")])
+    assert table.lookup(numbered(0, 0).select("id")).isEmpty()
 
 
 def test_a_failed_write_changes_nothing(spark, rows, tmp_path):
