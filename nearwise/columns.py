@@ -117,19 +117,17 @@ def resolve(table: DataFrame, by: str | VectorColumn | None = None) -> VectorCol
 
 
 def resolve_sized(table: DataFrame, by: str | VectorColumn | None = None) -> VectorColumn:
-    """Like ``resolve``, but a column that declares no size gets the most common size of its values."""
+    """Like ``resolve``, but a column that declares no size gets the size of its values, which must all have one."""
     column = resolve(table, by)
     if column.dimensions is not None:
         return column
-    commonest = (
-        table.selectExpr(f"{size_sql(column)} AS size")
-        .filter("size > 0")
-        .groupBy("size")
-        .count()
-        .orderBy(["count", "size"], ascending=[False, True])
-        .first()
-    )
-    return column.sized(commonest["size"] if commonest else 1)
+    sizes = table.selectExpr(f"nullif({size_sql(column)}, 0) AS size")
+    smallest, largest = sizes.selectExpr("min(size)", "max(size)").first()
+    if smallest != largest:
+        raise ValueError(
+            f"Column {column.name!r} holds vectors of {smallest} to {largest} dimensions; declare the size to use."
+        )
+    return column.sized(largest or 1)
 
 
 def size_sql(column: VectorColumn) -> str:

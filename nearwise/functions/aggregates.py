@@ -1,26 +1,44 @@
 """Element-wise aggregates of dense vectors, as expressions.
 
-They work wherever Spark's own aggregates do: ``groupBy``, ``rollup``, ``cube`` and streams. Each
-position has its own sum, so Spark combines them before the shuffle and a hot key costs nothing.
-For vectors of many hundreds of positions, ``operators.totals.vector_totals`` plans faster.
+They take any vector expression and work wherever Spark's own aggregates do: ``groupBy``, ``rollup``,
+``cube`` and streams. Spark combines partial sums before the shuffle, so a hot key costs nothing. Null
+vectors are skipped, and a group that mixes sizes is an error.
+
+Where the size is declared or given as ``dimensions``, each position has its own sum and a group without
+vectors gives null. Otherwise groups may differ in size, but each must hold a vector;
+``operators.totals.vector_totals`` has neither restriction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearwise.columns import DENSE, HALF, VectorColumn, quote, size_sql
+from nearwise.columns import DENSE, HALF, VectorColumn
+from nearwise.functions.operands import Operand, as_column
+
+MIXED_SIZES = "Vectors of different dimensions."
 
 
-def sum_vector(column: VectorColumn) -> Column:
-    """The element-wise sum. Null vectors are skipped, and a group without vectors gives null."""
-    return F.expr(_sum_sql(column))
+def sum_vector(vector: Operand, dimensions: int | None = None) -> Column:
+    """The element-wise sum."""
+    values, size = as_column(vector), _known_size(vector, dimensions)
+    if size is None:
+        return _summarized(Summarizer.sum, values)
+    sums = F.array(*(F.sum(F.get(values, position)) for position in range(size)))
+    is_mixed = F.bool_or(F.array_size(values) != size)
+    return F.when(is_mixed, F.raise_error(MIXED_SIZES)).when(F.count(values) > 0, sums)
 
 
-def avg_vector(column: VectorColumn) -> Column:
-    """The element-wise mean. Null vectors are skipped, and a group without vectors gives null."""
-    return F.expr(f"transform({_sum_sql(column)}, total -> total / count({size_sql(column)}))")
+def avg_vector(vector: Operand, dimensions: int | None = None) -> Column:
+    """The element-wise mean."""
+    if _known_size(vector, dimensions) is None:
+        return _summarized(Summarizer.mean, as_column(vector))
+    return F.transform(sum_vector(vector, dimensions), lambda total: total / F.count(as_column(vector)))
 
 
 def require_dense(column: VectorColumn) -> None:
@@ -28,14 +46,13 @@ def require_dense(column: VectorColumn) -> None:
         raise ValueError(f"Column {column.name!r} must hold dense or half vectors, not {column.kind} ones.")
 
 
-def _sum_sql(column: VectorColumn) -> str:
-    require_dense(column)
-    if column.dimensions is None:
-        raise ValueError(f"Declare the dimensions of {column.name!r} to aggregate it.")
-    vector, size = quote(column.name), size_sql(column)
-    sums = ", ".join(f"sum(get({vector}, {position}))" for position in range(column.dimensions))
-    return (
-        f"CASE WHEN bool_or({size} != {column.dimensions}) "
-        "THEN raise_error('Vectors of different dimensions.') "
-        f"WHEN count({size}) > 0 THEN array({sums}) END"
-    )
+def _known_size(vector: Operand, dimensions: int | None) -> int | None:
+    if not isinstance(vector, VectorColumn):
+        return dimensions
+    require_dense(vector)
+    return dimensions or vector.dimensions
+
+
+def _summarized(statistic: Callable[[Column, Column], Column], values: Column) -> Column:
+    vectors = array_to_vector(F.coalesce(values.cast("array<double>"), F.array()))
+    return vector_to_array(statistic(vectors, values.isNotNull().cast("double")))

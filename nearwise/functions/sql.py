@@ -1,7 +1,8 @@
-"""The functions on dense and bit vectors for queries written in Spark SQL.
+"""The vector functions for queries written in Spark SQL.
 
 They are SQL functions, which Spark inlines into the calling query, so no Python runs in its tasks.
 Spark refuses such a function inside ``ORDER BY``; select the distance under a name and sort by that.
+A name can have only one signature, so those for sparse vectors begin with ``sparse_``.
 """
 
 from __future__ import annotations
@@ -13,17 +14,18 @@ from nearwise.functions.distances import WORD_BITS
 _ONE = "a ARRAY<DOUBLE>"
 _TWO = "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>"
 _TWO_BITS = "a STRING, b STRING"
+_SPARSE = "STRUCT<dimensions: INT, indices: ARRAY<INT>, weights: ARRAY<DOUBLE>>"
+_ONE_SPARSE, _TWO_SPARSE = f"a {_SPARSE}", f"a {_SPARSE}, b {_SPARSE}"
 
 
 def register_functions(spark: SparkSession) -> None:
     """Make the vector functions available to ``spark.sql`` for the rest of the session."""
-    for signature, body in _definitions().items():
+    for signature, body in (_definitions() | _sparse_definitions()).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def _definitions() -> dict[str, str]:
     """Each function's body by its signature; later ones use earlier ones."""
-    cosine = "coalesce(try_divide(inner_product(a, b), vector_norm(a) * vector_norm(b)), double('NaN'))"
     lengths = "array_repeat(coalesce(nullif(vector_norm(a), 0), 1), size(a))"
     return {
         f"vector_dims({_ONE})": "array_size(a)",
@@ -40,13 +42,40 @@ def _definitions() -> dict[str, str]:
         f"l1_distance({_TWO})": "aggregate(vector_subtract(a, b), 0D, (total, x) -> total + abs(x))",
         f"inner_product({_TWO})": "aggregate(vector_multiply(a, b), 0D, (total, x) -> total + x)",
         f"negative_inner_product({_TWO})": "0 - inner_product(a, b)",
-        f"cosine_similarity({_TWO})": _if_same("array_size", f"0 - greatest(-1, -greatest(-1, {cosine}))"),
+        f"cosine_similarity({_TWO})": _if_same("array_size", _cosine("inner_product", "vector_norm")),
         f"cosine_distance({_TWO})": "1 - cosine_similarity(a, b)",
         f"hamming_distance({_TWO_BITS})": _count_ones("^"),
         f"jaccard_distance({_TWO_BITS})": f"1 - {_count_ones('&')} / greatest({_count_ones('|')}, 1)",
     }
 
 
+def _sparse_definitions() -> dict[str, str]:
+    unit = "named_struct('dimensions', a.dimensions, 'indices', a.indices, 'weights', l2_normalize(a.weights))"
+    cosine = _cosine("sparse_inner_product", "sparse_vector_norm")
+    return {
+        f"sparse_vector_dims({_ONE_SPARSE})": "a.dimensions",
+        f"sparse_vector_norm({_ONE_SPARSE})": "vector_norm(a.weights)",
+        f"sparse_l2_normalize({_ONE_SPARSE})": f"IF(a IS NULL, NULL, {unit})",
+        f"sparse_l2_distance({_TWO_SPARSE})": f"sqrt({_sparse_sum('pow({} - {}, 2)')})",
+        f"sparse_l1_distance({_TWO_SPARSE})": _sparse_sum("abs({} - {})"),
+        f"sparse_inner_product({_TWO_SPARSE})": _sparse_sum("{} * {}"),
+        f"sparse_negative_inner_product({_TWO_SPARSE})": "0 - sparse_inner_product(a, b)",
+        f"sparse_cosine_similarity({_TWO_SPARSE})": _if_same("sparse_vector_dims", cosine),
+        f"sparse_cosine_distance({_TWO_SPARSE})": "1 - sparse_cosine_similarity(a, b)",
+    }
+
+
+def _cosine(product: str, norm: str) -> str:
+    cosine = f"coalesce(try_divide({product}(a, b), {norm}(a) * {norm}(b)), double('NaN'))"
+    return f"0 - greatest(-1, -greatest(-1, {cosine}))"
+
+
+def _sparse_sum(term: str) -> str:
+    maps = ", ".join(f"map_from_arrays({side}.indices, {side}.weights)" for side in "ab")
+    terms = f"map_values(map_zip_with({maps}, (i, x, y) -> {term.format('coalesce(x, 0D)', 'coalesce(y, 0D)')}))"
+    return _if_same("sparse_vector_dims", f"aggregate({terms}, 0D, (total, x) -> total + x)")
+
+
 def _if_same(size: str, result: str) -> str:
     error = "raise_error('Vectors of different dimensions.')"
     return f"CASE {size}(a) = {size}(b) WHEN true THEN {result} WHEN false THEN {error} END"

@@ -4,38 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.columns import VectorColumn, quote, resolve_sized
-from nearwise.functions.aggregates import require_dense
+from nearwise.columns import VectorColumn, quote, resolve
+from nearwise.functions.aggregates import MIXED_SIZES, require_dense
 from nearwise.functions.validity import is_well_formed, well_formed_or_null
 
 _STRIPE = 16
 
 
-def vector_totals(table: DataFrame, keys: Sequence[str], by: str | VectorColumn | None = None) -> DataFrame:
+def vector_totals(table: DataFrame, keys: Sequence[str], by: str | VectorColumn | Column | None = None) -> DataFrame:
     """Per group: ``n_rows``, ``n_vectors``, and the element-wise ``vector_sum`` and ``vector_mean``.
 
-    Only well-formed vectors are counted; a group without any has null for sum and mean. Vectors
-    are added in stripes of a few positions, which keeps the generated code small at any width.
-    Stripes are combined before the shuffle, so a hot group costs no more than any other.
+    ``by`` is a column or any vector expression. Only well-formed vectors are counted; a group without
+    any has null for sum and mean. Without a declared size, each group has its own, and one that mixes
+    sizes is an error. Vectors are added in stripes of a few positions, which keeps the generated code
+    small at any width. Stripes are combined before the shuffle, so a hot group costs no more than any other.
     """
-    column = resolve_sized(table, by)
+    if isinstance(by, Column):
+        table, by = table.withColumn("_computed", by), VectorColumn("_computed")
+    column, keys = resolve(table, by), list(map(quote, keys))
     require_dense(column)
-    keys, size = list(map(quote, keys)), column.dimensions
-    sums = ", ".join(f"sum(get(_vector, _start + {step}))" for step in range(min(_STRIPE, size)))
-    whole = f"slice(flatten(sort_array(collect_list(struct(_start, _sums)))._sums), 1, {size})"
+    sums = ", ".join(f"sum(get(_vector, _start + {step}))" for step in range(_STRIPE))
+    size = "array_size(_vector)"
+    stripes = ("count(*) AS _rows", "count(_vector) AS _vectors", f"min({size}) AS _least", f"max({size}) AS _most")
+    whole = f"""CASE
+        WHEN min(_least) < max(_most) THEN raise_error('{MIXED_SIZES}')
+        WHEN max(_vectors) > 0 THEN slice(flatten(sort_array(collect_list(struct(_start, _sums)))._sums), 1, max(_most))
+    END"""
     return (
         table.select(*keys, well_formed_or_null(column).alias("_vector"))
-        .selectExpr("*", f"explode(sequence(0, {size - 1}, {_STRIPE})) AS _start")
+        .withColumn("_start", F.expr(f"explode(sequence(0, coalesce({size}, 1) - 1, {_STRIPE}))"))
         .groupBy(*keys, "_start")
-        .agg(*map(F.expr, ("count(*) AS _rows", "count(_vector) AS _vectors", f"array({sums}) AS _sums")))
+        .agg(*map(F.expr, (*stripes, f"array({sums}) AS _sums")))
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(max(_rows), 0) AS n_rows"),
             F.expr("coalesce(max(_vectors), 0) AS n_vectors"),
-            F.expr(f"IF(max(_vectors) > 0, {whole}, NULL) AS vector_sum"),
+            F.expr(f"{whole} AS vector_sum"),
         )
         .selectExpr("*", "transform(vector_sum, total -> total / n_vectors) AS vector_mean")
     )
@@ -43,14 +50,14 @@ def vector_totals(table: DataFrame, keys: Sequence[str], by: str | VectorColumn
 
 def centroids(table: DataFrame, keys: Sequence[str], by: str | VectorColumn | None = None) -> DataFrame:
     """The mean vector of every group that has vectors, under the name of the vector column."""
-    column = resolve_sized(table, by)
+    column = resolve(table, by)
     totals = vector_totals(table, keys, column).filter("n_vectors > 0")
     return totals.selectExpr(*map(quote, keys), f"vector_mean AS {quote(column.name)}")
 
 
 def position_statistics(table: DataFrame, by: str | VectorColumn | None = None) -> DataFrame:
     """Mean, population deviation, extremes and share of positive values of each position, from 1."""
-    column = resolve_sized(table, by)
+    column = resolve(table, by)
     require_dense(column)
     statistics = (
         "count(*) AS n_vectors",

@@ -40,9 +40,11 @@ def test_declarations_survive_parquet(spark, tmp_path):
     assert resolve(spark.read.parquet(str(tmp_path / "t"))) == half
 
 
-def test_an_undeclared_size_is_the_most_common_one(spark):
-    table = spark.sql("SELECT * FROM VALUES (array(1F)), (array(1F, 2F)), (NULL), (array(3F, 4F)) AS t(a)")
-    assert resolve_sized(table).dimensions == 2
+def test_an_undeclared_size_is_that_of_the_values_and_mixed_sizes_are_refused(spark):
+    table = spark.sql("SELECT * FROM VALUES (array(1F)), (array(1F, 2F)), (NULL), (array()), (array(3F, 4F)) AS t(a)")
+    assert resolve_sized(table.filter("array_size(a) IS DISTINCT FROM 1")).dimensions == 2
+    with pytest.raises(ValueError, match="1 to 2 dimensions"):
+        resolve_sized(table)
 
 
 @pytest.mark.parametrize("arguments", [("v", "quantum"), ("v", DENSE, 0)])

@@ -85,7 +85,6 @@ def test_vectors_of_different_sizes_are_an_error(evaluate, function):
         lambda: V.subvector("a", 1, 0),
         lambda: V.distance("hamming", "a", "b"),
         lambda: V.norm("p", "bit"),
-        lambda: V.sum_vector(VectorColumn("a")),
         lambda: V.avg_vector(TERMS),
     ],
 )
@@ -160,6 +159,18 @@ def test_aggregates_skip_nulls_and_work_in_a_cube(spark):
         table.agg(V.sum_vector(column.sized(3))).collect()
 
 
+def test_any_expression_is_aggregated_with_each_group_in_its_own_size(spark):
+    rows = [(1, [3.0, 4.0]), (1, [0.0, 2.0]), (1, None), (2, [0.0, 0.0, 5.0])]
+    table, unit = spark.createDataFrame(rows, "id long, v array<float>"), V.normalize("v")
+    expected = [(1, [0.6, 1.8], [0.3, 0.9]), (2, [0, 0, 1], [0, 0, 1])]
+    assert_same_rows(table.groupBy("id").agg(V.sum_vector(unit), V.avg_vector(unit)), expected)
+    assert_same_rows(vector_totals(table, ["id"], unit).drop("n_rows", "n_vectors"), expected)
+    assert_same_rows(table.filter("v IS NULL").agg(V.avg_vector(unit, dimensions=2)), [(None,)])
+    for mixed in (table.agg(V.sum_vector(unit)), vector_totals(table, [], "v")):
+        with pytest.raises(Exception, match="different dimensions|Dimensions mismatch"):
+            mixed.collect()
+
+
 def test_totals_take_any_width_and_count_only_well_formed_vectors(spark):
     column, ramp = VectorColumn("v", dimensions=19), np.arange(19.0)
     table = frame(spark, [(1, ramp), (1, 3 * ramp), (1, ramp[1:]), (2, ramp * np.nan)], column)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from nearwise import functions as V
 from nearwise import nearest, register_functions
 from tests.comparing import assert_same_rows, plan_of
-from tests.made_up import ARROW_TYPES, BITS, POINTS, Vectors, frame
+from tests.made_up import ARROW_TYPES, BITS, POINTS, TERMS, Vectors, frame
 
 CALLS = {
     POINTS: {
@@ -26,6 +26,17 @@ CALLS = {
         "cosine_similarity(v, w)": (V.cosine_similarity, "v", "w"),
         "cosine_distance(v, w)": (V.cosine_distance, "v", "w"),
     },
+    TERMS: {
+        "sparse_vector_dims(v)": (V.dimensions, TERMS),
+        "sparse_vector_norm(v)": (V.norm, TERMS),
+        "sparse_l2_normalize(v)": (V.normalize, TERMS),
+        "sparse_l2_distance(v, w)": (V.l2_distance, TERMS, "w"),
+        "sparse_l1_distance(v, w)": (V.l1_distance, TERMS, "w"),
+        "sparse_inner_product(v, w)": (V.inner_product, TERMS, "w"),
+        "sparse_negative_inner_product(v, w)": (V.negative_inner_product, TERMS, "w"),
+        "sparse_cosine_similarity(v, w)": (V.cosine_similarity, TERMS, "w"),
+        "sparse_cosine_distance(v, w)": (V.cosine_distance, TERMS, "w"),
+    },
     BITS: {
         "hamming_distance(v, w)": (V.hamming_distance, "v", "w"),
         "jaccard_distance(v, w)": (V.jaccard_distance, "v", "w"),
