@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.jobs.common import NEAR_COPY_BITS, NEAR_COPY_RADIUS, articles_for_passes
 from nearwise.operators import bit_pairs, radius
-from nearwise.operators.neighbors import DEFAULT_RECALL, approximate_join, approximate_neighbors, similar_to_join
+from nearwise.operators.neighbors import DEFAULT_REACH, approximate_join, approximate_neighbors, similar_to_join
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
 from nearwise.plans.workspace import materialize
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, read_table
@@ -24,30 +24,30 @@ def similar_to_all(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def similar_to_all_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reach: float = DEFAULT_REACH
 ) -> DataFrame:
-    """Store ten near articles for every article, across all tenants, finding about ``recall`` of the nearest."""
+    """Store ten near articles for every article, across all tenants, from the cells within ``reach``."""
     articles = articles_for_passes(spark, data_dir, "embedding")
-    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, recall=recall)
+    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, reach=reach)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
 def similar_in_tenant_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reach: float = DEFAULT_REACH
 ) -> DataFrame:
     """Store ten near articles for every article within its tenant, for tenants too large to search exactly."""
     articles = articles_for_passes(spark, data_dir, "tenant_id", "embedding")
-    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, on=["tenant_id"], recall=recall)
+    neighbors = approximate_neighbors(articles, "article_id", by=EMBEDDING, on=["tenant_id"], reach=reach)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
 def passage_neighbors_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recall: float = DEFAULT_RECALL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reach: float = DEFAULT_REACH
 ) -> DataFrame:
-    """Store ten near articles for every passage, as further reading, finding about ``recall`` of the nearest."""
+    """Store ten near articles for every passage, as further reading, from the cells within ``reach``."""
     passages = read_table(spark, data_dir, "passages", "passage_id", "embedding").dropDuplicates(["passage_id"])
     articles = articles_for_passes(spark, data_dir, "embedding")
-    neighbors = approximate_join(materialize(passages), articles, "passage_id", "article_id", recall=recall)
+    neighbors = approximate_join(materialize(passages), articles, "passage_id", "article_id", reach=reach)
     return Output(spark, out_dir).write("neighbors", neighbors)
 
 
@@ -65,7 +65,7 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of articles whose embeddings are near copies, across all tenants."""
     articles = articles_for_passes(spark, data_dir, "embedding")
-    return radius.radius_pairs(articles, "article_id", recall=0.95, **_NEAR_COPIES)
+    return radius.radius_pairs(articles, "article_id", reach=0.2, **_NEAR_COPIES)
 
 
 def radius_groups(spark: SparkSession, data_dir: str) -> DataFrame:

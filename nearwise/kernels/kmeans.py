@@ -1,13 +1,15 @@
-"""The arithmetic of k-means, and first centroids from a bounded sample of points."""
+"""The arithmetic of k-means on one block of weighted points."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from nearwise.kernels.arrays import row_dots, unit_rows
+from nearwise.kernels.arrays import row_dots, slabs, unit_rows
 
-_ITERATIONS = 12
+# Fitting stops when a step lowers the total squared distance by less than this share.
+_TOLERANCE = 1e-3
 _SEED_TRIALS = 3
+_DISTANCES_PER_SLAB = 1 << 19
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -17,29 +19,45 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return squares
 
 
-def fit_centroids(points: np.ndarray, count: int, *, spherical: bool) -> np.ndarray:
-    """Up to ``count`` k-means centroids, fewer only if the distinct points run out.
+def summarize(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``count`` weighted means that stand for all the points, whatever their order."""
+    points, weights = _distinct(points, weights)
+    if len(points) <= count:
+        return points, weights
+    means = points[np.random.default_rng(0).choice(len(points), count, replace=False)]
+    for _ in range(2):
+        sums = member_sums(points, _nearest(points, means)[0], count, weights)
+        means = move_centroids(means, sums, spherical=False)
+    return means[sums[:, -1] > 0], sums[sums[:, -1] > 0, -1]
 
-    With ``spherical``, points and centroids are kept at unit length. The result depends only on
-    the points and their order, so a retried task learns the same centroids.
+
+def fit_centroids(
+    points: np.ndarray, weights: np.ndarray, count: int, *, spherical: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` k-means centroids, fewer only if the distinct points run out, and the weight of each.
+
+    With ``spherical``, points and centroids are kept at unit length. The result does not depend on
+    the order of the points, so a retried task learns the same centroids.
     """
-    points = unit_rows(points) if spherical else points.astype(np.float64)
+    if spherical:
+        points, weights = unit_rows(points[points.any(axis=1)]), weights[points.any(axis=1)]
+    points, weights = _distinct(points, weights)
     if not len(points):
-        return points
-    centroids, previous = points[_spread_seeds(points, count)], None
-    for _ in range(_ITERATIONS):
-        nearest = squared_distances(points, centroids).argmin(axis=1)
-        if np.array_equal(nearest, previous):
-            break
-        centroids = move_centroids(centroids, member_sums(points, nearest, len(centroids)), spherical=spherical)
-        previous = nearest
-    return centroids
+        return points, weights
+    centroids, previous = points[_spread_seeds(points, weights, count)], np.inf
+    while True:
+        nearest, gaps = _nearest(points, centroids)
+        sums, total = member_sums(points, nearest, len(centroids), weights), weights @ gaps.clip(0)
+        centroids = move_centroids(centroids, sums, spherical=spherical)
+        if not total < (1 - _TOLERANCE) * previous:
+            return centroids, sums[:, -1]
+        previous = total
 
 
-def member_sums(points: np.ndarray, nearest: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` centroids, the sum of its points followed by their number."""
-    sums = [np.bincount(nearest, values, count) for values in points.T.astype(np.float64, order="C")]
-    return np.column_stack([*sums, np.bincount(nearest, minlength=count)]).astype(np.float64)
+def member_sums(points: np.ndarray, nearest: np.ndarray, count: int, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """For each of ``count`` centroids, the weighted sum of its points followed by their total weight."""
+    terms = np.vstack([points.T, np.ones(len(points))]) * weights
+    return np.column_stack([np.bincount(nearest, values, count) for values in terms]).astype(np.float64)
 
 
 def move_centroids(centroids: np.ndarray, sums: np.ndarray, *, spherical: bool) -> np.ndarray:
@@ -50,13 +68,28 @@ def move_centroids(centroids: np.ndarray, sums: np.ndarray, *, spherical: bool)
     return np.where(sizes > 0, totals / np.maximum(sizes, 1), centroids)
 
 
-def _spread_seeds(points: np.ndarray, count: int) -> list[int]:
+def _distinct(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    points = np.ascontiguousarray(points, np.float64)
+    _, first, codes = np.unique(points.view(f"V{8 * points.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    return points[first], np.bincount(codes, weights, len(first))
+
+
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nearest, gaps = np.empty(len(points), np.intp), np.empty(len(points))
+    for slab in slabs(slice(0, len(points)), _DISTANCES_PER_SLAB // len(centroids)):
+        squares = squared_distances(points[slab], centroids)
+        nearest[slab] = squares.argmin(axis=1)
+        gaps[slab] = squares[np.arange(len(squares)), nearest[slab]]
+    return nearest, gaps
+
+
+def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int) -> list[int]:
     """Greedy k-means++: draw a few points in proportion to their squared distance and keep the best."""
     random, squares = np.random.default_rng(0), row_dots(points, points)
 
     def gaps_to(chosen: np.ndarray) -> np.ndarray:
         gaps = squares + squares[chosen, None] - 2 * points[chosen] @ points.T
-        return np.where(gaps > 1e-12 * squares, gaps, 0)
+        return np.where(gaps > 1e-12 * squares, gaps * weights, 0)
 
     seeds, gaps = [0], gaps_to(np.array([0]))[0]
     while len(seeds) < count and gaps.any():

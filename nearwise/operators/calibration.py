@@ -1,17 +1,13 @@
-"""Trials on a few random rows, which decide how a self-join uses its cells."""
+"""Trials on a few random rows, which decide whether cells pay in an exact self-join. They change no result."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nearwise.columns import quote
-from nearwise.operators.joins import nearest_join
-from nearwise.plans.cells import CELL, DETOUR, STAY_HOME, CellTree, Reach
+from nearwise.plans.cells import DETOUR, CellTree, Reach
 from nearwise.plans.sizing import settled
-from nearwise.plans.tiles import QUERIES, TABLE
 
 _TRIAL_ROWS = 256
 
@@ -21,25 +17,6 @@ def trial_rows(table: DataFrame, row_bytes: int) -> DataFrame:
     return settled(table.sample(fraction=share, seed=0), row_bytes)
 
 
-def needed_reach(
-    tree: CellTree, trial: DataFrame, table: DataFrame, recall: float, *, unit: str | None, **search
-) -> float:
-    """The reach at which the trial rows visit the cells of ``recall`` of their true partners.
-
-    The partners are found exactly, in one scan, by ``nearest_join`` with the ``search`` options.
-    Copies are not counted, since they always share a cell. The trial aims two standard errors
-    higher, so that the whole table reaches ``recall`` too.
-    """
-    key, column = quote(tree.key), tree.column
-    trial, table = (side.select(key, *map(quote, (*tree.on, column.name))) for side in (trial, table))
-    search |= {"by": column, "on": tree.on, "small": QUERIES, "carry": TABLE}
-    partners = nearest_join(trial.withColumnRenamed(tree.key, "_trial"), table, "_trial", tree.key, **search)
-    homes = tree.route(partners.filter("distance > 0"), STAY_HOME).select("_trial", CELL)
-    detours = tree.route(trial, Reach(math.inf, math.inf, unit)).selectExpr(f"{key} AS _trial", CELL, DETOUR)
-    aim = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / _TRIAL_ROWS))
-    return homes.join(detours, ["_trial", CELL]).agg(F.percentile_approx(DETOUR, aim)).first()[0] or 0.0
-
-
 def visited_share(tree: CellTree, trial: DataFrame, radius: str) -> float:
     """The share of their groups' cells that the trial rows reach with the distance in their column ``radius``."""
     everywhere = tree.route(trial, Reach(math.inf, math.inf, radius))

@@ -6,6 +6,7 @@ centroids count by direction; a bit centroid takes the majority of its rows in e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,20 +19,19 @@ from pyspark.sql import types as T
 
 from nearwise.columns import BIT, COSINE, DENSE, VectorColumn, quote
 from nearwise.functions.transforms import normalize
-from nearwise.functions.validity import has_direction, is_well_formed
+from nearwise.functions.validity import has_direction
 from nearwise.kernels.arrays import list_array, unit_rows
-from nearwise.kernels.kmeans import fit_centroids, member_sums, move_centroids
+from nearwise.kernels.kmeans import member_sums, move_centroids
 from nearwise.kernels.ranking import Ranking, rank_tile
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
 from nearwise.operators.joins import describe_ranking, nearest_join
 from nearwise.operators.totals import centroids as mean_vectors
-from nearwise.plans.sizing import collect_if_small, hold
+from nearwise.plans.centroids import group_centroids
+from nearwise.plans.sizing import collect_if_small, hold, settled
 from nearwise.plans.tiles import QUERIES, TABLE, Pairing
 from nearwise.plans.workspace import materialize
 
-_SAMPLE_PER_CENTROID = 32
-_LARGEST_FITTED_SAMPLE = 4096
 _SUMS = T.StructType().add("centroid", T.IntegerType()).add("sums", T.ArrayType(T.DoubleType()))
 
 
@@ -43,28 +43,16 @@ def assign(
     return found.drop("rank")
 
 
-def seed_centroids(table: DataFrame, centroid_key: str, column: VectorColumn, metric: str, count: int) -> DataFrame:
-    """Up to ``count`` centroids to start ``refine`` from, numbered from 0.
-
-    They are fitted to a small sample or, if they are too many for that, simply drawn. If copies or
-    unusable vectors leave too few, the sample is drawn again from the distinct vectors, so there
-    are fewer centroids only if those run out.
-    """
-    wanted = max(2 * count, min(count * _SAMPLE_PER_CENTROID, _LARGEST_FITTED_SAMPLE))
-    vectors, spherical = table.select(quote(column.name)), metric == COSINE
-    for source in (vectors, vectors.filter(is_well_formed(column)).distinct()):
-        total = source.count()
-        drawn = source.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0).limit(2 * wanted)
-        sample = decode(drawn.toArrow()[column.name], column)
-        points = np.unique(sample.matrix[sample.matrix.any(axis=1) if spherical else sample.usable], axis=0)
-        if wanted <= _LARGEST_FITTED_SAMPLE:
-            fitted = fit_centroids(points, count, spherical=spherical)
-        else:
-            fitted = np.random.default_rng(0).permutation(unit_rows(points) if spherical else points)[:count]
-        if total <= wanted or len(fitted) == count:
-            break
-    numbers = np.arange(len(fitted), dtype=np.int32)
-    return hold(table.sparkSession, pa.table({centroid_key: numbers, column.name: _encode(fitted, column)}))
+def seed_centroids(
+    table: DataFrame, key: str, centroid_key: str, column: VectorColumn, metric: str, count: int
+) -> DataFrame:
+    """Centroids from all rows, numbered from 0; fewer than ``count`` only if distinct vectors run out."""
+    rows = table.count()
+    points = table.selectExpr("*", "0L AS _all", f"{rows}L AS _rows", f"{count} AS _centroids")
+    fitted = group_centroids(points, "_all", key, column, spherical=metric == COSINE, most_rows=rows)
+    vector = _majority_sql("centroid") if column.kind == BIT else "centroid"
+    named = fitted.selectExpr(f"number AS {quote(centroid_key)}", f"{vector} AS {quote(column.name)}")
+    return settled(named, 2 * column.typical_bytes)
 
 
 def refine(
@@ -75,46 +63,57 @@ def refine(
     column: VectorColumn,
     *,
     metric: str,
-    passes: int,
+    passes: float = math.inf,
+    tolerance: float = 0.0,
 ) -> DataFrame:
-    """The centroids after ``passes`` steps of Lloyd's algorithm. One without rows stays where it is.
+    """Steps of Lloyd's algorithm: ``passes`` of them, or until one lowers the total distance by at most ``tolerance``.
 
     A step is one scan of the table, in which every task adds up its rows per centroid. Centroids
-    too many to broadcast are moved by joins instead.
+    too many to broadcast are moved by joins instead. A centroid without rows stays where it is.
     """
-    held = collect_if_small(centroids, 2 * column.typical_bytes)
-    if held is None:
-        for _ in range(passes):
-            centroids = _step_by_joins(table, materialize(centroids), key, centroid_key, column, metric)
-        return centroids
+    row_bytes, previous = 2 * column.typical_bytes, math.inf
+    while passes > 0:
+        centroids = settled(centroids, row_bytes)
+        step = _step_by_joins if collect_if_small(centroids, row_bytes) is None else _step_by_broadcast
+        centroids, total = step(table, centroids, key, centroid_key, column, metric)
+        if total == previous or (tolerance and not total < (1 - tolerance) * previous):
+            break
+        passes, previous = passes - 1, total
+    return centroids
+
 
-    spark = table.sparkSession
+def _step_by_broadcast(
+    table: DataFrame, centroids: DataFrame, key: str, centroid_key: str, column: VectorColumn, metric: str
+) -> tuple[DataFrame, float]:
+    held = collect_if_small(centroids, 2 * column.typical_bytes)
     ranking = describe_ranking(table, centroids, key, centroid_key, by=column, metric=metric, limit=1, carry=QUERIES)
-    for _ in range(passes):
-        pairing = Pairing(table, hold(spark, held), [key], centroid_key, column.typical_bytes, small=TABLE)
-        partial_sums = pairing.visit(partial(_sum_members, ranking), _SUMS).frame
-        totals = partial_sums.selectExpr("centroid", "posexplode(sums)").groupBy("centroid", "pos").sum("col")
-        centroid, position, total = (values.to_numpy() for values in totals.toArrow().columns)
-        sums = np.zeros((len(held), column.dimensions + 1))
-        sums[centroid, position] = total
-        moved = move_centroids(decode(held[column.name], column).matrix, sums, spherical=metric == COSINE)
-        before, held = held, pa.table({centroid_key: held[centroid_key], column.name: _encode(moved, column)})
-        if held.equals(before):
-            break
-    return hold(spark, held)
+    pairing = Pairing(table, centroids, [key], centroid_key, column.typical_bytes, small=TABLE)
+    partial_sums = pairing.visit(partial(_sum_members, ranking), _SUMS).frame
+    totals = partial_sums.selectExpr("centroid", "posexplode(sums)").groupBy("centroid", "pos").sum("col")
+    centroid, position, total = (values.to_numpy() for values in totals.toArrow().columns)
+    sums = np.zeros((len(held), column.dimensions + 2))
+    sums[centroid, position] = total
+    moved = move_centroids(decode(held[column.name], column).matrix, sums[:, 1:], spherical=metric == COSINE)
+    moved = pa.table({centroid_key: held[centroid_key], column.name: _encode(moved, column)})
+    return hold(table.sparkSession, moved), sums[:, 0].sum()
 
 
 def _sum_members(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
-    """For each centroid, by its position, the sum of the tile's points nearest to it and their number."""
+    """Per centroid, by its position: the total distance, the sum and the number of the points nearest to it."""
     (measure,) = ranking.measures.values()
     for members in rank_tile(ranking, tile):
         points = decode(members[measure.query_column], measure.column).matrix
-        nearest = pc.index_in(members[ranking.key], tile.rows[ranking.key]).to_numpy()
-        sums = member_sums(unit_rows(points) if measure.metric == COSINE else points, nearest, len(tile.rows))
+        points = unit_rows(points) if measure.metric == COSINE else points
+        terms = np.column_stack([members["distance"].to_numpy(), points])
+        sums = member_sums(terms, pc.index_in(members[ranking.key], tile.rows[ranking.key]).to_numpy(), len(tile.rows))
         filled = np.flatnonzero(sums[:, -1])
         yield pa.table({"centroid": filled, "sums": list_array(sums[filled])})
 
 
+def _majority_sql(shares: str) -> str:
+    return f"array_join(transform({shares}, share -> IF(share > 0.5, '1', '0')), '')"
+
+
 def _encode(centroids: np.ndarray, column: VectorColumn) -> pa.Array:
     if column.kind == BIT:
         return pa.array(["".join(bits) for bits in np.where(centroids > 0.5, "1", "0")], pa.string())
@@ -123,15 +122,16 @@ def _encode(centroids: np.ndarray, column: VectorColumn) -> pa.Array:
 
 def _step_by_joins(
     table: DataFrame, centroids: DataFrame, key: str, centroid_key: str, column: VectorColumn, metric: str
-) -> DataFrame:
+) -> tuple[DataFrame, float]:
     vector, dense = quote(column.name), VectorColumn(column.name, DENSE, column.dimensions)
     as_point = as_centroid = normalize(vector) if metric == COSINE else F.col(vector)
     if column.kind == BIT:
         as_point = F.split(vector, "").cast("array<float>")
-        as_centroid = F.expr(f"array_join(transform({vector}, share -> IF(share > 0.5, '1', '0')), '')")
-    members = assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES)
+        as_centroid = F.expr(_majority_sql(vector))
+    members = materialize(assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES))
     means = materialize(mean_vectors(members.withColumn(column.name, as_point), [centroid_key], dense))
     if metric == COSINE:
         means = means.filter(has_direction(dense))
     moved = centroids.join(means.select(quote(centroid_key), as_centroid.alias("_moved")), centroid_key, "left")
-    return moved.selectExpr(quote(centroid_key), f"coalesce(_moved, {vector}) AS {vector}")
+    total = members.agg(F.zeroifnull(F.sum("distance"))).first()[0]
+    return moved.selectExpr(quote(centroid_key), f"coalesce(_moved, {vector}) AS {vector}"), total

@@ -23,14 +23,15 @@ from nearwise.columns import (
 from nearwise.functions.aggregates import require_dense
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import SameRow
-from nearwise.operators.calibration import needed_reach, trial_rows, visited_share
+from nearwise.operators.calibration import trial_rows, visited_share
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellTree, Reach
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellShape, CellTree, Reach
+from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import QUERIES, measure_groups, renamed
 from nearwise.plans.top import top_k
 
-DEFAULT_RECALL = 0.9
+DEFAULT_REACH = 0.3
 NEIGHBOR = "neighbor_id"
 _BOUND = "_bound"
 
@@ -38,10 +39,10 @@ _BOUND = "_bound"
 _BLOCKS_WORTH_PRUNING = 8
 _MOST_VISITED_SHARE = 0.25
 
-# With fewer blocks of rows in the largest group, the exact search is also the faster one.
-_BLOCKS_WORTH_APPROXIMATING = 4
-# Rows that visit more cells than this search their own first, so that the others return only better neighbors.
-_VISITS_WORTH_A_BOUND = 6
+# Whatever its reach, a row visits cells until they hold this many rows per wanted neighbor.
+_CANDIDATES_PER_NEIGHBOR = 12
+# In trees this deep, rows search their own cell first, so that the others return only better neighbors.
+_LEVELS_WORTH_A_BOUND = 2
 
 
 def similar_to_join(
@@ -86,31 +87,24 @@ def approximate_neighbors(
     metric: str = DEFAULT_METRIC,
     limit: int = DEFAULT_LIMIT,
     on: Sequence[str] = (),
-    recall: float = DEFAULT_RECALL,
+    reach: float = DEFAULT_REACH,
 ) -> DataFrame:
-    """Like ``similar_to_join``, but finding only about ``recall`` of the neighbors.
+    """Like ``similar_to_join``, but looking only in the cells near each row, at every size of table.
 
-    Vectors are cut into cells, and each searches its own cell and those whose border is near. How
-    near is measured: a few rows are searched exactly, and the reach is the one that finds the
-    wanted share of their neighbors. If every group fits a few blocks, the search is simply exact.
+    A group of n rows is cut into √n / 4 cells (see ``CellShape``). A row searches its own cell and those
+    whose centroid is, in squared distance, at most the share ``reach`` farther than its own. More reach
+    finds more of the true neighbors and costs more. Distances are always true ones.
     """
     column = resolve_sized(table, by)
-    _require_approximable(column, metric, recall)
-    options = {"by": column, "metric": metric, "on": on}
-    if measure_groups(table.limit(0), table, on, column.typical_bytes).most_row_blocks < _BLOCKS_WORTH_APPROXIMATING:
-        return similar_to_join(table, key, limit=limit, **options)
-
+    options, visited = {"by": column, "metric": metric, "on": on}, _visited_cells(column, metric, reach, limit)
     rows = _usable(table.select(*map(quote, (key, *on, column.name))), column, metric)
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
     bundles = bundle_copies(rows, key, column, on)
     rows = rows if bundles is None else bundles
-    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
-    trial = trial_rows(tree.in_cut_groups(rows), column.typical_bytes)
-    needed = needed_reach(tree, trial, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit + 1)
-    reach = Reach(needed, needed, TO_CENTROID)
-    if tree.route(trial, reach).count() > _VISITS_WORTH_A_BOUND * trial.count():
+    if len(tree.levels) >= _LEVELS_WORTH_A_BOUND:
         homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
         rows, options = _bounded(homes, homes, tree, metric, limit), options | {"max_distance": _BOUND}
-    return _search_cells(tree.route(rows, reach, written=True), bundles, key, limit, options)
+    return _search_cells(tree.route(rows, visited, written=True), bundles, key, limit, options)
 
 
 def approximate_join(
@@ -123,33 +117,23 @@ def approximate_join(
     metric: str = DEFAULT_METRIC,
     limit: int = DEFAULT_LIMIT,
     on: Sequence[str] = (),
-    recall: float = DEFAULT_RECALL,
+    reach: float = DEFAULT_REACH,
 ) -> DataFrame:
-    """Like ``nearest_join`` between two large tables, but finding only about ``recall`` of the results.
-
-    The table is cut into cells as for ``approximate_neighbors``, and the trial that decides how many
-    of them a query visits is made with a few of the queries.
-    """
+    """Like ``nearest_join`` between two large tables, but with the cells and ``reach`` of ``approximate_neighbors``."""
     column = resolve_sized(table, by)
-    _require_approximable(column, metric, recall)
-    options = {"by": column, "metric": metric, "limit": limit}
-    grid = measure_groups(queries, table, on, column.typical_bytes)
-    if grid.most_row_blocks < _BLOCKS_WORTH_APPROXIMATING:
-        return nearest_join(queries, table, query_key, key, on=on, grid=grid, **options)
-
+    options, visited = {"by": column, "metric": metric, "limit": limit}, _visited_cells(column, metric, reach, limit)
     queries, rows = _usable(queries, column, metric), _usable(table, column, metric)
     tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
-    trial = trial_rows(tree.in_cut_groups(queries), column.typical_bytes).withColumnRenamed(query_key, key)
-    needed = needed_reach(tree, trial, rows, recall, unit=TO_CENTROID, metric=metric, limit=limit)
-    visitors = replace(tree, key=query_key).route(queries, Reach(needed, needed, TO_CENTROID), written=True)
+    visitors = replace(tree, key=query_key).route(queries, visited, written=True)
     sides = (side.drop(AT_HOME, DETOUR) for side in (visitors, tree.route(rows, STAY_HOME, written=True)))
     return nearest_join(*sides, query_key, key, on=[*on, CELL], fanned_out=True, **options).drop(CELL)
 
 
-def _require_approximable(column: VectorColumn, metric: str, recall: float) -> None:
+def _visited_cells(column: VectorColumn, metric: str, reach: float, limit: int) -> Reach:
     require_dense(column)
-    if metric not in (COSINE, L2) or not 0 < recall <= 1:
-        raise ValueError("Approximate neighbors need the cosine or l2 metric and a recall above 0, up to 1.")
+    if metric not in (COSINE, L2) or reach < 0:
+        raise ValueError("Approximate neighbors need the cosine or l2 metric and a reach of 0 or more.")
+    return Reach(reach, reach, TO_CENTROID, rows=_CANDIDATES_PER_NEIGHBOR * limit)
 
 
 def _usable(rows: DataFrame, column: VectorColumn, metric: str) -> DataFrame:
@@ -164,8 +148,8 @@ def _visit_within_bounds(
     The neighbors in a row's own cell give a ``_BOUND`` on the distance of its true ones, and a cell
     whose border is farther than that cannot hold any.
     """
-    rows = _usable(rows, column, metric)
-    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    rows, shape = _usable(rows, column, metric), CellShape(block_rows(rows.sparkSession, column.typical_bytes))
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE, shape=shape)
     homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
     radius = F.sqrt(2 * F.col(_BOUND)) if metric == COSINE else F.col(_BOUND)
     trial = _bounded(trial_rows(homes, column.typical_bytes), homes, tree, metric, limit, QUERIES)

@@ -22,23 +22,19 @@ from nearwise.kernels.exclusions import NotAfter
 from nearwise.kernels.forests import link_tile
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
-from nearwise.operators.calibration import needed_reach, trial_rows
 from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships, unbundle_pairs
-from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellTree, Reach
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellShape, CellTree, Reach
 from nearwise.plans.grid import Grid
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.ranked import ranked_join
+from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import Pairing, measure_groups, renamed
 from nearwise.plans.workspace import materialize
 
-# Below this many blocks of rows, comparing everything is cheaper than learning cells.
+# Below this many blocks of rows, an exact search finds that comparing everything is cheaper than learning cells.
 _BLOCKS_WORTH_CELLS = 2
 
-# Where pairs are too rare for a trial to meet any, vectors reach this share of the radius. In many
-# dimensions a pair almost never crosses a border squarely enough to need more.
-_LEAST_REACH = 0.25
-
 
 def radius_pairs(
     table: DataFrame,
@@ -49,16 +45,17 @@ def radius_pairs(
     metric: str = L2,
     on: Sequence[str] = (),
     skip_zero: bool = False,
-    recall: float = 1.0,
+    reach: float = 1.0,
 ) -> DataFrame:
     """Pairs of rows equal in ``on`` and strictly within the radius: ``left_id < right_id``, ``distance``.
 
-    ``skip_zero`` leaves out all-zero vectors. With ``recall`` 1 the result is exact. With less,
-    vectors visit only as many cells as a trial shows it takes to find that share of the pairs;
-    copies and the closest pairs are still all found.
+    ``skip_zero`` leaves out all-zero vectors. With ``reach`` 1 the result is exact. With less, dense vectors
+    are cut into cells at every size of table and visit only those whose border is within that share of
+    the radius. Pairs closer than twice that share are still all found, and in many dimensions few others
+    cross a border squarely enough to be missed.
     """
     search = _RadiusSearch.prepare(table, key, max_distance, by, metric, on, skip_zero)
-    meeting = search.meeting(recall)
+    meeting = search.meeting(reach)
     ranking = Ranking(
         measures={metric: search.measure},
         query_key=(key,),
@@ -158,20 +155,17 @@ class _RadiusSearch:
             grid = measure_groups(bundles, bundles, on, column.typical_bytes)
         return cls(key, Measure(column.name, column, metric), max_distance, usable, bundles, grid)
 
-    def meeting(self, recall: float = 1.0) -> Pairing:
-        """Two sides in which the rows of a group meet if they are within the radius; all, or ``recall`` of them."""
+    def meeting(self, reach: float = 1.0) -> Pairing:
+        """Two sides in which the rows of a group meet if they are within the radius; with ``reach`` 1, all of them."""
         key, column, metric, on = self.key, self.measure.column, self.measure.metric, self.grid.on
         rows = self.usable if self.bundles is None else self.bundles.drop(MEMBERS)
-        has_cells = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT
-        if not has_cells or self.grid.most_row_blocks < _BLOCKS_WORTH_CELLS:
+        has_cells, is_exact = column.kind in (DENSE, HALF) and metric != INNER_PRODUCT, reach >= 1
+        if not has_cells or (is_exact and self.grid.most_row_blocks < _BLOCKS_WORTH_CELLS):
             return Pairing(rows, rows, [key], key, column.typical_bytes, on, grid=self.grid)
 
-        tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+        shape = CellShape(block_rows(rows.sparkSession, column.typical_bytes)) if is_exact else CellShape()
+        tree = CellTree.learn(self.usable, key, column, on, spherical=metric == COSINE, shape=shape)
         # Borders are Euclidean: between unit vectors for cosine, and never farther than l1 says.
-        reach = radius = math.sqrt(2 * max(self.max_distance, 0)) if metric == COSINE else self.max_distance
-        if recall < 1:
-            pairs = {"metric": metric, "limit": None, "max_distance": self.max_distance}
-            trial = trial_rows(tree.in_cut_groups(rows), column.typical_bytes)
-            reach = max(needed_reach(tree, trial, rows, recall, unit=None, **pairs), _LEAST_REACH * radius)
-        routed = tree.route(rows, Reach(min(reach, radius / 2), reach), written=True).drop(DETOUR)
+        radius = math.sqrt(2 * max(self.max_distance, 0)) if metric == COSINE else self.max_distance
+        routed = tree.route(rows, Reach(min(reach, 0.5) * radius, reach * radius), written=True).drop(DETOUR)
         return Pairing(routed, routed.filter(AT_HOME), [key], key, column.typical_bytes, [*on, CELL])

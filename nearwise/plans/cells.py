@@ -1,15 +1,15 @@
-"""Cutting large groups of dense vectors into cells of nearby ones.
+"""Cutting groups of vectors into cells of nearby ones.
 
-A self-join then meets only vectors of the same cell, plus the visitors from neighboring cells that
-lie close to the border. Every large group gets its own centroids, and cells that are still large
-are cut again, so the cost of finding a vector's cell grows with the logarithm of the group.
+A join then meets only vectors of the same cell, plus the visitors from neighboring cells. Every group
+gets its own centroids, learned from all its rows, and cells that are still large are cut again, so
+the cost of finding a vector's cell grows with the logarithm of the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +17,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise.columns import VectorColumn, quote
-from nearwise.kernels.arrays import list_array, pair_slabs, row_dots, unit_rows
-from nearwise.kernels.kmeans import fit_centroids, squared_distances
+from nearwise.columns import DENSE, VectorColumn
+from nearwise.kernels.arrays import pair_slabs, row_dots, unit_rows
+from nearwise.kernels.kmeans import squared_distances
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
+from nearwise.plans.centroids import group_centroids
 from nearwise.plans.grid import hash_sql
-from nearwise.plans.sizing import block_rows, lookup_side
+from nearwise.plans.sizing import lookup_side, settled
 from nearwise.plans.tiles import TABLE, Pairing
+from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
 
 _STOP = CELL, AT_HOME, DETOUR = ("_cell", "_at_home", "_detour")
 TO_CENTROID = "_to_centroid"
 
-_CELLS_PER_BLOCK = 16
-_MOST_CHILDREN = 256
-_SAMPLE_PER_CELL = 48
-_MOST_LEVELS = 4
+# More children would make routing a vector costlier than one more level.
+_FAN_OUT = 256
 _GAPS_PER_SLAB = 1 << 18
 
 
+@dataclass(frozen=True)
+class CellShape:
+    """Which groups are cut, and how finely. No memory setting enters, so none changes a result.
+
+    A group of more than ``whole_rows`` is cut into the number of cells that the SQL ``children`` gives
+    for its ``_rows``, up to 256. A cell of more than ``cell_rows`` is cut again by the same rule.
+    """
+
+    whole_rows: int = 64
+    cell_rows: int = 8192
+    children: str = "ceil(sqrt(_rows) / 4)"
+
+
 @dataclass(frozen=True)
 class Reach:
-    """How far from a vector a cell's border may lie for the vector to visit that cell.
+    """Which cells a vector visits besides its own.
+
+    It visits those whose border is within ``from_home`` while it is in its own cell, and within
+    ``abroad`` inside a cell that it visits. Both are plain distances, or multiples of the routed table's
+    column ``unit``. With ``TO_CENTROID`` they are instead the share by which the squared distance to a
+    cell's centroid may exceed that to the nearest one. That bounds nothing, but finds the most neighbors
+    per visit. It also visits the nearest cells until they hold about ``rows`` rows.
 
-    ``from_home`` applies while the vector is in its own cell, ``abroad`` inside a cell that it
-    visits. Both are plain distances, or multiples of the routed table's column ``unit``. With
-    ``TO_CENTROID`` they are instead the share by which the squared distance to a cell's centroid may
-    exceed that to the nearest one. That bounds nothing, but finds the most neighbors per visit.
+    With ``probes``, it visits just that many cells, those with the nearest centroids.
     """
 
-    from_home: float
-    abroad: float
+    from_home: float = -1.0
+    abroad: float = -1.0
     unit: str | None = None
+    rows: int = 0
+    probes: int | None = None
 
 
-STAY_HOME = Reach(-1.0, -1.0)
+STAY_HOME = Reach()
 
 
 @dataclass(frozen=True)
@@ -67,25 +85,41 @@ class CellTree:
 
     @classmethod
     def learn(
-        cls, table: DataFrame, key: str, column: VectorColumn, on: Sequence[str], *, spherical: bool
+        cls,
+        table: DataFrame,
+        key: str,
+        column: VectorColumn,
+        on: Sequence[str],
+        *,
+        spherical: bool,
+        shape: CellShape = CellShape(),
     ) -> CellTree:
-        """Learn cells for the large groups of a table of well-formed vectors."""
+        """Learn cells for the groups of a table of dense or bit vectors."""
         tree = cls(key, column, tuple(on), spherical)
-        block = block_rows(table.sparkSession, column.typical_bytes)
-        # The children of a cell must fit one block, so that a vector sees them all at once.
-        cell_rows, children = max(2, block // _CELLS_PER_BLOCK), min(_MOST_CHILDREN, block)
-        while len(tree.levels) < _MOST_LEVELS:
-            placed = tree.route(table, STAY_HOME)
-            large = lookup_side(placed.groupBy(CELL).count().filter(f"count > {4 * cell_rows}"))
-            if large is None:
-                break
-            wanted = F.expr(f"least({children}, ceil(count / {cell_rows}))")
-            level = tree._split(placed.join(large, CELL).withColumn("_children", wanted))
-            tree = replace(tree, levels=(*tree.levels, level))
-            if large.filter(f"count > {4 * cell_rows * children}").isEmpty():
-                break
+        sizes = tree.route(table, STAY_HOME).groupBy(CELL).agg(F.count("*").alias("_rows"))
+        large = sizes.filter(f"_rows > {shape.whole_rows}")
+        while (large := lookup_side(large)) is not None:
+            placed = tree.route(table, STAY_HOME).join(large, CELL)
+            placed = placed.withColumn("_centroids", F.expr(f"least({_FAN_OUT}, {shape.children})"))
+            most_rows = large.agg(F.max("_rows")).first()[0]
+            level = group_centroids(placed, CELL, key, column, spherical=spherical, most_rows=most_rows)
+            level = level.selectExpr(CELL, f"xxhash64({CELL}, number) AS child", "centroid", "weight")
+            tree = replace(tree, levels=(*tree.levels, settled(level, tree._centroid_bytes)))
+            # An only child holds nothing but copies, which no further level could part.
+            children = tree.levels[-1].selectExpr("child", "bigint(weight)", f"count(*) OVER (PARTITION BY {CELL})")
+            children = children.toDF(CELL, "_rows", "_brood")
+            large = children.filter(f"_rows > {shape.cell_rows} AND _brood > 1").drop("_brood")
         return tree
 
+    def stacked(self) -> DataFrame:
+        """The centroids of all levels, of which there must be one, as a table to store."""
+        return reduce(DataFrame.union, (level.withColumn("level", F.lit(no)) for no, level in enumerate(self.levels)))
+
+    def with_stacked(self, stacked: DataFrame, depth: int) -> CellTree:
+        """This tree with the levels of a stored one."""
+        levels = (stacked.filter(f"level = {no}").drop("level") for no in range(depth))
+        return replace(self, levels=tuple(settled(level, self._centroid_bytes) for level in levels))
+
     def route(self, table: DataFrame, reach: Reach, *, written: bool = False) -> DataFrame:
         """Every row once for its own cell and once for each cell in reach.
 
@@ -96,37 +130,26 @@ class CellTree:
         stop = T.StructType([placed.schema[name] for name in _STOP])
         schema = T.StructType([*table.schema, T.StructField("_stops", T.ArrayType(stop))])
         descend = partial(_descend, self.column, self.spherical, reach)
+        sizes = {"row_bytes": self._centroid_bytes, "query_bytes": self.column.typical_bytes}
         for level in self.levels:
-            pairing = Pairing(placed, level, [self.key], CELL, self.column.typical_bytes, [CELL], TABLE)
+            pairing = Pairing(placed, level, [self.key], CELL, on=[CELL], small=TABLE, whole_groups=True, **sizes)
             routes = pairing.visit(descend, schema).frame
             if written and level is self.levels[-1]:
                 routes = materialize(routes)
             placed = routes.selectExpr("*", "inline(_stops)").drop("_stops")
+            if reach.probes and level is not self.levels[0]:
+                placed = top_k(placed, [self.key], [DETOUR, CELL], reach.probes, "_probe").drop("_probe")
         return placed
 
     def in_cut_groups(self, table: DataFrame) -> DataFrame:
-        """The rows whose group has cells. Only they can miss a partner, so trials are made with them."""
-        if not self.on or not self.levels:
-            return table
+        """The rows whose group has cells. Only they can miss a partner."""
+        if not self.levels:
+            return table.limit(0)
         return table.join(self.levels[0].select(CELL), F.expr(f"{hash_sql(self.on)} = {CELL}"), "left_semi")
 
-    def _split(self, placed: DataFrame) -> DataFrame:
-        """``_children`` centroids for each cell of ``count`` rows, learned from a sample of bounded size."""
-        key, column, spherical = self.key, self.column, self.spherical
-
-        def learn_children(sample: pa.Table) -> pa.Table:
-            points = decode(sample.sort_by(key)[column.name], column).matrix
-            centroids = fit_centroids(points, sample["_children"][0].as_py(), spherical=spherical)
-            parents = pa.repeat(sample[CELL][0], len(centroids))
-            return pa.table({CELL: parents, "number": range(len(centroids)), "centroid": list_array(centroids)})
-
-        return materialize(
-            placed.filter(f"pmod(xxhash64({quote(key)}, {CELL}), count) < _children * {_SAMPLE_PER_CELL}")
-            .select(CELL, "_children", quote(key), quote(column.name))
-            .groupBy(CELL)
-            .applyInArrow(learn_children, f"{CELL} bigint, number bigint, centroid array<double>")
-            .selectExpr(CELL, f"xxhash64({CELL}, number) AS child", "centroid")
-        )
+    @property
+    def _centroid_bytes(self) -> int:
+        return 8 * self.column.dimensions + 32
 
 
 def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) -> Iterator[pa.Table]:
@@ -134,23 +157,32 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     tile = Tile(tile.queries, tile.rows.sort_by("child"), tile.on)
     point_groups, child_groups = tile.groups
     points, children = np.argsort(point_groups, kind="stable"), np.argsort(child_groups, kind="stable")
-    vectors, centroids = decode(tile.queries[column.name], column).matrix, decode(tile.rows["centroid"], column).matrix
+    centroids = decode(tile.rows["centroid"], VectorColumn("centroid", DENSE, column.dimensions)).matrix
+    vectors = decode(tile.queries[column.name], column).matrix
     vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
     cells, at_home, detours = (tile.queries[name].to_numpy() for name in _STOP)
+    child_cells, weights = tile.rows["child"].to_numpy(), tile.rows["weight"].to_numpy()
 
     staying = np.flatnonzero(~np.isin(point_groups, child_groups))
     stops = [(staying, cells[staying], at_home[staying], detours[staying])]
     for slab, own_children in pair_slabs(point_groups[points], child_groups[children], _GAPS_PER_SLAB):
         moving, offered = points[slab], children[own_children]
-        nearest, gaps = _gaps(vectors[moving], centroids[offered], relative=reach.unit == TO_CENTROID)
-        if reach.unit not in (None, TO_CENTROID):
-            gaps /= tile.queries[reach.unit].to_numpy()[moving, None]
-        visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
+        squares = squared_distances(vectors[moving], centroids[offered])
+        if reach.probes:
+            gaps, visited = squares, _ahead(squares, np.ones(len(offered))) < reach.probes
+        else:
+            gaps = _gaps(squares, vectors[moving], centroids[offered], relative=reach.unit == TO_CENTROID)
+            if reach.unit not in (None, TO_CENTROID):
+                gaps /= tile.queries[reach.unit].to_numpy()[moving, None]
+            visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
+            gaps = np.maximum(gaps, detours[moving, None])
+        if reach.rows:
+            visited |= (_ahead(squares, weights[offered]) < reach.rows) & at_home[moving, None]
+        nearest = squares.argmin(axis=1)
         visited[np.arange(len(nearest)), nearest] = True
         point, child = np.nonzero(visited)
-        cell, mover = tile.rows["child"].to_numpy()[offered[child]], moving[point]
-        stays_home = at_home[mover] & (child == nearest[point])
-        stops.append((mover, cell, stays_home, np.maximum(detours[mover], gaps[point, child])))
+        stays_home = at_home[moving[point]] & (child == nearest[point])
+        stops.append((moving[point], child_cells[offered[child]], stays_home, gaps[point, child]))
 
     owners, *fields = map(np.concatenate, zip(*stops))
     order = np.argsort(owners, kind="stable")
@@ -159,16 +191,22 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
     yield tile.queries.append_column("_stops", pa.ListArray.from_arrays(offsets, listed))
 
 
-def _gaps(points: np.ndarray, centroids: np.ndarray, *, relative: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centroid, and its gaps to the other cells' borders or, if ``relative``, centroids.
+def _ahead(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each point and cell, the total weight of the cells whose centroids are nearer to the point."""
+    order, ahead = squares.argsort(axis=1, kind="stable"), np.empty_like(squares)
+    np.put_along_axis(ahead, order, weights[order].cumsum(axis=1) - weights[order], axis=1)
+    return ahead
+
+
+def _gaps(squares: np.ndarray, points: np.ndarray, centroids: np.ndarray, *, relative: bool) -> np.ndarray:
+    """Each point's gaps to the other cells' borders or, if ``relative``, centroids.
 
     A border is the plane halfway between two centroids. Rounding errors are taken off, so a gap is never overstated.
     """
-    squares = squared_distances(points, centroids)
     nearest, least = squares.argmin(axis=1), squares.min(axis=1, keepdims=True)
     sizes = row_dots(centroids, centroids)
     error = 1e-12 * ((row_dots(points, points) + sizes[nearest])[:, None] + sizes) + 1e-300
     excess = (squares - least - error).clip(0)
     if relative:
-        return nearest, excess / (least.clip(0) + error)
-    return nearest, excess / (2 * np.sqrt(squared_distances(centroids, centroids)[nearest].clip(0) + error))
+        return excess / (least.clip(0) + error)
+    return excess / (2 * np.sqrt(squared_distances(centroids, centroids)[nearest].clip(0) + error))

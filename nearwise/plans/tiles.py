@@ -53,6 +53,7 @@ class Pairing:
         on: Columns of both sides; a query meets only rows that are equal to it in them, and not null.
         small: The side that is worth a size check for broadcasting: ``QUERIES``, ``TABLE`` or None.
         grid: The result of ``measure_groups``, if the caller already has it.
+        whole_groups: Never split the table rows of a group, because their number is bounded and a query needs all.
     """
 
     queries: DataFrame
@@ -64,6 +65,7 @@ class Pairing:
     small: str | None = None
     grid: Grid | None = None
     query_bytes: int | None = None
+    whole_groups: bool = False
 
     def __post_init__(self) -> None:
         if self.small not in (QUERIES, TABLE, None):
@@ -84,7 +86,8 @@ class Pairing:
             return Visited(self._scan(scanned, self.row_bytes, queries, emit, schema), None)
         if self.small:
             _LOG.info("Shuffling both sides, because the %s would exceed the broadcast limit", self.small)
-        grid = self.grid or measure_groups(self.queries, self.table, self.on, self.row_bytes, query_bytes)
+        counted = self.table.limit(0) if self.whole_groups else self.table
+        grid = self.grid or measure_groups(self.queries, counted, self.on, self.row_bytes, query_bytes)
         return Visited(self._shuffle(grid, emit, schema), grid.most_row_blocks)
 
     def _scan(self, large: DataFrame, row_bytes: int, small: pa.Table, emit: Callable, schema: StructType) -> DataFrame:
