@@ -14,7 +14,7 @@ from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import avg_vector, condition, has_direction, is_well_formed, similarity_of
 from nearwise.indexes import ListIndex
 from nearwise.jobs.common import CLOSE_SIMILARITY, NEAR_COPY_BITS, article_versions, category_centroids, utc_date
-from nearwise.operators.bit_pairs import hamming_join
+from nearwise.operators.bit_pairs import probe_hamming_signatures, store_hamming_signatures
 from nearwise.operators.changes import live_rows
 from nearwise.operators.clustering import assign
 from nearwise.operators.joins import within_distance_join
@@ -137,17 +137,21 @@ def stream_daily_centroids(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_fingerprint_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match every incoming fingerprint with the ten nearest other articles that are near copies of it."""
+    """Match every incoming fingerprint with the ten nearest other articles that are near copies of it.
+
+    The first run stores the articles' signatures, and every batch probes those.
+    """
     output = Output(spark, out_dir)
-    matches = output.table("matches")
-    # Articles with equal fingerprints tie, so only the first ten of them, and one spare, can ever match.
-    articles = read_directed(spark, data_dir, "articles", "article_id", by=FINGERPRINT)
-    contenders = top_k(articles, ["fingerprint"], ["article_id"], DEFAULT_LIMIT + 1)
-    contenders = materialize(contenders.selectExpr("article_id AS match_id", "fingerprint"))
+    matches, signatures = output.table("matches"), output.table("signatures")
+    if not signatures.exists():
+        # Articles with equal fingerprints tie, so only the first ten of them, and one spare, can ever match.
+        articles = read_directed(spark, data_dir, "articles", "article_id", by=FINGERPRINT)
+        contenders = materialize(top_k(articles, ["fingerprint"], ["article_id"], DEFAULT_LIMIT + 1))
+        store_hamming_signatures(contenders, signatures, "article_id", NEAR_COPY_BITS, FINGERPRINT)
 
     def match(upserts: DataFrame, batch: int | None) -> None:
         incoming = upserts.selectExpr("struct(change_id, article_id) AS change", "fingerprint")
-        close = hamming_join(incoming, contenders, "change", "match_id", NEAR_COPY_BITS, by=FINGERPRINT)
+        close = probe_hamming_signatures(incoming, signatures, "change", "match_id", FINGERPRINT)
         others = close.filter("match_id != change.article_id").select("change.change_id", "match_id", "distance")
         nearest = top_k(others, ["change_id"], ["distance", "match_id"], DEFAULT_LIMIT)
         matches.append(nearest.select("change_id", "match_id", "rank", "distance"), batch=batch)

@@ -84,4 +84,49 @@ class MatchesRecord:
         return matches
 
 
-Exclusion = SameRow | NotAfter | LacksFlag | MatchesRecord
+@dataclass(frozen=True)
+class Listed:
+    """Bars the rows whose unique ``key`` is in the query's array ``query_column``."""
+
+    query_column: str
+    key: str
+    at_most = None
+
+    def bind(self, queries: pa.Table, rows: pa.Table) -> PairTest:
+        lists, keys = queries[self.query_column].combine_chunks(), rows[self.key].combine_chunks()
+
+        def is_listed(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+            (asking, query), (offered, row) = (np.unique(side, return_inverse=True) for side in (query, row))
+            own = lists.take(asking)
+            places = pc.index_in(own.flatten(), keys.take(offered)).fill_null(-1).to_numpy()
+            # Keys that are not on offer land in a spare last column.
+            barred = np.zeros((len(asking), len(offered) + 1), bool)
+            barred[own.value_parent_indices().to_numpy(), places] = True
+            return barred[query, row]
+
+        return is_listed
+
+
+@dataclass(frozen=True)
+class OutsidePeriod:
+    """Bars rows that begin after the query's ``instant``, or end at or before it. A null bound is open."""
+
+    instant: str
+    begin: str
+    end: str
+    at_most = None
+
+    def bind(self, queries: pa.Table, rows: pa.Table) -> PairTest:
+        limits = np.iinfo(np.int64)
+        instants, begins, ends = (
+            times.cast(pa.int64()).fill_null(default).to_numpy()
+            for times, default in (
+                (queries[self.instant], 0),
+                (rows[self.begin], limits.min),
+                (rows[self.end], limits.max),
+            )
+        )
+        return lambda query, row: (begins[row] > instants[query]) | (ends[row] <= instants[query])
+
+
+Exclusion = SameRow | NotAfter | LacksFlag | MatchesRecord | Listed | OutsidePeriod

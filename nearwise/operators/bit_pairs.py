@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from nearwise.columns import DECIMALS, HAMMING, JACCARD, VectorColumn, quote, re
 from nearwise.functions.distances import WORD_BITS, pack_bits
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.arrays import list_array
-from nearwise.kernels.vectors import decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, PAIRS_PER_SIGNATURE, BucketJoin
 from nearwise.plans.sizing import fits_broadcast
+from nearwise.plans.workspace import materialize
+from nearwise.sources.tables import Table, hash_partitions
 
 # What unrelated vectors are assumed to have in common. These choose the length of signatures and
 # so affect speed only.
@@ -32,6 +34,8 @@ _UNRELATED_JACCARD_SIMILARITY = 0.4
 # What a signature takes in a broadcast, besides the bits of its vector.
 _SIGNATURE_BYTES = 64
 
+_BANDS_PER_PASS = 16
+
 
 def hamming_pairs(
     table: DataFrame, key: str, max_distance: int, *, by: str | VectorColumn | None = None, skip_zero: bool = False
@@ -66,11 +70,37 @@ def hamming_join(
     count = queries.count()
     masks = covering_masks(column.dimensions, max_distance - 1, count)
     join = _masked_join(query_key, key, column, is_well_formed(column), masks, max_distance)
-    if fits_broadcast(table.sparkSession, count * len(masks), _SIGNATURE_BYTES + column.dimensions // 8):
+    return _probe(join, queries, count * len(masks), table, column).toDF(query_key, key, "distance")
+
+
+def store_hamming_signatures(
+    table: DataFrame, stored: Table, key: str, max_distance: int, column: VectorColumn
+) -> Table:
+    """Sign the table once for many ``probe_hamming_signatures``, and store it partitioned by signature."""
+    count = table.count()
+    masks = covering_masks(column.dimensions, max_distance - 1, count)
+    signed = _masked_join(key, key, column, is_well_formed(column), masks, max_distance).sign_right(table)
+    partition_by = hash_partitions(table.sparkSession, [BUCKET], count * len(masks) * (16 + column.dimensions // 8))
+    return stored.replace(signed, partition_by=partition_by, properties={"masks": masks, "max_distance": max_distance})
+
+
+def probe_hamming_signatures(
+    queries: DataFrame, stored: Table, query_key: str, key: str, column: VectorColumn
+) -> DataFrame:
+    """``hamming_join`` against stored signatures, reading only the partitions that hold the queries' own."""
+    masks, max_distance = stored.properties["masks"], stored.properties["max_distance"]
+    join = _masked_join(query_key, key, column, is_well_formed(column), masks, max_distance)
+    signed = stored.lookup(join.sign_left(queries).select(BUCKET))
+    found = _probe(replace(join, sign_right=lambda rows: rows), queries, queries.count() * len(masks), signed, column)
+    return found.toDF(query_key, key, "distance")
+
+
+def _probe(join: BucketJoin, queries: DataFrame, signatures: int, table: DataFrame, column: VectorColumn) -> DataFrame:
+    if fits_broadcast(table.sparkSession, signatures, _SIGNATURE_BYTES + column.dimensions // 8):
         found = join.sign_right(table).join(F.broadcast(join.sign_left(queries)), BUCKET).filter(join.condition)
     else:
         found = join.run(queries, table, join.measure(queries, table))
-    return found.selectExpr("left_id", "right_id", _count_sql(column, "^")).toDF(query_key, key, "distance")
+    return found.selectExpr("left_id", "right_id", _count_sql(column, "^"))
 
 
 def jaccard_pairs(
@@ -80,26 +110,40 @@ def jaccard_pairs(
 
     Candidates share a band of MinHash values. A pair right at the radius is found with probability
     ``recall``, nearer pairs more surely and copies always. All-zero vectors never pair.
+
+    A pair is kept only for the first band that it shares, so no pair is shuffled. Many bands are joined
+    in passes, one after the other, which bounds the signatures in flight.
     """
     column = resolve_sized(table, by)
     column.require_metric(JACCARD)
     if not (0 < max_distance < 1 and 0 < recall < 1):
         raise ValueError("The radius and the recall must lie strictly between 0 and 1.")
-    shape = minhash_shape(1 - max_distance, recall, table.count())
-
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def bands(vectors: pa.Array) -> pa.Array:
-        return _minhash_bands(decode(vectors, column).matrix, *shape)
-
+    bands, width = minhash_shape(1 - max_distance, recall, table.count())
     distance = f"1 - {_count_sql(column, '&')} / {_count_sql(column, '|')}"
-    sign = partial(_sign, column, has_direction(column), bands(quote(column.name)), key)
-    join = BucketJoin(partial(sign, "left"), partial(sign, "right"), f"{distance} < {max_distance + 10.0**-DECIMALS}D")
+    words = range(math.ceil(column.dimensions / WORD_BITS))
+
+    @F.arrow_udf(T.BooleanType())
+    def is_first_shared(band: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(_share_no_earlier_band(band.to_numpy(), _octets(left), _octets(right), width))
 
     def finish(found: DataFrame, _: DataFrame) -> DataFrame:
-        pairs = found.selectExpr("left_id", "right_id", f"round({distance}, {DECIMALS}) AS distance")
-        return pairs.filter(F.col("distance") < max_distance).distinct()
+        pairs = found.withColumn("distance", F.expr(f"round({distance}, {DECIMALS})"))
+        pairs = pairs.filter(F.col("distance") < max_distance)
+        vectors = (F.array(*(f"{side}_{at}" for at in words)) for side in ("left", "right"))
+        return pairs.filter(is_first_shared("left_signature", *vectors)).select("left_id", "right_id", "distance")
 
-    return signature_pairs(table, key, column, join, finish)
+    def pairs_in(chosen: range) -> DataFrame:
+        @F.arrow_udf(T.ArrayType(T.LongType()))
+        def hashes(packed: pa.Array) -> pa.Array:
+            return list_array(np.column_stack([_minhash_band(_octets(packed), band, width) for band in chosen]))
+
+        sign = partial(_sign, column, has_direction(column), hashes("_words"), key, first_signature=chosen.start)
+        is_close = f"{distance} < {max_distance + 10.0**-DECIMALS}D AND left_signature - right_signature = 0"
+        join = BucketJoin(partial(sign, "left"), partial(sign, "right"), is_close)
+        return signature_pairs(table, key, column, join, finish)
+
+    passes = [range(first, min(first + _BANDS_PER_PASS, bands)) for first in range(0, bands, _BANDS_PER_PASS)]
+    return reduce(DataFrame.union, [*(materialize(pairs_in(chosen)) for chosen in passes[1:]), pairs_in(passes[0])])
 
 
 def covering_masks(dimensions: int, differing: int, rows: int) -> list[str]:
@@ -152,14 +196,22 @@ def _masked_join(
     return BucketJoin(partial(sign, left_key, "left"), partial(sign, right_key, "right"), f"{is_close} AND {is_first}")
 
 
-def _sign(column: VectorColumn, usable: Column, buckets: Column, key: str, side: str, rows: DataFrame) -> DataFrame:
+def _sign(
+    column: VectorColumn,
+    usable: Column,
+    buckets: Column,
+    key: str,
+    side: str,
+    rows: DataFrame,
+    first_signature: int = 0,
+) -> DataFrame:
     """One row per signature, with the vector's words as plain columns."""
     words = (f"_words[{at}] AS {side}_{at}" for at in range(math.ceil(column.dimensions / WORD_BITS)))
     return (
         rows.filter(usable)
         .withColumn("_words", pack_bits(quote(column.name)))
-        .select(quote(key), "_words", F.posexplode_outer(buckets).alias(f"{side}_signature", BUCKET))
-        .selectExpr(f"{quote(key)} AS {side}_id", f"{side}_signature", BUCKET, *words)
+        .select(quote(key), "_words", F.posexplode_outer(buckets).alias("_place", BUCKET))
+        .selectExpr(f"{quote(key)} AS {side}_id", f"_place + {first_signature} AS {side}_signature", BUCKET, *words)
     )
 
 
@@ -174,16 +226,28 @@ def _words(bits: str) -> list[int]:
     return [word - (word >> (WORD_BITS - 1) << WORD_BITS) for word in unsigned]
 
 
-def _minhash_bands(vectors: np.ndarray, bands: int, width: int) -> pa.Array:
-    """Per vector and band, a hash of its lowest-ranked set position under ``width`` random rankings."""
-    random = np.random.default_rng(0)
-    octets = np.packbits(vectors, axis=1)
-    positions = 8 * octets.shape[1]
-    ranks = random.random((positions, bands * width)).argsort(axis=0).astype(np.min_scalar_type(positions))
+def _octets(packed: pa.Array) -> np.ndarray:
+    """Results of ``pack_bits`` as a matrix of bytes."""
+    return packed.flatten().to_numpy().view(np.uint8).reshape(len(packed), -1)
+
+
+def _minhash_band(octets: np.ndarray, band: int, width: int) -> np.ndarray:
+    """Per vector, a hash of its lowest-ranked set position under the band's ``width`` random rankings."""
+    random, positions = np.random.default_rng(band), 8 * octets.shape[1]
+    ranks = random.random((positions, width)).argsort(axis=0).astype(np.min_scalar_type(positions))
     bits_of_octet = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(bool)
-    lowest = np.full((len(vectors), bands * width), positions, ranks.dtype)
+    lowest = np.full((len(octets), width), positions, ranks.dtype)
     for at, values in enumerate(octets.T):
         lowest_by_value = np.where(bits_of_octet[:, :, None], ranks[8 * at : 8 * at + 8], positions).min(axis=1)
         np.minimum(lowest, lowest_by_value[values], out=lowest)
-    mixed = (lowest.reshape(-1, bands, width) + np.int64(1)) * random.integers(1 << 62, size=(bands, width))
-    return list_array(mixed.sum(axis=2))
+    return (lowest + np.int64(1)) @ random.integers(1 << 62, size=width)
+
+
+def _share_no_earlier_band(bands: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """Close pairs share an early band, so few remain to be tested on the later ones."""
+    is_first = np.ones(len(bands), bool)
+    for band in range(bands.max(initial=0)):
+        pending = np.flatnonzero(is_first & (bands > band))
+        hashes = _minhash_band(np.vstack([left[pending], right[pending]]), band, width).reshape(2, -1)
+        is_first[pending] = hashes[0] != hashes[1]
+    return is_first

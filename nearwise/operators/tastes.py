@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.columns import DEFAULT_LIMIT, VectorColumn, quote
+from nearwise.kernels.exclusions import Listed
 from nearwise.operators.joins import describe_ranking
 from nearwise.operators.totals import vector_totals
-from nearwise.plans.ranked import tile_winners
-from nearwise.plans.top import top_k
+from nearwise.plans.ranked import ranked_join
+from nearwise.plans.sizing import block_rows, lookup_side
 from nearwise.plans.workspace import materialize
 
 READER = ["tenant_id", "reader_id"]
@@ -34,14 +37,28 @@ def recommend(
 ) -> DataFrame:
     """The articles of each reader's tenant nearest to their ``taste``, without those they reacted to.
 
-    A reader asks for as many more results as they have seen articles, and the seen ones are then
-    removed by a join. No reader's history is ever gathered in one place.
+    A tenant's articles are hashed into blocks, and each seen article goes to its reader's search of its
+    own block, where it is left out. So every block yields at most ``limit`` rows per reader, and no
+    reader's history is ever gathered in one place.
     """
-    seen = reactions.filter("reader_id IS NOT NULL").select(*VOTE)
-    wanted = seen.groupBy(*READER).agg(F.expr(f"count(DISTINCT article_id) + {limit} AS _wanted"))
-    queries = materialize(profiles.select(*READER, "taste").join(wanted, READER))
     rows = articles.select("tenant_id", "article_id", quote(column.name))
-    options = {"by": column, "query_by": "taste", "limit": "_wanted"}
-    ranking = describe_ranking(queries, rows, READER, "article_id", on=["tenant_id"], **options)
-    unseen = tile_winners(queries, rows, ranking, on=["tenant_id"]).frame.join(seen, VOTE, "left_anti")
-    return top_k(unseen, READER, ["distance", "article_id"], limit).select(*VOTE, "rank", "distance")
+    size = block_rows(articles.sparkSession, column.typical_bytes)
+    blocks = lookup_side(rows.groupBy("tenant_id").agg(F.expr(f"ceil(2 * count(*) / {size}) AS _blocks")))
+    if blocks is None:
+        blocks = rows.selectExpr("tenant_id", "1L AS _blocks")
+
+    def in_blocks(frame: DataFrame) -> DataFrame:
+        placed = frame.join(blocks, "tenant_id").withColumn("_block", F.expr("pmod(xxhash64(article_id), _blocks)"))
+        return placed.drop("_blocks")
+
+    seen = in_blocks(reactions.filter("reader_id IS NOT NULL").select(*VOTE))
+    seen = seen.join(rows, ["tenant_id", "article_id"], "left_semi")
+    seen = seen.groupBy(*READER, "_block").agg(F.collect_set("article_id").alias("_seen"))
+    every_block = "explode(sequence(0, _blocks - 1)) AS _block"
+    visits = profiles.join(blocks, "tenant_id").selectExpr(*READER, "taste", every_block)
+    queries = materialize(visits.join(seen, [*READER, "_block"], "left"))
+    rows, on = in_blocks(rows), ["tenant_id", "_block"]
+    options = {"by": column, "query_by": "taste", "limit": limit, "exclude": (Listed("_seen", "article_id"),)}
+    ranking = describe_ranking(queries, rows, READER, "article_id", on=on, **options)
+    ranking = replace(ranking, query_outputs=tuple(READER))
+    return ranked_join(queries, rows, ranking, on=on, fanned_out=True)

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from nearwise import approximate_join, approximate_neighbors, nearest_join, similar_to_join, within_distance_join
 from nearwise.operators import neighbors
 from nearwise.operators.quantiles import cosine_quantiles
+from nearwise.operators.tastes import recommend
 from nearwise.plans import ranked
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.sizing import BROADCAST_BYTES, collect_if_small, spread
@@ -33,12 +34,6 @@ def same_tenant(key: int, rows: list[tuple]) -> list[tuple]:
     return [row for row in rows if tenant_of(key) is not None and tenant_of(row[0]) == tenant_of(key)]
 
 
-@pytest.fixture
-def early_cells(small_blocks, monkeypatch):
-    """Make approximate searches use cells from two small blocks on."""
-    monkeypatch.setattr(neighbors, "_BLOCKS_WORTH_APPROXIMATING", 2)
-
-
 def assert_recall(found: list[tuple], exact: dict[int, list[tuple]], limit: int, recall: float) -> None:
     """Distinct pairs with true distances, most of them as near as the last exact result."""
     distances = {(key, other): apart for key, hits in exact.items() for other, _, apart in hits}
@@ -156,6 +151,8 @@ def test_only_what_fits_the_limit_is_fetched_for_a_broadcast(spark, configure):
     assert len(collect_if_small(spark.range(100))) == 100
     assert collect_if_small(spark.range(101)) is None
     assert collect_if_small(spark.range(2).selectExpr("repeat('x', 4000)")) is None
+    wide = spark.range(2).selectExpr("array(struct(repeat('x', 1000 * int(id)) AS title)) AS nested")
+    assert collect_if_small(wide) == wide.toArrow()
 
 
 def test_a_join_with_a_summary_lets_spark_split_the_hot_key(spark, configure, no_broadcasts):
@@ -202,14 +199,14 @@ def test_neighbors_are_exact_whether_or_not_cells_prune(spark, small_blocks, mon
 
 
 @pytest.mark.parametrize(("metric", "copies", "topics"), [("cosine", 0.33, 6), ("l2", 0, 500)])
-def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark, small_blocks, metric, copies, topics):
+def test_approximate_neighbors_reach_the_wanted_recall_with_true_distances(spark, metric, copies, topics):
     rows = Vectors(POINTS, topics=topics).rows(500, copies=copies, odd=0.02)
-    found = rows_of(approximate_neighbors(frame(spark, rows, POINTS), "id", metric=metric, limit=5, recall=0.9))
+    found = rows_of(approximate_neighbors(frame(spark, rows, POINTS), "id", metric=metric, limit=5))
     exact = {key: brute_force.nearest(v, others(key, rows), POINTS, metric) for key, v in rows}
     assert_recall(found, exact, 5, 0.85)
 
 
-def test_approximate_neighbors_stay_within_their_group(spark, early_cells):
+def test_approximate_neighbors_stay_within_their_group(spark):
     rows = Vectors(POINTS).rows(500, copies=0.2, odd=0.05)
     found = approximate_neighbors(with_tenants(spark, rows, POINTS), "id", on=["tenant"], limit=5)
     exact = {key: brute_force.nearest(v, others(key, same_tenant(key, rows)), POINTS, "cosine") for key, v in rows}
@@ -218,7 +215,7 @@ def test_approximate_neighbors_stay_within_their_group(spark, early_cells):
 
 
 @pytest.mark.parametrize(("metric", "topics"), [("cosine", 6), ("l2", 500)])
-def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, early_cells, metric, topics):
+def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, metric, topics):
     maker = Vectors(POINTS, topics=topics)
     rows, queries = maker.rows(600), maker.rows(200)
     sides = (with_tenants(spark, queries, POINTS, "q"), with_tenants(spark, rows, POINTS))
@@ -229,15 +226,34 @@ def test_an_approximate_join_of_two_tables_reaches_the_wanted_recall(spark, earl
 
 
 @pytest.mark.parametrize("copies", [0, 0.33])
-def test_searching_the_own_cell_first_changes_no_approximate_neighbor(spark, early_cells, monkeypatch, copies):
-    table = frame(spark, Vectors(POINTS, topics=500).rows(300, copies=copies, odd=0.02), POINTS)
-    monkeypatch.setattr(neighbors, "needed_reach", lambda *_, **__: 0.5)
-    results = []
-    for visits in (0, 1000):
-        monkeypatch.setattr(neighbors, "_VISITS_WORTH_A_BOUND", visits)
-        results.append(approximate_neighbors(table, "id", limit=5))
-    assert "_bound" in plan_of(results[0]) and "_bound" not in plan_of(results[1])
-    assert_same_rows(*results)
+def test_neither_the_plan_nor_a_memory_setting_changes_an_approximate_neighbor(spark, request, monkeypatch, copies):
+    table = frame(spark, Vectors(POINTS, topics=500).rows(600, copies=copies, odd=0.02), POINTS)
+    plain = approximate_neighbors(table, "id", limit=5, reach=0.1)
+    assert "_stops" in plan_of(plain) and "_bound" not in plan_of(plain)
+    expected = rows_of(plain)
+    request.getfixturevalue("small_blocks")
+    request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(neighbors, "_LEVELS_WORTH_A_BOUND", 1)
+    bounded = approximate_neighbors(table.repartition(3), "id", limit=5, reach=0.1)
+    assert "_bound" in plan_of(bounded)
+    assert_same_rows(bounded, expected)
+
+
+def test_a_reader_who_has_seen_most_articles_gets_few_rows_from_each_block(spark, small_blocks, monkeypatch):
+    rows, emitted, tile_winners = Vectors(POINTS).rows(400, odd=0), [], ranked.tile_winners
+
+    def counted(*arguments, **options):
+        visited = tile_winners(*arguments, **options)
+        emitted.append(visited.frame.count())
+        return visited
+
+    monkeypatch.setattr(ranked, "tile_winners", counted)
+    articles = frame(spark, rows, POINTS, "article_id", tenant_id=[1] * 400)
+    reactions = spark.createDataFrame([(1, 7, key) for key, _ in rows[:300]], ["tenant_id", "reader_id", "article_id"])
+    profiles = spark.createDataFrame([(1, 7, rows[0][1])], "tenant_id long, reader_id long, taste array<double>")
+    expected = [(1, 7, *hit) for hit in brute_force.nearest(rows[0][1], rows[300:], POINTS, "cosine")[:5]]
+    assert_same_rows(recommend(profiles, reactions, articles, POINTS, limit=5), expected)
+    assert emitted[0] <= 5 * 7
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])

@@ -3,11 +3,11 @@ import random
 import pytest
 
 from nearwise import hamming_join, hamming_pairs, jaccard_pairs, radius_groups, radius_pairs, sparse_cosine_pairs
-from nearwise.operators import sparse_pairs
+from nearwise.operators import bit_pairs, sparse_pairs
 from nearwise.operators.bit_pairs import covering_masks, minhash_shape
 from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies
-from nearwise.plans import cells
+from nearwise.plans.cells import CellShape
 from nearwise.plans.sizing import BLOCK_BYTES, BROADCAST_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -17,7 +17,7 @@ from tests.made_up import BITS, POINTS, TERMS, Vectors, frame
 @pytest.fixture
 def deep_cells(small_blocks, monkeypatch):
     """Few children per cell, so that a few hundred rows need more than one level."""
-    monkeypatch.setattr(cells, "_MOST_CHILDREN", 4)
+    monkeypatch.setattr("nearwise.operators.radius.CellShape", lambda *_: CellShape(32, 32, "4"))
 
 
 @pytest.mark.parametrize(("metric", "radius", "copies"), [("l2", 0.5, 0.33), ("cosine", 0.08, 0)])
@@ -34,10 +34,10 @@ def test_sparse_radius_pairs_stay_within_their_group(spark, small_blocks):
     assert_same_rows(found, [(a, b, a % 2, apart) for a, b, apart in pairs if a % 2 == b % 2])
 
 
-def test_a_lower_recall_finds_all_close_pairs_and_nearly_all_others(spark, small_blocks):
+def test_a_shorter_reach_finds_all_close_pairs_and_nearly_all_others(spark, small_blocks):
     column = POINTS.sized(32)
     rows = Vectors(column).rows(300)
-    found = {row[:2] for row in rows_of(radius_pairs(frame(spark, rows, column), "id", 0.7, recall=0.95))}
+    found = {row[:2] for row in rows_of(radius_pairs(frame(spark, rows, column), "id", 0.7, reach=0.2))}
     exact = {(a, b): apart for a, b, apart in brute_force.close_pairs(rows, column, "l2", 0.7)}
     missed = exact.keys() - found
     assert found <= exact.keys() and all(exact[pair] >= 0.4 * 0.7 for pair in missed)
@@ -107,7 +107,13 @@ def test_hamming_join_equals_brute_force(spark, configure, small_blocks, broadca
     assert_same_rows(found, expected)
 
 
-def test_jaccard_pairs_are_true_include_all_copies_and_miss_few(spark, small_blocks):
+def test_a_pair_that_shares_every_band_is_emitted_once_without_being_shuffled(spark):
+    pairs = jaccard_pairs(frame(spark, [(key, "01" * 35) for key in (1, 2)], BITS), "id", 0.2)
+    assert rows_of(pairs) == [(1, 2, 0.0)] and "Aggregate" not in plan_of(pairs)
+
+
+def test_jaccard_pairs_are_true_include_all_copies_and_miss_few(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(bit_pairs, "_BANDS_PER_PASS", 2)
     rows = Vectors(BITS).rows(300, copies=0.2, near=0.4)
     found = rows_of(jaccard_pairs(frame(spark, rows, BITS), "id", 0.2))
     exact, keys = brute_force.close_pairs(rows, BITS, "jaccard", 0.2), {row[:2] for row in found}
