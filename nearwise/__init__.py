@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 from nearwise.columns import BIT, DENSE, HALF, SPARSE, VectorColumn, declare, vector_columns
 from nearwise.functions.sql import register_functions
-from nearwise.indexes import GraphIndex, ListIndex, PostingIndex, hnsw, ivfflat, vector_index
+from nearwise.indexes import GraphIndex, GroupIndex, ListIndex, PostingIndex, hnsw, ivfflat, vector_index
 from nearwise.operators.audit import check_vectors
 from nearwise.operators.bit_pairs import hamming_join, hamming_pairs, jaccard_pairs
 from nearwise.operators.joins import nearest_join, rerank_join, within_distance_join
@@ -18,7 +18,7 @@ from nearwise.operators.sparse_pairs import sparse_cosine_pairs
 from nearwise.operators.totals import vector_totals
 from nearwise.sources.tables import Table
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "BIT",
@@ -26,6 +26,7 @@ __all__ = [
     "HALF",
     "SPARSE",
     "GraphIndex",
+    "GroupIndex",
     "ListIndex",
     "PostingIndex",
     "SearchSettings",

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nearwise.indexes.base import StoredIndex
+from nearwise.indexes.base import SearchIndex
 from nearwise.indexes.graph import GraphIndex
+from nearwise.indexes.groups import GroupIndex
 from nearwise.indexes.lists import ListIndex
 from nearwise.indexes.postings import PostingIndex
 
-__all__ = ["GraphIndex", "ListIndex", "PostingIndex", "hnsw", "ivfflat", "vector_index"]
+__all__ = ["GraphIndex", "GroupIndex", "ListIndex", "PostingIndex", "hnsw", "ivfflat", "vector_index"]
 
 ivfflat = ListIndex.build
 hnsw = GraphIndex.build
 
 
-def vector_index(table: DataFrame, path: str, key: str, *, using: str, **options) -> StoredIndex:
+def vector_index(table: DataFrame, path: str, key: str, *, using: str, **options) -> SearchIndex:
     """Build an index by the name of its method: ``ivfflat``, ``hnsw`` or ``postings``."""
     methods = {index.method: index for index in (ListIndex, GraphIndex, PostingIndex)}
     if using not in methods:

@@ -1,29 +1,29 @@
-"""What stored indexes share: their settings, atomic publication, and lists around centroids."""
+"""What stored indexes share: their settings, atomic publication, and the options of a search."""
 
 from __future__ import annotations
 
+import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
-from functools import cached_property
+from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwise.columns import COSINE, INNER_PRODUCT, L1, L2, VectorColumn, quote
+from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, INNER_PRODUCT, VectorColumn, quote, resolve
+from nearwise.functions.distances import similarity_of
 from nearwise.functions.validity import has_direction, is_well_formed
-from nearwise.operators.calibration import trial_rows
-from nearwise.operators.clustering import assign, refine, seed_centroids
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.sizing import collect_if_small, settled
-from nearwise.plans.tiles import QUERIES, TABLE
+from nearwise.plans.cells import CellTree
+from nearwise.plans.sizing import lookup_side, settled, with_details
+from nearwise.plans.top import top_k
 from nearwise.sources.tables import Table
 
 LIST_NO = "list_no"
 
-# Lists are formed by direction for inner product, and by Euclidean distance for l1.
-_LIST_METRIC = {INNER_PRODUCT: COSINE, L1: L2}
+# Under a filter, a search looks at this many candidates per result.
+CANDIDATES_PER_RESULT = 4
 
 
 class StoredIndex(ABC):
@@ -34,10 +34,11 @@ class StoredIndex(ABC):
     def __init__(self, spark: SparkSession, path: str, settings: Mapping):
         self.spark, self.path, self.settings = spark, path, dict(settings)
         self.table = Table(spark, f"{path}/entries")
+        self.centroid_table = Table(spark, f"{path}/centroids")
         self.key: str = settings["key"]
         self.column = VectorColumn(**settings["column"])
         self.metric: str = settings["metric"]
-        self.parameters: Mapping[str, int] = settings["parameters"]
+        self.parameters: Mapping = settings["parameters"]
 
     @classmethod
     @abstractmethod
@@ -46,10 +47,25 @@ class StoredIndex(ABC):
 
     @classmethod
     def open_or_build(cls, table: DataFrame, path: str, key: str, **options) -> Self:
-        """The index at ``path``, built from ``table`` only if there is none yet."""
-        if Table(table.sparkSession, f"{path}/entries").exists():
-            return cls.open(table.sparkSession, path)
-        return cls.build(table, path, key, **options)
+        """The index at ``path``, built from ``table`` only if there is none. One with other settings is an error."""
+        if not cls.exists(table.sparkSession, path):
+            return cls.build(table, path, key, **options)
+        index, column = cls.open(table.sparkSession, path), resolve(table, options.get("by"))
+        defaults = inspect.signature(cls.build).parameters
+        stored = {"key": index.key, "column": index.column, "metric": index.metric, **index.parameters}
+        wanted = {name: options.get(name, defaults[name].default) for name in index.parameters} | {
+            "key": key,
+            "column": column.sized(column.dimensions or index.column.dimensions),
+            "metric": options.get("metric", DEFAULT_METRIC),
+        }
+        differences = [f"{name} {own}, not {wanted[name]}" for name, own in stored.items() if own != wanted[name]]
+        if differences:
+            raise ValueError(f"The index at {path} has {'; '.join(differences)}.")
+        return index
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return Table(spark, f"{path}/entries").exists()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -63,88 +79,141 @@ class StoredIndex(ABC):
     def define(cls, spark: SparkSession, path: str, key: str, column: VectorColumn, metric: str, **parameters) -> Self:
         """An index that has yet to be published."""
         column.require_metric(metric)
-        if too_small := [name for name, value in parameters.items() if value < 1]:
+        if too_small := [name for name, value in parameters.items() if isinstance(value, int) and value < 1]:
             raise ValueError(f"The index parameters {too_small} must be at least 1.")
         settings = {"method": cls.method, "key": key, "column": asdict(column), "metric": metric}
         return cls(spark, path, settings | {"parameters": parameters})
 
+    @property
+    def directed(self) -> bool:
+        """Whether the metric goes by direction, and so cannot place a zero vector."""
+        return self.metric in (COSINE, INNER_PRODUCT)
+
     @property
     def indexable(self) -> Column:
-        """Whether a row can be indexed. Metrics that go by direction cannot place a zero vector."""
-        directed = self.metric in (COSINE, INNER_PRODUCT)
-        return has_direction(self.column) if directed else is_well_formed(self.column)
+        return has_direction(self.column) if self.directed else is_well_formed(self.column)
 
-    def publish(self, entries: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    @property
+    def ledger(self) -> Table:
+        """Where a job records the changes that it has applied since the index was built."""
+        return Table(self.spark, f"{self.path}/changes-{self.settings['built_version']}")
+
+    def publish(self, entries: DataFrame, partition_by: str | None = None) -> None:
         self.settings["built_version"] = self.table.version + 1
         self.table.replace(entries, partition_by=partition_by, properties=self.settings)
 
-    @abstractmethod
-    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
-        """Insert, replace or remove one row per key, in one atomic step; a streaming ``batch`` counts once."""
-
     def entries(self, *, as_built: bool = False) -> DataFrame:
         """The stored entries, or with ``as_built`` the entries before any update."""
         return self.table.read(self.settings["built_version"] if as_built else None)
 
+    def _store_tree(self, tree: CellTree) -> CellTree:
+        self.settings["tree_depth"] = len(tree.levels)
+        if tree.levels:
+            self.settings["centroid_version"] = self.centroid_table.replace(tree.stacked()).version
+        return tree
 
-class CentroidIndex(StoredIndex):
-    """An index whose rows are divided into lists by their nearest centroid."""
-
-    @cached_property
-    def centroids(self) -> DataFrame:
-        """The centroids that belong to the published entries, whatever a later build has written."""
-        stored = self._centroid_table.read(self.settings["centroid_version"])
-        return settled(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
-
-    def learn_lists(self, rows: DataFrame, lists: int, passes: int) -> None:
-        """Learn and store the centroids."""
-        points = rows.select(quote(self.key), quote(self.column.name))
-        seeds = seed_centroids(points, LIST_NO, self.column, self._list_metric, lists)
-        learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=self._list_metric, passes=passes)
-        self.centroids = learned = settled(learned, 2 * self.column.typical_bytes)
-        described = {"column_name": self.column.name, "metric": self.metric, "lists": lists}
-        stored = learned.withColumns({name: F.lit(value) for name, value in described.items()})
-        self.settings["centroid_version"] = self._centroid_table.replace(stored).version
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """The indexable rows with their ``list_no`` and ``centroid_distance``."""
-        placed = assign(rows, self.centroids, self.key, LIST_NO, self.column, metric=self._list_metric, carry=QUERIES)
-        return placed.withColumnRenamed("distance", "centroid_distance")
-
-    def nearest_lists(
-        self, queries: DataFrame, query_key: str | Sequence[str], probes: int, lists: DataFrame | None = None
-    ) -> DataFrame:
-        """Every query once for each of its nearest lists, numbered in ``probe``."""
-        options = {"by": self.column, "metric": self._list_metric, "small": TABLE, "carry": QUERIES}
-        lists = self.centroids if lists is None else lists
-        visits = nearest_join(queries, lists, query_key, LIST_NO, limit=probes, **options)
-        return visits.withColumnRenamed("rank", "probe").drop("distance")
+    def _stored_tree(self, on: Sequence[str] = ()) -> CellTree:
+        """The tree that belongs to the published entries, whatever a later build has written."""
+        tree, depth = CellTree(self.key, self.column, tuple(on), self.directed), self.settings.get("tree_depth")
+        return tree.with_stacked(self.centroid_table.read(self.settings["centroid_version"]), depth) if depth else tree
 
-    def needed_probes(self, listed: DataFrame, lists: int, recall: float) -> int:
-        """How many lists a few of the ``listed`` rows must read to meet ``recall`` of their true neighbors.
 
-        Copies are not counted, since they always share a list.
-        """
-        trial = trial_rows(listed.drop(LIST_NO).withColumnRenamed(self.key, "_trial"), self.column.typical_bytes)
-        neighbors = nearest_join(trial, listed, "_trial", self.key, by=self.column, metric=self.metric, offset=1)
-        met = neighbors.filter("distance != 0").join(self.nearest_lists(trial, "_trial", lists), ["_trial", LIST_NO])
-        return met.agg(F.percentile_approx("probe", recall)).first()[0] or 1
-
-    def visited(self, visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The visits, computed once, and the entries narrowed to the folders of the visited lists."""
-        visits = settled(visits, self.column.typical_bytes)
-        held = collect_if_small(visits, self.column.typical_bytes)
-        numbers = visits.select(LIST_NO).distinct().toArrow() if held is None else held
-        return visits, entries.filter(self.in_lists(numbers[LIST_NO].unique().to_pylist()))
+@dataclass(frozen=True)
+class Wanted:
+    """What a search asks for: the first ``depth`` rows, or all, that pass the thresholds and ``where`` on ``table``."""
 
-    @staticmethod
-    def in_lists(numbers: Sequence[int]) -> str:
-        return f"{LIST_NO} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})"
+    depth: int | None
+    max_distance: float | None
+    min_similarity: float | None
+    where: Column | str | None
+    table: DataFrame | None
 
     @property
-    def _list_metric(self) -> str:
-        return _LIST_METRIC.get(self.metric, self.metric)
+    def join_options(self) -> dict:
+        return {"limit": self.depth, "max_distance": self.max_distance, "min_similarity": self.min_similarity}
 
-    @cached_property
-    def _centroid_table(self) -> Table:
-        return Table(self.spark, f"{self.path}/centroids")
+    @property
+    def is_close(self) -> Column:
+        close = F.lit(True) if self.max_distance is None else F.col("distance") < self.max_distance
+        return close if self.min_similarity is None else close & (similarity_of("distance") >= self.min_similarity)
+
+
+class SearchIndex(StoredIndex):
+    """An index of a whole table that takes the options of an ordinary search, and updates."""
+
+    def search(
+        self,
+        queries: DataFrame,
+        query_key: str,
+        *,
+        limit: int | None = DEFAULT_LIMIT,
+        offset: int = 0,
+        table: DataFrame | None = None,
+        where: Column | str | None = None,
+        select: Sequence[str] = (),
+        similarity: bool = False,
+        max_distance: float | None = None,
+        min_similarity: float | None = None,
+        **tuning,
+    ) -> DataFrame:
+        """A page of near rows per query: the query's other columns, the key, ``rank`` and true ``distance``.
+
+        Args:
+            limit: The size of the page. A list index also takes None, for all rows within the thresholds.
+            table: The indexed table, whose columns ``where`` and ``select`` refer to. A list index can do
+                without, as it keeps the columns that it was built with.
+            where: A filter. It never cuts a page short.
+            similarity: Also return the cosine ``similarity``.
+            max_distance, min_similarity: Thresholds, the first strict and the second inclusive.
+            tuning: How much to read: ``probes`` for lists and graphs, ``ef_search`` for graphs.
+        """
+        if self.metric != COSINE and (similarity or min_similarity is not None):
+            raise ValueError(f"Similarity is defined for the cosine metric only, not for {self.metric!r}.")
+        if offset < 0 or (limit or 0) < 0 or (offset and limit is None):
+            raise ValueError("Limit and offset must not be negative, and an offset needs a limit.")
+        wanted = Wanted(None if limit is None else limit + offset, max_distance, min_similarity, where, table)
+        found = self._find(queries.filter(self.indexable), query_key, wanted, **tuning)
+        found = found.filter(f"rank > {offset}") if offset else found
+        found = with_details(found, self._columns_of(table), self.key, select) if select else found
+        return found.withColumn("similarity", similarity_of("distance")) if similarity else found
+
+    @abstractmethod
+    def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
+        """Insert, replace or remove one row per key, in one atomic step; a streaming ``batch`` counts once."""
+
+    @abstractmethod
+    def vectors(self) -> DataFrame:
+        """The key and vector of every indexed row."""
+
+    @abstractmethod
+    def _find(self, queries: DataFrame, query_key: str, wanted: Wanted, **tuning) -> DataFrame:
+        """The wanted rows of each query, from rank 1."""
+
+    def _columns_of(self, table: DataFrame | None) -> DataFrame:
+        if table is None:
+            raise ValueError(f"A {self.method} index keeps only keys and vectors; pass the indexed table as `table`.")
+        return table
+
+    def _pages_from(
+        self, reached: DataFrame, queries: DataFrame, query_key: str, wanted: Wanted, last: str
+    ) -> DataFrame:
+        """Pages from the ranked rows that the index has ``reached``, before any filter or threshold.
+
+        A query is done if its page is full, or if a reached row fails a threshold or is by the SQL ``last``
+        the last there is. The others, whose page would be short, search the qualifying rows exactly.
+        """
+        key, vector = quote(self.key), quote(self.column.name)
+        reached, rows = settled(reached), self.vectors()
+        pages = reached.filter(wanted.is_close)
+        if wanted.where is not None:
+            rows = self._columns_of(wanted.table).filter(wanted.where).select(key, vector)
+            pages = rows.select(key).join(pages, self.key).select(*map(quote, reached.columns))
+            pages = settled(top_k(pages, [query_key], ["rank"], wanted.depth))
+        done = pages.filter(f"rank = {wanted.depth}").select(quote(query_key))
+        ended = reached.withColumn("_ended", ~wanted.is_close | F.expr(last)).filter("_ended").select(quote(query_key))
+        short = lookup_side(queries.select(quote(query_key)).join(done.union(ended), query_key, "left_anti"))
+        if short is None or not wanted.depth:
+            return pages
+        sides = (queries.join(short, query_key, "left_semi"), rows.filter(self.indexable))
+        exact = nearest_join(*sides, query_key, self.key, by=self.column, metric=self.metric, **wanted.join_options)
+        return pages.join(short, query_key, "left_anti").unionByName(exact).select(*map(quote, pages.columns))

@@ -1,15 +1,17 @@
 """A neighbor-graph index in the manner of HNSW, cut into shards that each fit one task.
 
-Centroids form the top layer: they divide the rows into lists, and a crowded list is cut further by
-hash. Each shard has a graph of its own and is stored as a single row, so a search reads only the
-lists that it visits and walks their shards where they lie, without shuffling the index.
+A tree of centroids forms the top layers: it divides the rows into lists of about half a shard, however
+large the table, and a list that is crowded all the same is cut further by hash. Each shard has a graph
+of its own and is stored as a single row, so a search walks the shards of the lists that it visits where
+they lie, without shuffling the index.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise.columns import DEFAULT_LIMIT, DEFAULT_METRIC, SPARSE, VectorColumn, quote, resolve_sized
-from nearwise.indexes.base import LIST_NO, CentroidIndex
+from nearwise.columns import DEFAULT_METRIC, SPARSE, VectorColumn, quote, resolve_sized
+from nearwise.indexes.base import CANDIDATES_PER_RESULT, LIST_NO, SearchIndex, Wanted
 from nearwise.kernels.arrays import list_array, run_starts
 from nearwise.kernels.graphs import link_nodes, walk
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
-from nearwise.operators.joins import nearest_join
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, CellShape, CellTree, Reach
 from nearwise.plans.grid import TILE, Grid, TileShape
-from nearwise.plans.sizing import shuffle_tasks
+from nearwise.plans.sizing import settled
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
@@ -38,15 +40,16 @@ DEFAULT_SEARCH_WIDTH = 40
 
 SHARD = "shard_id"
 
-_MOST_LISTS = 4096
-_LISTS_WORTH_A_TRIAL = 32
-_NEIGHBORS_IN_PROBED_LISTS = 0.97
-_MOST_SHARDS_PER_FILE = 64
+_SHARDS_PER_TASK = 4
 _QUERIES_PER_WALK = 1024
 
 
-class GraphIndex(CentroidIndex):
-    """A stored graph index. Copies of a vector within a shard share one node."""
+class GraphIndex(SearchIndex):
+    """A stored graph index. Copies of a vector within a shard share one node.
+
+    A query walks the shards of its ``probes`` nearest lists with a beam of ``ef_search`` nodes. By default
+    it visits three times the square root of the lists, so the share that it reads falls as the table grows.
+    """
 
     method = "hnsw"
 
@@ -71,70 +74,47 @@ class GraphIndex(CentroidIndex):
         column = resolve_sized(table, by)
         parameters = {"m": m, "ef_construction": ef_construction, "shard_rows": shard_rows}
         index = cls.define(table.sparkSession, path, key, column, metric, **parameters)
-        rows, lists = table.select(quote(key), quote(column.name)), 1
+        rows, index.settings["lists"] = table.select(quote(key), quote(column.name)), 1
         if column.kind != SPARSE:
-            lists = min(_MOST_LISTS, math.ceil(2 * max(1, rows.count()) / shard_rows))
-            index.learn_lists(rows, lists, passes=1)
-        listed = materialize(index._listed(rows))
-        if lists >= _LISTS_WORTH_A_TRIAL:
-            index.settings["probes"] = index.needed_probes(listed, lists, _NEIGHBORS_IN_PROBED_LISTS)
-        index.publish(index._linked(listed), [LIST_NO])
+            shape = CellShape(shard_rows // 2, 2 * shard_rows, f"ceil(2 * _rows / {shard_rows})")
+            index.tree = index._store_tree(CellTree.learn(rows, key, column, (), spherical=index.directed, shape=shape))
+            index.settings["lists"] = math.ceil(2 * max(1, rows.count()) / shard_rows)
+        folders = math.ceil(math.sqrt(index.settings["lists"]))
+        index.publish(index._linked(materialize(index._listed(rows))), f"pmod({LIST_NO}, {2 * folders})")
         return index
 
+    @cached_property
+    def tree(self) -> CellTree:
+        return self._stored_tree()
+
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
         """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed.
 
         Only shards that hold a changed key are linked afresh, along with the half-empty shards of
         lists that gain rows, so that many small updates do not leave many small shards.
         """
-        key, vector, shards = quote(self.key), quote(self.column.name), self.entries()
+        key, vector = quote(self.key), quote(self.column.name)
         arrivals = materialize(self._listed(changes.select(key, vector)))
-        keys = shards.selectExpr(LIST_NO, SHARD, "flatten(members) AS _keys")
-        touched = keys.selectExpr(SHARD, f"explode(_keys) AS {key}").join(changes, self.key, "left_semi")
+        keys = self.entries().selectExpr(LIST_NO, SHARD, "flatten(members) AS _keys")
+        losing = keys.selectExpr(LIST_NO, SHARD, f"explode(_keys) AS {key}").join(changes, self.key, "left_semi")
         roomy = keys.filter(f"2 * size(_keys) <= {self.parameters['shard_rows']}")
         growing = roomy.join(arrivals.select(LIST_NO).distinct(), LIST_NO, "left_semi")
-        dissolved = materialize(touched.select(SHARD).union(growing.select(SHARD)).distinct())
-        staying = (
-            shards.join(dissolved, SHARD, "left_semi")
-            .selectExpr(LIST_NO, f"inline(arrays_zip(members, vectors)) AS (_keys, {vector})")
-            .selectExpr(LIST_NO, vector, f"explode(_keys) AS {key}")
-            .join(changes, self.key, "left_anti")
-        )
-        relinked = self._linked(materialize(arrivals.unionByName(staying)))
-        replaced = relinked.unionByName(dissolved, allowMissingColumns=True)
-        self.table.upsert(replaced, [SHARD], remove="members IS NULL", batch=batch)
+        dissolved = materialize(losing.select(LIST_NO, SHARD).union(growing.select(LIST_NO, SHARD)).distinct())
 
-    def search(
-        self,
-        queries: DataFrame,
-        query_key: str,
-        *,
-        limit: int = DEFAULT_LIMIT,
-        ef_search: int = DEFAULT_SEARCH_WIDTH,
-        probes: int | None = None,
-        among: DataFrame | None = None,
-    ) -> DataFrame:
-        """``limit`` near rows per query, or all if fewer, with ``rank`` and true ``distance``.
+        touched = self.table.partitions_of(dissolved.select(LIST_NO).union(arrivals.select(LIST_NO)))
+        shards = self.table.read(partitions=touched)
+        staying = self._rows_of(shards.join(dissolved, SHARD, "left_semi")).join(changes, self.key, "left_anti")
+        relinked = self._linked(materialize(arrivals.unionByName(staying)))
+        self.table.rewrite(relinked.unionByName(shards.join(dissolved, SHARD, "left_anti")), touched, batch=batch)
 
-        A query walks the shards of its ``probes`` nearest lists with a beam of ``ef_search`` nodes.
-        By default it visits twice the square root of the lists, or more where a trial during the
-        build showed the need, and never fewer than ``limit``.
+    def vectors(self) -> DataFrame:
+        return self._rows_of(self.entries()).drop(LIST_NO)
 
-        ``among`` is a filtered part of the indexed table, from which all results must come. A query with
-        too few of those rows in its best ``ef_search`` searches them exactly, so no page is cut short.
-        """
-        order, width = ["distance", quote(self.key)], max(limit, ef_search)
-        visits, shards = self._visits(queries.filter(self.indexable), query_key, limit, probes)
-        if among is None:
-            return top_k(self._walk(visits, shards, query_key, limit, width), [query_key], order, limit)
-
-        among = among.select(quote(self.key), quote(self.column.name)).filter(self.indexable)
-        reached = top_k(self._walk(visits, shards, query_key, width, width), [query_key], order, width)
-        pages = materialize(top_k(reached.join(among.select(quote(self.key)), self.key), [query_key], order, limit))
-        full = pages.filter(f"rank = {limit}").select(quote(query_key))
-        short = queries.filter(self.indexable).join(full, query_key, "left_anti")
-        exact = nearest_join(short, among, query_key, self.key, by=self.column, metric=self.metric, limit=limit)
-        return exact.unionByName(pages.join(full, query_key, "left_semi"))
+    def visits(self, queries: DataFrame, query_key: str, probes: int | None = None) -> DataFrame:
+        """Every query once for each list that it would search, with the ``list_no``."""
+        reach = Reach(probes=probes or math.ceil(3 * math.sqrt(self.settings["lists"])))
+        routed = replace(self.tree, key=query_key).route(queries, reach)
+        return routed.drop(AT_HOME, DETOUR).withColumnRenamed(CELL, LIST_NO)
 
     def nodes(self) -> DataFrame:
         """The graph with a row per indexed key: its list and shard, and the first key of each neighbor node."""
@@ -145,17 +125,26 @@ class GraphIndex(CentroidIndex):
             .selectExpr(f"explode(keys) AS {quote(self.key)}", LIST_NO, SHARD, "neighbor_ids")
         )
 
-    def _visits(
-        self, queries: DataFrame, query_key: str, limit: int, probes: int | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Every query once for each list that it visits, and the shards of those lists."""
-        shards = self.entries()
-        if self.column.kind == SPARSE:
-            return queries.withColumn(LIST_NO, F.lit(0)), shards
-        filled = shards.agg(F.collect_set(LIST_NO)).first()[0]
-        probes = max(limit, probes or max(2 * math.isqrt(len(filled)), self.settings.get("probes", 1)))
-        lists = self.centroids.filter(self.in_lists(filled))
-        return self.visited(self.nearest_lists(queries, query_key, probes, lists).drop("probe"), shards)
+    def _find(
+        self,
+        queries: DataFrame,
+        query_key: str,
+        wanted: Wanted,
+        probes: int | None = None,
+        ef_search: int = DEFAULT_SEARCH_WIDTH,
+    ) -> DataFrame:
+        if wanted.depth is None:
+            raise ValueError("A graph index needs a limit.")
+        kept = wanted.depth if wanted.where is None else max(CANDIDATES_PER_RESULT * wanted.depth, ef_search)
+        visits = settled(self.visits(queries, query_key, probes), self.column.typical_bytes)
+        walked = self._walk(visits, self.table.lookup(visits.select(LIST_NO)), query_key, kept, max(kept, ef_search))
+        reached = top_k(walked, [query_key], ["distance", quote(self.key)], kept)
+        return self._pages_from(reached, queries, query_key, wanted, last="false")
+
+    def _rows_of(self, shards: DataFrame) -> DataFrame:
+        vector = quote(self.column.name)
+        nodes = shards.selectExpr(LIST_NO, f"inline(arrays_zip(members, vectors)) AS (_keys, {vector})")
+        return nodes.selectExpr(LIST_NO, f"explode(_keys) AS {quote(self.key)}", vector)
 
     def _walk(self, visits: DataFrame, shards: DataFrame, query_key: str, kept: int, width: int) -> DataFrame:
         """The ``kept`` nearest rows that a beam of ``width`` nodes reaches in each visited shard, unranked."""
@@ -177,9 +166,8 @@ class GraphIndex(CentroidIndex):
 
     def _listed(self, rows: DataFrame) -> DataFrame:
         """The indexable rows with their list."""
-        if self.column.kind == SPARSE:
-            return rows.filter(self.indexable).withColumn(LIST_NO, F.lit(0))
-        return self.place(rows).drop("centroid_distance")
+        routed = self.tree.route(rows.filter(self.indexable), STAY_HOME)
+        return routed.drop(AT_HOME, DETOUR).withColumnRenamed(CELL, LIST_NO)
 
     def _linked(self, rows: DataFrame) -> DataFrame:
         """Listed rows as new shards, one row each, under ids that no earlier version has used."""
@@ -187,7 +175,7 @@ class GraphIndex(CentroidIndex):
         measure = Measure(self.column.name, self.column, self.metric)
         schema = (
             T.StructType()
-            .add(LIST_NO, T.IntegerType())
+            .add(LIST_NO, T.LongType())
             .add(SHARD, T.LongType())
             .add("members", T.ArrayType(T.ArrayType(rows.schema[key].dataType)))
             .add("vectors", T.ArrayType(rows.schema[self.column.name].dataType))
@@ -198,10 +186,7 @@ class GraphIndex(CentroidIndex):
             return _build_shard(shard, measure, key, degree, width)
 
         grid = Grid.measure(rows.limit(0), rows, [LIST_NO], TileShape(1, self.parameters["shard_rows"]))
-        # Where shards abound, runs of them from one list share a task, and hence a file.
-        run = min(_MOST_SHARDS_PER_FILE, 1 + grid.crowded_tiles // (4 * shuffle_tasks(self.spark)))
-        placed = grid.place_rows(rows, [key]).selectExpr("*", f"{TILE} DIV {run} AS _run")
-        shards = placed.repartition(grid.tasks(self.spark, 4 * run), "_run").groupBy("_run", TILE)
+        shards = grid.place_rows(rows, [key]).repartition(grid.tasks(self.spark, _SHARDS_PER_TASK), TILE).groupBy(TILE)
         linked = shards.applyInArrow(build_shard, schema.toNullable())
         return linked.withColumn(SHARD, F.xxhash64(SHARD, F.lit(self.table.version + 1)))
 

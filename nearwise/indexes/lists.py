@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.columns import DEFAULT_LIMIT, DEFAULT_METRIC, L1, SPARSE, VectorColumn, quote, resolve_sized
-from nearwise.indexes.base import LIST_NO, CentroidIndex
-from nearwise.operators.joins import key_columns, nearest_join
-from nearwise.plans.sizing import block_rows, deal_out
-from nearwise.plans.tiles import QUERIES
+from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, L1, SPARSE, VectorColumn, quote, resolve_sized
+from nearwise.indexes.base import CANDIDATES_PER_RESULT, LIST_NO, SearchIndex, Wanted
+from nearwise.operators.clustering import assign, refine, seed_centroids
+from nearwise.operators.joins import nearest_join
+from nearwise.plans.sizing import settled
+from nearwise.plans.tiles import QUERIES, TABLE
+from nearwise.plans.workspace import materialize
 
 DEFAULT_LISTS = 100
 DEFAULT_PROBES = 10
 
-# Under a filter, a search reads lists until it has seen this many qualifying rows per result.
-_CANDIDATES_PER_RESULT = 4
 
+class ListIndex(SearchIndex):
+    """A stored list index. Its entries keep all columns of the indexed table, one folder per list.
 
-class ListIndex(CentroidIndex):
-    """A stored list index. Its entries keep all columns of the indexed table, one folder per list."""
+    A search reads the ``probes`` lists nearest to each query; all lists give the exact answer. Under a
+    filter, a query that would come up short reads further lists. How many follows from the number of
+    qualifying rows per list, which is counted without reading vectors.
+    """
 
     method = "ivfflat"
 
@@ -35,57 +40,40 @@ class ListIndex(CentroidIndex):
         by: str | VectorColumn | None = None,
         metric: str = DEFAULT_METRIC,
         lists: int = DEFAULT_LISTS,
-        passes: int = 2,
+        tolerance: float = 0.03,
     ) -> ListIndex:
-        """Learn ``lists`` centroids, refine them in ``passes`` over the table, and write the index.
+        """Learn ``lists`` centroids from all rows and write the index.
 
-        An index already at ``path`` stays in use until the new one is complete.
+        The centroids are refined until a pass over the table lowers the total distance by less than
+        the share ``tolerance``. An index already at ``path`` stays in use until the new one is complete.
         """
         column = resolve_sized(table, by)
         if metric == L1 or column.kind == SPARSE:
             raise ValueError("A list index supports neither the l1 metric nor sparse columns.")
         index = cls.define(table.sparkSession, path, key, column, metric, lists=lists)
-        index.learn_lists(table, lists, passes)
-        entries = index.place(table)
-        # Rebalancing splits a crowded list, but would leave all folders of a small table to one task.
-        small = table.count() <= block_rows(table.sparkSession, column.typical_bytes)
-        index.publish(deal_out(entries, LIST_NO) if small else entries.hint("rebalance", LIST_NO), [LIST_NO])
+        index._learn_lists(table.select(quote(key), quote(column.name)), tolerance)
+        index.publish(index._placed(table), LIST_NO)
         return index
 
+    @cached_property
+    def centroids(self) -> DataFrame:
+        """The centroids that belong to the published entries, whatever a later build has written."""
+        stored = self.centroid_table.read(self.settings["centroid_version"])
+        return settled(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
+
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
-        """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed."""
-        placed = self.place(changes)
-        removed = changes.filter(~self.indexable).select(quote(self.key))
-        rows = placed.unionByName(removed, allowMissingColumns=True)
-        self.table.upsert(rows, [self.key], remove=f"{LIST_NO} IS NULL", batch=batch)
-
-    def search(
-        self,
-        queries: DataFrame,
-        query_key: str | Sequence[str],
-        *,
-        probes: int = DEFAULT_PROBES,
-        limit: int | None = DEFAULT_LIMIT,
-        where: Column | str | None = None,
-        select: Sequence[str] = (),
-        **options,
-    ) -> DataFrame:
-        """``nearest_join`` within the ``probes`` lists nearest to each query; all lists give the exact answer.
+        """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed.
 
-        Under a ``where`` filter, a query that would come up short reads further lists. How many
-        follows from the number of qualifying rows per list, which is counted without reading vectors.
+        Only the lists that lose or gain a row are rewritten. Columns that ``changes`` lacks become null.
         """
-        entries = self.entries() if where is None else self.entries().filter(where)
-        if where is None or limit is None:
-            visits = self.nearest_lists(queries, query_key, probes)
-        else:
-            enough = _CANDIDATES_PER_RESULT * (limit + options.get("offset", 0))
-            visits = self._ranked_lists(queries, query_key, entries).filter("list_size > 0")
-            visits = visits.filter(f"probe <= {probes} OR rows_read - list_size < {enough}")
-        visits, entries = self.visited(visits.select(*map(quote, queries.columns), LIST_NO), entries)
-        rows = entries.select(LIST_NO, *map(quote, (self.key, *select, self.column.name)))
-        options |= {"by": self.column, "metric": self.metric, "limit": limit, "small": QUERIES}
-        return nearest_join(visits, rows, query_key, self.key, on=[LIST_NO], fanned_out=True, **options).drop(LIST_NO)
+        changed, arriving = changes.select(quote(self.key)), materialize(self._placed(changes))
+        losing = self.entries().join(changed, self.key, "left_semi")
+        touched = self.table.partitions_of(losing.select(LIST_NO).union(arriving.select(LIST_NO)))
+        staying = self.table.read(partitions=touched).join(changed, self.key, "left_anti")
+        self.table.rewrite(staying.unionByName(arriving, allowMissingColumns=True), touched, batch=batch)
+
+    def vectors(self) -> DataFrame:
+        return self.entries().select(quote(self.key), quote(self.column.name))
 
     def describe(self) -> DataFrame:
         """Per filled list: its ``centroid``, ``n_rows``, and their ``mean_distance`` to the centroid."""
@@ -121,10 +109,57 @@ class ListIndex(CentroidIndex):
             )
         )
 
-    def _ranked_lists(self, queries: DataFrame, query_key: str | Sequence[str], entries: DataFrame) -> DataFrame:
+    def _find(self, queries: DataFrame, query_key: str, wanted: Wanted, probes: int = DEFAULT_PROBES) -> DataFrame:
+        def qualifying(entries: DataFrame) -> DataFrame:
+            if wanted.where is None:
+                return entries
+            if wanted.table is None:
+                return entries.filter(wanted.where)
+            return entries.join(wanted.table.filter(wanted.where).select(quote(self.key)), self.key, "left_semi")
+
+        if wanted.where is None or wanted.depth is None:
+            visits = self._nearest_lists(queries, query_key, probes, self.centroids)
+        else:
+            visits = self._ranked_lists(queries, query_key, qualifying(self.entries())).filter("list_size > 0")
+            enough = CANDIDATES_PER_RESULT * wanted.depth
+            visits = visits.filter(f"probe <= {probes} OR rows_read - list_size < {enough}")
+        visits = settled(visits.select(*map(quote, queries.columns), LIST_NO), self.column.typical_bytes)
+        entries = qualifying(self.table.read(partitions=self.table.partitions_of(visits)))
+        rows = entries.select(LIST_NO, quote(self.key), quote(self.column.name))
+        options = wanted.join_options | {"by": self.column, "metric": self.metric, "small": QUERIES}
+        return nearest_join(visits, rows, query_key, self.key, on=[LIST_NO], fanned_out=True, **options).drop(LIST_NO)
+
+    def _columns_of(self, table: DataFrame | None) -> DataFrame:
+        return self.entries() if table is None else table
+
+    @property
+    def _list_metric(self) -> str:
+        return COSINE if self.directed else self.metric
+
+    def _learn_lists(self, points: DataFrame, tolerance: float) -> None:
+        lists, metric = self.parameters["lists"], self._list_metric
+        seeds = seed_centroids(points, self.key, LIST_NO, self.column, metric, lists)
+        learned = refine(points, seeds, self.key, LIST_NO, self.column, metric=metric, tolerance=tolerance)
+        self.centroids = learned = settled(learned, 2 * self.column.typical_bytes)
+        described = {"column_name": self.column.name, "metric": self.metric, "lists": lists}
+        stored = learned.withColumns({name: F.lit(value) for name, value in described.items()})
+        self.settings["centroid_version"] = self.centroid_table.replace(stored).version
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The indexable rows with their ``list_no`` and ``centroid_distance``."""
+        placed = assign(rows, self.centroids, self.key, LIST_NO, self.column, metric=self._list_metric, carry=QUERIES)
+        return placed.withColumnRenamed("distance", "centroid_distance")
+
+    def _nearest_lists(self, queries: DataFrame, query_key: str, probes: int, lists: DataFrame) -> DataFrame:
+        """Every query once for each of its nearest lists, numbered in ``probe``."""
+        options = {"by": self.column, "metric": self._list_metric, "small": TABLE, "carry": QUERIES}
+        visits = nearest_join(queries, lists, query_key, LIST_NO, limit=probes, **options)
+        return visits.withColumnRenamed("rank", "probe").drop("distance")
+
+    def _ranked_lists(self, queries: DataFrame, query_key: str, entries: DataFrame) -> DataFrame:
         """Every list for every query, with its ``probe`` number, ``list_size`` and the ``rows_read`` up to it."""
         sizes = entries.groupBy(LIST_NO).agg(F.count("*").alias("list_size"))
         lists = self.centroids.join(sizes, LIST_NO, "left").fillna(0, ["list_size"])
-        ranked = self.nearest_lists(queries, query_key, self.parameters["lists"], lists)
-        window = f"PARTITION BY {', '.join(map(quote, key_columns(query_key)))} ORDER BY probe"
+        ranked = self._nearest_lists(queries, query_key, self.parameters["lists"], lists)
+        window = f"PARTITION BY {quote(query_key)} ORDER BY probe"
         return ranked.selectExpr("*", f"sum(list_size) OVER ({window}) AS rows_read")

@@ -1,36 +1,38 @@
-"""An inverted index for sparse vectors: a search reads only the entries at its own indices."""
+"""An inverted index for sparse vectors: a search adds up only the postings at its own indices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from nearwise.columns import (
-    COSINE,
-    DEFAULT_LIMIT,
-    DEFAULT_METRIC,
-    INNER_PRODUCT,
-    SPARSE,
-    VectorColumn,
-    quote,
-    resolve_sized,
-)
-from nearwise.functions.distances import rounded
-from nearwise.functions.transforms import normalize
-from nearwise.indexes.base import StoredIndex
-from nearwise.operators.joins import nearest_join
-from nearwise.plans.sizing import collect_if_small
+from nearwise.columns import COSINE, DEFAULT_METRIC, INNER_PRODUCT, SPARSE, VectorColumn, quote, resolve_sized
+from nearwise.indexes.base import CANDIDATES_PER_RESULT, SearchIndex, Wanted
+from nearwise.kernels.arrays import expand_ranges, place_in_run, slabs
+from nearwise.kernels.spaces import rounded
+from nearwise.kernels.tile import Tile
+from nearwise.kernels.vectors import SparseRows, decode
+from nearwise.plans.tiles import QUERIES, Pairing, gather
+from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
 
-# A longer list of indices is no use as a file filter.
-_MOST_PUSHED_INDICES = 10_000
+_BLOCK = "block_id"
+_BLOCK_ROWS = 4096
+_QUERIES_PER_SLAB = 256
+_POSTINGS = ("indices", "owners", "weights")
 
 
-class PostingIndex(StoredIndex):
-    """A stored table of ``index``, key and ``weight``.
+class PostingIndex(SearchIndex):
+    """Blocks of a few thousand rows, each stored as one row with its own postings in index order.
 
-    Each file holds the postings of its own rows in index order. Building therefore needs no
-    shuffle, a very common index is spread over all files, and Parquet statistics skip the rest.
+    Building needs no shuffle, a very common index is spread over all blocks, and a search scores each
+    block where it lies. It finds the nearest rows among those with a positive product, exactly.
     """
 
     method = "postings"
@@ -49,41 +51,101 @@ class PostingIndex(StoredIndex):
         if column.kind != SPARSE or metric not in (COSINE, INNER_PRODUCT):
             raise ValueError("A posting index needs a sparse column and the cosine or innerProduct metric.")
         index = cls.define(table.sparkSession, path, key, column, metric)
-        index.publish(index._postings(table).sortWithinPartitions("index"))
+        index.publish(index._inverted(table))
         return index
 
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
-        """Insert or replace one row per key, writing only its postings. A row without a usable vector is removed."""
-        posting, changes = [self.key, "index"], materialize(changes.select(quote(self.key), quote(self.column.name)))
-        earlier = self.entries().join(changes, self.key, "left_semi").drop("weight")
-        postings = self._postings(changes).join(earlier, posting, "full").sortWithinPartitions("index")
-        self.table.upsert(postings, posting, remove="weight IS NULL", batch=batch)
-
-    def search(self, queries: DataFrame, query_key: str, *, limit: int = DEFAULT_LIMIT) -> DataFrame:
-        """The nearest rows among those with a positive product, exactly, with ``rank`` and ``distance``.
+        """Insert or replace one row per key. A row without a usable vector is removed.
 
-        The postings at the queries' indices are regrouped into short vectors and ranked in tiles.
-        Each posting is read once, however many queries share its index.
+        Only blocks that hold a changed key are inverted afresh, along with those that are nearly empty.
         """
-        vector, queries, postings = quote(self.column.name), self._scaled(queries), self.entries()
-        asked = queries.selectExpr(f"explode({vector}.indices) AS index").distinct()
-        listed = collect_if_small(asked)
-        if listed is not None and 0 < len(listed) <= _MOST_PUSHED_INDICES:
-            postings = postings.filter(f"index IN ({', '.join(map(str, sorted(listed['index'].to_pylist())))})")
-        regrouped = f"struct({self.column.dimensions} AS dimensions, _own.index AS indices, _own.weight AS weights)"
-        rows = postings.groupBy(quote(self.key)).agg(F.expr("sort_array(collect_list(struct(index, weight))) AS _own"))
-        rows = rows.selectExpr(quote(self.key), f"{regrouped} AS {vector}")
-        options = {"by": self.column, "metric": INNER_PRODUCT, "max_distance": 0.0}
-        found = nearest_join(queries, rows, query_key, self.key, limit=limit, **options)
-        return found.withColumn("distance", rounded(1 + F.col("distance"))) if self.metric == COSINE else found
-
-    def _postings(self, table: DataFrame) -> DataFrame:
-        vector = quote(self.column.name)
-        entries = f"inline(arrays_zip({vector}.indices, {vector}.weights)) AS (index, weight)"
-        return self._scaled(table).selectExpr(quote(self.key), entries).filter("weight != 0")
-
-    def _scaled(self, table: DataFrame) -> DataFrame:
-        rows = table.filter(self.indexable)
-        if self.metric != COSINE:
-            return rows
-        return rows.withColumn(self.column.name, normalize(quote(self.column.name), SPARSE))
+        key, blocks = quote(self.key), self.entries()
+        changes = materialize(changes.select(key, quote(self.column.name)))
+        touched = blocks.selectExpr(_BLOCK, f"explode(keys) AS {key}").join(changes, self.key, "left_semi")
+        small = blocks.filter(f"8 * size(keys) < {_BLOCK_ROWS}")
+        dissolved = materialize(touched.select(_BLOCK).union(small.select(_BLOCK)).distinct())
+        staying = self._rows_of(self.table.lookup(dissolved)).join(changes, self.key, "left_anti")
+        replaced = self._inverted(staying.union(changes)).unionByName(dissolved, allowMissingColumns=True)
+        self.table.upsert(materialize(replaced), [_BLOCK], remove="keys IS NULL", batch=batch)
+
+    def vectors(self) -> DataFrame:
+        return self._rows_of(self.entries())
+
+    def _find(self, queries: DataFrame, query_key: str, wanted: Wanted) -> DataFrame:
+        if wanted.depth is None:
+            raise ValueError("A posting index needs a limit.")
+        unrelated = 1.0 if self.metric == COSINE else 0.0
+        radius = unrelated if wanted.max_distance is None else min(wanted.max_distance, unrelated)
+        wanted = replace(wanted, max_distance=radius)
+        kept = wanted.depth * (1 if wanted.where is None else CANDIDATES_PER_RESULT)
+
+        blocks, row_bytes = self.entries(), self.column.typical_bytes
+        schema = queries.drop(self.column.name).schema.add(self.key, blocks.schema["keys"].dataType.elementType)
+        schema = schema.add("rank", T.IntegerType()).add("distance", T.DoubleType())
+        pairing = Pairing(queries, blocks, [query_key], _BLOCK, _BLOCK_ROWS * row_bytes, (), QUERIES, None, row_bytes)
+        scored = pairing.visit(partial(_search_blocks, self.column, self.metric, self.key, kept), schema).frame
+        reached = top_k(scored, [query_key], ["distance", quote(self.key)], kept)
+        if wanted.where is None:
+            return reached.filter(wanted.is_close)
+        is_last = f"count(*) OVER (PARTITION BY {quote(query_key)}) < {kept}"
+        return self._pages_from(reached, queries, query_key, wanted, is_last)
+
+    def _inverted(self, rows: DataFrame) -> DataFrame:
+        """The indexable rows as new blocks, under ids that no earlier version has used."""
+        rows = rows.select(quote(self.key), quote(self.column.name)).filter(self.indexable)
+        key_type = rows.schema[self.key].dataType.simpleString()
+        schema = f"keys array<{key_type}>, indices array<int>, owners array<int>, weights array<double>"
+        blocks = rows.mapInArrow(partial(_invert, self.column, self.key), schema)
+        return blocks.withColumn(_BLOCK, F.xxhash64("keys", F.lit(self.table.version + 1)))
+
+    def _rows_of(self, blocks: DataFrame) -> DataFrame:
+        entries = blocks.selectExpr("keys", f"inline(arrays_zip({', '.join(_POSTINGS)}))")
+        rows = entries.groupBy(F.expr(f"keys[owners] AS {quote(self.key)}"))
+        rows = rows.agg(F.expr("sort_array(collect_list(struct(indices, weights))) AS _own"))
+        vector = f"struct({self.column.dimensions} AS dimensions, _own.indices AS indices, _own.weights AS weights)"
+        return rows.selectExpr(quote(self.key), f"{vector} AS {quote(self.column.name)}")
+
+
+def _invert(column: VectorColumn, key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in gather(batches, _BLOCK_ROWS):
+        rows = rows.sort_by(key).combine_chunks()
+        vectors = decode(rows[column.name], column)
+        order = np.argsort(vectors.indices, kind="stable")
+        numbers = (values[order].astype(np.int32) for values in (vectors.indices, vectors.owners))
+        postings = (*numbers, vectors.weights[order])
+        lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (rows[key].chunk(0), *postings)]
+        yield pa.record_batch(lists, ["keys", *_POSTINGS])
+
+
+def _search_blocks(column: VectorColumn, metric: str, key: str, kept: int, tile: Tile) -> Iterator[pa.Table]:
+    queries = decode(tile.queries[column.name], column)
+    for block in range(len(tile.rows)):
+        keys = tile.rows["keys"][block].values
+        postings = [tile.rows[name][block].values.to_numpy() for name in _POSTINGS]
+        for slab in slabs(slice(0, queries.count), _QUERIES_PER_SLAB):
+            distances = _distances(queries.take(np.arange(slab.start, slab.stop)), *postings, len(keys), metric)
+            last = min(kept, len(keys)) - 1
+            bound = np.partition(distances, last, axis=1)[:, last, None]
+            query, row = np.nonzero((distances <= bound) & (distances < np.inf))
+            # Rows are in key order, so a stable sort gives ties to the smaller key.
+            order = np.lexsort((distances[query, row], query))
+            query, row = (side[order][place_in_run(query) < kept] for side in (query, row))
+            found = tile.queries.drop_columns(column.name).take(query + slab.start)
+            yield found.append_column(key, keys.take(row)).append_column("distance", [distances[query, row]])
+
+
+def _distances(
+    queries: SparseRows, indices: np.ndarray, owners: np.ndarray, weights: np.ndarray, count: int, metric: str
+) -> np.ndarray:
+    """The distance of each query to each row of a block; infinite unless their product is positive."""
+    entries, postings = expand_ranges(*(indices.searchsorted(queries.indices, side) for side in ("left", "right")))
+    pairs = queries.owners[entries] * count + owners[postings]
+    products = np.bincount(pairs, queries.weights[entries] * weights[postings], queries.count * count)
+    related = np.flatnonzero(products > 0)
+    apart = -products[related]
+    if metric == COSINE:
+        squares = queries.total(queries.weights**2)[related // count], np.bincount(owners, weights**2)[related % count]
+        apart = (1 + apart / (np.sqrt(squares[0]) * np.sqrt(squares[1]))).clip(0)
+    distances = np.full(len(products), np.inf)
+    distances[related] = rounded(apart)
+    return distances.reshape(-1, count)

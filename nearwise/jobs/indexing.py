@@ -1,20 +1,31 @@
-"""Jobs that build an approximate index over the articles, store it as ``index`` and use the stored form."""
+"""Jobs on an approximate index over the articles, stored as ``index`` in their output folder.
+
+The two build jobs always build. The others use the index that is there, refuse one with other settings,
+and build one only if there is none.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, HAMMING, INNER_PRODUCT, JACCARD, L1, L2, resolve
 from nearwise.functions import parse_sparse, well_formed_or_null
 from nearwise.indexes import GraphIndex, ListIndex, PostingIndex
-from nearwise.indexes.base import StoredIndex
+from nearwise.indexes.base import SearchIndex
 from nearwise.indexes.lists import DEFAULT_LISTS, DEFAULT_PROBES
-from nearwise.jobs.common import MATCH_RADIUS, articles_for_passes
-from nearwise.operators.changes import invalid_changes, versioned, winning_changes
+from nearwise.jobs.common import HIT, MATCH_RADIUS, articles_for_passes
+from nearwise.operators.changes import invalid_changes
+from nearwise.plans.top import first_per
 from nearwise.plans.workspace import materialize, side_by_side
 from nearwise.sources.catalog import EMBEDDING, KEYWORDS, read_table
 from nearwise.sources.tables import Output
+from nearwise.streaming.upkeep import record_changes
+
+# Keywords count as shared from this cosine similarity.
+_SHARED_KEYWORDS = 0.05
 
 
 def ivf_index_build(
@@ -27,7 +38,7 @@ def ivf_index_build(
     lists: int = DEFAULT_LISTS,
 ) -> DataFrame:
     """Build a list index on a vector column of the articles and describe its lists."""
-    index = _build(ListIndex, spark, data_dir, out_dir, column, "updated_at", metric=metric, lists=lists)
+    index = _opened(ListIndex, spark, data_dir, out_dir, column, anew=True, metric=metric, lists=lists)
     return index.describe().withColumnRenamed("n_rows", "n_articles")
 
 
@@ -35,42 +46,42 @@ def ivf_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, probes: int = DEFAULT_PROBES
 ) -> DataFrame:
     """The ten articles of every saved search by cosine, from the ``probes`` nearest of 100 lists."""
-    return _search(_build(ListIndex, spark, data_dir, out_dir, "embedding"), data_dir, probes=probes)
+    return _search(_opened(ListIndex, spark, data_dir, out_dir, "embedding"), data_dir, probes=probes)
 
 
 def ivf_filtered_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten published Japanese articles for every saved search, reading as many lists as it takes to find them."""
-    index = _build(ListIndex, spark, data_dir, out_dir, "embedding", "published", "lang")
-    return _search(index, data_dir, where="published AND lang = 'ja'")
+    index = _opened(ListIndex, spark, data_dir, out_dir, "embedding")
+    return _search(index, data_dir, table=read_table(spark, data_dir, "articles"), where="published AND lang = 'ja'")
 
 
 def ivf_within_distance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, probes: int = 20
 ) -> DataFrame:
     """Every article within the match radius of every saved search, in its ``probes`` nearest lists."""
-    index = _build(ListIndex, spark, data_dir, out_dir, "embedding")
+    index = _opened(ListIndex, spark, data_dir, out_dir, "embedding")
     return _search(index, data_dir, probes=probes, limit=None, max_distance=MATCH_RADIUS)
 
 
 def ivf_half_l2_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten articles of every saved search by Euclidean distance of the images, through a list index."""
-    return _search(_build(ListIndex, spark, data_dir, out_dir, "image_embedding", metric=L2), data_dir)
+    return _search(_opened(ListIndex, spark, data_dir, out_dir, "image_embedding", metric=L2), data_dir)
 
 
 def ivf_inner_product_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten articles of every saved search with the largest inner product, through a list index."""
-    return _search(_build(ListIndex, spark, data_dir, out_dir, "embedding", metric=INNER_PRODUCT), data_dir)
+    return _search(_opened(ListIndex, spark, data_dir, out_dir, "embedding", metric=INNER_PRODUCT), data_dir)
 
 
 def ivf_hamming_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten articles of every saved search by differing fingerprint bits, through a list index."""
-    found = _search(_build(ListIndex, spark, data_dir, out_dir, "fingerprint", metric=HAMMING), data_dir)
+    found = _search(_opened(ListIndex, spark, data_dir, out_dir, "fingerprint", metric=HAMMING), data_dir)
     return found.withColumn("distance", F.col("distance").cast("int"))
 
 
 def ivf_recall_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recall against the share of articles read, for choosing how many lists a search should probe."""
-    index = _build(ListIndex, spark, data_dir, out_dir, "embedding")
+    index = _opened(ListIndex, spark, data_dir, out_dir, "embedding")
     searches = read_table(spark, data_dir, "saved_searches", "search_id", "embedding")
     curve = index.recall_curve(searches, "search_id", probes=(1, 2, 5, 10, 20, 50, 100))
     return curve.withColumnRenamed("n_queries", "n_searches")
@@ -92,28 +103,28 @@ def hnsw_index_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, column: str = "embedding", metric: str = COSINE
 ) -> DataFrame:
     """Build a neighbor-graph index with 16 neighbors per node and construction width 64, and list its nodes."""
-    return _build(GraphIndex, spark, data_dir, out_dir, column, metric=metric).nodes()
+    return _opened(GraphIndex, spark, data_dir, out_dir, column, anew=True, metric=metric).nodes()
 
 
 def hnsw_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten near articles for every saved search by cosine, through a neighbor-graph index."""
-    return _search(_build(GraphIndex, spark, data_dir, out_dir, "embedding"), data_dir)
+    return _search(_opened(GraphIndex, spark, data_dir, out_dir, "embedding"), data_dir)
 
 
 def hnsw_filtered_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten published English articles for every saved search by cosine, through a graph of all articles."""
-    wanted = read_table(spark, data_dir, "articles").filter("published AND lang = 'en'")
-    return _search(_build(GraphIndex, spark, data_dir, out_dir, "embedding"), data_dir, among=wanted)
+    index = _opened(GraphIndex, spark, data_dir, out_dir, "embedding")
+    return _search(index, data_dir, table=read_table(spark, data_dir, "articles"), where="published AND lang = 'en'")
 
 
 def hnsw_half_l1_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten near articles for every saved search by L1 distance of the images, which only a graph can index."""
-    return _search(_build(GraphIndex, spark, data_dir, out_dir, "image_embedding", metric=L1), data_dir)
+    return _search(_opened(GraphIndex, spark, data_dir, out_dir, "image_embedding", metric=L1), data_dir)
 
 
 def hnsw_jaccard_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten near articles for every saved search by Jaccard distance of the fingerprints, through a graph."""
-    return _search(_build(GraphIndex, spark, data_dir, out_dir, "fingerprint", metric=JACCARD), data_dir)
+    return _search(_opened(GraphIndex, spark, data_dir, out_dir, "fingerprint", metric=JACCARD), data_dir)
 
 
 def hnsw_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,50 +137,90 @@ def hnsw_index_update(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def sparse_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up to ten articles for every saved search by cosine of the keywords, through an inverted index."""
-    return _search(_build(PostingIndex, spark, data_dir, out_dir, "keywords"), data_dir)
+    return _search(_opened(PostingIndex, spark, data_dir, out_dir, "keywords"), data_dir)
 
 
 def sparse_index_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put every article's newest valid keyword upload into a stored inverted index, and search the result."""
-    articles = read_table(spark, data_dir, "articles", "article_id", "keywords")
-    index = PostingIndex.open_or_build(articles, Output(spark, out_dir).folder("index"), "article_id")
-    newest = (
+    """Put every article's newest valid keyword upload into a stored inverted index, and search the result.
+
+    The newest upload so far is recorded beside the index, so an older one in a later run changes nothing.
+    """
+    index = _opened(PostingIndex, spark, data_dir, out_dir, "keywords")
+    uploads = materialize(
         read_table(spark, data_dir, "vector_uploads")
         .filter("by_column = 'keywords'")
+        .join(read_table(spark, data_dir, "articles", "article_id"), "article_id", "left_semi")
         .withColumn("keywords", parse_sparse("vector_text"))
-        .withColumn("keywords", well_formed_or_null(KEYWORDS))
-        .groupBy("article_id")
-        .agg(F.expr("max_by(keywords, upload_id) FILTER (WHERE keywords IS NOT NULL) AS keywords"))
-    )
-    index.update(newest.filter("keywords IS NOT NULL").join(articles, "article_id", "left_semi"))
+        .select("article_id", "upload_id", well_formed_or_null(KEYWORDS).alias("keywords"))
+    ).filter("keywords IS NOT NULL")
+    ledger, touched = index.ledger, uploads.select("article_id")
+    if ledger.exists():
+        uploads = uploads.unionByName(ledger.lookup(touched))
+    ledger.upsert(first_per(uploads, ["article_id"], ["upload_id DESC"]), ["article_id"])
+    index.update(ledger.lookup(touched))
     return _search(index, data_dir)
 
 
-def _after_feed[Index: StoredIndex](
+def indexed_search_options(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    where: str = "published",
+    offset: int = 5,
+    limit: int = 20,
+) -> DataFrame:
+    """A filtered page with titles and thresholds for every saved search, from a list, a graph and a sparse index.
+
+    Each index lies in the output folder under the name that ``index_kind`` gives it.
+    """
+    output = Output(spark, out_dir)
+    page = {"where": where, "offset": offset, "limit": limit, "select": ["title"], "similarity": True}
+
+    def search(kind: str, method: type[SearchIndex], by: str, **threshold: float) -> DataFrame:
+        index = _opened(method, spark, data_dir, output.folder(kind), by)
+        found = _search(index, data_dir, table=read_table(spark, data_dir, "articles"), **page, **threshold)
+        return found.select(F.lit(kind).alias("index_kind"), *HIT, "rank", "title", "distance", "similarity")
+
+    pages = side_by_side(
+        spark,
+        lambda: search("lists", ListIndex, "embedding", max_distance=MATCH_RADIUS),
+        lambda: search("graph", GraphIndex, "embedding", max_distance=MATCH_RADIUS),
+        lambda: search("sparse", PostingIndex, "keywords", min_similarity=_SHARED_KEYWORDS),
+    )
+    return reduce(DataFrame.union, pages)
+
+
+def _after_feed[Index: SearchIndex](
     method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> Index:
-    """The stored index of the embeddings with the feed applied to it; invalid changes are quarantined."""
-    output = Output(spark, out_dir)
-    articles = articles_for_passes(spark, data_dir, "updated_at", "embedding")
-    feed = read_table(spark, data_dir, "vector_changes")
-    index, changes, _ = side_by_side(
+    """The stored index of the embeddings with the feed applied to it; invalid changes are quarantined.
+
+    Winning changes are recorded first, and the index copies the record of every article in the feed. So
+    feeds may come in any order, and running a stopped job again completes it.
+    """
+    output, feed = Output(spark, out_dir), read_table(spark, data_dir, "vector_changes")
+    articles = read_table(spark, data_dir, "articles", "article_id", "updated_at", "embedding")
+    index = _opened(method, spark, data_dir, output.path, "embedding")
+    side_by_side(
         spark,
-        lambda: method.open_or_build(articles, output.folder("index"), "article_id"),
-        lambda: materialize(winning_changes(versioned(articles), feed, "article_id", EMBEDDING)),
-        lambda: output.write("quarantine", invalid_changes(feed, EMBEDDING)),
+        lambda: record_changes(index.ledger, articles, feed, "article_id", EMBEDDING),
+        lambda: output.table("quarantine").upsert(invalid_changes(feed, EMBEDDING), ["change_id"]),
     )
-    index.update(changes.select(articles.columns))
+    index.update(index.ledger.lookup(feed.select("article_id")).select(articles.columns))
     return index
 
 
-def _build[Index: StoredIndex](
-    method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None, by: str, *details: str, **options
+def _opened[Index: SearchIndex](
+    method: type[Index], spark: SparkSession, data_dir: str, out_dir: str | None, by: str, anew: bool = False, **options
 ) -> Index:
-    column = resolve(read_table(spark, data_dir, "articles"), by)
-    articles = articles_for_passes(spark, data_dir, *details, by)
-    return method.build(articles, Output(spark, out_dir).folder("index"), "article_id", by=column, **options)
+    articles, path = read_table(spark, data_dir, "articles"), Output(spark, out_dir).folder("index")
+    options["by"] = resolve(articles, by)
+    if anew or not method.exists(spark, path):
+        return method.build(articles_for_passes(spark, data_dir, "updated_at", by), path, "article_id", **options)
+    return method.open_or_build(articles, path, "article_id", **options)
 
 
-def _search(index: StoredIndex, data_dir: str, **options) -> DataFrame:
+def _search(index: SearchIndex, data_dir: str, **options) -> DataFrame:
     searches = read_table(index.spark, data_dir, "saved_searches", "search_id", index.column.name)
     return index.search(searches, "search_id", **options)

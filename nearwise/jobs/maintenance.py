@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from nearwise.columns import DEFAULT_LIMIT
 from nearwise.functions import divide
 from nearwise.jobs.common import HIT, article_versions
-from nearwise.operators.changes import invalid_changes, live_rows, winning_changes, with_changes
+from nearwise.operators.changes import invalid_changes, live_rows, with_changes
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.refresh import refresh_nearest, refresh_totals
 from nearwise.operators.totals import vector_totals
-from nearwise.plans.workspace import materialize, side_by_side
-from nearwise.sources.catalog import EMBEDDING, read_table
-from nearwise.sources.tables import Output
-from nearwise.streaming.upkeep import merge_changes
+from nearwise.plans.workspace import side_by_side
+from nearwise.sources.catalog import EMBEDDING, read_directed, read_table
+from nearwise.sources.tables import Output, Table
+from nearwise.streaming.upkeep import merge_changes, record_changes
 
 
 def merge_vector_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed's upserts and deletes into the stored vectors, and quarantine invalid changes.
 
-    The first run writes the merged articles as a table; later runs add only the rows that change.
+    The first run writes the merged articles as a table; later runs rewrite the partitions that change.
     """
     output, feed = Output(spark, out_dir), read_table(spark, data_dir, "vector_changes")
     vectors, quarantine = output.table("vectors"), output.table("quarantine")
@@ -36,48 +36,61 @@ def merge_vector_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def refresh_saved_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every saved search's top ten, update it for the feed, and show what entered, moved or left.
+    """Bring every saved search's stored top ten up to date, and show what has entered, moved or left since the first.
 
-    Runners-up are stored too, so that filling a gap seldom takes another scan of the articles.
+    The articles are scanned once for each search, to store a shortlist with runners-up. After that a
+    feed is recorded and only changed articles are searched, unless a shortlist runs out.
     """
-    searches = read_table(spark, data_dir, "saved_searches", "search_id", "embedding")
+    searches = read_directed(spark, data_dir, "saved_searches", "search_id")
     articles = read_table(spark, data_dir, "articles", "article_id", "embedding")
     output, depth = Output(spark, out_dir), 4 * DEFAULT_LIMIT
-    shortlists, changes = side_by_side(
+    shortlists, results = output.table("shortlists"), output.table("results")
+    unlisted = searches.join(shortlists.read(), "search_id", "left_anti") if shortlists.exists() else searches
+    _, ledger = side_by_side(
         spark,
-        lambda: output.write("shortlists", nearest_join(searches, articles, *HIT, limit=depth)),
-        lambda: _applied_changes(spark, data_dir),
+        lambda: shortlists.append(nearest_join(unlisted, articles, *HIT, limit=depth)),
+        lambda: _recorded_feed(output, data_dir),
     )
-    results = output.table("results").replace(shortlists.filter(f"rank <= {DEFAULT_LIMIT}"))
-    before = results.read()
-    after = refresh_nearest(shortlists, searches, articles, changes, *HIT, EMBEDDING, depth=depth)
-    moves = after.join(before.toDF(*HIT, "old_rank", "old_distance"), HIT, "full")
-    moves = moves.filter("NOT (rank <=> old_rank AND distance <=> old_distance)").select(before.columns)
+    first = shortlists.read().filter(f"rank <= {DEFAULT_LIMIT}")
+    stored = (results if results.exists() else results.replace(first)).read()
+    after = refresh_nearest(shortlists.read(), searches, articles, ledger.read(), *HIT, EMBEDDING, depth=depth)
+    moves = after.join(stored.toDF(*HIT, "old_rank", "old_distance"), HIT, "full")
+    moves = moves.filter("NOT (rank <=> old_rank AND distance <=> old_distance)").select(stored.columns)
     results.upsert(moves, HIT, remove="rank IS NULL")
     new_ranks = results.read().selectExpr(*HIT, "rank AS new_rank")
-    return before.selectExpr(*HIT, "rank AS old_rank").join(new_ranks, HIT, "full")
+    return first.selectExpr(*HIT, "rank AS old_rank").join(new_ranks, HIT, "full")
 
 
 def refresh_tenant_centroids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every tenant's vector count and sum, add the feed's effect, and report the new means."""
+    """Add a feed's effect to every tenant's stored vector count and sum, and report the means against the first counts.
+
+    Only the first run sums all articles. The summary notes the last version of the recorded changes that
+    it includes, so each change counts once, however often it arrives and wherever a run stops.
+    """
     articles = read_table(spark, data_dir, "articles", "article_id", "tenant_id", "embedding")
-    summary = Output(spark, out_dir).table("summary")
-    totals = vector_totals(articles, ["tenant_id"]).filter("n_vectors > 0")
-    before, changes = side_by_side(
-        spark,
-        lambda: summary.replace(totals.select("tenant_id", "n_vectors", "vector_sum")).read(),
-        lambda: _applied_changes(spark, data_dir),
-    )
-    summary.upsert(refresh_totals(before, articles, changes, "article_id", ["tenant_id"], EMBEDDING), ["tenant_id"])
+    output = Output(spark, out_dir)
+    summary, ledger = output.table("summary"), _recorded_feed(output, data_dir)
+    if not summary.exists():
+        totals = vector_totals(articles, ["tenant_id"]).filter("n_vectors > 0")
+        summary.replace(totals.select("tenant_id", "n_vectors", "vector_sum"), batch=0)
+    if included := summary.last_batch:
+        earlier = ledger.read(included).select(articles.columns)
+        articles = articles.join(earlier, "article_id", "left_anti").union(earlier)
+    changes = ledger.read().filter(f"recorded_in > {included}")
+    refreshed = refresh_totals(summary.read(), articles, changes, "article_id", ["tenant_id"], EMBEDDING)
     return (
-        summary.read()
-        .join(before.selectExpr("tenant_id", "n_vectors AS n_before"), "tenant_id", "left")
+        summary.upsert(refreshed, ["tenant_id"], batch=ledger.version)
+        .read()
+        .join(summary.read(1).selectExpr("tenant_id", "n_vectors AS n_before"), "tenant_id", "left")
+        .filter("n_before > 0 OR n_vectors > 0")
         .withColumn("centroid", divide("vector_sum", "n_vectors"))
         .selectExpr("tenant_id", "coalesce(n_before, 0) AS n_before", "n_vectors AS n_after", "centroid")
     )
 
 
-def _applied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_table(spark, data_dir, "vector_changes")
-    changes = winning_changes(article_versions(spark, data_dir), feed, "article_id", EMBEDDING)
-    return materialize(changes.select("article_id", "tenant_id", "embedding"))
+def _recorded_feed(output: Output, data_dir: str) -> Table:
+    """The job's table ``changes``: each article's winning change from this feed and all earlier ones."""
+    articles = read_table(output.spark, data_dir, "articles", "article_id", "tenant_id", "embedding", "updated_at")
+    ledger = output.table("changes")
+    record_changes(ledger, articles, read_table(output.spark, data_dir, "vector_changes"), "article_id", EMBEDDING)
+    return ledger

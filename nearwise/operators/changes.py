@@ -33,14 +33,18 @@ def invalid_changes(feed: DataFrame, column: VectorColumn) -> DataFrame:
     return checked.filter("reason IS NOT NULL").dropDuplicates(["change_id"])
 
 
+def valid_changes(feed: DataFrame, column: VectorColumn) -> DataFrame:
+    """The deletes, and the upserts of a well-formed vector."""
+    return feed.filter(f"{_reason_sql(column)} IS NULL")
+
+
 def winning_changes(versions: DataFrame, feed: DataFrame, key: str, column: VectorColumn) -> DataFrame:
     """The new rows of a versioned table: per key the latest valid change, if it is newer than the stored row.
 
     A change must be strictly later than a row's original ``updated_at``; among changes at the same
     instant the larger ``change_id`` wins. The vector of a deleted row is null.
     """
-    valid = feed.filter(f"{_reason_sql(column)} IS NULL")
-    latest = first_per(valid, [key], ["changed_at DESC", "change_id DESC"])
+    latest = first_per(valid_changes(feed, column), [key], ["changed_at DESC", "change_id DESC"])
     stored = versions.selectExpr(quote(key), "updated_at", "change_id AS _stored_change", "outcome")
     values = {name: quote(name) for name in versions.columns if name not in _BOOKKEEPING} | {
         column.name: f"IF(op = 'upsert', {quote(column.name)}, NULL)",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nearwise.columns import DEFAULT_LIMIT, VectorColumn, quote
-from nearwise.operators.changes import invalid_changes, winning_changes
+from nearwise.operators.changes import invalid_changes, versioned, winning_changes
 from nearwise.operators.joins import nearest_join
 from nearwise.operators.tastes import READER, VOTE, tastes
 from nearwise.plans.sizing import narrowed_to
@@ -17,7 +17,7 @@ from nearwise.sources.tables import Table
 def merge_changes(
     versions: Table, quarantine: Table, feed: DataFrame, key: str, column: VectorColumn, batch: int | None = None
 ) -> None:
-    """Apply a feed to a versioned table, writing only the rows that change, and set invalid changes aside."""
+    """Apply a feed to a versioned table, rewriting only the partitions that change, and set invalid changes aside."""
 
     def apply() -> None:
         touched = versions.lookup(feed.select(quote(key)))
@@ -29,6 +29,20 @@ def merge_changes(
     side_by_side(feed.sparkSession, apply, set_aside)
 
 
+def record_changes(ledger: Table, table: DataFrame, feed: DataFrame, key: str, column: VectorColumn) -> None:
+    """Keep in ``ledger`` each key's winning change over all feeds so far, beside a ``table`` that stays as it is.
+
+    A feed is judged against the ledger where that knows the key, so the order of feeds does not matter.
+    ``recorded_in`` is the version of the ledger that added a row.
+    """
+    versions = versioned(narrowed_to(table, feed.select(quote(key))))
+    if ledger.exists():
+        known = ledger.lookup(feed.select(quote(key))).drop("recorded_in")
+        versions = versions.join(known, key, "left_anti").unionByName(known)
+    winners = winning_changes(versions, feed, key, column)
+    ledger.upsert(winners.selectExpr("*", f"{ledger.version + 1} AS recorded_in"), [key])
+
+
 def merge_nearest(
     lists: Table,
     queries: DataFrame,
@@ -58,7 +72,7 @@ def merge_votes(
 
     A touched profile is recomputed from the reader's current likes, so errors never accumulate.
     """
-    likes.upsert(votes, VOTE, remove="NOT liked", batch=batch)
+    likes.upsert(votes, VOTE, remove="NOT liked", cluster_by=READER, batch=batch)
     touched = votes.select(*READER).distinct()
     liked = likes.lookup(touched)
     renewed = tastes(liked, narrowed_to(articles, liked.select("article_id")), column)

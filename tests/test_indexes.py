@@ -10,6 +10,11 @@ from tests.made_up import BITS, POINTS, TERMS, Vectors, frame
 
 ROWS = Vectors(POINTS).rows(400, copies=0.2)
 QUERIES = Vectors(POINTS, seed=1).rows(20)
+USABLE_QUERY = Vectors(POINTS, seed=1).rows(1, odd=0, copies=0)[0]
+
+
+def folders_read(result) -> set[str]:
+    return {name.rpartition("/")[0] for name in result.inputFiles()}
 
 
 def exact(queries, rows, column, metric, limit=10) -> list[tuple]:
@@ -53,11 +58,11 @@ def test_every_usable_row_is_in_the_list_of_its_nearest_centroid(lists):
     assert_same_rows(lists.describe(), [(no, v, len(members[no]), np.mean(members[no])) for no, v in centroids])
 
 
-def test_probing_all_lists_is_exact_and_fewer_read_fewer_folders(lists, queries):
+def test_probing_all_lists_is_exact_and_fewer_read_fewer_folders(spark, lists, queries):
     assert_same_rows(lists.search(queries, "q", probes=12), exact(QUERIES, ROWS, POINTS, "cosine"))
     found = lists.search(queries, "q", probes=3)
     assert_good_approximation(rows_of(found), QUERIES, ROWS, POINTS, "cosine", 0.9)
-    assert "PartitionFilters: [list_no" in plan_of(found)
+    assert len(folders_read(lists.search(frame(spark, [USABLE_QUERY], POINTS, "q"), "q", probes=3))) == 3
 
 
 def test_a_filter_never_cuts_a_page_short(lists, queries):
@@ -74,7 +79,7 @@ def test_the_recall_curve_agrees_with_searching(lists, queries):
 
 
 def test_updates_insert_move_and_remove_rows_and_can_be_repeated(spark, queries, tmp_path):
-    index = ivfflat(frame(spark, ROWS, POINTS), str(tmp_path), "id", metric="l2", lists=4, passes=0)
+    index = ivfflat(frame(spark, ROWS, POINTS), str(tmp_path), "id", metric="l2", lists=4)
     changes = Vectors(POINTS, seed=2).rows(150, odd=0.3)
     expected = exact(QUERIES, (dict(ROWS) | dict(changes)).items(), POINTS, "l2")
     for _ in range(2):
@@ -84,27 +89,79 @@ def test_updates_insert_move_and_remove_rows_and_can_be_repeated(spark, queries,
     assert_same_rows(ListIndex.open(spark, str(tmp_path)).search(queries, "q", probes=4), expected)
 
 
+def test_small_updates_rewrite_only_their_lists_and_searches_stay_pruned(spark, tmp_path):
+    index = ivfflat(frame(spark, ROWS, POINTS), str(tmp_path), "id", lists=12)
+    for change in Vectors(POINTS, seed=3).rows(3, odd=0):
+        before = folders_read(index.entries())
+        index.update(frame(spark, [change], POINTS))
+        assert 1 <= len(folders_read(index.entries()) - before) <= 2
+    assert len(folders_read(index.search(frame(spark, [USABLE_QUERY], POINTS, "q"), "q", probes=2))) == 2
+
+
+def test_a_stored_index_is_reused_only_with_its_own_settings(spark, lists):
+    table = frame(spark, ROWS, POINTS)
+    assert ListIndex.open_or_build(table, lists.path, "id", lists=12).table.version == 1
+    for differing in ({}, {"lists": 12, "metric": "l2"}, {"lists": 12, "by": POINTS.sized(4)}):
+        with pytest.raises(ValueError, match="The index at"):
+            ListIndex.open_or_build(table, lists.path, "id", **differing)
+
+
+@pytest.mark.parametrize(
+    ("using", "column", "options"), [("ivfflat", POINTS, {"lists": 4}), ("hnsw", POINTS, {}), ("postings", TERMS, {})]
+)
+def test_every_index_takes_the_options_of_an_ordinary_search(spark, tmp_path, using, column, options):
+    maker = Vectors(column)
+    rows, asked = maker.rows(300, copies=0), maker.rows(12)
+    table, queries = frame(spark, rows, column, title=[f"#{key}" for key, _ in rows]), frame(spark, asked, column, "q")
+    index = vector_index(table.drop("title"), str(tmp_path), "id", using=using, **options)
+    page = {"table": table, "where": "id % 7 = 0", "select": ["title"], "offset": 2, "limit": 4}
+    found = index.search(queries, "q", max_distance=0.6, min_similarity=0.5, similarity=True, **page)
+    nearest = exact(asked, [row for row in rows if row[0] % 7 == 0], column, "cosine", 6)
+    expected = [(q, key, n, apart, f"#{key}", 1 - apart) for q, key, n, apart in nearest if n > 2 and apart <= 0.5]
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_similarity_options_need_a_cosine_index(spark, queries, tmp_path):
+    index = hnsw(frame(spark, ROWS[:20], POINTS), str(tmp_path), "id", metric="l2")
+    for options in ({"similarity": True}, {"min_similarity": 0.5}):
+        with pytest.raises(ValueError, match="cosine"):
+            index.search(queries, "q", **options)
+
+
+def test_a_graph_search_reads_a_falling_share_and_honors_its_probes(spark, tmp_path):
+    rows, query, shares = Vectors(POINTS).rows(6000, odd=0, copies=0), frame(spark, [USABLE_QUERY], POINTS, "q"), []
+    for count in (400, 6000):
+        index = hnsw(frame(spark, rows[:count], POINTS), str(tmp_path / str(count)), "id", m=4, shard_rows=12)
+        walked = index.entries().join(index.visits(query, "q"), "list_no").count()
+        shares.append(walked / index.entries().count())
+    assert shares[1] < shares[0] / 2 and len(index.tree.levels) > 1
+    assert index.visits(query, "q", probes=1).count() == 1
+    assert_good_approximation(rows_of(index.search(query, "q")), [USABLE_QUERY], rows, POINTS, "cosine", 0.9)
+    assert_same_rows(index.search(query, "q", probes=1, limit=50), exact([USABLE_QUERY], rows, POINTS, "cosine", 50))
+
+
 def test_a_stopped_rebuild_leaves_the_earlier_index_in_use(spark, tmp_path, monkeypatch):
     table = frame(spark, ROWS, POINTS)
-    before = rows_of(ivfflat(table, str(tmp_path), "id", lists=3, passes=0).describe())
+    before = rows_of(ivfflat(table, str(tmp_path), "id", lists=3).describe())
     monkeypatch.setattr(ListIndex, "publish", lambda *_, **__: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        ivfflat(table, str(tmp_path), "id", lists=7, passes=0)
+        ivfflat(table, str(tmp_path), "id", lists=7)
     assert_same_rows(ListIndex.open(spark, str(tmp_path)).describe(), before)
 
 
 def test_there_are_fewer_centroids_only_when_distinct_vectors_run_out(spark):
     few = [(no, [1.0, float(no), *[0.0] * 6]) for no in range(5)]
-    table = frame(spark, few + [(no, few[0][1]) for no in range(5, 3000)], POINTS)
-    assert seed_centroids(table, "no", POINTS, "cosine", 4).count() == 4
-    assert seed_centroids(table, "no", POINTS, "cosine", 9).count() == 5
-    assert seed_centroids(table, "no", POINTS, "l2", 5000).count() == 5
+    table = frame(spark, few + [(no, few[0][1]) for no in range(5, 40_000)], POINTS)
+    assert seed_centroids(table, "id", "no", POINTS, "cosine", 4).count() == 4
+    assert seed_centroids(table, "id", "no", POINTS, "cosine", 9).count() == 5
+    assert seed_centroids(table, "id", "no", POINTS, "l2", 5000).count() == 5
 
 
 @pytest.mark.parametrize(("column", "metric"), [(POINTS, "cosine"), (BITS, "hamming")])
 def test_centroids_move_alike_with_and_without_a_broadcast(spark, configure, column, metric):
     table = frame(spark, Vectors(column).rows(200), column)
-    seeds = seed_centroids(table.limit(20), "no", column, metric, 5).select("*")
+    seeds = seed_centroids(table.limit(20), "id", "no", column, metric, 5).select("*")
     expected = rows_of(refine(table, seeds, "id", "no", column, metric=metric, passes=1))
     configure({BROADCAST_BYTES: 0})
     assert_same_rows(refine(table, seeds, "id", "no", column, metric=metric, passes=1), expected)
@@ -147,7 +204,7 @@ def test_a_graph_takes_inserts_moves_and_removals_repeatedly(spark, tmp_path, co
     assert_good_approximation(found, asked, current, column, metric, 0.9)
 
 
-def test_a_graph_over_unclustered_vectors_learns_to_probe_more_lists(spark, tmp_path):
+def test_a_graph_over_unclustered_vectors_probes_enough_lists(spark, tmp_path):
     maker = Vectors(BITS, topics=2000)
     rows, asked = (maker.rows(count, odd=0.02, copies=0, near=0) for count in (1000, 15))
     hnsw(frame(spark, rows, BITS), str(tmp_path), "id", metric="hamming", shard_rows=40)
@@ -159,7 +216,7 @@ def test_a_filter_never_cuts_a_page_of_a_graph_short(spark, queries, tmp_path):
     table = frame(spark, ROWS, POINTS)
     index = hnsw(table, str(tmp_path), "id")
     for step in (2, 5, 90):
-        found = rows_of(index.search(queries, "q", among=table.filter(f"id % {step} = 0")))
+        found = rows_of(index.search(queries, "q", table=table, where=f"id % {step} = 0"))
         assert_good_approximation(found, QUERIES, [row for row in ROWS if row[0] % step == 0], POINTS, "cosine", 0.9)
 
 
@@ -186,8 +243,8 @@ def test_postings_give_the_exact_rows_with_a_positive_product(spark, tmp_path):
     rows, asked = maker.rows(200), [*maker.rows(10), (99, (60, [9], [-1.0]))]
     vector_index(frame(spark, rows, TERMS), str(tmp_path), "id", using="postings", metric="innerProduct")
     found = PostingIndex.open(spark, str(tmp_path)).search(frame(spark, asked, TERMS, "q"), "q")
+    assert plan_of(found).count(") Exchange") == 1
     assert_same_rows(found, [hit for hit in exact(asked, rows, TERMS, "innerProduct") if hit[3] < 0])
-    assert "In(index" in plan_of(found)
     with pytest.raises(ValueError, match="postings"):
         ListIndex.open(spark, str(tmp_path))
 
