@@ -5,28 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from nearwise.jobs import JOBS
 from nearwise.session import build_session
 from nearwise.sources.tables import Output
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("nearwise").setLevel(logging.INFO)
-    job, spark = JOBS[name], build_session(f"nearwise {name}")
+    job, spark = jobs[name], build_session(f"nearwise {name}")
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
     Output(spark, out_dir).write("report", job(spark, data_dir, **options)).show(10, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nearwise", description="Vector search and vector analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")

@@ -6,9 +6,12 @@ each module, a ``_sql`` module states the same results as plain DuckDB SQL, for
 """
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
 
 from nearwise.jobs import (
     categories,
+    evaluation,
     features,
     indexing,
     loading,
@@ -30,15 +33,20 @@ _MODULES = (
     features,
     summaries,
     categories,
+    evaluation,
     loading,
     maintenance,
     streams,
 )
 
-# Every public function of these modules is a job.
-JOBS = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = public_functions(*_MODULES)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwise.columns import HAMMING, INNER_PRODUCT, JACCARD, L1, L2
-from nearwise.functions import similarity_of
+from nearwise.columns import HAMMING, INNER_PRODUCT, JACCARD, L1, L2, resolve
+from nearwise.functions import similarity_of, well_formed_or_null
 from nearwise.jobs.common import CLOSE_SIMILARITY, HIT, MATCH_RADIUS, searches_and_articles
 from nearwise.operators import joins
 from nearwise.operators.clustering import assign
@@ -41,8 +41,10 @@ def within_distance_one_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_to_one_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows most like the first row of a table whose only vector column declares no size."""
     table = read_table(spark, data_dir, "embeddings")
-    record = {"vec_id": table.agg(F.min("vec_id")).first()[0]}
-    return similar_to(table, record, include=["rank"], tie_break=["vec_id"]).select("vec_id", "rank", "label")
+    first = table.orderBy("vec_id").select("vec_id", well_formed_or_null(resolve(table))).first()
+    first_id, vector = first or (None, None)
+    page = similar_to(table, {"vec_id": first_id}, vector=vector, include=["rank"], tie_break=["vec_id"])
+    return page.select("vec_id", "rank", "label")
 
 
 def nearest_with_predicates(spark: SparkSession, data_dir: str) -> DataFrame:

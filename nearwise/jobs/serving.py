@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearwise.columns import COSINE, VectorColumn
+from nearwise.columns import COSINE, HAMMING, L2, VectorColumn
 from nearwise.functions import similarity_of
+from nearwise.indexes import GroupIndex
+from nearwise.operators.changes import invalid_changes
+from nearwise.operators.history import row_history
 from nearwise.operators.records import answer_record_requests, judge_record_requests
 from nearwise.operators.requests import (
     ACCEPTED,
     NEAREST,
+    QUERY_COLUMN,
     REJECTED,
     WITHIN_DISTANCE,
     answer_requests,
     judge_requests,
     rejections,
 )
-from nearwise.plans.workspace import cached, side_by_side
+from nearwise.plans.sizing import narrowed_to, with_details
+from nearwise.plans.workspace import cached, materialize, side_by_side
 from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_table
 from nearwise.sources.tables import Output
 
 RECORD_FIELDS = {"record_id": "article_id", "record_title": "title", "record_category": "category"}
+INDEXED_METRICS = {EMBEDDING: COSINE, KEYWORDS: COSINE, IMAGE_EMBEDDING: L2, FINGERPRINT: HAMMING}
 
 _HIT = ("request_id", "article_id", "rank")
 
@@ -35,8 +42,8 @@ def nearest_dense_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     articles = read_table(spark, data_dir, "articles")
 
     def answer(accepted: DataFrame) -> DataFrame:
-        hits = answer_requests(accepted, articles, "article_id", columns, ["title"])
-        return hits.select(*_HIT, "title", "distance", similarity)
+        hits = answer_requests(accepted, narrowed_to(articles, accepted.select("tenant_id")), "article_id", columns)
+        return _titled(hits, articles).select(*_HIT, "title", "distance", similarity)
 
     return _serve(_judged(spark, data_dir, _calls_on(NEAREST, columns)), answer, Output(spark, out_dir))
 
@@ -61,8 +68,9 @@ def similar_to_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     articles = read_table(spark, data_dir, "articles")
 
     def answer(accepted: DataFrame) -> DataFrame:
-        hits = answer_record_requests(accepted, articles, "article_id", EMBEDDING, RECORD_FIELDS, ["title"])
-        return hits.select(*_HIT, "title")
+        searched = narrowed_to(articles, accepted.select("tenant_id"))
+        hits = answer_record_requests(accepted, searched, "article_id", EMBEDDING, RECORD_FIELDS)
+        return _titled(hits, articles).select(*_HIT, "title")
 
     return _serve(_judged_records(spark, data_dir), answer, Output(spark, out_dir))
 
@@ -116,6 +124,91 @@ def serve_mixed_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return searches.union(records)
 
 
+def serve_indexed_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, index_dir: str = ""
+) -> DataFrame:
+    """Answer both request logs, through a stored index where column and metric match one and exactly otherwise.
+
+    The indexes lie in ``index_dir``, by default in the output folder, and missing ones are built. An
+    ``indexed`` request may miss near articles, but gets as many as an exact search would give it.
+    """
+    output = Output(spark, out_dir)
+    articles = read_table(spark, data_dir, "articles")
+    searches, records, *indexes = side_by_side(
+        spark,
+        lambda: materialize(_judged(spark, data_dir, "true")),
+        lambda: materialize(_judged_records(spark, data_dir)),
+        *(partial(_tenant_index, articles, index_dir or output.folder("indexes"), by) for by in INDEXED_METRICS),
+    )
+    suits = {index: f"by_column = '{index.column.name}' AND metric = '{index.metric}'" for index in indexes}
+    embedding_index = next(index for index in indexes if index.column == EMBEDDING)
+    suits_record = f"metric = '{embedding_index.metric}'"
+
+    def by_vector(
+        columns: Sequence[VectorColumn], asking: DataFrame, rows: DataFrame, within: Sequence[str]
+    ) -> DataFrame:
+        hits = answer_requests(asking, rows, "article_id", columns, within=within)
+        return hits.withColumn("request_log", F.lit("search_requests"))
+
+    def by_record(asking: DataFrame, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        hits = answer_record_requests(asking, rows, "article_id", EMBEDDING, RECORD_FIELDS, within=within)
+        return hits.withColumn("request_log", F.lit("related_requests"))
+
+    def through(index: GroupIndex) -> DataFrame:
+        asking = searches.filter(ACCEPTED).filter(suits[index])
+        return index.serve(asking, QUERY_COLUMN[index.column.kind], partial(by_vector, [index.column]))
+
+    unindexed = " AND ".join(f"NOT ({condition})" for condition in suits.values())
+    *indexed, exact_searches, exact_records = side_by_side(
+        spark,
+        *(partial(through, index) for index in indexes),
+        lambda: embedding_index.serve(records.filter(ACCEPTED).filter(suits_record), EMBEDDING.name, by_record),
+        lambda: by_vector(ARTICLE_VECTORS, searches.filter(ACCEPTED).filter(unindexed), articles, ()),
+        lambda: by_record(records.filter(ACCEPTED).filter(f"NOT {suits_record}"), articles, ()),
+    )
+    hits = reduce(DataFrame.unionByName, indexed).withColumn("indexed", F.lit(True))
+    hits = hits.unionByName(exact_searches.unionByName(exact_records).withColumn("indexed", F.lit(False)))
+    refused = (
+        rejections(judged).select(F.lit(log).alias("request_log"), "request_id", "reason")
+        for log, judged in (("search_requests", searches), ("related_requests", records))
+    )
+    results = _titled(hits, articles).select("request_log", *_HIT, "metric", "indexed", "title", "distance")
+    return output.write_all(results=results, rejected=reduce(DataFrame.union, refused))[0]
+
+
+def replay_requests_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged search on the embeddings from the articles as they stood when it was made.
+
+    All versions are searched in one pass, each only by the requests in its period. ``change_id`` names
+    the upsert that a result came from. Invalid changes go to ``quarantine``.
+    """
+    output, feed = Output(spark, out_dir), read_table(spark, data_dir, "vector_changes")
+    stored = ("article_id", "tenant_id", "published", "updated_at", "embedding")
+    articles = read_table(spark, data_dir, "articles", *stored)
+    history, _ = side_by_side(
+        spark,
+        lambda: materialize(row_history(articles, feed, "article_id", EMBEDDING, ["tenant_id", "embedding"])),
+        lambda: output.write("quarantine", invalid_changes(feed, EMBEDDING)),
+    )
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        hits = answer_requests(accepted, history, "article_id", [EMBEDDING], as_of="requested_at")
+        return hits.select(*_HIT, "distance", "change_id")
+
+    return _serve(_judged(spark, data_dir, "by_column = 'embedding'"), answer, output)
+
+
+def _tenant_index(articles: DataFrame, index_dir: str, column: VectorColumn) -> GroupIndex:
+    """The column's index, with the fields that its requests can filter by."""
+    filters = ["published", "title", "category"] if column == EMBEDDING else ["published"]
+    rows = articles.select("article_id", "tenant_id", *filters, column.name)
+    return GroupIndex.open_or_build(rows, f"{index_dir}/{column.name}", "article_id", metric=INDEXED_METRICS[column])
+
+
+def _titled(hits: DataFrame, articles: DataFrame) -> DataFrame:
+    return with_details(hits, articles, "article_id", ["title"])
+
+
 def _calls_on(call_name: str, columns: Sequence[VectorColumn]) -> str:
     return f"call_name = '{call_name}' AND by_column IN ({', '.join(repr(column.name) for column in columns)})"
 

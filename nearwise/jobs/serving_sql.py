@@ -15,7 +15,7 @@ _SPARSE = {"cosine": t.sparse_cosine, "l2": t.sparse_l2, "l1": t.sparse_l1, "inn
 _BITS = {"hamming": t.hamming, "jaccard": lambda a, b: f"round({t.jaccard(a, b)}, 9)"}
 
 # Per column: its metrics, the checked query and the checked stored vector.
-_COLUMNS = {
+COLUMNS = {
     "embedding": (_DENSE, t.dense_or_null("dense_vector"), t.dense_or_null("embedding")),
     "image_embedding": (_DENSE, t.dense_or_null("dense_vector", 32), t.dense_or_null("image_embedding", 32)),
     "keywords": (_SPARSE, t.sparse_or_null("sparse_vector"), t.sparse_or_null("keywords")),
@@ -33,26 +33,31 @@ def _pages(pairs: str) -> str:
     return f"SELECT * FROM {ranked} WHERE rank > skipped"
 
 
-def answers(call_name: str, *columns: str) -> str:
-    """A subquery with the hits of one kind of call on the given columns."""
+def candidates(call_name: str, *columns: str, articles: str = "articles", where: str = "true") -> str:
+    """A query for every article that qualifies for one kind of call on the given columns."""
 
     def pairs(column: str) -> str:
-        metrics, query, stored = _COLUMNS[column]
+        metrics, query, stored = COLUMNS[column]
         return f"""
-            SELECT request_id, metric, page_size, skipped, max_distance, min_similarity, article_id, title,
-                {_distance(metrics)} AS distance
+            SELECT request_id, metric, page_size, skipped, max_distance, min_similarity, by_column,
+                a.* EXCLUDE (v), {_distance(metrics)} AS distance
             FROM (SELECT *, {query} AS q FROM {_REQUESTS})
-            JOIN (SELECT article_id, tenant_id, title, published, {stored} AS v FROM articles) USING (tenant_id)
+            JOIN (SELECT COLUMNS(lambda c: c NOT IN {tuple(COLUMNS)}), {stored} AS v FROM {articles}) a
+            USING (tenant_id)
             WHERE call_name = '{call_name}' AND by_column = '{column}' AND q IS NOT NULL
                 AND metric IN {tuple(metrics)} AND (min_similarity IS NULL OR metric = 'cosine')
                 AND page_size >= 0 AND skipped >= 0 AND (call_name = 'nearest' OR max_distance IS NOT NULL)
-                AND (published_only IS NOT TRUE OR published)"""
+                AND (published_only IS NOT TRUE OR published) AND {where}"""
 
-    close = f"""
+    return f"""
         SELECT * FROM ({" UNION ALL ".join(map(pairs, columns))})
         WHERE (max_distance IS NULL OR distance < max_distance)
             AND (min_similarity IS NULL OR NOT isnan(distance) AND round(1 - distance, 9) >= min_similarity)"""
-    return f"({_pages(close)})"
+
+
+def answers(call_name: str, *columns: str, **options: str) -> str:
+    """A subquery with the pages of ``candidates``."""
+    return f"({_pages(candidates(call_name, *columns, **options))})"
 
 
 NEAREST_DENSE_REQUESTS = f"""
@@ -64,9 +69,9 @@ NEAREST_SPARSE_REQUESTS = f"SELECT request_id, article_id, rank, distance FROM {
 
 NEAREST_BIT_REQUESTS = f"SELECT request_id, article_id, rank, distance FROM {answers('nearest', 'fingerprint')}"
 
-WITHIN_DISTANCE_REQUESTS = f"SELECT request_id, article_id, rank, distance FROM {answers('withinDistance', *_COLUMNS)}"
+WITHIN_DISTANCE_REQUESTS = f"SELECT request_id, article_id, rank, distance FROM {answers('withinDistance', *COLUMNS)}"
 
-_RECORD_PAIRS = f"""
+RECORD_CANDIDATES = f"""
     WITH stored AS (SELECT *, {t.dense_or_null("embedding")} AS v FROM articles),
     sourced AS (
         SELECT DISTINCT ON (request_id) r.* REPLACE (coalesce(metric, 'cosine') AS metric), v AS q,
@@ -77,13 +82,13 @@ _RECORD_PAIRS = f"""
             AND coalesce(record_id::VARCHAR, record_title, record_category) IS NOT NULL
         ORDER BY request_id, article_id
     )
-    SELECT request_id, page_size, skipped, article_id, title, {_distance(_DENSE)} AS distance
+    SELECT request_id, metric, page_size, skipped, article_id, title, {_distance(_DENSE)} AS distance
     FROM sourced JOIN stored USING (tenant_id)
     WHERE q IS NOT NULL AND metric IN {tuple(_DENSE)} AND page_size >= 0 AND skipped >= 0
         AND (published_only IS NOT TRUE OR published)
         AND (record_id <> article_id OR record_title <> title OR record_category <> category)"""
 
-SIMILAR_TO_REQUESTS = f"SELECT request_id, article_id, rank, title FROM ({_pages(_RECORD_PAIRS)})"
+SIMILAR_TO_REQUESTS = f"SELECT request_id, article_id, rank, title FROM ({_pages(RECORD_CANDIDATES)})"
 
 VALIDATE_REQUESTS = f"""
     SELECT request_id, metric, CASE
@@ -109,3 +114,26 @@ VALIDATE_REQUESTS = f"""
             WHEN 'keywords' THEN 'sparse' WHEN 'fingerprint' THEN 'bits' END AS kind
         FROM {_REQUESTS}
     )"""
+
+_VERSIONS = f"""(
+    WITH versions AS (
+        SELECT article_id, tenant_id, published, embedding,
+            'upsert' AS op, NULL AS change_id, '-infinity'::TIMESTAMPTZ AS begins
+        FROM articles
+        UNION
+        SELECT article_id, c.tenant_id, published, c.embedding, op, change_id, changed_at
+        FROM vector_changes c LEFT JOIN articles USING (article_id)
+        WHERE (op = 'delete' OR op = 'upsert' AND {t.is_dense("c.embedding")})
+            AND (changed_at > updated_at) IS NOT FALSE
+    )
+    SELECT *, lead(begins, 1, 'infinity') OVER (PARTITION BY article_id ORDER BY begins, change_id) AS ends
+    FROM versions
+)"""
+
+_CURRENT = "op = 'upsert' AND begins <= requested_at AND requested_at < ends"
+
+REPLAY_REQUESTS_AS_OF = " UNION ALL ".join(
+    f"""SELECT request_id, article_id, rank, distance, change_id
+    FROM {answers(call, "embedding", articles=_VERSIONS, where=_CURRENT)}"""
+    for call in ("nearest", "withinDistance")
+)

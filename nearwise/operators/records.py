@@ -11,6 +11,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from nearwise.columns import DEFAULT_LIMIT, DEFAULT_METRIC, VectorColumn, quote
 from nearwise.functions.validity import well_formed_or_null
@@ -19,6 +20,8 @@ from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.ranked import ranked_join
+from nearwise.plans.sizing import narrowed_to
+from nearwise.plans.workspace import materialize
 
 
 def judge_record_requests(
@@ -29,9 +32,13 @@ def judge_record_requests(
     The source is the row with the smallest key that matches all named fields. The verdict is ok or
     the first failure of: record (no field named), metric, paging, no_source, no_vector.
     """
-    stored = [F.col(quote(name)).alias(f"_stored_{no}") for no, name in enumerate(fields.values())]
-    sources = table.select(F.col(quote(key)).alias("_found"), *stored, well_formed_or_null(column).alias(column.name))
-    matched = " AND ".join(f"({quote(n)} IS NULL OR {quote(n)} = _stored_{no})" for no, n in enumerate(fields))
+    filled = requests.fillna({"metric": DEFAULT_METRIC, "row_limit": DEFAULT_LIMIT, "row_offset": 0})
+    resolved = materialize(_with_source_key(filled, table, key, fields))
+    stored = [F.expr(_brief(table, name)).alias(f"_stored_{no}") for no, name in enumerate(fields.values())]
+    sources = narrowed_to(table, resolved.selectExpr(f"_source AS {quote(key)}"))
+    sources = sources.select(F.col(quote(key)).alias("_found"), *stored, well_formed_or_null(column).alias(column.name))
+    named = (_brief(requests, name) for name in fields)
+    matched = " AND ".join(f"({value} IS NULL OR {value} = _stored_{no})" for no, value in enumerate(named))
     verdict = f"""CASE
         WHEN {" AND ".join(f"{quote(name)} IS NULL" for name in fields)} THEN 'record'
         WHEN metric NOT IN {column.metrics} THEN 'metric'
@@ -40,12 +47,8 @@ def judge_record_requests(
         WHEN {quote(column.name)} IS NULL THEN 'no_vector'
         ELSE 'ok'
     END AS verdict"""
-    filled = requests.fillna({"metric": DEFAULT_METRIC, "row_limit": DEFAULT_LIMIT, "row_offset": 0})
-    return (
-        _with_source_key(filled, table, key, fields)
-        .join(sources, F.expr("_source = _found"), "left")
-        .selectExpr(*map(quote, requests.columns), quote(column.name), verdict)
-    )
+    sourced = resolved.join(sources, F.expr("_source = _found"), "left")
+    return sourced.selectExpr(*map(quote, requests.columns), quote(column.name), verdict)
 
 
 def answer_record_requests(
@@ -54,47 +57,54 @@ def answer_record_requests(
     key: str,
     column: VectorColumn,
     fields: Mapping[str, str],
-    details: Sequence[str] = (),
+    *,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Like ``answer_requests``, but leaving out every row that matches the request's record."""
     paging = ("request_id", "metric", "row_limit", "row_offset")
+    compared = {named: f"_stored_{stored}" for named, stored in fields.items()}
     ranking = Ranking(
         measures={metric: Measure(column.name, column, metric) for metric in column.metrics},
         measure_by="metric",
         query_key=("request_id",),
         key=key,
         query_outputs=paging,
-        table_outputs=(key, *details),
+        table_outputs=(key,),
         limit="row_limit",
         offset="row_offset",
-        exclude=(LacksFlag("published_only", "published"), MatchesRecord(fields)),
+        exclude=(LacksFlag("published_only", "published"), MatchesRecord(compared)),
         keep_undefined=True,
     )
-    queries = accepted.select(*paging, "tenant_id", "published_only", *map(quote, (*fields, column.name)))
-    needed = dict.fromkeys((key, "tenant_id", "published", *details, *fields.values(), column.name))
-    rows = table.select(*map(quote, needed))
-    return ranked_join(queries, rows, ranking, on=["tenant_id"]).drop("row_limit", "row_offset")
+    named = (f"{_brief(accepted, name)} AS {quote(name)}" for name in fields)
+    stored = (f"{_brief(table, name)} AS {quote(f'_stored_{name}')}" for name in fields.values())
+    queries = accepted.selectExpr(*paging, "tenant_id", *within, "published_only", *named, quote(column.name))
+    rows = table.selectExpr(quote(key), "tenant_id", *within, "published", *stored, quote(column.name))
+    found = ranked_join(queries, rows, ranking, on=["tenant_id", *within], fanned_out=bool(within))
+    return found.drop("row_limit", "row_offset")
+
+
+def _brief(table: DataFrame, name: str) -> str:
+    """SQL for a field as it is compared. Text, which can be long, goes by its digest."""
+    is_text = isinstance(table.schema[name].dataType, StringType)
+    return f"unhex(sha2({quote(name)}, 224))" if is_text else quote(name)
 
 
 def _with_source_key(requests: DataFrame, table: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
     """Add ``_source``: the key that a request names, or else the smallest key with its other fields.
 
-    The smallest key is found once for every combination of values, before the join, so a common
+    The smallest key is found once for every requested combination of values, before the join, so a common
     title or category costs one row however many requests and articles share it.
     """
     named_key = quote(next(name for name, stored in fields.items() if stored == key))
-    others = {quote(name): quote(stored) for name, stored in fields.items() if stored != key}
+    others = {_brief(requests, name): _brief(table, stored) for name, stored in fields.items() if stored != key}
     direct = requests.selectExpr("*", f"{named_key} AS _source")
     if not others:
         return direct
     choices = product(*((stored, "NULL") for stored in others.values()))
     shapes = [_record_sql(values) for values in choices if set(values) != {"NULL"}]
-    first = (
-        table.selectExpr(quote(key), f"explode(array({', '.join(shapes)})) AS _record")
-        .groupBy("_record")
-        .agg(F.min(quote(key)).alias("_source"))
-    )
     described = requests.filter(f"{named_key} IS NULL").selectExpr("*", f"{_record_sql(others)} AS _record")
+    records = table.selectExpr(quote(key), f"explode(array({', '.join(shapes)})) AS _record")
+    first = narrowed_to(records, described.select("_record")).groupBy("_record").agg(F.min(quote(key)).alias("_source"))
     looked_up = join_summary(described, first, "_record", "left")
     return direct.filter("_source IS NOT NULL").unionByName(looked_up.drop("_record"))
 

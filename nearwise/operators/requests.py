@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import BIT, COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, DENSE, HALF, SPARSE, VectorColumn, quote
 from nearwise.functions.validity import flaws
-from nearwise.kernels.exclusions import LacksFlag
+from nearwise.kernels.exclusions import LacksFlag, OutsidePeriod
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
+from nearwise.operators.history import PERIOD
 from nearwise.plans.ranked import ranked_join
 
 NEAREST, WITHIN_DISTANCE = "nearest", "withinDistance"
 ACCEPTED, REJECTED = "verdict = 'ok'", "verdict != 'ok'"
 
-_QUERY_COLUMN = {DENSE: "dense_vector", HALF: "dense_vector", SPARSE: "sparse_vector", BIT: "bit_vector"}
+QUERY_COLUMN = {DENSE: "dense_vector", HALF: "dense_vector", SPARSE: "sparse_vector", BIT: "bit_vector"}
 
 
 def judge_requests(
@@ -62,19 +63,33 @@ def judge_requests(
 
 
 def answer_requests(
-    accepted: DataFrame, table: DataFrame, key: str, columns: Sequence[VectorColumn], details: Sequence[str] = ()
+    accepted: DataFrame,
+    table: DataFrame,
+    key: str,
+    columns: Sequence[VectorColumn],
+    *,
+    within: Sequence[str] = (),
+    as_of: str | None = None,
 ) -> DataFrame:
-    """The page of every accepted request: ``request_id``, ``metric``, key, details, ``rank``, ``distance``.
+    """The page of every accepted request: ``request_id``, ``metric``, key, ``rank``, ``distance``.
 
     A request searches the rows of its ``tenant_id``, only ``published`` ones if ``published_only``.
     All columns and metrics are served from one scan and one shuffle of the table.
+
+    Args:
+        within: Further columns in which a row must equal the request, which is listed once per such part.
+        as_of: A request's instant, if the table is a ``row_history``. Results then name their ``change_id``.
     """
+    versioning = () if as_of is None else (OutsidePeriod(as_of, *PERIOD),)
+    outputs = (key, "change_id") if versioning else (key,)
     options = ("request_id", "tenant_id", "metric", "row_limit", "row_offset", "max_distance", "min_similarity")
     queries = accepted.selectExpr(
         *options,
         "published_only",
+        *within,
+        *(rule.instant for rule in versioning),
         "concat(by_column, ' ', metric) AS _measure",
-        *(f"IF(by_column = '{c.name}', {_QUERY_COLUMN[c.kind]}, NULL) AS {quote(c.name)}" for c in columns),
+        *(f"IF(by_column = '{c.name}', {QUERY_COLUMN[c.kind]}, NULL) AS {quote(c.name)}" for c in columns),
     )
     ranking = Ranking(
         measures={f"{c.name} {metric}": Measure(c.name, c, metric) for c in columns for metric in c.metrics},
@@ -82,17 +97,18 @@ def answer_requests(
         query_key=("request_id",),
         key=key,
         query_outputs=("request_id", "metric", "row_limit", "row_offset"),
-        table_outputs=(key, *details),
+        table_outputs=outputs,
         limit="row_limit",
         offset="row_offset",
         max_distance="max_distance",
         min_similarity="min_similarity",
-        exclude=(LacksFlag("published_only", "published"),),
+        exclude=(LacksFlag("published_only", "published"), *versioning),
         keep_undefined=True,
     )
-    needed = dict.fromkeys((key, "tenant_id", "published", *details, *(column.name for column in columns)))
+    needed = (*outputs, "tenant_id", "published", *within, *(PERIOD if versioning else ()), *(c.name for c in columns))
     rows = table.select(*map(quote, needed))
-    return ranked_join(queries, rows, ranking, on=["tenant_id"]).drop("row_limit", "row_offset")
+    found = ranked_join(queries, rows, ranking, on=["tenant_id", *within], fanned_out=bool(within))
+    return found.drop("row_limit", "row_offset")
 
 
 def rejections(judged: DataFrame) -> DataFrame:
@@ -101,7 +117,7 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 
 def _vector_checks(column: VectorColumn, strict: bool) -> list[tuple[str, str]]:
-    found = flaws(column.named(_QUERY_COLUMN[column.kind]))
+    found = flaws(column.named(QUERY_COLUMN[column.kind]))
     missing = (found.null, "no_vector")
     finite = (f"({strict} OR check_finite IS NOT FALSE) AND {found.bad_value}", "finite")
     sized = (f"({strict} OR check_dimensions IS NOT FALSE) AND {found.wrong_size}", "dimensions")

@@ -12,7 +12,7 @@ from functools import reduce
 from operator import and_
 from types import EllipsisType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, SPARSE, VectorColumn, quote, resolve
@@ -117,13 +117,15 @@ def similar_to(
     *,
     by: str | VectorColumn | None = None,
     tie_break: Sequence[str] = (),
+    vector: QueryVector | Row | None | EllipsisType = ...,
     **options,
 ) -> DataFrame:
     """The rows nearest to a stored record's vector, leaving out every row that matches the record.
 
     ``record`` maps columns to values; among several matching rows, the first by ``tie_break`` is
     the source. It is fetched at once, and ``where`` does not apply to it. There are no results if
-    nothing matches or the source has no well-formed vector. Takes the options of ``nearest``.
+    nothing matches or the source has no well-formed vector. A caller who has the source's ``vector``
+    already can pass it, or None for an unusable one. Takes the options of ``nearest``.
     """
     column = resolve(table, by)
     if not record:
@@ -131,15 +133,17 @@ def similar_to(
     if unknown := [name for name in record if name not in table.columns]:
         raise ValueError(f"The record names unknown columns: {unknown}.")
     matches = reduce(and_, (F.col(quote(name)) == value for name, value in record.items()))
-    sources = table.filter(matches)
-    if tie_break:
-        sources = sources.orderBy(*(F.asc_nulls_last(quote(name)) for name in tie_break))
-    source = sources.select(well_formed_or_null(column)).first()
-
-    others, vector = table.filter(~matches), source and source[0]
+    if vector is ...:
+        sources = table.filter(matches)
+        if tie_break:
+            sources = sources.orderBy(*(F.asc_nulls_last(quote(name)) for name in tie_break))
+        source = sources.select(well_formed_or_null(column)).first()
+        vector = source and source[0]
+
+    others = table.filter(~matches)
     if vector is None:
         others, vector = table.limit(0), F.col(quote(column.name))
-    elif column.kind == SPARSE:
+    elif column.kind == SPARSE and isinstance(vector, Row):
         vector = SparseVector(vector.dimensions, dict(zip(vector.indices, vector.weights)))
     return nearest(others, vector, by=column, tie_break=tie_break, **options)
 

@@ -67,7 +67,7 @@ def tile_winners(
         # A scan of an empty table would never see the queries.
         small = None
     schema = _schema(queries, table, ranking)
-    row_bytes = max(measure.column.typical_bytes for measure in ranking.measures.values())
+    row_bytes = sum(column.typical_bytes for column in {measure.column for measure in ranking.measures.values()})
     pairing = Pairing(queries, table, ranking.query_key, ranking.key, row_bytes, on, small, grid)
     return pairing.visit(partial(rank_tile, ranking), schema)
 

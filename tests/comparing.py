@@ -42,9 +42,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL with a view for every table in the folder."""
+def run_sql(data_dir: str, sql: str, **given: pa.Table) -> pa.Table:
+    """Run DuckDB SQL with a view for every table in the folder, and for the given ones."""
     with duckdb.connect() as database:
+        for name, table in given.items():
+            database.register(name, table)
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

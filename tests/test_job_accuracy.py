@@ -1,17 +1,60 @@
 """Approximate jobs on the sample tables, against exact answers from SQL."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
-from nearwise.jobs import JOBS, indexing, related, related_sql, retrieval, searches_sql
+from nearwise import Table
+from nearwise.jobs import JOBS, indexing, related, retrieval, searches_sql, serving, serving_sql
 from nearwise.jobs import sql_terms as t
 from nearwise.kernels.arrays import unit_rows
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, run_sql, same_value
+
+
+def candidates(apart=t.cosine("s.v", "a.v"), searches=t.SEARCHES, articles=t.ARTICLES, where="true") -> str:
+    """SQL for every search with every article that qualifies for it."""
+    return f"SELECT s.search_id, a.article_id, {apart} AS distance FROM {searches} s, {articles} a WHERE {where}"
 
 
 def by_images(measure) -> str:
     sides = (t.vectors(table, "*", "image_embedding", 32, zeros=True) for table in ("saved_searches", "articles"))
-    return t.nearest_articles(measure("s.v", "a.v"), *sides)
+    return candidates(measure("s.v", "a.v"), *sides)
+
+
+def by_column(name: str, usable: str, measure, where: str = "true") -> str:
+    sides = (f"(SELECT *, {name} AS v FROM {table} WHERE {usable})" for table in ("saved_searches", "articles"))
+    return candidates(f"round({measure('s.v', 'a.v')}, 9)", *sides, where)
+
+
+def checked_recall(data_dir: str, found, sql: str, page_size="10", skipped="0", *, full_pages: bool = True) -> float:
+    """The share of the exact answer's rows that ``found(search, article, rank, distance)`` matches in nearness.
+
+    Every found row must qualify and have its true distance, with ranks that follow the true order
+    without gaps. With ``full_pages``, each page must be as long as the exact one.
+    """
+    ranked = f"""
+        WITH ranked AS (
+            SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY distance, article_id) AS place,
+                rank() OVER (PARTITION BY search_id ORDER BY distance) <= {skipped} + {page_size} AS is_near,
+                place > {skipped} AND place <= {skipped} + {page_size} AS is_exact
+            FROM ({sql})
+        )
+        SELECT search_id, place, is_exact, is_near, distance, reported, rank
+        FROM ranked LEFT JOIN found f(search_id, article_id, rank, reported) USING (search_id, article_id)
+        WHERE is_exact OR rank IS NOT NULL ORDER BY search_id, place"""
+    exact, returned, near = defaultdict(list), defaultdict(list), 0
+    for search, place, is_exact, is_near, distance, reported, rank in rows_of(run_sql(data_dir, ranked, found=found)):
+        if is_exact:
+            exact[search].append(place)
+        if rank:
+            assert same_value(reported, distance) and rank <= place
+            returned[search].append(rank)
+            near += is_near
+    assert sum(map(len, returned.values())) == len(found)
+    beginnings = {search: exact[search][: len(ranks)] for search, ranks in returned.items()}
+    assert returned == (exact if full_pages else beginnings)
+    return near / sum(map(len, exact.values()))
 
 
 @pytest.fixture(scope="module")
@@ -20,32 +63,80 @@ def embeddings(sample_dir) -> tuple[np.ndarray, np.ndarray]:
     return np.array(keys), np.array(vectors)
 
 
-PASSAGES_AS_SEARCHES = t.vectors("passages", "DISTINCT passage_id AS search_id")
+FAST_COSINE = "round(list_cosine_distance(s.v, a.v), 9)"
+AS_SEARCHES = t.vectors("articles", "article_id AS search_id, tenant_id")
 
 RECALLS = {
-    "ivf_search": (t.nearest_articles(), 0.8),
-    "ivf_filtered_search": (t.nearest_articles(articles=f"(FROM {t.ARTICLES} WHERE published AND lang = 'ja')"), 0.75),
+    "ivf_search": (candidates(), 0.8),
+    "ivf_filtered_search": (candidates(where="published AND lang = 'ja'"), 0.75),
     "ivf_half_l2_search": (by_images(t.l2), 0.75),
-    "ivf_inner_product_search": (t.nearest_articles(t.negated_dot("s.v", "a.v")), 0.7),
-    "ivf_hamming_search": (searches_sql.NEAREST_JOIN_HAMMING, 0.7),
-    "hnsw_search": (t.nearest_articles(), 0.9),
-    "hnsw_index_update": (t.nearest_articles(articles=t.vectors(t.ARTICLES_AFTER_CHANGES, "article_id")), 0.9),
-    "hnsw_filtered_search": (t.nearest_articles(articles=f"(FROM {t.ARTICLES} WHERE published AND lang = 'en')"), 0.9),
+    "ivf_inner_product_search": (candidates(t.negated_dot("s.v", "a.v")), 0.7),
+    "ivf_hamming_search": (by_column("fingerprint", t.is_bits("fingerprint"), t.hamming), 0.7),
+    "hnsw_search": (candidates(), 0.9),
+    "hnsw_index_update": (candidates(articles=t.vectors(t.ARTICLES_AFTER_CHANGES, "article_id")), 0.9),
+    "hnsw_filtered_search": (candidates(where="published AND lang = 'en'"), 0.9),
     "hnsw_half_l1_search": (by_images(t.l1), 0.9),
-    "hnsw_jaccard_search": (searches_sql.NEAREST_JOIN_JACCARD, 0.9),
-    "similar_in_tenant_approx": (related_sql.SIMILAR_TO_ALL, 0.9),
-    "passage_neighbors_approx": (t.nearest_articles(searches=PASSAGES_AS_SEARCHES), 0.9),
+    "hnsw_jaccard_search": (by_column("fingerprint", t.is_bits("fingerprint"), t.jaccard), 0.9),
+    "similar_to_all_approx": (candidates(FAST_COSINE, AS_SEARCHES, where="search_id <> article_id"), 0.9),
+    "similar_in_tenant_approx": (
+        candidates(FAST_COSINE, AS_SEARCHES, where="search_id <> article_id AND s.tenant_id = a.tenant_id"),
+        0.9,
+    ),
+    "passage_neighbors_approx": (
+        candidates(FAST_COSINE, t.vectors("passages", "DISTINCT passage_id AS search_id")),
+        0.9,
+    ),
 }
 
 
 @pytest.mark.parametrize("name", RECALLS)
 def test_an_approximate_search_finds_most_of_the_exact_top_ten(spark, sample_dir, name):
     sql, recall = RECALLS[name]
-    exact = sorted(rows_of(run_sql(sample_dir, sql)), key=lambda row: row[2])
-    farthest = {search: apart for search, _, _, apart in exact}
-    found = rows_of(JOBS[name](spark, sample_dir))
-    assert len({row[:2] for row in found}) == len(found) == len(exact)
-    assert sum(apart <= farthest[search] for search, _, _, apart in found) >= recall * len(exact)
+    assert checked_recall(sample_dir, JOBS[name](spark, sample_dir).toArrow(), sql) >= recall
+
+
+def test_every_kind_of_index_serves_a_filtered_page(spark, sample_dir):
+    found = indexing.indexed_search_options(spark, sample_dir).cache()
+    dense = candidates(where="published AND distance < 0.4")
+    sparse = by_column("keywords", t.HAS_KEYWORDS, t.sparse_cosine, "published AND round(1 - distance, 9) >= 0.05")
+    for kind, sql in (("lists", dense), ("graph", dense), ("sparse", sparse)):
+        page = found.filter(f"index_kind = '{kind}'").select("search_id", "article_id", "rank", "distance")
+        assert checked_recall(sample_dir, page.toArrow(), sql, "20", "5", full_pages=False) >= 0.8
+    titles = dict(rows_of(run_sql(sample_dir, "SELECT article_id, title FROM articles")))
+    for row in found.collect():
+        assert row.title == titles[row.article_id] and same_value(row.similarity, 1 - row.distance)
+    found.unpersist()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_indexed_requests_get_full_pages_and_the_others_exact_ones(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    served = serving.serve_indexed_requests(spark, data_dir, str(tmp_path / "out"), index_dir=str(tmp_path))
+    indexed = " OR ".join(f"by_column = '{c.name}' AND metric = '{m}'" for c, m in serving.INDEXED_METRICS.items())
+    calls = (serving_sql.candidates(call, *serving_sql.COLUMNS) for call in ("nearest", "withinDistance"))
+    logs = {
+        "search_requests": (" UNION ALL ".join(calls), indexed),
+        "related_requests": (serving_sql.RECORD_CANDIDATES, "metric = 'cosine'"),
+    }
+    for log, (sql, has_index) in logs.items():
+        for is_indexed, recall in ((True, 0.9), (False, 1)):
+            page = served.filter(f"request_log = '{log}' AND indexed = {is_indexed}")
+            page = page.select("request_id", "article_id", "rank", "distance").toArrow()
+            own = f"SELECT *, request_id AS search_id FROM ({sql}) WHERE ({has_index}) = {is_indexed}"
+            assert checked_recall(data_dir, page, own, "page_size", "skipped") >= recall
+    assert {row.request_log for row in Table(spark, str(tmp_path / "out/rejected")).read().collect()} == logs.keys()
+    assert Table(spark, str(tmp_path / "fingerprint/entries")).version == 1
+
+
+def test_a_built_graph_links_every_article_to_near_ones_of_its_shard(spark, sample_dir, embeddings):
+    nodes = {node.article_id: node for node in indexing.hnsw_index_build(spark, sample_dir).collect()}
+    units, links = dict(zip(embeddings[0].tolist(), unit_rows(embeddings[1]))), Counter()
+    assert nodes.keys() == units.keys()
+    for key, node in nodes.items():
+        assert len(set(node.neighbor_ids) - {key}) == 16
+        assert {nodes[other].shard_id for other in node.neighbor_ids} == {node.shard_id}
+        links.update(units[key] @ units[other] > 0.2 for other in node.neighbor_ids)
+    assert links[True] > 0.9 * links.total()
 
 
 def test_an_indexed_radius_search_finds_most_true_pairs_and_no_others(spark, sample_dir):
@@ -72,13 +163,6 @@ def test_recall_rises_with_probes_and_outruns_the_share_read(spark, sample_dir):
     assert recalls[3] >= max(0.8, shares[3])
 
 
-def test_approximate_neighbor_lists(spark, sample_dir, embeddings):
-    keys, units = embeddings[0], unit_rows(embeddings[1])
-    tenth = dict(zip(keys, np.sort(1 - units @ units.T, axis=1)[:, 10] + 1e-9))
-    found = rows_of(related.similar_to_all_approx(spark, sample_dir))
-    assert sum(key != other and apart <= tenth[key] for key, other, _, apart in found) >= 0.8 * 10 * len(keys)
-
-
 @pytest.mark.parametrize(
     ("job", "rows", "apart", "radius"),
     [

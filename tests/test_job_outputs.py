@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from nearwise import BIT, DENSE, HALF, Table, VectorColumn, cli, vector_columns
-from nearwise.jobs import JOBS, features, indexing, loading, maintenance, serving, serving_sql
-from nearwise.jobs.maintenance_sql import MERGE_VECTOR_CHANGES
+from nearwise import BIT, DENSE, HALF, GraphIndex, ListIndex, Table, VectorColumn, cli, vector_columns
+from nearwise.jobs import JOBS, features, indexing, loading, maintenance, serving, serving_sql, sql_terms
+from nearwise.jobs.indexing_sql import SPARSE_INDEX_UPDATE
+from nearwise.jobs.maintenance_sql import MERGE_VECTOR_CHANGES, REFRESH_SAVED_RESULTS, REFRESH_TENANT_CENTROIDS
+from nearwise.plans.tiles import Pairing
 from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -40,12 +42,54 @@ def test_a_second_refresh_counts_no_change_twice(spark, awkward_dir, tmp_path, j
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
-def test_feeds_merged_one_after_another_equal_one_feed(spark, awkward, awkward_dir, tmp_path):
-    for part in range(2):
-        tables = {"articles": awkward["articles"], "vector_changes": awkward["vector_changes"][part::2]}
-        data_dir = made_up.write_tables(tmp_path / f"feed-{part}", tables)
-        merged = maintenance.merge_vector_changes(spark, data_dir, str(tmp_path / "out"))
-    assert_same_rows(merged, run_sql(awkward_dir, MERGE_VECTOR_CHANGES))
+def after_two_feeds(spark, awkward, folder: Path, job, feed: str, order: tuple[int, int]):
+    """The job's result after the older and the newer half of a feed, in the given order."""
+    rows = sorted(awkward[feed], key=lambda row: row.get("changed_at") or row["upload_id"])
+    halves = (rows[: len(rows) // 2], rows[len(rows) // 2 :])
+    for part in order:
+        tables = {name: awkward[name] for name in ("articles", "saved_searches")} | {feed: halves[part]}
+        result = job(spark, made_up.write_tables(folder / f"feed-{part}", tables), str(folder / "out"))
+    return result
+
+
+BOTH_ORDERS = pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "reversed"])
+
+
+@BOTH_ORDERS
+@pytest.mark.parametrize(
+    ("job", "feed", "sql"),
+    [
+        (maintenance.merge_vector_changes, "vector_changes", MERGE_VECTOR_CHANGES),
+        (maintenance.refresh_tenant_centroids, "vector_changes", REFRESH_TENANT_CENTROIDS),
+        (maintenance.refresh_saved_results, "vector_changes", REFRESH_SAVED_RESULTS),
+        (indexing.sparse_index_update, "vector_uploads", SPARSE_INDEX_UPDATE),
+    ],
+    ids=["merge", "centroids", "results", "postings"],
+)
+def test_two_half_feeds_equal_one_whole_feed(spark, awkward, awkward_dir, tmp_path, job, feed, sql, order):
+    assert_same_rows(after_two_feeds(spark, awkward, tmp_path, job, feed, order), run_sql(awkward_dir, sql))
+
+
+@BOTH_ORDERS
+@pytest.mark.parametrize(
+    ("job", "method"), [(indexing.ivf_index_update, ListIndex), (indexing.hnsw_index_update, GraphIndex)]
+)
+def test_two_half_feeds_leave_the_merged_vectors_indexed(spark, awkward, awkward_dir, tmp_path, job, method, order):
+    after_two_feeds(spark, awkward, tmp_path, job, "vector_changes", order)
+    expected = run_sql(awkward_dir, f"FROM {sql_terms.vectors(sql_terms.ARTICLES_AFTER_CHANGES, 'article_id')}")
+    assert_same_rows(method.open(spark, str(tmp_path / "out/index")).vectors(), expected)
+
+
+@pytest.mark.parametrize("job", [serving.nearest_dense_requests, serving.similar_to_requests])
+def test_titles_do_not_travel_with_the_searched_rows(spark, awkward_dir, monkeypatch, job):
+    visit, carried = Pairing.visit, set()
+
+    def noting_columns(pairing, *arguments):
+        carried.update(kind for _, kind in pairing.table.dtypes)
+        return visit(pairing, *arguments)
+
+    monkeypatch.setattr(Pairing, "visit", noting_columns)
+    assert "title" in job(spark, awkward_dir).columns and carried and "string" not in carried
 
 
 @pytest.mark.parametrize(
