@@ -34,9 +34,9 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01, min_len
     """One row per row of ``docs(doc_id, text)``: ``doc_id`` and ``spans``, an array of ``(kind, start, end)``.
 
     Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then by
-    ``KINDS``. Those of the pattern kinds cover the whole match, an assignment's name included, and may
-    overlap across kinds. ``random`` spans are tokens of ``min_length`` characters or more that pass the
-    test battery at the given false discovery rate and are not themselves an access key or hex span.
+    ``KINDS``. They may overlap across kinds, and that of an assignment covers its value. ``random``
+    spans are tokens of ``min_length`` characters or more that pass the test battery at the given false
+    discovery rate and are not themselves an access key or hex span.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Ids are only passed
     on, so they may be null or repeated. Other columns are ignored; an empty table gives an empty result.
@@ -68,14 +68,15 @@ def _spans(docs: DataFrame, false_discovery_rate: float, min_length: int) -> Col
         discovered = bind(_graded(token), lambda graded: graded["grade"] >= least_grade[graded["stratum"]])
         return ~token.rlike(f"^(?:{_HEX}|{_ACCESS})$") & discovered
 
-    def has_long_value(assignment: Column) -> Column:
-        return F.length(F.regexp_extract(assignment, _ASSIGN, 2)) >= _SHORTEST_ASSIGNED_VALUE
+    def assigned_value(match: Column) -> Column:
+        start = match["end"] - F.length(F.regexp_extract(match["value"], _ASSIGN, 2))
+        return F.struct(start.alias("start"), match["end"].alias("end"))
 
     # A plain search for what a match must contain spares most texts the slower patterns.
     text = F.col("text")
-    assignments = _matches(text, _ASSIGN, text.contains("=") | text.contains(":"))
+    values = F.transform(_matches(text, _ASSIGN, text.contains("=") | text.contains(":")), assigned_value)
     found = (
-        F.filter(assignments, lambda match: has_long_value(match["value"])),
+        F.filter(values, lambda value: value["end"] - value["start"] >= _SHORTEST_ASSIGNED_VALUE),
         _matches(text, _ACCESS, text.contains("AKIA")),
         _matches(text, _HEX, F.lit(True)),
         F.filter(_matches(text, token_pattern, F.lit(bool(cutoffs))), lambda match: is_random(match["value"])),

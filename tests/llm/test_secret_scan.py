@@ -16,7 +16,7 @@ ORDINARY = """internationalization Donaudampfschifffahrtsgesellschaft AbstractSi
 
 def base_spans(text):
     found = [
-        (match.start(), order, kind, match.end())
+        (match.start(group), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,7 +58,8 @@ def test_many_ordinary_strings_tighten_only_their_own_length_band(spark):
 
 
 def test_each_test_of_the_battery_sees_its_own_flaw(spark):
-    flawed = {"symbols": "07f" * 16, "cells": "abcdef" * 8, "runs": "0f1e2d3c4b5a6978" * 3, "serial": "0123456789abcdef" * 3}
+    flawed = {"symbols": "07f" * 16, "cells": "abcdef" * 8}
+    flawed |= {"runs": "0f1e2d3c4b5a6978" * 3, "serial": "0123456789abcdef" * 3}
     frame = spark.createDataFrame(list(flawed.items()), "test string, token string")
     rows = frame.select("test", battery(frame.token, encoding_of(frame.token)).alias("tests")).collect()
     assert all(row.tests[row.test] > 15 for row in rows)
@@ -66,11 +67,12 @@ def test_each_test_of_the_battery_sees_its_own_flaw(spark):
 
 def test_redaction_replaces_each_run_once_and_keeps_all_else(spark):
     key, digest = random_key(1, "base62", 48), random_key(2, "hex", 40)
-    rows = [(1, None), (2, ""), (3, f'😀 token = "{digest}" and {key}'), (None, f"{digest} é " * 600), (4, "clean"), (4, "clean")]
+    rows = [(1, None), (2, ""), (3, f'😀 token = "{digest}" and {key}'), (None, f"{digest} é " * 600)]
+    rows += [(4, "clean")] * 2
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     redacted = redact_secrets(docs, placeholder="*")
     assert redacted.columns == docs.columns
-    assert [row.text for row in redacted.collect()] == [None, "", '😀 *" and *', "* é " * 600, "clean", "clean"]
+    assert [row.text for row in redacted.collect()] == [None, "", '😀 token = "*" and *', "* é " * 600, "clean", "clean"]
 
 
 def test_an_empty_table_gives_no_rows(spark):
