@@ -19,18 +19,24 @@ _MOST_DEVIATIONS = 6.0
 class Network:
     center: np.ndarray
     scale: np.ndarray
+    emphasis: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
-        """Train on four fifths of the rows and choose the temperature on the rest. Without rows, all scores are 0.5."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden_units: int, seed: int
+    ) -> Network:
+        """Train on four fifths of the rows and choose the temperature on the rest. Without rows, all scores are 0.5.
+
+        Each feature is standardized and then multiplied by its ``emphasis``.
+        """
         random, width = np.random.default_rng(seed), features.shape[1]
         first = random.normal(0, (2 / width) ** 0.5, (width, hidden_units))
         layers = [first, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
         if not len(labels):
-            return cls(np.zeros(width), np.ones(width), layers)
-        network = cls(features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3, layers)
+            return cls(np.zeros(width), np.ones(width), emphasis, layers)
+        network = cls(features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3, emphasis, layers)
         set_aside = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
         network._descend(network._standardized(features[~set_aside]), labels[~set_aside], random)
         return replace(network, temperature=best_temperature(network.logits(features[set_aside]), labels[set_aside]))
@@ -42,7 +48,7 @@ class Network:
         return sigmoid(self.logits(features) / self.temperature)
 
     def _standardized(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.center) / self.scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+        return self.emphasis * np.clip((features - self.center) / self.scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, first_bias, second, second_bias = self.layers

@@ -46,7 +46,8 @@ def train_quality(
         return (feature_batch(slab, vectors.pool(slab["text"])) for slab in slabs(batches))
 
     examples = training_sample(docs, labels, max_training_rows).mapInArrow(pooled, FEATURE_SCHEMA)
-    return QualityModel(vectors, Network.fit(*collect_examples(examples, vectors.width), hidden_units, seed))
+    features, known = collect_examples(examples, len(vectors.emphasis))
+    return QualityModel(vectors, Network.fit(features, known, vectors.emphasis, hidden_units, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

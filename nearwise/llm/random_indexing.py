@@ -26,7 +26,9 @@ _NONZEROS = 2
 # For shapes, letters count by case, digits and bytes beyond ASCII as one class each, other bytes as themselves.
 _BYTE_CLASS = np.array(
     [
-        128 if byte >= 128 else ord("A" if char.isupper() else "a" if char.islower() else "0" if char.isdigit() else char)
+        ord("A" if char.isupper() else "a" if char.islower() else "0" if char.isdigit() else char)
+        if byte < 128
+        else 128
         for byte, char in enumerate(map(chr, range(256)))
     ],
     np.uint64,
@@ -41,7 +43,7 @@ class WordVectors:
 
     @classmethod
     def learn(cls, docs: DataFrame, dimensions: int) -> WordVectors:
-        """One pass over all of ``docs(text)``. Each task emits its sums once, and being integers they add up exactly."""
+        """One pass over all of ``docs(text)``. Each task emits its sums once; being integers, they add up exactly."""
         names = [f"d{place}" for place in range(dimensions)]
 
         def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +62,10 @@ class WordVectors:
         return cls((vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32))
 
     @property
-    def width(self) -> int:
-        """The number of values that ``pool`` gives a text."""
-        return 2 * (self.vectors.shape[1] + 3) + 1
+    def emphasis(self) -> np.ndarray:
+        """A weight for each value of ``pool`` under which a whole vector counts as much as a single share."""
+        dimensions = self.vectors.shape[1]
+        return np.array([*2 * ([dimensions**-0.5] * dimensions + [1, 1, 1]), 1])
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text, for words and for shapes: the mean vector, its length, the share of distinct vectors and the
