@@ -109,7 +109,7 @@ def _candidates(docs: DataFrame, items: DataFrame, ceilings: dict[int, int]) ->
 def _count_shared(candidates: DataFrame, docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """Count common shingles by a join on document and shingle, which no popular item or long document can skew."""
     spelled = items.selectExpr("item", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
-    spelled = broadcast_if_small(materialize(spelled), "shingle")
+    spelled = broadcast_if_small(materialize(spelled))
     suspects = docs.join(broadcast_if_small(candidates.select("key")), "key", "left_semi")
     shingles = bind(_words(), lambda words: F.concat(*(_shingles(words, width, _spelled) for width in widths)))
     present = suspects.select("key", F.explode(shingles).alias("shingle")).join(spelled, "shingle", "left_semi")

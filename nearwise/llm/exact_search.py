@@ -31,7 +31,7 @@ _TILE = ("dimensions", "block", "shard")
 def exact_top_k(
     queries: DataFrame, vectors: DataFrame, limit: int, *, bits: int = 5, exclude_own_id: bool = False
 ) -> DataFrame:
-    """For each of ``queries(query_id, embedding)``, the ``limit`` rows of ``vectors(vec_id, embedding)`` that score highest.
+    """For each of ``queries(query_id, embedding)``, the best ``limit`` rows of ``vectors(vec_id, embedding)``.
 
     Returns ``query_id, rank, vec_id, score``, with ranks from 1 and ties going to the smaller id. Scores
     are long if both sides hold integers, and must then fit a long; otherwise they are double. ``bits`` per
@@ -125,5 +125,6 @@ def _search_tile(block: pa.Table, shard: pa.Table, limit: int, exclude_own_id: b
 
 def _read_page(stored: dict, number: type) -> Page:
     types = {"vectors": number, "cells": np.uint8, "low": float, "high": float}
-    matrices = {part: np.frombuffer(stored[part], kind).reshape(-1, stored["dimensions"]) for part, kind in types.items()}
+    shape = (-1, stored["dimensions"])
+    matrices = {part: np.frombuffer(stored[part], kind).reshape(shape) for part, kind in types.items()}
     return Page(np.frombuffer(stored["ids"], np.int64), **matrices)

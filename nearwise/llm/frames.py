@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.plans.sizing import fits_broadcast
+from nearwise.plans.sizing import fits_broadcast, row_bytes_sql
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,13 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROW_OVERHEAD_BYTES = 64
 
 
-def broadcast_if_small(stored: DataFrame, *wide_columns: str) -> DataFrame:
-    """A written table, marked for broadcast if its measured size allows that and left to a shuffle if not.
-
-    ``wide_columns`` names its string and binary columns.
-    """
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in wide_columns), F.lit(_ROW_OVERHEAD_BYTES))
-    total = stored.agg(F.sum(row_bytes)).first()[0] or 0
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if its measured size allows that and left to a shuffle if not."""
+    total = stored.selectExpr(f"sum({row_bytes_sql(stored)} + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
     return F.broadcast(stored) if fits_broadcast(stored.sparkSession, total, 1) else stored
 
 

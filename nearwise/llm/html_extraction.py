@@ -32,7 +32,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` for every host of ``pages(url, html)``, learned from all its pages. Wrappers are JSON."""
     known = pages.select(_host().alias("host"), _markup().alias("html")).filter("host != '' AND html != ''")
     partial = known.mapInArrow(_partial_wrappers, "host string, wrapper string")
-    groups = _merged(partial.withColumn("part", F.pmod(F.hash("wrapper"), F.lit(_MERGE_GROUPS))), "host", "part")
+    groups = _merged(partial.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS), "host", "part")
     return _merged(groups, "host")
 
 
@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
     pages = pages.select("page_id", "url", _host().alias("host"), _markup().alias("html"))
-    paired = pages.join(broadcast_if_small(wrappers, "host", "wrapper"), "host", "left")
+    paired = pages.join(broadcast_if_small(wrappers), "host", "left")
     return paired.select("page_id", "url", F.arrow_udf(_articles, "string")("html", "wrapper").alias("text"))
 
 

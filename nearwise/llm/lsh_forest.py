@@ -109,7 +109,8 @@ class LshForest:
             wanted = (
                 (ahead[distance, left] >= np.minimum(depth[left], depth[right]))
                 & (chains[left] != chains[right])
-                & (100 * np.minimum(sizes[left], sizes[right]) >= self.min_percent * np.maximum(sizes[left], sizes[right]))
+                & (100 * sizes[left] >= self.min_percent * sizes[right])
+                & (100 * sizes[right] >= self.min_percent * sizes[left])
                 & (np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1) <= most_differing)
             )
             lefts.append(left[wanted])

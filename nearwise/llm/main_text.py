@@ -72,7 +72,8 @@ def _varying_prose(container: Node) -> float:
     total = 0.0
     for slot in (node.learned for node in _prose(container)):
         total += (slot.chars - slot.link_chars) * (1.01 - slot.recurring_share) / slot.pages
-    emphasis = 4 if container.tag in ("article", "main") or any(child.tag == "h1" for child in container.children) else 1
+    is_marked = container.tag in ("article", "main") or any(child.tag == "h1" for child in container.children)
+    emphasis = 4 if is_marked else 1
     return emphasis * total * (container.learned.pages / container.learned.instances) ** 0.5
 
 
@@ -110,7 +111,7 @@ def _is_menu(node: Node) -> bool:
 
 
 def _headline(paths: list[tuple[Node, ...]], region: tuple[Node, ...], first_place: int) -> list[Block]:
-    """The last varying heading before the article: a top-level one anywhere outside the frame, or any right beside it."""
+    """The last varying heading before the article: a top-level one outside the frame, or any right beside it."""
     found = []
     for *_, parent in paths:
         is_beside = parent in region[-2:-1]

@@ -95,7 +95,7 @@ def _decide(
     units = materialize(units.agg(F.count("*").alias("n_rows")))
     sources = materialize(_targets(units, weights, total_share, max_copies))
     most_units = sources.agg(F.max("n_units")).first()[0] or 0
-    units = units.join(broadcast_if_small(sources, "origin.source"), "origin")
+    units = units.join(broadcast_if_small(sources), "origin")
 
     words = F.col("size") * F.col("n_rows")
     undecided = units.filter("size > 0 AND rate > floor(rate)").select(

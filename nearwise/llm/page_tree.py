@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 # Tag names by their role in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary".split())
+PROSE_TAGS = HEADINGS.union("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary".split())
 FRAME_TAGS = frozenset("nav aside footer header menu dialog".split())
 _LAYOUT_TAGS = frozenset("div section article main form fieldset details center hgroup table tr td th".split())
 _BLOCK_TAGS = PROSE_TAGS | FRAME_TAGS | _LAYOUT_TAGS
@@ -24,18 +24,20 @@ _ENDED_BY |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(HEADINGS | {"p"}, HEADIN
 # Words in class names, ids and roles with which sites mark what is not their article.
 _FRAME_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+    r"<!--.*?(?:-->|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAMES_OR_HIDES = re.compile("class|id|role|style", re.IGNORECASE)
+_NAMES_OR_HIDES = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -56,7 +58,7 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Element:
-    """``label`` is the tag with its class and id. ``is_frame`` says that the markup calls it a menu, advert or the like."""
+    """``label`` is the tag with its class and id. ``is_frame`` says that the markup calls it a menu or the like."""
 
     tag: str
     label: str
@@ -66,7 +68,7 @@ class Element:
 
 
 def read_page(html: str) -> Element:
-    """The tree of a whole page. Missing and stray end tags are tolerated; scripts, controls and hidden parts have no text."""
+    """The tree of a whole page, whatever end tags it lacks. Scripts, controls and hidden parts have no text."""
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -147,7 +149,7 @@ class _TreeBuilder:
 
 
 def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's names without serial numbers, whether they mark it as part of the frame, and whether it is hidden."""
+    """An element's names without serial numbers, whether they mark it as frame, and whether it is hidden."""
     if not _NAMES_OR_HIDES.search(attributes):
         return "", False, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -97,7 +97,7 @@ def _neighbor_products(values: Column) -> Column:
 
 
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
-    """Pearson's statistic over single symbols as a squared normal score. Too even, as in a listed alphabet, counts too."""
+    """Pearson's statistic over single symbols as a squared normal score. Too even, as in "abcdef", counts too."""
     length, size = F.length(token).cast("double"), F.length(alphabet)
     squares = F.transform(F.split(alphabet, ""), lambda symbol: (length - F.length(F.replace(token, symbol))) ** 2)
     pearson = _sum(squares) * size / length - length

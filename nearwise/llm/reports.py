@@ -55,7 +55,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product in whole 64ths."""
-    quantized = "transform(embedding, x -> IF(abs(double(x)) < double('inf'), floor(64 * double(x)), NULL)) AS embedding"
+    component = "IF(abs(double(x)) < double('inf'), floor(64 * double(x)), NULL)"
+    quantized = f"transform(embedding, x -> {component}) AS embedding"
     vectors = read_corpus(spark, data_dir, "embeddings").selectExpr("vec_id", quantized)
     queries = vectors.filter("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
     return exact_top_k(queries, vectors, 20, exclude_own_id=True)

@@ -32,7 +32,7 @@ class ShingleSets:
         return np.stack([self._reduce(np.add, self.hashes), self._reduce(np.add, mix(self.hashes))], axis=1)
 
     def min_hashes(self, count: int) -> np.ndarray:
-        """Each text's least shingle under ``count`` fixed permutations, scrambled so that any of its bits can stand for it."""
+        """Each text's least shingle under ``count`` fixed permutations, scrambled so that any bits can stand for it."""
         multipliers = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
         values = self.hashes.astype(np.uint32)
         permuted = np.empty_like(values)

@@ -64,7 +64,8 @@ def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def binary_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value."""
     width = matrix[0].nbytes
-    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), buffers).cast(pa.binary())
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -119,7 +120,7 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts as ranges of ``data``. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of some texts as ranges of ``data``. Text ``i`` has the words ``offsets[i]`` to ``offsets[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -81,7 +81,7 @@ def _document_ends(
 
 
 def _with_prefixes(blocks: DataFrame) -> DataFrame:
-    """Add ``docs_before`` and ``end_before``, the count and the last of the document ends in a file's earlier blocks."""
+    """Add ``docs_before`` and ``end_before``: the count and the last of the ends in a file's earlier blocks."""
     blocks = blocks.withColumn("group", F.expr(f"block DIV {_BLOCKS_PER_GROUP}"))
     docs, end = F.sum(F.size("ends")), F.max(F.element_at("ends", -1))
     earlier_groups = Window.partitionBy("path").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,7 +29,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     known = labels.select("doc_id", F.col("label").cast("int")).filter("label IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     known = known.filter("label = highest").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(max_rows)
+    known = materialize(known.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")))
+    # Hashes are spread evenly, so only the lowest of them need to meet for the final choice.
+    share = (2 * max_rows + 100) / max(known.count(), 1)
+    chosen = known.filter(F.col("draw") < (share - 0.5) * 2.0**64).orderBy("draw").limit(max_rows)
     texts = docs.select("doc_id", _readable("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
     return materialize(spread.dropDuplicates(["draw"]).select("draw", "label", "text"))
@@ -45,7 +48,7 @@ def collect_examples(examples: DataFrame, width: int) -> tuple[np.ndarray, np.nd
 def feature_batch(slab: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
     """Rows of a training sample with a row of features each, in the form ``FEATURE_SCHEMA``."""
     rows = pa.FixedSizeListArray.from_arrays(features.astype(np.float32).ravel(), features.shape[1])
-    return pa.record_batch({"draw": slab["draw"], "label": slab["label"], "features": rows.cast(pa.list_(pa.float32()))})
+    return slab.select(["draw", "label"]).append_column("features", rows.cast(pa.list_(pa.float32())))
 
 
 def probability(model: TextModel, text: Column | str = "text") -> Column:

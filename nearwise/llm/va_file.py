@@ -26,7 +26,8 @@ class Page:
         """Cut each dimension into ``2 ** bits`` equal cells, and draw their edges in to the values that they hold."""
         values = vectors.astype(float)
         least, span = values.min(axis=0), np.ptp(values, axis=0)
-        cells = np.minimum((values - least) / np.where(span > 0, span, 1) * (1 << bits), (1 << bits) - 1).astype(np.uint8)
+        shares = (values - least) / np.where(span > 0, span, 1)
+        cells = np.minimum(shares * (1 << bits), (1 << bits) - 1).astype(np.uint8)
         low, high = np.tile(least + span, (1 << bits, 1)), np.tile(least, (1 << bits, 1))
         np.minimum.at(low, (cells, np.arange(len(span))), values)
         np.maximum.at(high, (cells, np.arange(len(span))), values)

@@ -47,7 +47,8 @@ class Node:
         chars, link_chars = sum(len(block.text) for block in blocks), sum(block.link_chars for block in blocks)
         children = [cls.of(group) for group in _positions(elements)]
         first = elements[0]
-        return cls(first.label, 1, len(elements), len(texts), chars, link_chars, texts, children, first.is_frame, blocks)
+        totals = (1, len(elements), len(texts), chars, link_chars)
+        return cls(first.label, *totals, texts, children, first.is_frame, blocks)
 
     @property
     def tag(self) -> str:

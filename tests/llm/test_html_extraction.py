@@ -19,12 +19,15 @@ LAYOUTS = {
     "<header><h1>{title}</h1></header>{body}<section id=comments>{comments}</section></article>"
     "<aside><p>{legal}</p></aside></main><form><label>Mail</label><button>Go</button></form><footer>{advert}</footer>",
     "named": "<body class=has-sidebar><form><div class='layout sidebar-left'><div class=sideBar sidebar>{menu}</div>"
-    "<div class='post post-{n}'><h1>{title}</h1><div class=entry>{body}<div class=share>{advert}</div></div></div></div></form>",
+    "<div class='post post-{n}'><h1>{title}</h1><div class=entry>{body}<div class=share>{advert}</div></div></div>"
+    "</div></form>",
     "obfuscated": "<div class=x1>{menu}</div><div class=x2><p>{legal}</p></div><div class=x3><h2>{title}</h2>"
     "<div class=x4>{body}<div class=x5>Please subscribe</div></div></div><div class=x6>{comments}</div>",
-    "anonymous": "<div><div>{menu}</div><div><p>{legal}</p></div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div></div>",
+    "anonymous": "<div><div>{menu}</div><div><p>{legal}</p></div>"
+    "<div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div></div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{legal}<tr><td>{advert}</table>",
-    "lines": "<div class=a>{legal}</div><div class=b><h1>{title}</h1><div class=c>{lines}</div></div><div class=d>{advert}</div>",
+    "lines": "<div class=a>{legal}</div><div class=b><h1>{title}</h1><div class=c>{lines}</div></div>"
+    "<div class=d>{advert}</div>",
 }
 
 
@@ -69,8 +72,9 @@ def test_stored_wrappers_serve_a_page_that_alone_would_be_misread(spark):
     ("html", "text"),
     [
         ("<p>a &amp; b&#233;&nbsp;\n c &lt;p&gt; &amp", "a & bé c <p> &"),
-        ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- <p>no --><P>un<b>closed<br><p>next", "unclosed\nnext"),
-        ("<p title='a>b'>one <span hidden style=''>no</span><span class=ad>no</span>two</span></div> < three", "one two\n< three"),
+        ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- <p>no -->yes", "yes"),
+        ("<P>un<b>closed<br><p>next", "unclosed\nnext"),
+        ("<p title='a>b'>1 <span hidden>no</span><span class=ad>no</span>2</span></div> < 3", "1 2\n< 3"),
         ("<article>lead<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>tail</article>", "lead\na\nb\nc\nd\ntail"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
@@ -80,7 +84,10 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <a href=' > <svg> <h1> <li> <!-- <script> &# \" x".split()), max_size=40))
+FRAGMENTS = "<p> </p> <div </div> <a href=' > <svg> <h1> <li> <!-- <script> &# \" x".split()
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 @settings(deadline=None)
 def test_broken_markup_never_fails(parts):
     assert isinstance(alone("".join(parts)), str)

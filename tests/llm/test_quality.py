@@ -59,7 +59,8 @@ def test_words_in_like_contexts_get_like_vectors_in_any_partitioning(spark):
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, 20_000)
-    assert best_temperature(3 * logits, (random.random(20_000) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.1)
+    outcomes = (random.random(20_000) < sigmoid(logits)).astype(int)
+    assert best_temperature(3 * logits, outcomes) == pytest.approx(3, rel=0.1)
 
 
 def test_the_training_sample_is_bounded_and_repeatable(docs, labels):

@@ -30,7 +30,10 @@ def removed(docs, **options):
     return [(row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in rows]
 
 
-@given(st.lists(st.text("ab\0", min_size=12, max_size=90), min_size=1, max_size=5), st.integers(1, 12), st.integers(2, 9))
+TEXTS = st.lists(st.text("ab\0", min_size=12, max_size=90), min_size=1, max_size=5)
+
+
+@given(TEXTS, st.integers(1, 12), st.integers(2, 9))
 @settings(deadline=None, max_examples=200)
 def test_dictionary_and_parse_combine_into_suffix_order(texts, length, spacing):
     data, offsets = flat_bytes(pa.array(texts + texts[:1]))

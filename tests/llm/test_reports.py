@@ -36,7 +36,8 @@ def test_page_texts_are_the_articles(spark, sample_dir, tables):
         blocks = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", markup)[1].replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    expected = {page_id: article(markup) for page_id, markup in tables.sql("SELECT page_id, html FROM pages").fetchall()}
+    pages = tables.sql("SELECT page_id, html FROM pages").fetchall()
+    expected = {page_id: article(markup) for page_id, markup in pages}
     assert {row.page_id: row.text for row in reports.page_texts(spark, sample_dir).collect()} == expected
 
 

@@ -19,7 +19,7 @@ def test_lengths_survive_a_round_trip_at_any_block_size(spark, tmp_path, dtype,
     for name, lengths in LENGTHS.items():
         write(tmp_path / name, lengths, dtype)
     found = count_tokens(list_token_files(spark, str(tmp_path)), SEPARATOR, dtype=dtype, block_tokens=block_tokens)
-    expected = [(n, sum(lengths[:n]) + n, lengths[n], True) for lengths in LENGTHS.values() for n in range(len(lengths))]
+    expected = [(n, sum(own[:n]) + n, own[n], True) for own in LENGTHS.values() for n in range(len(own))]
     assert list(map(tuple, found.orderBy("path", "doc_no").drop("path").collect())) == expected
 
 

@@ -41,7 +41,8 @@ def test_the_end_of_a_sentence_resets_the_machine(untrained):
 
 def test_labels_teach_new_insults_and_unteach_harmless_ones(spark):
     def text(n):
-        return f"{prose(n, 40)} {f'zorblat{n % 13} {prose(-n, 9)} Grümp' if n % 7 == 0 else 'jerk'} {prose(n + 999, 20)}."
+        middle = f"zorblat{n % 13} {prose(-n, 9)} Grümp" if n % 7 == 0 else "jerk"
+        return f"{prose(n, 40)} {middle} {prose(n + 999, 20)}."
 
     docs = documents(spark, map(text, range(600)))
     model = train_toxicity(docs, spark.createDataFrame([(n, int(n % 7 == 0)) for n in range(400)], LABELS))
@@ -59,5 +60,6 @@ def test_odd_rows_are_scored_whole_and_on_their_own(spark):
 
 def test_empty_tables_give_the_untrained_model_and_no_scores(spark, untrained):
     model = train_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
-    assert model.probabilities(pa.array(["you idiot"])) == pytest.approx(untrained.probabilities(pa.array(["you idiot"])))
+    insult = pa.array(["you idiot"])
+    assert model.probabilities(insult) == pytest.approx(untrained.probabilities(insult))
     assert score_toxicity(documents(spark, []), model).count() == 0
