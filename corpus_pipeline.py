@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearwise.cli import main
 from nearwise.llm import corpus
 from nearwise.llm.decontamination import decontaminate
 from nearwise.llm.mixing import mix_sources
@@ -34,8 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder, and move ``n_chars`` by the change in length."""
+    length = F.zeroifnull(F.length("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
