@@ -18,7 +18,7 @@ _LINK_BYTES = 16
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links given as two key columns: every ``node`` with the smallest node of its component, ``root``.
+    """For a written table of links, two key columns: every ``node`` with the smallest node of its component, ``root``.
 
     Roots themselves and nodes without links have no row. The number of steps grows with the
     logarithm of the longest chain, and each is written to the shared folder.
@@ -41,8 +41,9 @@ def _flatten(links: DataFrame, block: int, tasks: int) -> DataFrame:
             forest.link(forest.left, forest.right)
             yield from forest.table().select(["node", "root"]).cast(pairs.schema).to_batches()
 
-    # Blocks depend on arrival order, so their forests are written before any further shuffle.
-    flattened = links.repartition(tasks, "node", "root").mapInArrow(forests, links.schema)
+    # Links that lie together tend to share nodes, so blocks are formed without a shuffle. They depend on
+    # arrival order, so their forests are written before any further step.
+    flattened = links.coalesce(tasks).mapInArrow(forests, links.schema)
     return materialize(flattened.filter("node != root"))
 
 
