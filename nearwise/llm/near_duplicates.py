@@ -51,10 +51,11 @@ def find_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
     candidates = materialize(forest.candidates(by_set.agg(F.min("doc_id").alias("doc_id"), *shared)))
     roots = _confirmed_roots(candidates, docs, signed, forest)
 
-    groups = by_set.agg(F.min("doc_id").alias("node")).join(roots, "node", "left")
-    groups = groups.selectExpr("set_id", "coalesce(root, node) AS root")
-    documents = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").groupBy("doc_id")
-    return documents.agg(
+    groups = by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).join(roots, "node", "left")
+    groups = groups.filter("copies > 1 OR root < node")
+    groups = materialize(groups.selectExpr("set_id", "coalesce(root, node) AS root"))
+    documents = signed.select("doc_id", "n_shingles", "set_id").join(broadcast_if_small(groups), "set_id", "left")
+    return documents.groupBy("doc_id").agg(
         F.expr("max(n_shingles) AS n_shingles"),
         F.expr("min(coalesce(root, doc_id)) AS component_id"),
         F.expr("min(coalesce(root, doc_id)) = doc_id AS kept"),
@@ -63,7 +64,7 @@ def find_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of ``find_near_duplicates``. Rows without an id stay."""
+    """One whole row of ``docs`` for each group of ``find_near_duplicates``. Rows without an id stay."""
     affected = materialize(find_near_duplicates(docs, forest).filter("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     affected = broadcast_if_small(affected)
     repeated = docs.join(affected.filter("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
