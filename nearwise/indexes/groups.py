@@ -20,7 +20,7 @@ from nearwise.plans.sizing import lookup_side
 from nearwise.plans.workspace import materialize
 from nearwise.sources.tables import hash_partitions
 
-DEFAULT_REACH = Reach(0.3, 0.3, TO_CENTROID, rows=256)
+DEFAULT_REACH = Reach(0.3, 0.3, TO_CENTROID, cells=3, rows=256)
 
 # ``answer(requests, rows, within)`` ranks each request among the rows of its group that equal it in ``within``.
 Answer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]

@@ -39,8 +39,8 @@ _BOUND = "_bound"
 _BLOCKS_WORTH_PRUNING = 8
 _MOST_VISITED_SHARE = 0.25
 
-# Whatever its reach, a row visits cells until they hold this many rows per wanted neighbor.
-_CANDIDATES_PER_NEIGHBOR = 12
+# Whatever its reach, a row visits this many cells, and more until they hold this many rows per wanted neighbor.
+_LEAST_CELLS, _CANDIDATES_PER_NEIGHBOR = 3, 12
 # In trees this deep, rows search their own cell first, so that the others return only better neighbors.
 _LEVELS_WORTH_A_BOUND = 2
 
@@ -91,7 +91,7 @@ def approximate_neighbors(
 ) -> DataFrame:
     """Like ``similar_to_join``, but looking only in the cells near each row, at every size of table.
 
-    A group of n rows is cut into √n / 4 cells (see ``CellShape``). A row searches its own cell and those
+    A group of n rows is cut into √n / 4 cells (see ``CellShape``). A row searches its three nearest cells and those
     whose centroid is, in squared distance, at most the share ``reach`` farther than its own. More reach
     finds more of the true neighbors and costs more. Distances are always true ones.
     """
@@ -133,7 +133,7 @@ def _visited_cells(column: VectorColumn, metric: str, reach: float, limit: int)
     require_dense(column)
     if metric not in (COSINE, L2) or reach < 0:
         raise ValueError("Approximate neighbors need the cosine or l2 metric and a reach of 0 or more.")
-    return Reach(reach, reach, TO_CENTROID, rows=_CANDIDATES_PER_NEIGHBOR * limit)
+    return Reach(reach, reach, TO_CENTROID, cells=_LEAST_CELLS, rows=_CANDIDATES_PER_NEIGHBOR * limit)
 
 
 def _usable(rows: DataFrame, column: VectorColumn, metric: str) -> DataFrame:

@@ -58,7 +58,7 @@ class Reach:
     ``abroad`` inside a cell that it visits. Both are plain distances, or multiples of the routed table's
     column ``unit``. With ``TO_CENTROID`` they are instead the share by which the squared distance to a
     cell's centroid may exceed that to the nearest one. That bounds nothing, but finds the most neighbors
-    per visit. It also visits the nearest cells until they hold about ``rows`` rows.
+    per visit. It also visits the nearest cells until they number ``cells`` and hold about ``rows`` rows.
 
     With ``probes``, it visits just that many cells, those with the nearest centroids.
     """
@@ -66,6 +66,7 @@ class Reach:
     from_home: float = -1.0
     abroad: float = -1.0
     unit: str | None = None
+    cells: int = 1
     rows: int = 0
     probes: int | None = None
 
@@ -176,8 +177,9 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
                 gaps /= tile.queries[reach.unit].to_numpy()[moving, None]
             visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
             gaps = np.maximum(gaps, detours[moving, None])
-        if reach.rows:
-            visited |= (_ahead(squares, weights[offered]) < reach.rows) & at_home[moving, None]
+        if reach.cells > 1 or reach.rows:
+            too_few = _ahead(squares, np.ones(len(offered))) < reach.cells
+            visited |= (too_few | (_ahead(squares, weights[offered]) < reach.rows)) & at_home[moving, None]
         nearest = squares.argmin(axis=1)
         visited[np.arange(len(nearest)), nearest] = True
         point, child = np.nonzero(visited)
