@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int =
     anchor_bytes = sorted({min(32, -(-min_bytes // 4)), *(min_bytes - min_bytes // part for part in (12, 100)), min_bytes})
     spans = materialize(_merged(_repeats(stretches, parser, anchor_bytes, shard_bytes)))
 
-    marked = docs.join(spans, "owner", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = docs.join(broadcast_if_small(spans), "owner", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
@@ -72,7 +72,7 @@ def _suspect_stretches(docs: DataFrame, parser: Parser) -> DataFrame:
     ranges = between.filter(F.col("end") - F.col("start") >= parser.length).groupBy("owner")
     ranges = materialize(ranges.agg(F.collect_list(F.array("start", "end")).alias("ranges")))
 
-    suspects = docs.join(broadcast_if_small(ranges.select("owner")), "owner", "left_semi").join(ranges, "owner")
+    suspects = docs.join(broadcast_if_small(ranges), "owner")
     return materialize(suspects.mapInArrow(partial(_stretches, parser.length), "owner long, offset long, text binary"))
 
 
