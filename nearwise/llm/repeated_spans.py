@@ -49,8 +49,10 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int =
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     docs = docs.select(document_key().alias("owner"), "doc_id", text.alias("text"))
     stretches = _suspect_stretches(docs.select("owner", "text").filter(F.length("text") >= min_bytes), parser)
-    anchor_bytes = sorted({min(32, -(-min_bytes // 4)), *(min_bytes - min_bytes // part for part in (12, 100)), min_bytes})
-    spans = materialize(_merged(_repeats(stretches, parser, anchor_bytes, shard_bytes)))
+    longer_anchors = (min_bytes - min_bytes // part for part in (12, 100))
+    anchor_bytes = sorted({min(32, -(-min_bytes // 4)), *longer_anchors, min_bytes})
+    runs = _repeats(stretches, parser, anchor_bytes, shard_bytes).groupBy("owner")
+    spans = materialize(runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     marked = docs.join(broadcast_if_small(spans), "owner", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_without_spans, "binary")("text", "spans.start", "spans.end")
@@ -108,7 +110,7 @@ def _stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _repeats(stretches: DataFrame, parser: Parser, anchor_bytes: list[int], shard_bytes: int) -> DataFrame:
-    """``owner, start, end``: ranges, maybe overlapping, that together cover the repeats among the stretches."""
+    """``owner, start, end``: the maximal ranges that the repeats among the stretches cover."""
     schema = f"owner {stretches.schema['owner'].dataType.simpleString()}, offset long, anchor long, text binary"
     pieces = stretches.mapInArrow(partial(_pieces, parser.length, anchor_bytes[0]), schema)
     pieces = pieces.withColumn("piece", _digest("text"))
@@ -135,7 +137,7 @@ def _repeats(stretches: DataFrame, parser: Parser, anchor_bytes: list[int], shar
 
     spans = materialize(reduce(DataFrame.union, found))
     located = pieces.select("owner", "offset", "piece").join(broadcast_if_small(spans), "piece")
-    return located.selectExpr("owner", "offset + start AS start", "offset + end AS end")
+    return _merged(located.selectExpr("owner", "offset + start AS start", "offset + end AS end"))
 
 
 def _digest(column: str) -> Column:
@@ -184,12 +186,11 @@ def _shard_repeats(parser: Parser, shard: pa.Table) -> pa.Table:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """``owner, spans``: each document's ranges, joined where they touch or overlap."""
+    """Each owner's ranges, joined where they touch or overlap."""
     in_order = Window.partitionBy("owner").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     ranges = ranges.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_order))
-    runs = ranges.groupBy("owner", "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-    return runs.groupBy("owner").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return ranges.groupBy("owner", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
