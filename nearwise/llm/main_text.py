@@ -15,6 +15,10 @@ from nearwise.llm.wrappers import Alignment, Node, match, text_hash
 _TEMPLATE_NODE, _TEMPLATE_TEXT = 0.8, 0.8
 _PAGES_FOR_TEMPLATE_TEXT = 4
 _MENU_LINK_SHARE = 0.5
+# A node with more instances per page than this is an item of a list.
+_LISTED = 1.2
+_BOXES = ("div", "section", "article")
+_SITE_HEADERS = ("div header", "div site-header", "div logo")
 
 
 def main_text(page: Node, wrapper: Node | None) -> str:
@@ -29,7 +33,7 @@ def main_text(page: Node, wrapper: Node | None) -> str:
 
     # Where the article itself recurs, the site's pages are copies of each other, and recurring proves nothing.
     main_slot = max(_prose(body[-1]), key=lambda node: node.learned.chars)
-    blocks = sorted(_content(region[-1], main_slot.learned.recurring_share < 0.5))
+    blocks = sorted(_content(region[-1], {node.label for node in body}, main_slot.learned.recurring_share < 0.5))
     if blocks and not any(node.tag == "h1" for node in region[-1].walk()):
         blocks[:0] = _headline(paths, region, blocks[0].place)
     return "\n".join(block.text for block in blocks)
@@ -64,7 +68,7 @@ def _prose(node: Node) -> Iterator[Node]:
 
 
 def _repeats(node: Node) -> bool:
-    return node.instances > 1 or node.learned.instances > 1.2 * node.learned.pages
+    return node.instances > 1 or node.learned.instances > _LISTED * node.learned.pages
 
 
 def _varying_prose(container: Node) -> float:
@@ -87,7 +91,7 @@ def _region(body: tuple[Node, ...]) -> tuple[Node, ...]:
     return body
 
 
-def _content(node: Node, pages_differ: bool) -> Iterator[Block]:
+def _content(node: Node, body_labels: set[str], pages_differ: bool) -> Iterator[Block]:
     slot = node.learned
     if not pages_differ:
         yield from node.blocks
@@ -99,7 +103,21 @@ def _content(node: Node, pages_differ: bool) -> Iterator[Block]:
             headings = (inner for inner in child.walk() if inner.tag in HEADINGS and node.tag != "body")
             yield from (block for heading in headings for block in heading.blocks)
         elif not (_is_frame(child) or _is_menu(child)):
-            yield from _content(child, pages_differ)
+            if child.label in body_labels or not _is_widget(child, pages_differ):
+                yield from _content(child, body_labels, pages_differ)
+
+
+def _is_widget(node: Node, pages_differ: bool) -> bool:
+    """Whether a box within the article has a constant caption, or lists records of several fields as comments do."""
+    if node.tag not in _BOXES:
+        return False
+
+    def slots(box: Node) -> list[Node]:
+        return [inner for inner in box.walk() if inner.distinct_texts]
+
+    boxes = (inner for inner in node.learned.walk() if inner.tag in (*_BOXES, "li"))
+    has_records = any(box.instances > _LISTED * box.pages and len(slots(box)) > 1 for box in boxes)
+    return has_records or (pages_differ and any(slot.recurring_share >= _TEMPLATE_NODE for slot in slots(node.learned)))
 
 
 def _is_menu(node: Node) -> bool:
@@ -113,7 +131,7 @@ def _is_menu(node: Node) -> bool:
 def _headline(paths: list[tuple[Node, ...]], region: tuple[Node, ...], first_place: int) -> list[Block]:
     """The last varying heading before the article: a top-level one outside the frame, or any right beside it."""
     found = []
-    for *_, parent in paths:
+    for *_, parent in (path for path in paths if path[-1].label not in _SITE_HEADERS or path[-1].learned.pages > 1):
         is_beside = parent in region[-2:-1]
         for child in parent.children:
             in_header = child.tag == "header" and (parent.tag != "body" or child.learned.pages > 1)

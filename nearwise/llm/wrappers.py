@@ -19,6 +19,9 @@ from nearwise.llm.page_tree import PROSE_TAGS, Block, Element
 _TRACKED_TEXTS, _TRACKED_CHILDREN = 32, 64
 _MOST_NODES = 2000
 
+_UNNAMED_CONTAINERS = ("div ", "table ", "tr ", "td ")
+_SHORTEST_UNNAMED_LIST = 4
+
 
 @dataclass(eq=False)
 class Node:
@@ -144,21 +147,22 @@ def _prose_last(node: Node | Element) -> str:
 
 
 def _positions(parents: list[Element]) -> list[list[Element]]:
-    """The children of the parents, grouped: prose by label, and layout elements where they repeat as a list does."""
-    if len(parents) > 1:
-        by_label: dict[str, list[Element]] = {}
-        for parent in parents:
-            for child in parent.children:
-                by_label.setdefault(child.label, []).append(child)
-        return sorted(by_label.values(), key=lambda group: _prose_last(group[0]))
-
-    def kind(child: Element) -> tuple:
-        is_anonymous = child.label.endswith(" ") and child.tag in ("div", "td", "tr", "table")
-        return child.label, frozenset(inner.label for inner in child.children) if is_anonymous else None
-
-    positions = []
-    for (_, shape), run in groupby(sorted(parents[0].children, key=_prose_last), kind):
+    """The children of the parents, grouped by label.
+
+    Unnamed containers of one parent are more likely the columns of a layout than a list. They stay
+    apart, unless they stand side by side and either hold only text or are many of one shape.
+    """
+
+    def shape(child: Element) -> tuple[str, frozenset[str]]:
+        return child.label, frozenset(inner.label for inner in child.children)
+
+    positions: dict[str | Element, list[Element]] = {}
+    for (label, inner_labels), run in groupby((child for parent in parents for child in parent.children), shape):
         run = list(run)
-        # Unnamed containers are more likely the columns of a layout than a list, unless there are many.
-        positions += [[child] for child in run] if shape and len(run) < 4 else [run]
-    return positions
+        if len(parents) > 1 or label not in _UNNAMED_CONTAINERS:
+            positions.setdefault(label, []).extend(run)
+        elif inner_labels and len(run) < _SHORTEST_UNNAMED_LIST:
+            positions |= {child: [child] for child in run}
+        else:
+            positions[run[0]] = run
+    return sorted(positions.values(), key=lambda group: _prose_last(group[0]))

@@ -13,7 +13,7 @@ from tests.llm.samples import prose, with_clashing_columns
 PAGES = "page_id long, url string, html string"
 LEGAL = prose(-1, 400)
 
-# In the last four layouts no tag or name says what is content; only comparing pages does.
+# After the first two layouts, no tag or name says what is content; only comparing pages does.
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><div class=ad>{advert}</div><main><article>"
     "<header><h1>{title}</h1></header>{body}<section id=comments>{comments}</section></article>"
@@ -25,6 +25,9 @@ LAYOUTS = {
     "<div class=x4>{body}<div class=x5>Please subscribe</div></div></div><div class=x6>{comments}</div>",
     "anonymous": "<div><div>{menu}</div><div><p>{legal}</p></div>"
     "<div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div></div>",
+    "boxes": "<div class=k>{menu}</div><div class=m><h1>{title}</h1>{body}<div class=n><h4>Promoted</h4>{advert}</div>"
+    "<div class=o>{comments}</div></div>",
+    "split": "<div class=k>{legal}</div><div class=m><h1>{title}</h1>{parts}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{legal}<tr><td>{advert}</table>",
     "lines": "<div class=a>{legal}</div><div class=b><h1>{title}</h1><div class=c>{lines}</div></div>"
     "<div class=d>{advert}</div>",
@@ -37,6 +40,7 @@ def page(layout, n):
         n=n,
         title=title,
         body="".join(f"<p>{text}</p>" for text in paragraphs),
+        parts="<div class=q>Keep reading</div>".join(f"<div class=p><p>{text}</p></div>" for text in paragraphs),
         lines="<br>".join(paragraphs),
         menu="<ul>" + "".join(f"<li><a href='/{item}'>{prose(n + item, 3)}</a>" for item in range(3 + n % 4)) + "</ul>",
         advert=prose(-n, 12),

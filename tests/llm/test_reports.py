@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from nearwise.llm import reports, reports_sql
 from nearwise.llm.corpus import read_corpus
+from tests.llm.samples import prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert not any(item in text for item in items for text in clean)
     assert re.search("[0-9a-f]{24}", " ".join(clean)) and not re.search("[0-9a-f]{24}", " ".join(redacted))
     assert len(" ".join(mixed).split()) == pytest.approx(1.5 * len(" ".join(redacted).split()), rel=0.02)
+
+
+@pytest.mark.parametrize("rows", [100, 0])
+def test_the_pipeline_takes_odd_rows_extra_columns_and_empty_tables(spark, tmp_path, rows):
+    texts = [prose(seed, 80) for seed in range(6)]
+    odd = [(1, None, None), (2, "", "a"), (None, texts[0], "a"), (3, texts[1], None), (3, texts[1], None)]
+    odd += [(4, texts[1], "b"), (5, texts[2], "b"), (6, prose(9, 100_000), "c")]
+    docs = spark.createDataFrame(odd[:rows], "doc_id long, text string, source string")
+    tables = {
+        "documents": docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars"),
+        "labels": spark.createDataFrame([(1, None, None), (None, 1, 0)][:rows], "doc_id long, quality int, toxic int"),
+        "benchmark": spark.createDataFrame([(None, texts[2]), (1, None)][:rows], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        with_clashing_columns(table.coalesce(1)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in mixed} == ({None, 1, 2, 3, 6} if rows else set())
+    assert all(row.key == "extra" and row.n_chars == (None if row.text is None else len(row.text)) for row in mixed)
