@@ -45,6 +45,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame in memory while several actions read it; lost partitions are recomputed."""
+    if frame.storageLevel.useMemory:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

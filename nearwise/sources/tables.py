@@ -113,7 +113,7 @@ class Table:
         """Make ``rows`` the whole content. ``partition_by`` is SQL for a whole number that is never null."""
         if not self._has_batch(batch):
             folders = self._write(rows, partition_by)
-            self._publish(rows, batch, folders=folders, partition_by=partition_by, properties=properties or {})
+            self._publish(rows.schema, batch, folders=folders, partition_by=partition_by, properties=properties or {})
         return self
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> Table:
@@ -122,7 +122,7 @@ class Table:
         if before.partition_by:
             raise ValueError(f"The table at {self.path} is partitioned, so it cannot take appends.")
         if not self._has_batch(batch):
-            self._publish(rows, batch, folders={**before.folders, **self._write(rows, None)})
+            self._publish(rows.schema, batch, folders={**before.folders, **self._write(rows, None)})
         return self
 
     def rewrite(self, rows: DataFrame, partitions: Collection[int], *, batch: int | None = None) -> Table:
@@ -130,7 +130,9 @@ class Table:
         if not self._has_batch(batch):
             before, replaced = self._manifest(), set(map(str, partitions))
             kept = {name: folder for name, folder in before.folders.items() if name not in replaced}
-            self._publish(rows, batch, folders=kept | self._write(rows, before.partition_by))
+            schema = T.StructType.fromJson(before.schema)
+            written = self._write(rows.select(*map(quote, schema.names)), before.partition_by)
+            self._publish(schema, batch, folders=kept | written)
         return self
 
     def upsert(
@@ -204,10 +206,10 @@ class Table:
         written = (entry for entry in Folder(self.spark, f"{self.path}/{name}").names() if entry.startswith(_PARTITION))
         return {entry.partition("=")[2]: f"{name}/{entry}" for entry in written}
 
-    def _publish(self, rows: DataFrame, batch: int | None, **changes) -> None:
+    def _publish(self, schema: T.StructType, batch: int | None, **changes) -> None:
         if batch is not None:
             changes["last_batch"] = batch
-        manifest = dataclasses.replace(self._latest(), schema=rows.schema.jsonValue(), **changes)
+        manifest = dataclasses.replace(self._latest(), schema=schema.jsonValue(), **changes)
         version = self.version + 1
         self._folder.publish_text(_manifest_name(version), json.dumps(dataclasses.asdict(manifest)))
         self._manifests = {version: manifest}
