@@ -27,7 +27,7 @@ _STEM_BYTES = range(4, 9)
 # Every term starts with this many made-up sightings, which keeps rare ones from explaining anything.
 _PRIOR_SIGHTINGS = 3.0
 _SUSPECTS_PER_DOCUMENT = 64
-_ROUNDS, _LEAST_STRENGTH = 150, 0.01
+_STEPS, _LEAST_STRENGTH = 150, 0.01
 
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -127,7 +127,7 @@ def _noisy_or(blamed: pa.Table, seen: np.ndarray, prior: np.ndarray) -> np.ndarr
     _, documents = np.unique(blamed["draw"].to_numpy(), return_inverse=True)
     terms, times = blamed["term"].to_numpy(), blamed["times"].to_numpy()
     strengths, unexplained = np.full(len(seen), 0.05), np.log(0.99)
-    for _ in range(_ROUNDS):
+    for _ in range(_STEPS):
         toxic = -np.expm1(unexplained + np.bincount(documents, times * np.log1p(-strengths)[terms]))
         blame = strengths * np.bincount(terms, times / toxic[documents], len(seen))
         strengths = (blame + _PRIOR_SIGHTINGS * prior) / (seen + _PRIOR_SIGHTINGS)
