@@ -20,8 +20,7 @@ from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.ranked import ranked_join
-from nearwise.plans.sizing import narrowed_to
-from nearwise.plans.workspace import materialize
+from nearwise.plans.sizing import narrowed_to, with_details
 
 
 def judge_record_requests(
@@ -33,10 +32,8 @@ def judge_record_requests(
     the first failure of: record (no field named), metric, paging, no_source, no_vector.
     """
     filled = requests.fillna({"metric": DEFAULT_METRIC, "row_limit": DEFAULT_LIMIT, "row_offset": 0})
-    resolved = materialize(_with_source_key(filled, table, key, fields))
     stored = [F.expr(_brief(table, name)).alias(f"_stored_{no}") for no, name in enumerate(fields.values())]
-    sources = narrowed_to(table, resolved.selectExpr(f"_source AS {quote(key)}"))
-    sources = sources.select(F.col(quote(key)).alias("_found"), *stored, well_formed_or_null(column).alias(column.name))
+    sources = table.select(F.col(quote(key)).alias("_source"), *stored, well_formed_or_null(column).alias(column.name))
     named = (_brief(requests, name) for name in fields)
     matched = " AND ".join(f"({value} IS NULL OR {value} = _stored_{no})" for no, value in enumerate(named))
     verdict = f"""CASE
@@ -47,7 +44,7 @@ def judge_record_requests(
         WHEN {quote(column.name)} IS NULL THEN 'no_vector'
         ELSE 'ok'
     END AS verdict"""
-    sourced = resolved.join(sources, F.expr("_source = _found"), "left")
+    sourced = with_details(_with_source_key(filled, table, key, fields), sources, "_source", sources.columns[1:])
     return sourced.selectExpr(*map(quote, requests.columns), quote(column.name), verdict)
 
 

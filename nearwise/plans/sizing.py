@@ -111,17 +111,24 @@ def settled(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
     return materialize(frame) if rows is None else hold(frame.sparkSession, rows, frame.schema)
 
 
+def worth_narrowing(table: DataFrame) -> bool:
+    """Whether the table exceeds one block. Joining a smaller one whole costs less than the job that narrows it."""
+    return estimated_bytes(table) > setting(table.sparkSession, BLOCK_BYTES)
+
+
 def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop table rows that match no row of ``wanted``, if that can be done without a shuffle."""
-    rows = collect_if_small(wanted.distinct())
+    """Drop table rows that match no row of ``wanted``, if that pays and can be done without a shuffle."""
+    rows = collect_if_small(wanted.distinct()) if worth_narrowing(table) else None
     return table if rows is None else semi_join(table, broadcast_rows(table.sparkSession, rows))
 
 
 def with_details(hits: DataFrame, table: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
     """Add columns of ``table`` to the rows that a search has found, so that only the winners' values travel."""
-    hits = materialize(hits)
-    found = narrowed_to(table.select(*map(quote, (key, *details))), hits.select(quote(key)))
-    return hits.join(found, key, "left").select(*map(quote, (*hits.columns, *details)))
+    table = table.select(*map(quote, (key, *details)))
+    if worth_narrowing(table):
+        hits = materialize(hits)
+        table = narrowed_to(table, hits.select(quote(key)))
+    return hits.join(table, key, "left").select(*map(quote, (*hits.columns, *details)))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -9,10 +9,12 @@ from nearwise import BIT, DENSE, HALF, GraphIndex, ListIndex, Table, VectorColum
 from nearwise.jobs import JOBS, features, indexing, loading, maintenance, serving, serving_sql, sql_terms
 from nearwise.jobs.indexing_sql import SPARSE_INDEX_UPDATE
 from nearwise.jobs.maintenance_sql import MERGE_VECTOR_CHANGES, REFRESH_SAVED_RESULTS, REFRESH_TENANT_CENTROIDS
+from nearwise.plans import sizing
+from nearwise.plans.sizing import BLOCK_BYTES
 from nearwise.plans.tiles import Pairing
-from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS
+from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_table
 from tests import brute_force, made_up
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,7 @@ def test_two_half_feeds_leave_the_merged_vectors_indexed(spark, awkward, awkward
 
 @pytest.mark.parametrize("job", [serving.nearest_dense_requests, serving.similar_to_requests])
 def test_titles_do_not_travel_with_the_searched_rows(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(sizing, "worth_narrowing", lambda _: True)
     visit, carried = Pairing.visit, set()
 
     def noting_columns(pairing, *arguments):
@@ -89,7 +92,15 @@ def test_titles_do_not_travel_with_the_searched_rows(spark, awkward_dir, monkeyp
         return visit(pairing, *arguments)
 
     monkeypatch.setattr(Pairing, "visit", noting_columns)
-    assert "title" in job(spark, awkward_dir).columns and carried and "string" not in carried
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, getattr(serving_sql, job.__name__.upper())))
+    assert carried and "string" not in carried
+
+
+def test_details_are_narrowed_to_the_winners_before_any_shuffle(spark, configure, sample_dir):
+    configure({BLOCK_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    articles = read_table(spark, sample_dir, "articles")
+    titled = sizing.with_details(articles.select("article_id").limit(3), articles, "article_id", ["title"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(titled) and titled.dropna().count() == 3
 
 
 @pytest.mark.parametrize(
