@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from nearwise.jobs import JOBS
+from nearwise.plans.workspace import temporary_steps
 from nearwise.session import build_session
 from nearwise.sources.tables import Output
 
@@ -20,7 +21,9 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
     job, spark = jobs[name], build_session(f"nearwise {name}")
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
-    Output(spark, out_dir).write("report", job(spark, data_dir, **options)).show(10, truncate=40)
+    with temporary_steps():
+        report = Output(spark, out_dir).write("report", job(spark, data_dir, **options))
+    report.show(10, truncate=40)
 
 
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:

@@ -16,7 +16,8 @@ from nearwise.functions.distances import similarity_of
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.operators.joins import nearest_join
 from nearwise.plans.cells import CellTree
-from nearwise.plans.sizing import lookup_side, settled, with_details
+from nearwise.plans.hot_keys import with_details
+from nearwise.plans.sizing import lookup_side, settled
 from nearwise.plans.top import top_k
 from nearwise.sources.tables import Table
 

@@ -32,7 +32,7 @@ from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.sizing import settled
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, temporary_steps
 
 DEFAULT_NEIGHBORS = 16
 DEFAULT_CONSTRUCTION_WIDTH = 64
@@ -80,13 +80,15 @@ class GraphIndex(SearchIndex):
             index.tree = index._store_tree(CellTree.learn(rows, key, column, (), spherical=index.directed, shape=shape))
             index.settings["lists"] = math.ceil(2 * max(1, rows.count()) / shard_rows)
         folders = math.ceil(math.sqrt(index.settings["lists"]))
-        index.publish(index._linked(materialize(index._listed(rows))), f"pmod({LIST_NO}, {2 * folders})")
+        with temporary_steps():
+            index.publish(index._linked(materialize(index._listed(rows))), f"pmod({LIST_NO}, {2 * folders})")
         return index
 
     @cached_property
     def tree(self) -> CellTree:
         return self._stored_tree()
 
+    @temporary_steps()
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
         """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed.
 

@@ -12,9 +12,9 @@ from nearwise.columns import COSINE, DEFAULT_LIMIT, DEFAULT_METRIC, L1, SPARSE,
 from nearwise.indexes.base import CANDIDATES_PER_RESULT, LIST_NO, SearchIndex, Wanted
 from nearwise.operators.clustering import assign, refine, seed_centroids
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.sizing import settled
+from nearwise.plans.sizing import held_if_small, settled
 from nearwise.plans.tiles import QUERIES, TABLE
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, temporary_steps
 
 DEFAULT_LISTS = 100
 DEFAULT_PROBES = 10
@@ -59,8 +59,9 @@ class ListIndex(SearchIndex):
     def centroids(self) -> DataFrame:
         """The centroids that belong to the published entries, whatever a later build has written."""
         stored = self.centroid_table.read(self.settings["centroid_version"])
-        return settled(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
+        return held_if_small(stored.select(LIST_NO, quote(self.column.name)), 2 * self.column.typical_bytes)
 
+    @temporary_steps()
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
         """Insert or replace one row per key, keeping the centroids. A row without a usable vector is removed.
 

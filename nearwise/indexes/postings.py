@@ -20,7 +20,7 @@ from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import SparseRows, decode
 from nearwise.plans.tiles import QUERIES, Pairing, gather
 from nearwise.plans.top import top_k
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, temporary_steps
 
 _BLOCK = "block_id"
 _BLOCK_ROWS = 4096
@@ -54,6 +54,7 @@ class PostingIndex(SearchIndex):
         index.publish(index._inverted(table))
         return index
 
+    @temporary_steps()
     def update(self, changes: DataFrame, *, batch: int | None = None) -> None:
         """Insert or replace one row per key. A row without a usable vector is removed.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearwise import functions as V
 from nearwise.columns import BIT, HALF, SPARSE, VectorColumn, declare
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import spread
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, MANUAL_EMBEDDING, read_table
 from nearwise.sources.tables import Output
@@ -113,12 +114,13 @@ def _checked(spark: SparkSession, data_dir: str, table: str, key: str, column: V
 def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
     """Every distinct link between stored articles, with the vectors of its ``source`` and ``target``.
 
-    Both joins follow a shuffle directly, so adaptive execution splits a much-linked article.
+    The links of a much-linked article are spread over tasks.
     """
-    links = spread(read_table(spark, data_dir, "article_links"), *_LINK).distinct()
+    logged = read_table(spark, data_dir, "article_links")
+    links = spread(logged, *_LINK).distinct()
     vectors = spread(read_table(spark, data_dir, "articles"), "article_id").select("article_id", vector)
     for end in _ENDS:
-        links = links.join(vectors.toDF(f"{end}_id", end), f"{end}_id")
+        links = salted_join(links, vectors.toDF(f"{end}_id", end), f"{end}_id", counted=logged)
     return links
 
 

@@ -15,6 +15,7 @@ from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.operators.refinements import diversify, feedback_queries, fuse_rankings
 from nearwise.operators.tastes import latest_votes, recommend, tastes
 from nearwise.operators.totals import position_statistics
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.ranked import ranked_join
 from nearwise.plans.sizing import spread
 from nearwise.plans.tiles import QUERIES, TABLE
@@ -82,7 +83,7 @@ def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten published articles of every saved search, each ranked by its best passage."""
     searches = read_table(spark, data_dir, "saved_searches", "search_id", "embedding")
     published = read_table(spark, data_dir, "articles", "article_id", "published").filter("published")
-    passages = read_table(spark, data_dir, "passages").join(published, "article_id", "left_semi")
+    passages = salted_join(read_table(spark, data_dir, "passages"), published, "article_id", "left_semi")
     return nearest_join(searches, passages, "search_id", "passage_id", one_per="article_id")
 
 

@@ -24,7 +24,8 @@ from nearwise.operators.requests import (
     judge_requests,
     rejections,
 )
-from nearwise.plans.sizing import narrowed_to, with_details
+from nearwise.plans.hot_keys import with_details
+from nearwise.plans.sizing import narrowed_to
 from nearwise.plans.workspace import cached, materialize, side_by_side
 from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_table
 from nearwise.sources.tables import Output

@@ -2,7 +2,7 @@
 
 Each handles the files that have arrived since its last run in the same output folder, then stops
 and returns its table. Repeats and late rows may come after any delay, so no watermark is set and
-state is kept for good; on a cluster, keep it in RocksDB, as ``nearwise.session`` does.
+state is kept for good: in RocksDB, unless the session names another store.
 """
 
 from __future__ import annotations

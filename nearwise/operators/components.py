@@ -12,7 +12,7 @@ from nearwise.kernels.forests import Forest
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.sizing import BLOCK_BYTES, setting
 from nearwise.plans.tiles import gather
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, materialize_result
 
 _LINK_BYTES = 16
 
@@ -26,9 +26,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").filter("node != root")
     block = max(2, setting(links.sparkSession, BLOCK_BYTES) // _LINK_BYTES)
     tasks = links.count() // block + 1
-    links = _flatten(links, block, tasks)
+
+    def contract(forests: DataFrame) -> DataFrame:
+        return _flatten(_small_star(materialize(_large_star(forests))), block, tasks)
+
+    links = materialize(_flatten(links, block, tasks))
     while not _is_settled(links):
-        links = _flatten(_small_star(materialize(_large_star(links))), block, tasks)
+        links = materialize_result(contract, links)
     return links
 
 
@@ -42,9 +46,8 @@ def _flatten(links: DataFrame, block: int, tasks: int) -> DataFrame:
             yield from forest.table().select(["node", "root"]).cast(pairs.schema).to_batches()
 
     # Links that lie together tend to share nodes, so blocks are formed without a shuffle. They depend on
-    # arrival order, so their forests are written before any further step.
-    flattened = links.coalesce(tasks).mapInArrow(forests, links.schema)
-    return materialize(flattened.filter("node != root"))
+    # arrival order, so their forests must be written before any further step.
+    return links.coalesce(tasks).mapInArrow(forests, links.schema).filter("node != root")
 
 
 def _lowest(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearwise.columns import VectorColumn, quote
 from nearwise.operators.changes import valid_changes
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.workspace import materialize
 
 PERIOD = VALID_FROM, VALID_UNTIL = ("valid_from", "valid_until")
@@ -25,7 +26,8 @@ def row_history(
     """
     kept = [quote(name) for name in table.columns if name not in replaced]
     changes = valid_changes(feed, column).select("change_id", "op", "changed_at", *map(quote, (key, *replaced)))
-    changes = changes.join(table.select(*kept), key, "left").filter("updated_at IS NULL OR changed_at > updated_at")
+    changes = salted_join(changes, table.select(*kept), key, "left", counted=feed)
+    changes = changes.filter("updated_at IS NULL OR changed_at > updated_at")
     changes = materialize(changes.withColumn("_hour", F.expr("floor(unix_seconds(changed_at) / 3600)")))
 
     # A key may change very often, so its changes are ordered hour by hour, and its hours apart.

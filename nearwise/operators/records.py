@@ -18,9 +18,10 @@ from nearwise.functions.validity import well_formed_or_null
 from nearwise.kernels.exclusions import LacksFlag, MatchesRecord
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
+from nearwise.plans.hot_keys import with_details
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.ranked import ranked_join
-from nearwise.plans.sizing import narrowed_to, with_details
+from nearwise.plans.sizing import narrowed_to
 
 
 def judge_record_requests(

@@ -11,6 +11,7 @@ from nearwise.columns import DEFAULT_LIMIT, VectorColumn, quote
 from nearwise.kernels.exclusions import Listed
 from nearwise.operators.joins import describe_ranking
 from nearwise.operators.totals import vector_totals
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.ranked import ranked_join
 from nearwise.plans.sizing import block_rows, lookup_side
 from nearwise.plans.workspace import materialize
@@ -27,7 +28,7 @@ def latest_votes(reactions: DataFrame) -> DataFrame:
 
 def tastes(votes: DataFrame, articles: DataFrame, column: VectorColumn) -> DataFrame:
     """Per reader who likes an article with a well-formed vector: ``n_liked`` and their mean, ``taste``."""
-    liked = votes.filter("liked").join(articles.select("article_id", quote(column.name)), "article_id")
+    liked = salted_join(votes.filter("liked"), articles.select("article_id", quote(column.name)), "article_id")
     totals = vector_totals(liked, READER, column).filter("n_vectors > 0")
     return totals.selectExpr(*READER, "n_vectors AS n_liked", "vector_mean AS taste")
 
@@ -51,8 +52,9 @@ def recommend(
         placed = frame.join(blocks, "tenant_id").withColumn("_block", F.expr("pmod(xxhash64(article_id), _blocks)"))
         return placed.drop("_blocks")
 
-    seen = in_blocks(reactions.filter("reader_id IS NOT NULL").select(*VOTE))
-    seen = seen.join(rows, ["tenant_id", "article_id"], "left_semi")
+    owners = rows.selectExpr("article_id", "tenant_id AS _owner")
+    seen = salted_join(reactions.filter("reader_id IS NOT NULL").select(*VOTE), owners, "article_id")
+    seen = in_blocks(seen.filter("tenant_id = _owner"))
     seen = seen.groupBy(*READER, "_block").agg(F.collect_set("article_id").alias("_seen"))
     every_block = "explode(sequence(0, _blocks - 1)) AS _block"
     visits = profiles.join(blocks, "tenant_id").selectExpr(*READER, "taste", every_block)

@@ -24,7 +24,7 @@ from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
 from nearwise.plans.centroids import group_centroids
 from nearwise.plans.grid import hash_sql
-from nearwise.plans.sizing import lookup_side, settled
+from nearwise.plans.sizing import held_if_small, lookup_side, settled
 from nearwise.plans.tiles import TABLE, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
@@ -119,7 +119,7 @@ class CellTree:
     def with_stacked(self, stacked: DataFrame, depth: int) -> CellTree:
         """This tree with the levels of a stored one."""
         levels = (stacked.filter(f"level = {no}").drop("level") for no in range(depth))
-        return replace(self, levels=tuple(settled(level, self._centroid_bytes) for level in levels))
+        return replace(self, levels=tuple(held_if_small(level, self._centroid_bytes) for level in levels))
 
     def route(self, table: DataFrame, reach: Reach, *, written: bool = False) -> DataFrame:
         """Every row once for its own cell and once for each cell in reach.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -111,6 +110,12 @@ def settled(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
     return materialize(frame) if rows is None else hold(frame.sparkSession, rows, frame.schema)
 
 
+def held_if_small(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """A stored table, held locally if small and else read where it lies."""
+    rows = collect_if_small(stored, row_bytes)
+    return stored if rows is None else hold(stored.sparkSession, rows, stored.schema)
+
+
 def worth_narrowing(table: DataFrame) -> bool:
     """Whether the table exceeds one block. Joining a smaller one whole costs less than the job that narrows it."""
     return estimated_bytes(table) > setting(table.sparkSession, BLOCK_BYTES)
@@ -122,15 +127,6 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table if rows is None else semi_join(table, broadcast_rows(table.sparkSession, rows))
 
 
-def with_details(hits: DataFrame, table: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
-    """Add columns of ``table`` to the rows that a search has found, so that only the winners' values travel."""
-    table = table.select(*map(quote, (key, *details)))
-    if worth_narrowing(table):
-        hits = materialize(hits)
-        table = narrowed_to(table, hits.select(quote(key)))
-    return hits.join(table, key, "left").select(*map(quote, (*hits.columns, *details)))
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -7,12 +7,16 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The steps written inside the innermost ``temporary_steps`` block, if there is one.
+_TEMPORARY: ContextVar[list[_Step] | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -31,15 +35,55 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Step:
+    """A frame written to a new folder of its own, and read back as ``rows``."""
+
+    def __init__(self, frame: DataFrame):
+        self._spark = frame.sparkSession
+        self._folder = fresh_folder(self._spark, "step")
+        frame.write.parquet(self._folder)
+        self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write the frame to the shared folder and read it back.
 
     This cuts its lineage, computes it once for all readers, and shows Spark its true size.
     """
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "step")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _enlist(_Step(frame))
+
+
+def materialize_result(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """``materialize(build(*arguments))``, after which the steps that ``build`` wrote on the way are removed."""
+    with temporary_steps():
+        result = _Step(build(*arguments))
+    return _enlist(result)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block when it ends. No frame that reads it may outlive the block.
+
+    Also works as a decorator, for functions that store their result elsewhere.
+    """
+    steps: list[_Step] = []
+    outer = _TEMPORARY.set(steps)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for step in steps:
+            step.remove()
+
+
+def _enlist(step: _Step) -> DataFrame:
+    if (steps := _TEMPORARY.get()) is not None:
+        steps.append(step)
+    return step.rows
 
 
 @contextmanager
@@ -58,7 +102,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(_in_session(spark, action)) for action in actions]
+        running = [pool.submit(copy_context().run, _in_session(spark, action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from nearwise.plans.workspace import cached
+from nearwise.plans.workspace import cached, temporary_steps
+from nearwise.session import ROCKSDB, STATE_STORE
 from nearwise.sources.files import Folder
 
 BatchHandler = Callable[[DataFrame, int | None], object]
@@ -23,6 +25,7 @@ def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str, *, output_mo
     Progress and state live in ``checkpoint``. After a stop, Spark replays the unfinished batch under
     the same number, so a handler that gives the number to its table writes repeats nothing. If
     nothing has ever arrived, the handler gets an empty batch without a number, to create its tables.
+    Intermediate tables last only as long as their batch.
     """
     spark = stream.sparkSession
     view = f"batch_{uuid.uuid4().hex}"
@@ -33,7 +36,7 @@ def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str, *, output_mo
         # Coalescing drops the sort order of a stateful step, which Spark's cache cannot take over.
         batch.coalesce(_MOST_TASKS).createOrReplaceGlobalTempView(view)
         try:
-            with cached(spark.table(f"global_temp.{view}")) as rows:
+            with temporary_steps(), cached(spark.table(f"global_temp.{view}")) as rows:
                 # State is committed only once every partition has been read, even on a replay.
                 count = rows.count()
                 _LOG.info("Handling batch %d of %s: %d rows", number, checkpoint, count)
@@ -42,6 +45,21 @@ def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str, *, output_mo
             spark.catalog.dropGlobalTempView(view)
 
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    with _state_on_disk(spark):
+        query = writer.start(checkpointLocation=checkpoint)
+    query.awaitTermination()
     if not Folder(spark, f"{checkpoint}/commits").names():
         handle(spark.createDataFrame([], stream.schema), None)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, off the heap, unless the session names another store."""
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)

@@ -10,6 +10,7 @@ from nearwise.jobs import JOBS, features, indexing, loading, maintenance, servin
 from nearwise.jobs.indexing_sql import SPARSE_INDEX_UPDATE
 from nearwise.jobs.maintenance_sql import MERGE_VECTOR_CHANGES, REFRESH_SAVED_RESULTS, REFRESH_TENANT_CENTROIDS
 from nearwise.plans import sizing
+from nearwise.plans.hot_keys import with_details
 from nearwise.plans.sizing import BLOCK_BYTES
 from nearwise.plans.tiles import Pairing
 from nearwise.sources.catalog import ARTICLE_VECTORS, EMBEDDING, FINGERPRINT, IMAGE_EMBEDDING, KEYWORDS, read_table
@@ -99,7 +100,7 @@ def test_titles_do_not_travel_with_the_searched_rows(spark, awkward_dir, monkeyp
 def test_details_are_narrowed_to_the_winners_before_any_shuffle(spark, configure, sample_dir):
     configure({BLOCK_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     articles = read_table(spark, sample_dir, "articles")
-    titled = sizing.with_details(articles.select("article_id").limit(3), articles, "article_id", ["title"])
+    titled = with_details(articles.select("article_id").limit(3), articles, "article_id", ["title"])
     assert "BroadcastHashJoin LeftSemi" in plan_of(titled) and titled.dropna().count() == 3
 
 
