@@ -7,9 +7,11 @@ A data folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearwise.llm.frames import numbered
+
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 
@@ -34,5 +36,5 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """``source, weight``: sources in code point order, null last, weigh 5, 2, 1, 5, 2, 1 and so on."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(_SOURCE_WEIGHTS)[place % len(_SOURCE_WEIGHTS)])
+    sources = numbered(docs.select("source").distinct(), F.asc_nulls_last("source"), "place")
+    return sources.select("source", F.lit(_SOURCE_WEIGHTS)[F.col("place") % len(_SOURCE_WEIGHTS)].alias("weight"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearwise.plans.sizing import fits_broadcast, row_bytes_sql
+from nearwise.plans.workspace import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +23,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored.sparkSession, total, 1) else stored
 
 
+def numbered(frame: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add each row's place from 0 in an order without ties. A task numbers one range; only their sizes are fetched."""
+    ranges = materialize(frame.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{place}L' for place in starts)})[_range]")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
+    return ranges.withColumn(name, start + within).drop("_range")
+
+
 def document_key() -> Column:
     """A key that is never null: ``doc_id``, or a hash of the text for a row without one."""
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))

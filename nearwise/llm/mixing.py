@@ -4,7 +4,9 @@ A source's target fixes how often each of its documents is taken on average, say
 part is certain. The fractions are settled in duels: two documents pool their undecided words, and
 chance moves them to one side until one document is fully in or out. A duel changes neither the pooled
 words nor anyone's expectation, so a source lands on its target where independent draws would scatter.
-The survivors of small groups of duels meet in the next level of a tree. Built-in functions only.
+The survivors of small groups of duels meet in the next level of a tree. The last survivor tends to be a
+long document, so those that are a large part of their source are settled first, and the others make up
+the difference. Built-in functions only.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearwise.llm.frames import WORD, broadcast_if_small, document_key
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, materialize_result
+
+# A document is heavy if this many of its size would exceed its source, which therefore has fewer than that.
+_MOST_HEAVY = 32
 
 
 def plan_mix(
@@ -93,44 +98,63 @@ def _decide(
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     units = docs.groupBy(_unit().alias("unit"), "doc_id", _origin(), size.alias("size"))
     units = materialize(units.agg(F.count("*").alias("n_rows")))
-    sources = materialize(_targets(units, weights, total_share, max_copies))
+    sources = materialize_result(_targets, units, weights, total_share, max_copies)
     most_units = sources.agg(F.max("n_units")).first()[0] or 0
     units = units.join(broadcast_if_small(sources), "origin")
 
-    words = F.col("size") * F.col("n_rows")
-    undecided = units.filter("size > 0 AND rate > floor(rate)").select(
-        "origin",
-        F.pmod(F.xxhash64("unit", F.lit(seed)), F.ceil(F.col("n_units") / fan_in)).alias("node"),
-        F.struct("unit", words.alias("words"), (words * (F.col("rate") % 1)).alias("mass")).alias("survivor"),
-    )
-    winners = materialize(_round_up_tree(undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1)))
+    undecided = units.filter("size > 0 AND rate > floor(rate)")
+    undecided = undecided.withColumns({"words": F.expr("size * n_rows"), "chance": F.expr("rate % 1")})
+    winners = materialize_result(_winners, undecided, most_units, seed, fan_in).withColumn("extra", F.lit(1))
     decided = units.join(broadcast_if_small(winners), "unit", "left")
     return decided.withColumn("copies", F.expr("int(floor(rate)) + zeroifnull(extra)"))
 
 
 def _targets(units: DataFrame, weights: DataFrame, total_share: float, max_copies: int) -> DataFrame:
-    """One row per source with its target and ``rate``, the mean number of copies.
-
-    Sources fill up in the order of room per weight. Supposing that all before it are full gives each
-    a level of words per weight; no supposition overshoots the true level, so it is the highest of them.
-    """
+    """One row per source with its target and ``rate``, the mean number of copies."""
     sizes = units.groupBy("origin").agg(F.expr("sum(size * n_rows) AS source_size"), F.expr("count(*) AS n_units"))
     positive = weights.filter("weight > 0").groupBy(_origin()).agg(F.expr("double(max(weight)) AS weight"))
-    sources = sizes.join(positive, "origin", "left").withColumn("room", F.col("source_size") * float(max_copies))
-
-    filling = Window.orderBy((F.col("room") / F.col("weight")).asc_nulls_last(), "origin")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everyone) * float(total_share) - F.zeroifnull(F.sum("room").over(earlier))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(earlier))
-    sources = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least("room", F.zeroifnull(F.col("weight") * F.max("level").over(everyone)))
-    sources = sources.select("origin", "source_size", "n_units", target.alias("target"))
-    return sources.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
-
-
-def _round_up_tree(undecided: DataFrame, most_units: int, seed: int, fan_in: int) -> DataFrame:
-    """The units that get one more copy. Each level leaves one survivor per node; a source's last is rounded."""
+    sources = sizes.join(positive, "origin", "left").fillna(0.0, "weight")
+    sources = materialize(sources.withColumn("room", F.col("source_size") * max_copies))
+    sources = sources.withColumn("target", F.least("room", F.col("weight") * _words_per_weight(sources, total_share)))
+    rate = F.zeroifnull(F.try_divide("target", "source_size"))
+    return sources.select("origin", "source_size", "n_units", "target", rate.alias("rate"))
+
+
+def _words_per_weight(sources: DataFrame, total_share: float) -> float:
+    """The level to which sources fill. Each pass reshares what the full ones cannot take, until no other fills up."""
+    level, known_full = 0.0, None
+    while True:
+        is_full = F.col("weight") * level >= F.col("room")
+        words_left = F.sum("source_size") * float(total_share) - F.sum(F.when(is_full, F.col("room")).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, F.col("weight")))
+        n_full, raised = sources.agg(F.count_if(is_full), F.try_divide(words_left, weight_left)).first()
+        if n_full == known_full or raised is None:
+            return level
+        level, known_full = max(level, raised), n_full
+
+
+def _winners(undecided: DataFrame, most_units: int, seed: int, fan_in: int) -> DataFrame:
+    """The units that get one more copy. Heavy ones duel first, and the light ones make up for their rounding."""
+    is_heavy = F.col("words") * _MOST_HEAVY > F.col("source_size")
+    heavy, light = undecided.filter(is_heavy).withColumn("n_units", F.lit(_MOST_HEAVY)), undecided.filter(~is_heavy)
+    heavy_winners, owed = _round_up_tree(heavy, _MOST_HEAVY, seed, fan_in)
+    shifts = light.groupBy("origin").agg(F.sum("words").alias("words")).join(owed, "origin")
+    shifts = broadcast_if_small(materialize(shifts.selectExpr("origin", "owed / words AS shift")))
+    shifted = F.expr("greatest(0D, least(1D, chance + zeroifnull(shift)))")
+    light = light.join(shifts, "origin", "left").withColumn("chance", shifted)
+    return heavy_winners.union(_round_up_tree(light, most_units, seed, fan_in)[0])
+
+
+def _round_up_tree(units: DataFrame, most_units: int, seed: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+    """The units that win their ``chance``, and the words that each source is then still ``owed``.
+
+    Each level leaves one survivor per node, and a source's last is rounded.
+    """
+    undecided = units.select(
+        "origin",
+        F.pmod(F.xxhash64("unit", F.lit(seed)), F.ceil(F.col("n_units") / fan_in)).alias("node"),
+        F.struct("unit", "words", F.expr("words * chance AS mass")).alias("survivor"),
+    )
     winners, level, nodes = [], 0, most_units
     while nodes > 1:
         unit = F.col("survivor.unit")
@@ -141,8 +165,9 @@ def _round_up_tree(undecided: DataFrame, most_units: int, seed: int, fan_in: int
         winners.append(settled.select(F.explode("outcome.winners").alias("unit")))
         undecided = settled.selectExpr("origin", f"node DIV {fan_in} AS node", "outcome.survivor")
         level, nodes = level + 1, -(-nodes // fan_in)
-    winners.append(undecided.filter("2 * survivor.mass >= survivor.words").select("survivor.unit"))
-    return reduce(DataFrame.union, winners)
+    last = undecided.select("origin", "survivor.*").withColumn("wins", F.expr("2 * mass >= words"))
+    winners.append(last.filter("wins").select("unit"))
+    return reduce(DataFrame.union, winners), last.selectExpr("origin", "mass - IF(wins, words, 0) AS owed")
 
 
 def _duels(entrants: Column) -> Column:

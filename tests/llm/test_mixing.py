@@ -41,6 +41,24 @@ def test_each_source_lands_within_half_a_document_of_its_capped_target(docs):
     assert all(abs(row.copies - row.target / row.source_size) < 1 for row in rows)
 
 
+def test_short_documents_make_up_for_one_that_is_a_third_of_its_source(spark):
+    rows = [(n, "w " * (1000 if n < 4 else 10), f"source {n % 4}") for n in range(804)]
+    weights = {f"source {n}": 1 for n in range(4)}
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA), weights, total_share=1.5)
+    assert [taken for _, taken in plan.groupBy("source").sum("taken").collect()] == pytest.approx([4500] * 4, abs=5)
+
+
+def test_many_sources_are_numbered_and_filled_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {f"{n:03}": 1 + n**3 % 997 // (1 + n % 40) for n in range(400)}
+    rows = [(n, "w " * size, source) for n, (source, size) in enumerate(reversed(sizes.items()))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = plan_mix(docs, source_weights(docs), total_share=1.5)
+    weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sizes)}
+    expected = shared_out(sizes, weights, 1.5 * sum(sizes.values()))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_long_and_short_documents_have_the_same_chance(spark):
     docs = spark.createDataFrame([(n, "w " * (1, 40)[n % 2], "only") for n in range(8000)], SCHEMA)
     rates = plan_mix(docs, {"only": 1}, total_share=0.3).groupBy("size").avg("copies").collect()
