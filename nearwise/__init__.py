@@ -16,6 +16,7 @@ from nearwise.operators.radius import radius_groups, radius_pairs
 from nearwise.operators.search import SearchSettings, nearest, similar_to, within_distance
 from nearwise.operators.sparse_pairs import sparse_cosine_pairs
 from nearwise.operators.totals import vector_totals
+from nearwise.plans.workspace import temporary_steps
 from nearwise.sources.tables import Table
 
 __version__ = "0.2.0"
@@ -51,6 +52,7 @@ __all__ = [
     "similar_to",
     "similar_to_join",
     "sparse_cosine_pairs",
+    "temporary_steps",
     "vector_columns",
     "vector_index",
     "vector_totals",

@@ -30,7 +30,7 @@ from nearwise.operators.totals import centroids as mean_vectors
 from nearwise.plans.centroids import group_centroids
 from nearwise.plans.sizing import collect_if_small, hold, settled
 from nearwise.plans.tiles import QUERIES, TABLE, Pairing
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, materialize_result, temporary_steps
 
 _SUMS = T.StructType().add("centroid", T.IntegerType()).add("sums", T.ArrayType(T.DoubleType()))
 
@@ -82,6 +82,7 @@ def refine(
     return centroids
 
 
+@temporary_steps()
 def _step_by_broadcast(
     table: DataFrame, centroids: DataFrame, key: str, centroid_key: str, column: VectorColumn, metric: str
 ) -> tuple[DataFrame, float]:
@@ -128,10 +129,16 @@ def _step_by_joins(
     if column.kind == BIT:
         as_point = F.split(vector, "").cast("array<float>")
         as_centroid = F.expr(_majority_sql(vector))
-    members = materialize(assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES))
-    means = materialize(mean_vectors(members.withColumn(column.name, as_point), [centroid_key], dense))
+
+    def summarize() -> DataFrame:
+        members = materialize(assign(table, centroids, key, centroid_key, column, metric=metric, carry=QUERIES))
+        distances = members.groupBy(quote(centroid_key)).agg(F.sum("distance").alias("distance"))
+        points = members.withColumn(column.name, as_point)
+        return distances.join(mean_vectors(points, [centroid_key], dense), centroid_key, "left")
+
+    means = materialize_result(summarize)
+    total = means.agg(F.zeroifnull(F.sum("distance"))).first()[0]
     if metric == COSINE:
         means = means.filter(has_direction(dense))
     moved = centroids.join(means.select(quote(centroid_key), as_centroid.alias("_moved")), centroid_key, "left")
-    total = members.agg(F.zeroifnull(F.sum("distance"))).first()[0]
     return moved.selectExpr(quote(centroid_key), f"coalesce(_moved, {vector}) AS {vector}"), total

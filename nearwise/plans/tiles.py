@@ -23,6 +23,7 @@ from nearwise.columns import quote
 from nearwise.kernels.tile import Tile
 from nearwise.plans.grid import AS_QUERY, AS_ROW, TILE, Grid, TileShape
 from nearwise.plans.sizing import block_rows, collect_if_small
+from nearwise.plans.workspace import share
 
 QUERIES, TABLE = "queries", "table"
 
@@ -92,7 +93,7 @@ class Pairing:
 
     def _scan(self, large: DataFrame, row_bytes: int, small: pa.Table, emit: Callable, schema: StructType) -> DataFrame:
         size = block_rows(large.sparkSession, row_bytes)
-        shared = large.sparkSession.sparkContext.broadcast(small.combine_chunks())
+        shared = share(large.sparkSession, small.combine_chunks())
         on, small_asks = tuple(self.on), self.small == QUERIES
 
         def scan_against_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

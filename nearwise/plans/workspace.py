@@ -6,16 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The steps written inside the innermost ``temporary_steps`` block, if there is one.
-_TEMPORARY: ContextVar[list[_Step] | None] = ContextVar("temporary_steps", default=None)
+# What the innermost ``temporary_steps`` block, if there is one, has to release.
+_TEMPORARY: ContextVar[ExitStack | None] = ContextVar("temporary_steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,36 +54,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts its lineage, computes it once for all readers, and shows Spark its true size.
     """
-    return _enlist(_Step(frame))
+    return materialize_result(lambda: frame)
 
 
 def materialize_result(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """``materialize(build(*arguments))``, after which the steps that ``build`` wrote on the way are removed."""
     with temporary_steps():
         result = _Step(build(*arguments))
-    return _enlist(result)
+    _release_with_block(result.remove)
+    return result.rows
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value whose size has been checked."""
+    shared = spark.sparkContext.broadcast(value)
+    _release_with_block(shared.destroy)
+    return shared
 
 
 @contextmanager
 def temporary_steps() -> Iterator[None]:
-    """Remove what ``materialize`` writes inside the block when it ends. No frame that reads it may outlive the block.
+    """When the block ends, release what ``materialize`` and ``share`` made in it. No reader of those may outlive it.
 
     Also works as a decorator, for functions that store their result elsewhere.
     """
-    steps: list[_Step] = []
-    outer = _TEMPORARY.set(steps)
-    try:
+    with ExitStack() as releases:
+        releases.callback(_TEMPORARY.reset, _TEMPORARY.set(releases))
         yield
-    finally:
-        _TEMPORARY.reset(outer)
-        for step in steps:
-            step.remove()
 
 
-def _enlist(step: _Step) -> DataFrame:
-    if (steps := _TEMPORARY.get()) is not None:
-        steps.append(step)
-    return step.rows
+def _release_with_block(release: Callable[[], None]) -> None:
+    if (releases := _TEMPORARY.get()) is not None:
+        releases.callback(release)
 
 
 @contextmanager

@@ -2,8 +2,8 @@
 
 import pytest
 
-from nearwise import GraphIndex, ListIndex
-from nearwise.plans.workspace import CHECKPOINT_DIR, materialize, materialize_result, side_by_side, temporary_steps
+from nearwise import GraphIndex, ListIndex, temporary_steps
+from nearwise.plans.workspace import CHECKPOINT_DIR, materialize, materialize_result, share, side_by_side
 from nearwise.session import ROCKSDB, STATE_STORE
 from nearwise.sources.files import Folder
 from nearwise.streaming.batches import drain
@@ -26,6 +26,13 @@ def test_a_block_removes_its_own_steps_from_any_thread_even_after_an_error(spark
     assert new_steps() == 1 and earlier.count() == 3
 
 
+def test_a_block_destroys_only_its_own_broadcasts(spark):
+    earlier = share(spark, [1])
+    with temporary_steps():
+        own = share(spark, [2])
+    assert earlier._jbroadcast.isValid() and not own._jbroadcast.isValid()
+
+
 def test_a_result_outlives_its_steps_but_not_an_outer_block(spark, new_steps):
     with temporary_steps():
         result = materialize_result(lambda size: materialize(materialize(spark.range(size))), 5)
