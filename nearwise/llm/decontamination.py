@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.llm.frames import bind, broadcast_if_small, document_key, indices
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, materialize_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -43,7 +43,7 @@ def find_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no item."""
-    leaked = materialize(_leaks(docs, benchmark, shingle_words, min_percent).select("key").distinct())
+    leaked = materialize_result(lambda: _leaks(docs, benchmark, shingle_words, min_percent).select("key").distinct())
     return docs.join(broadcast_if_small(leaked), document_key() == leaked["key"], "left_anti")
 
 

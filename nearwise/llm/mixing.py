@@ -65,8 +65,12 @@ def mix_sources(
 
     ``copy_no`` counts a row's copies from 1 and replaces any column of that name.
     """
-    units = _decide(docs, weights, total_share, max_copies, seed, fan_in)
-    taken = broadcast_if_small(materialize(units.filter("copies > 0").select("unit", "copies")))
+
+    def decisions() -> DataFrame:
+        units = _decide(docs, weights, total_share, max_copies, seed, fan_in)
+        return units.filter("copies > 0").select("unit", "copies")
+
+    taken = broadcast_if_small(materialize_result(decisions))
     joined = docs.select(F.struct("*").alias("row"), _unit().alias("unit")).join(taken, "unit")
     copies = joined.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
     return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")

@@ -22,7 +22,7 @@ from nearwise.llm.shingles import ShingleSets
 from nearwise.operators.components import component_roots
 from nearwise.plans.lookups import join_summary
 from nearwise.plans.sizing import deal_out, shuffle_tasks
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize, materialize_result
 
 # A block is a task's fair share of the work, within these numbers of shingles. Short documents count
 # as _LEAST_WEIGHT shingles, which also bounds a tile's matrix of pairs.
@@ -65,7 +65,9 @@ def find_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
     """One whole row of ``docs`` for each group of ``find_near_duplicates``. Rows without an id stay."""
-    affected = materialize(find_near_duplicates(docs, forest).filter("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    affected = materialize_result(
+        lambda: find_near_duplicates(docs, forest).filter("NOT kept OR n_rows > 1").select("doc_id", "kept")
+    )
     affected = broadcast_if_small(affected)
     repeated = docs.join(affected.filter("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti").unionByName(repeated)

@@ -13,6 +13,7 @@ from nearwise.llm.network import Network
 from nearwise.llm.random_indexing import WordVectors
 from nearwise.llm.text import slabs
 from nearwise.llm.training import FEATURE_SCHEMA, collect_examples, feature_batch, probability, training_sample
+from nearwise.plans.workspace import temporary_steps
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class QualityModel:
         return self.network.probabilities(self.vectors.pool(texts))
 
 
+@temporary_steps()
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,

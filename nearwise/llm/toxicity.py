@@ -20,6 +20,7 @@ from nearwise.llm.insult_lexicon import TermTable, Vocabulary, learn_lexicon, se
 from nearwise.llm.text import slabs
 from nearwise.llm.training import FEATURE_SCHEMA, collect_examples, feature_batch, probability, sigmoid, training_sample
 from nearwise.llm.transducers import ArcTable
+from nearwise.plans.workspace import temporary_steps
 
 # What holds without labels: the logarithms of the grammar's five factors, then the curve's slopes for
 # the logarithms of the clause total and of the text's length, and its offset.
@@ -90,6 +91,7 @@ class ToxicityModel:
         return positions, symbols, strengths
 
 
+@temporary_steps()
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 40_000, max_terms: int = 50_000
 ) -> ToxicityModel:
