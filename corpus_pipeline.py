@@ -15,7 +15,7 @@ from nearwise.llm.mixing import mix_sources
 from nearwise.llm.near_duplicates import drop_near_duplicates
 from nearwise.llm.quality import filter_quality, train_quality
 from nearwise.llm.secret_scan import redact_secrets
-from nearwise.plans.workspace import materialize
+from nearwise.plans.workspace import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` of a data folder."""
     docs = corpus.read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(stage, spark, docs, sf_dir)
     return docs
 
 
