@@ -18,6 +18,7 @@ from nearwise.indexes.base import SearchIndex
 from nearwise.indexes.lists import DEFAULT_LISTS, DEFAULT_PROBES
 from nearwise.jobs.common import HIT, MATCH_RADIUS, articles_for_passes
 from nearwise.operators.changes import invalid_changes
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.top import first_per
 from nearwise.plans.workspace import materialize, side_by_side
 from nearwise.sources.catalog import EMBEDDING, KEYWORDS, read_table
@@ -146,10 +147,9 @@ def sparse_index_update(spark: SparkSession, data_dir: str, out_dir: str | None
     The newest upload so far is recorded beside the index, so an older one in a later run changes nothing.
     """
     index = _opened(PostingIndex, spark, data_dir, out_dir, "keywords")
+    uploads = read_table(spark, data_dir, "vector_uploads").filter("by_column = 'keywords'")
     uploads = materialize(
-        read_table(spark, data_dir, "vector_uploads")
-        .filter("by_column = 'keywords'")
-        .join(read_table(spark, data_dir, "articles", "article_id"), "article_id", "left_semi")
+        salted_join(uploads, read_table(spark, data_dir, "articles", "article_id"), "article_id", "left_semi")
         .withColumn("keywords", parse_sparse("vector_text"))
         .select("article_id", "upload_id", well_formed_or_null(KEYWORDS).alias("keywords"))
     ).filter("keywords IS NOT NULL")

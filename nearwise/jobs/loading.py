@@ -20,6 +20,7 @@ from nearwise.functions import (
 )
 from nearwise.functions.validity import flaws
 from nearwise.operators.audit import check_vectors
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import spread
 from nearwise.plans.top import first_per
 from nearwise.plans.workspace import cached
@@ -83,7 +84,8 @@ def backfill_fingerprints(spark: SparkSession, data_dir: str, out_dir: str | Non
         .drop("vector_text")
     )
     garbled = uploads.filter(~readable).selectExpr("*", "'bits' AS reason")
-    orphaned = uploads.filter(readable).join(articles, "article_id", "left_anti").selectExpr("*", "'article' AS reason")
+    orphaned = salted_join(uploads.filter(readable), articles.select("article_id"), "article_id", "left_anti")
+    orphaned = orphaned.selectExpr("*", "'article' AS reason")
     written, _ = Output(spark, out_dir).write_all(
         articles=declare(merged, FINGERPRINT), quarantine=garbled.unionByName(orphaned).distinct()
     )

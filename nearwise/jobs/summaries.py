@@ -17,7 +17,7 @@ from nearwise.functions import (
 )
 from nearwise.jobs.common import utc_date
 from nearwise.operators.totals import centroids, position_statistics, vector_totals
-from nearwise.plans.lookups import join_summary
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import fastest_operand
 from nearwise.plans.top import top_k
 from nearwise.sources.catalog import EMBEDDING, read_directed, read_table
@@ -94,7 +94,8 @@ def centroid_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     means = centroids(articles, ["tenant_id"]).withColumnRenamed("embedding", "centroid")
     embedding = fastest_operand(articles, EMBEDDING)
     distance = rounded(l2_distance(embedding, embedding.named("centroid"))).alias("distance")
-    measured = join_summary(articles, means, "tenant_id").select("article_id", "tenant_id", distance)
+    owners = read_table(spark, data_dir, "articles", "tenant_id")
+    measured = salted_join(articles, means, "tenant_id", counted=owners).select("article_id", "tenant_id", distance)
     farthest = top_k(measured, ["tenant_id"], ["distance DESC", "article_id"], 10)
     return farthest.select("article_id", "tenant_id", "rank", "distance")
 

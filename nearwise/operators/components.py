@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.kernels.forests import Forest
-from nearwise.plans.lookups import join_summary
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import BLOCK_BYTES, setting
 from nearwise.plans.tiles import gather
 from nearwise.plans.workspace import materialize, materialize_result
@@ -57,12 +57,12 @@ def _lowest(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest neighbor of its root."""
     lowest = _lowest(links).withColumnRenamed("node", "root")
-    return join_summary(links, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return salted_join(links, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and each of its roots, at the lowest of those roots."""
-    links = join_summary(links, _lowest(links), "node")
+    links = salted_join(links, _lowest(links), "node")
     return links.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -26,7 +26,7 @@ from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships, unbundle_pairs
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, CellShape, CellTree, Reach
 from nearwise.plans.grid import Grid
-from nearwise.plans.lookups import join_summary
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.ranked import ranked_join
 from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import Pairing, measure_groups, renamed
@@ -111,7 +111,7 @@ def radius_groups(
         links = links.union(memberships(search.bundles, key))
     roots = component_roots(materialize(links.filter("node != root"))).toDF(key, "group_id")
     sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = join_summary(roots, sizes, "group_id").unionByName(sizes.withColumn(key, F.col("group_id")))
+    grouped = salted_join(roots, sizes, "group_id").unionByName(sizes.withColumn(key, F.col("group_id")))
     return search.usable.join(grouped, key, "left").selectExpr(
         quote(key), f"coalesce(group_id, {quote(key)}) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

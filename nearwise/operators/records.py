@@ -18,8 +18,7 @@ from nearwise.functions.validity import well_formed_or_null
 from nearwise.kernels.exclusions import LacksFlag, MatchesRecord
 from nearwise.kernels.ranking import Ranking
 from nearwise.kernels.spaces import Measure
-from nearwise.plans.hot_keys import with_details
-from nearwise.plans.lookups import join_summary
+from nearwise.plans.hot_keys import salted_join, with_details
 from nearwise.plans.ranked import ranked_join
 from nearwise.plans.sizing import narrowed_to
 
@@ -103,7 +102,7 @@ def _with_source_key(requests: DataFrame, table: DataFrame, key: str, fields: Ma
     described = requests.filter(f"{named_key} IS NULL").selectExpr("*", f"{_record_sql(others)} AS _record")
     records = table.selectExpr(quote(key), f"explode(array({', '.join(shapes)})) AS _record")
     first = narrowed_to(records, described.select("_record")).groupBy("_record").agg(F.min(quote(key)).alias("_source"))
-    looked_up = join_summary(described, first, "_record", "left")
+    looked_up = salted_join(described, first, "_record", "left")
     return direct.filter("_source IS NOT NULL").unionByName(looked_up.drop("_record"))
 
 

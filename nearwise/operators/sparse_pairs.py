@@ -25,7 +25,9 @@ from nearwise.kernels.spaces import SparseSpace, rounded
 from nearwise.kernels.vectors import SparseRows, decode
 from nearwise.operators.signature_pairs import signature_pairs
 from nearwise.plans.buckets import BUCKET, BucketJoin
-from nearwise.plans.sizing import deal_out
+from nearwise.plans.hot_keys import salted_join
+from nearwise.plans.sizing import deal_out, worth_narrowing
+from nearwise.plans.workspace import materialize
 
 # Indices beyond the most common ones count as equally rare. Any fixed order gives the same pairs.
 _RANKED_INDICES = 1 << 16
@@ -68,9 +70,12 @@ def _verified_pairs(column: VectorColumn, min_similarity: float, found: DataFram
     """Each candidate pair once, with its whole vectors joined back and measured."""
     pairs = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
     schema = T.StructType([*pairs.schema, T.StructField("similarity", T.DoubleType())])
-    pairs = deal_out(pairs, "left_id", "right_id").distinct()
+    pairs = candidates = deal_out(pairs, "left_id", "right_id").distinct()
+    if worth_narrowing(vectors):
+        # One vector may be a candidate of very many others, so each side's keys are counted before its join.
+        pairs = candidates = materialize(candidates)
     for side in ("left", "right"):
-        pairs = pairs.join(vectors.toDF(f"{side}_id", side), f"{side}_id")
+        pairs = salted_join(pairs, vectors.toDF(f"{side}_id", side), f"{side}_id", counted=candidates)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

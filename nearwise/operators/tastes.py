@@ -48,18 +48,18 @@ def recommend(
     if blocks is None:
         blocks = rows.selectExpr("tenant_id", "1L AS _blocks")
 
-    def in_blocks(frame: DataFrame) -> DataFrame:
-        placed = frame.join(blocks, "tenant_id").withColumn("_block", F.expr("pmod(xxhash64(article_id), _blocks)"))
-        return placed.drop("_blocks")
+    def in_blocks(frame: DataFrame, counted: DataFrame) -> DataFrame:
+        placed = salted_join(frame, blocks, "tenant_id", counted=counted)
+        return placed.withColumn("_block", F.expr("pmod(xxhash64(article_id), _blocks)")).drop("_blocks")
 
     owners = rows.selectExpr("article_id", "tenant_id AS _owner")
     seen = salted_join(reactions.filter("reader_id IS NOT NULL").select(*VOTE), owners, "article_id")
-    seen = in_blocks(seen.filter("tenant_id = _owner"))
+    seen = in_blocks(seen.filter("tenant_id = _owner"), reactions)
     seen = seen.groupBy(*READER, "_block").agg(F.collect_set("article_id").alias("_seen"))
     every_block = "explode(sequence(0, _blocks - 1)) AS _block"
-    visits = profiles.join(blocks, "tenant_id").selectExpr(*READER, "taste", every_block)
+    visits = salted_join(profiles, blocks, "tenant_id", counted=reactions).selectExpr(*READER, "taste", every_block)
     queries = materialize(visits.join(seen, [*READER, "_block"], "left"))
-    rows, on = in_blocks(rows), ["tenant_id", "_block"]
+    rows, on = in_blocks(rows, rows), ["tenant_id", "_block"]
     options = {"by": column, "query_by": "taste", "limit": limit, "exclude": (Listed("_seen", "article_id"),)}
     ranking = describe_ranking(queries, rows, READER, "article_id", on=on, **options)
     ranking = replace(ranking, query_outputs=tuple(READER))

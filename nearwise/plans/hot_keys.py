@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from nearwise.columns import quote
-from nearwise.plans.sizing import block_rows, broadcast_rows, narrowed_to, shuffle_tasks, worth_narrowing
+from nearwise.plans.sizing import block_rows, narrowed_to, shuffle_tasks, worth_narrowing
 from nearwise.plans.workspace import materialize
 
 _ROW_BYTES = 256
@@ -18,29 +18,38 @@ _LOG = logging.getLogger(__name__)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, counted: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    counted: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for inner and all left joins, with each hot key's rows spread over tasks.
 
     A key is hot if it fills more than a block. Its rows are dealt into parts by a hash of their plain
-    columns, which a retried task repeats, and its table row is copied to each part. Only as many keys as
-    there are tasks need this, since each of the others holds less than a task's fair share. Keys are
-    counted in ``counted``, if that is cheaper to read than ``rows``. A table within one block is left
-    for Spark to broadcast.
+    columns, which a retried task repeats, and its table rows are copied to each part. Only as many keys as
+    there are tasks need this, since each of the others holds less than a task's fair share.
+
+    Keys are counted in ``counted``, if that is cheaper to read than ``rows``; ``weight`` is SQL for the
+    number of rows that one of its rows stands for. A table within one block is left for Spark to
+    broadcast, and rows within one block need no splitting. Built-in functions only.
     """
-    if not worth_narrowing(table):
+    if not (worth_narrowing(table) and worth_narrowing(rows)):
         return rows.join(table, key, how)
     spark, name = rows.sparkSession, quote(key)
     tasks, block = shuffle_tasks(spark), block_rows(spark, _ROW_BYTES)
-    counts = (rows if counted is None else counted).groupBy(F.col(name).alias("_hot")).count()
-    hottest = counts.filter(F.col("count") > block).orderBy(F.desc("count")).limit(tasks)
-    hot = hottest.selectExpr("_hot", f"least(ceil(count / {block}), {tasks}) AS _parts").toArrow()
-    if not len(hot):
+    by_key = (rows if counted is None else counted).groupBy(F.col(name).alias("_hot"))
+    crowded = by_key.agg(F.expr(f"sum({weight}) AS _rows")).filter(f"_rows > {block}")
+    hottest = crowded.orderBy(F.desc("_rows")).limit(tasks)
+    hot = materialize(hottest.selectExpr("_hot", f"least(ceil(_rows / {block}), {tasks}) AS _parts"))
+    if hot.isEmpty():
         return rows.join(table, key, how)
-    _LOG.info("Splitting %d hot values of %s", len(hot), key)
+    _LOG.info("Splitting the hot values of %s", key)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(broadcast_rows(spark, hot), F.expr(f"{name} <=> _hot"), "left")
+        marked = side.join(F.broadcast(hot), F.expr(f"{name} <=> _hot"), "left")
         return marked.fillna(1, "_parts").withColumn("_salt", F.expr(salt)).drop("_hot", "_parts")
 
     plain = ", ".join(quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))

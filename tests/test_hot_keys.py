@@ -1,10 +1,19 @@
 """Joins by key stay whole and evenly spread when one key draws a third of the rows, without adaptive execution."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
+from nearwise import DENSE, VectorColumn
+from nearwise.jobs import JOBS
+from nearwise.operators.components import component_roots
+from nearwise.operators.records import judge_record_requests
+from nearwise.plans import hot_keys
 from nearwise.plans.hot_keys import salted_join
-from tests.comparing import plan_of
+from nearwise.plans.sizing import BLOCK_BYTES
+from nearwise.plans.workspace import materialize
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -32,3 +41,60 @@ def test_even_keys_and_empty_rows_are_joined_plainly(sides):
     rows, table = sides
     for even in (rows.filter("id % 3 = 1"), rows.limit(0)):
         assert "_salt" not in plan_of(salted_join(even, table, "the key"))
+
+
+def test_a_summary_can_supply_the_counts_of_its_own_join(sides):
+    rows, _ = sides
+    summary = rows.groupBy("the key").count()
+    joined = salted_join(rows, summary, "the key", counted=summary, weight="count")
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6000 and max(loads) < 3000
+
+
+@pytest.fixture
+def split_keys(request, monkeypatch, caplog):
+    """Compute a frame with every key of over four rows counting as hot; give its rows and the keys that were split."""
+
+    def run(build) -> tuple[list[tuple], set[str]]:
+        request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr(hot_keys, "worth_narrowing", lambda side: True)
+        monkeypatch.setattr(hot_keys, "block_rows", lambda spark, row_bytes: 4)
+        with caplog.at_level(logging.INFO, hot_keys.__name__):
+            rows = rows_of(build())
+        return rows, {record.args[0] for record in caplog.records if record.name == hot_keys.__name__}
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        ("centroid_outliers", "tenant_id"),
+        ("reader_recommendations", "tenant_id"),
+        ("sparse_similarity_pairs", "left_id"),
+    ],
+)
+def test_a_job_returns_the_same_rows_with_its_hot_key_split(spark, sample_dir, split_keys, job, key):
+    expected = rows_of(JOBS[job](spark, sample_dir))
+    rows, split = split_keys(lambda: JOBS[job](spark, sample_dir))
+    assert key in split
+    assert_same_rows(rows, expected)
+
+
+def test_requests_that_all_name_one_record_are_resolved_in_parts(spark, split_keys):
+    table = spark.range(10).selectExpr("id", "string(id % 5) AS title", "'news' AS category", "array(float(id)) AS v")
+    unset = ("bigint(NULL) AS record_id", "string(NULL) AS record_category", "string(NULL) AS metric")
+    requests = spark.range(60).selectExpr("id", "'3' AS record_title", *unset, "1 AS row_limit", "0 AS row_offset")
+    fields = {"record_id": "id", "record_title": "title", "record_category": "category"}
+    column = VectorColumn("v", DENSE, 1)
+    rows, split = split_keys(lambda: judge_record_requests(requests, table, "id", column, fields)["v", "verdict"])
+    assert "_record" in split
+    assert rows == [([3.0], "ok")] * 60
+
+
+def test_a_component_around_one_node_is_contracted_in_parts(spark, configure, split_keys):
+    configure({BLOCK_BYTES: 1024})
+    links = materialize(spark.range(300).selectExpr("id AS a", "300L AS b"))
+    rows, split = split_keys(lambda: component_roots(links))
+    assert "root" in split
+    assert sorted(rows) == [(node, 0) for node in range(1, 301)]
