@@ -17,7 +17,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.llm.frames import bind, broadcast_if_small, document_key, indices
+from nearwise.llm.bloom_filter import screened
+from nearwise.llm.frames import bind, broadcast_if_small, document_key, indices, is_small, join_skewed
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.workspace import materialize, materialize_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -60,8 +62,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_percen
     candidates = materialize(_candidates(docs, items, ceilings))
     verified = _count_shared(candidates, docs, items, list(ceilings))
     leaks = verified.filter(100 * F.col("n_shared") >= min_percent * F.col("n_shingles"))
-    names = broadcast_if_small(materialize(listed.select("item", "item_id").distinct()))
-    return leaks.join(names, "item").selectExpr(
+    names = materialize(listed.select("item", "item_id").distinct())
+    return join_skewed(leaks, names, "item", counted=candidates).selectExpr(
         "key", "doc_id", "item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment"
     )
 
@@ -102,16 +104,23 @@ def _candidates(docs: DataFrame, items: DataFrame, ceilings: dict[int, int]) ->
     sketch = bind(_words(), lambda words: F.concat(*(small_hashes(words, width) for width in ceilings)))
     probes = docs.select("key", "doc_id", F.explode(sketch).alias("value"))
     index = materialize(items.select("item", "needed", F.explode("signature").alias("value")))
-    hits = probes.join(broadcast_if_small(index), "value").groupBy("key", "doc_id", "item", "needed")
+    hits = _look_up(probes, index, "value").groupBy("key", "doc_id", "item", "needed")
     return hits.agg(F.count_distinct("value").alias("hits")).filter("hits >= needed").select("key", "doc_id", "item")
 
 
+def _look_up(shingles: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join the documents' shingles to a table of the benchmark's. If that is large, only likely matches travel."""
+    if is_small(stored):
+        return shingles.join(F.broadcast(stored), key, how)
+    return salted_join(materialize(screened(shingles, stored, key)), stored, key, how)
+
+
 def _count_shared(candidates: DataFrame, docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """Count common shingles by a join on document and shingle, which no popular item or long document can skew."""
     spelled = items.selectExpr("item", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
-    spelled = broadcast_if_small(materialize(spelled))
+    spelled = materialize(spelled)
     suspects = docs.join(broadcast_if_small(candidates.select("key")), "key", "left_semi")
     shingles = bind(_words(), lambda words: F.concat(*(_shingles(words, width, _spelled) for width in widths)))
-    present = suspects.select("key", F.explode(shingles).alias("shingle")).join(spelled, "shingle", "left_semi")
-    shared = candidates.join(spelled, "item").join(present.distinct(), ["key", "shingle"], "left_semi")
+    present = _look_up(suspects.select("key", F.explode(shingles).alias("shingle")), spelled, "shingle", "left_semi")
+    shared = join_skewed(candidates, spelled, "item").join(present.distinct(), ["key", "shingle"], "left_semi")
     return shared.groupBy("key", "doc_id", "item", "n_shingles").agg(F.count("*").alias("n_shared"))

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import fits_broadcast, row_bytes_sql
 from nearwise.plans.workspace import materialize
 
@@ -17,10 +18,22 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROW_OVERHEAD_BYTES = 64
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast if its measured size allows that and left to a shuffle if not."""
+def is_small(stored: DataFrame) -> bool:
+    """Whether the measured size of a written table allows a broadcast."""
     total = stored.selectExpr(f"sum({row_bytes_sql(stored)} + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
-    return F.broadcast(stored) if fits_broadcast(stored.sparkSession, total, 1) else stored
+    return fits_broadcast(stored.sparkSession, total, 1)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if it is small and left to a shuffle if not."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def join_skewed(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", **counting) -> DataFrame:
+    """Join by a key that much of ``rows`` may share: a small written table by broadcast, a large one with salt."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how, **counting)
 
 
 def numbered(frame: DataFrame, order: Column, name: str) -> DataFrame:

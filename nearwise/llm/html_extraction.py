@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.llm.frames import broadcast_if_small
+from nearwise.llm.frames import join_skewed
 from nearwise.llm.main_text import main_text
 from nearwise.llm.page_tree import read_page
 from nearwise.llm.wrappers import Node
@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
     pages = pages.select("page_id", "url", _host().alias("host"), _markup().alias("html"))
-    paired = pages.join(broadcast_if_small(wrappers), "host", "left")
+    paired = join_skewed(pages, wrappers, "host", "left")
     return paired.select("page_id", "url", F.arrow_udf(_articles, "string")("html", "wrapper").alias("text"))
 
 

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearwise.llm.frames import WORD, broadcast_if_small, document_key
+from nearwise.llm.frames import WORD, broadcast_if_small, document_key, join_skewed
 from nearwise.plans.workspace import materialize, materialize_result
 
 # A document is heavy if this many of its size would exceed its source, which therefore has fewer than that.
@@ -104,7 +104,7 @@ def _decide(
     units = materialize(units.agg(F.count("*").alias("n_rows")))
     sources = materialize_result(_targets, units, weights, total_share, max_copies)
     most_units = sources.agg(F.max("n_units")).first()[0] or 0
-    units = units.join(broadcast_if_small(sources), "origin")
+    units = join_skewed(units, sources, "origin", counted=sources, weight="n_units")
 
     undecided = units.filter("size > 0 AND rate > floor(rate)")
     undecided = undecided.withColumns({"words": F.expr("size * n_rows"), "chance": F.expr("rate % 1")})
@@ -143,9 +143,9 @@ def _winners(undecided: DataFrame, most_units: int, seed: int, fan_in: int) -> D
     heavy, light = undecided.filter(is_heavy).withColumn("n_units", F.lit(_MOST_HEAVY)), undecided.filter(~is_heavy)
     heavy_winners, owed = _round_up_tree(heavy, _MOST_HEAVY, seed, fan_in)
     shifts = light.groupBy("origin").agg(F.sum("words").alias("words")).join(owed, "origin")
-    shifts = broadcast_if_small(materialize(shifts.selectExpr("origin", "owed / words AS shift")))
+    shifts = materialize(shifts.selectExpr("origin", "owed / words AS shift"))
     shifted = F.expr("greatest(0D, least(1D, chance + zeroifnull(shift)))")
-    light = light.join(shifts, "origin", "left").withColumn("chance", shifted)
+    light = join_skewed(light, shifts, "origin", "left").withColumn("chance", shifted)
     return heavy_winners.union(_round_up_tree(light, most_units, seed, fan_in)[0])
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.kernels.forests import Forest
-from nearwise.llm.frames import broadcast_if_small
+from nearwise.llm.frames import broadcast_if_small, join_skewed
 from nearwise.llm.lsh_forest import LshForest
 from nearwise.llm.shingles import ShingleSets
 from nearwise.operators.components import component_roots
-from nearwise.plans.lookups import join_summary
+from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import deal_out, shuffle_tasks
 from nearwise.plans.workspace import materialize, materialize_result
 
@@ -54,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
     groups = by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).join(roots, "node", "left")
     groups = groups.filter("copies > 1 OR root < node")
     groups = materialize(groups.selectExpr("set_id", "coalesce(root, node) AS root"))
-    documents = signed.select("doc_id", "n_shingles", "set_id").join(broadcast_if_small(groups), "set_id", "left")
+    documents = join_skewed(signed.select("doc_id", "n_shingles", "set_id"), groups, "set_id", "left")
     return documents.groupBy("doc_id").agg(
         F.expr("max(n_shingles) AS n_shingles"),
         F.expr("min(coalesce(root, doc_id)) AS component_id"),
@@ -88,9 +88,9 @@ def _confirmed_roots(candidates: DataFrame, docs: DataFrame, signed: DataFrame,
         return _confirm(members.selectExpr("neighborhood", "0 AS low", "0 AS high", "doc_id"), texts, forest)
 
     texts = materialize(texts)
-    placed = join_summary(members, loads, "neighborhood").withColumn("block", _one_of(F.ceil(F.col("load") / block)))
+    placed = salted_join(members, loads, "neighborhood").withColumn("block", _one_of(F.ceil(F.col("load") / block)))
     roots = component_roots(_confirm(_candidate_seats(candidates, materialize(placed)), texts, forest))
-    crowded = members.join(materialize(loads.filter(F.col("load") > block)), "neighborhood", "left_semi")
+    crowded = salted_join(members, materialize(loads.filter(F.col("load") > block)), "neighborhood", "left_semi")
     return component_roots(roots.union(_confirm(_straggler_seats(crowded, roots, block), texts, forest)))
 
 
@@ -121,7 +121,7 @@ def _straggler_seats(members: DataFrame, roots: DataFrame, block: int) -> DataFr
         F.ceil(F.max("load") / block).alias("settled_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block).alias("straggler_blocks"),
     )
-    members = join_summary(members, shapes.filter("straggler_blocks > 0"), "neighborhood")
+    members = salted_join(members, shapes.filter("straggler_blocks > 0"), "neighborhood")
 
     # Stragglers fill the first blocks and meet all others; the largest group's blocks meet only those.
     stragglers, settled = F.col("straggler_blocks"), F.col("settled_blocks")

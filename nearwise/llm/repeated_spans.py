@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearwise.llm.frames import broadcast_if_small, document_key
+from nearwise.llm.frames import broadcast_if_small, document_key, join_skewed
 from nearwise.llm.parsing import Parser
 from nearwise.llm.text import cut_out, expand, flat_bytes, hash_ranges, mix, rolling_hashes, slabs
 from nearwise.plans.sizing import deal_out
@@ -122,7 +122,7 @@ def _repeats(stretches: DataFrame, parser: Parser, anchor_bytes: list[int], shar
     is_crowded = F.lit(len(anchor_bytes) > 1) & (F.col("load") > 2 * shard_bytes)
     loads = materialize(loads.filter("fewest = 1").select("anchor", "load", is_crowded.alias("crowded")))
     totals = dict(loads.groupBy("crowded").sum("load").collect())
-    undecided = distinct.join(broadcast_if_small(loads), "anchor")
+    undecided = join_skewed(distinct, loads, "anchor")
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         return _shard_repeats(parser, shard)
@@ -136,7 +136,7 @@ def _repeats(stretches: DataFrame, parser: Parser, anchor_bytes: list[int], shar
         found.append(_repeats(materialize(crowd), parser, anchor_bytes[1:], shard_bytes))
 
     spans = materialize(reduce(DataFrame.union, found))
-    located = pieces.select("owner", "offset", "piece").join(broadcast_if_small(spans), "piece")
+    located = join_skewed(pieces.select("owner", "offset", "piece"), spans, "piece", counted=distinct, weight="copies")
     return _merged(located.selectExpr("owner", "offset + start AS start", "offset + end AS end"))
 
 
