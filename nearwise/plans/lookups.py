@@ -1,9 +1,8 @@
-"""Joining rows to a list of wanted keys, or to a summary of a group that may hold much of the table."""
+"""Joining rows to a list of wanted keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearwise.columns import quote
 
@@ -11,14 +10,3 @@ from nearwise.columns import quote
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that match a row of ``wanted`` in all its columns, with their own columns in order."""
     return rows.join(wanted, wanted.columns, "left_semi").select(*map(quote, rows.columns))
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to the result of a ``groupBy(on)`` such that adaptive execution can split a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, and it would reuse
-    the aggregation's partitioning instead. Joining on the key wrapped in a struct gives the summary,
-    which is the small side, a shuffle of its own.
-    """
-    keyed = summary.withColumn("_key", F.expr(f"named_struct('key', {quote(on)})")).drop(on)
-    return rows.join(keyed, F.expr(f"named_struct('key', {quote(on)}) = _key"), how).drop("_key")

@@ -9,7 +9,6 @@ from nearwise.operators import neighbors
 from nearwise.operators.quantiles import cosine_quantiles
 from nearwise.operators.tastes import recommend
 from nearwise.plans import ranked
-from nearwise.plans.lookups import join_summary
 from nearwise.plans.sizing import BROADCAST_BYTES, collect_if_small, spread
 from nearwise.plans.tiles import Pairing, measure_groups
 from tests import brute_force
@@ -155,15 +154,6 @@ def test_only_what_fits_the_limit_is_fetched_for_a_broadcast(spark, configure):
     assert collect_if_small(wide) == wide.toArrow()
 
 
-def test_a_join_with_a_summary_lets_spark_split_the_hot_key(spark, configure, no_broadcasts):
-    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
-    configure({f"spark.sql.adaptive.{name}": 1000 for name in thresholds})
-    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS tenant")
-    joined = join_summary(rows, rows.groupBy("tenant").agg(F.max("id")), "tenant")
-    assert len(joined.collect()) == 20_000
-    assert "skew=true" in plan_of(joined)
-
-
 @pytest.mark.parametrize(("copies", "sources"), [(0, None), (0.33, None), (0.33, "id > 500")])
 def test_every_row_gets_its_exact_neighbors(spark, small_blocks, copies, sources):
     rows = Vectors(POINTS).rows(300, copies=copies, odd=0.05)
