@@ -3,7 +3,8 @@
 Each tree gives a set a path of MinHash values and is kept as the sorted order of these paths. A set's
 candidates are the neighbors with which it shares the longest prefix. How long that must be adapts to
 the region: two values where sets are sparse, more where many crowd together. The order is partitioned
-by range, so a crowded region is spread over tasks like any other.
+by range, so a crowded region is spread over tasks like any other. Sets that cannot meet all others under
+their shortest prefix in this way are reported, so that the caller can search them exactly.
 """
 
 from __future__ import annotations
@@ -54,6 +55,14 @@ class LshForest:
 
     def candidates(self, signed: DataFrame) -> DataFrame:
         """Distinct pairs ``(a, b)`` of ids that connect every set with those of its neighbors that may be similar."""
+        return self.walk(signed).filter("a != b")
+
+    def walk(self, signed: DataFrame) -> DataFrame:
+        """The ``candidates``, and a pair ``(a, a)`` for each set that may not have met all the sets of one of its runs.
+
+        A run is the leaves that share ``min_depth`` values. All its members are reported if they are more
+        than ``neighbors``, or if it lies at an end of a task's range and so may go on in the next.
+        """
         paths = F.array(*(F.substring("paths", tree * _PATH_BYTES + 1, _PATH_BYTES) for tree in range(self.trees)))
         leaves = signed.select(F.explode(paths).alias("path"), "doc_id", "n_shingles", "sketch")
         ordered = leaves.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
@@ -77,14 +86,24 @@ class LshForest:
             )
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stream through a range of the order. The cut between two tasks parts neighbors in one tree only."""
+        """Stream through a range of the order."""
         carried: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in filter(len, batches):
             leaves = pa.concat_batches([*carried, batch])
-            ids = leaves["doc_id"].to_numpy()
+            ids, runs = leaves["doc_id"].to_numpy(), self._runs(leaves)
             left, right = (ids[places] for places in self._neighbor_pairs(leaves))
             yield pa.record_batch({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+            unmet = ids[(np.bincount(runs)[runs] > self.neighbors) | ((runs == 0) & (not carried))]
+            yield pa.record_batch({"a": unmet, "b": unmet})
             carried = [leaves[-self.neighbors :]]
+        if carried:
+            last_run = ids[runs == runs[-1]]
+            yield pa.record_batch({"a": last_run, "b": last_run})
+
+    def _runs(self, leaves: pa.RecordBatch) -> np.ndarray:
+        """The number of each leaf's run, from 0."""
+        prefixes = flat_bytes(leaves["path"])[0].reshape(len(leaves), -1)[:, : 1 + self.min_depth * _LEVEL_BYTES]
+        return np.cumsum(np.r_[False, (prefixes[1:] != prefixes[:-1]).any(axis=1)])
 
     def _neighbor_pairs(self, leaves: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         count, reach = len(leaves), self.neighbors

@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents: an LSH forest proposes, full shingle sets decide.
 
 1. Documents with equal sets are represented by the one with the smallest id.
-2. The forest's candidate pairs connect the representatives into neighborhoods.
+2. The forest's candidate pairs connect the representatives into neighborhoods. Where a prefix has more
+   leaves than the forest pairs up, an exact join on their rarest shingles adds the missing connections.
 3. Neighborhoods are cut into blocks of bounded size. Candidates meet in the tile of their two blocks,
    which intersects the full sets of all that it holds and emits a spanning forest, never the pairs.
 4. In a neighborhood of several blocks, whatever is still outside its largest group meets every block.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from nearwise.kernels.forests import Forest
 from nearwise.llm.frames import broadcast_if_small, join_skewed
 from nearwise.llm.lsh_forest import LshForest
+from nearwise.llm.rare_shingles import possible_links
 from nearwise.llm.shingles import ShingleSets
 from nearwise.operators.components import component_roots
 from nearwise.plans.hot_keys import salted_join
@@ -48,8 +50,10 @@ def find_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
     signed = materialize(forest.sign(docs))
     by_set = signed.filter("n_shingles > 0").groupBy("set_id")
     shared = [F.first(name).alias(name) for name in ("n_shingles", "paths", "sketch")]
-    candidates = materialize(forest.candidates(by_set.agg(F.min("doc_id").alias("doc_id"), *shared)))
-    roots = _confirmed_roots(candidates, docs, signed, forest)
+    walked = materialize(forest.walk(by_set.agg(F.min("doc_id").alias("doc_id"), *shared)))
+    unmet = docs.join(broadcast_if_small(walked.filter("a = b").selectExpr("a AS doc_id")), "doc_id", "left_semi")
+    bridges = materialize_result(possible_links, unmet, forest.shingle_words, forest.min_percent)
+    roots = _confirmed_roots(walked.filter("a != b"), bridges, docs, signed, forest)
 
     groups = by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).join(roots, "node", "left")
     groups = groups.filter("copies > 1 OR root < node")
@@ -73,9 +77,12 @@ def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
     return docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti").unionByName(repeated)
 
 
-def _confirmed_roots(candidates: DataFrame, docs: DataFrame, signed: DataFrame, forest: LshForest) -> DataFrame:
-    """``node, root`` for every representative that true links join to a smaller one."""
-    connected = component_roots(candidates).selectExpr("explode(array(node, root)) AS doc_id", "root AS neighborhood")
+def _confirmed_roots(
+    candidates: DataFrame, bridges: DataFrame, docs: DataFrame, signed: DataFrame, forest: LshForest
+) -> DataFrame:
+    """``node, root`` for every representative that true links join to a smaller one. Bridges widen neighborhoods."""
+    connected = component_roots(candidates.union(bridges))
+    connected = connected.selectExpr("explode(array(node, root)) AS doc_id", "root AS neighborhood")
     members = connected.join(signed.select("doc_id", "n_shingles"), "doc_id").groupBy("doc_id", "neighborhood")
     members = materialize(members.agg(F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")))
     texts = docs.join(broadcast_if_small(members), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -99,16 +106,18 @@ def _one_of(blocks: Column) -> Column:
 
 
 def _candidate_seats(candidates: DataFrame, placed: DataFrame) -> DataFrame:
-    """Seat both documents of each candidate pair in the tile of their blocks."""
+    """Seat both documents of each candidate pair in the tile of their blocks, and every member in its own block's."""
+    at_home = placed.selectExpr("neighborhood", "block AS low", "block AS high", "doc_id")
     placed = broadcast_if_small(placed)
     pairs = candidates.join(placed.selectExpr("doc_id AS a", "block AS block_a", "neighborhood"), "a")
     pairs = pairs.join(placed.selectExpr("doc_id AS b", "block AS block_b"), "b")
-    return pairs.selectExpr(
+    seats = pairs.selectExpr(
         "neighborhood",
         "least(block_a, block_b) AS low",
         "greatest(block_a, block_b) AS high",
         "explode(array(a, b)) AS doc_id",
-    ).distinct()
+    )
+    return seats.union(at_home).distinct()
 
 
 def _straggler_seats(members: DataFrame, roots: DataFrame, block: int) -> DataFrame:

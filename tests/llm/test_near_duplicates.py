@@ -47,6 +47,24 @@ def test_a_crowd_of_borderline_copies_and_a_chain_lose_no_link(spark, monkeypatc
     assert found(documents(spark, texts)) == brute_force(texts)
 
 
+def test_an_edited_pair_is_found_among_thousands_of_longer_holders_of_its_passage(spark):
+    passage = prose(0, 200)
+    holders = [f"{passage} {prose(seed, 70 + seed % 10)}" for seed in range(1, 5001)]
+    texts = [edited(passage, 1, 2), *holders, edited(passage, 2, 3)]
+    docs, sets = documents(spark, texts), ShingleSets.of(pa.array(texts), 5)
+    shared = sets.intersections()
+    assert np.argwhere(100 * shared >= 75 * (sets.sizes[:, None] + sets.sizes - shared)).tolist() == [[0, 5001]]
+    assert [(doc_id, group) for doc_id, _, group, kept in found(docs) if not kept] == [(5001, 0)]
+
+
+def test_leaves_at_the_ends_of_a_range_are_handed_to_the_exact_search():
+    forest, base = LshForest(), prose(0, 100)
+    (signed,) = forest._sign([pa.record_batch({"doc_id": [0, 1], "text": [base, edited(base, 0, 1)]})])
+    leaves = signed.append_column("path", pa.array([paths[:22] for paths in signed["paths"].to_pylist()]))
+    for place in range(2):
+        assert {"a": place, "b": place} in pa.Table.from_batches(forest._walk([leaves.slice(place, 1)])).to_pylist()
+
+
 def test_candidates_in_a_crowd_grow_with_its_size_not_its_square(spark):
     base, forest = prose(0, 300), LshForest()
     signed = forest.sign(documents(spark, [edited(base, seed, 1) for seed in range(1000)]))
