@@ -1,13 +1,15 @@
 """Extracting the main text of web pages by wrapper induction.
 
-The first pass aligns the pages of each host into a wrapper (see ``wrappers``). Every task combines what
-it reads, and the partial wrappers are merged in two levels, so no task gathers a large host's pages. The
-second pass aligns each page with its host's wrapper and reads the varying slots (see ``main_text``).
+The first pass reduces each page to its shape: its tree, with hashes for texts. A host's shapes are aligned
+into a layout (see ``wrappers``). Every task combines what it reads, and the partial layouts are merged in
+two levels, so no task gathers a large host's pages. Counting the texts at each node of the layout (see
+``recurrence``) makes it a wrapper. The second pass aligns each page with its host's wrapper and reads the
+varying slots (see ``main_text``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched, groupby
 from operator import itemgetter
@@ -15,25 +17,28 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nearwise.llm.frames import join_skewed
-from nearwise.llm.main_text import main_text
+from nearwise.llm.main_text import align, main_text, open_nodes
 from nearwise.llm.page_tree import read_page
-from nearwise.llm.wrappers import Node
-from nearwise.plans.workspace import materialize
+from nearwise.llm.recurrence import count_recurrence
+from nearwise.llm.wrappers import Node, digest
+from nearwise.plans.sizing import deal_out
+from nearwise.plans.workspace import materialize, materialize_result
 
 # A task hands on its wrappers after this many pages, which bounds what it holds.
 _PAGES_PER_PARTIAL = 4096
 _MERGE_GROUPS = 256
 _WRAPPERS_AT_HAND = 256
+_PAGES_PER_PART = _ROWS_PER_BATCH = 256
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` for every host of ``pages(url, html)``, learned from all its pages. Wrappers are JSON."""
     known = pages.select(_host().alias("host"), _markup().alias("html")).filter("host != '' AND html != ''")
-    partial = known.mapInArrow(_partial_wrappers, "host string, wrapper string")
-    groups = _merged(partial.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS), "host", "part")
-    return _merged(groups, "host")
+    return materialize_result(_induce, known)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -47,7 +52,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     is judged alone. Repeated rows each get their result, and a host of identical pages keeps its article.
     Ids may be null, other columns are ignored, and an empty table gives an empty result.
     """
-    wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     pages = pages.select("page_id", "url", _host().alias("host"), _markup().alias("html"))
     paired = join_skewed(pages, wrappers, "host", "left")
     return paired.select("page_id", "url", F.arrow_udf(_articles, "string")("html", "wrapper").alias("text"))
@@ -66,13 +71,89 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*((value.as_py() for value in column) for column in batch.columns))
 
 
+def _map_rows(frame: DataFrame, convert: Callable[..., tuple], schema: str) -> DataFrame:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched((convert(*row) for row in _rows(batches)), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=columns)
+
+    return frame.mapInArrow(converted, schema)
+
+
+def _induce(pages: DataFrame) -> DataFrame:
+    shapes = materialize(_map_rows(pages, _shape, "host string, page long, labels array<string>, shape string"))
+    layouts = materialize_result(_layouts, shapes)
+    return _counted(layouts, _aligned(shapes, layouts))
+
+
+def _shape(host: str, html: str) -> tuple:
+    page = Node.of([read_page(html)])
+    shape = page.to_json(all_texts=True)
+    return host, digest(host + shape), sorted({node.label for node in page.walk()}), shape
+
+
+def _layouts(shapes: DataFrame) -> DataFrame:
+    """Each host's merged tree. A label that only one page has can align with nothing, so it is left out."""
+    labels = shapes.selectExpr("host", "page", "explode(labels) AS label").groupBy("host", "label")
+    lone = labels.agg(F.min("page").alias("page"), F.max("page").alias("last")).filter("page = last")
+    lone = materialize(lone.groupBy("page").agg(F.collect_list("label").alias("lone")))
+    shapes = join_skewed(shapes, lone, "page", "left").select("host", "shape", "lone")
+    partial = shapes.mapInArrow(_partial_wrappers, "host string, wrapper string")
+    groups = _merged(partial.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS), "host", "part")
+    return _merged(groups, "host")
+
+
+def _aligned(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page's texts, by the number of the node that they fill in its host's wrapper."""
+    schema = "host string, slots array<struct<node int, is_open boolean, texts array<long>>>"
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for host, _, is_page, stored in _rows(batches):
+            if not is_page:
+                wrapper = Node.from_json(stored)
+                numbers = {node: number for number, node in enumerate(wrapper.walk())}
+                continue
+            page = Node.from_json(stored)
+            align(page, wrapper)
+            outside_frame = set(open_nodes(page))
+            filled = (node for node in page.walk() if node.texts and node.learned in numbers)
+            slots = [(numbers[node.learned], node in outside_frame, list(node.texts)) for node in filled]
+            yield {"host": host, "slots": slots}
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(rows, columns) for rows in batched(place(batches), _ROWS_PER_BATCH))
+
+    # A host is dealt into parts of bounded size, and its wrapper travels once ahead of each, not with every page.
+    parts = materialize(shapes.groupBy("host").agg(F.ceil(F.count("*") / _PAGES_PER_PART).alias("parts")))
+    heads = wrappers.join(parts, "host").selectExpr("host", "explode(sequence(0L, parts - 1))", "false", "wrapper")
+    pages = join_skewed(shapes, parts, "host").selectExpr("host", "pmod(page, parts)", "true", "shape")
+    rows = deal_out(heads.union(pages).toDF("host", "part", "is_page", "stored"), "host", "part")
+    return rows.sortWithinPartitions("host", "part", "is_page").mapInArrow(placed, schema)
+
+
+def _counted(layouts: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The layouts with the exact counts of the aligned pages' texts."""
+
+    def wrapper_of(host: str, layout: str, counts: list[dict] | None) -> tuple[str, str]:
+        nodes = list(Node.from_json(layout).walk())
+        for count in counts or ():
+            node = nodes[count["node"]]
+            node.distinct_texts, node.recurring = count["texts"], count["recurring"]
+            node.is_template, node.template_texts = count["is_template"], frozenset(count["template_texts"])
+        return host, nodes[0].to_json()
+
+    return _map_rows(layouts.join(count_recurrence(aligned), "host", "left"), wrapper_of, "host string, wrapper string")
+
+
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, numbered in groupby(enumerate(_rows(batches)), lambda row: row[0] // _PAGES_PER_PARTIAL):
         wrappers: dict[str, Node] = {}
-        for _, (host, html) in numbered:
-            page = Node.of([read_page(html)])
-            for node in page.walk():
-                node.blocks = []
+        for _, (host, shape, lone) in numbered:
+            page, lone = Node.from_json(shape), set(lone or ())
+            for node in page.walk() if lone else ():
+                node.children = [child for child in node.children if child.label not in lone]
             if wrappers.setdefault(host, page) is not page:
                 wrappers[host].absorb(page)
         yield pa.record_batch({"host": list(wrappers), "wrapper": [wrapper.to_json() for wrapper in wrappers.values()]})
@@ -84,10 +165,8 @@ def _merged(partial: DataFrame, *keys: str) -> DataFrame:
     def merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for key, rows in groupby(_rows(batches), itemgetter(slice(-1))):
             wrapper = Node.from_json(next(rows)[-1])
-            for count, row in enumerate(rows, 1):
+            for row in rows:
                 wrapper.absorb(Node.from_json(row[-1]))
-                if count % _MERGE_GROUPS == 0:
-                    wrapper = Node.from_json(wrapper.to_json())
             yield dict(zip(keys, key), wrapper=wrapper.to_json())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

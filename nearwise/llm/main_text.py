@@ -11,9 +11,6 @@ from collections.abc import Iterator
 from nearwise.llm.page_tree import FRAME_TAGS, HEADINGS, PROSE_TAGS, Block
 from nearwise.llm.wrappers import Alignment, Node, match, text_hash
 
-# A node is template from this share of recurring texts, and a single text from this share of its node's pages.
-_TEMPLATE_NODE, _TEMPLATE_TEXT = 0.8, 0.8
-_PAGES_FOR_TEMPLATE_TEXT = 4
 _MENU_LINK_SHARE = 0.5
 # A node with more instances per page than this is an item of a list.
 _LISTED = 1.2
@@ -23,10 +20,7 @@ _SITE_HEADERS = ("div header", "div site-header", "div logo")
 
 def main_text(page: Node, wrapper: Node | None) -> str:
     """The article's blocks in page order, one per line. Nodes that the wrapper lacks are judged by this page alone."""
-    for node in page.walk():
-        node.learned = node
-    if wrapper:
-        _attach(wrapper, page, match(wrapper, page)[1])
+    align(page, wrapper)
     paths = list(_open_paths((page,)))
     body = max(paths, key=lambda path: _varying_prose(path[-1]))
     region = _region(body)
@@ -39,6 +33,22 @@ def main_text(page: Node, wrapper: Node | None) -> str:
     return "\n".join(block.text for block in blocks)
 
 
+def align(page: Node, wrapper: Node | None) -> None:
+    """Set each node's ``learned`` to its match in the wrapper, or to itself if it has none."""
+    for node in page.walk():
+        node.learned = node
+    if wrapper:
+        _attach(wrapper, page, match(wrapper, page)[1])
+
+
+def open_nodes(node: Node) -> Iterator[Node]:
+    """The nodes of a page outside its frame."""
+    yield node
+    for child in node.children:
+        if not _is_frame(child):
+            yield from open_nodes(child)
+
+
 def _attach(learned: Node, node: Node, alignment: Alignment) -> None:
     node.learned = learned
     for learned_place, place, below in alignment:
@@ -95,9 +105,8 @@ def _content(node: Node, body_labels: set[str], pages_differ: bool) -> Iterator[
     slot = node.learned
     if not pages_differ:
         yield from node.blocks
-    elif slot.recurring_share < _TEMPLATE_NODE or node.tag == "h1":
-        least = max(_PAGES_FOR_TEMPLATE_TEXT, _TEMPLATE_TEXT * slot.pages)
-        yield from (block for block in node.blocks if slot.texts.get(text_hash(block), 0) < least)
+    elif not slot.is_template or node.tag == "h1":
+        yield from (block for block in node.blocks if text_hash(block) not in slot.template_texts)
     for child in node.children:
         if child.tag == "header":
             headings = (inner for inner in child.walk() if inner.tag in HEADINGS and node.tag != "body")
@@ -117,7 +126,7 @@ def _is_widget(node: Node, pages_differ: bool) -> bool:
 
     boxes = (inner for inner in node.learned.walk() if inner.tag in (*_BOXES, "li"))
     has_records = any(box.instances > _LISTED * box.pages and len(slots(box)) > 1 for box in boxes)
-    return has_records or (pages_differ and any(slot.recurring_share >= _TEMPLATE_NODE for slot in slots(node.learned)))
+    return has_records or (pages_differ and any(slot.is_template for slot in slots(node.learned)))
 
 
 def _is_menu(node: Node) -> bool:
@@ -137,6 +146,6 @@ def _headline(paths: list[tuple[Node, ...]], region: tuple[Node, ...], first_pla
             in_header = child.tag == "header" and (parent.tag != "body" or child.learned.pages > 1)
             for heading in child.walk() if in_header else [child]:
                 is_title = heading.tag == "h1" or (is_beside and heading.tag in HEADINGS)
-                if is_title and heading.learned.recurring_share < _TEMPLATE_NODE and not heading.link_chars:
+                if is_title and not heading.learned.is_template and not heading.link_chars:
                     found += [(heading.tag == "h1", block) for block in heading.blocks if block.place < first_place]
     return [max(found)[1]] if found else []

@@ -2,7 +2,8 @@
 
 Trees are aligned by simple tree matching (Yang, 1991). A page is itself a wrapper of one page, and two
 wrappers merge into one, so a site's pages can be combined in any grouping. A node whose texts recur
-across pages is template; one whose texts vary is a slot.
+across pages is template; one whose texts vary is a slot. Merging finds the nodes, and ``recurrence`` then
+counts their texts.
 """
 
 from __future__ import annotations
@@ -10,14 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import groupby
-from zlib import crc32
 
 from nearwise.llm.page_tree import PROSE_TAGS, Block, Element
 
-# A node tracks this many frequent texts (Misra and Gries, 1982), and the children seen on most pages.
-_TRACKED_TEXTS, _TRACKED_CHILDREN = 32, 64
-_MOST_NODES = 2000
+# A node keeps this many frequent texts as landmarks for aligning. They play no part in counting what recurs.
+_LANDMARKS = 64
 
 _UNNAMED_CONTAINERS = ("div ", "table ", "tr ", "td ")
 _SHORTEST_UNNAMED_LIST = 4
@@ -25,9 +25,10 @@ _SHORTEST_UNNAMED_LIST = 4
 
 @dataclass(eq=False)
 class Node:
-    """One position in the layout, with totals over the ``pages`` that have it. ``texts`` counts pages by text hash.
+    """One position in the layout, with totals over the ``pages`` that have it. ``texts`` are its landmarks, by hash.
 
-    Only in a single page's wrapper, ``blocks`` holds the text and ``learned`` the matching node of the site.
+    ``recurring``, ``is_template`` and ``template_texts`` come from exact counts over the site. Only in a single
+    page's wrapper, ``texts`` is complete, ``blocks`` holds the text and ``learned`` the matching node of the site.
     """
 
     label: str
@@ -39,6 +40,9 @@ class Node:
     texts: dict[int, int] = field(default_factory=dict)
     children: list[Node] = field(default_factory=list)
     is_frame: bool = False
+    recurring: int = 0
+    is_template: bool = False
+    template_texts: frozenset[int] = frozenset()
     blocks: list[Block] = field(default_factory=list)
     learned: Node | None = None
 
@@ -51,7 +55,7 @@ class Node:
         children = [cls.of(group) for group in _positions(elements)]
         first = elements[0]
         totals = (1, len(elements), len(texts), chars, link_chars)
-        return cls(first.label, *totals, texts, children, first.is_frame, blocks)
+        return cls(first.label, *totals, texts, children, first.is_frame, blocks=blocks)
 
     @property
     def tag(self) -> str:
@@ -60,7 +64,7 @@ class Node:
     @property
     def recurring_share(self) -> float:
         """The share of this node's texts that other pages have too: near 1 for template, near 0 for a slot."""
-        return sum(count for count in self.texts.values() if count > 1) / max(self.distinct_texts, 1)
+        return self.recurring / max(self.distinct_texts, 1)
 
     def walk(self) -> Iterator[Node]:
         yield self
@@ -79,8 +83,7 @@ class Node:
             ours, theirs = our_place + 1, their_place + 1
         self.children = merged + self.children[ours:] + other.children[theirs:]
         if len(alignment) < len(other.children):
-            frequent = set(sorted(self.children, key=lambda child: -child.pages)[:_TRACKED_CHILDREN])
-            self.children = sorted((child for child in self.children if child in frequent), key=_prose_last)
+            self.children.sort(key=_prose_last)
 
         self.pages += other.pages
         self.instances += other.instances
@@ -89,25 +92,27 @@ class Node:
         self.link_chars += other.link_chars
         for text, count in other.texts.items():
             self.texts[text] = self.texts.get(text, 0) + count
-        if len(self.texts) > 2 * _TRACKED_TEXTS:
-            excess = sorted(self.texts.values())[-_TRACKED_TEXTS - 1]
-            self.texts = {text: count - excess for text, count in self.texts.items() if count > excess}
+        if len(self.texts) > 2 * _LANDMARKS:
+            self.texts = dict(self._landmarks())
 
-    def to_json(self) -> str:
-        """The statistics of the nodes seen on most pages, which bounds a stored wrapper whatever its site's size."""
-        kept = set(sorted(self.walk(), key=lambda node: -node.pages)[:_MOST_NODES])
+    def _landmarks(self) -> list[tuple[int, int]]:
+        return sorted(self.texts.items(), key=lambda entry: (-entry[1], entry[0]))[:_LANDMARKS]
+
+    def to_json(self, all_texts: bool = False) -> str:
+        """Every node with its statistics, and its landmarks or, for a single page, ``all_texts``."""
 
         def plain(node: Node) -> list:
             totals = [node.label, node.pages, node.instances, node.distinct_texts, node.chars, node.link_chars]
-            texts = sorted(node.texts.items(), key=lambda entry: (-entry[1], entry[0]))[: 2 * _TRACKED_TEXTS]
-            return [totals, texts, [plain(child) for child in node.children if child in kept][:_TRACKED_CHILDREN]]
+            texts = list(node.texts.items()) if all_texts else node._landmarks()
+            role = [node.is_frame, node.recurring, node.is_template]
+            return [totals, texts, [plain(child) for child in node.children], role, sorted(node.template_texts)]
 
         return json.dumps(plain(self), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, stored: str) -> Node:
-        def rebuilt(totals: list, texts: list, children: list) -> Node:
-            return cls(*totals, dict(texts), [rebuilt(*child) for child in children])
+        def rebuilt(totals: list, texts: list, children: list, role: list, template_texts: list) -> Node:
+            return cls(*totals, dict(texts), [rebuilt(*child) for child in children], *role, frozenset(template_texts))
 
         return rebuilt(*json.loads(stored))
 
@@ -116,8 +121,12 @@ class Node:
 Alignment = list[tuple[int, int, "Alignment"]]
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
 def text_hash(block: Block) -> int:
-    return crc32(block.text.encode())
+    return digest(block.text)
 
 
 def match(ours: Node, theirs: Node) -> tuple[float, Alignment]:
@@ -127,9 +136,12 @@ def match(ours: Node, theirs: Node) -> tuple[float, Alignment]:
     unnamed siblings apart.
     """
     lengths = sorted((ours.chars / ours.pages, theirs.chars / theirs.pages))
-    own = 1 + (not ours.texts.keys().isdisjoint(theirs.texts)) + lengths[0] / (2 * lengths[1] + 1)
+    own = 1 + (not ours.texts.keys().isdisjoint(theirs.texts.keys())) + lengths[0] / (2 * lengths[1] + 1)
     best: list[tuple[float, Alignment]] = [(own, [])] * (len(theirs.children) + 1)
+    their_labels = {child.label for child in theirs.children}
     for our_place, our_child in enumerate(ours.children):
+        if our_child.label not in their_labels:
+            continue
         above, best = best, best[:1]
         for their_place, their_child in enumerate(theirs.children):
             choice = best[-1] if best[-1][0] >= above[their_place + 1][0] else above[their_place + 1]

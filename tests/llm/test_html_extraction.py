@@ -1,5 +1,7 @@
 """The sites and pages here are made up for the test."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,6 +74,41 @@ def test_stored_wrappers_serve_a_page_that_alone_would_be_misread(spark):
     assert alone(html) != text
 
 
+def story(n, inside="", outside=""):
+    title, paragraphs = prose(n, 6), [prose(10_000 * part + n, 40) for part in (1, 2, 3)]
+    body = "".join(f"<p>{text}</p>" for text in paragraphs)
+    return f"{outside}<div class=m><h1>{title}</h1>{body}{inside}</div>", "\n".join([title, *paragraphs])
+
+
+def misread(spark, sites):
+    """The number of wrong texts per site, given each site's pages as ``(html, text)``."""
+    made = [(site, html, text) for site, pages in sites.items() for html, text in pages]
+    rows = [(n, f"https://{site}.example.org/{n}", html) for n, (site, html, _) in enumerate(made)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(found) == len(made)
+    return Counter(made[row.page_id][0] for row in found if row.text != made[row.page_id][2])
+
+
+def test_templates_of_any_size_are_removed(spark):
+    terms = "".join(f"<p>{prose(-part, 20)}</p>" for part in range(1, 101))
+    boxes = "".join(f"<div class=b{box}x><p>{prose(-box, 200)}</p></div>" for box in range(1, 81))
+    cells = "".join(f"<div class=c{cell}x>-</div>" for cell in range(50))
+    grid = "".join(f"<div class=r{row}x>{cells}</div>" for row in range(45))
+    sites = {
+        "terms": [story(n, outside=f"<div class=k>{terms}</div>") for n in range(40)],
+        "rotating": [story(n, inside=f"<p class=k>{prose(-1 - n % 200, 9)}</p>") for n in range(800)],
+        "boxes": [story(n, outside=boxes) for n in range(10)],
+        "grid": [story(n, outside=f"{grid}<div class=k><p>{LEGAL}</p></div>") for n in range(10)],
+    }
+    assert misread(spark, sites) == {}
+
+
+def test_labels_of_single_pages_do_not_grow_the_wrapper(spark):
+    rows = [(n, "http://a/", story(n, outside=f"<div class=u{n}x>x</div>")[0]) for n in range(100)]
+    wrapper = Node.from_json(induce_wrappers(spark.createDataFrame(rows, PAGES)).first().wrapper)
+    assert [node.label for node in wrapper.walk()] == ["body", "div m", "h1 ", "p "]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
