@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearwise.llm.frames import join_skewed
-from nearwise.llm.main_text import align, main_text, open_nodes
+from nearwise.llm.main_text import align, article_texts, main_text, open_nodes
 from nearwise.llm.page_tree import read_page
 from nearwise.llm.recurrence import count_recurrence
 from nearwise.llm.wrappers import Node, digest
@@ -36,7 +36,10 @@ _PAGES_PER_PART = _ROWS_PER_BATCH = 256
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` for every host of ``pages(url, html)``, learned from all its pages. Wrappers are JSON."""
+    """``host, wrapper`` for every host of ``pages(url, html)``, learned from all its pages. Wrappers are JSON.
+
+    Each distinct article counts once, so copies of a page do not turn its text into template.
+    """
     known = pages.select(_host().alias("host"), _markup().alias("html")).filter("host != '' AND html != ''")
     return materialize_result(_induce, known)
 
@@ -82,15 +85,25 @@ def _map_rows(frame: DataFrame, convert: Callable[..., tuple], schema: str) -> D
 
 
 def _induce(pages: DataFrame) -> DataFrame:
-    shapes = materialize(_map_rows(pages, _shape, "host string, page long, labels array<string>, shape string"))
+    shapes = _map_rows(pages, _shape, "host string, page long, labels array<string>, shape string")
+    shapes = materialize(_one_per(shapes, "host", "page"))
     layouts = materialize_result(_layouts, shapes)
-    return _counted(layouts, _aligned(shapes, layouts))
+    # Copies may differ in adverts that no markup names. Only a first wrapper can tell those from the article.
+    drafts = materialize_result(lambda: _counted(layouts, _aligned(shapes, layouts)))
+    return _counted(layouts, _one_per(_aligned(shapes, drafts, find_articles=True), "host", "article"))
+
+
+def _one_per(frame: DataFrame, *keys: str) -> DataFrame:
+    """The least row of each key, which is the same in every run."""
+    others = F.struct(*(name for name in frame.columns if name not in keys))
+    return frame.groupBy(*keys).agg(F.min(others).alias("least")).select(*keys, "least.*")
 
 
 def _shape(host: str, html: str) -> tuple:
+    """A page's shape, under a key that is equal for pages with the same texts outside the frame."""
     page = Node.of([read_page(html)])
-    shape = page.to_json(all_texts=True)
-    return host, digest(host + shape), sorted({node.label for node in page.walk()}), shape
+    key = digest(f"{host} {[text for node in open_nodes(page) for text in node.texts]}")
+    return host, key, sorted({node.label for node in page.walk()}), page.to_json(all_texts=True)
 
 
 def _layouts(shapes: DataFrame) -> DataFrame:
@@ -104,9 +117,10 @@ def _layouts(shapes: DataFrame) -> DataFrame:
     return _merged(groups, "host")
 
 
-def _aligned(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Each page's texts, by the number of the node that they fill in its host's wrapper."""
-    schema = "host string, slots array<struct<node int, is_open boolean, texts array<long>>>"
+def _aligned(shapes: DataFrame, wrappers: DataFrame, find_articles: bool = False) -> DataFrame:
+    """Each page's texts by the number of their node in its host's wrapper and, on request, a key of its article."""
+    slot = "node int, is_title boolean, is_open boolean, texts array<long>"
+    schema = f"host string, article long, slots array<struct<{slot}>>"
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -117,10 +131,10 @@ def _aligned(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
                 continue
             page = Node.from_json(stored)
             align(page, wrapper)
-            outside_frame = set(open_nodes(page))
+            unframed = set(open_nodes(page))
             filled = (node for node in page.walk() if node.texts and node.learned in numbers)
-            slots = [(numbers[node.learned], node in outside_frame, list(node.texts)) for node in filled]
-            yield {"host": host, "slots": slots}
+            slots = [(numbers[node.learned], node.tag == "h1", node in unframed, list(node.texts)) for node in filled]
+            yield {"host": host, "article": digest(str(article_texts(page))) if find_articles else None, "slots": slots}
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(rows, columns) for rows in batched(place(batches), _ROWS_PER_BATCH))

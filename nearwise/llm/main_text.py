@@ -41,6 +41,12 @@ def align(page: Node, wrapper: Node | None) -> None:
         _attach(wrapper, page, match(wrapper, page)[1])
 
 
+def article_texts(page: Node) -> list[int]:
+    """The hashes of an aligned page's running text. Copies of an article share them, whatever stands around it."""
+    body = max((path[-1] for path in _open_paths((page,))), key=_varying_prose)
+    return [text for node in _prose(body) for text in node.texts]
+
+
 def open_nodes(node: Node) -> Iterator[Node]:
     """The nodes of a page outside its frame."""
     yield node
@@ -102,11 +108,10 @@ def _region(body: tuple[Node, ...]) -> tuple[Node, ...]:
 
 
 def _content(node: Node, body_labels: set[str], pages_differ: bool) -> Iterator[Block]:
-    slot = node.learned
-    if not pages_differ:
+    if pages_differ and (template_texts := node.learned.template_texts):
+        yield from (block for block in node.blocks if text_hash(block) not in template_texts)
+    else:
         yield from node.blocks
-    elif not slot.is_template or node.tag == "h1":
-        yield from (block for block in node.blocks if text_hash(block) not in slot.template_texts)
     for child in node.children:
         if child.tag == "header":
             headings = (inner for inner in child.walk() if inner.tag in HEADINGS and node.tag != "body")
@@ -126,7 +131,15 @@ def _is_widget(node: Node, pages_differ: bool) -> bool:
 
     boxes = (inner for inner in node.learned.walk() if inner.tag in (*_BOXES, "li"))
     has_records = any(box.instances > _LISTED * box.pages and len(slots(box)) > 1 for box in boxes)
-    return has_records or (pages_differ and any(slot.is_template for slot in slots(node.learned)))
+    return has_records or (pages_differ and _has_caption(node))
+
+
+def _has_caption(node: Node) -> bool:
+    """Whether this page fills a template node of the box with a text that recurs. Frame is judged by its node."""
+    if _is_frame(node):
+        return any(slot.is_template for slot in node.learned.walk())
+    is_caption = node.learned.is_template and not node.learned.template_texts.isdisjoint(node.texts)
+    return is_caption or any(map(_has_caption, node.children))
 
 
 def _is_menu(node: Node) -> bool:

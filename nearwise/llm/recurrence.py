@@ -13,27 +13,31 @@ _PAGES_FOR_TEMPLATE = 4
 
 
 def count_recurrence(aligned: DataFrame) -> DataFrame:
-    """``host, nodes`` for ``aligned(host, slots)``, which has a row per page and its ``(node, is_open, texts)``.
+    """``host, nodes`` for ``aligned(host, slots)``, which has a row per page and its ``texts`` by ``node``.
 
     Each of ``nodes`` has its number, its total of ``texts``, how many of those are ``recurring``, whether it
-    ``is_template``, and its ``template_texts``. Texts that stand only in the frame need no listing.
+    ``is_template``, and its ``template_texts``. These are the constant ones and, in a template node, all that
+    recur, unless the slot ``is_title``. Texts of the frame, whose slot is not ``is_open``, need no listing.
     """
     slots = aligned.selectExpr("host", "inline(slots)")
-    seen = slots.selectExpr("host", "node", "is_open", "posexplode(texts) AS (place, text)")
+    seen = slots.selectExpr("host", "node", "is_title", "is_open", "posexplode(texts) AS (place, text)")
     # A page has one first text at a node, so ``firsts`` adds up to the node's pages.
-    seen = seen.selectExpr("host", "node", "text", "is_open", "1 AS holders", "int(place = 0) AS firsts")
+    seen = seen.selectExpr("*", "1 AS holders", "int(place = 0) AS firsts")
     sums = [F.expr("sum(holders) AS holders"), F.expr("sum(firsts) AS firsts"), F.expr("max(is_open) AS is_open")]
-    counts = seen.groupBy("host", "node", "text").agg(*sums)
-    counts = materialize(counts.groupBy("host", "node", F.expr("IF(holders > 1, text, NULL) AS text")).agg(*sums))
+    position = ("host", "node", "is_title")
+    counts = seen.groupBy(*position, "text").agg(*sums)
+    counts = materialize(counts.groupBy(*position, F.expr("IF(holders > 1, text, NULL) AS text")).agg(*sums))
 
     totals = counts.groupBy("host", "node").agg(
         F.expr("sum(firsts) AS pages"),
         F.expr("sum(holders) AS texts"),
         F.expr("sum(IF(text IS NULL, 0, holders)) AS recurring"),
     )
-    totals = totals.withColumn("is_template", F.expr(f"recurring >= {_TEMPLATE_NODE} * texts"))
+    # A node needs several pages to be template, or all pages of a host that has fewer.
+    several = f"pages >= least({_PAGES_FOR_TEMPLATE}, max(pages) OVER (PARTITION BY host))"
+    totals = totals.withColumn("is_template", F.expr(f"{several} AND recurring >= {_TEMPLATE_NODE} * texts"))
     constant = f"holders >= greatest({_PAGES_FOR_TEMPLATE}, {_TEMPLATE_TEXT} * pages)"
-    listed = F.expr(f"sort_array(collect_list(IF(is_open AND {constant}, text, NULL)))")
+    listed = F.expr(f"sort_array(collect_list(IF(is_open AND (is_template AND NOT is_title OR {constant}), text, NULL)))")
     fields = ("node", "texts", "recurring", "is_template")
     nodes = counts.join(totals, ["host", "node"]).groupBy("host", *fields).agg(listed.alias("template_texts"))
     return nodes.groupBy("host").agg(F.collect_list(F.struct(*fields, "template_texts")).alias("nodes"))

@@ -103,6 +103,23 @@ def test_templates_of_any_size_are_removed(spark):
     assert misread(spark, sites) == {}
 
 
+def test_copies_among_ordinary_pages_cost_no_article_text(spark):
+    def quoting(n, quote, outside=""):
+        html, text = story(n, f"<blockquote>{quote}</blockquote><p class=k>Thanks for reading.</p>", outside)
+        return html, f"{text}\n{quote}"
+
+    plain = [story(n, "<p class=k>Thanks for reading.</p>") for n in range(100, 280)]
+    quoted = [quoting(n, prose(-n, 12)) for n in range(1, 21)]
+    with_adverts = [quoting(0, "So it goes", f"<div class=z>{prose(-n, 8)}</div>") for n in range(100)]
+    sites = {
+        "twice": plain + [quoting(0, "So it goes")] * 2,
+        "copies": plain + quoted + [quoting(0, "So it goes")] * 100,
+        "adverts": plain + quoted + with_adverts,
+        "motto": quoted + [story(n, "<blockquote>Our motto</blockquote><p class=k>Bye</p>") for n in range(100, 200)],
+    }
+    assert misread(spark, sites) == {}
+
+
 def test_labels_of_single_pages_do_not_grow_the_wrapper(spark):
     rows = [(n, "http://a/", story(n, outside=f"<div class=u{n}x>x</div>")[0]) for n in range(100)]
     wrapper = Node.from_json(induce_wrappers(spark.createDataFrame(rows, PAGES)).first().wrapper)
