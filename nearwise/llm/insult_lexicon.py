@@ -2,13 +2,14 @@
 
 A term is a whole word or a stem, its first four to eight bytes; stems let a few examples cover a
 word's other forms. Terms are counted per label in Spark. A noisy-or model then shares the blame for
-each toxic document among its terms, so words that merely stand beside insults end with no weight.
+each toxic document among all its terms, so words that merely stand beside insults end with no weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearwise.llm.frames import is_small
 from nearwise.llm.text import Words, flat_lines, leading_bytes, mix, slabs
+from nearwise.plans.workspace import materialize
 
 # Common English insults, which count until labels say otherwise.
 SEED_INSULTS = """asshole bastard bitch cretin dickhead dumbass fuck fucker halfwit idiot idiots imbecile jackass jerk
@@ -26,7 +29,6 @@ _SEED_STRENGTH = 0.5
 _STEM_BYTES = range(4, 9)
 # Every term starts with this many made-up sightings, which keeps rare ones from explaining anything.
 _PRIOR_SIGHTINGS = 3.0
-_SUSPECTS_PER_DOCUMENT = 64
 _STEPS, _LEAST_STRENGTH = 150, 0.01
 
 _IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
@@ -102,13 +104,13 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> TermTable:
             texts, sighted = Vocabulary.of(slab["text"]).sightings()
             rank = ranks[sighted].astype(np.int64)
             pairs, times = np.unique((texts << 32 | rank)[rank > 0], return_counts=True)
-            texts, rank = pairs >> 32, pairs & 0xFFFFFFFF
-            top = np.arange(len(pairs)) - np.searchsorted(texts, texts) < _SUSPECTS_PER_DOCUMENT
-            yield pa.record_batch({"draw": slab["draw"].take(texts[top]), "term": rank[top] - 1, "times": times[top]})
+            places = (pairs & 0xFFFFFFFF) - 1
+            offsets = np.searchsorted(pairs >> 32, np.arange(len(slab) + 1)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(offsets, part.astype(np.int32)) for part in (places, times))
+            yield pa.record_batch([slab["draw"], *lists], ["draw", "terms", "times"])
 
-    blamed = sample.filter("label = 1").mapInArrow(suspects, "draw long, term long, times long").toArrow()
-    blamed = blamed.sort_by([("draw", "ascending"), ("term", "ascending")])
-    strengths = _noisy_or(blamed, best["seen"].to_numpy(), _SEED_STRENGTH * np.isin(terms, seeds))
+    blamed = sample.filter("label = 1").mapInArrow(suspects, "draw long, terms array<int>, times array<int>")
+    strengths = _noisy_or(materialize(blamed), best["seen"].to_numpy(), _SEED_STRENGTH * np.isin(terms, seeds))
     unseen = np.setdiff1d(seeds, terms)
     terms, strengths = np.r_[terms, unseen], np.r_[strengths, np.full(len(unseen), _SEED_STRENGTH)]
     return TermTable(terms[strengths > _LEAST_STRENGTH], -np.log1p(-strengths[strengths > _LEAST_STRENGTH]))
@@ -122,13 +124,35 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.rename_columns(["term", "toxic", "seen"]).to_batches()
 
 
-def _noisy_or(blamed: pa.Table, seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Each term's chance of making a document toxic, by expectation maximization."""
-    _, documents = np.unique(blamed["draw"].to_numpy(), return_inverse=True)
-    terms, times = blamed["term"].to_numpy(), blamed["times"].to_numpy()
-    strengths, unexplained = np.full(len(seen), 0.05), np.log(0.99)
+def _noisy_or(blamed: DataFrame, seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Each term's chance of making a document toxic, by expectation maximization.
+
+    The documents' terms are fetched if their measured size allows it. Otherwise Spark sums each step.
+    """
+    shares = _shares(blamed.toArrow().sort_by("draw")) if is_small(blamed) else partial(_summed_shares, blamed)
+    strengths = np.full(len(seen), 0.05)
     for _ in range(_STEPS):
-        toxic = -np.expm1(unexplained + np.bincount(documents, times * np.log1p(-strengths)[terms]))
-        blame = strengths * np.bincount(terms, times / toxic[documents], len(seen))
-        strengths = (blame + _PRIOR_SIGHTINGS * prior) / (seen + _PRIOR_SIGHTINGS)
+        strengths = (strengths * shares(strengths) + _PRIOR_SIGHTINGS * prior) / (seen + _PRIOR_SIGHTINGS)
     return strengths
+
+
+def _shares(blamed: pa.Table | pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the terms' strengths to their blame for these documents, per unit of strength."""
+    documents = np.repeat(np.arange(len(blamed)), pc.list_value_length(blamed["terms"]).to_numpy())
+    terms, times = (pc.list_flatten(blamed[name]).to_numpy().astype(np.int64) for name in ("terms", "times"))
+    unexplained = np.log(0.99)
+
+    def shares(strengths: np.ndarray) -> np.ndarray:
+        toxic = -np.expm1(unexplained + np.bincount(documents, times * np.log1p(-strengths)[terms]))
+        return np.bincount(terms, times / toxic[documents], len(strengths))
+
+    return shares
+
+
+def _summed_shares(blamed: DataFrame, strengths: np.ndarray) -> np.ndarray:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_shares(batch)(strengths) for batch in batches), np.zeros(len(strengths)))
+        yield pa.record_batch({"term": np.flatnonzero(total), "share": total[total != 0]})
+
+    sums = blamed.mapInArrow(of_task, "term long, share double").groupBy("term").sum("share").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(strengths))

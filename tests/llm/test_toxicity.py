@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nearwise.llm import ToxicityModel, abuse_grammar, score_toxicity, train_toxicity
+from nearwise.llm import ToxicityModel, abuse_grammar, insult_lexicon, score_toxicity, train_toxicity
 from nearwise.llm.abuse_grammar import INSULTING, NEGATED, REPORTED, TARGETED, THREATENING
 from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing_columns
 
@@ -50,6 +50,27 @@ def test_labels_teach_new_insults_and_unteach_harmless_ones(spark):
     assert all((row.score >= 0.5) == (row.doc_id % 7 == 0) for row in unseen)
 
 
+def long_rants(spark):
+    insults = [f"{n:03d}zorblat" for n in range(12)]
+    rows = [(n, int(n < 20), " ".join(insults) if n < 20 else prose(n, 30)) for n in range(40)]
+    return insults, spark.createDataFrame(rows, "draw long, label int, text string").coalesce(2)
+
+
+def test_every_insult_of_a_long_document_shares_the_blame(spark):
+    insults, sample = long_rants(spark)
+    weights = insult_lexicon.learn_lexicon(sample, 1000)[insult_lexicon.Vocabulary.of(pa.array(insults)).terms]
+    assert weights.min() == pytest.approx(weights.max()) and weights.min() > 0
+
+
+def test_blame_summed_by_tasks_equals_that_of_fetched_documents(spark, request, monkeypatch):
+    monkeypatch.setattr(insult_lexicon, "_STEPS", 3)
+    _, sample = long_rants(spark)
+    fetched = insult_lexicon.learn_lexicon(sample, 1000)
+    request.getfixturevalue("no_broadcasts")
+    summed = insult_lexicon.learn_lexicon(sample, 1000)
+    assert np.array_equal(summed.terms, fetched.terms) and summed.values == pytest.approx(fetched.values)
+
+
 def test_odd_rows_are_scored_whole_and_on_their_own(spark):
     long = f"{prose(0, 300_000)}. I will kill you, you idiot"
     rows = [(1, None), (2, ""), (3, 'not "'), (None, "you idiot"), (4, long), (5, "calm"), (5, "calm")]
