@@ -1,9 +1,10 @@
 """Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 
-from nearwise.llm import redact_secrets, scan_secrets
+from nearwise.llm import redact_secrets, reports, scan_secrets
 from nearwise.llm.randomness import ENCODINGS, battery, encoding_of
 from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing_columns
 
@@ -16,7 +17,7 @@ ORDINARY = """internationalization Donaudampfschifffahrtsgesellschaft AbstractSi
 
 def base_spans(text):
     found = [
-        (match.start(group), order, kind, match.end())
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -40,6 +41,14 @@ def test_pattern_spans_equal_a_plain_search(spark):
     assert [[span for span in row if span[0] != "random"] for row in found] == list(map(base_spans, texts))
 
 
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'ab' * 12}' password=short", "secret:12345", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = reports.secret_findings(spark, str(tmp_path)).orderBy("doc_id").drop("doc_id").collect()
+    expected = [(1, "assign:2:35,hex:11:35"), (0, ""), (0, "")]
+    assert found == [(n, 0, n, hashlib.sha256(listed.encode()).hexdigest(), listed) for n, listed in expected]
+
+
 def test_the_battery_finds_random_keys_and_leaves_ordinary_strings(spark):
     encodings = ("upper_hex", "base32", "base36", "base62", "base64", "base64url")
     keys = [random_key(seed, encodings[seed % 6], 40 + seed % 25) for seed in range(300)]
