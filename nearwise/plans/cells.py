@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearwise.columns import DENSE, VectorColumn
-from nearwise.kernels.arrays import pair_slabs, row_dots, unit_rows
+from nearwise.columns import DENSE, VectorColumn, quote
+from nearwise.functions.validity import has_direction, is_well_formed
+from nearwise.kernels.arrays import in_group_order, pair_slabs, row_dots, unit_rows
 from nearwise.kernels.kmeans import squared_distances
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
 from nearwise.plans.centroids import group_centroids
 from nearwise.plans.grid import hash_sql
-from nearwise.plans.sizing import held_if_small, lookup_side, settled
+from nearwise.plans.sizing import collect_if_small, held_if_small, hold, lookup_side, settled
 from nearwise.plans.tiles import TABLE, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
@@ -35,6 +38,7 @@ TO_CENTROID = "_to_centroid"
 # More children would make routing a vector costlier than one more level.
 _FAN_OUT = 256
 _GAPS_PER_SLAB = 1 << 18
+_ROUTES_PER_SLAB = 4096
 
 
 @dataclass(frozen=True)
@@ -97,12 +101,19 @@ class CellTree:
     ) -> CellTree:
         """Learn cells for the groups of a table of dense or bit vectors."""
         tree = cls(key, column, tuple(on), spherical)
+        table = table.select(*map(quote, dict.fromkeys((key, *on, column.name))))
         sizes = tree.route(table, STAY_HOME).groupBy(CELL).agg(F.count("*").alias("_rows"))
-        large = sizes.filter(f"_rows > {shape.whole_rows}")
+        large, rows_read = sizes.filter(f"_rows > {shape.whole_rows}"), 0
+        usable = has_direction(column) if spherical else is_well_formed(column)
         while (large := lookup_side(large)) is not None:
-            placed = tree.route(table, STAY_HOME).join(large, CELL)
+            most_rows, rows_left = large.agg(F.max("_rows"), F.sum("_rows")).first()
+            # Rows without a usable vector would all land in one cell, whose weight does not count them.
+            placed = tree.route(table.filter(usable) if tree.levels else table, STAY_HOME).join(large, CELL)
+            rows_read = max(rows_read, rows_left)
+            if 2 * rows_left < rows_read:
+                placed, rows_read = materialize(placed), rows_left
+                table = placed.select(*map(quote, table.columns))
             placed = placed.withColumn("_centroids", F.expr(f"least({_FAN_OUT}, {shape.children})"))
-            most_rows = large.agg(F.max("_rows")).first()[0]
             level = group_centroids(placed, CELL, key, column, spherical=spherical, most_rows=most_rows)
             level = level.selectExpr(CELL, f"xxhash64({CELL}, number) AS child", "centroid", "weight")
             tree = replace(tree, levels=(*tree.levels, settled(level, tree._centroid_bytes)))
@@ -130,15 +141,15 @@ class CellTree:
         placed = table.selectExpr("*", f"{hash_sql(self.on)} AS {CELL}", f"true AS {AT_HOME}", f"0D AS {DETOUR}")
         stop = T.StructType([placed.schema[name] for name in _STOP])
         schema = T.StructType([*table.schema, T.StructField("_stops", T.ArrayType(stop))])
-        descend = partial(_descend, self.column, self.spherical, reach)
         sizes = {"row_bytes": self._centroid_bytes, "query_bytes": self.column.typical_bytes}
-        for level in self.levels:
-            pairing = Pairing(placed, level, [self.key], CELL, on=[CELL], small=TABLE, whole_groups=True, **sizes)
-            routes = pairing.visit(descend, schema).frame
-            if written and level is self.levels[-1]:
+        legs = self.levels if reach.probes else self._legs
+        for leg in legs:
+            pairing = Pairing(placed, leg, [self.key], CELL, on=[CELL], small=TABLE, whole_groups=True, **sizes)
+            routes = pairing.visit(partial(_descend, self.column, self.spherical, reach), schema).frame
+            if written and leg is legs[-1]:
                 routes = materialize(routes)
             placed = routes.selectExpr("*", "inline(_stops)").drop("_stops")
-            if reach.probes and level is not self.levels[0]:
+            if reach.probes and leg is not legs[0]:
                 placed = top_k(placed, [self.key], [DETOUR, CELL], reach.probes, "_probe").drop("_probe")
         return placed
 
@@ -148,49 +159,90 @@ class CellTree:
             return table.limit(0)
         return table.join(self.levels[0].select(CELL), F.expr(f"{hash_sql(self.on)} = {CELL}"), "left_semi")
 
+    @cached_property
+    def _legs(self) -> list[DataFrame]:
+        """The levels, with each run of small ones united. Every leg of a route takes a Python process per task."""
+        legs, fetched = [], [(level, collect_if_small(level, self._centroid_bytes)) for level in self.levels]
+        for is_small, run in groupby(fetched, lambda pair: pair[1] is not None):
+            levels, rows = zip(*run)
+            if is_small and len(levels) > 1:
+                levels = [hold(levels[0].sparkSession, pa.concat_tables(rows, promote_options="default"))]
+            legs += levels
+        return legs
+
     @property
     def _centroid_bytes(self) -> int:
         return 8 * self.column.dimensions + 32
 
 
+class _Stops(NamedTuple):
+    """The cells that vectors have reached; ``owner`` is the position of the vector."""
+
+    owner: np.ndarray
+    cell: np.ndarray
+    at_home: np.ndarray
+    detour: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> _Stops:
+        return _Stops(*(part[which] for part in self))
+
+    @staticmethod
+    def joined(parts: Sequence[_Stops]) -> _Stops:
+        return _Stops(*map(np.concatenate, zip(*parts)))
+
+
 def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) -> Iterator[pa.Table]:
-    """Give a tile's vectors their ``_stops`` among the children of their cells, or in a childless cell itself."""
-    tile = Tile(tile.queries, tile.rows.sort_by("child"), tile.on)
-    point_groups, child_groups = tile.groups
-    points, children = np.argsort(point_groups, kind="stable"), np.argsort(child_groups, kind="stable")
-    centroids = decode(tile.rows["centroid"], VectorColumn("centroid", DENSE, column.dimensions)).matrix
-    vectors = decode(tile.queries[column.name], column).matrix
-    vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
-    cells, at_home, detours = (tile.queries[name].to_numpy() for name in _STOP)
-    child_cells, weights = tile.rows["child"].to_numpy(), tile.rows["weight"].to_numpy()
-
-    staying = np.flatnonzero(~np.isin(point_groups, child_groups))
-    stops = [(staying, cells[staying], at_home[staying], detours[staying])]
-    for slab, own_children in pair_slabs(point_groups[points], child_groups[children], _GAPS_PER_SLAB):
-        moving, offered = points[slab], children[own_children]
-        squares = squared_distances(vectors[moving], centroids[offered])
-        if reach.probes:
-            gaps, visited = squares, _ahead(squares, np.ones(len(offered))) < reach.probes
-        else:
-            gaps = _gaps(squares, vectors[moving], centroids[offered], relative=reach.unit == TO_CENTROID)
-            if reach.unit not in (None, TO_CENTROID):
-                gaps /= tile.queries[reach.unit].to_numpy()[moving, None]
-            visited = gaps <= np.where(at_home[moving], reach.from_home, reach.abroad)[:, None]
-            gaps = np.maximum(gaps, detours[moving, None])
-        if reach.cells > 1 or reach.rows:
-            too_few = _ahead(squares, np.ones(len(offered))) < reach.cells
-            visited |= (too_few | (_ahead(squares, weights[offered]) < reach.rows)) & at_home[moving, None]
-        nearest = squares.argmin(axis=1)
-        visited[np.arange(len(nearest)), nearest] = True
-        point, child = np.nonzero(visited)
-        stays_home = at_home[moving[point]] & (child == nearest[point])
-        stops.append((moving[point], child_cells[offered[child]], stays_home, gaps[point, child]))
-
-    owners, *fields = map(np.concatenate, zip(*stops))
-    order = np.argsort(owners, kind="stable")
-    listed = pa.StructArray.from_arrays([values[order] for values in fields], _STOP)
-    offsets = owners[order].searchsorted(np.arange(len(points) + 1)).astype(np.int32)
-    yield tile.queries.append_column("_stops", pa.ListArray.from_arrays(offsets, listed))
+    """Give a tile's vectors their ``_stops``, as far below their cells as the tile's centroids lead."""
+    children = tile.rows.take(np.unique(tile.rows["child"].to_numpy(), return_index=True)[1]).sort_by(CELL)
+    parents, child_cells, weights = (children[name].to_numpy() for name in (CELL, "child", "weight"))
+    centroids = decode(children["centroid"], VectorColumn("centroid", DENSE, column.dimensions)).matrix
+
+    for start in range(0, len(tile.queries), _ROUTES_PER_SLAB):
+        queries = tile.queries.slice(start, _ROUTES_PER_SLAB)
+        vectors = decode(queries[column.name], column).matrix
+        vectors = unit_rows(vectors) if spherical else vectors.astype(np.float64)
+        units = np.ones(len(queries)) if reach.unit in (None, TO_CENTROID) else queries[reach.unit].to_numpy()
+        stops, arrived = _Stops(np.arange(len(queries)), *(queries[name].to_numpy() for name in _STOP)), []
+        while (goes_on := np.isin(stops.cell, parents)).any():
+            arrived.append(stops.take(~goes_on))
+            stops, onward = stops.take(in_group_order(goes_on, stops.cell)), []
+            for slab, offered in pair_slabs(stops.cell, parents, _GAPS_PER_SLAB):
+                moving = stops.take(slab)
+                points, unit = vectors[moving.owner], units[moving.owner]
+                moved = _step(reach, moving, points, unit, centroids[offered], weights[offered])
+                onward.append(moved._replace(cell=child_cells[offered][moved.cell]))
+            stops = _Stops.joined(onward)
+        yield queries.append_column("_stops", _by_cell(_Stops.joined([*arrived, stops]), len(queries)))
+
+
+def _step(
+    reach: Reach, stops: _Stops, points: np.ndarray, units: np.ndarray, centroids: np.ndarray, weights: np.ndarray
+) -> _Stops:
+    """From stops in one cell to those in its children, which are named by their positions in ``centroids``."""
+    squares = squared_distances(points, centroids)
+    nearest = squares.argmin(axis=1)
+    if reach == STAY_HOME:
+        return stops._replace(cell=nearest)
+    if reach.probes:
+        gaps, visited = squares, _ahead(squares, np.ones(len(centroids))) < reach.probes
+    else:
+        gaps = _gaps(squares, points, centroids, relative=reach.unit == TO_CENTROID) / units[:, None]
+        visited = gaps <= np.where(stops.at_home, reach.from_home, reach.abroad)[:, None]
+        gaps = np.maximum(gaps, stops.detour[:, None])
+    if reach.cells > 1 or reach.rows:
+        own = squares[stops.at_home]
+        too_few = _ahead(own, np.ones(len(centroids))) < reach.cells
+        visited[stops.at_home] |= too_few | (_ahead(own, weights) < reach.rows)
+    visited[np.arange(len(nearest)), nearest] = True
+    point, child = np.nonzero(visited)
+    return _Stops(stops.owner[point], child, stops.at_home[point] & (child == nearest[point]), gaps[point, child])
+
+
+def _by_cell(stops: _Stops, count: int) -> pa.ListArray:
+    """The stops of each of ``count`` vectors."""
+    owners, *fields = stops.take(np.argsort(stops.owner, kind="stable"))
+    offsets = owners.searchsorted(np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _STOP))
 
 
 def _ahead(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
