@@ -15,13 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nearwise.columns import COSINE
-from nearwise.kernels.arrays import in_batches, in_group_order, is_present, pair_slabs, place_in_run, run_starts
+from nearwise.kernels.arrays import in_batches, in_group_order, is_present, pair_slabs, place_in_run, run_starts, slabs
 from nearwise.kernels.exclusions import Exclusion
 from nearwise.kernels.spaces import Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import DenseRows, SparseRows
 
 _PAIRS_PER_BATCH = 1 << 16
+_PAIRS_PER_MERGE = _SCORES_PER_CELL_SLAB = 1 << 19
 _LEAST_LANES, _LANES_PER_PLACE, _NARROWEST_LANE = 32, 4, 12
 # Farther than any two single-precision vectors can be apart, yet safe to square.
 _HIGHEST_BOUND = 1e150
@@ -45,6 +46,8 @@ class Ranking:
             all numbers, then null (no usable stored vector). Thresholds still drop them.
         keep_unmatched: Give a query without results one row with nulls.
         also: Further distances to report for the returned pairs, by column name.
+        visits: A query column that lists cells, and the table column with each row's cell. A query meets
+            only the rows in its cells. For dense vectors and a limit, without ``one_per``.
     """
 
     measures: Mapping[str, Measure]
@@ -62,6 +65,7 @@ class Ranking:
     keep_undefined: bool = False
     keep_unmatched: bool = False
     also: Mapping[str, Measure] = field(default_factory=dict)
+    visits: tuple[str, str] | None = None
 
     @property
     def tie_break(self) -> tuple[str, ...]:
@@ -77,7 +81,7 @@ def rank_tile(ranking: Ranking, tile: Tile) -> Iterator[pa.Table]:
             chosen = pc.equal(tile.queries[ranking.measure_by], name).fill_null(False).to_numpy()
         if not chosen.any() or not len(tile.rows):
             continue
-        for hits in _Search(ranking, measure, tile, chosen).hits():
+        for hits in (_CellSearch if ranking.visits else _Search)(ranking, measure, tile, chosen).hits():
             unmatched[hits["query"].to_numpy()] = False
             for start in range(0, len(hits), _PAIRS_PER_BATCH):
                 yield _with_outputs(hits.slice(start, _PAIRS_PER_BATCH), ranking, tile)
@@ -138,7 +142,8 @@ class _Rows:
         contenders = np.zeros(len(tile.rows), np.int64)
         if ranking.one_per:
             contenders = pc.rank(tile.rows[ranking.one_per], tiebreaker="dense").to_numpy().astype(np.int64)
-        alike = (np.where(vectors.usable, vectors.copy_codes, -1), contenders, tile.groups[1])
+        cells = [tile.rows[ranking.visits[1]].to_numpy()] if ranking.visits else []
+        alike = (np.where(vectors.usable, vectors.copy_codes, -1), contenders, *cells, tile.groups[1])
         order = np.lexsort((precedence, *alike))
 
         self.positions = order[vectors.usable[order] | ranking.keep_undefined]
@@ -184,10 +189,7 @@ class _Search:
 
     def hits(self) -> Iterator[pa.Table]:
         """Tables of ``query`` and ``row``, as positions in the tile, with ``distance`` and ``rank``."""
-        screened = (self._screen(*slab) for slab in pair_slabs(self.queries.groups, self.rows.groups))
-        for columns in in_batches(screened, _PAIRS_PER_BATCH):
-            pairs = self._measure(_Pairs(*columns))
-            pairs = self._rank(pairs) if self.limited else pairs
+        for pairs in self._results():
             yield pa.table(
                 {
                     "query": self.queries.positions[pairs.query],
@@ -197,13 +199,23 @@ class _Search:
                 }
             )
 
-    def _screen(self, queries: slice, rows: slice) -> _Pairs:
-        """The pairs of a slab that may be results."""
+    def _results(self) -> Iterator[_Pairs]:
+        screened = (self._screen(*slab) for slab in pair_slabs(self.queries.groups, self.rows.groups))
+        for columns in in_batches(screened, _PAIRS_PER_BATCH):
+            pairs = self._measure(_Pairs(*columns))
+            yield self._rank(pairs) if self.limited else pairs
+
+    def _scores(self, queries: slice | np.ndarray, rows: slice) -> np.ndarray:
         scores = self.space.estimate(queries, rows)
         scores[:, self.undefined_rows[rows]] = self.undefined_score
         scores[self.undefined_queries[queries]] = self.undefined_score
         for barred in self.early_tests:
             np.putmask(scores, barred(self.queries.positions[queries, None], self.rows.positions[None, rows]), np.nan)
+        return scores
+
+    def _screen(self, queries: slice, rows: slice) -> _Pairs:
+        """The pairs of a slab that may be results."""
+        scores = self._scores(queries, rows)
         bounds = self.ceilings[queries]
         if self.limited:
             bounds = np.fmin(bounds, self._last_place(scores, self.queries.places[queries] + self.spares, rows))
@@ -248,3 +260,45 @@ class _Search:
             entries = pairs.query * (rows.contenders.max() + 1) + rows.contenders[pairs.row]
             pairs = pairs.take(np.sort(np.unique(entries, return_index=True)[1]))
         return pairs.take(place_in_run(pairs.query) < self.queries.places[pairs.query])
+
+
+class _CellSearch(_Search):
+    """A search cell by cell. What a query has found in one cell bounds what it keeps of the next."""
+
+    def __init__(self, ranking: Ranking, measure: Measure, tile: Tile, chosen: np.ndarray):
+        super().__init__(ranking, measure, tile, chosen)
+        self.visited = tile.queries[ranking.visits[0]].take(self.queries.positions).combine_chunks()
+        self.cells = tile.rows[ranking.visits[1]].to_numpy()[self.rows.positions]
+        self.bounds = self.ceilings.copy()
+        self.depth = max(1, int(self.queries.places.max(initial=0)) + self.spares)
+
+    def _results(self) -> Iterator[_Pairs]:
+        all_pairs = len(self.queries.groups) * len(self.rows.groups)
+        for group, rows in pair_slabs(self.queries.groups, self.rows.groups, all_pairs):
+            for queries in slabs(group, 2 * _PAIRS_PER_BATCH // self.depth):
+                winners = []
+                for columns in in_batches(self._screen_cells(queries, rows), _PAIRS_PER_MERGE):
+                    pairs = _Pairs(*columns)
+                    still_close, _ = self.space.within(pairs.query, pairs.value[:, None], self.bounds[pairs.query])
+                    measured = self._measure(pairs.take(still_close))
+                    winners = [self._rank(_Pairs(*map(np.concatenate, zip(*winners, measured))))]
+                yield from winners
+
+    def _screen_cells(self, queries: slice, rows: slice) -> Iterator[_Pairs]:
+        """The pairs that may be results, as far as is known when their cell is reached."""
+        listed = self.visited[queries]
+        cells = listed.flatten().to_numpy()
+        order = np.argsort(cells, kind="stable")
+        visitors = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())[order]
+        best = np.full((len(listed), min(self.depth, rows.stop - rows.start + 1)), np.inf)
+        for slab, cell in pair_slabs(cells[order], self.cells[rows], _SCORES_PER_CELL_SLAB):
+            own, cell = visitors[slab], slice(rows.start + cell.start, rows.start + cell.stop)
+            asking = own + queries.start
+            scores = leaders = self._scores(asking, cell)
+            lanes = _LANES_PER_PLACE * self.depth
+            if width := scores.shape[1] // lanes:
+                leaders = np.fmin.reduce(scores[:, : width * lanes].reshape(len(own), width, lanes), axis=1)
+            best[own] = np.sort(np.hstack([best[own], leaders]), axis=1)[:, : best.shape[1]]
+            self.bounds[asking] = np.fmin(self.bounds[asking], best[own, -1])
+            query, row = self.space.within(asking, scores, self.bounds[asking])
+            yield _Pairs(asking[query], row + cell.start, scores[query, row])

@@ -1,4 +1,4 @@
-"""Trials on a few random rows, which decide whether cells pay in an exact self-join. They change no result."""
+"""Trials on random rows, which decide whether cells pay and how much a pass takes on. They change no result."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from nearwise.plans.cells import DETOUR, CellTree, Reach
 from nearwise.plans.sizing import settled
 
 _TRIAL_ROWS = 256
+_ROUTED_ROWS = 4096
 
 
 def trial_rows(table: DataFrame, row_bytes: int) -> DataFrame:
@@ -21,3 +22,9 @@ def visited_share(tree: CellTree, trial: DataFrame, radius: str) -> float:
     """The share of their groups' cells that the trial rows reach with the distance in their column ``radius``."""
     everywhere = tree.route(trial, Reach(math.inf, math.inf, radius))
     return everywhere.selectExpr(f"coalesce(avg(int({DETOUR} <= 1)), 1)").first()[0]
+
+
+def packs_per_row(tree: CellTree, table: DataFrame, rows: int, reach: Reach) -> float:
+    """About how many packs of cells each of the table's ``rows`` visits."""
+    share = min(1.0, _ROUTED_ROWS / max(1, rows))
+    return tree.route(table.sample(fraction=share, seed=0), reach, by_pack=True).count() / max(1, share * rows)

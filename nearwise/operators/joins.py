@@ -126,13 +126,16 @@ def describe_ranking(
     query_by = query_by or column.name
     if query_by not in queries.columns:
         raise ValueError(f"The queries have no column {query_by!r}; name their vector as `query_by`.")
+    listed, cell = options.get("visits") or (None, None)
     return Ranking(
         measures={metric: Measure(query_by, column, metric)},
         query_key=key_columns(query_key),
         key=key,
-        query_outputs=tuple(name for name in queries.columns if name != query_by or carry == QUERIES),
+        query_outputs=tuple(
+            name for name in queries.columns if name != listed and (name != query_by or carry == QUERIES)
+        ),
         table_outputs=tuple(
-            name for name in table.columns if name not in on and (name != column.name or carry == TABLE)
+            name for name in table.columns if name not in (*on, cell) and (name != column.name or carry == TABLE)
         ),
         limit=limit,
         **options,

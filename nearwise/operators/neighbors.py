@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +25,26 @@ from nearwise.columns import (
 from nearwise.functions.aggregates import require_dense
 from nearwise.functions.validity import has_direction, is_well_formed
 from nearwise.kernels.exclusions import SameRow
-from nearwise.operators.calibration import trial_rows, visited_share
+from nearwise.operators.calibration import packs_per_row, trial_rows, visited_share
 from nearwise.operators.copies import MEMBERS, bundle_copies, memberships
 from nearwise.operators.joins import nearest_join
-from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, TO_CENTROID, CellShape, CellTree, Reach
+from nearwise.plans.cells import (
+    AT_HOME,
+    CELL,
+    CELLS,
+    DETOUR,
+    PACK,
+    STAY_HOME,
+    TO_CENTROID,
+    CellShape,
+    CellTree,
+    Reach,
+    in_packs,
+)
 from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import QUERIES, measure_groups, renamed
 from nearwise.plans.top import top_k
+from nearwise.plans.workspace import materialize_pass
 
 DEFAULT_REACH = 0.3
 NEIGHBOR = "neighbor_id"
@@ -43,6 +58,10 @@ _MOST_VISITED_SHARE = 0.25
 _LEAST_CELLS, _CANDIDATES_PER_NEIGHBOR = 3, 12
 # In trees this deep, rows search their own cell first, so that the others return only better neighbors.
 _LEVELS_WORTH_A_BOUND = 2
+# A pack fills this share of a block, which leaves room for the error in the weights of its cells.
+_PACK_SHARE = 0.75
+# A pass shuffles about as many queries as the larger side of the join has rows, and at least this many blocks.
+_LEAST_BLOCKS_PER_PASS = 32
 
 
 def similar_to_join(
@@ -96,15 +115,21 @@ def approximate_neighbors(
     finds more of the true neighbors and costs more. Distances are always true ones.
     """
     column = resolve_sized(table, by)
-    options, visited = {"by": column, "metric": metric, "on": on}, _visited_cells(column, metric, reach, limit)
+    options, visited = _pack_options(column, metric, on), _visited_cells(column, metric, reach, limit)
     rows = _usable(table.select(*map(quote, (key, *on, column.name))), column, metric)
-    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    tree = _packed_tree(rows, key, column, metric, on)
     bundles = bundle_copies(rows, key, column, on)
     rows = rows if bundles is None else bundles
+    homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
+    asking = homes.drop(CELL, MEMBERS)
     if len(tree.levels) >= _LEVELS_WORTH_A_BOUND:
-        homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
-        rows, options = _bounded(homes, homes, tree, metric, limit), options | {"max_distance": _BOUND}
-    return _search_cells(tree.route(rows, visited, written=True), bundles, key, limit, options)
+        asking = materialize_pass(table.sparkSession, _bounded, homes.drop(MEMBERS), homes, tree, metric, limit)
+        options["max_distance"] = _BOUND
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return _search(visitors, in_packs(homes), bundles, key, limit, options)
+
+    return _in_passes(asking, homes, tree, visited, search)
 
 
 def approximate_join(
@@ -129,6 +154,36 @@ def approximate_join(
     return nearest_join(*sides, query_key, key, on=[*on, CELL], fanned_out=True, **options).drop(CELL)
 
 
+def _packed_tree(rows: DataFrame, key: str, column: VectorColumn, metric: str, on: Sequence[str]) -> CellTree:
+    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
+    return tree.packed(int(_PACK_SHARE * block_rows(rows.sparkSession, column.typical_bytes)))
+
+
+def _pack_options(column: VectorColumn, metric: str, on: Sequence[str]) -> dict:
+    return {"by": column, "metric": metric, "on": [*on, PACK], "visits": (CELLS, CELL), "fanned_out": True}
+
+
+def _in_passes(
+    asking: DataFrame, homes: DataFrame, tree: CellTree, reach: Reach, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``search`` for all of ``asking``, routed to the packs within reach.
+
+    The denser a table, the more packs a row visits. So the rows take turns, and each pass frees its
+    shuffle files before the next begins: the disk in use follows the size of the tables, not the visits.
+    """
+    spark, queries = asking.sparkSession, asking.count()
+    per_pass = max(queries, homes.count(), _LEAST_BLOCKS_PER_PASS * block_rows(spark, tree.column.typical_bytes))
+    passes = max(1, math.ceil(queries * packs_per_row(tree, asking, queries, reach) / per_pass))
+
+    def one_pass(number: int) -> DataFrame:
+        # Salted, because tiles are cut by the plain hash of the same key.
+        chosen = asking.filter(f"pmod(xxhash64('pass', {quote(tree.key)}), {passes}) = {number}")
+        return search(tree.route(chosen, reach, written=True, by_pack=True))
+
+    earlier = [materialize_pass(spark, one_pass, number) for number in range(1, passes)]
+    return reduce(DataFrame.union, earlier, one_pass(0))
+
+
 def _visited_cells(column: VectorColumn, metric: str, reach: float, limit: int) -> Reach:
     require_dense(column)
     if metric not in (COSINE, L2) or reach < 0:

@@ -7,10 +7,10 @@ the cost of finding a vector's cell grows with the logarithm of the group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from itertools import groupby
+from itertools import groupby, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from nearwise.columns import DENSE, VectorColumn, quote
 from nearwise.functions.validity import has_direction, is_well_formed
-from nearwise.kernels.arrays import in_group_order, pair_slabs, row_dots, unit_rows
+from nearwise.kernels.arrays import in_group_order, pair_slabs, row_dots, run_starts, unit_rows
 from nearwise.kernels.kmeans import squared_distances
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
@@ -33,10 +33,12 @@ from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize
 
 _STOP = CELL, AT_HOME, DETOUR = ("_cell", "_at_home", "_detour")
+PACK, CELLS = "_pack", "_cells"
 TO_CENTROID = "_to_centroid"
 
 # More children would make routing a vector costlier than one more level.
-_FAN_OUT = 256
+_CHILD_BITS = 8
+_FAN_OUT = 1 << _CHILD_BITS
 _GAPS_PER_SLAB = 1 << 18
 _ROUTES_PER_SLAB = 4096
 
@@ -132,20 +134,40 @@ class CellTree:
         levels = (stacked.filter(f"level = {no}").drop("level") for no in range(depth))
         return replace(self, levels=tuple(held_if_small(level, self._centroid_bytes) for level in levels))
 
-    def route(self, table: DataFrame, reach: Reach, *, written: bool = False) -> DataFrame:
+    def packed(self, pack_rows: int) -> CellTree:
+        """The same cells, under new ids that put nearby siblings into packs of up to about ``pack_rows`` rows."""
+        column, levels = VectorColumn("centroid", DENSE, self.column.dimensions), []
+
+        def label(siblings: pa.Table) -> pa.Table:
+            return _labeled(siblings, column, pack_rows)
+
+        for level, below in zip_longest(self.levels, self.levels[1:]):
+            cut = (level.limit(0) if below is None else below).selectExpr(f"{CELL} AS child", "true AS _cut").distinct()
+            schema = T.StructType([*level.schema, T.StructField("label", T.LongType())]).toNullable()
+            labeled = level.join(cut, "child", "left").groupBy(CELL).applyInArrow(label, schema)
+            levels.append(settled(labeled, self._centroid_bytes))
+        return replace(self, levels=tuple(levels))
+
+    def route(self, table: DataFrame, reach: Reach, *, written: bool = False, by_pack: bool = False) -> DataFrame:
         """Every row once for its own cell and once for each cell in reach.
 
         Adds ``CELL``, ``AT_HOME``, and ``DETOUR``: the reach that the row needed to get there. With
-        ``written``, the routes are computed once and stored, before the rows are repeated.
+        ``written``, the routes are computed once and stored, before the rows are repeated. With ``by_pack``,
+        a row is instead repeated per ``PACK``, and ``CELLS`` lists its cells there as ``in_packs`` numbers them.
         """
         placed = table.selectExpr("*", f"{hash_sql(self.on)} AS {CELL}", f"true AS {AT_HOME}", f"0D AS {DETOUR}")
-        stop = T.StructType([placed.schema[name] for name in _STOP])
-        schema = T.StructType([*table.schema, T.StructField("_stops", T.ArrayType(stop))])
+        grouped = in_packs(placed).withColumn(CELLS, F.array(CELL)).drop(*_STOP)
+        if by_pack and not self.levels:
+            return grouped
+        listing, stop = _by_cell, placed.select(*_STOP).schema
         sizes = {"row_bytes": self._centroid_bytes, "query_bytes": self.column.typical_bytes}
         legs = self.levels if reach.probes else self._legs
         for leg in legs:
+            if by_pack and leg is legs[-1]:
+                listing, stop = _by_pack, grouped.select(PACK, CELLS).schema
+            schema = T.StructType([*table.schema, T.StructField("_stops", T.ArrayType(stop))])
             pairing = Pairing(placed, leg, [self.key], CELL, on=[CELL], small=TABLE, whole_groups=True, **sizes)
-            routes = pairing.visit(partial(_descend, self.column, self.spherical, reach), schema).frame
+            routes = pairing.visit(partial(_descend, self.column, self.spherical, reach, listing), schema).frame
             if written and leg is legs[-1]:
                 routes = materialize(routes)
             placed = routes.selectExpr("*", "inline(_stops)").drop("_stops")
@@ -175,6 +197,27 @@ class CellTree:
         return 8 * self.column.dimensions + 32
 
 
+def in_packs(placed: DataFrame) -> DataFrame:
+    """Split each row's ``CELL`` of a packed tree into its ``PACK`` and its number in there."""
+    number = F.pmod(CELL, F.lit(_FAN_OUT)).cast("short")
+    return placed.withColumns({PACK: F.shiftright(CELL, _CHILD_BITS), CELL: number})
+
+
+def _labeled(siblings: pa.Table, column: VectorColumn, pack_rows: int) -> pa.Table:
+    """Unite the siblings that are not cut, nearest first, while they fit. The high bits of a ``label`` are its pack."""
+    siblings = siblings.sort_by("child")
+    labels, leaves = siblings["child"].to_numpy().copy(), np.flatnonzero(siblings["_cut"].is_null().to_numpy())
+    centroids, loads = decode(siblings["centroid"], column).matrix[leaves], siblings["weight"].to_numpy()[leaves]
+    packs, pairs = np.arange(len(leaves)), np.triu_indices(len(leaves), 1)
+    for left, right in np.column_stack(pairs)[squared_distances(centroids, centroids)[pairs].argsort()].tolist():
+        left, right = packs[left], packs[right]
+        if left != right and loads[left] + loads[right] <= pack_rows:
+            loads[left] += loads[right]
+            packs[packs == right] = left
+    labels[leaves] = labels[leaves[packs]] >> _CHILD_BITS << _CHILD_BITS | np.arange(len(leaves))
+    return siblings.drop_columns("_cut").append_column("label", [labels])
+
+
 class _Stops(NamedTuple):
     """The cells that vectors have reached; ``owner`` is the position of the vector."""
 
@@ -191,10 +234,11 @@ class _Stops(NamedTuple):
         return _Stops(*map(np.concatenate, zip(*parts)))
 
 
-def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) -> Iterator[pa.Table]:
+def _descend(column: VectorColumn, spherical: bool, reach: Reach, listing: Callable, tile: Tile) -> Iterator[pa.Table]:
     """Give a tile's vectors their ``_stops``, as far below their cells as the tile's centroids lead."""
     children = tile.rows.take(np.unique(tile.rows["child"].to_numpy(), return_index=True)[1]).sort_by(CELL)
-    parents, child_cells, weights = (children[name].to_numpy() for name in (CELL, "child", "weight"))
+    ids = "label" if "label" in children.column_names else "child"
+    parents, child_cells, weights = (children[name].to_numpy() for name in (CELL, ids, "weight"))
     centroids = decode(children["centroid"], VectorColumn("centroid", DENSE, column.dimensions)).matrix
 
     for start in range(0, len(tile.queries), _ROUTES_PER_SLAB):
@@ -212,7 +256,7 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, tile: Tile) ->
                 moved = _step(reach, moving, points, unit, centroids[offered], weights[offered])
                 onward.append(moved._replace(cell=child_cells[offered][moved.cell]))
             stops = _Stops.joined(onward)
-        yield queries.append_column("_stops", _by_cell(_Stops.joined([*arrived, stops]), len(queries)))
+        yield queries.append_column("_stops", listing(_Stops.joined([*arrived, stops]), len(queries)))
 
 
 def _step(
@@ -245,6 +289,16 @@ def _by_cell(stops: _Stops, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _STOP))
 
 
+def _by_pack(stops: _Stops, count: int) -> pa.ListArray:
+    """The packs of each of ``count`` vectors, each with the numbers of the cells visited there."""
+    order = np.lexsort((stops.cell, stops.owner))
+    owners, packs, numbers = stops.owner[order], *np.divmod(stops.cell[order], _FAN_OUT)
+    first = np.flatnonzero(run_starts(owners, packs))
+    cells = pa.ListArray.from_arrays(np.r_[first, len(order)].astype(np.int32), numbers.astype(np.int16))
+    offsets = owners[first].searchsorted(np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([packs[first], cells], (PACK, CELLS)))
+
+
 def _ahead(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each point and cell, the total weight of the cells whose centroids are nearer to the point."""
     order, ahead = squares.argsort(axis=1, kind="stable"), np.empty_like(squares)

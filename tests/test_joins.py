@@ -229,6 +229,28 @@ def test_neither_the_plan_nor_a_memory_setting_changes_an_approximate_neighbor(s
     assert_same_rows(bounded, expected)
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list[tuple[int, int]]:
+    """For every join, the number of queries that are sent to its tiles and of winners that come back."""
+    counts, tile_winners = [], ranked.tile_winners
+
+    def counted(queries, *arguments, **options):
+        visited = tile_winners(queries, *arguments, **options)
+        counts.append((queries.count(), visited.frame.count()))
+        return visited
+
+    monkeypatch.setattr(ranked, "tile_winners", counted)
+    return counts
+
+
+def test_a_row_that_visits_many_cells_of_a_pack_is_shuffled_once(spark, shuffled):
+    rows = Vectors(POINTS).rows(400, odd=0, copies=0)
+    found = approximate_neighbors(frame(spark, rows, POINTS), "id", limit=3, reach=1e30)
+    nearest = {key: brute_force.nearest(vector, others(key, rows), POINTS, "cosine") for key, vector in rows}
+    assert_same_rows(found, [(key, *hit) for key, hits in nearest.items() for hit in hits[:3]])
+    assert shuffled == [(400, 3 * 400)]
+
+
 def test_a_reader_who_has_seen_most_articles_gets_few_rows_from_each_block(spark, small_blocks, monkeypatch):
     rows, emitted, tile_winners = Vectors(POINTS).rows(400, odd=0), [], ranked.tile_winners
 
