@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearwise.columns import COSINE, SPARSE, VectorColumn, quote, resolve_sized
-from nearwise.kernels.arrays import expand_ranges
+from nearwise.kernels.arrays import expand_ranges, run_starts
 from nearwise.kernels.spaces import SparseSpace, rounded
 from nearwise.kernels.vectors import SparseRows, decode
 from nearwise.operators.signature_pairs import signature_pairs
@@ -34,6 +35,7 @@ _RANKED_INDICES = 1 << 16
 # A longer prefix would have too many pairs of indices; such a vector is signed by single ones.
 _LONGEST_PAIRED_PREFIX = 24
 _ROUNDING_SLACK = 1e-5
+_ENTRIES_PER_SLICE = 1 << 17
 
 
 def sparse_cosine_pairs(
@@ -50,7 +52,7 @@ def sparse_cosine_pairs(
     schema = schema.add("length", "float").add("peak", "float").add("mass", "float")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches, column.name):
             vectors = decode(batch[column.name], column)
             directed = np.flatnonzero(vectors.total(np.abs(vectors.weights)))
             yield _signatures(batch[key].take(directed), _rarest_first(vectors.take(directed), common), threshold)
@@ -78,7 +80,7 @@ def _verified_pairs(column: VectorColumn, min_similarity: float, found: DataFram
         pairs = salted_join(pairs, vectors.toDF(f"{side}_id", side), f"{side}_id", counted=candidates)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches, "left", "right"):
             space = SparseSpace(COSINE, decode(batch["left"], column), decode(batch["right"], column))
             similarity = rounded(1 - space.distance(np.arange(len(batch)), np.arange(len(batch))))
             measured = batch.select(["left_id", "right_id"]).append_column("similarity", similarity)
@@ -87,6 +89,15 @@ def _verified_pairs(column: VectorColumn, min_similarity: float, found: DataFram
     return pairs.mapInArrow(measure, schema)
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], *vectors: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the entries of their vectors. Long vectors are the likeliest candidates, and come in runs."""
+    for batch in batches:
+        sizes = sum(pc.struct_field(batch[name], "indices").value_lengths().fill_null(0).to_numpy() for name in vectors)
+        starts = np.flatnonzero(run_starts(np.cumsum(sizes) // _ENTRIES_PER_SLICE))
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def _common_indices(table: DataFrame, column: VectorColumn) -> np.ndarray:
     """The most common indices, the most common last."""
     counts = table.selectExpr(f"explode({quote(column.name)}.indices) AS index").dropna().groupBy("index").count()

@@ -132,6 +132,22 @@ def test_sparse_pairs_are_all_found_once(spark, small_blocks, monkeypatch, simil
     assert_same_rows(found, [(a, b, 1 - apart) for a, b, apart in pairs])
 
 
+def test_long_sparse_vectors_are_decoded_a_bounded_number_of_entries_at_a_time(spark, monkeypatch):
+    column, decode = TERMS.sized(2000), sparse_pairs.decode
+
+    def bounded(values, kind):
+        vectors = decode(values, kind)
+        if len(vectors.indices) > 200_000:
+            raise MemoryError(f"{len(vectors.indices)} entries at once")
+        return vectors
+
+    monkeypatch.setattr(sparse_pairs, "decode", bounded)
+    monkeypatch.setattr(sparse_pairs, "deal_out", lambda pairs, *keys: pairs.repartition(1))
+    rows = [(key, (2000, list(range(1, 2001)), [key + 1.0] * 2000)) for key in range(30)]
+    found = sparse_cosine_pairs(frame(spark, [*rows, (30, None)], column), "id", 0.8)
+    assert_same_rows(found, [(a, b, 1.0) for b in range(30) for a in range(b)])
+
+
 @pytest.mark.parametrize(
     ("operator", "column", "threshold"),
     [(hamming_pairs, POINTS, 3), (jaccard_pairs, BITS, 1), (sparse_cosine_pairs, TERMS, 0), (radius_groups, POINTS, 0)],
