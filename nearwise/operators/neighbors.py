@@ -146,12 +146,15 @@ def approximate_join(
 ) -> DataFrame:
     """Like ``nearest_join`` between two large tables, but with the cells and ``reach`` of ``approximate_neighbors``."""
     column = resolve_sized(table, by)
-    options, visited = {"by": column, "metric": metric, "limit": limit}, _visited_cells(column, metric, reach, limit)
+    options, visited = _pack_options(column, metric, on), _visited_cells(column, metric, reach, limit)
     queries, rows = _usable(queries, column, metric), _usable(table, column, metric)
-    tree = CellTree.learn(rows, key, column, on, spherical=metric == COSINE)
-    visitors = replace(tree, key=query_key).route(queries, visited, written=True)
-    sides = (side.drop(AT_HOME, DETOUR) for side in (visitors, tree.route(rows, STAY_HOME, written=True)))
-    return nearest_join(*sides, query_key, key, on=[*on, CELL], fanned_out=True, **options).drop(CELL)
+    tree = _packed_tree(rows, key, column, metric, on)
+    homes = tree.route(rows, STAY_HOME, written=True).drop(AT_HOME, DETOUR)
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return nearest_join(visitors, in_packs(homes), query_key, key, limit=limit, **options).drop(PACK)
+
+    return _in_passes(queries, homes, replace(tree, key=query_key), visited, search)
 
 
 def _packed_tree(rows: DataFrame, key: str, column: VectorColumn, metric: str, on: Sequence[str]) -> CellTree:

@@ -251,6 +251,15 @@ def test_a_row_that_visits_many_cells_of_a_pack_is_shuffled_once(spark, shuffled
     assert shuffled == [(400, 3 * 400)]
 
 
+def test_a_join_that_visits_many_packs_runs_in_passes_of_bounded_size(spark, small_blocks, shuffled):
+    maker = Vectors(POINTS)
+    rows, queries = maker.rows(500, odd=0), maker.rows(1500, odd=0)
+    sides = (frame(spark, queries, POINTS, "q"), frame(spark, rows, POINTS))
+    found = rows_of(approximate_join(*sides, "q", "id", limit=3, reach=1e30))
+    assert len(shuffled) > 1 and max(sent for sent, _ in shuffled) <= 1.1 * 32 * 128
+    assert_same_rows(found, nearest_join(*sides, "q", "id", limit=3))
+
+
 def test_a_reader_who_has_seen_most_articles_gets_few_rows_from_each_block(spark, small_blocks, monkeypatch):
     rows, emitted, tile_winners = Vectors(POINTS).rows(400, odd=0), [], ranked.tile_winners
 
