@@ -98,11 +98,14 @@ class Space(ABC):
 
 
 class DenseSpace(Space):
-    """Estimates are one matrix product, in single precision where that is safe."""
+    """Estimates are one matrix product, in single precision where that is safe.
+
+    Vectors are widened to double precision only a few at a time, so no side is held in that form.
+    """
 
     def __init__(self, metric: str, left: np.ndarray, right: np.ndarray):
-        self.left, self.right = left.astype(np.float64), right.astype(np.float64)
-        super().__init__(metric, *(np.sqrt(row_dots(side, side)) for side in (self.left, self.right)))
+        self.left, self.right = left, right
+        super().__init__(metric, _lengths(left), _lengths(right))
         longest = max(self.left_lengths.max(initial=0), self.right_lengths.max(initial=0))
         self._dtype = np.float64 if metric == INNER_PRODUCT or longest > _LONGEST_SINGLE else np.float32
         self._relative_error = (left.shape[1] + 8) * float(np.finfo(self._dtype).eps)
@@ -111,7 +114,7 @@ class DenseSpace(Space):
         elif metric == INNER_PRODUCT:
             self._error_scale = self.left_lengths * longest
         elif metric == L1:
-            self._error_scale = 2 * np.abs(self.left).sum(axis=1)
+            self._error_scale = 2 * np.abs(self.left).sum(axis=1, dtype=np.float64)
 
     def estimate(self, queries: slice, rows: slice) -> np.ndarray:
         left, right = self._factors
@@ -120,7 +123,7 @@ class DenseSpace(Space):
         return np.array([np.abs(right[:, rows] - query[:, None]).sum(axis=0) for query in left[queries]])
 
     def _distance(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        left, right = self.left[queries], self.right[rows]
+        left, right = self.left[queries].astype(np.float64), self.right[rows].astype(np.float64)
         if self.metric == COSINE:
             return self._cosine_distance(row_dots(left, right), queries, rows)
         if self.metric == INNER_PRODUCT:
@@ -133,15 +136,23 @@ class DenseSpace(Space):
         """Two matrices whose product is the score; for l1 the plain vectors, the stored ones transposed."""
         if self.metric == L1:
             return self.left.astype(self._dtype), self.right.T.astype(self._dtype, order="C")
-        q, x = self.left_lengths[:, None], self.right_lengths[:, None]
+        q, x = self.left_lengths, self.right_lengths
         if self.metric == COSINE:
-            left = [self.left / -np.where(q > 0, q, 1), np.ones_like(q)]
-            right = [self.right / np.where(x > 0, x, 1), np.ones_like(x)]
+            left, right = (-np.where(q > 0, q, 1)[:, None], 1), (np.where(x > 0, x, 1)[:, None], 1)
         elif self.metric == L2:
-            left, right = [-2 * self.left, q**2, np.ones_like(q)], [self.right, np.ones_like(x), x**2]
+            left, right = (-0.5, q**2, 1), (1, 1, x**2)
         else:
-            left, right = [-self.left], [self.right]
-        return np.hstack(left, dtype=self._dtype), np.hstack(right, dtype=self._dtype)
+            left, right = (-1,), (1,)
+        return self._factor(self.left, *left), self._factor(self.right, *right)
+
+    def _factor(self, vectors: np.ndarray, divisor: np.ndarray | float, *columns: np.ndarray | float) -> np.ndarray:
+        """The vectors over the divisor, followed by further columns."""
+        size = vectors.shape[1]
+        factor = np.empty((len(vectors), size + len(columns)), self._dtype)
+        np.divide(vectors, divisor, out=factor[:, :size], dtype=np.float64)
+        for place, values in enumerate(columns, size):
+            factor[:, place] = values
+        return factor
 
 
 class BitSpace(Space):
@@ -233,6 +244,14 @@ class SparseSpace(Space):
         return np.bincount(query * shape[1] + row, terms, shape[0] * shape[1]).reshape(shape)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.empty(len(vectors))
+    for step in slabs(slice(0, len(vectors)), _PAIRS_PER_STEP):
+        widened = vectors[step].astype(np.float64)
+        lengths[step] = np.sqrt(row_dots(widened, widened))
+    return lengths
+
+
 def _beside(
     own: SparseRows, mine: np.ndarray, other: SparseRows, postings: tuple[np.ndarray, np.ndarray], theirs: np.ndarray
 ) -> tuple[np.ndarray, ...]:

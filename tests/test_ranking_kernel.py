@@ -1,5 +1,8 @@
 """The in-task ranking screens pairs in low precision; these tests make sure that it never shows."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +92,15 @@ def test_a_mass_of_copies_is_not_measured_pair_by_pair(monkeypatch):
     monkeypatch.setattr(DenseSpace, "distance", lambda space, a, b: measured.append(len(a)) or distance(space, a, b))
     rows = Vectors(POINTS).rows(1000, odd=0, copies=1)
     assert len(ranked(rows, rows, POINTS, "cosine", limit=3)) == sum(measured) == 3000
+
+
+@pytest.mark.parametrize("metric", ["cosine", "l2"])
+def test_a_dense_space_needs_little_more_memory_than_its_vectors(metric):
+    left, right = np.random.default_rng(0).normal(size=(2, 20_000, 64)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        DenseSpace(metric, left, right).estimate(slice(0, 10), slice(0, 10))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * (left.nbytes + right.nbytes)
