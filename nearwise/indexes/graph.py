@@ -29,7 +29,7 @@ from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import decode
 from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, CellShape, CellTree, Reach
 from nearwise.plans.grid import TILE, Grid, TileShape
-from nearwise.plans.sizing import settled
+from nearwise.plans.sizing import block_sized_batches, settled
 from nearwise.plans.tiles import QUERIES, Pairing
 from nearwise.plans.top import top_k
 from nearwise.plans.workspace import materialize, temporary_steps
@@ -141,7 +141,9 @@ class GraphIndex(SearchIndex):
         visits = settled(self.visits(queries, query_key, probes), self.column.typical_bytes)
         walked = self._walk(visits, self.table.lookup(visits.select(LIST_NO)), query_key, kept, max(kept, ef_search))
         reached = top_k(walked, [query_key], ["distance", quote(self.key)], kept)
-        return self._pages_from(reached, queries, query_key, wanted, last="false")
+        # A row is a whole shard, so a batch of the usual size would hold most of what a task reads.
+        with block_sized_batches(self.spark):
+            return self._pages_from(reached, queries, query_key, wanted, last="false")
 
     def _rows_of(self, shards: DataFrame) -> DataFrame:
         vector = quote(self.column.name)
