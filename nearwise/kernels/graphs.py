@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from nearwise.kernels.arrays import place_in_run
+from nearwise.kernels.arrays import place_in_run, slabs
 from nearwise.kernels.spaces import Space
 
 _EXPANDED_PER_STEP = 4
+_SCORES_PER_SLAB = 1 << 17
 
 
 def link_nodes(space: Space, count: int, degree: int, width: int) -> np.ndarray:
@@ -22,7 +23,9 @@ def link_nodes(space: Space, count: int, degree: int, width: int) -> np.ndarray:
     nodes = np.arange(count)[:, None]
     scores = space.estimate(slice(0, count), slice(0, count))
     np.fill_diagonal(scores, np.inf)
-    near = np.argpartition(scores, width - 1, axis=1)[:, :width]
+    near = np.empty((count, width), np.intp)
+    for slab in slabs(slice(0, count), _SCORES_PER_SLAB // count):
+        near[slab] = np.argpartition(scores[slab], width - 1, axis=1)[:, :width]
     near = np.take_along_axis(near, scores[nodes, near].argsort(axis=1, kind="stable"), axis=1)
     apart = scores[nodes, near]
 
