@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -236,10 +237,12 @@ class _Stops(NamedTuple):
 
 def _descend(column: VectorColumn, spherical: bool, reach: Reach, listing: Callable, tile: Tile) -> Iterator[pa.Table]:
     """Give a tile's vectors their ``_stops``, as far below their cells as the tile's centroids lead."""
-    children = tile.rows.take(np.unique(tile.rows["child"].to_numpy(), return_index=True)[1]).sort_by(CELL)
-    ids = "label" if "label" in children.column_names else "child"
-    parents, child_cells, weights = (children[name].to_numpy() for name in (CELL, ids, "weight"))
-    centroids = decode(children["centroid"], VectorColumn("centroid", DENSE, column.dimensions)).matrix
+    children = np.unique(tile.rows["child"].to_numpy(), return_index=True)[1]
+    children = children[tile.rows[CELL].to_numpy()[children].argsort(kind="stable")]
+    ids = "label" if "label" in tile.rows.column_names else "child"
+    parents, child_cells, weights = (tile.rows[name].to_numpy()[children] for name in (CELL, ids, "weight"))
+    # The centroids grow in number with the table and are always well-formed, so they are read in place.
+    centroids = pc.list_flatten(tile.rows["centroid"]).to_numpy().reshape(len(tile.rows), column.dimensions)
 
     for start in range(0, len(tile.queries), _ROUTES_PER_SLAB):
         queries = tile.queries.slice(start, _ROUTES_PER_SLAB)
@@ -253,7 +256,7 @@ def _descend(column: VectorColumn, spherical: bool, reach: Reach, listing: Calla
             for slab, offered in pair_slabs(stops.cell, parents, _GAPS_PER_SLAB):
                 moving = stops.take(slab)
                 points, unit = vectors[moving.owner], units[moving.owner]
-                moved = _step(reach, moving, points, unit, centroids[offered], weights[offered])
+                moved = _step(reach, moving, points, unit, centroids[children[offered]], weights[offered])
                 onward.append(moved._replace(cell=child_cells[offered][moved.cell]))
             stops = _Stops.joined(onward)
         yield queries.append_column("_stops", listing(_Stops.joined([*arrived, stops]), len(queries)))

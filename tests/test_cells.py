@@ -1,10 +1,14 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from nearwise.kernels.arrays import list_array
+from nearwise.kernels.tile import Tile
 from nearwise.plans import cells
-from nearwise.plans.cells import CELL, STAY_HOME, CellShape, CellTree, Reach
+from nearwise.plans.cells import AT_HOME, CELL, DETOUR, STAY_HOME, CellShape, CellTree, Reach
 from nearwise.plans.workspace import materialize
 from tests.comparing import assert_same_rows, plan_of
 from tests.made_up import POINTS, Vectors, frame
@@ -51,3 +55,19 @@ def test_rows_without_a_vector_do_not_crowd_a_cell_that_is_cut_again(spark, monk
     table = frame(spark, ROWS + [(1000 + no, None) for no in range(500)], POINTS)
     CellTree.learn(table, "id", POINTS, (), spherical=False, shape=CellShape(40, 40, "3"))
     assert len(missing) > 1 and not any(missing[1:])
+
+
+def test_routing_does_not_copy_the_centroids_of_all_tenants():
+    tenants, children, wanted = 5000, np.arange(20_000), np.array([7, 12_345, 19_999])
+    centroids = np.random.default_rng(0).normal(size=(len(children), 64))
+    level = {CELL: children % tenants, "child": -1 - children, "centroid": list_array(centroids)}
+    asking = {"v": list_array(centroids[wanted]), CELL: wanted % tenants, AT_HOME: [True] * 3, DETOUR: [0.0] * 3}
+    tile = Tile(pa.table(asking), pa.table(level | {"weight": np.ones(len(children))}))
+    tracemalloc.start()
+    try:
+        (routed,) = cells._descend(POINTS.sized(64), False, STAY_HOME, cells._by_cell, tile)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [stop[CELL] for (stop,) in routed["_stops"].to_pylist()] == (-1 - wanted).tolist()
+    assert peak < centroids.nbytes / 4
