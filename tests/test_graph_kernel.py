@@ -25,3 +25,7 @@ def assert_links_beside_one_matrix(space: Space) -> None:
 
 def test_a_full_shard_of_bits_is_linked_beside_one_matrix_of_scores():
     assert_links_beside_one_matrix(BitSpace("jaccard", SHARD > 0, SHARD > 0))
+
+
+def test_a_full_dense_shard_is_linked_beside_one_matrix_of_scores():
+    assert_links_beside_one_matrix(DenseSpace("cosine", SHARD, SHARD))
