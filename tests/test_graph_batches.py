@@ -43,3 +43,12 @@ def test_an_updated_graph_is_walked_a_block_at_a_time(spark, tmp_path, assert_wa
     index = built(spark, tmp_path)
     index.update(frame(spark, Vectors(POINTS, seed=2).rows(40), POINTS))
     assert_walks_in_blocks(index)
+
+
+@pytest.fixture(scope="module")
+def graph(spark, tmp_path_factory) -> GraphIndex:
+    return built(spark, tmp_path_factory.mktemp("graph"))
+
+
+def test_a_filtered_search_walks_a_block_at_a_time(spark, graph, assert_walks_in_blocks):
+    assert_walks_in_blocks(graph, table=frame(spark, ROWS, POINTS), where="id % 3 = 0")
