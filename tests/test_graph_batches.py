@@ -52,3 +52,13 @@ def graph(spark, tmp_path_factory) -> GraphIndex:
 
 def test_a_filtered_search_walks_a_block_at_a_time(spark, graph, assert_walks_in_blocks):
     assert_walks_in_blocks(graph, table=frame(spark, ROWS, POINTS), where="id % 3 = 0")
+
+
+def test_a_plain_search_walks_a_block_at_a_time(graph, assert_walks_in_blocks):
+    assert_walks_in_blocks(graph)
+
+
+def test_a_search_keeps_the_batch_limit_of_its_session(spark, graph, configure):
+    configure({BATCH_LIMIT: "1m"})
+    graph.search(frame(spark, QUERIES, POINTS, "q"), "q")
+    assert spark.conf.get(BATCH_LIMIT) == "1m"
