@@ -35,6 +35,9 @@ def link_nodes(space: Space, count: int, degree: int, width: int) -> np.ndarray:
         chosen[taking, step] = True
         shadowed[taking] |= scores[near[taking, step, None], near[taking]] < apart[taking]
 
+    # A node's first ``degree`` candidates already fill its links, so the others need not be sorted.
+    preferred = (~chosen).argsort(axis=1, kind="stable")[:, :degree]
+    near, chosen = near[nodes, preferred], chosen[nodes, preferred]
     origins = np.broadcast_to(nodes, near.shape)
     source, target = np.r_[origins.ravel(), near[chosen]], np.r_[near.ravel(), origins[chosen]]
     preference = np.r_[np.where(chosen, 0, 2).ravel(), np.ones(chosen.sum(), int)]

@@ -1,9 +1,11 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from nearwise.kernels.graphs import link_nodes
 from nearwise.kernels.spaces import BitSpace, DenseSpace, Space
+from tests.memory import with_peak_bytes
 
 SHARD = np.random.default_rng(0).normal(size=(2048, 64)).astype(np.float32)
 
@@ -29,3 +31,28 @@ def test_a_full_shard_of_bits_is_linked_beside_one_matrix_of_scores():
 
 def test_a_full_dense_shard_is_linked_beside_one_matrix_of_scores():
     assert_links_beside_one_matrix(DenseSpace("cosine", SHARD, SHARD))
+
+
+def plain_links(scores: np.ndarray, degree: int, width: int) -> list[list[int]]:
+    near, chosen = scores.argsort(axis=1)[:, :width].tolist(), []
+    for node, candidates in enumerate(near):
+        taken = []
+        for other in candidates:
+            if len(taken) < degree and all(scores[earlier, other] >= scores[node, other] for earlier in taken):
+                taken.append(other)
+        chosen.append(taken)
+    choosers = [[other for other in row.argsort().tolist() if node in chosen[other]] for node, row in enumerate(scores)]
+    return [list(dict.fromkeys(own + back + rest))[:degree] for own, back, rest in zip(chosen, choosers, near)]
+
+
+@pytest.mark.parametrize(("degree", "width"), [(16, 64), (3, 40), (8, 8)])
+def test_links_are_own_choices_then_choosers_then_the_nearest_of_the_rest(degree, width):
+    space = DenseSpace("l2", SHARD[:200, :6], SHARD[:200, :6])
+    scores = space.estimate(slice(0, 200), slice(0, 200))
+    np.fill_diagonal(scores, np.inf)
+    assert link_nodes(space, 200, degree, width).tolist() == plain_links(scores, degree, width)
+
+
+def test_candidates_that_cannot_become_links_are_not_sorted():
+    _, peak = with_peak_bytes(lambda: link_nodes(DenseSpace("cosine", SHARD, SHARD), len(SHARD), 16, 64))
+    assert peak < 1.5 * SHARD.itemsize * len(SHARD) ** 2
