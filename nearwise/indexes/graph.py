@@ -213,6 +213,8 @@ def _build_shard(rows: pa.Table, measure: Measure, key: str, degree: int, width:
 
 
 def _search_shards(measure: Measure, key: str, limit: int, width: int, tile: Tile) -> Iterator[pa.Table]:
+    # Broadcast visits cover the whole index and grow with it, while a tile holds only a few lists.
+    tile = replace(tile, queries=tile.queries.filter(pc.is_in(tile.queries[LIST_NO], tile.rows[LIST_NO])))
     query_lists, shard_lists = tile.groups
     queries = decode(tile.queries[measure.query_column], measure.column)
     for shard, own_list in enumerate(shard_lists):
