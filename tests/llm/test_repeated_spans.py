@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearwise.llm import remove_repeats
+from nearwise.llm import remove_repeats, reports
 from nearwise.llm.parsing import Parser
 from nearwise.llm.text import flat_bytes
 from tests.llm.samples import DOCUMENTS, documents, edited, prose, with_clashing_columns
@@ -60,6 +61,18 @@ def test_repeated_rows_are_copies_and_ids_may_be_null(spark):
     assert removed(spark.createDataFrame(rows, DOCUMENTS)) == list(brute_force([text for _, text in rows], 400))
 
 
+def test_the_report_judges_a_shared_passage_by_its_bytes_not_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{no:02}" for no in range(60)) for stem in ("abc", "wxyz"))
+    assert len(short) < 400 < len(long)
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", prose(1, 300)]
+    kept = [*texts[:2], "<>", "[]", texts[4]]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, reports.repeat_removal(spark, str(tmp_path)).collect())) == [
+        (no, len(text.encode()), len(text) - len(rest), int(text != rest), sha256(rest.encode()).hexdigest())
+        for no, (text, rest) in enumerate(zip(texts, kept))
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert removed(documents(spark, [])) == []
 
