@@ -56,6 +56,16 @@ def test_a_passage_in_every_document_is_split_over_shards_without_loss(spark):
     assert removed(documents(spark, texts), min_bytes=200, shard_bytes=2000) == list(brute_force(texts, 200))
 
 
+@pytest.mark.parametrize(("before", "after"), [("", ">"), ("<", ""), ("", "")])
+def test_a_passage_at_the_edge_of_one_text_and_inside_another_is_cut_from_both(spark, before, after):
+    # Made-up passages of just the least length, so many that some begin or end with a trigger.
+    passages = [prose(seed, 200).replace("é", "e")[:400] for seed in range(300)]
+    texts = [text for passage in passages for text in (f"{before}{passage}{after}", f"[{passage}]")]
+    rest = (before + after).encode()
+    pair = [(400 + len(rest), [(len(before), len(before) + 400)], rest), (402, [(1, 401)], b"[]")]
+    assert removed(documents(spark, texts)) == pair * len(passages)
+
+
 def test_repeated_rows_are_copies_and_ids_may_be_null(spark):
     rows = [(None, prose(1, 100)), (None, prose(2, 200)), (1, prose(3, 100)), (1, prose(3, 100)), (2, prose(2, 150))]
     assert removed(spark.createDataFrame(rows, DOCUMENTS)) == list(brute_force([text for _, text in rows], 400))
