similar_to_all: merge only the lists of split tenants

Symptom: Once one tenant outgrows a block, shuffle and task memory jump for the whole table.
Evidence: On 1,000,000 articles, 12.6 million neighbor rows (203 MB) were shuffled and ranked again, though only 3.9 million came from the split tenant.
Fix: Tenants that fit one block are searched apart and written as they leave their tile, and copies share a list without a second ranking. Tables with null or repeated keys keep the full merge.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 578 s, shuffle 2.46 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.40 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 377 -> 101 MB; at 6 GB of input CPU 8268 -> 6226 s, shuffle 38.73 -> 20.86 GB, spill 24.40 -> 9.84 GB, read 17.28 -> 16.92 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 1443 -> 906 MB; with hot keys, at 1 GB of input CPU 1443 -> 992 s, shuffle 4.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.83 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 440 -> 269 MB.

@@ -41,10 +41,11 @@ from nearwise.plans.cells import (
     Reach,
     in_packs,
 )
+from nearwise.plans.grid import Grid
 from nearwise.plans.sizing import block_rows
 from nearwise.plans.tiles import QUERIES, measure_groups, renamed
 from nearwise.plans.top import top_k
-from nearwise.plans.workspace import materialize_pass
+from nearwise.plans.workspace import materialize, materialize_pass
 
 DEFAULT_REACH = 0.3
 NEIGHBOR = "neighbor_id"
@@ -95,6 +96,8 @@ def similar_to_join(
         visitors = _visit_within_bounds(rows, key, column, metric, on, limit)
         if visitors is not None:
             return _search_cells(visitors, bundles, key, limit, options | {"max_distance": _BOUND})
+    if (grid.most_row_blocks > 1 or bundles is not None) and _tells_rows_apart(table, key):
+        return _search_in_parts(rows, bundles, grid, key, limit, options)
     return _search(rows, rows, bundles, key, limit, options | {"grid": grid})
 
 
@@ -234,6 +237,33 @@ def _search_cells(visitors: DataFrame, bundles: DataFrame | None, key: str, limi
     return _search(asking, residents, bundles, key, limit, options | {"on": [*options["on"], CELL], "fanned_out": True})
 
 
+def _tells_rows_apart(table: DataFrame, key: str) -> bool:
+    """Whether no key is null or repeated. Otherwise all lists have to be merged by key, whatever their group."""
+    counts = table.groupBy(F.col(quote(key)).alias("_key")).count()
+    return counts.filter("count > 1 OR _key IS NULL").isEmpty()
+
+
+def _search_in_parts(
+    rows: DataFrame, bundles: DataFrame | None, grid: Grid, key: str, limit: int, options: dict
+) -> DataFrame:
+    """Search rows with unique keys against themselves; lists that one tile completes are not ranked again.
+
+    Of a bundle, the first ``limit + 1`` members take part. Copies tie, so the last of them is nobody's
+    neighbor, and the members after it share its list.
+    """
+    if bundles is not None:
+        rows = bundles.withColumn(key, F.explode(F.slice(MEMBERS, 1, limit + 1))).drop(MEMBERS)
+    parts = (_search(rows, rows, None, key, limit, options | {"grid": part}) for part in grid.parts())
+    found, name = reduce(DataFrame.union, parts), quote(key)
+    if bundles is None:
+        return found
+    tails = bundles.filter(f"size({MEMBERS}) > {limit + 1}").selectExpr(
+        f"{MEMBERS}[{limit}] AS {name}", f"slice({MEMBERS}, {limit + 1}, size({MEMBERS})) AS {MEMBERS}"
+    )
+    shared = found.withColumnRenamed(key, "_bundle").join(materialize(memberships(tails, key)), "_bundle", "left")
+    return shared.selectExpr(f"coalesce({name}, _bundle) AS {name}", NEIGHBOR, "rank", "distance")
+
+
 def _search(
     asking: DataFrame, rows: DataFrame, bundles: DataFrame | None, key: str, limit: int, options: dict
 ) -> DataFrame:

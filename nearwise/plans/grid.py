@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +50,17 @@ class TileShape:
 
 @dataclass(frozen=True)
 class Grid:
-    """The crowded groups of a join, with the number of blocks for each of their sides."""
+    """The crowded groups of a join, with the number of blocks for each of their sides.
+
+    ``only`` is SQL on those numbers; groups that fail it are left out of the join.
+    """
 
     on: tuple[str, ...]
     crowded: DataFrame | None = None
     most_query_blocks: int = 1
     most_row_blocks: int = 1
     crowded_tiles: int = 0
+    only: str = "true"
 
     @classmethod
     def measure(cls, queries: DataFrame, table: DataFrame, on: Sequence[str], shape: TileShape) -> Grid:
@@ -84,6 +88,12 @@ class Grid:
         crowded = broadcast_rows(spark, listed.select(["_group", *_BLOCKS]))
         return cls(tuple(on), crowded, int(across.max()), int(down.max()), int(across @ down))
 
+    def parts(self) -> list[Grid]:
+        """One grid for the groups in which a query meets all rows in a single tile, and one for the others."""
+        if self.most_row_blocks == 1 or not self.on:
+            return [self]
+        return [replace(self, only="_row_blocks = 1", most_row_blocks=1), replace(self, only="_row_blocks > 1")]
+
     def place_queries(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``TILE``, repeating each query once per block of its group's rows."""
         return self._place(queries, "_row_blocks", f"pmod({hash_sql(key)}, _query_blocks)", "_copy")
@@ -122,7 +132,8 @@ class Grid:
         if self.crowded is None:
             copied = frame.selectExpr("*", "1L AS _query_blocks", "1L AS _row_blocks", "0L AS _copy")
         else:
-            copied = self._with_blocks(frame).selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS _copy")
+            chosen = self._with_blocks(frame).filter(self.only)
+            copied = chosen.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS _copy")
         tile = f"shiftright({group}, 1) + {query_block} * _row_blocks + {row_block} AS {TILE}"
         return copied.selectExpr(*map(quote, frame.columns), tile, *extras)
 

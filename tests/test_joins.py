@@ -173,6 +173,36 @@ def test_a_self_join_reads_and_shuffles_its_table_once(spark, tmp_path):
     assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
 
 
+@pytest.mark.parametrize("copies", [0, 0.2])
+def test_only_the_lists_of_a_group_in_several_blocks_are_merged(spark, small_blocks, monkeypatch, copies):
+    merged, merge = [], ranked._merge
+    monkeypatch.setattr(ranked, "_merge", lambda found, *rest: merged.append(found) or merge(found, *rest))
+    rows = Vectors(POINTS).rows(400, copies=copies, odd=0)
+    tenants = [0] * 300 + [1 + place % 10 for place in range(100)]
+    found = similar_to_join(frame(spark, rows, POINTS, tenant=tenants), "id", on=["tenant"], limit=3)
+    assert found.count() == 3 * 400
+    assert [rows_of(lists.select("tenant").distinct()) for lists in merged] == [[(0,)]]
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [
+        ([-1, -2, -3], [(-1, -2, 1, 1.0), (-2, -1, 1, 1.0), (-3, -2, 1, 2.0)]),
+        ([-1, -2, -1], [(-1, -2, 1, 1.0), (-2, -1, 1, 1.0)]),
+        ([None, -2, None], [(None, -2, 1, 1.0), (-2, None, 1, 1.0)]),
+    ],
+)
+def test_odd_rows_beside_a_crowded_group_leave_one_list_per_key(spark, small_blocks, keys, expected):
+    column = POINTS.sized(1)
+    # Made-up rows: three usable ones, two without a usable vector, and two without a tenant.
+    odd = [*zip(keys, [[1.0], [2.0], [4.0]]), (-4, None), (-5, []), (-6, [1.0]), (-7, [2.0])]
+    rows = [(key, [float(key)]) for key in range(300)] + odd
+    table = frame(spark, rows, column, tenant=[0] * 300 + [1] * 5 + [None] * 2)
+    options = {"on": ["tenant"], "metric": "l2", "limit": 1}
+    assert_same_rows(similar_to_join(table, "id", **options).filter("id < 0 OR id IS NULL"), expected)
+    assert similar_to_join(table.limit(0), "id", **options).isEmpty()
+
+
 @pytest.mark.parametrize(("metric", "copies", "worthwhile"), [("cosine", 0, 1.0), ("l1", 0.2, 1.0), ("l2", 0, 0.0)])
 def test_neighbors_are_exact_whether_or_not_cells_prune(spark, small_blocks, monkeypatch, metric, copies, worthwhile):
     monkeypatch.setattr(neighbors, "_BLOCKS_WORTH_PRUNING", 2)
