similar_to_all: send a large tenant to fewer tiles

Symptom: Ten times the articles shuffled 21 times the bytes, 4.9 MB against 104 MB.
Evidence: On 200,000 articles, 420,000 rows were shuffled, because the largest tenant's 20,000 went to twelve tiles each.
Fix: In a self-join, two blocks share one tile for both directions, and a group is sent at most four times just to occupy cores. Winners leave a tile unsorted, so the shared tile needs no more memory.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 578 s, shuffle 2.46 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.40 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 377 -> 101 MB; at 6 GB of input CPU 8268 -> 6226 s, shuffle 38.73 -> 20.86 GB, spill 24.40 -> 9.84 GB, read 17.28 -> 16.92 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 1443 -> 906 MB; with hot keys, at 1 GB of input CPU 1443 -> 992 s, shuffle 4.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.83 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 440 -> 269 MB.

@@ -3,6 +3,7 @@
 A group with more queries or rows than one task should hold is cut into blocks on both sides, by a
 hash of the keys. Every block of queries meets every block of rows in a tile of its own, so each
 pair meets exactly once, no task grows with the group, and a retried task cuts the same blocks.
+In a self-join, two blocks are sent to one tile and meet there in both directions.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from nearwise.columns import quote
 from nearwise.plans.sizing import broadcast_rows, collect_if_small, shuffle_tasks
 from nearwise.plans.workspace import materialize
 
-TILE, AS_QUERY, AS_ROW = "_tile", "_as_query", "_as_row"
+TILE, AS_QUERY, SIDE = "_tile", "_as_query", "_side"
 
 _BLOCKS = ("_query_blocks", "_row_blocks")
 _MOST_TASKS = 200_000
+# A self-join sends a group at most this often just to occupy more cores; further copies cost more than they share out.
+_MOST_COPIES_TO_SPREAD = 4
 _LOG = logging.getLogger(__name__)
 
 
@@ -103,17 +106,19 @@ class Grid:
         return self._place(table, "_query_blocks", "_copy", f"pmod({hash_sql(key)}, _row_blocks)")
 
     def place_both(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Place a table that is joined with itself; ``AS_QUERY`` and ``AS_ROW`` tell each copy's roles.
+        """Place a table that is joined with itself, with one tile for every unordered pair of its row blocks.
 
-        In the one tile where a row has both roles, it is sent only once.
+        ``SIDE`` is -1 and 1 for a tile's two blocks, or 0 where a block meets itself. The rows marked
+        ``AS_QUERY`` search the opposite side. Where queries are cut finer than rows, the tile is repeated
+        and its rows take turns to ask.
         """
-        own_query_block, own_row_block = (f"pmod({hash_sql(key)}, {blocks})" for blocks in _BLOCKS)
-        asks = "_copy < _row_blocks"
-        other_query_block = f"pmod({own_query_block} + _copy - _row_blocks + 1, _query_blocks)"
-        row_block = f"IF({asks}, _copy, {own_row_block})"
-        roles = (f"{asks} AS {AS_QUERY}", f"{row_block} = {own_row_block} AS {AS_ROW}")
-        copies = "_query_blocks + _row_blocks - 1"
-        return self._place(table, copies, f"IF({asks}, {own_query_block}, {other_query_block})", row_block, *roles)
+        hashed, turns = hash_sql(key), f"greatest(1, least(_query_blocks, {_MOST_COPIES_TO_SPREAD}) DIV _row_blocks)"
+        own, other, turn = f"pmod({hashed}, _row_blocks)", "(_copy % _row_blocks)", "(_copy DIV _row_blocks)"
+        low, high = f"least({own}, {other})", f"greatest({own}, {other})"
+        number = f"({high} * ({high} + 1) DIV 2 + {low}) * {turns} + {turn}"
+        asks = f"pmod({hashed}, _row_blocks * {turns}) DIV _row_blocks = {turn}"
+        roles = (f"{asks} AS {AS_QUERY}", f"int(sign({own} - {other})) AS {SIDE}")
+        return self._place(table, f"_row_blocks * {turns}", "0", number, *roles)
 
     def tasks(self, spark: SparkSession, tiles_per_task: int = 1) -> int:
         """The number of tasks for the tiles. Full ones hold much work in few bytes, so they add tasks."""

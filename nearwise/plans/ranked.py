@@ -38,10 +38,11 @@ def ranked_join(
     if ranking.limit is None:
         return found
     if fanned_out or tiles_per_query != 1:
+        merge = _merge_across_tasks if tiles_per_query and not fanned_out else _merge
         if (tiles_per_query or 0) > _MERGE_FAN_IN:
             part = F.pmod(F.xxhash64(F.lit(1), quote(ranking.key)), math.isqrt(tiles_per_query))
-            found = _merge(found.withColumn("_part", part), ranking, ["_part"]).drop("_part")
-        found = _merge(found, ranking)
+            found = merge(found.withColumn("_part", part), ranking, ["_part"]).drop("_part")
+        found = merge(found, ranking)
         if ranking.keep_unmatched:
             matched = f"{quote(ranking.key)} IS NOT NULL"
             found = found.filter(f"{matched} OR rank = 1")
@@ -92,5 +93,10 @@ def _merge(found: DataFrame, ranking: Ranking, within: Sequence[str] = ()) -> Da
     return top_k(found, per, order, f"bigint({_sql(ranking.limit)}) + {_sql(ranking.offset)}")
 
 
+def _merge_across_tasks(found: DataFrame, ranking: Ranking, within: Sequence[str] = ()) -> DataFrame:
+    """A grid gives a query's tiles to different tasks, so ranking them before the shuffle would drop nothing."""
+    return _merge(found.repartition(*map(quote, (*ranking.query_key, *within))), ranking, within)
+
+
 def _sql(option: int | str) -> str:
     return quote(option) if isinstance(option, str) else str(option)

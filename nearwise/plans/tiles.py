@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from nearwise.columns import quote
 from nearwise.kernels.tile import Tile
-from nearwise.plans.grid import AS_QUERY, AS_ROW, TILE, Grid, TileShape
+from nearwise.plans.grid import AS_QUERY, SIDE, TILE, Grid, TileShape
 from nearwise.plans.sizing import block_rows, collect_if_small
 from nearwise.plans.workspace import share
 
@@ -37,7 +38,7 @@ _GATHERED_SHARE = 1 / 8
 _LOG = logging.getLogger(__name__)
 
 Visitor = Callable[[Tile], Iterable[pa.Table]]
-Splitter = Callable[[pa.Table], tuple[pa.Table, pa.Table]]
+Splitter = Callable[[pa.Table], Iterator[tuple[pa.Table, pa.Table]]]
 
 
 class Visited(NamedTuple):
@@ -113,7 +114,8 @@ class Pairing:
 
         def visit_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _whole_tiles(batches, size):
-                yield from emit(Tile(*into_sides(block), on))
+                for sides in into_sides(block):
+                    yield from emit(Tile(*sides, on))
 
         return grid.distribute(placed).sortWithinPartitions(TILE).mapInArrow(visit_tiles, schema)
 
@@ -125,17 +127,19 @@ class Pairing:
         queries = _nested(grid.place_queries(self.queries, self.query_key), self.queries.columns, "query")
         rows = _nested(grid.place_rows(self.table, [self.key]), self.table.columns, "row")
 
-        def into_sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
-            return _unnested(block, "query"), _unnested(block, "row")
+        def into_sides(block: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+            yield _unnested(block, "query"), _unnested(block, "row")
 
         return queries.unionByName(rows, allowMissingColumns=True), into_sides
 
     def _place_once(self, grid: Grid) -> tuple[DataFrame, Splitter]:
         query_names, row_names = [*self.queries.columns, TILE], [*self.table.columns, TILE]
 
-        def into_sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
-            values = block.select(row_names).combine_chunks()
-            return values.filter(block[AS_QUERY]).rename_columns(query_names), values.filter(block[AS_ROW])
+        def into_sides(block: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+            values, asks, sides = block.select(row_names), block[AS_QUERY].to_numpy(), block[SIDE].to_numpy()
+            for side in np.unique(sides):
+                queries = values.filter(asks & (sides == side)).combine_chunks()
+                yield queries.rename_columns(query_names), values.filter(sides == -side).combine_chunks()
 
         return grid.place_both(self.table, [self.key]), into_sides
 

@@ -133,6 +133,22 @@ def test_groups_are_cut_finer_only_while_the_whole_join_has_too_few_tiles(spark,
     assert grid(5 * spark.sparkContext.defaultParallelism).crowded is None
 
 
+@pytest.mark.parametrize(("count", "copies"), [(90, 4), (200, 4), (1000, 8)])
+def test_a_self_join_sends_few_copies_and_each_pair_meets_once(spark, small_blocks, count, copies):
+    rows = spark.range(count).selectExpr("id", "0 AS tenant")
+    grid = measure_groups(rows, rows, ["tenant"], 256)
+    assert grid.place_both(rows, ["id"]).count() <= copies * count
+
+    def pairs(tile):
+        assert max(len(tile.queries), len(tile.rows)) <= 1.5 * 128
+        query, row = np.nonzero(np.equal.outer(*tile.groups))
+        yield pa.table([tile.queries["id"].take(query), tile.rows["id"].take(row)], ["asking", "stored"])
+
+    schema = T.StructType().add("asking", "long").add("stored", "long")
+    met = Pairing(rows, rows, ["id"], "id", 256, ["tenant"], grid=grid).visit(pairs, schema).frame
+    assert tuple(met.selectExpr("count(*)", "count(DISTINCT asking, stored)").first()) == (count**2, count**2)
+
+
 def test_only_a_small_input_that_would_idle_cores_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files in {1, cores}:
@@ -173,6 +189,11 @@ def test_a_self_join_reads_and_shuffles_its_table_once(spark, tmp_path):
     assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
 
 
+def test_the_winners_of_a_tile_are_not_ranked_again_before_they_are_shuffled(spark, small_blocks):
+    plan = plan_of(similar_to_join(frame(spark, Vectors(POINTS).rows(300, copies=0, odd=0), POINTS), "id"))
+    assert plan.count(") WindowGroupLimit") == 1
+
+
 @pytest.mark.parametrize("copies", [0, 0.2])
 def test_only_the_lists_of_a_group_in_several_blocks_are_merged(spark, small_blocks, monkeypatch, copies):
     merged, merge = [], ranked._merge
