similar_to_all: score large groups one lane at a time

Symptom: CPU grows faster than the table, since every pair in the largest tenant is scored.
Evidence: On 1,000,000 articles, that tenant's tiles took 62 of 139 task seconds, mostly writing and rereading score matrices too large for the cache.
Fix: Score a narrow lane of rows at a time, keep only its best, and list pairs only in the lanes that can hold a neighbor. Every pair is still scored, so results are exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 689 -> 578 s, shuffle 2.46 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.40 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 377 -> 101 MB; at 6 GB of input CPU 8268 -> 6226 s, shuffle 38.73 -> 20.86 GB, spill 24.40 -> 9.84 GB, read 17.28 -> 16.92 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 1443 -> 906 MB; with hot keys, at 1 GB of input CPU 1443 -> 992 s, shuffle 4.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.83 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 440 -> 269 MB.

@@ -14,16 +14,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nearwise.columns import COSINE
+from nearwise.columns import COSINE, L1
 from nearwise.kernels.arrays import in_batches, in_group_order, is_present, pair_slabs, place_in_run, run_starts, slabs
 from nearwise.kernels.exclusions import Exclusion
-from nearwise.kernels.spaces import Measure, rounded
+from nearwise.kernels.spaces import DenseSpace, Measure, rounded
 from nearwise.kernels.tile import Tile
 from nearwise.kernels.vectors import DenseRows, SparseRows
 
 _PAIRS_PER_BATCH = 1 << 16
 _PAIRS_PER_MERGE = _SCORES_PER_CELL_SLAB = 1 << 19
 _LEAST_LANES, _LANES_PER_PLACE, _NARROWEST_LANE = 32, 4, 12
+# Lanes are scored one at a time if they are this wide and have this many queries, which repays a product per lane.
+_LEAST_LANE_ROWS, _LEAST_LANE_QUERIES = 128, 1024
+_SCORES_PER_SLAB, _SCORES_PER_LANE, _SCORES_PER_RESCAN = 1 << 22, 1 << 19, 1 << 21
 # Farther than any two single-precision vectors can be apart, yet safe to square.
 _HIGHEST_BOUND = 1e150
 
@@ -99,6 +102,10 @@ def _with_outputs(hits: pa.Table, ranking: Ranking, tile: Tile) -> pa.Table:
     return pa.table(columns | {"distance": hits["distance"], "rank": hits["rank"]})
 
 
+def _lane_width(rows: int, places: np.ndarray) -> int:
+    return max(1, rows // (_LEAST_LANES + _LANES_PER_PLACE * int(places.max(initial=0))))
+
+
 class _Queries:
     """The queries that take part, in the order of their groups. An option that is not set is NaN."""
 
@@ -200,11 +207,24 @@ class _Search:
             )
 
     def _results(self) -> Iterator[_Pairs]:
-        screened = (self._screen(*slab) for slab in pair_slabs(self.queries.groups, self.rows.groups))
-        for columns in in_batches(screened, _PAIRS_PER_BATCH):
+        for columns in in_batches(self._screen_groups(), _PAIRS_PER_BATCH):
             pairs = self._measure(_Pairs(*columns))
             yield self._rank(pairs) if self.limited else pairs
 
+    def _screen_groups(self) -> Iterator[_Pairs]:
+        """The pairs that may be results, in the order of queries and rows. No query is parted."""
+        by_product = isinstance(self.space, DenseSpace) and self.space.metric != L1
+        has_lanes = self.limited and by_product and self.rows.contenders is None and not self.early_tests
+        all_pairs = len(self.queries.groups) * len(self.rows.groups)
+        for group, rows in pair_slabs(self.queries.groups, self.rows.groups, all_pairs):
+            count = rows.stop - rows.start
+            many_ask = has_lanes and group.stop - group.start >= _LEAST_LANE_QUERIES
+            if many_ask and (width := _lane_width(count, self.queries.places[group] + self.spares)) >= _LEAST_LANE_ROWS:
+                for queries in slabs(group, _SCORES_PER_LANE // width):
+                    yield from self._screen_by_lane(queries, rows, width)
+            else:
+                yield from (self._screen(queries, rows) for queries in slabs(group, _SCORES_PER_SLAB // count))
+
     def _scores(self, queries: slice | np.ndarray, rows: slice) -> np.ndarray:
         scores = self.space.estimate(queries, rows)
         scores[:, self.undefined_rows[rows]] = self.undefined_score
@@ -222,6 +242,31 @@ class _Search:
         query, row = self.space.within(queries, scores, bounds)
         return _Pairs(query + queries.start, row + rows.start, scores[query, row])
 
+    def _screen_by_lane(self, queries: slice, rows: slice, width: int) -> Iterator[_Pairs]:
+        """Like ``_screen``, but one lane of rows at a time, so that the scores stay in the processor's cache.
+
+        Only each lane's best is kept. The few lanes that reach a query's bound are scored again for their pairs.
+        """
+        lanes = list(slabs(rows, width))
+        best = np.column_stack([np.fmin.reduce(self._scores(queries, lane), axis=1) for lane in lanes])
+        last_place = self._last_place(best, self.queries.places[queries] + self.spares, rows)
+        bounds = np.fmin(self.ceilings[queries], last_place)
+        reached = np.zeros(best.shape, bool)
+        reached[self.space.within(queries, best, bounds)] = True
+
+        def rescan(own: np.ndarray, lane: slice) -> _Pairs:
+            asking = own + queries.start
+            scores = self._scores(asking, lane)
+            query, row = self.space.within(asking, scores, bounds[own])
+            return _Pairs(asking[query], row + lane.start, scores[query, row])
+
+        # Among ties, a query may reach every lane.
+        turns = np.cumsum(reached.sum(axis=1)) * width // _SCORES_PER_RESCAN
+        for own in np.split(np.arange(len(best)), np.flatnonzero(run_starts(turns))[1:]):
+            found = (rescan(own[reached[own, number]], lane) for number, lane in enumerate(lanes))
+            pairs = _Pairs(*map(np.concatenate, zip(*found)))
+            yield pairs.take(np.argsort(pairs.query, kind="stable"))
+
     def _last_place(self, scores: np.ndarray, places: np.ndarray, rows: slice) -> np.ndarray:
         """For each query, a score that at least ``places`` contenders reach.
 
@@ -232,7 +277,7 @@ class _Search:
             starts = np.arange(scores.shape[1])
         else:
             starts = np.flatnonzero(run_starts(self.rows.contenders[rows]))
-        lanes = starts[:: max(1, len(starts) // (_LEAST_LANES + _LANES_PER_PLACE * int(places.max(initial=0))))]
+        lanes = starts[:: _lane_width(len(starts), places)]
         if self.rows.contenders is not None or scores.shape[1] >= _NARROWEST_LANE * len(lanes):
             scores = np.fmin.reduceat(scores, lanes, axis=1)
         best, count = np.sort(scores, axis=1), scores.shape[1]

@@ -15,6 +15,7 @@ from nearwise.kernels.tile import Tile
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import BITS, POINTS, TERMS, Vectors, arrow_table
+from tests.memory import with_peak_bytes
 
 CASES = [
     pytest.param(column, metric, id=f"{column.kind}-{metric}")
@@ -94,6 +95,29 @@ def test_a_mass_of_copies_is_not_measured_pair_by_pair(monkeypatch):
     assert len(ranked(rows, rows, POINTS, "cosine", limit=3)) == sum(measured) == 3000
 
 
+@pytest.mark.parametrize(
+    ("metric", "copies", "options"),
+    [
+        ("cosine", 0, {}),
+        ("cosine", 0.8, {"keep_undefined": True}),
+        ("l2", 0.1, {"max_distance": 0.3}),
+        ("innerProduct", 0.1, {"offset": 2}),
+    ],
+)
+def test_a_large_group_is_ranked_alike_lane_by_lane_in_less_memory(monkeypatch, metric, copies, options):
+    rows = Vectors(POINTS).rows(9000, odd=0.05, copies=copies)
+    rows = rows[:20] + rows
+
+    def search():
+        return ranked(rows[:1500], rows, POINTS, metric, limit=5, exclude=(SameRow("q", "id"),), **options)
+
+    by_lane, peak = with_peak_bytes(search)
+    monkeypatch.setattr("nearwise.kernels.ranking._LEAST_LANE_ROWS", len(rows))
+    at_once, peak_at_once = with_peak_bytes(search)
+    assert_same_rows(by_lane, at_once)
+    assert peak < 0.9 * peak_at_once
+
+
 @pytest.mark.parametrize("metric", ["cosine", "l2"])
 def test_a_dense_space_needs_little_more_memory_than_its_vectors(metric):
     left, right = np.random.default_rng(0).normal(size=(2, 20_000, 64)).astype(np.float32)
