sparse_similarity_pairs: probe with the longer signature only

Symptom: 52 MB of articles caused 191 MB of shuffle writes and 215 MB of reads.
Evidence: 143 MB were signatures; every pair signature went to both sides of the join, 2.35 million rows on the probing side.
Fix: Two lengths must multiply to the threshold, so one reaches its square root. Only such signatures probe now, which finds the same candidates.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 526 -> 390 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 147 MB; at 6 GB of input CPU 6423 -> 3173 s, shuffle 40.82 -> 23.82 GB, spill 8.07 -> 3.07 GB, read 8.84 -> 8.43 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 468 -> 424 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 147 MB.

@@ -115,9 +115,12 @@ def _rarest_first(vectors: SparseRows, common: np.ndarray) -> SparseRows:
 def _signatures(keys: pa.Array, vectors: SparseRows, threshold: float) -> pa.RecordBatch:
     """A row for every single index and every pair of indices at which a vector may first meet a partner.
 
-    Pairs meet pairs. A single index only probes for partners if it alone reaches the threshold, or
-    if its vector has no pairs; otherwise it just waits to be found. ``length`` is what is left of
-    the vector from the signature on, ``peak`` its largest weight and ``mass`` the sum of them all.
+    ``length`` is what is left of the vector from the signature on, ``peak`` its largest weight and
+    ``mass`` the sum of them all.
+
+    Pairs meet pairs. Their lengths must multiply to the threshold, so only a pair that reaches its
+    square root probes for partners. A single index probes if it alone reaches the threshold, or if
+    its vector has no pairs. All other signatures just wait to be found.
     """
     owner, index, weight = vectors.owners, vectors.indices, vectors.weights
     running = np.r_[0, np.cumsum(weight**2)]
@@ -137,7 +140,7 @@ def _signatures(keys: pa.Array, vectors: SparseRows, threshold: float) -> pa.Rec
         {
             "id": keys.take(signed),
             BUCKET: np.r_[index[prefix], index[first] << 32 | index[second]],
-            "probes": np.r_[probes, np.ones(len(first), bool)],
+            "probes": np.r_[probes, squares[viable] >= threshold],
             "length": np.sqrt(np.r_[remaining[prefix], squares[viable]]).astype(np.float32),
             "peak": np.maximum.reduceat(weight, vectors.offsets[:-1])[signed].astype(np.float32),
             "mass": vectors.total(weight)[signed].astype(np.float32),

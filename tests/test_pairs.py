@@ -7,6 +7,7 @@ from nearwise.operators import bit_pairs, sparse_pairs
 from nearwise.operators.bit_pairs import covering_masks, minhash_shape
 from nearwise.operators.components import component_roots
 from nearwise.operators.copies import MEMBERS, bundle_copies
+from nearwise.plans.buckets import BucketJoin
 from nearwise.plans.cells import CellShape
 from nearwise.plans.sizing import BLOCK_BYTES, BROADCAST_BYTES
 from tests import brute_force
@@ -132,6 +133,28 @@ def test_sparse_pairs_are_all_found_once(spark, small_blocks, monkeypatch, simil
     assert_same_rows(found, [(a, b, 1 - apart) for a, b, apart in pairs])
 
 
+def test_fewer_than_half_of_the_sparse_signatures_are_sent_to_probe(spark, monkeypatch):
+    sent, run = [], BucketJoin.run
+
+    def counting(join, left, right, grid):
+        sent.extend([join.sign_left(left).count(), join.sign_right(right).count()])
+        return run(join, left, right, grid)
+
+    monkeypatch.setattr(BucketJoin, "run", counting)
+    rows = [(key, (60, random.Random(key).sample(range(1, 61), 20), [1.0] * 20)) for key in range(50)]
+    sparse_cosine_pairs(frame(spark, rows, TERMS), "id", 0.8)
+    assert 0 < sent[0] < sent[1] / 2
+
+
+def test_sparse_pairs_skip_null_keys_and_odd_vectors_and_list_each_row_of_a_repeated_key(spark):
+    short, longer = (60, [1, 2, 3], [1.0] * 3), (60, [1, 2, 3, 4], [1.0] * 4)
+    odd = list(enumerate(Vectors(TERMS).odd_values(), 10))
+    table = frame(spark, [(1, longer), (2, short), (2, short), (3, longer), (None, short), *odd], TERMS)
+    expected = [(1, 3, 1.0), *[(1, 2, 0.75**0.5), (2, 3, 0.75**0.5)] * 2]
+    assert_same_rows(sparse_cosine_pairs(table, "id", 0.8), expected)
+    assert sparse_cosine_pairs(table.limit(0), "id", 0.8).isEmpty()
+
+
 def test_long_sparse_vectors_are_decoded_a_bounded_number_of_entries_at_a_time(spark, monkeypatch):
     column, decode = TERMS.sized(2000), sparse_pairs.decode
 
