sparse_similarity_pairs: shuffle narrower signatures

Symptom: Signatures were still 114 of the 161 MB shuffled on 200,000 articles.
Evidence: A row took 28 bytes after compression, mostly a 64-bit hash of its bucket and three full-precision bounds.
Fix: Join on the bucket's own small number, round the bounds up to steps of 1/256, and send peak and mass only with single indices. Looser bounds lose no pair, and candidates are still measured exactly.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 526 -> 390 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 147 MB; at 6 GB of input CPU 6423 -> 3173 s, shuffle 40.82 -> 23.82 GB, spill 8.07 -> 3.07 GB, read 8.84 -> 8.43 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 468 -> 424 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 147 MB.

@@ -35,6 +35,7 @@ _RANKED_INDICES = 1 << 16
 # A longer prefix would have too many pairs of indices; such a vector is signed by single ones.
 _LONGEST_PAIRED_PREFIX = 24
 _ROUNDING_SLACK = 1e-5
+_BOUND_STEP = 1 / 256
 _ENTRIES_PER_SLICE = 1 << 17
 
 
@@ -55,13 +56,14 @@ def sparse_cosine_pairs(
         for batch in _sliced(batches, column.name):
             vectors = decode(batch[column.name], column)
             directed = np.flatnonzero(vectors.total(np.abs(vectors.weights)))
-            yield _signatures(batch[key].take(directed), _rarest_first(vectors.take(directed), common), threshold)
+            ordered = _rarest_first(vectors.take(directed), common)
+            yield _signatures(batch[key].take(directed), ordered, column.dimensions, threshold)
 
     def signed(side: str, wanted: str, vectors: DataFrame) -> DataFrame:
         fields = (f"{name} AS {side}_{name}" for name in schema.names if name != BUCKET)
         return vectors.mapInArrow(sign, schema).filter(wanted).selectExpr(BUCKET, *fields)
 
-    # Upper bounds on the similarity, by the inequalities of Cauchy-Schwarz and Hölder.
+    # Upper bounds on the similarity, by the inequalities of Cauchy-Schwarz and Hölder. A null one is skipped.
     bound = "least(left_length * right_length, left_peak * right_mass, left_mass * right_peak)"
     join = BucketJoin(partial(signed, "left", "probes"), partial(signed, "right", "true"), f"{bound} >= {threshold}D")
     verify = partial(_verified_pairs, column, min_similarity)
@@ -112,11 +114,11 @@ def _rarest_first(vectors: SparseRows, common: np.ndarray) -> SparseRows:
     return replace(vectors, indices=vectors.indices[order], weights=np.abs(vectors.weights[order]) / lengths)
 
 
-def _signatures(keys: pa.Array, vectors: SparseRows, threshold: float) -> pa.RecordBatch:
+def _signatures(keys: pa.Array, vectors: SparseRows, dimensions: int, threshold: float) -> pa.RecordBatch:
     """A row for every single index and every pair of indices at which a vector may first meet a partner.
 
-    ``length`` is what is left of the vector from the signature on, ``peak`` its largest weight and
-    ``mass`` the sum of them all.
+    ``length`` is what is left of the vector from the signature on. Single indices bring vectors of very
+    different sizes together, so they also carry ``peak``, the largest weight, and ``mass``, the sum of all.
 
     Pairs meet pairs. Their lengths must multiply to the threshold, so only a pair that reaches its
     square root probes for partners. A single index probes if it alone reaches the threshold, or if
@@ -136,13 +138,19 @@ def _signatures(keys: pa.Array, vectors: SparseRows, threshold: float) -> pa.Rec
     first, second = leading[run][viable], second[viable]
 
     signed = owner[np.r_[prefix, first]]
+    is_pair = np.arange(len(signed)) >= len(prefix)
     return pa.record_batch(
         {
             "id": keys.take(signed),
-            BUCKET: np.r_[index[prefix], index[first] << 32 | index[second]],
+            BUCKET: np.r_[index[prefix], index[first] * dimensions + index[second]],
             "probes": np.r_[probes, squares[viable] >= threshold],
-            "length": np.sqrt(np.r_[remaining[prefix], squares[viable]]).astype(np.float32),
-            "peak": np.maximum.reduceat(weight, vectors.offsets[:-1])[signed].astype(np.float32),
-            "mass": vectors.total(weight)[signed].astype(np.float32),
+            "length": _rounded_up(np.sqrt(np.r_[remaining[prefix], squares[viable]])),
+            "peak": pa.array(_rounded_up(np.maximum.reduceat(weight, vectors.offsets[:-1]))[signed], mask=is_pair),
+            "mass": pa.array(_rounded_up(vectors.total(weight))[signed], mask=is_pair),
         }
     )
+
+
+def _rounded_up(bounds: np.ndarray) -> np.ndarray:
+    """Slightly looser upper bounds. They lose no pair, and their few distinct values compress well in a shuffle."""
+    return (np.ceil(bounds / _BOUND_STEP) * _BOUND_STEP).astype(np.float32)

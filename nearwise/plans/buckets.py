@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearwise.plans.grid import TILE, Grid, TileShape
 from nearwise.plans.sizing import BUCKET_ROWS, setting
@@ -25,7 +26,7 @@ Signer = Callable[[DataFrame], DataFrame]
 class BucketJoin:
     """Two ways to give rows their ``BUCKET`` values, and the SQL test for rows that share one.
 
-    ``sign_left`` must name its rows in ``left_id`` and ``sign_right`` in ``right_id``.
+    Buckets are whole numbers. ``sign_left`` must name its rows in ``left_id`` and ``sign_right`` in ``right_id``.
     """
 
     sign_left: Signer
@@ -43,7 +44,10 @@ class BucketJoin:
     def run(self, left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
         """The pairs that pass the test, once for each bucket that they share."""
         tasks = grid.tasks(left.sparkSession, _TILES_PER_TASK)
-        left = grid.place_queries(self.sign_left(left), ["left_id"]).drop(BUCKET).repartition(tasks, TILE)
-        right = grid.place_rows(self.sign_right(right), ["right_id"]).drop(BUCKET).repartition(tasks, TILE)
+        left = grid.place_queries(self.sign_left(left), ["left_id"])
+        right = grid.place_rows(self.sign_right(right), ["right_id"])
+        # A bucket's own value can name its first tile, and often takes fewer bytes to shuffle than a hash of it.
+        tile = F.expr(f"IF({TILE} = {grid.first_tile}, {BUCKET}, {TILE})")
+        left, right = (side.withColumn(TILE, tile).drop(BUCKET).repartition(tasks, TILE) for side in (left, right))
         # Spark's size estimates ignore how many signatures a row has, so it must not broadcast.
         return left.join(right.hint("merge"), TILE).filter(self.condition).drop(TILE)

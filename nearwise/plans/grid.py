@@ -91,6 +91,11 @@ class Grid:
         crowded = broadcast_rows(spark, listed.select(["_group", *_BLOCKS]))
         return cls(tuple(on), crowded, int(across.max()), int(down.max()), int(across @ down))
 
+    @property
+    def first_tile(self) -> str:
+        """SQL for the number of a group's first tile, which for most groups is the only one."""
+        return f"shiftright({hash_sql(self.on)}, 1)"
+
     def parts(self) -> list[Grid]:
         """One grid for the groups in which a query meets all rows in a single tile, and one for the others."""
         if self.most_row_blocks == 1 or not self.on:
@@ -133,13 +138,12 @@ class Grid:
 
     def _place(self, frame: DataFrame, copies: str, query_block: str, row_block: str, *extras: str) -> DataFrame:
         """Make ``copies`` of each row, numbered in ``_copy``, and send each to the tile of the given blocks."""
-        group = hash_sql(self.on)
         if self.crowded is None:
             copied = frame.selectExpr("*", "1L AS _query_blocks", "1L AS _row_blocks", "0L AS _copy")
         else:
             chosen = self._with_blocks(frame).filter(self.only)
             copied = chosen.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS _copy")
-        tile = f"shiftright({group}, 1) + {query_block} * _row_blocks + {row_block} AS {TILE}"
+        tile = f"{self.first_tile} + {query_block} * _row_blocks + {row_block} AS {TILE}"
         return copied.selectExpr(*map(quote, frame.columns), tile, *extras)
 
     def _with_blocks(self, frame: DataFrame) -> DataFrame:

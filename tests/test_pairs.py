@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from nearwise import hamming_join, hamming_pairs, jaccard_pairs, radius_groups, radius_pairs, sparse_cosine_pairs
@@ -12,7 +13,7 @@ from nearwise.plans.cells import CellShape
 from nearwise.plans.sizing import BLOCK_BYTES, BROADCAST_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.made_up import BITS, POINTS, TERMS, Vectors, frame
+from tests.made_up import BITS, POINTS, TERMS, Vectors, arrow_table, frame
 
 
 @pytest.fixture
@@ -146,6 +147,15 @@ def test_fewer_than_half_of_the_sparse_signatures_are_sent_to_probe(spark, monke
     assert 0 < sent[0] < sent[1] / 2
 
 
+def test_sparse_signatures_carry_coarse_bounds_that_are_never_too_low():
+    rows = Vectors(TERMS).rows(200, odd=0, copies=0)
+    vectors = sparse_pairs._rarest_first(sparse_pairs.decode(arrow_table(rows, TERMS)["v"], TERMS), [])
+    signed = sparse_pairs._signatures(pa.array(range(200)), vectors, TERMS.dimensions, 0.8)
+    singles = signed.drop_null()
+    assert len(signed["length"].unique()) < 100 and 0 < len(singles) < len(signed) / 2
+    assert (singles["mass"].to_numpy() >= vectors.total(vectors.weights)[singles["id"].to_numpy()]).all()
+
+
 def test_sparse_pairs_skip_null_keys_and_odd_vectors_and_list_each_row_of_a_repeated_key(spark):
     short, longer = (60, [1, 2, 3], [1.0] * 3), (60, [1, 2, 3, 4], [1.0] * 4)
     odd = list(enumerate(Vectors(TERMS).odd_values(), 10))
