sparse_similarity_pairs: drop unrelated long vectors before fetching them

Symptom: Long keyword vectors were shuffled once for nearly every other long vector that shared a rare index.
Evidence: On 200,000 articles, candidates carried 16 MB of vectors into the last join, and that part grows with the square of the number of long vectors.
Fix: Where matches are merged per pair, add up what two long vectors share in their prefixes and bound the rest. Pairs that cannot reach the threshold are dropped there.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 526 -> 390 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 147 MB; at 6 GB of input CPU 6423 -> 3173 s, shuffle 40.82 -> 23.82 GB, spill 8.07 -> 3.07 GB, read 8.84 -> 8.43 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 468 -> 424 s, shuffle 3.21 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 147 MB.

@@ -49,7 +49,7 @@ def sparse_cosine_pairs(
     rows = table.select(quote(key), quote(column.name))
     threshold = min_similarity - _ROUNDING_SLACK
     common = _common_indices(rows, column)
-    schema = T.StructType().add("id", rows.schema[key].dataType).add(BUCKET, "long").add("probes", "boolean")
+    schema = T.StructType().add("id", rows.schema[key].dataType).add(BUCKET, "long").add("weight", "float")
     schema = schema.add("length", "float").add("peak", "float").add("mass", "float")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,18 +63,43 @@ def sparse_cosine_pairs(
         fields = (f"{name} AS {side}_{name}" for name in schema.names if name != BUCKET)
         return vectors.mapInArrow(sign, schema).filter(wanted).selectExpr(BUCKET, *fields)
 
+    def probes(side: str = "") -> str:
+        return f"({side}weight IS NOT NULL OR {side}peak IS NULL AND {side}length >= sqrt({threshold}D))"
+
     # Upper bounds on the similarity, by the inequalities of Cauchy-Schwarz and Hölder. A null one is skipped.
-    bound = "least(left_length * right_length, left_peak * right_mass, left_mass * right_peak)"
-    join = BucketJoin(partial(signed, "left", "probes"), partial(signed, "right", "true"), f"{bound} >= {threshold}D")
+    by_length = f"IF({_both_long(threshold)}, NULL, left_length * right_length)"
+    bound = f"least({by_length}, left_peak * right_mass, left_mass * right_peak)"
+    join = BucketJoin(partial(signed, "left", probes()), partial(signed, "right", "true"), f"{bound} >= {threshold}D")
     verify = partial(_verified_pairs, column, min_similarity)
-    return signature_pairs(rows, key, column, join, verify, one_sided="NOT right_probes AND left_id != right_id")
+    return signature_pairs(rows, key, column, join, verify, one_sided=f"NOT {probes('right_')} AND left_id != right_id")
+
+
+def _both_long(threshold: float) -> str:
+    """SQL for a match of two vectors that probe with their whole prefixes. ``_candidates`` needs all such matches."""
+    return f"left_weight IS NOT NULL AND right_weight IS NOT NULL AND greatest(left_peak, right_peak) < {threshold}D"
+
+
+def _candidates(found: DataFrame, threshold: float) -> DataFrame:
+    """Each matched pair once, less the pairs of long vectors that share too little.
+
+    Their matches add up to the similarity of the prefixes. Beyond the prefix that ends first, one vector has
+    less than the threshold left, and the other no more than at their first match. All other pairs pass.
+    """
+    matches = found.selectExpr(
+        "least(left_id, right_id) AS left_id",
+        "greatest(left_id, right_id) AS right_id",
+        f"IF({_both_long(threshold)}, left_weight * right_weight, 0F) AS product",
+        f"IF({_both_long(threshold)}, greatest(left_length, right_length), 1F) AS length",
+    )
+    by_pair = deal_out(matches, "left_id", "right_id").groupBy("left_id", "right_id")
+    bounded = by_pair.agg(F.expr(f"sum(product) + {threshold}D * max(length) AS bound"))
+    return bounded.filter(f"bound >= {threshold}D").drop("bound")
 
 
 def _verified_pairs(column: VectorColumn, min_similarity: float, found: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each candidate pair once, with its whole vectors joined back and measured."""
-    pairs = found.selectExpr("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+    pairs = candidates = _candidates(found, min_similarity - _ROUNDING_SLACK)
     schema = T.StructType([*pairs.schema, T.StructField("similarity", T.DoubleType())])
-    pairs = candidates = deal_out(pairs, "left_id", "right_id").distinct()
     if worth_narrowing(vectors):
         # One vector may be a candidate of very many others, so each side's keys are counted before its join.
         pairs = candidates = materialize(candidates)
@@ -122,7 +147,7 @@ def _signatures(keys: pa.Array, vectors: SparseRows, dimensions: int, threshold:
 
     Pairs meet pairs. Their lengths must multiply to the threshold, so only a pair that reaches its
     square root probes for partners. A single index probes if it alone reaches the threshold, or if
-    its vector has no pairs. All other signatures just wait to be found.
+    its vector has no pairs, and only then carries its ``weight``. All others just wait to be found.
     """
     owner, index, weight = vectors.owners, vectors.indices, vectors.weights
     running = np.r_[0, np.cumsum(weight**2)]
@@ -138,12 +163,12 @@ def _signatures(keys: pa.Array, vectors: SparseRows, dimensions: int, threshold:
     first, second = leading[run][viable], second[viable]
 
     signed = owner[np.r_[prefix, first]]
-    is_pair = np.arange(len(signed)) >= len(prefix)
+    is_pair, weighed = np.arange(len(signed)) >= len(prefix), np.r_[probes, np.zeros(len(first), bool)]
     return pa.record_batch(
         {
             "id": keys.take(signed),
             BUCKET: np.r_[index[prefix], index[first] * dimensions + index[second]],
-            "probes": np.r_[probes, squares[viable] >= threshold],
+            "weight": pa.array(weight[np.r_[prefix, first]].astype(np.float32), mask=~weighed),
             "length": _rounded_up(np.sqrt(np.r_[remaining[prefix], squares[viable]])),
             "peak": pa.array(_rounded_up(np.maximum.reduceat(weight, vectors.offsets[:-1]))[signed], mask=is_pair),
             "mass": pa.array(_rounded_up(vectors.total(weight))[signed], mask=is_pair),

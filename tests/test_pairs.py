@@ -151,11 +151,36 @@ def test_sparse_signatures_carry_coarse_bounds_that_are_never_too_low():
     rows = Vectors(TERMS).rows(200, odd=0, copies=0)
     vectors = sparse_pairs._rarest_first(sparse_pairs.decode(arrow_table(rows, TERMS)["v"], TERMS), [])
     signed = sparse_pairs._signatures(pa.array(range(200)), vectors, TERMS.dimensions, 0.8)
-    singles = signed.drop_null()
+    singles = signed.select(["id", "mass"]).drop_null()
     assert len(signed["length"].unique()) < 100 and 0 < len(singles) < len(signed) / 2
     assert (singles["mass"].to_numpy() >= vectors.total(vectors.weights)[singles["id"].to_numpy()]).all()
 
 
+def test_long_sparse_vectors_that_share_little_are_dropped_before_they_are_fetched(spark, monkeypatch):
+    fetched, join = [], sparse_pairs.salted_join
+
+    def recording(pairs, *rest, **options):
+        fetched.append(pairs)
+        return join(pairs, *rest, **options)
+
+    monkeypatch.setattr(sparse_pairs, "salted_join", recording)
+    column, chance = TERMS.sized(2000), random.Random(0)
+    rows = [(key, (2000, chance.sample(range(1, 2001), 100), [1.0] * 100)) for key in range(60)]
+    rows += [(100 + key, (2000, rows[key][1][1][: 62 + key], [1.0] * (62 + key))) for key in range(12)]
+    expected = [(key, 100 + key, ((62 + key) / 100) ** 0.5) for key in range(2, 12)]
+    assert_same_rows(sparse_cosine_pairs(frame(spark, rows, column), "id", 0.8), expected)
+    assert fetched[0].count() < 100
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.6, 0.8])
+def test_no_pair_of_long_sparse_vectors_is_lost_even_under_repeated_keys(spark, monkeypatch, similarity):
+    monkeypatch.setattr(sparse_pairs, "_LONGEST_PAIRED_PREFIX", 2)
+    rows = Vectors(TERMS).rows(200)
+    pairs = brute_force.close_pairs(rows, TERMS, "cosine", 1 - similarity + 5e-10)
+    found = sparse_cosine_pairs(frame(spark, [(key // 2, vector) for key, vector in rows], TERMS), "id", similarity)
+    assert_same_rows(found, [(a // 2, b // 2, 1 - apart) for a, b, apart in pairs if a // 2 != b // 2])
+
+
 def test_sparse_pairs_skip_null_keys_and_odd_vectors_and_list_each_row_of_a_repeated_key(spark):
     short, longer = (60, [1, 2, 3], [1.0] * 3), (60, [1, 2, 3, 4], [1.0] * 4)
     odd = list(enumerate(Vectors(TERMS).odd_values(), 10))
