vector_arithmetic: shuffle the vectors once for both ends of a link

Symptom: As soon as one article draws very many links, all embeddings are scanned and shuffled twice.
Evidence: On 2,000,000 articles, two stages wrote the same 475 MB, because only the target join was salted and Spark could not reuse the exchange.
Fix: Count the hot articles once over both ends and salt both joins alike. The link distance jobs share this join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 239 s, shuffle 0.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 876 -> 844 s, shuffle 7.71 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 180 MB; with hot keys, at 1 GB of input CPU 272 -> 272 s, shuffle 0.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nearwise import functions as V
 from nearwise.columns import BIT, HALF, SPARSE, VectorColumn, declare
-from nearwise.plans.hot_keys import salted_join
-from nearwise.plans.sizing import spread
+from nearwise.plans.hot_keys import find_hot_keys, salted_join
+from nearwise.plans.sizing import spread, worth_narrowing
 from nearwise.sources.catalog import EMBEDDING, FINGERPRINT, KEYWORDS, MANUAL_EMBEDDING, read_table
 from nearwise.sources.tables import Output
 
@@ -114,13 +114,16 @@ def _checked(spark: SparkSession, data_dir: str, table: str, key: str, column: V
 def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
     """Every distinct link between stored articles, with the vectors of its ``source`` and ``target``.
 
-    The links of a much-linked article are spread over tasks.
+    The links of a much-linked article are spread over tasks. Both ends split the same articles, so that
+    their joins share one scan and one shuffle of the vectors.
     """
     logged = read_table(spark, data_dir, "article_links")
     links = spread(logged, *_LINK).distinct()
     vectors = spread(read_table(spark, data_dir, "articles"), "article_id").select("article_id", vector)
+    named = logged.select(F.explode(F.array(*_LINK)).alias("article_id"))
+    hot = find_hot_keys(named, "article_id") if worth_narrowing(vectors) else None
     for end in _ENDS:
-        links = salted_join(links, vectors.toDF(f"{end}_id", end), f"{end}_id", counted=logged)
+        links = salted_join(links, vectors.toDF(f"{end}_id", end), f"{end}_id", hot=hot)
     return links
 
 

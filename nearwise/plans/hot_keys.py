@@ -25,6 +25,7 @@ def salted_join(
     *,
     counted: DataFrame | None = None,
     weight: str = "1",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for inner and all left joins, with each hot key's rows spread over tasks.
 
@@ -35,17 +36,14 @@ def salted_join(
     Keys are counted in ``counted``, if that is cheaper to read than ``rows``; ``weight`` is SQL for the
     number of rows that one of its rows stands for. A table within one block is left for Spark to
     broadcast, and rows within one block need no splitting. Built-in functions only.
+
+    ``hot`` is a result of ``find_hot_keys``. Joins to one table that are given the same share its shuffle.
     """
-    if not (worth_narrowing(table) and worth_narrowing(rows)):
-        return rows.join(table, key, how)
-    spark, name = rows.sparkSession, quote(key)
-    tasks, block = shuffle_tasks(spark), block_rows(spark, _ROW_BYTES)
-    by_key = (rows if counted is None else counted).groupBy(F.col(name).alias("_hot"))
-    crowded = by_key.agg(F.expr(f"sum({weight}) AS _rows")).filter(f"_rows > {block}")
-    hottest = crowded.orderBy(F.desc("_rows")).limit(tasks)
-    hot = materialize(hottest.selectExpr("_hot", f"least(ceil(_rows / {block}), {tasks}) AS _parts"))
-    if hot.isEmpty():
+    if hot is None and worth_narrowing(table) and worth_narrowing(rows):
+        hot = find_hot_keys(rows if counted is None else counted, key, weight)
+    if hot is None or hot.isEmpty():
         return rows.join(table, key, how)
+    name = quote(key)
     _LOG.info("Splitting the hot values of %s", key)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -57,6 +55,15 @@ def salted_join(
     return dealt.join(salted(table, "explode(sequence(0L, _parts - 1))"), [key, "_salt"], how).drop("_salt")
 
 
+def find_hot_keys(rows: DataFrame, key: str, weight: str = "1") -> DataFrame:
+    """The keys that fill more than a block, at most as many as there are tasks, each with its number of parts."""
+    tasks, block = shuffle_tasks(rows.sparkSession), block_rows(rows.sparkSession, _ROW_BYTES)
+    by_key = rows.groupBy(F.col(quote(key)).alias("_hot"))
+    crowded = by_key.agg(F.expr(f"sum({weight}) AS _rows")).filter(f"_rows > {block}")
+    hottest = crowded.orderBy(F.desc("_rows")).limit(tasks)
+    return materialize(hottest.selectExpr("_hot", f"least(ceil(_rows / {block}), {tasks}) AS _parts"))
+
+
 def with_details(hits: DataFrame, table: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
     """Add columns of ``table`` to the rows that a search has found, so that only the winners' values travel."""
     table = table.select(*map(quote, (key, *details)))

@@ -14,6 +14,7 @@ from nearwise.plans.hot_keys import salted_join
 from nearwise.plans.sizing import BLOCK_BYTES
 from nearwise.plans.workspace import materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.made_up import write_tables
 
 
 @pytest.fixture
@@ -81,6 +82,41 @@ def test_a_job_returns_the_same_rows_with_its_hot_key_split(spark, sample_dir, s
     assert_same_rows(rows, expected)
 
 
+@pytest.fixture
+def linked_dir(tmp_path, configure, no_broadcasts):
+    """Store made-up links between made-up articles, of which 2 comes twice and 3 and 4 have no usable vector."""
+    configure({BLOCK_BYTES: 1, "spark.sql.adaptive.enabled": "false"})
+    vectors = [(key, [float(key or 0)] * 64) for key in (0, 1, 2, 2, None)] + [(3, None), (4, [1.0])]
+
+    def store(links: list[tuple]) -> str:
+        articles = [{"article_id": key, "embedding": vector} for key, vector in vectors]
+        logged = [{"source_id": source, "target_id": target} for source, target in links]
+        return write_tables(tmp_path, {"articles": articles, "article_links": logged})
+
+    return store
+
+
+def test_both_ends_of_links_share_one_shuffle_of_the_vectors_despite_a_hot_target(spark, linked_dir):
+    features = JOBS["vector_arithmetic"](spark, linked_dir([(source, 1) for source in range(20)]))
+    plan = features._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("ReusedExchange" in line and "_salt" in line for line in plan)
+
+
+@pytest.mark.parametrize(
+    ("links", "expected"),
+    [
+        ([], []),
+        (
+            [(0, 1), (0, 1), (1, 1), (2, 1), (3, 1), (1, 4), (9, 1), (1, 9), (None, 1), (0, None), (1, None)],
+            [(0, 1, -1.0), (1, 1, 0.0), (2, 1, 1.0), (2, 1, 1.0), (3, 1, None), (1, 4, None)],
+        ),
+    ],
+)
+def test_odd_links_to_a_hot_target_give_one_row_per_pair_of_stored_rows(spark, linked_dir, links, expected):
+    features = JOBS["vector_arithmetic"](spark, linked_dir(links))
+    assert_same_rows(features.selectExpr("source_id", "target_id", "subtracted[0]"), expected)
+
+
 def test_requests_that_all_name_one_record_are_resolved_in_parts(spark, split_keys):
     table = spark.range(10).selectExpr("id", "string(id % 5) AS title", "'news' AS category", "array(float(id)) AS v")
     unset = ("bigint(NULL) AS record_id", "string(NULL) AS record_category", "string(NULL) AS metric")
