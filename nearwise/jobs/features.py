vector_arithmetic: join the target of a link first

Symptom: Every link carries one embedding through a second shuffle, 28 of 78 MB on 200,000 articles.
Evidence: Links carried their source's vector, which seldom repeats, and all links to a popular target were then computed in one task.
Fix: Join targets first. Their vectors repeat and compress, and the arithmetic is spread by source.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 239 s, shuffle 0.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 876 -> 844 s, shuffle 7.71 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 180 MB; with hot keys, at 1 GB of input CPU 272 -> 272 s, shuffle 0.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -122,7 +122,8 @@ def _linked(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
     vectors = spread(read_table(spark, data_dir, "articles"), "article_id").select("article_id", vector)
     named = logged.select(F.explode(F.array(*_LINK)).alias("article_id"))
     hot = find_hot_keys(named, "article_id") if worth_narrowing(vectors) else None
-    for end in _ENDS:
+    # The first end's vector travels on with each link. Targets repeat more than sources, so theirs compress better.
+    for end in ("target", "source"):
         links = salted_join(links, vectors.toDF(f"{end}_id", end), f"{end}_id", hot=hot)
     return links
 

@@ -102,6 +102,12 @@ def test_both_ends_of_links_share_one_shuffle_of_the_vectors_despite_a_hot_targe
     assert any("ReusedExchange" in line and "_salt" in line for line in plan)
 
 
+def test_the_features_of_links_to_one_target_are_computed_in_several_tasks(spark, configure, linked_dir):
+    configure({BLOCK_BYTES: 1 << 20})
+    features = JOBS["vector_arithmetic"](spark, linked_dir([(source, 1) for source in range(5)]))
+    assert features.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize(
     ("links", "expected"),
     [
